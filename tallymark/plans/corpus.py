@@ -1,6 +1,6 @@
 """Word frequencies and vocabulary sizes of a corpus of text files."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge_count_tables(spark, list(paths), f"{out}/total")
 
 
-def merge_count_tables(spark: SparkSession, tables: Iterable[str], total_dir: str) -> DataFrame:
+def merge_count_tables(spark: SparkSession, tables: Sequence[str], total_dir: str) -> DataFrame:
     """Add Parquet tables of ``word`` and ``n`` to a stored total, each path at most once ever."""
     total = StoredTable(spark, total_dir, "word string, n long, source_count long", words.add_counts)
     pending = sorted({folders.qualified(spark, table) for table in tables} - total.loads)

@@ -34,25 +34,33 @@ _BATCH_BYTES = 4 * 2**20
 _BATCH_ENTRIES = 10_000
 _FAN_OUT_LEVELS = 3
 _SAFE_CUT = re.compile(rb"[ \t\n]")
-_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
-_PIECE = pa.schema({"file_path": pa.string(), "body": pa.string(), "ends_file": pa.bool_()})
+_PIECE = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "body": pa.string(),
+        "ends_file": pa.bool_(),
+    }
+)
 
 
 @dataclass(frozen=True)
 class TextTree:
     """The text files under a folder.
 
-    ``files`` has one row per file: ``file_path``, relative to the folder, and ``size``.
-    ``texts`` has one row per piece of a file: ``file_path``, ``body`` and ``ends_file``. Pieces
-    never divide a word or a CRLF, and an empty file has one empty piece.
+    ``files`` has one row per file: ``file_path`` relative to the folder, ``size``, and
+    ``modified_at`` in UTC. ``texts`` has one row per piece of a file, with its ``body`` and whether
+    it ``ends_file``. Pieces never divide a word or a CRLF, and an empty file has one empty piece.
     """
 
     files: DataFrame
     texts: DataFrame
 
 
-def read_text_tree(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> TextTree:
-    """Find every ``.txt`` file under ``folder`` and read it in pieces of about ``piece_bytes``.
+def read_text_tree(
+    spark: SparkSession, folder: str, piece_bytes: int | None = PIECE_BYTES
+) -> TextTree:
+    """Read every ``.txt`` file under ``folder``, in pieces of about ``piece_bytes`` or else whole.
 
     Bytes that are not UTF-8 become U+FFFD.
     """
@@ -60,15 +68,16 @@ def read_text_tree(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BY
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise NotADirectoryError(f"{folder} is not a folder")
 
-    files = snapshot(_list_files(spark, file_system, root), size=F.sum("size"))
-    tasks = math.ceil((files.metrics["size"] or 0) / _TASK_BYTES)
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
+    files = snapshot(_list_files(spark, file_system, root), size=F.zeroifnull(F.sum("size")))
+    step = piece_bytes or files.metrics["size"] + 1
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
+    tasks = math.ceil(files.metrics["size"] / _TASK_BYTES)
     texts = (
-        files.df.select("*", F.explode(offsets).alias("offset"))
+        files.df.withColumn("offset", F.explode(offsets))
         .repartition(max(tasks, spark.sparkContext.defaultParallelism), "file_path", "offset")
         .mapInArrow(
-            partial(_read_pieces, file_system, root, piece_bytes),
-            "file_path string, body string, ends_file boolean",
+            partial(_read_pieces, file_system, root, step),
+            "file_path string, modified_at timestamp_ntz, body string, ends_file boolean",
         )
     )
     return TextTree(files.df, texts)
@@ -83,17 +92,20 @@ def open_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, s
 def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> DataFrame:
     """Deal the upper levels' folders out to all cores, then let each list its own to the bottom."""
     entries = spark.range(1, numPartitions=1).select(
-        F.lit(root).alias("path"), F.col("id").alias("size"), F.lit(True).alias("is_folder")
+        F.lit(root).alias("path"),
+        F.lit(True).alias("is_folder"),
+        F.lit(None).cast("long").alias("size"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
     )
-    for recursive in [False] * _FAN_OUT_LEVELS + [True]:
-        entries = entries.mapInArrow(
-            partial(_open_folders, file_system, recursive),
-            "path string, size long, is_folder boolean",
-        )
-        if not recursive:
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    for _ in range(_FAN_OUT_LEVELS):
+        opened = entries.mapInArrow(partial(_open_folders, file_system, False), entries.schema)
+        entries = opened.repartition(spark.sparkContext.defaultParallelism, "path")
     relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    return entries.where(~F.col("is_folder")).select(relative.alias("file_path"), "size")
+    return (
+        entries.mapInArrow(partial(_open_folders, file_system, True), entries.schema)
+        .where(~F.col("is_folder"))
+        .select(relative.alias("file_path"), "size", "modified_at")
+    )
 
 
 def _open_folders(
@@ -102,15 +114,14 @@ def _open_folders(
     """Pass files through, and replace each folder by the folders and text files inside it."""
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder).cast(_ENTRY)
+        yield batch.filter(~is_folder)
         for folder in batch["path"].filter(is_folder).to_pylist():
             found = [
-                {"path": entry.path, "size": entry.size, "is_folder": not entry.is_file}
-                for entry in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-                if entry.type == fs.FileType.Directory
-                or (entry.is_file and entry.path.endswith(TEXT_SUFFIX))
+                {"path": e.path, "is_folder": not e.is_file, "size": e.size, "modified_at": e.mtime}
+                for e in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+                if e.type == fs.FileType.Directory or (e.is_file and e.path.endswith(TEXT_SUFFIX))
             ]
-            yield from pa.Table.from_pylist(found, _ENTRY).to_batches(_BATCH_ENTRIES)
+            yield from pa.Table.from_pylist(found, batch.schema).to_batches(_BATCH_ENTRIES)
 
 
 def _read_pieces(
@@ -124,7 +135,7 @@ def _read_pieces(
             if start == end and size > 0:
                 continue
             body = file.read_at(end - start, start).decode(errors="replace")
-        pieces.append({"file_path": path, "body": body, "ends_file": end == size})
+        pieces.append({**wanted, "body": body, "ends_file": end == size})
         held += end - start + len(path)
         if held >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(pieces, _PIECE)
