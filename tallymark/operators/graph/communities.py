@@ -9,95 +9,93 @@ from tallymark.operators.skew import RepeatedJoin, lookup_join
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import Snapshot, snapshot
 
-_MAX_SWEEPS = 40
+_STALLS_ALLOWED = 2
 
 
-def communities(graph: Neighbours, tolerance: float = 0.01) -> DataFrame:
+def communities(graph: Neighbours, tolerance: float = 0.05) -> DataFrame:
     """Each user's ``community_id``, the smallest user in it, in a division of high modularity.
 
     Nodes move to the neighbouring community that suits them best; then each community becomes one
-    node of a smaller graph, and so on while that gains at least ``tolerance`` of modularity. Moves
-    only follow links, so no community spans two components. The result is repeatable.
+    node of a smaller graph, and so on while modularity still grows by the share ``tolerance``.
+    Moves only follow links, so no community spans two components. The result is repeatable.
     """
-    total = 2 * graph.pair_count
-    nodes = graph.users.where(F.col("degree") > 0).toDF("user_id", "strength")
+    nodes = graph.users.where(F.col("degree") > 0).toDF("dst", "strength")
     links = both_ways(graph.pairs).select("src", "dst", F.lit(1).alias("weight"))
-    node_count, levels = graph.user_count, []
-    while total:
-        stored = snapshot(lookup_join(links, nodes.toDF("dst", "strength"), "dst", node_count))
-        level, gain = _move_nodes(nodes, stored.df, total, tolerance)
+    node_count, levels, gained = graph.user_count, [], 0.0
+    while graph.pair_count:
+        # A link to itself, without a weight, lets each node weigh staying where it is.
+        own_links = nodes.withColumn("src", F.col("dst"))
+        weighed = stack(lookup_join(links, nodes, "dst", node_count), own_links)
+        with RepeatedJoin(weighed, "src", grouped_by="dst") as neighbours:
+            level, gain = _move_nodes(nodes, neighbours, 2 * graph.pair_count, gained, tolerance)
         levels.append(level)
-        if gain < tolerance:
+        gained += gain
+        if gain <= tolerance * gained:
             break
-        nodes = level.df.groupBy("label").agg(F.sum("strength")).toDF("user_id", "strength")
-        links = (
-            at_both_ends(stored.df, level.df.select("user_id", "label"), level.count)
+        merged = snapshot(level.df.groupBy("label").agg(F.sum("strength")).toDF("dst", "strength"))
+        nodes, node_count = merged.df, merged.count
+        links = snapshot(
+            at_both_ends(links, level.df.select("user_id", "label"), level.count)
             .where(F.col("src_label") != F.col("dst_label"))
             .groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
-        )
-        node_count = level.count
+        ).df
     return name_groups(follow_labels(graph.users, levels), "community").drop("community_size")
 
 
 def _move_nodes(
-    nodes: DataFrame, links: DataFrame, total: int, tolerance: float
+    nodes: DataFrame, neighbours: RepeatedJoin, total: int, gained: float, tolerance: float
 ) -> tuple[Snapshot, float]:
     """The best labelling of ``nodes`` found, and its gain in modularity over leaving all alone."""
-    state = best = snapshot(nodes.withColumn("label", F.col("user_id")))
-    best_gain, stalls = 0.0, 0
-    with RepeatedJoin(links, "src") as neighbours:
-        for number in range(_MAX_SWEEPS):
-            successor = snapshot(
-                _sweep(state, neighbours, total, number),
-                gain=F.sum("fit") / total,
-                wished=2 * F.sum(F.col("best_fit") - F.col("fit")) / total,
-                moves=F.count_if("moved"),
-            )
-            # A sweep measures the labelling that it started from.
-            gain = successor.metrics["gain"]
-            if state.metrics.get("moves") and gain < best_gain + tolerance:
-                stalls += 1
-            if gain > best_gain:
-                best, state, best_gain = state, best, gain
-            if state is not best:
-                state.release()
-            state = successor
-            if stalls == 2 or successor.metrics["wished"] < tolerance:
-                break
+    state = best = snapshot(nodes.select("dst", "strength", "dst").toDF("user_id", "strength", "label"))
+    best_gain, stalls, sweeps = 0.0, 0, 0
+    while stalls < _STALLS_ALLOWED:
+        # A sweep also measures the labelling that it started from.
+        successor = snapshot(
+            _sweep(state, neighbours, total, sweeps),
+            gain=F.sum("fit") / total,
+            within_reach=2 * F.sum(F.col("best_fit") - F.col("fit")) / total,
+        )
+        gain = successor.metrics["gain"]
+        worthwhile = tolerance * (gained + max(gain, best_gain))
+        if sweeps and gain <= best_gain + worthwhile:
+            stalls += 1
+        if gain > best_gain:
+            best, state, best_gain = state, best, gain
+        if state is not best:
+            state.release()
+        state, sweeps = successor, sweeps + 1
+        if successor.metrics["within_reach"] <= worthwhile:
+            break
     state.release()
     return best, best_gain
 
 
 def _sweep(state: Snapshot, neighbours: RepeatedJoin, total: int, number: int) -> DataFrame:
-    """Let every node weigh its own community against those of its neighbours."""
-    nodes = state.df.select("user_id", "strength", "label")
-    volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
-    placed = lookup_join(nodes, volumes, "label", state.count)
-    offers = neighbours.join(
-        placed.select(F.col("user_id").alias("src"), "label", "volume"), state.count
-    ).select(F.col("dst").alias("user_id"), "strength", "label", "volume", "weight")
+    """Let every node weigh its own community against those of its neighbours, and perhaps move.
 
-    strength, home, fit = F.max("strength"), F.bool_or(F.isnull("weight")), F.col("fit")
-    others = F.max("volume") - F.when(home, strength).otherwise(0)
-    surplus = F.zeroifnull(F.sum("weight")) - strength * (others / total)
-    choices = (
-        stack(placed, offers)
-        .groupBy("user_id", "label")
-        .agg(strength.alias("strength"), home.alias("home"), surplus.alias("fit"))
-        .groupBy("user_id")
-        .agg(
-            strength.alias("strength"),
-            F.max_by("label", "home").alias("label"),
-            F.max_by(fit, "home").alias("fit"),
-            F.max_by("label", F.struct(fit, "label")).alias("best"),
-            F.max(fit).alias("best_fit"),
-        )
+    A node's ``fit`` to a community is the weight of its links into it less what chance would give.
+    """
+    volumes = state.df.groupBy("label").agg(F.sum("strength").alias("volume"))
+    members = state.df.select(F.col("user_id").alias("src"), "label")
+    offers = neighbours.join(lookup_join(members, volumes, "label", state.count), state.count)
+
+    strength, volume, home = F.max("strength"), F.max("volume"), F.bool_or(F.isnull("weight"))
+    others = volume - F.when(home, strength).otherwise(0)
+    fit = F.zeroifnull(F.sum("weight")) - strength * (others / total)
+    options = offers.groupBy("dst", "label").agg(
+        strength.alias("strength"), volume.alias("volume"), home.alias("home"), fit.alias("fit")
     )
-    # Moves go only one way in an order drawn anew each sweep, so two nodes never just swap places.
-    allowed = F.xxhash64(F.lit(number), "best") < F.xxhash64(F.lit(number), "label")
-    return (
-        choices.withColumn("moved", (F.col("best_fit") > fit) & allowed)
-        .withColumn("label", F.when(F.col("moved"), F.col("best")).otherwise(F.col("label")))
-        .drop("best")
+    # Equal fits are told apart by a tiny amount that is fixed per label, so reruns agree.
+    appeal = F.col("fit") + F.xxhash64("label") * 1e-27
+    choices = options.groupBy(F.col("dst").alias("user_id")).agg(
+        strength.alias("strength"),
+        *(F.max_by(name, "home").alias(name) for name in ("label", "volume", "fit")),
+        *(F.max_by(name, appeal).alias(f"best_{name}") for name in ("label", "volume", "fit")),
     )
+    # If every wish were granted at once, neighbours would keep swapping places.
+    to_larger = F.array("best_volume", "best_label") > F.array("volume", "label")
+    lucky = (F.col("volume") > F.col("strength")) & (F.xxhash64(F.lit(str(number)), "user_id") < 0)
+    moves = (F.col("best_fit") > F.col("fit")) & (to_larger | lucky)
+    label = F.when(moves, F.col("best_label")).otherwise(F.col("label"))
+    return choices.select("user_id", "strength", label.alias("label"), "fit", "best_fit")

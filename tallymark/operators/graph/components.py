@@ -1,13 +1,11 @@
 """Connected and strongly connected components."""
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.groups import follow_labels, name_groups
 from tallymark.operators.graph.model import Graph, Neighbours, at_both_ends, both_ways, unordered
-from tallymark.operators.skew import RepeatedJoin
+from tallymark.operators.graph.propagation import Rule, propagate, with_unit_length
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import Snapshot, snapshot
 
@@ -41,66 +39,39 @@ def connected(graph: Neighbours) -> DataFrame:
 def strongly_connected(graph: Graph) -> DataFrame:
     """Each user's ``component_id`` and ``component_size`` when paths must follow the edges.
 
-    In each pass every user learns the first of its ancestors and the first of its descendants in a
-    pseudo-random order. Where the two are the same user, that user's component is complete. An
-    edge whose ends learned different things lies on no cycle and is dropped for the next pass.
+    In each pass the users draw distinct pseudo-random numbers, and each learns the lowest among its
+    ancestors and among its descendants. Where the two are equal, that component is complete. An
+    edge whose ends learned different numbers lies on no cycle and is dropped for the next pass.
     """
-    found = [graph.users.select("user_id", F.col("user_id").alias("label")).limit(0)]
-    edges, edge_count, store = graph.edges, graph.edge_count, snapshot
+    ancestor, descendant, forward = F.col("ancestor"), F.col("descendant"), F.col("forward")
+    both_directions = Rule(
+        links=both_ways,
+        offers={"ancestor": F.when(forward, ancestor), "descendant": F.when(~forward, descendant)},
+        is_final=(ancestor == _LOWEST_LONG) & (descendant == _LOWEST_LONG),
+    )
+    alike = F.array("src_ancestor", "src_descendant") == F.array("dst_ancestor", "dst_descendant")
+    # The likeliest member of a giant component draws lowest, so the first pass removes the giant.
     busiest = F.max_by("user_id", F.struct(F.least("in_degree", "out_degree"), "user_id"))
-    pivot = graph.users.agg(busiest).first()[0]
-    for number in itertools.count():
-        if not edge_count:
-            break
-        firsts = _first_relatives(edges, _priority(number, pivot))
-        complete = F.col("ancestor") == F.col("descendant")
-        found.append(firsts.df.where(complete).select("user_id", F.col("ancestor").alias("label")))
-
-        open_users = firsts.df.where(~complete).select("user_id", "ancestor", "descendant")
-        alike = (F.col("src_ancestor") == F.col("dst_ancestor")) & (
-            F.col("src_descendant") == F.col("dst_descendant")
+    pivot = F.lit(graph.users.agg(busiest).first()[0]).cast("long")
+
+    labels = [graph.users.select("user_id", F.array(F.lit(0), "user_id").alias("label"))]
+    edges, edge_count = with_unit_length(graph.edges), graph.edge_count
+    while edge_count:
+        number = F.lit(len(labels))
+        # Hashing a single long is one-to-one.
+        draw = F.xxhash64(number, "src").bitwiseXOR(F.xxhash64(number, pivot)).bitwiseXOR(_LOWEST_LONG)
+        through_users = (
+            both_ways(edges)
+            .groupBy("src")
+            .agg((F.min(forward) != F.max(forward)).alias("has_both"))
+            .where("has_both")
+            .select(F.col("src").alias("user_id"), draw.alias("ancestor"), draw.alias("descendant"))
         )
-        left = store(at_both_ends(edges, open_users, firsts.count).where(alike).select("src", "dst"))
-        edges, edge_count, store = left.df, left.count, left.replace
-
-    labels = stack(graph.users.select("user_id"), *found).groupBy("user_id")
-    return name_groups(labels.agg(F.coalesce(F.max("label"), "user_id").alias("label")), "component")
-
-
-def _priority(number: int, pivot: int):
-    """A one-to-one scrambling of ids that puts ``pivot`` first.
-
-    The pivot is the likeliest member of a giant component, which the first pass then removes.
-    """
-
-    def scrambled(user: Column | str) -> Column:
-        return F.xxhash64(F.lit(number), user)
-
-    shift = scrambled(F.lit(pivot).cast("long")).bitwiseXOR(_LOWEST_LONG)
-    return lambda user: F.when(F.isnotnull(user), scrambled(user).bitwiseXOR(shift))
-
-
-def _first_relatives(edges: DataFrame, priority) -> Snapshot:
-    """For each user with an edge, its ``ancestor`` and its ``descendant`` of lowest priority."""
-    links, forward = both_ways(edges), F.col("forward")
-    kinds = ("ancestor", "descendant")
-    firsts = [F.min_by(kind, priority(kind)) for kind in kinds]
-    known = [F.max(F.when(F.col("known"), F.col(kind))) for kind in kinds]
-    changed = (firsts[0] != known[0]) | (firsts[1] != known[1])
-    figures = [firsts[0].alias("ancestor"), firsts[1].alias("descendant"), changed.alias("changed")]
-
-    offer = [
-        F.col("dst").alias("user_id"),
-        F.when(forward, F.col("ancestor")).alias("ancestor"),
-        F.when(~forward, F.col("descendant")).alias("descendant"),
-    ]
-    themselves = links.select("src", "src", "src", F.lit(True)).toDF("user_id", *kinds, "changed")
-    state = snapshot(themselves.distinct(), changed=F.count("*"))
-    with RepeatedJoin(links, "src") as along:
-        while state.metrics["changed"]:
-            news = state.df.where("changed").select(F.col("user_id").alias("src"), *kinds)
-            offers = along.join(news, state.metrics["changed"]).select(*offer)
-            held = state.df.select("user_id", *kinds, F.lit(True).alias("known"))
-            updated = stack(held, offers).groupBy("user_id").agg(*figures)
-            state = state.replace(updated, changed=F.count_if("changed"))
-    return state
+        lowest, edges = propagate(through_users, edges, both_directions)
+        complete = lowest.where(ancestor == descendant)
+        labels.append(complete.select("user_id", F.array(number, ancestor).alias("label")))
+
+        ends = at_both_ends(edges, lowest.where(ancestor != descendant), min(edge_count, graph.user_count))
+        left = snapshot(ends.where(alike).select("src", "dst", "length"))
+        edges, edge_count = left.df, left.count
+    return name_groups(stack(*labels).groupBy("user_id").agg(F.max("label").alias("label")), "component")

@@ -5,26 +5,33 @@ again among the users two steps away and the followers not followed back. Other
 which it never sees, measure how well it does.
 """
 
+import sys
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Graph
-from tallymark.operators.graph.suggestions import best, by_go_betweens, candidates
-from tallymark.operators.skew import lookup_join
+from tallymark.operators.graph.suggestions import Evidence, Merit, by_go_betweens
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
+# Tasks receive this module's functions whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Follows are dealt into this many folds: one is learned from, one tested on, the rest stay visible.
 FOLDS = 10
 
-_LEARNED, _TESTED = 0, 1
-_PAIR = ["user_id", "suggested_id"]
+_FEATURES = ("go_betweens", "follows_back", "popularity")
+# A candidate's marks: it follows the user, or the user's follow of it is hidden for either purpose.
+_FOLLOWER, _LEARNED, _TESTED = 1, 2, 4
 
 
 @dataclass(frozen=True)
@@ -36,69 +43,85 @@ class LinkModel:
     follows_back: float = 1.0
     popularity: float = 0.0
 
-    def score(self, graph: Graph, pairs: DataFrame) -> DataFrame:
-        """Add each candidate pair's log-odds as its ``merit``."""
-        weights = (self.go_betweens, self.follows_back, self.popularity)
-        merit = sum((w * feature for w, feature in zip(weights, _features())), self.intercept)
-        return _with_evidence(graph, pairs).withColumn("merit", merit)
+    def log_odds(self, candidates: pd.DataFrame) -> pd.Series:
+        """The model as a merit, for the candidates that have a go-between or follow the user."""
+        features = _features(candidates)
+        total = self.intercept + sum(getattr(self, name) * features[name] for name in _FEATURES)
+        return total.where(features["go_betweens"] + features["follows_back"] > 0)
 
 
 def train(graph: Graph, k: int = 5) -> tuple[LinkModel, DataFrame]:
     """The fitted model, and its held-out ``recall`` at ``k`` beside that of counting go-betweens."""
-    folded = graph.edges.withColumn("fold", F.pmod(F.xxhash64("src", "dst"), F.lit(FOLDS)))
-    fold = F.col("fold")
-    visible = Graph.of_pairs(folded.where(fold > _TESTED).withColumn("times", F.lit(1)))
-    hidden = folded.where(fold <= _TESTED).toDF(*_PAIR, "fold")
-    pairs = snapshot(candidates(visible, k, with_followers=True).join(hidden, _PAIR, "left")).df
-
-    learned = fold.eqNullSafe(_LEARNED)
-    model = _fit(_with_evidence(visible, pairs).withColumn("label", learned.cast("double")))
-
-    tested = hidden.where(fold == _TESTED).count()
-    hits = F.count_if(fold == _TESTED)
-    scorers = {"model": partial(model.score, visible), "go_betweens": by_go_betweens}
+    fold = F.pmod(F.xxhash64("src", "dst"), F.lit(FOLDS))
+    visible = Graph.of_pairs(graph.edges.where(fold > 1).withColumn("times", F.lit(1)))
+    purpose = F.when(fold == 0, _LEARNED).otherwise(_TESTED)
+    marked = stack(_followers(visible), graph.edges.where(fold <= 1).withColumn("marks", purpose))
+
+    untrained = LinkModel().log_odds
+    evidence = Evidence.gather(visible, k, untrained, marked)
+    model = _fit(evidence.candidates(untrained))
+
+    held_out = F.lit(graph.edges.where(fold == 1).count()).cast("long")
+    found = F.count_if(_has_mark(_TESTED))
     results = (
-        best(scorer(pairs.where(~learned)), k).agg(
+        evidence.best(k, partial(_without_learned, merit)).agg(
             F.lit(name).alias("ranking"),
-            F.lit(tested).cast("long").alias("held_out"),
-            hits.alias("found"),
-            F.try_divide(hits, F.lit(tested)).alias("recall"),
+            held_out.alias("held_out"),
+            found.alias("found"),
+            F.try_divide(found, held_out).alias("recall"),
         )
-        for name, scorer in scorers.items()
+        for name, merit in (("model", model.log_odds), ("go_betweens", by_go_betweens))
     )
     return model, stack(*results)
 
 
 def recommend(graph: Graph, model: LinkModel, k: int = 5) -> DataFrame:
     """Each user's ``k`` likeliest next follows, with a ``score`` from 0 to 1 and its evidence."""
-    scorer = partial(model.score, graph)
-    top = best(scorer(candidates(graph, k, scorer, with_followers=True)), k)
-    score = 1 / (1 + F.exp(-F.col("merit")))
-    return top.select("user_id", "place", "suggested_id", score.alias("score"), "via_count", "is_follower")
+    top = Evidence.gather(graph, k, model.log_odds, _followers(graph)).best(k, model.log_odds)
+    return top.select(
+        "user_id",
+        "place",
+        "suggested_id",
+        (1 / (1 + F.exp(-F.col("merit")))).alias("score"),
+        "via_count",
+        _has_mark(_FOLLOWER).alias("is_follower"),
+    )
+
+
+def _followers(graph: Graph) -> DataFrame:
+    return graph.edges.select("dst", "src", F.lit(_FOLLOWER)).toDF("src", "dst", "marks")
+
+
+def _has_mark(mark: int) -> Column:
+    return F.col("marks").bitwiseAND(mark) != 0
 
 
-def _with_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
-    if "is_follower" not in pairs.columns:
-        pairs = pairs.withColumn("is_follower", F.lit(False))
-    popularity = graph.users.select(F.col("user_id").alias("suggested_id"), "in_degree")
-    return lookup_join(pairs, popularity, "suggested_id", graph.user_count)
+def _features(candidates: pd.DataFrame) -> dict[str, pd.Series]:
+    return {
+        "go_betweens": np.log1p(candidates["via_count"]),
+        "follows_back": (candidates["marks"] & _FOLLOWER).astype(float),
+        "popularity": np.log1p(candidates["in_degree"]),
+    }
 
 
-def _features() -> list[Column]:
-    return [F.log1p("via_count"), F.col("is_follower").cast("double"), F.log1p("in_degree")]
+def _without_learned(merit: Merit, candidates: pd.DataFrame) -> pd.Series:
+    return merit(candidates).where(candidates["marks"] & _LEARNED == 0)
 
 
-def _fit(examples: DataFrame) -> LinkModel:
+def _fit(candidates: DataFrame) -> LinkModel:
     """Fit on the distinct examples, weighted by their number; without both outcomes, the default."""
-    cells = examples.groupBy("via_count", "is_follower", "in_degree", "label").count()
-    stored = snapshot(cells, mixed=F.min("label") < F.max("label"))
-    if not stored.metrics["mixed"]:
+    cells = candidates.groupBy("via_count", "in_degree", "marks").count()
+    schema = cells.withColumns(dict.fromkeys(_FEATURES, F.lit(0.0))).schema
+    featured = cells.mapInPandas(lambda frames: (f.assign(**_features(f)) for f in frames), schema)
+    labelled = featured.withColumn("label", _has_mark(_LEARNED).cast("double"))
+    examples = snapshot(labelled, mixed=F.min("label") < F.max("label"))
+    if not examples.metrics["mixed"]:
         return LinkModel()
-    features = _features()
     regression = LogisticRegression(
         weightCol="count",
         regParam=1e-6,
-        lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0.0] * len(features)),
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(_FEATURES), [0.0] * len(_FEATURES)),
     )
-    fitted = regression.fit(stored.df.withColumn("features", array_to_vector(F.array(*features))))
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    fitted = regression.fit(vectors.transform(examples.df))
     return LinkModel(fitted.intercept, *fitted.coefficients.toArray().tolist())

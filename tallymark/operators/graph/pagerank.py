@@ -12,26 +12,23 @@ from tallymark.sources.scratch import snapshot
 def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each user's ``score`` after a fixed number of iterations from an even start.
 
-    A user who follows no one gives its score to all users equally, so the scores add up to 1.
+    A user passes the share ``damping`` of its score to those it follows. The rest, and the whole
+    score of users who follow no one, is divided among all users, so the scores add up to 1.
     """
-    n = max(graph.user_count, 1)
-    score, out_degree = F.col("score"), F.col("out_degree")
-    stranded = F.sum(F.when(out_degree == 0, score))
-    users = graph.users.select("user_id", "out_degree")
-    share = [F.col("user_id").alias("src"), (score / out_degree).alias("share")]
+    out_degree = F.col("out_degree")
+    # A link to itself, which passes nothing on, keeps a user without followers in the table.
+    own_links = graph.users.select("user_id", "user_id", out_degree).toDF("src", "dst", "out_degree")
+    share = [F.col("user_id").alias("src"), F.try_divide("score", out_degree).alias("share")]
+    received = damping * F.zeroifnull(F.sum(F.when(out_degree.isNull(), F.col("share"))))
+    figures = [F.max(out_degree).alias("out_degree"), received.alias("received")]
 
-    state = snapshot(users.withColumn("score", F.lit(1 / n)), stranded=stranded)
-    with RepeatedJoin(graph.edges, "src") as follows:
-        for _ in range(iterations):
-            floor = (1 - damping + damping * (state.metrics["stranded"] or 0)) / n
-            sent = follows.join(state.df.where(out_degree > 0).select(*share), state.count)
-            scores = (
-                stack(users, sent.select(F.col("dst").alias("user_id"), "share"))
-                .groupBy("user_id")
-                .agg(
-                    F.max(out_degree).alias("out_degree"),
-                    (floor + damping * F.zeroifnull(F.sum("share"))).alias("score"),
-                )
-            )
-            state = state.replace(scores, stranded=stranded)
-    return state.df.select("user_id", "score")
+    scores = graph.users.withColumn("score", F.try_divide(F.lit(1), F.lit(graph.user_count)))
+    store = snapshot
+    with RepeatedJoin(stack(graph.edges, own_links), "src", grouped_by="dst") as follows:
+        for _ in range(iterations if graph.edge_count else 0):
+            sent = follows.join(scores.select(*share), graph.user_count)
+            inboxes = sent.groupBy(F.col("dst").alias("user_id")).agg(*figures)
+            state = store(inboxes, passed_on=F.sum("received"))
+            even_share = (1 - state.metrics["passed_on"]) / graph.user_count
+            scores, store = state.df.withColumn("score", F.col("received") + even_share), state.replace
+    return scores.select("user_id", "score")

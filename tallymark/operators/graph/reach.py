@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Graph
-from tallymark.operators.skew import RepeatedJoin, lookup_join
-from tallymark.operators.stats import stack
-from tallymark.sources.scratch import Snapshot, snapshot
+from tallymark.operators.graph.propagation import Rule, propagate, with_unit_length
+from tallymark.operators.skew import lookup_join
+from tallymark.sources.scratch import snapshot
 
 # 2^10 registers: at most 1 kB per user, and a standard error of 3.3%.
 REACH_LOG2_REGISTERS = 10
@@ -19,42 +19,16 @@ def most_listed_user(graph: Graph) -> int | None:
 
 
 def hop_distances(graph: Graph, origin: int | None) -> DataFrame:
-    """Each user's ``hops``: the fewest follows on a path to ``origin``, null if there is none.
-
-    The search is breadth-first. Whenever three quarters of the users in play have been reached,
-    they and their follows are put aside, so the long thin tail of the search works on few rows.
-    """
+    """Each user's ``hops``: the fewest follows on a path to ``origin``, null if there is none."""
     hops = F.col("hops")
-    users = graph.users.select("user_id", F.when(F.col("user_id") == origin, 0).alias("hops"))
-    edges, depth, frontier, finished = graph.edges, 0, 1, []
-    while True:
-        state = _advance(users, edges, depth, frontier)
-        depth, frontier, waiting = (state.metrics[name] for name in ("depth", "frontier", "waiting"))
-        if not frontier or not waiting:
-            return stack(state.df, *finished)
-        finished.append(state.df.where(hops < depth))
-        users = state.df.where(hops.isNull() | (hops == depth))
-        unreached = users.where(hops.isNull()).select(F.col("user_id").alias("src"))
-        edges = snapshot(lookup_join(edges, unreached, "src", waiting, "semi")).df
-
-
-def _advance(users: DataFrame, edges: DataFrame, depth: int, frontier: int) -> Snapshot:
-    """Search on from the ``frontier`` users at ``depth`` until it ends or few users are waiting."""
-    hops, store = F.col("hops"), snapshot
-    with RepeatedJoin(edges, "dst") as followers:
-        while True:
-            newest = users.where(hops == depth).toDF("dst", "hops")
-            reached = followers.join(newest, frontier).select("src", hops + 1)
-            depth += 1
-            state = store(
-                users.union(reached).groupBy("user_id").agg(F.min(hops).alias("hops")),
-                depth=F.max(hops),
-                frontier=F.count_if(hops == depth),
-                waiting=F.count_if(hops.isNull()),
-            )
-            users, frontier, store = state.df, state.metrics["frontier"], state.replace
-            if not frontier or 4 * state.metrics["waiting"] < state.count:
-                return state
+    to_followers = Rule(
+        links=lambda edges: edges.select("dst", "src", "length").toDF("src", "dst", "length"),
+        offers={"hops": hops + F.col("length")},
+        is_final=hops.isNotNull(),
+    )
+    start = graph.users.select("user_id", F.when(F.col("user_id") == origin, 0).alias("hops"))
+    reached, _ = propagate(start, with_unit_length(graph.edges), to_followers)
+    return reached.withColumn("hops", hops.cast("int"))
 
 
 def approximate_reach(graph: Graph, steps: int = 3) -> DataFrame:
@@ -66,13 +40,12 @@ def approximate_reach(graph: Graph, steps: int = 3) -> DataFrame:
     if steps < 1:
         raise ValueError(f"at least one step is needed, not {steps}")
     members = graph.edges.union(graph.users.select("user_id", "user_id"))
-    sketches = members.groupBy("dst").agg(F.hll_sketch_agg("src", REACH_LOG2_REGISTERS).alias("sketch"))
+    first_step = F.hll_sketch_agg("src", REACH_LOG2_REGISTERS)
+    sketches = members.groupBy("dst").agg(first_step.alias("sketch"))
     for _ in range(steps - 1):
-        held = snapshot(sketches, size=F.sum(F.length("sketch")))
-        passed = lookup_join(
-            graph.edges, held.df.toDF("src", "sketch"), "src", held.count,
-            payload_bytes=held.metrics["size"] or 0,
-        )
+        held = snapshot(sketches, size=F.zeroifnull(F.sum(F.length("sketch"))))
+        senders, size = held.df.toDF("src", "sketch"), held.metrics["size"]
+        passed = lookup_join(graph.edges, senders, "src", held.count, payload_bytes=size)
         audiences = held.df.union(passed.select("dst", "sketch")).groupBy("dst")
         sketches = audiences.agg(F.hll_union_agg("sketch").alias("sketch"))
     estimate = F.hll_sketch_estimate("sketch").cast("double")

@@ -1,133 +1,191 @@
 """Whom to follow: the users that are followed by the users one already follows.
 
-Counting go-betweens means walking every two-step path, and a *hub* that both has many followers
-and follows many users lies on the product of the two. Paths through hubs are therefore not walked
-per user. Users who follow the same hubs get the same counts from them, so each such combination
-is ranked once, and a user takes only as much of that ranking as can reach its top ``k``. The
-result is exact.
+There are far more two-step paths than follows, so paths never become rows. Each user is sent the
+follow lists of those it follows as packed arrays, the users are dealt into buckets of bounded
+size, and a bucket's candidates are counted and cut to the top in one step. A user who alone would
+overfill a bucket is divided by candidate, and :mod:`~tallymark.operators.graph.hubs` stands in
+for the lists that are too costly to send. The result is exact.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.graph.model import Graph
-from tallymark.operators.layout import explode_range, spread
-from tallymark.operators.ranking import running_totals, top_k
+from tallymark.operators.graph.hubs import Hubs
+from tallymark.operators.graph.model import Graph, at_both_ends
+from tallymark.operators.ranking import top_k
 from tallymark.operators.skew import lookup_join
 from tallymark.operators.stats import stack
-from tallymark.settings import HUB_PATHS
-from tallymark.sources.scratch import Snapshot, snapshot
+from tallymark.settings import BUCKET_PATHS
+from tallymark.sources.scratch import snapshot
+
+# Tasks receive this module's functions whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Adds the ``merit`` to rank by to rows that have ``suggested_id`` and ``via_count``.
-Scorer = Callable[[DataFrame], DataFrame]
+# How good each candidate of a frame with ``via_count``, ``in_degree`` and ``marks`` is, or NaN to
+# leave it out. More go-betweens must never make a candidate worse.
+Merit = Callable[[pd.DataFrame], pd.Series]
 
-# A set of hubs is a bit mask in a long. Paths through any further hubs are walked like the rest.
-_MAX_HUBS = 63
+# What travels with every id in a list, as parallel arrays.
+_TRAITS = ("dst", "in_degree", "hubs_following")
+_LIST_LENGTH = 1000
+_FOLLOWED = 1 << 30
+_CANDIDATE = "src long, dst long, via_count long, in_degree long, marks long, merit double"
 
 
-def by_go_betweens(pairs: DataFrame) -> DataFrame:
-    """The :data:`Scorer` that ranks by ``via_count`` alone."""
-    return pairs.withColumn("merit", F.col("via_count"))
+def by_go_betweens(candidates: pd.DataFrame) -> pd.Series:
+    """The :data:`Merit` that is the number of go-betweens, of which there must be one."""
+    return candidates["via_count"].where(candidates["via_count"] > 0)
 
 
 def suggest(graph: Graph, k: int = 5) -> DataFrame:
     """Each user's ``k`` candidates with the highest ``via_count``."""
-    top = best(by_go_betweens(candidates(graph, k)), k)
+    top = Evidence.gather(graph, k, by_go_betweens).best(k, by_go_betweens)
     return top.select("user_id", "place", "suggested_id", "via_count")
 
 
-def best(scored: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` candidates of highest ``merit``; ties go to the smaller id."""
-    return top_k(scored, k, [F.desc("merit"), "suggested_id"], ["user_id"])
-
-
-def candidates(
-    graph: Graph, k: int, scorer: Scorer = by_go_betweens, with_followers: bool = False
-) -> DataFrame:
-    """The ``suggested_id`` that each ``user_id`` does not follow yet, with its ``via_count``.
-
-    The result holds each user's best ``k`` under any ``scorer`` for which more go-betweens are no
-    worse. ``with_followers`` makes a user's own followers candidates too, marked ``is_follower``.
-    """
-    pair = ["user_id", "suggested_id"]
-    hubs = _hubs(graph)
-    first = spread(graph.edges).where(~F.col("dst").isin(hubs)).toDF("user_id", "via")
-    second = graph.edges.where(~F.col("src").isin(hubs)).toDF("via", "suggested_id")
-    evidence = [
-        lookup_join(first, second, "via", graph.edge_count),
-        graph.edges.toDF(*pair).withColumn("is_followed", F.lit(True)),
-    ]
-    figures = [F.count("via").alias("via_count"), F.bool_or("is_followed").alias("is_followed")]
-    if with_followers:
-        evidence.append(graph.edges.toDF(*reversed(pair)).withColumn("is_follower", F.lit(True)))
-        figures.append((F.count("is_follower") > 0).alias("is_follower"))
-    if hubs:
-        fans, picks = _hub_masks(graph, hubs, "src", "dst"), _hub_masks(graph, hubs, "dst", "src")
-        evidence.append(_hub_shortlists(graph, hubs, fans, k, scorer))
-
-    counted = (
-        stack(*evidence)
-        .where(F.col("user_id") != F.col("suggested_id"))
-        .groupBy(*pair)
-        .agg(*figures)
-        .where(F.isnull("is_followed"))
-        .drop("is_followed")
+@dataclass(frozen=True)
+class Evidence:
+    """Lists of candidates, each addressed to a user ``src`` and assigned to a ``bucket``."""
+
+    lists: DataFrame
+
+    @classmethod
+    def gather(cls, graph: Graph, k: int, merit: Merit, marked: DataFrame | None = None) -> Self:
+        """Collect all that is needed to find each user's best ``k`` by ``merit``.
+
+        The pairs in ``marked`` (``src``, ``dst`` and low bits in ``marks``) are candidates too.
+        """
+        hubs = Hubs.of(graph)
+        edges = _described(graph.edges, hubs, graph.user_count)
+        own = snapshot(_follow_lists(edges, hubs))
+        first_steps = own.df.select("src", "hubs_followed", F.explode("dst").alias("via"))
+        passed_on = lookup_join(
+            first_steps.where(~F.col("via").isin(hubs.ids)),
+            own.df.where(~F.col("src").isin(hubs.ids)).select(F.col("src").alias("via"), *_TRAITS),
+            "via",
+            own.count,
+            payload_bytes=8 * len(_TRAITS) * graph.edge_count,
+        )
+
+        pairs = [] if marked is None else [_described(marked, hubs, graph.user_count)]
+        if hubs.ids:
+            pairs.append(hubs.shortlists(edges.select("src", *_TRAITS), k, partial(_scored, merit)))
+        as_lists = {name: F.array(name) for name in _TRAITS} | {"load": F.lit(1)}
+        direct = stack(
+            own.df.withColumn("marks", F.lit(_FOLLOWED)),
+            *(snapshot(table).df.withColumns(as_lists) for table in pairs),
+        )
+        lists = stack(direct, passed_on).select(
+            "src",
+            "hubs_followed",
+            F.isnotnull("via").cast("long").alias("via_count"),
+            F.zeroifnull("marks").cast("long").alias("marks"),
+            *_TRAITS,
+        )
+        return cls(_dealt(lists, direct.groupBy("src").agg(F.sum("load").alias("load"))))
+
+    def candidates(self, merit: Merit) -> DataFrame:
+        """Every ``user_id`` and ``suggested_id`` that has a ``merit``, with what that rests on."""
+        return self._counted(merit, None)
+
+    def best(self, k: int, merit: Merit) -> DataFrame:
+        """Each user's ``k`` candidates of highest ``merit``; ties go to the smaller id."""
+        return top_k(self._counted(merit, k), k, [F.desc("merit"), "suggested_id"], ["user_id"])
+
+    def _counted(self, merit: Merit, k: int | None) -> DataFrame:
+        buckets = self.lists.groupBy("bucket")
+        counted = buckets.applyInArrow(lambda lists: _count_bucket(lists, merit, k), _CANDIDATE)
+        return counted.withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})
+
+
+def _described(pairs: DataFrame, hubs: Hubs, user_count: int) -> DataFrame:
+    return at_both_ends(pairs, hubs.users, user_count).select(
+        *pairs.columns,
+        "src_out_degree",
+        "dst_out_degree",
+        F.col("src_hubs_followed").alias("hubs_followed"),
+        F.col("dst_hubs_following").alias("hubs_following"),
+        F.col("dst_in_degree").alias("in_degree"),
     )
-    return _add_hub_paths(snapshot(counted).df, fans, picks) if hubs else counted
-
-
-def _hubs(graph: Graph) -> list[int]:
-    paths = F.greatest("in_degree", F.lit(1.0)) * F.col("out_degree")
-    busy = graph.users.where(paths > HUB_PATHS.get(graph.users.sparkSession))
-    return [row["user_id"] for row in busy.orderBy(paths.desc(), "user_id").take(_MAX_HUBS)]
 
 
-def _bit(hubs: list[int], hub: str) -> Column:
-    bits = F.lit([1 << position for position in range(len(hubs))]).cast("array<long>")
-    return F.map_from_arrays(F.lit(hubs).cast("array<long>"), bits)[F.col(hub)]
+def _follow_lists(edges: DataFrame, hubs: Hubs) -> DataFrame:
+    """Each user's follows in lists of moderate length, with the ``load`` of ids that they bring."""
+    piece = F.pmod(F.xxhash64("dst"), F.ceil(F.col("src_out_degree") / _LIST_LENGTH))
+    brought = F.when(~F.col("dst").isin(hubs.ids), F.col("dst_out_degree")).otherwise(0)
+    members = F.collect_list(F.struct(*_TRAITS))
+    return (
+        edges.groupBy("src", "hubs_followed", piece.alias("piece"))
+        .agg(*(members[name].alias(name) for name in _TRAITS), F.sum(brought + 1).alias("load"))
+        .drop("piece")
+    )
 
 
-def _hub_masks(graph: Graph, hubs: list[int], user_end: str, hub_end: str) -> Snapshot:
-    """For each user at ``user_end`` of an edge, the ``mask`` of the hubs at the other end."""
-    touching = graph.edges.where(F.col(hub_end).isin(hubs))
-    users = touching.groupBy(F.col(user_end).alias("user_id"))
-    return snapshot(users.agg(F.bit_or(_bit(hubs, hub_end)).alias("mask")))
+def _dealt(lists: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add the ``bucket``: by user, or by candidate for a user whose load exceeds a bucket's."""
+    context, limit = lists.sparkSession.sparkContext, BUCKET_PATHS.get(lists.sparkSession)
+    is_heavy = F.col("load") > limit
+    stored = snapshot(loads, total=F.zeroifnull(F.sum("load")), heavy=F.count_if(is_heavy))
+    buckets = F.lit(stored.metrics["total"] // limit + 4 * context.defaultParallelism)
+    by_user = F.pmod(F.xxhash64("src"), buckets)
+    if not stored.metrics["heavy"]:
+        return lists.withColumn("bucket", by_user)
+
+    heavy = stored.df.where(is_heavy)
+    flagged = lookup_join(lists, heavy, "src", stored.metrics["heavy"], "left")
+    positions = F.when(is_heavy, F.sequence(F.lit(1), F.size("dst")))
+    cut = {
+        name: F.when(is_heavy, F.slice(name, "position", 1)).otherwise(F.col(name))
+        for name in _TRAITS
+    }
+    by_candidate = F.pmod(F.xxhash64("dst"), buckets)
+    return (
+        flagged.withColumn("position", F.explode_outer(positions))
+        .withColumns(cut)
+        .select(*lists.columns, F.when(is_heavy, by_candidate).otherwise(by_user).alias("bucket"))
+    )
 
 
-def _hub_shortlists(
-    graph: Graph, hubs: list[int], fans: Snapshot, k: int, scorer: Scorer
-) -> DataFrame:
-    """The candidates that could make a user's top ``k`` on the strength of its hubs alone."""
-    memberships = snapshot(
-        fans.df.select("mask")
-        .distinct()
-        .withColumn("src", F.explode(F.lit(hubs).cast("array<long>")))
-        .where(F.col("mask").bitwiseAND(_bit(hubs, "src")) != 0)
-    )
-    from_hubs = graph.edges.where(F.col("src").isin(hubs))
-    counts = (
-        lookup_join(from_hubs, memberships.df, "src", memberships.count)
-        .groupBy("mask", F.col("dst").alias("suggested_id"))
-        .agg(F.count("*").alias("via_count"))
-    )
-    ranked = running_totals(scorer(counts), [F.desc("merit"), "suggested_id"], ["mask"], place=F.lit(1))
-    slot = F.struct("mask", "place").alias("slot")
-    rankings = snapshot(ranked.select(slot, "suggested_id"))
-
-    # At worst the ranking starts with the user itself and everyone that it already follows.
-    depth = F.col("out_degree") + 1 + k
-    wanted = explode_range(fans.df.join(graph.users, "user_id"), "place", F.lit(1), depth)
-    taken = lookup_join(wanted.select("user_id", slot), rankings.df, "slot", rankings.count)
-    return taken.drop("slot")
-
-
-def _add_hub_paths(counted: DataFrame, fans: Snapshot, picks: Snapshot) -> DataFrame:
-    """Add to ``via_count`` the hubs that the user follows and that follow the candidate."""
-    joined = counted
-    for masks, key, name in ((fans, "user_id", "followed"), (picks, "suggested_id", "following")):
-        lookup = masks.df.toDF(key, name)
-        joined = lookup_join(joined, lookup, key, masks.count, "left", keys_from=counted)
-    shared = F.zeroifnull(F.bit_count(F.col("followed").bitwiseAND(F.col("following"))))
-    return joined.withColumn("via_count", F.col("via_count") + shared).select(*counted.columns)
+def _scored(merit: Merit, candidates: DataFrame) -> DataFrame:
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.assign(merit=merit(frame.assign(marks=0))).dropna() for frame in frames)
+
+    return candidates.mapInPandas(score, candidates.withColumn("merit", F.lit(0.0)).schema)
+
+
+def _count_bucket(lists: pa.Table, merit: Merit, k: int | None) -> pa.Table:
+    """Count one bucket's candidates, and keep each user's best ``k`` if that is given."""
+    row = pc.list_parent_indices(lists["dst"]).to_numpy()
+    traits = {name: pc.list_flatten(lists[name]).to_numpy() for name in _TRAITS}
+    user_code, _ = pd.factorize(lists["src"].to_numpy())
+    candidate_code, ids = pd.factorize(traits["dst"], sort=True)
+    pair_code = user_code[row] * len(ids) + candidate_code
+    order = np.argsort(pair_code)
+    starts = np.flatnonzero(np.diff(pair_code[order], prepend=-1))
+    row = row[order]
+
+    pairs = pd.DataFrame({name: values[order[starts]] for name, values in traits.items()})
+    pairs["src"] = lists["src"].to_numpy()[row[starts]]
+    pairs["marks"] = np.bitwise_or.reduceat(lists["marks"].to_numpy()[row], starts)
+    shared_hubs = lists["hubs_followed"].to_numpy()[row[starts]] & pairs.pop("hubs_following")
+    walked = np.add.reduceat(lists["via_count"].to_numpy()[row], starts)
+    pairs["via_count"] = walked + np.bitwise_count(shared_hubs)
+    pairs["merit"] = merit(pairs).astype(float)
+
+    is_new = (pairs["marks"] < _FOLLOWED) & (pairs["src"] != pairs["dst"])
+    pairs = pairs[is_new & pairs["merit"].notna()]
+    if k is not None:
+        # Each user's candidates are in order of id, which a stable sort keeps among equals.
+        pairs = pairs.sort_values("merit", ascending=False, kind="stable").groupby("src").head(k)
+    return pa.Table.from_pandas(pairs, preserve_index=False, nthreads=1)

@@ -5,6 +5,8 @@ key. A lookup that is known to be small is broadcast. Otherwise the rows of each
 over several tasks by a salt, and its lookup row is copied to each of them.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,50 +40,61 @@ def lookup_join(
     return _join_salted(_salted(rows, hot, key), lookup, hot, key, how)
 
 
-class RepeatedJoin:
-    """:func:`lookup_join` for rows that meet a new lookup in every step of an iteration.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most 10,000 frequent keys, each with the number of ``_salts`` that it is dealt over."""
+    limit = HOT_KEY_ROWS.get(rows.sparkSession)
+    counts = rows.groupBy(key).count().where(F.col("count") > limit)
+    salts = F.least(F.ceil(F.col("count") / limit), F.lit(_MAX_SALTS))
+    hottest = counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
+    return hottest.select(key, salts.alias("_salts"))
 
-    The rows are salted, partitioned and sorted once and then cached, so that each step shuffles
-    only its lookup. Lost cache blocks are rebuilt from ``rows``. Use it as a context manager.
-    """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        self._rows, self._key = rows, key
-        self._prepared: tuple[DataFrame, Snapshot] | None = None
+class RepeatedJoin:
+    """:func:`lookup_join` for rows that meet a new lookup in every step of an iteration.
 
-    def join(self, lookup: DataFrame, lookup_rows: int, payload_bytes: int = 0) -> DataFrame:
-        if _is_small(lookup, lookup_rows, payload_bytes):
-            return self._rows.join(F.broadcast(lookup), self._key)
-        salted, hot = self._prepared = self._prepared or self._prepare()
-        return _join_salted(salted, lookup, hot.df, self._key, "inner")
+    For large lookups the rows are salted, partitioned and sorted once and then cached, so that
+    each step shuffles only its lookup. Lost cache blocks are rebuilt from ``rows``.
 
-    def _prepare(self) -> tuple[DataFrame, Snapshot]:
-        hot = snapshot(hot_keys(self._rows, self._key))
-        salted = _salted(self._rows, hot.df, self._key).repartition(self._key, "_salt")
-        return salted.sortWithinPartitions(self._key, "_salt").persist(), hot
+    If every lookup covers all keys, name the column that the result is ``grouped_by`` next. For
+    small lookups the rows are then cached by that column, which spares the grouping its shuffle;
+    no group can be larger than the lookup. Use the join as a context manager.
+    """
 
-    def __enter__(self) -> "RepeatedJoin":
+    def __init__(self, rows: DataFrame, key: str, grouped_by: str | None = None) -> None:
+        self._rows, self._key, self._grouped_by = rows, key, grouped_by
+        self._grouped: DataFrame | None = None
+        self._salted: DataFrame | None = None
+        self._hot: Snapshot | None = None
+
+    def join(self, lookup: DataFrame, lookup_rows: int) -> DataFrame:
+        key = self._key
+        if _is_small(lookup, lookup_rows):
+            if self._grouped_by and not self._grouped:
+                self._grouped = _cached_by(self._rows, self._grouped_by)
+            return (self._grouped or self._rows).join(F.broadcast(lookup), key)
+        if not self._salted:
+            self._hot = snapshot(hot_keys(self._rows, key))
+            self._salted = _cached_by(_salted(self._rows, self._hot.df, key), key, "_salt")
+        return _join_salted(self._salted, lookup, self._hot.df, key, "inner")
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        if self._prepared:
-            salted, hot = self._prepared
-            salted.unpersist()
-            hot.release()
+        if self._grouped:
+            self._grouped.unpersist()
+        if self._salted:
+            self._salted.unpersist()
+            self._hot.release()
 
 
-def _is_small(lookup: DataFrame, lookup_rows: int, payload_bytes: int) -> bool:
+def _is_small(lookup: DataFrame, lookup_rows: int, payload_bytes: int = 0) -> bool:
     size = lookup_rows * len(lookup.columns) * _VALUE_BYTES + payload_bytes
     return size <= BROADCAST_BYTES.get(lookup.sparkSession)
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The most frequent keys, each with the number of ``_salts`` that it is dealt over."""
-    limit = HOT_KEY_ROWS.get(rows.sparkSession)
-    counts = rows.groupBy(key).count().where(F.col("count") > limit)
-    salts = F.least(F.ceil(F.col("count") / limit), F.lit(_MAX_SALTS))
-    hottest = counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
-    return hottest.select(key, salts.alias("_salts"))
+def _cached_by(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.repartition(*columns).sortWithinPartitions(*columns).persist()
 
 
 def _with_salt_count(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:

@@ -24,3 +24,6 @@ HOT_KEY_ROWS = Setting("spark.tallymark.hotKeyRows", 100_000)
 
 # The number of two-step paths through one user above which they are no longer enumerated.
 HUB_PATHS = Setting("spark.tallymark.hubPaths", 10_000_000)
+
+# The number of two-step paths that are counted together in one task's memory.
+BUCKET_PATHS = Setting("spark.tallymark.bucketPaths", 250_000)

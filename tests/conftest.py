@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallymark.settings import BROADCAST_BYTES, HOT_KEY_ROWS, HUB_PATHS
+from tallymark.settings import BROADCAST_BYTES, BUCKET_PATHS, HOT_KEY_ROWS, HUB_PATHS
 from tests import awkward_rows
 from tests.support import configured, write_tables
 
@@ -53,5 +53,6 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths meant for huge ones: salted joins and hub shortlists."""
-    with configured(spark, {BROADCAST_BYTES.key: -1, HOT_KEY_ROWS.key: 4, HUB_PATHS.key: 12}):
+    limits = {BROADCAST_BYTES: -1, HOT_KEY_ROWS: 4, HUB_PATHS: 16, BUCKET_PATHS: 10}
+    with configured(spark, {setting.key: value for setting, value in limits.items()}):
         yield

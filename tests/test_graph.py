@@ -85,6 +85,23 @@ def test_strong_components(graph, either_path):
     assert_same_rows(rows(components.strongly_connected(graph)), brute_force.strong_components(GRAPH))
 
 
+def long_and_thin():
+    """A ring, a one-way chain that feeds it, and a chain of mutual follows that feeds that."""
+    lists = [(step, [(step + 1) % 150]) for step in range(150)]
+    lists += [(user, [user - 1]) for user in range(150, 160)]
+    lists += [(user, [user - 1, min(user + 1, 299)]) for user in range(160, 300)]
+    return lists
+
+
+def test_shortcuts_change_no_distance_and_no_component(spark):
+    lists = long_and_thin()
+    thin, expected = Graph.of_follows(records_of(spark, lists)), brute_force.graph_of(lists)
+    hops = brute_force.distances(brute_force.reverse(expected), 140)
+    assert dict(rows(reach.hop_distances(thin, 140))) == hops
+    found = rows(components.strongly_connected(thin))
+    assert_same_rows(found, brute_force.strong_components(expected))
+
+
 def test_hop_distances(graph, either_path):
     expected = brute_force.distances(brute_force.reverse(GRAPH), 102)
     assert dict(rows(reach.hop_distances(graph, 102))) == dict.fromkeys(GRAPH) | expected
