@@ -20,6 +20,7 @@ from tallymark.sources.sinks import write_table
 # The physically plausible range of each weather input; other values count as missing.
 WEATHER_RANGES = {"temp_c": (-60, 60), "humidity": (0, 100)}
 
+_WEATHER_STEPS = {"temp_c": 4, "humidity": 20}
 _MEASURES = (*WEATHER_RANGES, "day")
 _SMALLEST_LEVEL = 1e-3
 
@@ -42,13 +43,14 @@ def train(records: DataFrame, path: str) -> None:
     write_table(records.groupBy("site_id").agg(F.avg("cnt").alias("site_mean")), f"{path}/sites")
 
     featured, terms = _Context.load(records.sparkSession, path).featured(records)
-    # The log link needs a positive mean even where nothing was ever rented.
-    label = F.greatest(F.col("cnt").cast("double"), F.lit(_SMALLEST_LEVEL))
-    examples = snapshot(featured.select("slot", *terms, "log_level", label.alias("label")))
+    examples = snapshot(_pooled(featured, terms))
+    regression = GeneralizedLinearRegression(
+        family="poisson", offsetCol="log_level", regParam=1e-4, tol=1e-2
+    )
     stages = [
         OneHotEncoder(inputCol="slot", outputCol="slots", handleInvalid="keep"),
         VectorAssembler(inputCols=["slots", *terms], outputCol="features"),
-        GeneralizedLinearRegression(family="poisson", offsetCol="log_level", regParam=1e-4, tol=1e-2),
+        regression,
     ]
     Pipeline(stages=stages).fit(examples.df).save(f"{path}/regression")
     examples.release()
@@ -116,6 +118,24 @@ class _Context:
         return (held - mean) / (high - low or 1)
 
 
+def _pooled(featured: DataFrame, terms: list[str]) -> DataFrame:
+    """One example per month, hour slot and kind of weather, standing for all records like it.
+
+    Poisson counts and their offsets simply add up, so the fit iterates over a table whose size
+    does not depend on the number of records.
+    """
+    alike = ["slot", F.trunc("dteday", "month")]
+    alike += [F.floor(F.col(name) / step) for name, step in _WEATHER_STEPS.items()]
+    # The log link needs a positive mean even where nothing was ever rented.
+    label = F.sum(F.greatest(F.col("cnt").cast("double"), F.lit(_SMALLEST_LEVEL)))
+    pools = featured.groupBy(*alike).agg(
+        *(F.avg(term).alias(term) for term in terms),
+        F.log(F.sum(F.exp("log_level"))).alias("log_level"),
+        label.alias("label"),
+    )
+    return pools.select("slot", *terms, "log_level", "label")
+
+
 def _with_measures(records: DataFrame) -> DataFrame:
     plausible = {
         name: F.when(F.col(name).between(low, high), F.col(name))

@@ -67,25 +67,28 @@ class Evidence:
         The pairs in ``marked`` (``src``, ``dst`` and low bits in ``marks``) are candidates too.
         """
         hubs = Hubs.of(graph)
-        edges = _described(graph.edges, hubs, graph.user_count)
-        own = snapshot(_follow_lists(edges, hubs))
-        first_steps = own.df.select("src", "hubs_followed", F.explode("dst").alias("via"))
+        follows = graph.edges.withColumn("marks", F.lit(_FOLLOWED))
+        pairs = follows if marked is None else stack(follows, marked)
+        packed = snapshot(_packed(at_both_ends(pairs, hubs.users, graph.user_count), hubs))
+        follow_lists = packed.df.where(F.col("marks") == _FOLLOWED)
+
+        is_walked = ~F.col("via").isin(hubs.ids)
+        first_steps = follow_lists.select("src", "hubs_followed", F.explode("dst").alias("via"))
         passed_on = lookup_join(
-            first_steps.where(~F.col("via").isin(hubs.ids)),
-            own.df.where(~F.col("src").isin(hubs.ids)).select(F.col("src").alias("via"), *_TRAITS),
+            first_steps.where(is_walked),
+            follow_lists.select(F.col("src").alias("via"), *_TRAITS).where(is_walked),
             "via",
-            own.count,
+            packed.count,
             payload_bytes=8 * len(_TRAITS) * graph.edge_count,
         )
 
-        pairs = [] if marked is None else [_described(marked, hubs, graph.user_count)]
+        direct = packed.df
         if hubs.ids:
-            pairs.append(hubs.shortlists(edges.select("src", *_TRAITS), k, partial(_scored, merit)))
-        as_lists = {name: F.array(name) for name in _TRAITS} | {"load": F.lit(1)}
-        direct = stack(
-            own.df.withColumn("marks", F.lit(_FOLLOWED)),
-            *(snapshot(table).df.withColumns(as_lists) for table in pairs),
-        )
+            edges = follow_lists.select("src", F.inline(F.arrays_zip(*_TRAITS)))
+            shortlisted = snapshot(hubs.shortlists(edges, k, partial(_scored, merit))).df
+            as_lists = {name: F.array(name) for name in _TRAITS} | {"load": F.lit(1)}
+            direct = stack(direct, shortlisted.withColumns(as_lists))
+
         lists = stack(direct, passed_on).select(
             "src",
             "hubs_followed",
@@ -109,25 +112,17 @@ class Evidence:
         return counted.withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})
 
 
-def _described(pairs: DataFrame, hubs: Hubs, user_count: int) -> DataFrame:
-    return at_both_ends(pairs, hubs.users, user_count).select(
-        *pairs.columns,
-        "src_out_degree",
-        "dst_out_degree",
-        F.col("src_hubs_followed").alias("hubs_followed"),
-        F.col("dst_hubs_following").alias("hubs_following"),
-        F.col("dst_in_degree").alias("in_degree"),
-    )
-
-
-def _follow_lists(edges: DataFrame, hubs: Hubs) -> DataFrame:
-    """Each user's follows in lists of moderate length, with the ``load`` of ids that they bring."""
-    piece = F.pmod(F.xxhash64("dst"), F.ceil(F.col("src_out_degree") / _LIST_LENGTH))
-    brought = F.when(~F.col("dst").isin(hubs.ids), F.col("dst_out_degree")).otherwise(0)
+def _packed(pairs: DataFrame, hubs: Hubs) -> DataFrame:
+    """Each user's pairs in lists of moderate length, with the ``load`` of ids that they bring."""
+    pieces = F.floor((F.col("src_out_degree") + F.col("src_in_degree")) / _LIST_LENGTH) + 1
+    piece = F.pmod(F.xxhash64("dst"), pieces).alias("piece")
+    is_walked = (F.col("marks") == _FOLLOWED) & ~F.col("dst").isin(hubs.ids)
+    load = F.sum(F.when(is_walked, F.col("dst_out_degree")).otherwise(0) + 1)
     members = F.collect_list(F.struct(*_TRAITS))
     return (
-        edges.groupBy("src", "hubs_followed", piece.alias("piece"))
-        .agg(*(members[name].alias(name) for name in _TRAITS), F.sum(brought + 1).alias("load"))
+        pairs.withColumnsRenamed({f"dst_{name}": name for name in _TRAITS})
+        .groupBy("src", F.col("src_hubs_followed").alias("hubs_followed"), "marks", piece)
+        .agg(*(members[name].alias(name) for name in _TRAITS), load.alias("load"))
         .drop("piece")
     )
 
@@ -184,8 +179,8 @@ def _count_bucket(lists: pa.Table, merit: Merit, k: int | None) -> pa.Table:
     pairs["merit"] = merit(pairs).astype(float)
 
     is_new = (pairs["marks"] < _FOLLOWED) & (pairs["src"] != pairs["dst"])
-    pairs = pairs[is_new & pairs["merit"].notna()]
+    kept = pairs.loc[is_new & pairs["merit"].notna(), ["src", "merit"]]
     if k is not None:
         # Each user's candidates are in order of id, which a stable sort keeps among equals.
-        pairs = pairs.sort_values("merit", ascending=False, kind="stable").groupby("src").head(k)
-    return pa.Table.from_pandas(pairs, preserve_index=False, nthreads=1)
+        kept = kept.sort_values("merit", ascending=False, kind="stable").groupby("src").head(k)
+    return pa.Table.from_pandas(pairs.take(kept.index), preserve_index=False, nthreads=1)

@@ -28,19 +28,22 @@ def coordinates(keys: DataFrame, key: str, seeds: Sequence[Seed], m: int) -> Dat
 def build(
     keys: DataFrame, key: str, seeds: Sequence[Seed], sizes: Sequence[int], per: Sequence[str] = ()
 ) -> DataFrame:
-    """The registers of one sketch per group, seed and size, in one pass over batch or stream.
+    """The registers of one sketch per group, seed and size, in one pass over the keys.
 
-    Each task shuffles at most one row per register, however many keys it has read.
+    Each task shuffles about one row per register, however many keys it has read. With a single
+    size, ``keys`` may be a stream.
     """
     sizes = sorted(set(map(check_size, sizes)))
     h, m = F.col("hash_value"), F.col("m")
-    # The highest rank belongs to the lowest hash that has one, so only that hash is ranked.
-    highest_rank = hll.rank(F.min(F.when(h >= m, h)), m)
+    # A register's highest rank belongs to its lowest hash from m up, so only that one is kept.
+    hashes = with_hashes(keys, key, seeds)
+    if len(sizes) > 1:
+        finest = hashes.groupBy(*per, "seed", hll.bucket(h, sizes[-1]), h < sizes[-1])
+        hashes = finest.agg(F.min(h).alias("hash_value"))
     return (
-        with_hashes(keys, key, seeds)
-        .withColumn("m", F.explode(F.lit(sizes).cast("array<long>")))
+        hashes.withColumn("m", F.explode(F.lit(sizes).cast("array<long>")))
         .groupBy(*per, "seed", "m", hll.bucket(h, m).alias("j"))
-        .agg(highest_rank.alias("r"))
+        .agg(hll.rank(F.min(F.when(h >= m, h)), m).alias("r"))
         .withColumn("seed", hex32("seed"))
     )
 

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.readings import SERIES
@@ -23,27 +23,29 @@ DAYS_PER_YEAR = 365.25
 
 
 def coverage(observations: DataFrame) -> DataFrame:
-    """How complete each series is: its days, its longest gap and its longest unbroken run."""
-    date = F.col("obs_date")
-    # With repeats folded first, the calendar bounds the rows that a series brings to its window.
-    days = observations.groupBy(*SERIES, "obs_date").agg(F.count("*").alias("readings"))
-    in_order = Window.partitionBy(*SERIES).orderBy("obs_date")
-    missing = F.datediff(date, F.lag(date).over(in_order)) - 1
-    run_start = F.max(F.when(~F.col("missing").eqNullSafe(0), date))
-    return (
-        days.withColumn("missing", missing)
-        .withColumn("run_start", run_start.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*SERIES)
-        .agg(
-            F.sum("readings").alias("reading_count"),
-            F.count("*").alias("day_count"),
-            F.min(date).alias("first_date"),
-            F.max(date).alias("last_date"),
-            (F.count("*") / (F.datediff(F.max(date), F.min(date)) + 1)).alias("coverage"),
-            F.zeroifnull(F.max("missing")).alias("longest_gap"),
-            F.max(F.datediff(date, "run_start") + 1).alias("longest_run"),
-        )
+    """How complete each series is: its days, its longest gap and its longest unbroken run.
+
+    Observed days are folded into one bit each, 64 to a block, before the shuffle. So the calendar
+    bounds what is gathered for a series, however many readings it has.
+    """
+    blocks = observations.groupBy(*SERIES, F.shiftright("jdn", 6).alias("block")).agg(
+        F.count("*").alias("readings"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.bit_or(F.expr("shiftleft(1L, jdn % 64)")).alias("days"),
+    )
+    first, last, day_count = F.min("first_date"), F.max("last_date"), F.sum(F.bit_count("days"))
+    series = blocks.groupBy(*SERIES).agg(
+        F.sum("readings").alias("reading_count"),
+        day_count.alias("day_count"),
+        first.alias("first_date"),
+        last.alias("last_date"),
+        (day_count / (F.datediff(last, first) + 1)).alias("coverage"),
+        F.collect_list(F.struct("block", "days")).alias("blocks"),
     )
+    stretches = F.arrow_udf(_longest_stretches, "longest_gap int, longest_run int")
+    measured = series.withColumn("stretches", stretches("blocks"))
+    return measured.select(*series.drop("blocks").columns, "stretches.*")
 
 
 def monthly_quartiles(observations: DataFrame) -> DataFrame:
@@ -132,6 +134,17 @@ def _determinant(matrix: list[list[Column]]) -> Column:
     )
 
 
+def _longest_stretches(series: pa.Array) -> pa.Array:
+    stretches = []
+    for blocks in series:
+        numbers, masks = (field.to_numpy() for field in blocks.values.flatten())
+        bits = np.flatnonzero(np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little"))
+        gaps = np.diff(np.sort(numbers[bits // 64] * 64 + bits % 64)) - 1
+        runs = np.diff(np.flatnonzero(gaps), prepend=-1, append=len(gaps))
+        stretches.append((gaps.max(initial=0), runs.max()))
+    return pa.array(stretches, pa.struct({"longest_gap": pa.int32(), "longest_run": pa.int32()}))
+
+
 def _median_slopes(series: pa.Array) -> pa.Array:
     medians = []
     for yearly in series:

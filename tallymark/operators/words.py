@@ -5,7 +5,7 @@
 very common word costs one row per task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import line_end_count, words
@@ -36,6 +36,27 @@ def count_words(texts: DataFrame, *per: str) -> DataFrame:
     return tokenize(texts, *per).groupBy(*per, "word").agg(F.count("*").alias("n"))
 
 
+def count_words_per_file(texts: DataFrame) -> DataFrame:
+    """The occurrences ``n`` of each ``word`` in each file, found in the file's sorted words.
+
+    Grouping by file and word would shuffle more bytes than the corpus has; this shuffles nothing.
+    """
+    ordered, bounds = F.col("ordered"), F.col("bounds")
+
+    def is_boundary(at: Column) -> Column:
+        return ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
+
+    def run(end: Column, number: Column) -> Column:
+        length = (end - bounds[number]).cast("long")
+        return F.struct(ordered[end - 1].alias("word"), length.alias("n"))
+
+    return (
+        texts.select("file_path", F.sort_array(words("body")).alias("ordered"))
+        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(ordered)), is_boundary))
+        .select("file_path", F.inline(F.transform(F.array_remove(bounds, 0), run)))
+    )
+
+
 def add_counts(counts: DataFrame) -> DataFrame:
     """Unite count tables by adding ``n`` and ``source_count`` for equal words."""
     return counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n", "source_count")))
@@ -135,7 +156,7 @@ def file_spread(texts: DataFrame) -> DataFrame:
     n = F.col("n")
     favourite = F.min(F.struct(-n, "file_path"))["file_path"]
     return (
-        count_words(texts, "file_path")
+        count_words_per_file(texts)
         .groupBy("word")
         .agg(
             F.sum(n).alias("n"),

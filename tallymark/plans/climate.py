@@ -9,9 +9,8 @@ from tallymark.operators.trends import EARLY, LATE, Period
 from tallymark.plans import inputs
 from tallymark.sources import sinks
 from tallymark.sources.delimited import WEATHER_COLUMNS, read_csv_columns
-from tallymark.sources.scratch import output_folder
+from tallymark.sources.scratch import output_folder, snapshot
 from tallymark.sources.stored_table import StoredTable
-from tallymark.sources.tables import read_table
 
 
 def climate_report(
@@ -61,22 +60,22 @@ def upsert_latest_readings(
     """
     if loads < 1:
         raise ValueError(f"at least one load is needed, not {loads}")
-    raw = read_table(spark, data_dir, "station_readings")
-    day = F.unix_date(F.col("loaded_at").cast("date"))
-    first_day, last_day = raw.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
-    days_per_load = (last_day - first_day) // loads + 1
-
-    def load(start: int) -> DataFrame:
-        bounds = (F.date_from_unix_date(F.lit(at)) for at in (start, start + days_per_load))
-        since, until = (bound.cast("timestamp_ntz") for bound in bounds)
-        delivered = raw.where((F.col("loaded_at") >= since) & (F.col("loaded_at") < until))
-        return readings.latest(readings.usable(spread(delivered), "loaded_at"))
-
-    batches = [load(start) for start in range(first_day, last_day + 1, days_per_load)]
+    day = F.col("delivery_day")
+    usable = readings.usable(inputs.raw_readings(spark, data_dir), "loaded_at")
+    deliveries = snapshot(
+        usable.withColumn("delivery_day", F.unix_date(F.col("loaded_at").cast("date"))),
+        first=F.zeroifnull(F.min(day)),
+        last=F.zeroifnull(F.max(day)),
+    )
+    first, last = deliveries.metrics["first"], deliveries.metrics["last"]
+    days_per_load = (last - first) // loads + 1
+
     out = output_folder(spark, out_dir, "latest-readings")
-    table = StoredTable(spark, f"{out}/latest", batches[0].schema, readings.latest)
-    for batch in batches:
-        table.merge(batch)
+    table = StoredTable(spark, f"{out}/latest", readings.latest(usable).schema, readings.latest)
+    for start in range(first, last + 1, days_per_load):
+        load = deliveries.df.where(day.between(start, start + days_per_load - 1))
+        table.merge(readings.latest(load))
+    deliveries.release()
     return table.compact()
 
 

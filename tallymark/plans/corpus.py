@@ -56,7 +56,7 @@ def word_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each file separately."""
-    return _counts(spark, data_dir, "file_path")
+    return words.count_words_per_file(inputs.texts(spark, data_dir))
 
 
 def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
