@@ -1,3 +1,10 @@
 """Counts, degrees, trends and sketches over large raw data, as PySpark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks are sent along whole, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.plans import climate, corpus, follows, imports, keys, planets, rentals, sketches
+from tallymark.sources.scratch import scratch_scope
 from tallymark.streaming import jobs as streaming_jobs
 
 Job = Callable[..., DataFrame]
@@ -46,14 +47,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     spark = SparkSession.getActiveSession() or _new_session(job.__name__)
-    try:
-        result = job(spark, **options)
-    except (ValueError, NotADirectoryError) as error:
-        parser.exit(1, f"tallymark: {error}\n")
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    with scratch_scope():
+        try:
+            result = job(spark, **options)
+        except (ValueError, NotADirectoryError) as error:
+            parser.exit(1, f"tallymark: {error}\n")
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
 
 
 def _new_session(job_name: str) -> SparkSession:

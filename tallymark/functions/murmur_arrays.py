@@ -4,11 +4,9 @@ Scrambling a block does not involve the seed, so it is done once per key. The re
 of keys by seeds that fit the processor's cache.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark import cloudpickle
 
 from tallymark.functions.murmur import (
     BLOCK_FACTORS,
@@ -21,9 +19,6 @@ from tallymark.functions.murmur import (
     STIR_ROTATION,
 )
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TILE_CELLS = 2**15
 
 

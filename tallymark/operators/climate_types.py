@@ -10,6 +10,9 @@ from tallymark.operators.readings import SERIES
 from tallymark.sources.scratch import snapshot
 
 _MONTHS = 12
+_MAX_ITERATIONS = 300
+# A squared distance below this is left over from averaging equal profiles.
+_NOISE = 1e-18
 
 # The centre of each cluster in use, by cluster id: at most k lists of twelve numbers.
 Centres = dict[int, list[float]]
@@ -27,70 +30,83 @@ def monthly_profiles(observations: DataFrame) -> DataFrame:
     )
 
 
-def cluster(profiles: DataFrame, k: int = 6, tolerance: float = 0.01) -> DataFrame:
+def cluster(profiles: DataFrame, k: int = 6, tolerance: float = 0.02) -> DataFrame:
     """Give each profile a ``cluster_id`` and its ``distance`` to the mean of that cluster.
 
-    Lloyd's algorithm starts from ``k`` equal bands of cold to warm series, so the result needs no
-    random seed and is never worse than those bands. It ends when at most the share ``tolerance``
-    of the profiles is nearer to another centre. All ``k`` clusters are used if the profiles allow.
+    Lloyd's algorithm starts from ``k`` equal bands of cold to warm series, which Spark's own
+    k-means cannot. So the result needs no random seed and is never worse than those bands. At most
+    the share ``tolerance`` of the profiles ends up nearer to another centre. A cluster that runs
+    empty is restarted from the worst-served profile, so all ``k`` are used if the profiles allow.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     stored = snapshot(profiles)
-    assigned = _bands(stored.df, stored.count, k)
-    centres, _ = _centres(assigned, F.lit(False))
-    while True:
-        nearest, current = _nearest(centres), _squared_distance(_table(centres)[F.col("cluster_id")])
-        measured = assigned.withColumns({"nearest": nearest, "current": current})
-        moved = measured.withColumn("cluster_id", F.col("nearest.cluster_id"))
-        next_centres, movers = _centres(moved, F.col("nearest.distance") < F.col("current"))
-        if movers <= tolerance * stored.count:
-            seed = _farthest_profile(measured) if len(centres) < k else None
-            if seed is None:
-                return measured.select(*SERIES, "cluster_id", F.sqrt("current").alias("distance"))
-            nearest = _nearest({**centres, min(set(range(k)) - set(centres)): seed})
-            next_centres = None
-        assigned = stored.df.withColumn("cluster_id", nearest["cluster_id"])
-        centres = next_centres or _centres(assigned, F.lit(False))[0]
+    allowed = tolerance * stored.count
+    settled, centres = _settle(_bands(stored.df, stored.count, k), allowed)
+    for _ in range(_MAX_ITERATIONS):
+        unused = set(range(k)) - set(centres)
+        if not unused or not (outlier := _worst_served(settled)):
+            break
+        settled, centres = _settle(_assigned(stored.df, centres | {min(unused): outlier}), allowed)
+    return settled.select(*SERIES, "cluster_id", F.sqrt("error").alias("distance"))
 
 
 def _bands(profiles: DataFrame, count: int, k: int) -> DataFrame:
     """Cut the profiles, ordered by their mean, into ``k`` near-equal groups, larger ones first."""
-    warmth = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean) / _MONTHS
-    placed = running_totals(profiles.withColumn("warmth", warmth), ["warmth", *SERIES], place=F.lit(1))
+    warmth = profiles.withColumn("warmth", _total("profile") / _MONTHS)
+    placed = running_totals(warmth, ["warmth", *SERIES], place=F.lit(1))
     size, larger = divmod(count, k)
     index = F.col("place") - 1
     band = F.greatest(F.floor(index / (size + 1)), F.floor((index - larger) / max(size, 1)))
     return snapshot(placed.select(*profiles.columns, band.cast("int").alias("cluster_id"))).df
 
 
-def _centres(assigned: DataFrame, counted: Column) -> tuple[Centres, int]:
-    """The clusters' mean profiles, and the number of rows for which ``counted`` holds."""
-    mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(_MONTHS)))
-    clusters = assigned.groupBy("cluster_id").agg(mean, F.count_if(counted)).collect()
+def _settle(start: DataFrame, allowed_movers: float) -> tuple[DataFrame, Centres]:
+    """Iterate from a first assignment; the result has each profile's squared ``error`` added."""
+    assigned, (centres, _) = start, _centres(start, "cluster_id")
+    for _ in range(_MAX_ITERATIONS):
+        own_centre = _as_map(centres)[F.col("cluster_id")]
+        measured = assigned.withColumns({"error": _error(own_centre), "nearest": _nearest(centres)})
+        would_move = F.col("nearest.error") < F.col("error")
+        next_centres, movers = _centres(measured, "nearest.cluster_id", would_move)
+        if movers <= allowed_movers:
+            break
+        assigned, centres = _assigned(start, centres), next_centres
+    return measured, centres
+
+
+def _centres(rows: DataFrame, by: str, counted: Column | bool = False) -> tuple[Centres, int]:
+    """The mean profile of each cluster, and the number of rows for which ``counted`` holds."""
+    mean = F.array(*(F.avg(F.get("profile", month)) for month in range(_MONTHS)))
+    clusters = rows.groupBy(by).agg(mean, F.count_if(F.lit(counted))).collect()
     return {number: centre for number, centre, _ in clusters}, sum(n for _, _, n in clusters)
 
 
-def _farthest_profile(measured: DataFrame) -> list[float] | None:
-    """The profile to start an unused cluster from; none if every profile is its own centre."""
-    apart = measured.where(F.col("nearest.distance") > 1e-18)
-    farthest = apart.orderBy(F.desc("nearest.distance"), "profile").first()
+def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
+    return profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
+
+
+def _worst_served(measured: DataFrame) -> list[float] | None:
+    apart = measured.where(F.col("nearest.error") > _NOISE)
+    farthest = apart.orderBy(F.desc("nearest.error"), "profile").first()
     return farthest and farthest["profile"]
 
 
-def _table(centres: Centres) -> Column:
-    entries = json.dumps([{"key": number, "value": centre} for number, centre in centres.items()])
-    return F.map_from_entries(F.from_json(F.lit(entries), "array<struct<key:int,value:array<double>>>"))
+def _nearest(centres: Centres) -> Column:
+    def option(centre: Column) -> Column:
+        return F.struct(_error(centre["value"]).alias("error"), centre["key"].alias("cluster_id"))
+
+    return F.array_min(F.transform(F.map_entries(_as_map(centres)), option))
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _as_map(centres: Centres) -> Column:
+    literal = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    return F.transform_keys(literal, lambda number, _: number.cast("int"))
 
 
-def _nearest(centres: Centres) -> Column:
-    def option(entry: Column) -> Column:
-        distance = _squared_distance(entry["value"])
-        return F.struct(distance.alias("distance"), entry["key"].alias("cluster_id"))
+def _error(centre: Column) -> Column:
+    return _total(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)))
+
 
-    return F.array_min(F.transform(F.map_entries(_table(centres)), option))
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

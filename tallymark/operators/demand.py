@@ -57,10 +57,11 @@ def train(records: DataFrame, path: str) -> None:
 
 
 def predict(records: DataFrame, path: str) -> DataFrame:
-    """Add the stored model's ``predicted_cnt``, and the site's training mean as ``baseline_cnt``."""
+    """Add the stored model's ``predicted_cnt``, and the site's training mean ``baseline_cnt``."""
     featured, _ = _Context.load(records.sparkSession, path).featured(records)
     scored = PipelineModel.load(f"{path}/regression").transform(featured)
-    return scored.select(*records.columns, F.col("prediction").alias("predicted_cnt"), "baseline_cnt")
+    predicted = F.col("prediction").alias("predicted_cnt")
+    return scored.select(*records.columns, predicted, "baseline_cnt")
 
 
 def errors(predictions: DataFrame) -> DataFrame:
@@ -108,7 +109,8 @@ class _Context:
             "baseline_cnt": baseline,
             "log_level": F.log(F.greatest(baseline, F.lit(_SMALLEST_LEVEL))),
         }
-        joined = lookup_join(_with_measures(records), self.sites, "site_id", self.site_count, "left")
+        measured = _with_measures(records)
+        joined = lookup_join(measured, self.sites, "site_id", self.site_count, "left")
         return joined.withColumns(terms | others), list(terms)
 
     def _scaled(self, name: str) -> Column:

@@ -4,23 +4,18 @@ See Agarwal et al., "Mergeable summaries" (2012).
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import words
 from tallymark.operators.layout import fence
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def frequent_words(texts: DataFrame, support: float = 0.001) -> DataFrame:
     """Every word that makes up at least ``support`` of the text, with its ``estimated_n``.

@@ -67,5 +67,5 @@ def dense_core(graph: Neighbours, k: int = 10) -> DataFrame:
                 .groupBy("user_id")
                 .agg((F.max(degree) - F.count("lost")).alias("degree"))
             )
-            members = members.replace(staying.where(degree.isNotNull()), weak=weak)
+            members = snapshot(staying.where(degree.isNotNull()), replacing=members, weak=weak)
     return members.df.withColumnRenamed("degree", "core_neighbours")

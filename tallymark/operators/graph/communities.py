@@ -47,7 +47,8 @@ def _move_nodes(
     nodes: DataFrame, neighbours: RepeatedJoin, total: int, gained: float, tolerance: float
 ) -> tuple[Snapshot, float]:
     """The best labelling of ``nodes`` found, and its gain in modularity over leaving all alone."""
-    state = best = snapshot(nodes.select("dst", "strength", "dst").toDF("user_id", "strength", "label"))
+    alone = nodes.toDF("user_id", "strength").withColumn("label", F.col("user_id"))
+    state = best = snapshot(alone)
     best_gain, stalls, sweeps = 0.0, 0, 0
     while stalls < _STALLS_ALLOWED:
         # A sweep also measures the labelling that it started from.

@@ -20,19 +20,15 @@ def connected(graph: Neighbours) -> DataFrame:
     logarithmically many steps (Bögeholz, Brand and Todor, 2020).
     """
     levels: list[Snapshot] = []
-    pairs, pair_count, store = graph.pairs, graph.pair_count, snapshot
+    pairs, pair_count, contracted = graph.pairs, graph.pair_count, None
     while pair_count:
         # Using each order twice lets a hub gather in two steps the leaves that outranked it.
-        order = F.lit(len(levels) // 2)
-        first = F.min_by("dst", F.xxhash64(order, "dst"))
-        leads = F.xxhash64(order, "src") < F.xxhash64(order, first)
-        label = F.when(leads, F.col("src")).otherwise(first)
-        level = snapshot(both_ways(pairs).groupBy("src").agg(label).toDF("user_id", "label"))
+        level = snapshot(_first_neighbours(pairs, order=len(levels) // 2))
         levels.append(level)
-
         ends = at_both_ends(pairs, level.df, level.count).select("src_label", "dst_label")
-        contracted = store(unordered(ends.toDF("src", "dst").where(F.col("src") != F.col("dst"))))
-        pairs, pair_count, store = contracted.df, contracted.count, contracted.replace
+        between = ends.toDF("src", "dst").where(F.col("src") != F.col("dst"))
+        contracted = snapshot(unordered(between), replacing=contracted)
+        pairs, pair_count = contracted.df, contracted.count
     return name_groups(follow_labels(graph.users, levels), "component")
 
 
@@ -50,28 +46,46 @@ def strongly_connected(graph: Graph) -> DataFrame:
         is_final=(ancestor == _LOWEST_LONG) & (descendant == _LOWEST_LONG),
     )
     alike = F.array("src_ancestor", "src_descendant") == F.array("dst_ancestor", "dst_descendant")
-    # The likeliest member of a giant component draws lowest, so the first pass removes the giant.
     busiest = F.max_by("user_id", F.struct(F.least("in_degree", "out_degree"), "user_id"))
-    pivot = F.lit(graph.users.agg(busiest).first()[0]).cast("long")
+    pivot = graph.users.agg(busiest).first()[0]
 
+    # A label is a pass and a number drawn in it; a user that no pass labels stands alone.
     labels = [graph.users.select("user_id", F.array(F.lit(0), "user_id").alias("label"))]
     edges, edge_count = with_unit_length(graph.edges), graph.edge_count
     while edge_count:
-        number = F.lit(len(labels))
-        # Hashing a single long is one-to-one.
-        draw = F.xxhash64(number, "src").bitwiseXOR(F.xxhash64(number, pivot)).bitwiseXOR(_LOWEST_LONG)
-        through_users = (
-            both_ways(edges)
-            .groupBy("src")
-            .agg((F.min(forward) != F.max(forward)).alias("has_both"))
-            .where("has_both")
-            .select(F.col("src").alias("user_id"), draw.alias("ancestor"), draw.alias("descendant"))
-        )
-        lowest, edges = propagate(through_users, edges, both_directions)
+        number = len(labels)
+        lowest, edges = propagate(_draw_numbers(edges, number, pivot), edges, both_directions)
         complete = lowest.where(ancestor == descendant)
-        labels.append(complete.select("user_id", F.array(number, ancestor).alias("label")))
+        labels.append(complete.select("user_id", F.array(F.lit(number), ancestor).alias("label")))
 
-        ends = at_both_ends(edges, lowest.where(ancestor != descendant), min(edge_count, graph.user_count))
-        left = snapshot(ends.where(alike).select("src", "dst", "length"))
+        undecided = lowest.where(ancestor != descendant)
+        ends = at_both_ends(edges, undecided, min(edge_count, graph.user_count))
+        left = snapshot(ends.where(alike).select(*edges.columns))
         edges, edge_count = left.df, left.count
-    return name_groups(stack(*labels).groupBy("user_id").agg(F.max("label").alias("label")), "component")
+    latest = stack(*labels).groupBy("user_id").agg(F.max("label").alias("label"))
+    return name_groups(latest, "component")
+
+
+def _first_neighbours(pairs: DataFrame, order: int) -> DataFrame:
+    """Label each node by the first of itself and its neighbours in the order of that number."""
+    first = F.min_by("dst", F.xxhash64(F.lit(order), "dst"))
+    leads = F.xxhash64(F.lit(order), "src") < F.xxhash64(F.lit(order), first)
+    label = F.when(leads, F.col("src")).otherwise(first)
+    return both_ways(pairs).groupBy("src").agg(label).toDF("user_id", "label")
+
+
+def _draw_numbers(edges: DataFrame, salt: int, pivot: int) -> DataFrame:
+    """The users with edges both in and out, each its own lowest ``ancestor`` and ``descendant``.
+
+    Hashing a single long is one-to-one, so no two draw alike. The ``pivot``, the likeliest member
+    of a giant component, draws the lowest number of all, so that one pass removes the giant.
+    """
+    offset = F.xxhash64(F.lit(salt), F.lit(pivot).cast("long")).bitwiseXOR(_LOWEST_LONG)
+    draw = F.xxhash64(F.lit(salt), "src").bitwiseXOR(offset)
+    return (
+        both_ways(edges)
+        .groupBy("src")
+        .agg((F.min("forward") != F.max("forward")).alias("has_both"))
+        .where("has_both")
+        .select(F.col("src").alias("user_id"), draw.alias("ancestor"), draw.alias("descendant"))
+    )

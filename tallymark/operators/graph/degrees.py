@@ -49,7 +49,8 @@ def followers_summary(records: DataFrame) -> DataFrame:
 
 def distribution(degrees: DataFrame) -> DataFrame:
     """For each direction and degree, the users with exactly that degree and with at least it."""
-    counts = _by_direction(degrees).groupBy("direction", "degree").agg(F.count("*").alias("user_count"))
+    levels = _by_direction(degrees).groupBy("direction", "degree")
+    counts = levels.agg(F.count("*").alias("user_count"))
     # E follows allow at most sqrt(2E) different degrees, so these windows are small.
     downwards = Window.partitionBy("direction").orderBy(F.desc("degree"))
     return counts.withColumn("users_at_least", F.sum("user_count").over(downwards))
@@ -90,12 +91,9 @@ def mutual_follows(records: DataFrame) -> DataFrame:
         .groupBy(F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high"))
         .agg(F.bool_or(src < dst).alias("up"), F.bool_or(src > dst).alias("down"))
     )
-    sides = (
-        F.struct(F.col(user).alias("user_id"), F.col(gives).alias("gives"), F.col(gets).alias("gets"))
-        for user, gives, gets in (("low", "up", "down"), ("high", "down", "up"))
-    )
+    both_sides = F.stack(F.lit(2), "low", "up", "down", "high", "down", "up")
     return (
-        pairs.select(F.inline(F.array(*sides)))
+        pairs.select(both_sides.alias("user_id", "gives", "gets"))
         .groupBy("user_id")
         .agg(
             F.count_if("gives").alias("follows"),

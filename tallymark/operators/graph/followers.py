@@ -23,16 +23,20 @@ def follower_lists(records: DataFrame, chunk_size: int = 1000) -> DataFrame:
     )
     hot = snapshot(hot_keys(pairs, "user_id").select("user_id"))
 
-    def chunked(placed: DataFrame) -> DataFrame:
-        chunk = F.expr(f"(place - 1) div {chunk_size}")
-        chunks = placed.groupBy("user_id", F.greatest(chunk, F.lit(0)).cast("int").alias("chunk_no"))
-        return chunks.agg(F.sort_array(F.collect_list("follower")).alias("followers"))
-
-    so_far = Window.partitionBy("user_id").orderBy("follower").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("user_id").orderBy("follower")
+    place = F.count("follower").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     ordinary = pairs.join(F.broadcast(hot.df), "user_id", "anti").repartition("user_id").distinct()
-    lists = chunked(ordinary.withColumn("place", F.count("follower").over(so_far)))
+    lists = _chunked(ordinary.withColumn("place", place), chunk_size)
     if not hot.count:
         return lists
+
     hubs = pairs.join(F.broadcast(hot.df), "user_id", "semi").distinct()
     counted = F.isnotnull("follower").cast("int")
-    return lists.union(chunked(running_totals(hubs, ["follower"], ["user_id"], place=counted)))
+    placed = running_totals(hubs, ["follower"], ["user_id"], place=counted)
+    return lists.union(_chunked(placed, chunk_size))
+
+
+def _chunked(placed: DataFrame, chunk_size: int) -> DataFrame:
+    chunk_no = F.expr(f"greatest(place - 1, 0) div {chunk_size}").cast("int")
+    chunks = placed.groupBy("user_id", chunk_no.alias("chunk_no"))
+    return chunks.agg(F.sort_array(F.collect_list("follower")).alias("followers"))

@@ -44,7 +44,9 @@ class Hubs:
             return cls(ids, graph.users.withColumns(dict.fromkeys(masks, F.lit(0).cast("long"))))
 
         bits = (
-            graph.edges.where(F.col(hub).isin(ids)).select(user, _bit(ids, hub)).toDF("user_id", name)
+            graph.edges.where(F.col(hub).isin(ids))
+            .select(user, _bit(ids, hub))
+            .toDF("user_id", name)
             for name, (user, hub) in masks.items()
         )
         users = stack(graph.users, *bits).groupBy("user_id").agg(
@@ -53,11 +55,13 @@ class Hubs:
         )
         return cls(ids, snapshot(users).df)
 
-    def shortlists(self, edges: DataFrame, k: int, scored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def shortlists(
+        self, edges: DataFrame, k: int, scored: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """The pairs that could make a user's top ``k`` on the strength of its hubs alone.
 
-        The result has the columns of ``edges``: ``src``, ``dst`` and any that describe ``dst``.
-        ``scored`` adds the ``merit`` to rank by to rows with those and a ``via_count``.
+        ``edges`` has ``src``, ``dst`` and any columns that describe ``dst``; the result has those
+        and ``hubs_followed``. ``scored`` adds a ``merit`` to candidates that have a ``via_count``.
         """
         fans = self.users.where(F.col("hubs_followed") != 0)
         members = snapshot(

@@ -5,13 +5,11 @@ again among the users two steps away and the followers not followed back. Other
 which it never sees, measure how well it does.
 """
 
-import sys
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
@@ -23,9 +21,6 @@ from tallymark.operators.graph.suggestions import Evidence, Merit, by_go_between
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Follows are dealt into this many folds: one is learned from, one tested on, the rest stay visible.
 FOLDS = 10
 
@@ -51,7 +46,7 @@ class LinkModel:
 
 
 def train(graph: Graph, k: int = 5) -> tuple[LinkModel, DataFrame]:
-    """The fitted model, and its held-out ``recall`` at ``k`` beside that of counting go-betweens."""
+    """The fitted model, and its held-out ``recall`` at ``k`` beside that of plain suggestions."""
     fold = F.pmod(F.xxhash64("src", "dst"), F.lit(FOLDS))
     visible = Graph.of_pairs(graph.edges.where(fold > 1).withColumn("times", F.lit(1)))
     purpose = F.when(fold == 0, _LEARNED).otherwise(_TESTED)
@@ -109,7 +104,7 @@ def _without_learned(merit: Merit, candidates: pd.DataFrame) -> pd.Series:
 
 
 def _fit(candidates: DataFrame) -> LinkModel:
-    """Fit on the distinct examples, weighted by their number; without both outcomes, the default."""
+    """Fit on the distinct examples, weighted by their number, if both outcomes occur."""
     cells = candidates.groupBy("via_count", "in_degree", "marks").count()
     schema = cells.withColumns(dict.fromkeys(_FEATURES, F.lit(0.0))).schema
     featured = cells.mapInPandas(lambda frames: (f.assign(**_features(f)) for f in frames), schema)

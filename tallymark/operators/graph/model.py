@@ -89,7 +89,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def at_both_ends(edges: DataFrame, values: DataFrame, value_count: int) -> DataFrame:
-    """The edges whose ends are both in ``values``, with their columns as ``src_*`` and ``dst_*``."""
+    """The edges with both ends in ``values``, whose columns are added as ``src_*``, ``dst_*``."""
     joined = edges
     for end in ("src", "dst"):
         named = values.toDF(*(end if c == "user_id" else f"{end}_{c}" for c in values.columns))

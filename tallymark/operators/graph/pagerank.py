@@ -15,20 +15,20 @@ def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataF
     A user passes the share ``damping`` of its score to those it follows. The rest, and the whole
     score of users who follow no one, is divided among all users, so the scores add up to 1.
     """
-    out_degree = F.col("out_degree")
+    user, out_degree = F.col("user_id"), F.col("out_degree")
     # A link to itself, which passes nothing on, keeps a user without followers in the table.
-    own_links = graph.users.select("user_id", "user_id", out_degree).toDF("src", "dst", "out_degree")
-    share = [F.col("user_id").alias("src"), F.try_divide("score", out_degree).alias("share")]
+    own_links = graph.users.select(user.alias("src"), user.alias("dst"), out_degree)
+    share = [user.alias("src"), F.try_divide("score", out_degree).alias("share")]
     received = damping * F.zeroifnull(F.sum(F.when(out_degree.isNull(), F.col("share"))))
     figures = [F.max(out_degree).alias("out_degree"), received.alias("received")]
 
     scores = graph.users.withColumn("score", F.try_divide(F.lit(1), F.lit(graph.user_count)))
-    store = snapshot
+    state = None
     with RepeatedJoin(stack(graph.edges, own_links), "src", grouped_by="dst") as follows:
         for _ in range(iterations if graph.edge_count else 0):
             sent = follows.join(scores.select(*share), graph.user_count)
             inboxes = sent.groupBy(F.col("dst").alias("user_id")).agg(*figures)
-            state = store(inboxes, passed_on=F.sum("received"))
+            state = snapshot(inboxes, replacing=state, passed_on=F.sum("received"))
             even_share = (1 - state.metrics["passed_on"]) / graph.user_count
-            scores, store = state.df.withColumn("score", F.col("received") + even_share), state.replace
+            scores = state.df.withColumn("score", F.col("received") + even_share)
     return scores.select("user_id", "score")

@@ -23,7 +23,7 @@ class Rule:
 
     ``links`` turns edges into the links from sender ``src`` to receiver ``dst``. ``offers`` gives,
     for each value column, what a link offers, from its own columns and the sender's values.
-    ``is_final`` marks users whose values no longer path could lower.
+    ``is_final`` marks users whose values cannot be lowered by a path of more edges.
     """
 
     links: Callable[[DataFrame], DataFrame]
@@ -45,14 +45,14 @@ def propagate(users: DataFrame, edges: DataFrame, rule: Rule) -> tuple[DataFrame
     """
     holds_a_value = reduce(or_, map(F.isnotnull, rule.offers))
     state = snapshot(users.withColumn("changed", holds_a_value), **_progress(rule))
-    finished, steps = [], 0
+    finished, steps_left = [], STEPS_BEFORE_SHORTCUTS
     while True:
         with RepeatedJoin(rule.links(edges), "src") as links:
             while state.metrics["changed"]:
-                state = state.replace(_step(state, links, rule), **_progress(rule))
-                steps += 1
+                state = snapshot(_step(state, links, rule), replacing=state, **_progress(rule))
+                steps_left -= 1
                 mostly_done = 4 * state.metrics["done"] > 3 * state.count
-                if steps == STEPS_BEFORE_SHORTCUTS or (mostly_done and steps < STEPS_BEFORE_SHORTCUTS):
+                if steps_left == 0 or (steps_left > 0 and mostly_done):
                     break
         if not state.metrics["changed"]:
             return stack(state.df, *finished).drop("changed"), edges
@@ -60,29 +60,15 @@ def propagate(users: DataFrame, edges: DataFrame, rule: Rule) -> tuple[DataFrame
         finished.append(state.df.where(_is_done(rule)))
         state = snapshot(state.df.where(~_is_done(rule)), **_progress(rule))
         in_play = snapshot(at_both_ends(edges, state.df.select("user_id"), state.count))
-        edges = stack(in_play.df, *shortcuts(in_play)) if steps == STEPS_BEFORE_SHORTCUTS else in_play.df
+        edges = in_play.df if steps_left else stack(in_play.df, *shortcuts(in_play))
 
 
 def shortcuts(edges: Snapshot) -> list[DataFrame]:
     """Edges that span 2, 4, 8 and more steps wherever the way on is forced.
 
-    The way on from an edge is forced if, turning back aside, exactly one edge leaves its end. By
-    pointer doubling, a chain or ring of n such edges can then be crossed in log(n) steps.
+    By such pointer doubling, a chain or ring of n edges can be crossed in log(n) steps.
     """
-    narrow = edges.df.groupBy("src").count().where(F.col("count") <= 2).select("src")
-    thin = lookup_join(edges.df, narrow, "src", edges.count, "semi").select("src", "dst", "length")
-    thin = snapshot(thin)
-    onward = thin.df.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
-    # Each row leads from the start of one ``edge`` to the start of the edge that it ``reaches``.
-    spans = snapshot(
-        lookup_join(thin.df, onward, "dst", thin.count)
-        .where(F.col("next") != F.col("src"))
-        .groupBy(F.array("src", "dst").alias("edge"))
-        .agg(F.min(F.array("dst", "next")).alias("reaches"), F.min("length").alias("length"), F.count("*").alias("ways"))
-        .where(F.col("ways") == 1)
-        .drop("ways")
-    )
-    levels = []
+    spans, levels = snapshot(_forced_steps(edges)), []
     for _ in range(spans.count.bit_length()):
         further = spans.df.toDF("reaches", "then_reaches", "then_length")
         spans = snapshot(
@@ -97,6 +83,28 @@ def shortcuts(edges: Snapshot) -> list[DataFrame]:
     return levels
 
 
+def _forced_steps(edges: Snapshot) -> DataFrame:
+    """Each ``edge`` of a chain, the edge that it ``reaches`` next, and the ``length`` between.
+
+    That is where, turning back aside, exactly one edge leaves its end.
+    """
+    narrow = edges.df.groupBy("src").count().where(F.col("count") <= 2).select("src")
+    thin = snapshot(lookup_join(edges.df, narrow, "src", edges.count, "semi"))
+    onward = thin.df.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
+    return (
+        lookup_join(thin.df, onward, "dst", thin.count)
+        .where(F.col("next") != F.col("src"))
+        .groupBy(F.array("src", "dst").alias("edge"))
+        .agg(
+            F.min(F.array("dst", "next")).alias("reaches"),
+            F.min("length").alias("length"),
+            F.count("*").alias("ways"),
+        )
+        .where(F.col("ways") == 1)
+        .drop("ways")
+    )
+
+
 def _step(state: Snapshot, links: RepeatedJoin, rule: Rule) -> DataFrame:
     news = state.df.where("changed").select(F.col("user_id").alias("src"), *rule.offers)
     offers = links.join(news, state.metrics["changed"]).select(

@@ -7,7 +7,6 @@ overfill a bucket is divided by candidate, and :mod:`~tallymark.operators.graph.
 for the lists that are too costly to send. The result is exact.
 """
 
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +27,6 @@ from tallymark.operators.stats import stack
 from tallymark.settings import BUCKET_PATHS
 from tallymark.sources.scratch import snapshot
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # How good each candidate of a frame with ``via_count``, ``in_degree`` and ``marks`` is, or NaN to
 # leave it out. More go-betweens must never make a candidate worse.
 Merit = Callable[[pd.DataFrame], pd.Series]

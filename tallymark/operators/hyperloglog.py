@@ -21,8 +21,13 @@ def coordinates(keys: DataFrame, key: str, seeds: Sequence[Seed], m: int) -> Dat
     """
     check_size(m)
     h = F.col("hash_value")
-    added = {"seed": hex32("seed"), "j": hll.bucket(h, m), "r": hll.rank(h), "r_sketch": hll.rank(h, m)}
-    return with_hashes(keys, key, seeds).withColumns(added).drop("hash_value")
+    return with_hashes(keys, key, seeds).select(
+        *keys.columns,
+        hex32("seed").alias("seed"),
+        hll.bucket(h, m).alias("j"),
+        hll.rank(h).alias("r"),
+        hll.rank(h, m).alias("r_sketch"),
+    )
 
 
 def build(

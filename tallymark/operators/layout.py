@@ -1,5 +1,8 @@
 """Small helpers that shape how a plan runs."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,21 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close together in a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` shuffles every row, so all copies of a much repeated one would
+    meet in one task. After this step only about one in ten thousand of them does.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, a long range on many tasks."""
     start = F.col("_start")

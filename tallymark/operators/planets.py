@@ -18,10 +18,10 @@ _TYPED_COLUMNS = ("constellation", "star", "planet", "star_system", "mineral_val
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` to each ``raw_line``, and its typed fields where that is ``ok``.
 
-    The other statuses are ``header``, ``short`` (too few fields) and ``bad_value``.
+    The other statuses are ``header``, ``short`` (too few fields) and ``bad_value``. A system is
+    named by its star and constellation, or by the constellation alone if its star is a lone one.
     """
-    star, constellation = F.col("star"), F.col("constellation")
-    system = F.when(star == LONE_STAR, constellation).otherwise(F.concat_ws(" ", star, constellation))
+    system = F.concat_ws(" ", F.when(F.col("star") != LONE_STAR, F.col("star")), "constellation")
     status = (
         F.when(F.col("raw_line").startswith(HEADER_PREFIX), "header")
         .when(F.isnull("value_text"), "short")

@@ -15,7 +15,7 @@ REASONS = ("missing_identity", "bad_date", "bad_temperature")
 
 
 def check(raw: DataFrame, *keep: str) -> DataFrame:
-    """Type the date and temperatures, and give each unusable row the first ``reason`` that applies."""
+    """Type the date and temperatures, and give unusable rows the first ``reason`` that applies."""
     typed = raw.select(
         *SERIES,
         calendar_date(F.col("obs_date")).alias("obs_date"),

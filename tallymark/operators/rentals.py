@@ -11,7 +11,7 @@ from tallymark.operators.stats import slope, stack
 
 
 def in_month(month: str) -> Column:
-    """Whether ``dteday`` lies in a month written ``yyyy-MM``, as a range that scans can prune by."""
+    """Whether ``dteday`` lies in a month written ``yyyy-MM``, as a range that reaches the scan."""
     first = F.lit(dt.datetime.strptime(month, "%Y-%m").date().isoformat()).cast("date")
     return F.col("dteday").between(first, F.last_day(first))
 

@@ -4,13 +4,11 @@ A table of ``estimates`` has one row per seed, so its size is a parameter and no
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +17,15 @@ from tallymark.functions.murmur import HASH_RANGE, Seed, check_size, hex32, pars
 from tallymark.functions.murmur_arrays import hash_tiles
 from tallymark.operators import hyperloglog
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The most registers, over all seeds, that a task holds as one array (128 MB).
 DENSE_REGISTERS = 2**25
 
 _TILES_PER_CEILING = 128
 
 
-def sweep(distinct_keys: DataFrame, key: str, base_seed: Seed, seed_count: int, m: int) -> DataFrame:
+def sweep(
+    distinct_keys: DataFrame, key: str, base_seed: Seed, seed_count: int, m: int
+) -> DataFrame:
     """The ``estimate``, to one decimal, under each of ``seed_count`` seeds from ``base_seed`` up.
 
     The keys are read once for all seeds. Repeats would change nothing but the time taken.
@@ -93,10 +90,11 @@ def histogram(estimates: DataFrame, bins: int = 40) -> DataFrame:
     tenths = estimates.select(F.round(F.col("estimate") * 10).cast("long").alias("tenths")).dropna()
     everything = Window.partitionBy()
     low, span, index = F.col("low"), F.col("span"), F.col("bin")
+    position = F.expr(f"{bins} * (tenths - low) div greatest(span, 1)")
     placed = (
         tenths.withColumn("low", F.min("tenths").over(everything))
         .withColumn("span", F.max("tenths").over(everything) - low)
-        .withColumn("bin", F.expr(f"least({bins} * (tenths - low) div greatest(span, 1), {bins - 1})"))
+        .withColumn("bin", F.least(position, F.lit(bins - 1)))
     )
     counts = F.array(*(F.count_if(index == number) for number in range(bins)))
     return (
@@ -144,4 +142,5 @@ def _merge_task(m: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         merged[row["seed"]] = np.minimum(lowest, merged.get(row["seed"], lowest))
     hashes = [lowest[lowest < HASH_RANGE - m].astype(np.int64) + m for lowest in merged.values()]
     if merged:
-        yield pa.record_batch({"seed": list(merged), "hashes": pa.array(hashes, pa.list_(pa.int64()))})
+        lists = pa.array(hashes, pa.list_(pa.int64()))
+        yield pa.record_batch({"seed": list(merged), "hashes": lists})

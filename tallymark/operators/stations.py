@@ -1,13 +1,11 @@
 """Descriptions and models of each station's own series of clean ``observations``."""
 
 import math
-import sys
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ from tallymark.operators.readings import SERIES
 from tallymark.operators.stats import five_numbers
 from tallymark.operators.trends import yearly_means
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 JULIAN_DAY_OF_2000 = 2451545
 DAYS_PER_YEAR = 365.25
 
@@ -117,9 +112,8 @@ def seasonal_model(observations: DataFrame) -> DataFrame:
     intercept = F.col("mean_tavg") - sum(F.col(term) * F.col(f"mean_{term}") for term in terms)
     explained = sum(F.col(term) * F.col(_covariance(term, "tavg")) for term in terms)
     residual = F.greatest(F.col(_covariance("tavg", "tavg")) - explained, F.lit(0.0))
-    return solved.select(
-        *SERIES, "reading_count", intercept.alias("intercept"), *terms, F.sqrt(residual).alias("rmse")
-    )
+    rmse = F.sqrt(residual).alias("rmse")
+    return solved.select(*SERIES, "reading_count", intercept.alias("intercept"), *terms, rmse)
 
 
 def _covariance(a: str, b: str) -> str:
@@ -149,9 +143,10 @@ def _median_slopes(series: pa.Array) -> pa.Array:
     medians = []
     for yearly in series:
         years, means = (field.to_numpy() for field in yearly.values.flatten())
-        slopes = [
-            (means[lag:] - means[:-lag]) / (years[lag:] - years[:-lag])
-            for lag in range(1, len(years))
-        ]
-        medians.append(np.median(np.concatenate(slopes), overwrite_input=True))
+        slopes, filled = np.empty(math.comb(len(years), 2)), 0
+        for lag in range(1, len(years)):
+            rise, run = means[lag:] - means[:-lag], years[lag:] - years[:-lag]
+            slopes[filled : filled + len(run)] = rise / run
+            filled += len(run)
+        medians.append(np.median(slopes, overwrite_input=True))
     return pa.array(medians, pa.float64())

@@ -36,8 +36,10 @@ class Period(NamedTuple):
 EARLY, LATE = Period.decade(1910), Period.decade(2010)
 
 
-def series_summary(observations: DataFrame, early: Period = EARLY, late: Period = LATE) -> DataFrame:
-    """Per series, its slope ``beta`` and the two periods' means and ``delta_c``, null if undefined."""
+def series_summary(
+    observations: DataFrame, early: Period = EARLY, late: Period = LATE
+) -> DataFrame:
+    """Per series, its slope ``beta``, both periods' means and ``delta_c``; null if undefined."""
     means = [F.avg(F.when(period.holds(), F.col("tavg"))) for period in (early, late)]
     return observations.groupBy(*SERIES).agg(
         *_trend(),
@@ -102,7 +104,7 @@ def yearly_anomaly(observations: DataFrame) -> DataFrame:
     same_month = Window.partitionBy(*SERIES, "month")
     normal = F.sum(mean * weight).over(same_month) / F.sum(weight).over(same_month)
     return (
-        # A series is down to one row per calendar month here; one shuffle serves the next two steps.
+        # A series is down to one row per month here, and one shuffle serves the next two steps.
         months.repartition(*SERIES)
         .withColumn("departure", mean - normal)
         .groupBy(*SERIES, "obs_year")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import words
-from tallymark.operators.layout import fence
+from tallymark.operators.layout import explode_range, fence
 from tallymark.operators.stats import stack
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
@@ -40,17 +40,16 @@ def distinct_words(sketches: DataFrame) -> DataFrame:
 
 def vocabulary_overlap(sketches: DataFrame) -> DataFrame:
     """The joint and the shared vocabulary of each two datasets, from one sketch per dataset."""
-    in_order = Window.orderBy("dataset")
-    numbered = sketches.where(F.col("word_count") > 0).select(
-        F.row_number().over(in_order).alias("number"), "dataset", "sketch"
-    )
-    a = numbered.toDF("number_a", "dataset_a", "sketch_a")
-    b = numbered.toDF("number_b", "dataset_b", "sketch_b").where(F.col("number_b") > 1)
-    earlier = F.explode(F.sequence(F.lit(1), F.col("number_b") - 1))
-    pairs = b.withColumn("number_a", earlier).join(a, "number_a")
+    names = sketches.where(F.col("word_count") > 0).select("dataset")
+    numbers = names.withColumn("number", F.row_number().over(Window.orderBy("dataset")))
+    numbered = numbers.join(sketches.select("dataset", "sketch"), "dataset")
+    a = numbered.toDF("dataset_a", "number_a", "sketch_a")
+    b = numbered.toDF("dataset_b", "number_b", "sketch_b").where(F.col("number_b") > 1)
+    pairs = explode_range(b, "number_a", F.lit(1), F.col("number_b") - 1).join(a, "number_a")
 
     union = F.col("union_estimate")
-    shared = F.least(F.greatest(estimate("sketch_a") + estimate("sketch_b") - union, F.lit(0)), union)
+    excess = estimate("sketch_a") + estimate("sketch_b") - union
+    shared = F.least(F.greatest(excess, F.lit(0)), union)
     return (
         pairs.withColumn("union_estimate", estimate(F.hll_union("sketch_a", "sketch_b")))
         .select("dataset_a", "dataset_b", union, shared.alias("shared_estimate"))

@@ -76,8 +76,8 @@ def frequency_report(files: DataFrame, counts: DataFrame, k: int = 10) -> DataFr
     """The number of ``files``, the checksum and the top words, one ``metric`` per row."""
     counts = fence(counts)
     report = stack(
-        files.agg(F.lit("file_count").alias("metric"), F.count("*").alias("amount")),
-        checksum(counts).select(F.lit("checksum").alias("metric"), F.col("checksum").alias("amount")),
+        count_files(files).unpivot([], None, "metric", "amount"),
+        checksum(counts).unpivot([], None, "metric", "amount"),
         top_words(counts, k).withColumns({"metric": F.lit("top_word"), "amount": F.col("n")}),
     )
     return report.select("metric", F.zeroifnull("place").alias("place"), "word", "amount")
@@ -183,7 +183,8 @@ def zipf_fit(counts: DataFrame, *per: str) -> DataFrame:
     never sorted. Only the different counts are, and N words can have at most sqrt(2N) of those.
     """
     ties = counts.groupBy(*per, "n").agg(F.count("*").alias("words"))
-    runs = ties.withColumn("last", F.sum("words").over(Window.partitionBy(*per).orderBy(F.desc("n"))))
+    downwards = Window.partitionBy(*per).orderBy(F.desc("n"))
+    runs = ties.withColumn("last", F.sum("words").over(downwards))
     last = F.col("last")
     y, x = F.log("n"), F.log("rank")
     return (

@@ -6,7 +6,8 @@ SERIES = f"""
 {READINGS},
 slopes AS (
     SELECT station, station_name, count(*) AS reading_count, regr_slope(tavg, age) AS beta
-    FROM (SELECT *, jdn - min(jdn) OVER (PARTITION BY station, station_name) AS age FROM observations)
+    FROM (SELECT *, jdn - min(jdn) OVER (PARTITION BY station, station_name) AS age
+          FROM observations)
     GROUP BY ALL HAVING max(age) > 0
 ),
 period_means AS (
@@ -83,11 +84,15 @@ USING (station, station_name, decade)
 YEARLY_TEMPERATURE_ANOMALY = f"""
 WITH {READINGS},
 departures AS (
-    SELECT *, tavg - avg(tavg) OVER (PARTITION BY station, station_name, month(obs_date)) AS departure
+    SELECT *,
+           tavg - avg(tavg) OVER (PARTITION BY station, station_name, month(obs_date)) AS departure
     FROM observations
 ),
-yearly AS (SELECT station, station_name, obs_year, avg(departure) AS anomaly FROM departures GROUP BY ALL)
-SELECT obs_year, count(*) AS series_count, avg(anomaly) * 5 / 9 AS anomaly_c FROM yearly GROUP BY obs_year
+yearly AS (
+    SELECT station, station_name, obs_year, avg(departure) AS anomaly FROM departures GROUP BY ALL
+)
+SELECT obs_year, count(*) AS series_count, avg(anomaly) * 5 / 9 AS anomaly_c
+FROM yearly GROUP BY obs_year
 """
 
 STATION_COVERAGE = f"""

@@ -62,7 +62,7 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one count table per dataset, and fold those into a stored total.
 
-    Writes ``tables/dataset=*`` and ``total``. A rerun takes up where a stopped one left off.
+    Writes the stored ``tables`` and ``total``. A rerun takes up where a stopped one left off.
     """
     out = output_folder(spark, out_dir, "merged-counts")
     tables = StoredTable(spark, f"{out}/tables", "dataset string, word string, n long")
@@ -79,7 +79,8 @@ def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def merge_count_tables(spark: SparkSession, tables: Sequence[str], total_dir: str) -> DataFrame:
     """Add Parquet tables of ``word`` and ``n`` to a stored total, each path at most once ever."""
-    total = StoredTable(spark, total_dir, "word string, n long, source_count long", words.add_counts)
+    schema = "word string, n long, source_count long"
+    total = StoredTable(spark, total_dir, schema, words.add_counts)
     pending = sorted({folders.qualified(spark, table) for table in tables} - total.loads)
     if pending:
         counts = spark.read.schema("word string, n long").parquet(*pending)
@@ -153,6 +154,8 @@ def _counts(spark: SparkSession, data_dir: str, *per: str) -> DataFrame:
     return words.count_words(inputs.texts(spark, data_dir), *per)
 
 
-def _stored_sketches(spark: SparkSession, data_dir: str, per: str, out_dir: str | None) -> DataFrame:
+def _stored_sketches(
+    spark: SparkSession, data_dir: str, per: str, out_dir: str | None
+) -> DataFrame:
     sketches = word_sketches.sketch_words(inputs.texts(spark, data_dir), per)
     return sinks.write_table(sketches, f"{output_folder(spark, out_dir, 'word-sketches')}/sketches")

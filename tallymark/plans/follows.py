@@ -52,12 +52,12 @@ def followers_report(
 
 
 def out_degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the figures of :func:`follows_report` for the stored lines, without writing anything."""
+    """Give the figures of the follows report straight from the table of lines."""
     return degrees.follows_summary(inputs.follow_records(spark, data_dir))
 
 
 def in_degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the figures of :func:`followers_report` for the stored lines, without writing anything."""
+    """Give the figures of the followers report straight from the table of lines."""
     return degrees.followers_summary(inputs.follow_records(spark, data_dir))
 
 
@@ -153,7 +153,9 @@ def follow_pagerank(
     return pagerank.pagerank(_graph(spark, data_dir), iterations, damping)
 
 
-def follow_hop_distances(spark: SparkSession, data_dir: str, origin: int | None = None) -> DataFrame:
+def follow_hop_distances(
+    spark: SparkSession, data_dir: str, origin: int | None = None
+) -> DataFrame:
     """Find the steps that a message needs from one user, by default the most followed, to each."""
     graph = _graph(spark, data_dir)
     return reach.hop_distances(graph, reach.most_listed_user(graph) if origin is None else origin)

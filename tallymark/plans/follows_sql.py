@@ -29,7 +29,8 @@ USER_DEGREES = f"WITH {FOLLOWS} SELECT * FROM degrees"
 DEGREE_DISTRIBUTION = f"""
 WITH {FOLLOWS}
 SELECT direction, degree, count(*) AS user_count,
-       CAST(sum(count(*)) OVER (PARTITION BY direction ORDER BY degree DESC) AS BIGINT) AS users_at_least
+       CAST(sum(count(*)) OVER (PARTITION BY direction ORDER BY degree DESC)
+            AS BIGINT) AS users_at_least
 FROM (SELECT 'in' AS direction, followers AS degree FROM degrees
       UNION ALL SELECT 'out', follows FROM degrees)
 GROUP BY direction, degree
@@ -58,7 +59,8 @@ SELECT *, mutual / nullif(follows, 0) AS reciprocity FROM tallies
 FOLLOWER_LISTS = f"""
 WITH {FOLLOWS},
 placed AS (
-    SELECT user_id, src, (row_number() OVER (PARTITION BY user_id ORDER BY src) - 1) // 1000 AS chunk
+    SELECT user_id, src,
+           (row_number() OVER (PARTITION BY user_id ORDER BY src) - 1) // 1000 AS chunk
     FROM users LEFT JOIN (SELECT DISTINCT src, dst FROM listed) ON dst = user_id
 )
 SELECT user_id, CAST(chunk AS INTEGER) AS chunk_no,

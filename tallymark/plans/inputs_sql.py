@@ -6,6 +6,7 @@ WHITE_SPACE = (
 )
 _INTEGER = f"^[{WHITE_SPACE}]*([+-]?[0-9]+)[{WHITE_SPACE}]*$"
 _DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+_DATE = " *([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}) *"
 
 TOKENS = f"""
 texts AS (
@@ -89,19 +90,22 @@ planets AS (
 READINGS = f"""
 typed AS (
     SELECT station, station_name, loaded_at,
-           CASE WHEN regexp_full_match(obs_date, ' *([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{8}}) *')
+           CASE WHEN regexp_full_match(obs_date, '{_DATE}')
                  AND NOT regexp_matches(obs_date, '^ *0000')
                 THEN TRY_CAST(regexp_replace(trim(obs_date), '^(....)-?(..)-?(..)$', '\\1-\\2-\\3')
                               AS DATE) END AS obs_date,
-           CASE WHEN regexp_full_match(tmax, '{_DECIMAL}') THEN TRY_CAST(tmax AS DOUBLE) END AS tmax,
-           CASE WHEN regexp_full_match(tmin, '{_DECIMAL}') THEN TRY_CAST(tmin AS DOUBLE) END AS tmin
+           CASE WHEN regexp_full_match(tmax, '{_DECIMAL}')
+                THEN TRY_CAST(tmax AS DOUBLE) END AS tmax,
+           CASE WHEN regexp_full_match(tmin, '{_DECIMAL}')
+                THEN TRY_CAST(tmin AS DOUBLE) END AS tmin
     FROM station_readings
 ),
 checked AS (
     SELECT *, CASE WHEN coalesce(station, '') = '' OR coalesce(station_name, '') = ''
                        THEN 'missing_identity'
                    WHEN obs_date IS NULL THEN 'bad_date'
-                   WHEN NOT coalesce(isfinite(tmax) AND isfinite(tmin), false) THEN 'bad_temperature'
+                   WHEN NOT coalesce(isfinite(tmax) AND isfinite(tmin), false)
+                       THEN 'bad_temperature'
               END AS reason
     FROM typed
 ),
@@ -113,24 +117,24 @@ observations AS (
 """
 
 # MurmurHash3 as published. Turns `seeded`, with a text `key` and a `seed`, into `hashed`, with `h`.
-MURMUR3 = """
+MURMUR3 = f"""
 key_blocks AS (
     SELECT key, strlen(key) AS size,
-           [CAST('0x0' || b[7:8] || b[5:6] || b[3:4] || b[1:2] AS UBIGINT) * 3432918353 % 4294967296
-            FOR b IN regexp_extract_all(hex(encode(key)) || '00000000', '.{8}')] AS once,
-           [((k << 15 | (k >> 17)) % 4294967296) * 461845907 % 4294967296 FOR k IN once] AS blocks
+           [CAST('0x0' || b[7:8] || b[5:6] || b[3:4] || b[1:2] AS UBIGINT) * {0xCC9E2D51} % {2**32}
+            FOR b IN regexp_extract_all(hex(encode(key)) || '00000000', '.{{8}}')] AS once,
+           [((k << 15 | (k >> 17)) % {2**32}) * {0x1B873593} % {2**32} FOR k IN once] AS blocks
     FROM (SELECT DISTINCT key FROM seeded)
 ),
 absorbed AS (
     SELECT seeded.*, xor(xor(list_reduce(
                blocks[:-2],
-               lambda s, k: (((xor(s, k) << 13 | (xor(s, k) >> 19)) % 4294967296) * 5 + 3864292196)
-                            % 4294967296,
+               lambda s, k: (((xor(s, k) << 13 | (xor(s, k) >> 19)) % {2**32}) * 5 + {0xE6546B64})
+                            % {2**32},
                CAST(seed AS UBIGINT)), blocks[-1]), CAST(size AS UBIGINT)) AS h
     FROM seeded JOIN key_blocks USING (key)
 ),
-mixed_once AS (SELECT * REPLACE (xor(h, h >> 16) * 2246822507 % 4294967296 AS h) FROM absorbed),
-mixed_twice AS (SELECT * REPLACE (xor(h, h >> 13) * 3266489909 % 4294967296 AS h) FROM mixed_once),
+mixed_once AS (SELECT * REPLACE (xor(h, h >> 16) * {0x85EBCA6B} % {2**32} AS h) FROM absorbed),
+mixed_twice AS (SELECT * REPLACE (xor(h, h >> 13) * {0xC2B2AE35} % {2**32} AS h) FROM mixed_once),
 hashed AS (
     SELECT * REPLACE (CAST(xor(h, h >> 16) AS BIGINT) AS h, printf('0x%08x', seed) AS seed)
     FROM mixed_twice

@@ -8,13 +8,13 @@ SELECT line_no, key AS key_text, h AS hash_value, printf('0x%08x', h) AS hash_he
 """
 
 HASH_BUCKET_HISTOGRAM = f"""
-WITH {KEYS}, seeded AS (SELECT *, 3997272940 AS seed FROM keys), {MURMUR3}
+WITH {KEYS}, seeded AS (SELECT *, {0xEE418B6C} AS seed FROM keys), {MURMUR3}
 SELECT range AS hash_value, count(h) AS frequency
 FROM range(128) LEFT JOIN hashed ON h % 128 = range GROUP BY range
 """
 
 HASH_COLLISIONS_BY_WIDTH = f"""
-WITH {KEYS}, seeded AS (SELECT DISTINCT key, 3997272940 AS seed FROM keys), {MURMUR3},
+WITH {KEYS}, seeded AS (SELECT DISTINCT key, {0xEE418B6C} AS seed FROM keys), {MURMUR3},
 widths AS (SELECT unnest([8, 16, 24, 32]) AS bits),
 loads AS (
     SELECT bits, count(h) AS c FROM widths LEFT JOIN hashed ON true
@@ -28,7 +28,7 @@ FROM loads GROUP BY bits
 
 HASH_SEED_COMPARISON = f"""
 WITH {KEYS},
-seeds AS (SELECT unnest([0, 2538058380, 3288561395, 3997272940]) AS seed),
+seeds AS (SELECT unnest({[0, 0x9747B28C, 0xC40376F3, 0xEE418B6C]}) AS seed),
 seeded AS (SELECT DISTINCT key, seed FROM keys, seeds),
 {MURMUR3},
 sizes AS (SELECT CAST(unnest([16, 128, 1024, 32768]) AS BIGINT) AS m),
@@ -44,7 +44,7 @@ FROM loads GROUP BY seed, m
 """
 
 HLL_COORDINATES = f"""
-WITH {KEYS}, seeded AS (SELECT *, unnest([0, 2538058380]) AS seed FROM keys), {MURMUR3}
+WITH {KEYS}, seeded AS (SELECT *, unnest({[0, 0x9747B28C]}) AS seed FROM keys), {MURMUR3}
 SELECT line_no, seed, h % 128 AS j, CAST(instr(lpad(bin(h), 32, '0'), '1') AS INTEGER) AS r,
        CAST(instr(lpad(bin(h // 128), 25, '0'), '1') AS INTEGER) AS r_sketch
 FROM hashed

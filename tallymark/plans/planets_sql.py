@@ -21,7 +21,8 @@ TOP_SYSTEMS_PER_CONSTELLATION = f"""
 WITH {PLANETS}
 SELECT constellation,
        CAST(row_number() OVER (PARTITION BY constellation
-                               ORDER BY sum(mineral_value) DESC, star_system DESC) AS INTEGER) AS place,
+                               ORDER BY sum(mineral_value) DESC, star_system DESC)
+            AS INTEGER) AS place,
        star_system, CAST(sum(mineral_value) AS BIGINT) AS total_value
 FROM planets GROUP BY constellation, star_system QUALIFY place <= 3
 """

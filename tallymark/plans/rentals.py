@@ -62,7 +62,10 @@ def rental_site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rental_demand_model(
-    spark: SparkSession, data_dir: str, held_out_from: str = "2012-10-01", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    held_out_from: str = "2012-10-01",
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Train a model of hourly demand on the earlier records, and predict the later ones with it.
 

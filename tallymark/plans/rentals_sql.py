@@ -6,7 +6,8 @@ FROM hourly_rentals GROUP BY hr
 """
 
 TOP_HOURS = """
-SELECT CAST(row_number() OVER (ORDER BY avg(cnt) DESC NULLS LAST, hr NULLS LAST) AS INTEGER) AS place,
+SELECT CAST(row_number() OVER (ORDER BY avg(cnt) DESC NULLS LAST, hr NULLS LAST)
+            AS INTEGER) AS place,
        hr, avg(cnt) AS mean_cnt
 FROM hourly_rentals GROUP BY hr QUALIFY place <= 5
 """
@@ -30,7 +31,8 @@ WITH months AS (
     FROM ({RENTAL_DAILY_TOTALS}) WHERE total_cnt IS NOT NULL GROUP BY 1
 )
 SELECT this.*, this.mean_daily_total - earlier.mean_daily_total AS yearly_change
-FROM months this LEFT JOIN months earlier ON earlier.month_start = this.month_start - INTERVAL 1 YEAR
+FROM months this
+LEFT JOIN months earlier ON earlier.month_start = this.month_start - INTERVAL 1 YEAR
 """
 
 RENTAL_SITE_PEAK_HOURS = """

@@ -86,7 +86,8 @@ def hll_accuracy_grid(
     """
     texts = inputs.texts(spark, data_dir)
     chosen = texts.where(F.col("dataset").isin(*datasets)) if datasets else texts
-    grid = hyperloglog.accuracy_grid(words.vocabulary(chosen, "dataset"), "word", seeds, sizes, "dataset")
+    vocabularies = words.vocabulary(chosen, "dataset")
+    grid = hyperloglog.accuracy_grid(vocabularies, "word", seeds, sizes, "dataset")
     return sinks.write_csv(grid, f"{output_folder(spark, out_dir, 'accuracy-grid')}/grid")
 
 
@@ -117,7 +118,8 @@ def hll_estimate_histogram(
 ) -> DataFrame:
     """Show how the estimates spread over many seeds, in bins of equal width."""
     vocabulary = words.vocabulary(inputs.texts(spark, data_dir))
-    return seed_sweep.histogram(seed_sweep.sweep(vocabulary, "word", base_seed, seed_count, m), bins)
+    estimates = seed_sweep.sweep(vocabulary, "word", base_seed, seed_count, m)
+    return seed_sweep.histogram(estimates, bins)
 
 
 def hll_error_report(

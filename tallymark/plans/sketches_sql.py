@@ -2,7 +2,7 @@
 
 from tallymark.plans.inputs_sql import MURMUR3, TOKENS
 
-# Turns `seeded`, with `dataset`, `key`, `seed` and a list of `sizes`, into `registers` and `estimates`.
+# Turns `seeded`, with `dataset`, `key`, `seed` and `sizes`, into `registers` and `estimates`.
 SKETCHES = f"""
 {MURMUR3},
 registers AS (
@@ -31,16 +31,22 @@ estimates AS (
 
 CORPUS_SKETCH = f"""
 {TOKENS},
-seeded AS (SELECT 'all' AS dataset, word AS key, 2538058380 AS seed, [1024] AS sizes FROM counts),
+seeded AS (SELECT 'all' AS dataset, word AS key, {0x9747B28C} AS seed, [1024] AS sizes FROM counts),
 {SKETCHES}
 """
 
-_GRID = "unnest([2538058380, 3288561395]) AS seed, [16, 256, 32768] AS sizes"
+_GRID = f"unnest({[0x9747B28C, 0xC40376F3]}) AS seed, [16, 256, 32768] AS sizes"
 
 _SWEEP = f"""
 {TOKENS},
-seeds AS (SELECT CAST(range AS INTEGER) AS seed_index, 2538058380 + range AS number FROM range(1000)),
-seeded AS (SELECT 'all' AS dataset, word AS key, number AS seed, [1024] AS sizes FROM counts, seeds),
+seeds AS (
+    SELECT CAST(range AS INTEGER) AS seed_index, {0x9747B28C} + range AS number FROM range(1000)
+),
+seeded AS (
+    SELECT 'all' AS dataset, word AS key, unnest(range(1000)) + {0x9747B28C} AS seed,
+           [1024] AS sizes
+    FROM counts
+),
 {SKETCHES},
 sweep AS (
     SELECT seed_index, printf('0x%08x', number) AS seed, round(coalesce(estimate, 0), 1) AS estimate
@@ -67,7 +73,8 @@ SELECT dataset, m, zero_registers, raw_estimate, correction, estimate FROM estim
 HLL_ACCURACY_GRID = f"""
 WITH {TOKENS}, seeded AS (SELECT dataset, word AS key, {_GRID} FROM dataset_counts), {SKETCHES}
 SELECT dataset, seed, m, true_n, round(estimate, 1) AS estimate
-FROM estimates JOIN (SELECT dataset, count(*) AS true_n FROM dataset_counts GROUP BY 1) USING (dataset)
+FROM estimates
+JOIN (SELECT dataset, count(*) AS true_n FROM dataset_counts GROUP BY 1) USING (dataset)
 """
 
 HLL_SEED_SWEEP = f"WITH {_SWEEP} SELECT * FROM sweep"
@@ -76,9 +83,10 @@ HLL_ESTIMATE_HISTOGRAM = f"""
 WITH {_SWEEP},
 tenths AS (SELECT CAST(round(estimate * 10) AS BIGINT) AS e FROM sweep),
 extent AS (SELECT min(e) AS lo, max(e) - min(e) AS span FROM tenths),
-bins AS (SELECT CAST(range AS INTEGER) AS bin, lo, span FROM range(40), extent WHERE span > 0 OR range = 0)
+bins AS (SELECT CAST(unnest(range(if(span > 0, 40, 1))) AS INTEGER) AS bin, lo, span FROM extent)
 SELECT bin, (lo + bin * span / 40) / 10 AS bin_low, (lo + (bin + 1) * span / 40) / 10 AS bin_high,
-       (SELECT count(*) FROM tenths WHERE least(40 * (e - lo) // greatest(span, 1), 39) = bin) AS frequency
+       (SELECT count(*) FROM tenths WHERE least(40 * (e - lo) // greatest(span, 1), 39) = bin)
+           AS frequency
 FROM bins
 """
 

@@ -2,6 +2,9 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallymark.sources.folders import OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -24,29 +29,38 @@ class Snapshot:
         """Free the storage; ``df`` cannot be read afterwards."""
         self.folder.remove()
 
-    def replace(self, df: DataFrame, **metrics: Column) -> "Snapshot":
-        """Write ``df``, which may read this snapshot, and then release this one."""
-        successor = snapshot(df, **metrics)
-        self.release()
-        return successor
-
 
-def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
+def snapshot(df: DataFrame, replacing: Snapshot | None = None, **metrics: Column) -> Snapshot:
     """Compute ``df`` once and cut its lineage, measuring the aggregates ``metrics`` on the way.
 
-    Unlike a checkpoint, a Parquet table gives the optimizer its true size, and it can be released
-    as soon as the next step of an iteration has been written.
+    Unlike a checkpoint, a Parquet table gives the optimizer its true size, and it can be released:
+    ``replacing`` names the previous step of an iteration, which goes once this one is written.
     """
     spark = df.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "snapshot")
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     df.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
+    if replacing:
+        replacing.release()
     measured = dict(observation.get)
     stored = spark.read.schema(df.schema).parquet(folder.path)
     return Snapshot(stored, measured.pop("_rows"), measured, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release on leaving every snapshot that was made inside.
+
+    A job's lazy result may still read its last snapshots, so write or collect it inside the scope.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """``out_dir`` if the caller chose one, else a new folder in the shared one."""
     return out_dir or OwnFolder(spark, shared_folder(spark), label).path

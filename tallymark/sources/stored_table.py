@@ -30,8 +30,8 @@ class StoredTable:
 
     A load is written as a new part and takes effect when a small numbered version file names it,
     so a stop at any moment leaves the previous version whole. ``combine`` reduces the parts' rows
-    to one per key. Parts are folded into one once the later ones outweigh the first, so a load
-    costs about its own size rather than the table's.
+    to one per key. Parts are folded into one once the later ones far outweigh the first, so on
+    average a load costs about its own size rather than the table's.
     """
 
     def __init__(
@@ -76,7 +76,7 @@ class StoredTable:
         """Merge in ``rows``, one per key, and record the names ``loads`` in the same commit."""
         self._commit([*self._state["parts"], self._write(rows)], loads)
         first, *later = (part["rows"] for part in self._state["parts"])
-        if sum(later) >= first or len(later) >= _MAX_PARTS:
+        if sum(later) > 2 * first or len(later) >= _MAX_PARTS:
             self.compact()
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -8,7 +8,6 @@ byte-order mark (by line) or cannot divide a large file (whole). Files are opene
 
 import math
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,16 +15,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.sources.folders import qualified
 from tallymark.sources.scratch import snapshot
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TEXT_SUFFIX = ".txt"
 PIECE_BYTES = 8 * 2**20
 

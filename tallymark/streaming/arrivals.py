@@ -35,7 +35,9 @@ def text_file_stream(
     )
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def line_stream(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the text files in a folder, as ``raw_line``."""
     lines = _reader(spark, files_per_batch).text(folder, lineSep="\n")
     return lines.select(strip_line_end("value").alias("raw_line"))

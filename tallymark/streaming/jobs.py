@@ -1,6 +1,7 @@
 """The streaming jobs, fed by the Parquet files of the input tables.
 
-Each call takes in the files that are new since the last call with the same ``out_dir``.
+Each call takes in, ``batch`` files at a time, those that are new since the last call with the same
+``out_dir``. It then returns, unless ``every`` names an interval at which to look for more.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,16 @@ from tallymark.streaming.arrivals import FILES_PER_BATCH, table_stream
 
 
 def stream_word_counts(
-    spark: SparkSession, data_dir: str, batch: int = FILES_PER_BATCH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep running word counts as text files arrive."""
     files = table_stream(spark, data_dir, "corpus_files", batch)
-    return running.word_counts(files, output_folder(spark, out_dir, "running-words"))
+    out = output_folder(spark, out_dir, "running-words")
+    return running.word_counts(files, out, every)
 
 
 def stream_hll_registers(
@@ -26,27 +32,39 @@ def stream_hll_registers(
     seed: Seed = SEED,
     m: int = REGISTERS,
     batch: int = FILES_PER_BATCH,
+    every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep a fixed-size distinct-word sketch up to date as text files arrive."""
     files = table_stream(spark, data_dir, "corpus_files", batch)
-    return running.hll_registers(files, seed, m, output_folder(spark, out_dir, "running-sketch"))
+    out = output_folder(spark, out_dir, "running-sketch")
+    return running.hll_registers(files, seed, m, out, every)
 
 
 def stream_daily_distinct_words(
-    spark: SparkSession, data_dir: str, batch: int = FILES_PER_BATCH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Estimate each day's distinct words as text files arrive, late ones included."""
     files = table_stream(spark, data_dir, "corpus_files", batch)
-    return running.daily_distinct_words(files, output_folder(spark, out_dir, "running-days"))
+    out = output_folder(spark, out_dir, "running-days")
+    return running.daily_distinct_words(files, out, every)
 
 
 def stream_follower_counts(
-    spark: SparkSession, data_dir: str, batch: int = FILES_PER_BATCH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep every user's follower count up to date as lines arrive."""
     lines = table_stream(spark, data_dir, "follow_lines", batch)
-    return running.follower_counts(lines, output_folder(spark, out_dir, "running-followers"))
+    out = output_folder(spark, out_dir, "running-followers")
+    return running.follower_counts(lines, out, every)
 
 
 def stream_top_star_systems(
@@ -54,32 +72,49 @@ def stream_top_star_systems(
     data_dir: str,
     k: int = 10,
     batch: int = FILES_PER_BATCH,
+    every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep a live list of the most valuable star systems as lines arrive."""
     lines = table_stream(spark, data_dir, "planet_lines", batch)
-    return running.top_star_systems(lines, k, output_folder(spark, out_dir, "running-systems"))
+    out = output_folder(spark, out_dir, "running-systems")
+    return running.top_star_systems(lines, k, out, every)
 
 
 def stream_reading_ingest(
-    spark: SparkSession, data_dir: str, batch: int = FILES_PER_BATCH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Clean weather readings as deliveries arrive and append them to a stored table."""
     raw = table_stream(spark, data_dir, "station_readings", batch)
-    return running.reading_ingest(raw, output_folder(spark, out_dir, "running-readings"))
+    out = output_folder(spark, out_dir, "running-readings")
+    return running.reading_ingest(raw, out, every)
 
 
 def stream_trend_slopes(
-    spark: SparkSession, data_dir: str, batch: int = FILES_PER_BATCH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep each station's temperature trend up to date without rereading its history."""
     raw = table_stream(spark, data_dir, "station_readings", batch)
-    return running.trend_slopes(raw, output_folder(spark, out_dir, "running-slopes"))
+    out = output_folder(spark, out_dir, "running-slopes")
+    return running.trend_slopes(raw, out, every)
 
 
 def stream_rental_daily_totals(
-    spark: SparkSession, data_dir: str, batch: int = FILES_PER_BATCH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep daily rental totals per site as records arrive late or more than once."""
     rentals = table_stream(spark, data_dir, "hourly_rentals", batch)
-    return running.rental_daily_totals(rentals, output_folder(spark, out_dir, "running-rentals"))
+    out = output_folder(spark, out_dir, "running-rentals")
+    return running.rental_daily_totals(rentals, out, every)

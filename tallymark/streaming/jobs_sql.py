@@ -9,7 +9,8 @@ FOLLOWER_COUNTS = f"WITH {FOLLOWS} SELECT user_id, followers FROM degrees"
 
 TOP_STAR_SYSTEMS = f"""
 WITH {PLANETS}
-SELECT CAST(row_number() OVER (ORDER BY sum(mineral_value) DESC, star_system DESC) AS INTEGER) AS place,
+SELECT CAST(row_number() OVER (ORDER BY sum(mineral_value) DESC, star_system DESC)
+            AS INTEGER) AS place,
        star_system, CAST(sum(mineral_value) AS BIGINT) AS total_value
 FROM planets GROUP BY star_system QUALIFY place <= 10
 """

@@ -18,49 +18,47 @@ _STATE_DEFAULTS = {
 }
 _POLL_SECONDS = 0.05
 
+Listener = Callable[[DataFrame], None]
+
 
 class StreamJob:
-    """The outputs of one streaming job, each in a folder of its name under ``out_dir``."""
+    """The outputs of one streaming job, each in a folder of its name under ``out_dir``.
+
+    Where an output takes ``then``, that is called with the whole stored table after each batch.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._spark, self._out_dir = spark, out_dir
         self._writers: dict[str, DataStreamWriter] = {}
 
-    def keep_current(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StoredTable:
+    def keep_current(
+        self, name: str, aggregate: DataFrame, keys: Sequence[str], then: Listener | None = None
+    ) -> StoredTable:
         """Keep one stored row per key of a streaming aggregate, writing only rows that changed.
 
         Those rows hold totals and not increments, so a batch that is replayed does no harm.
         """
-        path = f"{self._out_dir}/{name}"
-        table = StoredTable(self._spark, path, aggregate.schema, newest_per_key(keys))
+        table = StoredTable(self._spark, self._path(name), aggregate.schema, newest_per_key(keys))
         writer = aggregate.writeStream.outputMode("update")
-        self._writers[name] = writer.foreachBatch(lambda changed, _: table.merge(changed))
+        self._writers[name] = writer.foreachBatch(_batch_handler(table, table.merge, then))
         return table
 
-    def publish(
-        self, name: str, aggregate: DataFrame, then: Callable[[DataFrame], None] | None = None
-    ) -> StoredTable:
-        """Store the whole of a small streaming result after each batch, ``then`` pass it on."""
-        table = StoredTable(self._spark, f"{self._out_dir}/{name}", aggregate.schema)
-
-        def store(current: DataFrame, _: int) -> None:
-            table.replace(current)
-            if then:
-                then(table.read())
-
-        self._writers[name] = aggregate.writeStream.outputMode("complete").foreachBatch(store)
+    def publish(self, name: str, aggregate: DataFrame, then: Listener | None = None) -> StoredTable:
+        """Store the whole of a small streaming result after each batch."""
+        table = StoredTable(self._spark, self._path(name), aggregate.schema)
+        writer = aggregate.writeStream.outputMode("complete")
+        self._writers[name] = writer.foreachBatch(_batch_handler(table, table.replace, then))
         return table
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Append ``rows`` to a Parquet table exactly once, and return its path."""
-        path = f"{self._out_dir}/{name}"
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        self._writers[name] = writer.option("path", path)
-        return path
+        self._writers[name] = writer.option("path", self._path(name))
+        return self._path(name)
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Replace the stored table ``name`` with the batch result ``rows``, now."""
-        StoredTable(self._spark, f"{self._out_dir}/{name}", rows.schema).replace(rows)
+        StoredTable(self._spark, self._path(name), rows.schema).replace(rows)
 
     def run(self, every: str | None = None) -> None:
         """Process all that has arrived and return, or with ``every`` go on at that interval.
@@ -72,7 +70,7 @@ class StreamJob:
             running = []
             with _session_defaults(self._spark, _STATE_DEFAULTS):
                 for name, writer in self._writers.items():
-                    progress = f"{self._out_dir}/progress/{name}"
+                    progress = self._path(f"progress/{name}")
                     running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
                     cleanup.callback(running[-1].stop)
             while running:
@@ -81,6 +79,20 @@ class StreamJob:
                     query.awaitTermination()
                     running.remove(query)
 
+    def _path(self, name: str) -> str:
+        return f"{self._out_dir}/{name}"
+
+
+def _batch_handler(
+    table: StoredTable, store: Listener, then: Listener | None
+) -> Callable[[DataFrame, int], None]:
+    def handle(batch: DataFrame, _: int) -> None:
+        store(batch)
+        if then:
+            then(table.read())
+
+    return handle
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:

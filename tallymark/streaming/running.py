@@ -10,19 +10,27 @@ from pyspark.sql import functions as F
 from tallymark.functions.murmur import Seed
 from tallymark.operators import hyperloglog, planets, readings, trends, word_sketches, words
 from tallymark.operators.graph import adjacency, degrees
+from tallymark.operators.layout import thin_copies
 from tallymark.sources.sinks import mark_rejected
 from tallymark.streaming.runner import StreamJob
 
 
 def word_counts(files: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
-    """Keep the ``counts`` of all words, and publish their ``checksum`` and ``top_words``."""
+    """Keep the ``counts`` of all words, and publish their ``checksum`` and ``top_words``.
+
+    Publishing reads the whole table, so a run that works off a backlog does it once, at the end.
+    """
     job = StreamJob(files.sparkSession, out_dir)
-    table = job.keep_current("counts", words.count_words(words.text_files(files)), ["word"])
+
+    def publish(counts: DataFrame) -> None:
+        job.store("checksum", words.checksum(counts))
+        job.store("top_words", words.top_words(counts))
+
+    counts = words.count_words(words.text_files(files))
+    table = job.keep_current("counts", counts, ["word"], publish if every else None)
     job.run(every)
-    counts = table.compact()
-    job.store("checksum", words.checksum(counts))
-    job.store("top_words", words.top_words(counts))
-    return counts
+    publish(table.compact())
+    return table.read()
 
 
 def hll_registers(
@@ -39,7 +47,7 @@ def hll_registers(
 
 
 def daily_distinct_words(files: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
-    """Keep the word count and vocabulary estimate of all ``days``, with one sketch as each's state."""
+    """Keep the word count and vocabulary estimate of all ``days``, from one sketch per day."""
     job = StreamJob(files.sparkSession, out_dir)
     days = word_sketches.sketch_words(words.text_files(files), "file_day").select(
         "file_day", "word_count", word_sketches.estimate("sketch").alias("distinct_estimate")
@@ -84,12 +92,13 @@ def reading_ingest(raw: DataFrame, out_dir: str, every: str | None = None) -> Da
     job.run(every)
 
     is_stored = ~F.col("rejected")
+    year, tavg = (F.when(is_stored, F.col(name)) for name in ("obs_year", "tavg"))
     outcome = F.when(is_stored, "stored").otherwise("rejected")
     return (
         raw.sparkSession.read.schema(marked.schema)
         .parquet(path)
-        .groupBy(outcome.alias("outcome"), F.when(is_stored, F.col("obs_year")).alias("obs_year"))
-        .agg(F.count("*").alias("row_count"), F.avg(F.when(is_stored, F.col("tavg"))).alias("mean_tavg"))
+        .groupBy(outcome.alias("outcome"), year.alias("obs_year"))
+        .agg(F.count("*").alias("row_count"), F.avg(tavg).alias("mean_tavg"))
     )
 
 
@@ -113,6 +122,7 @@ def rental_daily_totals(rentals: DataFrame, out_dir: str, every: str | None = No
     totals = (
         rentals.dropna(subset=day)
         .select("record_id", *day, "cnt", is_late.alias("is_late"))
+        .transform(thin_copies)
         .dropDuplicates(["record_id"])
         .groupBy(*day)
         .agg(

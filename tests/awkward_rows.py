@@ -18,7 +18,7 @@ def march(day, hour=12):
 CORPUS_FILES = [
     ("a/one.txt", "a", march(1, 0), "the cat the\nThe dog."),
     ("a/sub/two.txt", "a", march(1, 23), f"cat{NO_BREAK_SPACE}the\tné\x1cx\x85y{WIDE_SPACE}z\r\n"),
-    ("a/two copy.txt", "a", march(2), f"{BOM}the a{ZERO_WIDTH_SPACE}b x: y:\r\rend{LINE_SEPARATOR}"),
+    ("a/a copy.txt", "a", march(2), f"{BOM}the a{ZERO_WIDTH_SPACE}b x: y:\r\rend{LINE_SEPARATOR}"),
     ("a/empty.txt", "a", march(3), ""),
     ("a/unread.txt", "a", march(3), None),
     ("a/notes.md", "a", march(4), "ignored"),
@@ -123,7 +123,8 @@ STATION_READINGS = [
     ),
     *(
         reading("G", "BAD NUMBERS", "2012-01-05", value, "1")
-        for value in (None, "", "NaN", "Infinity", "-inf", "1e999", "41,5", "1d", "0x1p3", ".", "1\t")
+        for value in (None, "", "NaN", "Infinity", "-inf", "1e999", "41,5")
+        + ("1d", "0x1p3", ".", "1\t")
     ),
 ]
 

@@ -16,7 +16,8 @@ def test_options_follow_the_job_signatures():
 
 
 def test_imported_corpus_feeds_the_table_jobs(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"tiny/a.txt": "x y x", "big/1/b.txt": "x", "big/c.txt": ""})
+    files = {"tiny/a.txt": "x y x", "big/1/b.txt": "x", "big/c.txt": ""}
+    folder = write_files(tmp_path / "in", files)
     tables, saved = str(tmp_path / "tables"), str(tmp_path / "saved")
     cli.main(["import-corpus", folder, tables])
     cli.main(["dataset-word-summary", tables, "--save", saved])

@@ -108,7 +108,7 @@ def test_seasonal_model_equals_least_squares(spark, sample_dir):
         days, jdns, tavg = zip(*readings)
         if len({day.month for day in days}) == 12 and len({day.year for day in days}) > 1:
             t = (np.array(jdns) - 2451545) / 365.25
-            design = np.column_stack([np.ones_like(t), t, np.sin(math.tau * t), np.cos(math.tau * t)])
+            design = np.column_stack([t**0, t, np.sin(math.tau * t), np.cos(math.tau * t)])
             fit = np.linalg.lstsq(design, tavg)[0]
             rmse = math.sqrt(np.mean((design @ fit - tavg) ** 2))
             expected.append((*key, len(readings), *fit.tolist(), rmse))
@@ -120,15 +120,17 @@ def assert_good_clusters(found, profiles, k=6):
     assert sorted(row[:2] for row in found) == sorted(profiles)
     points = np.array([profiles[row[:2]] for row in found])
     labels, distances = np.array([row[2] for row in found]), np.array([row[3] for row in found])
-    assert min(k, len(np.unique(points, axis=0))) <= len(set(labels)) and set(labels) <= set(range(k))
+    assert min(k, len(np.unique(points, axis=0))) <= len(set(labels))
+    assert set(labels) <= set(range(k))
 
     centres = {label: points[labels == label].mean(axis=0) for label in set(labels)}
     own = np.linalg.norm(points - [centres[label] for label in labels], axis=1)
-    nearest = np.min([np.linalg.norm(points - centre, axis=1) for centre in centres.values()], axis=0)
+    nearest = np.min([np.linalg.norm(points - c, axis=1) for c in centres.values()], axis=0)
     assert distances == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= nearest + 1e-9) >= 0.95
 
-    ordered = np.array([profiles[key] for key in sorted(profiles, key=lambda s: (np.mean(profiles[s]), s))])
+    by_warmth = sorted(profiles, key=lambda series: (np.mean(profiles[series]), series))
+    ordered = np.array([profiles[series] for series in by_warmth])
     bands = [band for band in np.array_split(ordered, k) if len(band)]
     assert np.sum(own**2) <= sum(np.sum((band - band.mean(axis=0)) ** 2) for band in bands) + 1e-6
 

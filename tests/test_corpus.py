@@ -36,8 +36,8 @@ def near(count, of=None):
 
 
 def test_frequency_report(spark, tmp_path):
-    files = {"a.txt": "the cat the\nThe dog.", "sub/b.txt": "cat\xa0the\tné", "c.txt": "", "d.md": "x"}
-    folder = write_files(tmp_path / "in", files)
+    files = {"a.txt": "the cat the\nThe dog.", "sub/b.txt": "cat\xa0the\tné"}
+    folder = write_files(tmp_path / "in", files | {"empty.txt": "", "notes.md": "x"})
     report = corpus.word_frequency_report(spark, folder, 3, str(tmp_path / "out"))
     assert_same_rows(
         rows(report),

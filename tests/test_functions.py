@@ -56,7 +56,8 @@ def test_finite_number(any_mode):
 
 def test_calendar_date(any_mode):
     good = {" 2012-02-29 ": date(2012, 2, 29), "00010101": date.min, "15821010": date(1582, 10, 10)}
-    bad = [None, "", "1900-02-29", "0000-01-01", "2012-1-05", "201201-05", "2012-01-05 x", "20120132"]
+    bad = [None, "", "1900-02-29", "0000-01-01", "2012-1-05", "201201-05", "2012-01-05 x"]
+    bad += ["20120132"]
     expected = [*good.values()] + [None] * len(bad)
     assert apply(any_mode, parsing.calendar_date, [*good, *bad]) == expected
 
@@ -68,5 +69,5 @@ def test_julian_day(spark):
 
 def test_csv_fields_equal_the_csv_module_on_every_short_line(spark):
     lines = ["".join(chars) for n in range(1, 7) for chars in itertools.product('a ,"', repeat=n)]
-    fields = apply(spark, lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), lines)
+    fields = apply(spark, lambda c: F.transform(parsing.csv_fields(c), parsing.unquote), lines)
     assert fields == [next(csv.reader([line])) for line in lines]

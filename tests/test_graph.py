@@ -82,7 +82,8 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_strong_components(graph, either_path):
-    assert_same_rows(rows(components.strongly_connected(graph)), brute_force.strong_components(GRAPH))
+    expected = brute_force.strong_components(GRAPH)
+    assert_same_rows(rows(components.strongly_connected(graph)), expected)
 
 
 def long_and_thin():
@@ -177,7 +178,8 @@ def test_communities_find_planted_cliques(spark, as_if_huge):
 
 
 def test_communities_have_high_modularity(spark, sample_dir):
-    graph, found = stored_graph(sample_dir), dict(rows(follows.follow_communities(spark, sample_dir)))
+    graph = stored_graph(sample_dir)
+    found = dict(rows(follows.follow_communities(spark, sample_dir)))
     assert brute_force.modularity(graph, found) > 0.35
     component = {u: c for u, c, _ in brute_force.strong_components(brute_force.undirected(graph))}
     for user, community in found.items():

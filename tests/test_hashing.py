@@ -50,7 +50,8 @@ def test_column_and_array_forms_agree(spark):
     texts = ["".join(chance.choices("a\0 é語🌍", k=length)) for length in [*range(70), 3000]]
     seeds = [chance.getrandbits(32) for _ in range(40)]
     expected = hashes(spark, texts, seeds)
-    tiles = np.vstack(list(hash_tiles([text.encode() for text in texts], np.array(seeds, np.uint32))))
+    encoded = [text.encode() for text in texts]
+    tiles = np.vstack(list(hash_tiles(encoded, np.array(seeds, np.uint32))))
     assert sorted(tiles.tolist()) == sorted([expected[t, seed] for seed in seeds] for t in texts)
 
 

@@ -31,7 +31,7 @@ def test_system_totals(spark, tmp_path):
     path, out = lines_file(tmp_path, PLANETS, *BAD_PLANETS), str(tmp_path / "out")
     totals = planets.star_system_totals(spark, path, out_dir=out)
     assert dict(rows(totals)) == {"Orion": 30, "Alpha Orion": 30, "Beta Lyra": 5}
-    assert sorted(written_lines(f"{out}/totals")) == ["Alpha Orion\t30", "Beta Lyra\t5", "Orion\t30"]
+    assert set(written_lines(f"{out}/totals")) == {"Alpha Orion\t30", "Beta Lyra\t5", "Orion\t30"}
     assert set_aside(spark, out) == BAD_PLANETS
 
 
@@ -61,7 +61,12 @@ def test_followers_report_includes_users_without_a_line(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [planets.star_system_totals, planets.top_star_systems, follows.follows_report, follows.followers_report],
+    [
+        planets.star_system_totals,
+        planets.top_star_systems,
+        follows.follows_report,
+        follows.followers_report,
+    ],
 )
 def test_strict_mode_fails_on_a_malformed_line(spark, tmp_path, job):
     with pytest.raises(MalformedInputError, match="not a record"):

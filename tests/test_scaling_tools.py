@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark.operators.layout import explode_range
+from tallymark.operators.layout import explode_range, thin_copies
 from tallymark.operators.ranking import running_totals, top_k
 from tallymark.operators.skew import RepeatedJoin, lookup_join
 from tallymark.operators.stats import slope
@@ -28,12 +28,12 @@ def lookup(spark):
 
 def test_running_totals_carry_across_ranges(spark, skewed):
     with configured(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": 9}):
-        totals = rows(running_totals(skewed, [F.desc("id")], ["key"], place=F.lit(1), sum=F.col("id")))
+        totals = running_totals(skewed, [F.desc("id")], ["key"], place=F.lit(1), sum=F.col("id"))
     expected = []
     for key, group in itertools.groupby(sorted(rows(skewed), reverse=True), lambda row: row[0]):
         ids = [number for _, number in group]
         expected += zip(itertools.repeat(key), ids, itertools.count(1), itertools.accumulate(ids))
-    assert_same_rows(totals, expected)
+    assert_same_rows(rows(totals), expected)
 
 
 def test_top_k_per_group_is_cut_before_the_shuffle(skewed):
@@ -58,7 +58,8 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, skewed, lookup):
 def test_only_a_lookup_known_to_be_small_is_broadcast(skewed, lookup):
     assert "SortMergeJoin" not in final_plan(lookup_join(skewed, lookup, "key", 50))
     assert "SortMergeJoin" in final_plan(lookup_join(skewed, lookup, "key", 10**9))
-    assert "SortMergeJoin" in final_plan(lookup_join(skewed, lookup, "key", 50, payload_bytes=10**9))
+    bulky = lookup_join(skewed, lookup, "key", 50, payload_bytes=10**9)
+    assert "SortMergeJoin" in final_plan(bulky)
 
 
 def test_explode_range_covers_each_number_once(spark):
@@ -67,8 +68,15 @@ def test_explode_range_covers_each_number_once(spark):
     assert sorted(n for _, _, n in rows(numbers)) == sorted([5, *range(-3, 40_001)])
 
 
+def test_copies_are_thinned_before_any_shuffle(skewed):
+    keys = skewed.select(F.nullif("key", F.lit(1)).alias("key"))
+    thinned = rows(thin_copies(keys))
+    assert set(thinned) == set(rows(keys))
+    assert thinned.count((0,)) == keys.rdd.getNumPartitions()
+
+
 def test_a_constant_x_never_gets_a_slope_from_merging(spark):
     group = F.pmod(F.hash("id"), F.lit(500))
-    points = spark.range(0, 200_000, numPartitions=7).select(group.alias("group"), F.rand(1).alias("y"))
+    points = spark.range(0, 200_000, numPartitions=7).select(group, F.rand(1)).toDF("group", "y")
     slopes = points.groupBy("group").agg(slope(F.col("y"), F.col("group") + 2451545).alias("slope"))
     assert slopes.where("slope is not null").count() == 0

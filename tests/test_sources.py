@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators import words
 from tallymark.sources import delimited, sinks, stored_table
-from tallymark.sources.scratch import shared_folder, snapshot
+from tallymark.sources.scratch import scratch_scope, shared_folder, snapshot
 from tallymark.sources.stored_table import StoredTable, newest_per_key
 from tallymark.sources.text_tree import read_text_tree
 from tests.awkward_rows import BOM
@@ -76,11 +76,18 @@ def test_snapshots_live_in_the_shared_folder_until_replaced(spark):
     first = snapshot(spark.range(5), total=F.sum("id"))
     assert (first.count, first.metrics) == (5, {"total": 10})
     assert Path(first.folder.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    second = first.replace(first.df.where("id > 9"))
+    second = snapshot(first.df.where("id > 9"), replacing=first)
     assert (second.count, rows(second.df)) == (0, [])
     assert not Path(first.folder.path).exists()
 
 
+def test_a_scope_releases_only_its_own_snapshots(spark):
+    outside = snapshot(spark.range(1))
+    with scratch_scope():
+        inside = snapshot(outside.df)
+    assert [Path(kept.folder.path).exists() for kept in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

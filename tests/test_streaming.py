@@ -93,7 +93,8 @@ def test_daily_distinct_words_count_late_files(spark, medium_dir, tmp_path):
         if file["file_path"].endswith(".txt") and (words := (file["body"] or "").split()):
             days[file["modified_at"].date()] += words
     assert sorted(found) == [
-        (day, len(words), pytest.approx(len(set(words)), rel=0.05)) for day, words in sorted(days.items())
+        (day, len(words), pytest.approx(len(set(words)), rel=0.05))
+        for day, words in sorted(days.items())
     ]
 
 
