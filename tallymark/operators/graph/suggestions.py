@@ -24,7 +24,7 @@ from tallymark.operators.graph.model import Graph, at_both_ends
 from tallymark.operators.ranking import top_k
 from tallymark.operators.skew import lookup_join
 from tallymark.operators.stats import stack
-from tallymark.settings import BUCKET_PATHS
+from tallymark.settings import BUCKET_PATHS, parallelism
 from tallymark.sources.scratch import snapshot
 
 # How good each candidate of a frame with ``via_count``, ``in_degree`` and ``marks`` is, or NaN to
@@ -124,10 +124,10 @@ def _packed(pairs: DataFrame, hubs: Hubs) -> DataFrame:
 
 def _dealt(lists: DataFrame, loads: DataFrame) -> DataFrame:
     """Add the ``bucket``: by user, or by candidate for a user whose load exceeds a bucket's."""
-    context, limit = lists.sparkSession.sparkContext, BUCKET_PATHS.get(lists.sparkSession)
+    limit = BUCKET_PATHS.get(lists.sparkSession)
     is_heavy = F.col("load") > limit
     stored = snapshot(loads, total=F.zeroifnull(F.sum("load")), heavy=F.count_if(is_heavy))
-    buckets = F.lit(stored.metrics["total"] // limit + 4 * context.defaultParallelism)
+    buckets = F.lit(stored.metrics["total"] // limit + 4 * parallelism(lists.sparkSession))
     by_user = F.pmod(F.xxhash64("src"), buckets)
     if not stored.metrics["heavy"]:
         return lists.withColumn("bucket", by_user)

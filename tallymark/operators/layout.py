@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.settings import parallelism
+
 _RANGE_BLOCK = 16_384
 
 
@@ -49,6 +51,6 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     """Repeat each row for every number from ``first`` to ``last``, a long range on many tasks."""
     start = F.col("_start")
     blocks = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_RANGE_BLOCK))))
-    dealt = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
+    dealt = blocks.repartition(parallelism(rows.sparkSession), *blocks.columns)
     numbers = F.sequence(start, F.least(start + _RANGE_BLOCK - 1, last))
     return dealt.withColumn(name, F.explode(numbers)).drop("_start")

@@ -16,6 +16,7 @@ from tallymark.functions.hyperloglog import STANDARD_ERROR_FACTOR, bucket, rank
 from tallymark.functions.murmur import HASH_RANGE, Seed, check_size, hex32, parse_seed
 from tallymark.functions.murmur_arrays import hash_tiles
 from tallymark.operators import hyperloglog
+from tallymark.settings import parallelism
 
 # The most registers, over all seeds, that a task holds as one array (128 MB).
 DENSE_REGISTERS = 2**25
@@ -53,13 +54,13 @@ def dense_registers(keys: DataFrame, key: str, seeds: list[int], m: int) -> Data
 
     Each task fills an array of registers for all seeds and shuffles one packed row per seed.
     """
-    cores = keys.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(keys.sparkSession)
     h = F.col("hash_value")
     return (
         keys.select(F.col(key).cast("binary").alias("key"))
-        .repartition(cores, "key")
+        .repartition(tasks, "key")
         .mapInArrow(partial(_sketch_task, seeds, m), "seed string, lowest binary")
-        .repartition(cores, "seed")
+        .repartition(tasks, "seed")
         .mapInArrow(partial(_merge_task, m), "seed string, hashes array<long>")
         .select("seed", F.lit(m).cast("long").alias("m"), F.explode("hashes").alias("hash_value"))
         .select("seed", "m", bucket(h, m).alias("j"), rank(h, m).alias("r"))

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from tallymark.settings import BROADCAST_BYTES, HOT_KEY_ROWS, parallelism
 from tallymark.sources.scratch import Snapshot, snapshot
 
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
@@ -70,11 +70,13 @@ class RepeatedJoin:
         key = self._key
         if _is_small(lookup, lookup_rows):
             if self._grouped_by and not self._grouped:
-                self._grouped = _cached_by(self._rows, self._grouped_by)
+                dealt = self._rows.repartition(parallelism(lookup.sparkSession), self._grouped_by)
+                self._grouped = dealt.sortWithinPartitions(self._grouped_by).persist()
             return (self._grouped or self._rows).join(F.broadcast(lookup), key)
         if not self._salted:
             self._hot = snapshot(hot_keys(self._rows, key))
-            self._salted = _cached_by(_salted(self._rows, self._hot.df, key), key, "_salt")
+            dealt = _salted(self._rows, self._hot.df, key).repartition(key, "_salt")
+            self._salted = dealt.sortWithinPartitions(key, "_salt").persist()
         return _join_salted(self._salted, lookup, self._hot.df, key, "inner")
 
     def __enter__(self) -> Self:
@@ -93,10 +95,6 @@ def _is_small(lookup: DataFrame, lookup_rows: int, payload_bytes: int = 0) -> bo
     return size <= BROADCAST_BYTES.get(lookup.sparkSession)
 
 
-def _cached_by(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.repartition(*columns).sortWithinPartitions(*columns).persist()
-
-
 def _with_salt_count(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(hot), key, "left").fillna({"_salts": 1})
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.operators.readings import SERIES
 from tallymark.operators.stats import five_numbers
 from tallymark.operators.trends import yearly_means
+from tallymark.settings import parallelism
 
 JULIAN_DAY_OF_2000 = 2451545
 DAYS_PER_YEAR = 365.25
@@ -56,10 +57,9 @@ def robust_slopes(observations: DataFrame) -> DataFrame:
     It is the median slope between two years, which a few faulty years cannot move. A series is
     first reduced to one mean per year, so the calendar bounds the list that is gathered for it.
     """
-    cores = observations.sparkSession.sparkContext.defaultParallelism
     series = (
         yearly_means(observations)
-        .repartition(cores, *SERIES)
+        .repartition(parallelism(observations.sparkSession), *SERIES)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("year_count"),

@@ -16,6 +16,19 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that keeps every core busy, also on a cluster that is still growing."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 # The largest lookup table, in bytes of raw values, that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.tallymark.broadcastBytes", 32 * 2**20)
 

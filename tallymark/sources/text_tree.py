@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.settings import parallelism
 from tallymark.sources.folders import qualified
 from tallymark.sources.scratch import snapshot
 
@@ -69,7 +70,7 @@ def read_text_tree(
     tasks = math.ceil(files.metrics["size"] / _TASK_BYTES)
     texts = (
         files.df.withColumn("offset", F.explode(offsets))
-        .repartition(max(tasks, spark.sparkContext.defaultParallelism), "file_path", "offset")
+        .repartition(max(tasks, parallelism(spark)), "file_path", "offset")
         .mapInArrow(
             partial(_read_pieces, file_system, root, step),
             "file_path string, modified_at timestamp_ntz, body string, ends_file boolean",
@@ -94,7 +95,7 @@ def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> D
     )
     for _ in range(_FAN_OUT_LEVELS):
         opened = entries.mapInArrow(partial(_open_folders, file_system, False), entries.schema)
-        entries = opened.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = opened.repartition(parallelism(spark), "path")
     relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
     return (
         entries.mapInArrow(partial(_open_folders, file_system, True), entries.schema)

@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymark.settings import parallelism
 from tallymark.sources.stored_table import StoredTable, newest_per_key
 
 # State that grows with the keys is kept on disk, and only its changes are uploaded per batch.
@@ -66,9 +67,11 @@ class StreamJob:
         If one output fails, the others are stopped and its error is raised.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        # Partitions of state are never coalesced, so their default should suit the cores.
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(self._spark))}
         with ExitStack() as cleanup:
             running = []
-            with _session_defaults(self._spark, _STATE_DEFAULTS):
+            with _session_defaults(self._spark, _STATE_DEFAULTS | partitions):
                 for name, writer in self._writers.items():
                     progress = self._path(f"progress/{name}")
                     running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
