@@ -26,7 +26,7 @@ def triangles(graph: Neighbours) -> DataFrame:
         .agg(F.array_sort(F.collect_list(higher)).alias("above_first"))
     )
     sides = lookup_join(
-        spread(lists.df).withColumn("second", F.explode("above_first")),
+        spread(lists.df, "first").withColumn("second", F.explode("above_first")),
         lists.df.toDF("second", "above_second"),
         "second",
         lists.count,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions import hyperloglog as hll
-from tallymark.functions.murmur import Seed, check_size, hex32, with_hashes
+from tallymark.functions.murmur import Seed, check_size, hex32, parse_seed, with_hashes
 from tallymark.operators.layout import fence
 
 
@@ -79,6 +79,15 @@ def estimate(registers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def single_estimate(registers: DataFrame, seed: Seed, m: int) -> DataFrame:
+    """One row with the ``estimate`` of one sketch; 0 if it has no registers at all."""
+    return estimate(registers).agg(
+        hex32(F.lit(parse_seed(seed)).cast("long")).alias("seed"),
+        F.lit(m).cast("long").alias("m"),
+        F.when(F.count("*") == 0, 0.0).otherwise(F.max("estimate")).alias("estimate"),
+    )
+
+
 def accuracy_grid(
     distinct_keys: DataFrame, key: str, seeds: Sequence[Seed], sizes: Sequence[int], per: str
 ) -> DataFrame:

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from tallymark.settings import parallelism
 
+_FEW_SPLITS = 16
 _RANGE_BLOCK = 16_384
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits out to all cores. A large input is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if is_narrow(scan) else scan
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Deal a scan with too few splits out to all cores, ``by`` a column of many different values.
+
+    A large input is returned as it is, so this never costs a shuffle at scale.
+    """
+    return scan.repartition(parallelism(scan.sparkSession), by) if is_narrow(scan) else scan
 
 
 def is_narrow(scan: DataFrame) -> bool:
-    """Whether a scan would leave more than half of the cores idle."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan has only a few splits, and would leave more than half of the cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() < min(cores / 2, _FEW_SPLITS)
 
 
 def fence(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tallymark.sources.scratch import Snapshot, snapshot
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
-_VALUE_BYTES = 8
+_ROW_BYTES, _VALUE_BYTES = 16, 8
 
 
 def lookup_join(
@@ -91,7 +91,7 @@ class RepeatedJoin:
 
 
 def _is_small(lookup: DataFrame, lookup_rows: int, payload_bytes: int = 0) -> bool:
-    size = lookup_rows * len(lookup.columns) * _VALUE_BYTES + payload_bytes
+    size = lookup_rows * (_ROW_BYTES + len(lookup.columns) * _VALUE_BYTES) + payload_bytes
     return size <= BROADCAST_BYTES.get(lookup.sparkSession)
 
 

@@ -22,7 +22,7 @@ def climate_report(
     multi_line: bool = False,
 ) -> DataFrame:
     """Report the stations' slopes and decade differences from a weather CSV, in one scan."""
-    raw = spread(read_csv_columns(spark, csv_path, WEATHER_COLUMNS, multi_line))
+    raw = spread(read_csv_columns(spark, csv_path, WEATHER_COLUMNS, multi_line), "obs_date")
     periods = Period.decade(early_decade), Period.decade(late_decade)
     return trends.report(trends.series_summary(readings.clean(raw), *periods), k)
 
@@ -51,17 +51,23 @@ def reading_quality_audit(
 
 
 def upsert_latest_readings(
-    spark: SparkSession, data_dir: str, loads: int = 3, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    loads: int = 3,
+    out_dir: str | None = None,
+    since: str | None = None,
 ) -> DataFrame:
     """Keep one current reading per station and day, applying the deliveries in successive loads.
 
     Merges into the stored table ``latest``. A load changes nothing the second time it is applied,
-    so a stopped run is simply started again.
+    so a stopped run is simply started again. ``since`` skips the deliveries before that time.
     """
     if loads < 1:
         raise ValueError(f"at least one load is needed, not {loads}")
     day = F.col("delivery_day")
-    usable = readings.usable(inputs.raw_readings(spark, data_dir), "loaded_at")
+    raw = inputs.raw_readings(spark, data_dir)
+    new = raw.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")) if since else raw
+    usable = readings.usable(new, "loaded_at")
     deliveries = snapshot(
         usable.withColumn("delivery_day", F.unix_date(F.col("loaded_at").cast("date"))),
         first=F.zeroifnull(F.min(day)),

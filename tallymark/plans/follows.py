@@ -18,10 +18,8 @@ from tallymark.operators.graph import (
     suggestions,
 )
 from tallymark.operators.graph.model import Graph, Neighbours
-from tallymark.operators.layout import spread
 from tallymark.plans import inputs
 from tallymark.sources import sinks
-from tallymark.sources.delimited import read_lines
 from tallymark.sources.scratch import output_folder
 
 
@@ -36,7 +34,7 @@ def follows_report(
 
     Writes the parsed ``lines``, with the malformed ones set aside.
     """
-    records = adjacency.count_follows(spread(read_lines(spark, lines_path)), commas_only)
+    records = adjacency.count_follows(inputs.text_lines(spark, lines_path), commas_only)
     return degrees.follows_summary(_sort_lines(records, strict, out_dir))
 
 
@@ -47,7 +45,7 @@ def followers_report(
 
     Writes the parsed ``lines``, with the malformed ones set aside.
     """
-    records = adjacency.parse_lines(spread(read_lines(spark, lines_path)))
+    records = adjacency.parse_lines(inputs.text_lines(spark, lines_path))
     return degrees.followers_summary(_sort_lines(records, strict, out_dir))
 
 

@@ -1,4 +1,4 @@
-"""The input tables in the form that the jobs start from."""
+"""The inputs in the form that the jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,17 +6,28 @@ from tallymark.functions.text import strip_line_end
 from tallymark.operators import planets, readings, words
 from tallymark.operators.graph import adjacency
 from tallymark.operators.layout import spread
-from tallymark.sources.tables import read_table
+from tallymark.sources.delimited import read_lines
+from tallymark.sources.tables import VARIED_COLUMNS, read_table
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, on all cores even if it is a single small file."""
+    return spread(read_table(spark, data_dir, name), VARIED_COLUMNS[name])
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``raw_line``, on all cores even if there is one small file."""
+    return spread(read_lines(spark, path), "raw_line")
 
 
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's text files."""
-    return spread(words.text_files(read_table(spark, data_dir, "corpus_files")))
+    return words.text_files(table(spark, data_dir, "corpus_files"))
 
 
 def keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key list, without line ends."""
-    lines = spread(read_table(spark, data_dir, "key_lines"))
+    lines = table(spark, data_dir, "key_lines")
     return lines.withColumn("key_text", strip_line_end("key_text"))
 
 
@@ -27,19 +38,19 @@ def rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_records(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The parsed lines of the follow graph."""
-    lines = read_table(spark, data_dir, "follow_lines").select(*keep, "raw_line")
-    return adjacency.parse_lines(spread(lines))
+    lines = table(spark, data_dir, "follow_lines").select(*keep, "raw_line")
+    return adjacency.parse_lines(lines)
 
 
 def planet_records(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The parsed planet lines."""
-    lines = read_table(spark, data_dir, "planet_lines").select(*keep, "raw_line")
-    return planets.parse_lines(spread(lines))
+    lines = table(spark, data_dir, "planet_lines").select(*keep, "raw_line")
+    return planets.parse_lines(lines)
 
 
 def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather readings as delivered."""
-    return spread(read_table(spark, data_dir, "station_readings"))
+    return table(spark, data_dir, "station_readings")
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:

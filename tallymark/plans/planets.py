@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.operators import planets
-from tallymark.operators.layout import spread
 from tallymark.plans import inputs
 from tallymark.sources import sinks
-from tallymark.sources.delimited import read_lines
 from tallymark.sources.scratch import output_folder, snapshot
 
 
@@ -63,7 +61,7 @@ def top_systems_per_constellation(spark: SparkSession, data_dir: str, k: int = 3
 
 
 def _totals_of_files(spark: SparkSession, lines_path: str, strict: bool, out: str) -> DataFrame:
-    records = planets.parse_lines(spread(read_lines(spark, lines_path)))
+    records = planets.parse_lines(inputs.text_lines(spark, lines_path))
     needed = records.select("status", "star_system", "mineral_value", "raw_line")
     stored = sinks.set_aside(needed, planets.is_malformed(), f"{out}/lines", strict=strict)
     return planets.system_totals(stored)

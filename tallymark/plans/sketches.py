@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.murmur import Seed, check_size, hex32, parse_seed
+from tallymark.functions.murmur import Seed, check_size
 from tallymark.operators import hyperloglog, seed_sweep, words
 from tallymark.plans import inputs
 from tallymark.sources import sinks
@@ -24,12 +24,7 @@ def hll_distinct_words(spark: SparkSession, folder: str, m: int, seed: Seed = 0)
     """Estimate the distinct words of the text files under a folder, with ``m`` registers."""
     check_size(m)
     tokens = words.tokenize(read_text_tree(spark, folder).texts)
-    estimates = hyperloglog.estimate(hyperloglog.build(tokens, "word", [seed], [m]))
-    return estimates.agg(
-        hex32(F.lit(parse_seed(seed)).cast("long")).alias("seed"),
-        F.lit(m).cast("long").alias("m"),
-        F.when(F.count("*") == 0, 0.0).otherwise(F.max("estimate")).alias("estimate"),
-    )
+    return hyperloglog.single_estimate(hyperloglog.build(tokens, "word", [seed], [m]), seed, m)
 
 
 def hll_registers(

@@ -29,7 +29,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-# The largest lookup table, in bytes of raw values, that is sent to every executor.
+# The largest lookup table, in bytes, that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.tallymark.broadcastBytes", 32 * 2**20)
 
 # The number of rows with one key above which a join spreads that key over several tasks.

@@ -17,6 +17,16 @@ SCHEMAS = {
     ),
 }
 
+# For each table, a column with enough different values to deal its rows out by.
+VARIED_COLUMNS = {
+    "corpus_files": "file_path",
+    "follow_lines": "line_no",
+    "planet_lines": "line_no",
+    "key_lines": "line_no",
+    "station_readings": "obs_date",
+    "hourly_rentals": "record_id",
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"

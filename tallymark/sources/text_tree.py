@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallymark.settings import parallelism
 from tallymark.sources.folders import qualified
-from tallymark.sources.scratch import snapshot
+from tallymark.sources.scratch import Snapshot, snapshot
 
 TEXT_SUFFIX = ".txt"
 PIECE_BYTES = 8 * 2**20
@@ -28,7 +28,7 @@ PIECE_BYTES = 8 * 2**20
 _TASK_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _BATCH_ENTRIES = 10_000
-_FAN_OUT_LEVELS = 3
+_LEVELS_PER_JOB = 4
 _SAFE_CUT = re.compile(rb"[ \t\n]")
 _PIECE = pa.schema(
     {
@@ -64,19 +64,22 @@ def read_text_tree(
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise NotADirectoryError(f"{folder} is not a folder")
 
-    files = snapshot(_list_files(spark, file_system, root), size=F.zeroifnull(F.sum("size")))
-    step = piece_bytes or files.metrics["size"] + 1
+    listing = _list_files(spark, file_system, root)
+    relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    files = listing.df.select(relative.alias("file_path"), "size", "modified_at")
+
+    step = piece_bytes or listing.metrics["size"] + 1
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
-    tasks = math.ceil(files.metrics["size"] / _TASK_BYTES)
+    tasks = math.ceil(listing.metrics["size"] / _TASK_BYTES)
     texts = (
-        files.df.withColumn("offset", F.explode(offsets))
+        files.withColumn("offset", F.explode(offsets))
         .repartition(max(tasks, parallelism(spark)), "file_path", "offset")
         .mapInArrow(
             partial(_read_pieces, file_system, root, step),
             "file_path string, modified_at timestamp_ntz, body string, ends_file boolean",
         )
     )
-    return TextTree(files.df, texts)
+    return TextTree(files, texts)
 
 
 def open_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -85,27 +88,27 @@ def open_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, s
     return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
-def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> DataFrame:
-    """Deal the upper levels' folders out to all cores, then let each list its own to the bottom."""
+def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> Snapshot:
+    """Descend level by level, dealing each level's folders out to all cores, until none is left."""
     entries = spark.range(1, numPartitions=1).select(
         F.lit(root).alias("path"),
         F.lit(True).alias("is_folder"),
         F.lit(None).cast("long").alias("size"),
         F.lit(None).cast("timestamp_ntz").alias("modified_at"),
     )
-    for _ in range(_FAN_OUT_LEVELS):
-        opened = entries.mapInArrow(partial(_open_folders, file_system, False), entries.schema)
-        entries = opened.repartition(parallelism(spark), "path")
-    relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    return (
-        entries.mapInArrow(partial(_open_folders, file_system, True), entries.schema)
-        .where(~F.col("is_folder"))
-        .select(relative.alias("file_path"), "size", "modified_at")
-    )
+    totals = {"folders": F.count_if("is_folder"), "size": F.zeroifnull(F.sum("size"))}
+    listing = None
+    while listing is None or listing.metrics["folders"]:
+        for level in range(_LEVELS_PER_JOB):
+            dealt = entries.repartition(parallelism(spark), "path") if level or listing else entries
+            entries = dealt.mapInArrow(partial(_open_folders, file_system), entries.schema)
+        listing = snapshot(entries, replacing=listing, **totals)
+        entries = listing.df
+    return listing
 
 
 def _open_folders(
-    file_system: fs.FileSystem, recursive: bool, batches: Iterator[pa.RecordBatch]
+    file_system: fs.FileSystem, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pass files through, and replace each folder by the folders and text files inside it."""
     for batch in batches:
@@ -114,7 +117,7 @@ def _open_folders(
         for folder in batch["path"].filter(is_folder).to_pylist():
             found = [
                 {"path": e.path, "is_folder": not e.is_file, "size": e.size, "modified_at": e.mtime}
-                for e in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+                for e in file_system.get_file_info(fs.FileSelector(folder))
                 if e.type == fs.FileType.Directory or (e.is_file and e.path.endswith(TEXT_SUFFIX))
             ]
             yield from pa.Table.from_pylist(found, batch.schema).to_batches(_BATCH_ENTRIES)

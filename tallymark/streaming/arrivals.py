@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymark.functions.text import strip_line_end
 from tallymark.operators.layout import is_narrow
-from tallymark.sources.tables import SCHEMAS, read_table, table_path
+from tallymark.settings import parallelism
+from tallymark.sources.tables import SCHEMAS, VARIED_COLUMNS, read_table, table_path
 
 FILES_PER_BATCH = 1000
 
@@ -19,7 +20,7 @@ def table_stream(
     pattern = table_path(data_dir, f"{{{table}}}")
     rows = _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(pattern)
     if is_narrow(read_table(spark, data_dir, table)):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+        return rows.repartition(parallelism(spark), VARIED_COLUMNS[table])
     return rows
 
 

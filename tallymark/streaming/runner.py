@@ -44,11 +44,17 @@ class StreamJob:
         self._writers[name] = writer.foreachBatch(_batch_handler(table, table.merge, then))
         return table
 
-    def publish(self, name: str, aggregate: DataFrame, then: Listener | None = None) -> StoredTable:
-        """Store the whole of a small streaming result after each batch."""
-        table = StoredTable(self._spark, self._path(name), aggregate.schema)
-        writer = aggregate.writeStream.outputMode("complete")
-        self._writers[name] = writer.foreachBatch(_batch_handler(table, table.replace, then))
+    def publish(
+        self,
+        name: str,
+        aggregate: DataFrame,
+        finish: Callable[[DataFrame], DataFrame],
+        then: Listener | None = None,
+    ) -> StoredTable:
+        """After each batch, store what ``finish`` makes of the whole of a small aggregate."""
+        table = StoredTable(self._spark, self._path(name), finish(aggregate).schema)
+        handler = _batch_handler(table, lambda current: table.replace(finish(current)), then)
+        self._writers[name] = aggregate.writeStream.outputMode("complete").foreachBatch(handler)
         return table
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

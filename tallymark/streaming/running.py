@@ -39,11 +39,13 @@ def hll_registers(
     """Keep a sketch's ``registers``, at most ``m`` rows of state, and publish its ``estimate``."""
     job = StreamJob(files.sparkSession, out_dir)
     registers = hyperloglog.build(words.tokenize(words.text_files(files)), "word", [seed], [m])
-    table = job.publish(
-        "registers", registers, lambda stored: job.store("estimate", hyperloglog.estimate(stored))
-    )
+
+    def publish_estimate(stored: DataFrame) -> None:
+        job.store("estimate", hyperloglog.single_estimate(stored, seed, m))
+
+    table = job.publish("registers", registers, hyperloglog.filled, publish_estimate)
     job.run(every)
-    return hyperloglog.filled(table.read())
+    return table.read()
 
 
 def daily_distinct_words(files: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
@@ -52,9 +54,9 @@ def daily_distinct_words(files: DataFrame, out_dir: str, every: str | None = Non
     days = word_sketches.sketch_words(words.text_files(files), "file_day").select(
         "file_day", "word_count", word_sketches.estimate("sketch").alias("distinct_estimate")
     )
-    table = job.keep_current("days", days, ["file_day"])
+    table = job.keep_current("days", days.where(F.col("word_count") > 0), ["file_day"])
     job.run(every)
-    return table.compact().where(F.col("word_count") > 0)
+    return table.compact()
 
 
 def follower_counts(lines: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
@@ -74,10 +76,11 @@ def top_star_systems(lines: DataFrame, k: int, out_dir: str, every: str | None =
     """
     job = StreamJob(lines.sparkSession, out_dir)
     records = planets.parse_lines(lines)
-    table = job.publish("top", planets.system_totals(records).orderBy(*planets.by_value()).limit(k))
+    leaders = planets.system_totals(records).orderBy(*planets.by_value()).limit(k)
+    table = job.publish("top", leaders, lambda totals: planets.top_systems(totals, k))
     job.append("rejected", records.where(planets.is_malformed()).select(*lines.columns, "status"))
     job.run(every)
-    return planets.top_systems(table.read(), k)
+    return table.read()
 
 
 def reading_ingest(raw: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ PLANET_LINES = [
     "Lyra,Beta,I,x,x,9223372036854775808",
 ]
 
-KEY_LINES = ["", "", " ", "test", "test\r", "Test", "a\tb", 'q,"', "é", "敏捷", "🌍", "k" * 4099]
+KEY_LINES = ["", "", " ", "test", "test\r\n", "Test", "a\t\rb", 'q,"', "é", "敏捷", "🌍", "k" * 4099]
 
 
 def reading(station, name, day, tmax, tmin, loaded=1):
@@ -103,6 +103,8 @@ STATION_READINGS = [
     reading("A", "ALPHA ", "2019-12-31", "11", "1", 4),
     reading("A", "ALPHA ", "2020-02-29", "11", "1", 4),
     reading("B", "BÉTA", "2010-01-01", "50", "30"),
+    reading("#B", 'two\r\nor\rthree\nlines \\"\\', "1911-01-01", "50", "30"),
+    reading("#B", 'two\r\nor\rthree\nlines \\"\\', "2011-01-01", "99", "90"),
     reading("C", "GAMMA", "2010-01-01", "60", "40", 9),
     reading("C", "GAMMA", "2010-01-01", "60", "40", 9),
     reading("C", "Gamma", "20100101", "60", "40", 9),

@@ -89,6 +89,13 @@ def test_upsert_ignores_how_often_and_in_which_loads_rows_come(spark, awkward_di
         assert_matches_sql(table, awkward_dir, climate_sql.LATEST_READINGS)
 
 
+def test_upsert_of_recent_deliveries_first_and_older_ones_later(spark, awkward_dir, tmp_path):
+    recent = climate.upsert_latest_readings(spark, awkward_dir, 1, str(tmp_path), "2025-03-06")
+    assert rows(recent.select("station", "station_name", "tmax")) == [("C", "Gamma", 60.0)]
+    table = climate.upsert_latest_readings(spark, awkward_dir, 1, str(tmp_path))
+    assert_matches_sql(table, awkward_dir, climate_sql.LATEST_READINGS)
+
+
 def test_monthly_quartiles(spark, medium_dir):
     months = defaultdict(list)
     for key, readings in series_of(medium_dir).items():

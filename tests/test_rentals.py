@@ -3,6 +3,8 @@
 import math
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from tallymark.plans import rentals
 from tests.support import assert_same_rows, rows, run_sql, write_files, write_tables, written_lines
 
@@ -79,6 +81,14 @@ def test_model_copes_with_odd_inputs_and_ignores_held_out_counts(spark, tmp_path
     assert_same_rows(predict(5000), predictions, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("counts", [[7], [0, 0, -5], [0, 10**15, 3]])
+def test_model_on_degenerate_training_records(spark, tmp_path, counts):
+    records = [record(n, 1, date(2012, n + 1, 1), n, count) for n, count in enumerate(counts)]
+    records += [record(9, 1, date(2012, 12, 1), 1, 0)]
+    model = rentals.rental_demand_model(spark, write_tables(tmp_path, hourly_rentals=records))
+    assert 0 <= model.first().predicted_cnt <= max(counts) + 1
+
+
 def test_no_predictions_without_training_records(spark, tmp_path):
     data_dir = write_tables(tmp_path, hourly_rentals=[record(1, 1, date(2012, 11, 1), 1, 1)])
     assert rows(rentals.rental_demand_model(spark, data_dir)) == []
