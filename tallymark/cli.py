@@ -5,6 +5,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.plans import climate, corpus, follows, imports, keys, planets, rentals, sketches
@@ -47,15 +48,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     spark = SparkSession.getActiveSession() or _new_session(job.__name__)
-    with scratch_scope():
-        try:
+    try:
+        with scratch_scope():
             result = job(spark, **options)
-        except (ValueError, NotADirectoryError) as error:
-            parser.exit(1, f"tallymark: {error}\n")
-        if save:
-            result.write.parquet(save)
-        else:
-            result.show(show, truncate=False)
+            if save:
+                result.write.parquet(save)
+            else:
+                result.show(show, truncate=False)
+    except (ValueError, NotADirectoryError, AnalysisException) as error:
+        parser.exit(1, f"tallymark: {error}\n")
 
 
 def _new_session(job_name: str) -> SparkSession:
