@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.parsing import calendar_date, finite_number, julian_day
-from tallymark.operators.layout import fence
+from tallymark.operators.layout import explode_range, fence
 
 SERIES = ("station", "station_name")
 REASONS = ("missing_identity", "bad_date", "bad_temperature")
@@ -55,16 +55,39 @@ def clean(raw: DataFrame) -> DataFrame:
     return as_observations(usable(raw))
 
 
-def audit(checked: DataFrame) -> DataFrame:
-    """Account for every checked reading by station; those without a station form one group."""
+def tally(raw: DataFrame) -> DataFrame:
+    """The ``copies`` of each rejected row, and of each station's clean rows taken together.
+
+    One pass thus keeps all that an audit needs, without storing the clean rows again.
+    """
+    is_clean = F.isnull("reason")
+    return (
+        check_with_original(raw)
+        .withColumn("station", F.nullif("station", F.lit("")))
+        .groupBy(
+            "station",
+            "reason",
+            (is_clean & (F.col("tmin") > F.col("tmax"))).alias("is_inverted"),
+            F.when(~is_clean, F.col("original")).alias("original"),
+        )
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def rejected_rows(tallies: DataFrame) -> DataFrame:
+    """Every rejected row of a :func:`tally` as it arrived, with its ``reason``."""
+    rejected = tallies.where(F.isnotnull("reason"))
+    return explode_range(rejected, "copy", F.lit(1), F.col("copies")).select("original.*", "reason")
+
+
+def audit(tallies: DataFrame) -> DataFrame:
+    """Account for every reading of a :func:`tally` by station; those without one form one group."""
     reason = F.col("reason")
-    inverted = reason.isNull() & (F.col("tmin") > F.col("tmax"))
-    stations = checked.withColumn("station", F.nullif("station", F.lit("")))
-    return stations.groupBy("station").agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(reason == name).alias(name) for name in REASONS),
-        F.count_if(reason.isNull()).alias("clean_count"),
-        F.count_if(inverted).alias("inverted_count"),
+    kinds = {name: reason == name for name in REASONS}
+    kinds |= {"clean_count": reason.isNull(), "inverted_count": F.col("is_inverted")}
+    return tallies.groupBy("station").agg(
+        F.sum("copies").alias("row_count"),
+        *(F.sum(F.when(kinds[name], F.col("copies")).otherwise(0)).alias(name) for name in kinds),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The reciprocal of a quantile's largest rank error: half of the 0.001 that the reports promise.
 QUANTILE_ACCURACY = 2000
-FIVE_NUMBERS = ("min", "q1", "median", "q3", "max")
+FIVE_NUMBERS = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
 
 
 def slope(y: Column, x: Column) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.layout import fence
-from tallymark.operators.ranking import top_k
+from tallymark.operators.ranking import running_totals, top_k
 from tallymark.operators.readings import SERIES
-from tallymark.operators.stats import five_numbers, positive_fraction, slope, stack
+from tallymark.operators.stats import FIVE_NUMBERS, five_numbers, positive_fraction, slope, stack
 
 CELSIUS_PER_FAHRENHEIT = 5 / 9
 DAYS_PER_CENTURY = 36525
@@ -131,6 +131,19 @@ def distribution(summary: DataFrame, value: str) -> DataFrame:
     )
 
 
+def exact_distribution(summary: DataFrame, value: str) -> DataFrame:
+    """:func:`distribution` with exact quartiles, at the price of a distributed sort."""
+    values = summary.where(F.isnotnull(value)).select(*SERIES, value)
+    ranked = running_totals(values, [value, *SERIES], place=F.lit(1))
+    count = ranked.agg(F.count("*")).scalar()
+    reached = {name: F.col("place") >= share * count for name, share in FIVE_NUMBERS.items()}
+    return ranked.withColumns(reached).agg(
+        F.count("*").alias("count"),
+        positive_fraction(F.col(value)).alias("positive_fraction"),
+        *(F.min(F.when(F.col(name), F.col(value))).alias(name) for name in FIVE_NUMBERS),
+    )
+
+
 def report(summary: DataFrame, k: int = 5) -> DataFrame:
     """The record count, and the top ``k`` and distribution of slopes and of period differences.
 

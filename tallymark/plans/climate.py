@@ -41,13 +41,12 @@ def reading_quality_audit(
 ) -> DataFrame:
     """Account for every raw reading by station: kept, or set aside and why.
 
-    Writes ``readings``, where each rejected row has its ``reason`` and its ``original`` fields.
+    Writes the table ``rejected``: the unusable rows unchanged, each with its ``reason``.
     """
     out = output_folder(spark, out_dir, "reading-audit")
-    checked = readings.check_with_original(inputs.raw_readings(spark, data_dir))
-    needed = checked.select("station", "tmax", "tmin", "reason", "original")
-    stored = sinks.set_aside(needed, F.isnotnull("reason"), f"{out}/readings", ["original"])
-    return readings.audit(stored)
+    tallies = snapshot(readings.tally(inputs.raw_readings(spark, data_dir))).df
+    sinks.write_table(readings.rejected_rows(tallies), f"{out}/rejected")
+    return readings.audit(tallies)
 
 
 def upsert_latest_readings(
@@ -95,6 +94,11 @@ def top_slopes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return trends.highest(trend_slopes(spark, data_dir), "beta", k)
 
 
+def slope_five_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of stations that warm, and the exact quartiles of their slopes."""
+    return trends.exact_distribution(trend_slopes(spark, data_dir), "beta")
+
+
 def period_means(
     spark: SparkSession,
     data_dir: str,
@@ -122,6 +126,11 @@ def top_period_deltas(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return trends.highest(period_delta(spark, data_dir), "delta_c", k)
 
 
+def delta_five_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the positive share and exact quartiles of the decade differences; 0 without any."""
+    return trends.exact_distribution(period_delta(spark, data_dir), "delta_c").fillna(0)
+
+
 def trend_delta_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each station's trend and its decade difference tell the same story."""
     return trends.agreement(trends.series_summary(inputs.observations(spark, data_dir)))

@@ -51,6 +51,14 @@ SELECT CAST(row_number() OVER (ORDER BY beta DESC, station, station_name) AS INT
 FROM slopes QUALIFY place <= 5
 """
 
+SLOPE_FIVE_NUMBERS = f"""
+WITH {SERIES}
+SELECT count(*) AS count, avg(CAST(beta > 0 AS DOUBLE)) AS positive_fraction, min(beta) AS min,
+       quantile_disc(beta, 0.25) AS q1, quantile_disc(beta, 0.5) AS median,
+       quantile_disc(beta, 0.75) AS q3, max(beta) AS max
+FROM slopes
+"""
+
 PERIOD_MEANS = f"WITH {SERIES} SELECT * FROM period_means"
 
 PERIOD_DELTA = f"WITH {SERIES} SELECT * FROM deltas"
@@ -61,6 +69,15 @@ SELECT CAST(row_number() OVER (ORDER BY delta_c DESC, station, station_name) AS
 FROM deltas QUALIFY place <= 5
 """
 
+DELTA_FIVE_NUMBERS = f"""
+WITH {SERIES}
+SELECT count(*) AS count, coalesce(avg(CAST(delta_c > 0 AS DOUBLE)), 0) AS positive_fraction,
+       coalesce(min(delta_c), 0) AS min, coalesce(quantile_disc(delta_c, 0.25), 0) AS q1,
+       coalesce(quantile_disc(delta_c, 0.5), 0) AS median,
+       coalesce(quantile_disc(delta_c, 0.75), 0) AS q3, coalesce(max(delta_c), 0) AS max
+FROM deltas
+"""
+
 TREND_DELTA_AGREEMENT = f"""
 WITH {SERIES}
 SELECT station, station_name, beta * 36525 * 5 / 9 AS trend_c, delta_c, trend_c - delta_c AS gap_c,

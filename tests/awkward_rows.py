@@ -121,7 +121,7 @@ STATION_READINGS = [
     *(
         reading("F", "BAD DATES", day, "1", None)
         for day in (None, "", "1900-02-29", "0000-01-01", "00000000", "2012-1-5", "2012-0105")
-        + ("17/03/1994", "2012-01-05T00", "2012-01-05\t", "20121301", "2012")
+        + ("17/03/1994", "2012-01-05T00", "2012-01-05\t", "20121301", "2012", "2012")
     ),
     *(
         reading("G", "BAD NUMBERS", "2012-01-05", value, "1")

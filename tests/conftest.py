@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and with daylight saving, since no result may depend on the zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

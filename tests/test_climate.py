@@ -13,6 +13,7 @@ from tests import awkward_rows
 from tests.brute_force import quantile_range
 from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql, write_files
 
+# Made up for the test, with two broken lines at the end.
 WEATHER = '''"TMIN","DATE","PRCP","NAME","STATION","TMAX"
 "20","1910-01-01","T","ALPHA, ""SE""","A","40"
 "29","20100101","","ALPHA, ""SE""","A","49"
@@ -78,9 +79,9 @@ def test_slopes_equal_exact_arithmetic(spark, sample_dir):
 
 def test_audit_sets_rows_aside_unchanged(spark, awkward_dir, tmp_path):
     climate.reading_quality_audit(spark, awkward_dir, str(tmp_path))
-    rejected = spark.read.parquet(f"{tmp_path}/readings/rejected=true")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
     undated = [row for row in awkward_rows.STATION_READINGS if row[0] == "F"]
-    assert_same_rows(rows(rejected.where("reason = 'bad_date'").select("original.*")), undated)
+    assert_same_rows(rows(rejected.where("reason = 'bad_date'").drop("reason")), undated)
 
 
 def test_upsert_ignores_how_often_and_in_which_loads_rows_come(spark, awkward_dir, tmp_path):

@@ -70,9 +70,11 @@ SQL_OF_JOB = {
     climate.upsert_latest_readings: climate_sql.LATEST_READINGS,
     climate.trend_slopes: climate_sql.TREND_SLOPES,
     climate.top_slopes: climate_sql.TOP_SLOPES,
+    climate.slope_five_numbers: climate_sql.SLOPE_FIVE_NUMBERS,
     climate.period_means: climate_sql.PERIOD_MEANS,
     climate.period_delta: climate_sql.PERIOD_DELTA,
     climate.top_period_deltas: climate_sql.TOP_PERIOD_DELTAS,
+    climate.delta_five_numbers: climate_sql.DELTA_FIVE_NUMBERS,
     climate.trend_delta_agreement: climate_sql.TREND_DELTA_AGREEMENT,
     climate.decade_changes: climate_sql.DECADE_CHANGES,
     climate.yearly_temperature_anomaly: climate_sql.YEARLY_TEMPERATURE_ANOMALY,

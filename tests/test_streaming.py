@@ -1,7 +1,9 @@
 """Streams end with the batch result, whatever the batches, the order of arrival and the stops."""
 
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -118,6 +120,29 @@ def test_malformed_lines_are_set_aside_once_and_totals_can_fall(spark, tmp_path)
     assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/rejected")), [("broken", "short")])
 
 
+def test_a_job_with_an_interval_publishes_while_it_runs(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.txt": "one"})
+
+    def wait_for_checksum(expected):
+        deadline = time.monotonic() + 120
+        while stored(spark, tmp_path / "checksum", "checksum long") != [(expected,)]:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    files = arrivals.text_file_stream(spark, folder)
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(running.word_counts, files, str(tmp_path), "100 milliseconds")
+        try:
+            wait_for_checksum(3)
+            Path(write_files(tmp_path, {"b.txt": "more"}), "b.txt").rename(f"{folder}/b.txt")
+            wait_for_checksum(7)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert dict(rows(job.result())) == {"one": 1, "more": 1}
+
+
 def test_batches_hold_at_least_one_file(spark, sample_dir):
     with pytest.raises(ValueError, match="at least one file"):
         jobs.stream_word_counts(spark, sample_dir, batch=0)
