@@ -36,6 +36,11 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def in_reading_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a report of a fixed, small number of rows. ``orderBy`` would compute it twice."""
+    return report.repartition(1).sortWithinPartitions(*order)
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie close together in a task, without a shuffle.
 

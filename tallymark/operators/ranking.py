@@ -32,9 +32,9 @@ def running_totals(
     the order, each range is summed on its own, and a group carries its total from one range into
     the next. ``order`` must not tie within a group, and the ``per`` columns must not be null.
     """
-    ranged = rows.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id())
+    cut = rows.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are fixed on disk before being read twice.
-    ranged = snapshot(ranged).df
+    ranged = snapshot(cut).df
     part = ["_range", *per]
 
     earlier = Window.partitionBy(*per).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.operators.layout import fence
+from tallymark.operators.layout import fence, in_reading_order
 from tallymark.operators.ranking import top_k
 from tallymark.operators.stats import slope, stack
 
@@ -58,11 +58,12 @@ def report(rentals: DataFrame, month: str, k: int = 5) -> DataFrame:
     mean = F.try_divide(F.sum("cnt"), F.sum("values"))
     overall = cells.agg(F.zeroifnull(F.sum("rows")).alias("row_count"), mean.alias("mean_hourly"))
     top = busiest_hours(cells.groupBy("hr").agg(mean.alias("mean_cnt")), k)
-    return stack(
+    rows = stack(
         overall.unpivot([], None, "metric", "amount"),
         mean_daily_total(cells, month).unpivot([], None, "metric", "amount"),
         top.withColumn("metric", F.lit("top_hour")).withColumnRenamed("mean_cnt", "amount"),
     ).select("metric", F.zeroifnull("place").alias("place"), "hr", "amount")
+    return in_reading_order(rows, "place", "metric")
 
 
 def monthly_summary(rentals: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.operators.layout import fence
+from tallymark.operators.layout import fence, in_reading_order
 from tallymark.operators.ranking import running_totals, top_k
 from tallymark.operators.readings import SERIES
 from tallymark.operators.stats import FIVE_NUMBERS, five_numbers, positive_fraction, slope, stack
@@ -30,8 +30,14 @@ class Period(NamedTuple):
         return cls(f"{first_year}s", first_year, first_year + 9)
 
     def holds(self) -> Column:
+        """Whether an observation lies in the period."""
         return F.col("obs_year").between(self.first_year, self.last_year)
 
+    def may_hold(self) -> Column:
+        """A cheap test of a raw reading's date text, which spares parsing other years' rows."""
+        year = F.left(F.ltrim("obs_date"), F.lit(4))
+        return year.between(f"{self.first_year:04d}", f"{self.last_year:04d}")
+
 
 EARLY, LATE = Period.decade(1910), Period.decade(2010)
 
@@ -166,7 +172,7 @@ def report(summary: DataFrame, k: int = 5) -> DataFrame:
         top("delta", "delta_c"),
     )
     approximate = F.col("statistic").isin("q1", "median", "q3")
-    return rows.select(
+    return in_reading_order(rows, "measure", "place", "statistic").select(
         "measure",
         "statistic",
         F.zeroifnull("place").alias("place"),

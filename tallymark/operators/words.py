@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import line_end_count, words
-from tallymark.operators.layout import explode_range, fence
+from tallymark.operators.layout import explode_range, fence, in_reading_order
 from tallymark.operators.ranking import running_totals, top_k
 from tallymark.operators.stats import stack
 from tallymark.sources.text_tree import TEXT_SUFFIX
@@ -80,7 +80,8 @@ def frequency_report(files: DataFrame, counts: DataFrame, k: int = 10) -> DataFr
         checksum(counts).unpivot([], None, "metric", "amount"),
         top_words(counts, k).withColumns({"metric": F.lit("top_word"), "amount": F.col("n")}),
     )
-    return report.select("metric", F.zeroifnull("place").alias("place"), "word", "amount")
+    rows = report.select("metric", F.zeroifnull("place").alias("place"), "word", "amount")
+    return in_reading_order(rows, "place", "metric")
 
 
 def file_stats(pieces: DataFrame) -> DataFrame:

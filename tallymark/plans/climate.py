@@ -107,7 +107,7 @@ def period_means(
 ) -> DataFrame:
     """Give each station's mean temperature in two decades."""
     periods = Period.decade(early_decade), Period.decade(late_decade)
-    return trends.period_means(inputs.observations(spark, data_dir), *periods)
+    return trends.period_means(_observations_in(spark, data_dir, *periods), *periods)
 
 
 def period_delta(
@@ -118,7 +118,7 @@ def period_delta(
 ) -> DataFrame:
     """Give each station's change in mean temperature between two decades, in Celsius."""
     periods = Period.decade(early_decade), Period.decade(late_decade)
-    return trends.period_delta(inputs.observations(spark, data_dir), *periods)
+    return trends.period_delta(_observations_in(spark, data_dir, *periods), *periods)
 
 
 def top_period_deltas(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -170,3 +170,8 @@ def station_climate_clusters(spark: SparkSession, data_dir: str, k: int = 6) ->
     """Group the stations into climate types by their monthly mean temperatures."""
     profiles = climate_types.monthly_profiles(inputs.observations(spark, data_dir))
     return climate_types.cluster(profiles, k)
+
+
+def _observations_in(spark: SparkSession, data_dir: str, early: Period, late: Period) -> DataFrame:
+    raw = inputs.raw_readings(spark, data_dir)
+    return readings.clean(raw.where(early.may_hold() | late.may_hold()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators import word_sketches, words
 from tallymark.operators.frequent_words import frequent_words
+from tallymark.operators.layout import in_reading_order
 from tallymark.plans import inputs
 from tallymark.sources import folders, sinks
 from tallymark.sources.scratch import output_folder, snapshot
@@ -23,7 +24,7 @@ def word_frequency_report(
     """
     tree = read_text_tree(spark, folder)
     report = snapshot(words.frequency_report(tree.files, words.count_words(tree.texts), k)).df
-    lines = report.where(F.col("metric") != "file_count").coalesce(1).sortWithinPartitions("place")
+    lines = in_reading_order(report.where(F.col("metric") != "file_count"), "place")
     out = output_folder(spark, out_dir, "word-frequency")
     labelled = lines.select(F.coalesce("word", "metric").alias("word"), F.col("amount").alias("n"))
     sinks.write_word_counts(labelled, f"{out}/report")

@@ -13,9 +13,10 @@ _LINE_COLUMNS = {"follow_lines": "raw_line", "planet_lines": "raw_line", "key_li
 
 def import_corpus(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
     """Load the text files under a folder as ``corpus_files``; each top folder is a dataset."""
-    files = read_text_tree(spark, folder, piece_bytes=None).texts.select(
-        "file_path", F.substring_index("file_path", "/", 1).alias("dataset"), "modified_at", "body"
-    )
+    texts = read_text_tree(spark, folder, piece_bytes=None).texts
+    path = F.col("file_path")
+    dataset = F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise(".")
+    files = texts.select(path, dataset.alias("dataset"), "modified_at", "body")
     return _row_count(sinks.write_table(files, table_path(data_dir, "corpus_files")))
 
 

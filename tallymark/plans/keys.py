@@ -43,7 +43,8 @@ def hash_bucket_histogram(
     Writes the CSV ``frequencies``.
     """
     histogram = hashing.bucket_histogram(inputs.keys(spark, data_dir), seed, m)
-    return sinks.write_csv(histogram, f"{output_folder(spark, out_dir, 'buckets')}/frequencies")
+    out = output_folder(spark, out_dir, "buckets")
+    return sinks.write_csv(histogram, f"{out}/frequencies", "hash_value")
 
 
 def hash_quality_report(
@@ -59,7 +60,7 @@ def hash_quality_report(
     """
     histogram = hashing.bucket_histogram(read_lines(spark, keys_path, "key_text"), seed, m)
     out = output_folder(spark, out_dir, "hash-quality")
-    summary = hashing.quality(sinks.write_csv(histogram, f"{out}/frequencies"))
+    summary = hashing.quality(sinks.write_csv(histogram, f"{out}/frequencies", "hash_value"))
     sinks.write_summary(summary, f"{out}/summary")
     return summary
 

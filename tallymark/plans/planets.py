@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.operators import planets
+from tallymark.operators.layout import in_reading_order
 from tallymark.plans import inputs
 from tallymark.sources import sinks
 from tallymark.sources.scratch import output_folder, snapshot
@@ -34,7 +35,7 @@ def top_star_systems(
     """
     out = output_folder(spark, out_dir, "top-systems")
     top = snapshot(planets.top_systems(_totals_of_files(spark, lines_path, strict, out), k)).df
-    sinks.write_lines(top.coalesce(1).sortWithinPartitions("place").drop("place"), f"{out}/top")
+    sinks.write_lines(in_reading_order(top, "place").drop("place"), f"{out}/top")
     return top
 
 

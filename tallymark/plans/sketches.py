@@ -83,7 +83,8 @@ def hll_accuracy_grid(
     chosen = texts.where(F.col("dataset").isin(*datasets)) if datasets else texts
     vocabularies = words.vocabulary(chosen, "dataset")
     grid = hyperloglog.accuracy_grid(vocabularies, "word", seeds, sizes, "dataset")
-    return sinks.write_csv(grid, f"{output_folder(spark, out_dir, 'accuracy-grid')}/grid")
+    out = output_folder(spark, out_dir, "accuracy-grid")
+    return sinks.write_csv(grid, f"{out}/grid", "dataset", "seed", "m")
 
 
 def hll_seed_sweep(
@@ -100,7 +101,8 @@ def hll_seed_sweep(
     """
     vocabulary = words.vocabulary(inputs.texts(spark, data_dir))
     estimates = seed_sweep.sweep(vocabulary, "word", base_seed, seed_count, m)
-    return sinks.write_csv(estimates, f"{output_folder(spark, out_dir, 'seed-sweep')}/estimates")
+    out = output_folder(spark, out_dir, "seed-sweep")
+    return sinks.write_csv(estimates, f"{out}/estimates", "seed_index")
 
 
 def hll_estimate_histogram(
@@ -133,7 +135,7 @@ def hll_error_report(
     out = output_folder(spark, out_dir, "error-report")
     vocabulary = snapshot(words.vocabulary(inputs.texts(spark, data_dir)))
     swept = seed_sweep.sweep(vocabulary.df, "word", base_seed, seed_count, m)
-    estimates = sinks.write_csv(swept, f"{out}/estimates")
+    estimates = sinks.write_csv(swept, f"{out}/estimates", "seed_index")
     vocabulary.release()
 
     summary = seed_sweep.error_summary(estimates, vocabulary.count, m)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallymark.settings import is_local
 from tallymark.sources.folders import OwnFolder
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -43,7 +45,8 @@ def snapshot(df: DataFrame, replacing: Snapshot | None = None, **metrics: Column
         cleanup.callback(folder.remove)
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
-    df.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
+    observed = df.observe(observation, F.count("*").alias("_rows"), *named)
+    observed.write.options(**_NO_SUCCESS_FILE).parquet(folder.path)
     if replacing:
         replacing.release()
     measured = dict(observation.get)

@@ -3,8 +3,6 @@
 Those that return a DataFrame return the stored rows, so nothing is computed a second time.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as CSV files with a header."""
-    rows.write.csv(path, **CSV_DIALECT)
+def write_csv(rows: DataFrame, path: str, *order: str) -> DataFrame:
+    """Write ``rows`` as CSV files with a header, each file sorted by the columns ``order``."""
+    (rows.sortWithinPartitions(*order) if order else rows).write.csv(path, **CSV_DIALECT)
     return rows.sparkSession.read.csv(path, schema=rows.schema, **CSV_DIALECT)
 
 
@@ -62,27 +60,20 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def mark_rejected(rows: DataFrame, rejected: Column, evidence: Sequence[str]) -> DataFrame:
-    """Add the flag ``rejected``, and keep the ``evidence`` columns only where it is set."""
-    kept = {name: F.when(rejected, F.col(name)) for name in evidence}
-    return rows.withColumns({**kept, "rejected": rejected})
+def mark_rejected(rows: DataFrame, rejected: Column, evidence: str) -> DataFrame:
+    """Add the flag ``rejected``, and keep the column ``evidence`` only where it is set."""
+    return rows.withColumns({evidence: F.when(rejected, F.col(evidence)), "rejected": rejected})
 
 
-def set_aside(
-    rows: DataFrame,
-    rejected: Column,
-    path: str,
-    evidence: Sequence[str] = ("raw_line",),
-    strict: bool = False,
-) -> DataFrame:
-    """Sort parsed rows into ``path/rejected=false`` and ``path/rejected=true`` in one pass.
+def set_aside(lines: DataFrame, rejected: Column, path: str, strict: bool = False) -> DataFrame:
+    """Sort parsed lines into ``path/rejected=false`` and ``path/rejected=true`` in one pass.
 
-    Only rejected rows keep their ``evidence``, the raw input. In strict mode any of them raises
+    Only rejected lines keep their ``raw_line``. In strict mode any of them raises
     :class:`MalformedInputError`, after all have been written so that they can be fixed together.
     """
-    marked = mark_rejected(rows, rejected, evidence)
+    marked = mark_rejected(lines, rejected, "raw_line")
     marked.write.partitionBy("rejected").parquet(path)
-    stored = rows.sparkSession.read.schema(marked.schema).parquet(path)
+    stored = lines.sparkSession.read.schema(marked.schema).parquet(path)
     if strict and (example := stored.where("rejected").drop("rejected").first()):
         shown = {name: value for name, value in example.asDict().items() if value is not None}
         raise MalformedInputError(f"malformed input such as {shown}; see {path}/rejected=true")

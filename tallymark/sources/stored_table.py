@@ -31,14 +31,15 @@ class StoredTable:
     A load is written as a new part and takes effect when a small numbered version file names it,
     so a stop at any moment leaves the previous version whole. ``combine`` reduces the parts' rows
     to one per key. Parts are folded into one once the later ones far outweigh the first, so on
-    average a load costs about its own size rather than the table's.
+    average a load costs about its own size rather than the table's. Given a ``schema``, a table
+    that has had no load yet reads as empty.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None = None,
         combine: Combine | None = None,
     ) -> None:
         self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
@@ -62,8 +63,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = [self._spark.read.schema(self._schema).parquet(path) for path in self.folders]
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        parts = [reader.parquet(path) for path in self.folders]
         if not parts:
+            if self._schema is None:
+                raise FileNotFoundError(f"nothing is stored at {self._path}")
             return self._spark.createDataFrame([], self._schema)
         if len(parts) == 1:
             return parts[0]

@@ -26,6 +26,7 @@ TEXT_SUFFIX = ".txt"
 PIECE_BYTES = 8 * 2**20
 
 _TASK_BYTES = 128 * 2**20
+_OPEN_COST_BYTES = 32 * 2**10
 _BATCH_BYTES = 4 * 2**20
 _BATCH_ENTRIES = 10_000
 _LEVELS_PER_JOB = 4
@@ -70,7 +71,7 @@ def read_text_tree(
 
     step = piece_bytes or listing.metrics["size"] + 1
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
-    tasks = math.ceil(listing.metrics["size"] / _TASK_BYTES)
+    tasks = math.ceil((listing.metrics["size"] + listing.count * _OPEN_COST_BYTES) / _TASK_BYTES)
     texts = (
         files.withColumn("offset", F.explode(offsets))
         .repartition(max(tasks, parallelism(spark)), "file_path", "offset")

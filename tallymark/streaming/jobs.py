@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by the Parquet files of the input tables.
+"""The streaming jobs, fed by the files that arrive in an input table or a folder.
 
 Each call takes in, ``batch`` files at a time, those that are new since the last call with the same
 ``out_dir``. It then returns, unless ``every`` names an interval at which to look for more.
@@ -10,7 +10,7 @@ from tallymark.functions.murmur import Seed
 from tallymark.plans.sketches import REGISTERS, SEED
 from tallymark.sources.scratch import output_folder
 from tallymark.streaming import running
-from tallymark.streaming.arrivals import FILES_PER_BATCH, table_stream
+from tallymark.streaming.arrivals import FILES_PER_BATCH, table_stream, text_file_stream
 
 
 def stream_word_counts(
@@ -26,6 +26,18 @@ def stream_word_counts(
     return running.word_counts(files, out, every)
 
 
+def stream_folder_word_counts(
+    spark: SparkSession,
+    folder: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep running word counts of the raw text files that arrive under a folder."""
+    out = output_folder(spark, out_dir, "running-words")
+    return running.word_counts(text_file_stream(spark, folder, batch), out, every)
+
+
 def stream_hll_registers(
     spark: SparkSession,
     data_dir: str,

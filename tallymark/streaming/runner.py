@@ -31,6 +31,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._spark, self._out_dir = spark, out_dir
         self._writers: dict[str, DataStreamWriter] = {}
+        self._stored: dict[str, StoredTable] = {}
 
     def keep_current(
         self, name: str, aggregate: DataFrame, keys: Sequence[str], then: Listener | None = None
@@ -65,7 +66,9 @@ class StreamJob:
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Replace the stored table ``name`` with the batch result ``rows``, now."""
-        StoredTable(self._spark, self._path(name), rows.schema).replace(rows)
+        if name not in self._stored:
+            self._stored[name] = StoredTable(self._spark, self._path(name), rows.schema)
+        self._stored[name].replace(rows)
 
     def run(self, every: str | None = None) -> None:
         """Process all that has arrived and return, or with ``every`` go on at that interval.

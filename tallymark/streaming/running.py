@@ -90,7 +90,7 @@ def reading_ingest(raw: DataFrame, out_dir: str, every: str | None = None) -> Da
     """
     job = StreamJob(raw.sparkSession, out_dir)
     observations = readings.as_observations(readings.check_with_original(raw), "reason", "original")
-    marked = mark_rejected(observations, F.isnotnull("reason"), ["original"])
+    marked = mark_rejected(observations, F.isnotnull("reason"), "original")
     path = job.append("readings", marked, ["rejected"])
     job.run(every)
 

@@ -47,7 +47,7 @@ class Deliveries:
             pq.write_table(part, self._folder / f"{number}.parquet")
 
 
-def stored(spark, path, schema):
+def stored(spark, path, schema=None):
     return rows(StoredTable(spark, str(path), schema).read())
 
 
@@ -102,9 +102,9 @@ def test_daily_distinct_words_count_late_files(spark, medium_dir, tmp_path):
 
 def test_text_files_give_published_top_words_checksum_and_estimate(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.txt": "to be\nor", "x/b.txt": "not to", "c.md": "no"})
-    running.word_counts(arrivals.text_file_stream(spark, folder, 2), str(tmp_path))
-    assert stored(spark, tmp_path / "checksum", "checksum long") == [(11,)]
-    top = stored(spark, tmp_path / "top_words", "place int, word string, n long")
+    jobs.stream_folder_word_counts(spark, folder, batch=2, out_dir=str(tmp_path))
+    assert stored(spark, tmp_path / "checksum") == [(11,)]
+    top = stored(spark, tmp_path / "top_words")
     assert sorted(top) == [(1, "to", 2), (2, "be", 1), (3, "not", 1), (4, "or", 1)]
 
     running.hll_registers(arrivals.text_file_stream(spark, folder, 2), 0, 4096, str(tmp_path))
