@@ -51,6 +51,7 @@ def propagate(users: DataFrame, edges: DataFrame, rule: Rule) -> tuple[DataFrame
             while state.metrics["changed"]:
                 state = snapshot(_step(state, links, rule), replacing=state, **_progress(rule))
                 steps_left -= 1
+                # Once edges differ in length, ``is_final`` no longer holds.
                 mostly_done = 4 * state.metrics["done"] > 3 * state.count
                 if steps_left == 0 or (steps_left > 0 and mostly_done):
                     break
@@ -60,7 +61,7 @@ def propagate(users: DataFrame, edges: DataFrame, rule: Rule) -> tuple[DataFrame
         finished.append(state.df.where(_is_done(rule)))
         state = snapshot(state.df.where(~_is_done(rule)), **_progress(rule))
         in_play = snapshot(at_both_ends(edges, state.df.select("user_id"), state.count))
-        edges = in_play.df if steps_left else stack(in_play.df, *shortcuts(in_play))
+        edges = stack(in_play.df, *shortcuts(in_play)) if steps_left == 0 else in_play.df
 
 
 def shortcuts(edges: Snapshot) -> list[DataFrame]:
