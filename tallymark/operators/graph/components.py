@@ -13,14 +13,20 @@ _LOWEST_LONG = -(2**63)
 
 
 def connected(graph: Neighbours) -> DataFrame:
-    """Each user's ``component_id`` and ``component_size``, by randomised contraction.
+    """Each user's ``component_id`` and ``component_size``."""
+    levels = contract(graph.pairs, graph.pair_count)
+    return name_groups(follow_labels(graph.users, levels), "component")
+
+
+def contract(pairs: DataFrame, pair_count: int) -> list[Snapshot]:
+    """Shrink each component to one node, and return the levels of labels that lead there.
 
     In each step every node joins the neighbour, or itself, that is first in a pseudo-random order.
     The graph shrinks by a constant factor whatever its shape, so even a long chain needs only
     logarithmically many steps (Bögeholz, Brand and Todor, 2020).
     """
     levels: list[Snapshot] = []
-    pairs, pair_count, contracted = graph.pairs, graph.pair_count, None
+    contracted = None
     while pair_count:
         # Using each order twice lets a hub gather in two steps the leaves that outranked it.
         level = snapshot(_first_neighbours(pairs, order=len(levels) // 2))
@@ -29,7 +35,7 @@ def connected(graph: Neighbours) -> DataFrame:
         between = ends.toDF("src", "dst").where(F.col("src") != F.col("dst"))
         contracted = snapshot(unordered(between), replacing=contracted)
         pairs, pair_count = contracted.df, contracted.count
-    return name_groups(follow_labels(graph.users, levels), "component")
+    return levels
 
 
 def strongly_connected(graph: Graph) -> DataFrame:
