@@ -1,13 +1,17 @@
 """How tightly knit the graph is: triangles around each user, and the dense core."""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Neighbours, at_both_ends, both_ways
+from tallymark.operators.graph.regions import STEPS_BEFORE_REGIONS, Regions, link_offsets
 from tallymark.operators.layout import spread
 from tallymark.operators.skew import RepeatedJoin, lookup_join
 from tallymark.operators.stats import stack
-from tallymark.sources.scratch import snapshot
+from tallymark.sources.scratch import Snapshot, snapshot
 
 
 def triangles(graph: Neighbours) -> DataFrame:
@@ -53,19 +57,45 @@ def dense_core(graph: Neighbours, k: int = 10) -> DataFrame:
     """The k-core: the largest set of users who all have at least ``k`` ``core_neighbours``.
 
     Users below ``k`` are peeled off until none is left. Only those just removed notify their
-    neighbours, so over the whole run each pair carries at most two messages.
+    neighbours, so over the whole run each pair carries at most two messages. If the peeling drags
+    on, it goes as far as it can within each region before the regions notify each other.
     """
-    degree = F.col("degree")
-    weak = F.count_if(degree < k)
+    is_weak = F.col("degree") < k
+    weak = F.count_if(is_weak)
+
+    def peeled(members: Snapshot, neighbours: RepeatedJoin) -> Snapshot:
+        leaving = members.df.where(is_weak).select(F.col("user_id").alias("src"))
+        losses = neighbours.join(leaving, members.metrics["weak"]).toDF("lost", "user_id")
+        staying = (
+            stack(members.df.where(~is_weak), losses)
+            .groupBy("user_id")
+            .agg((F.max("degree") - F.count("lost")).alias("degree"))
+        )
+        return snapshot(staying.dropna(), replacing=members, weak=weak)
+
     members = snapshot(graph.users, weak=weak)
     with RepeatedJoin(both_ways(graph.pairs).drop("forward"), "src") as neighbours:
-        while members.metrics["weak"]:
-            leaving = members.df.where(degree < k).select(F.col("user_id").alias("src"))
-            losses = neighbours.join(leaving, members.metrics["weak"]).toDF("lost", "user_id")
-            staying = (
-                stack(members.df.where(degree >= k), losses)
-                .groupBy("user_id")
-                .agg((F.max(degree) - F.count("lost")).alias("degree"))
-            )
-            members = snapshot(staying.where(degree.isNotNull()), replacing=members, weak=weak)
+        for _ in range(STEPS_BEFORE_REGIONS):
+            if members.metrics["weak"]:
+                members = peeled(members, neighbours)
+    if members.metrics["weak"]:
+        left = snapshot(at_both_ends(graph.pairs, members.df.select("user_id"), members.count))
+        regions = Regions.of(both_ways(left.df).drop("forward"))
+        with RepeatedJoin(regions.outer, "src") as neighbours:
+            while members.metrics["weak"]:
+                settled = regions.settle(members.df, is_weak, partial(_peel_region, k))
+                members = peeled(snapshot(settled, replacing=members, weak=weak), neighbours)
     return members.df.withColumnRenamed("degree", "core_neighbours")
+
+
+def _peel_region(k: int, users: pa.Table, links: pa.Table) -> pa.Table:
+    """Lower the degrees by all the users of the region that are, or so come to be, below ``k``."""
+    degrees, targets = users["degree"].to_pylist(), links["dst"].to_numpy()
+    firsts = link_offsets(links, len(users))
+    leaving = [user for user, degree in enumerate(degrees) if degree < k]
+    for user in leaving:
+        for other in targets[firsts[user] : firsts[user + 1]].tolist():
+            degrees[other] -= 1
+            if degrees[other] == k - 1:
+                leaving.append(other)
+    return pa.table([users["user_id"], degrees], schema=users.schema)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.contraction import contract
 from tallymark.operators.graph.groups import follow_labels, name_groups
-from tallymark.operators.graph.model import Graph, Neighbours, at_both_ends, both_ways, unordered
-from tallymark.operators.graph.propagation import Rule, propagate, with_unit_length
+from tallymark.operators.graph.model import Graph, Neighbours, at_both_ends, both_ways
+from tallymark.operators.graph.propagation import Rule, propagate
 from tallymark.operators.stats import stack
-from tallymark.sources.scratch import Snapshot, snapshot
+from tallymark.sources.scratch import snapshot
 
 _LOWEST_LONG = -(2**63)
 
@@ -18,26 +19,6 @@ def connected(graph: Neighbours) -> DataFrame:
     return name_groups(follow_labels(graph.users, levels), "component")
 
 
-def contract(pairs: DataFrame, pair_count: int) -> list[Snapshot]:
-    """Shrink each component to one node, and return the levels of labels that lead there.
-
-    In each step every node joins the neighbour, or itself, that is first in a pseudo-random order.
-    The graph shrinks by a constant factor whatever its shape, so even a long chain needs only
-    logarithmically many steps (Bögeholz, Brand and Todor, 2020).
-    """
-    levels: list[Snapshot] = []
-    contracted = None
-    while pair_count:
-        # Using each order twice lets a hub gather in two steps the leaves that outranked it.
-        level = snapshot(_first_neighbours(pairs, order=len(levels) // 2))
-        levels.append(level)
-        ends = at_both_ends(pairs, level.df, level.count).select("src_label", "dst_label")
-        between = ends.toDF("src", "dst").where(F.col("src") != F.col("dst"))
-        contracted = snapshot(unordered(between), replacing=contracted)
-        pairs, pair_count = contracted.df, contracted.count
-    return levels
-
-
 def strongly_connected(graph: Graph) -> DataFrame:
     """Each user's ``component_id`` and ``component_size`` when paths must follow the edges.
 
@@ -46,9 +27,10 @@ def strongly_connected(graph: Graph) -> DataFrame:
     edge whose ends learned different numbers lies on no cycle and is dropped for the next pass.
     """
     ancestor, descendant, forward = F.col("ancestor"), F.col("descendant"), F.col("forward")
+    costs = {"ancestor_cost": F.when(forward, 0), "descendant_cost": F.when(~forward, 0)}
     both_directions = Rule(
-        links=both_ways,
-        offers={"ancestor": F.when(forward, ancestor), "descendant": F.when(~forward, descendant)},
+        values=("ancestor", "descendant"),
+        links=lambda edges: both_ways(edges).withColumns(costs).drop("forward"),
         is_final=(ancestor == _LOWEST_LONG) & (descendant == _LOWEST_LONG),
     )
     alike = F.array("src_ancestor", "src_descendant") == F.array("dst_ancestor", "dst_descendant")
@@ -57,10 +39,11 @@ def strongly_connected(graph: Graph) -> DataFrame:
 
     # A label is a pass and a number drawn in it; a user that no pass labels stands alone.
     labels = [graph.users.select("user_id", F.array(F.lit(0), "user_id").alias("label"))]
-    edges, edge_count = with_unit_length(graph.edges), graph.edge_count
+    edges, edge_count, is_deep = graph.edges, graph.edge_count, False
     while edge_count:
         number = len(labels)
-        lowest, edges = propagate(_draw_numbers(edges, number, pivot), edges, both_directions)
+        drawn = _draw_numbers(edges, number, pivot)
+        lowest, edges, is_deep = propagate(drawn, edges, both_directions, is_deep)
         complete = lowest.where(ancestor == descendant)
         labels.append(complete.select("user_id", F.array(F.lit(number), ancestor).alias("label")))
 
@@ -72,14 +55,6 @@ def strongly_connected(graph: Graph) -> DataFrame:
     return name_groups(latest, "component")
 
 
-def _first_neighbours(pairs: DataFrame, order: int) -> DataFrame:
-    """Label each node by the first of itself and its neighbours in the order of that number."""
-    first = F.min_by("dst", F.xxhash64(F.lit(order), "dst"))
-    leads = F.xxhash64(F.lit(order), "src") < F.xxhash64(F.lit(order), first)
-    label = F.when(leads, F.col("src")).otherwise(first)
-    return both_ways(pairs).groupBy("src").agg(label).toDF("user_id", "label")
-
-
 def _draw_numbers(edges: DataFrame, salt: int, pivot: int) -> DataFrame:
     """The users with edges both in and out, each its own lowest ``ancestor`` and ``descendant``.
 

@@ -1,123 +1,114 @@
 """Passing values along edges until every user holds the lowest that can reach it."""
 
-from collections.abc import Callable, Mapping
+import heapq
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import at_both_ends
-from tallymark.operators.skew import RepeatedJoin, lookup_join
+from tallymark.operators.graph.regions import STEPS_BEFORE_REGIONS, Regions, link_offsets
+from tallymark.operators.skew import RepeatedJoin
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import Snapshot, snapshot
 
-# Social graphs are crossed in fewer steps than this; what is left by then is long and thin.
-STEPS_BEFORE_SHORTCUTS = 14
-
 
 @dataclass(frozen=True)
 class Rule:
-    """What is passed on.
+    """How the columns ``values`` are passed on.
 
-    ``links`` turns edges into the links from sender ``src`` to receiver ``dst``. ``offers`` gives,
-    for each value column, what a link offers, from its own columns and the sender's values.
+    ``links`` turns edges into the links from sender ``src`` to receiver ``dst``. For each value, a
+    link's column ``<value>_cost`` is what it adds, or null if it does not carry that value.
     ``is_final`` marks users whose values cannot be lowered by a path of more edges.
     """
 
+    values: Sequence[str]
     links: Callable[[DataFrame], DataFrame]
-    offers: Mapping[str, Column]
     is_final: Column
 
 
-def with_unit_length(edges: DataFrame) -> DataFrame:
-    """``edges`` as :func:`propagate` takes them."""
-    return edges.withColumn("length", F.lit(1).cast("long"))
+class Outcome(NamedTuple):
+    """The settled ``users``, the ``edges`` still in play, and whether plain steps fell short."""
+
+    users: DataFrame
+    edges: DataFrame
+    is_deep: bool
 
 
-def propagate(users: DataFrame, edges: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
-    """The settled values of ``users``, and the edges that were still in play at the end.
+def propagate(users: DataFrame, edges: DataFrame, rule: Rule, is_deep: bool = False) -> Outcome:
+    """Settle the values of ``users`` along ``edges``.
 
-    ``edges`` has ``src``, ``dst`` and ``length``. Only users whose values just fell send anything.
-    Whenever most users are final they are put aside with their edges, so the tail of the work
-    touches few rows; and if that tail drags on, :func:`shortcuts` are added to its edges.
+    Only users whose values just fell send anything. Whenever most users are final they are put
+    aside with their edges, so the tail of the work touches few rows. If that tail drags on, or the
+    graph ``is_deep`` to begin with, it is settled region by region.
     """
-    holds_a_value = reduce(or_, map(F.isnotnull, rule.offers))
+    holds_a_value = reduce(or_, map(F.isnotnull, rule.values))
     state = snapshot(users.withColumn("changed", holds_a_value), **_progress(rule))
-    finished, steps_left = [], STEPS_BEFORE_SHORTCUTS
-    while True:
+    finished, steps_left = [], 0 if is_deep else STEPS_BEFORE_REGIONS
+    while steps_left and state.metrics["changed"]:
         with RepeatedJoin(rule.links(edges), "src") as links:
-            while state.metrics["changed"]:
+            while steps_left and state.metrics["changed"] and not _is_mostly_done(state):
                 state = snapshot(_step(state, links, rule), replacing=state, **_progress(rule))
                 steps_left -= 1
-                # Once edges differ in length, ``is_final`` no longer holds.
-                mostly_done = 4 * state.metrics["done"] > 3 * state.count
-                if steps_left == 0 or (steps_left > 0 and mostly_done):
-                    break
-        if not state.metrics["changed"]:
-            return stack(state.df, *finished).drop("changed"), edges
-
-        finished.append(state.df.where(_is_done(rule)))
-        state = snapshot(state.df.where(~_is_done(rule)), **_progress(rule))
-        in_play = snapshot(at_both_ends(edges, state.df.select("user_id"), state.count))
-        edges = stack(in_play.df, *shortcuts(in_play)) if steps_left == 0 else in_play.df
-
-
-def shortcuts(edges: Snapshot) -> list[DataFrame]:
-    """Edges that span 2, 4, 8 and more steps wherever the way on is forced.
-
-    By such pointer doubling, a chain or ring of n edges can be crossed in log(n) steps.
-    """
-    spans, levels = snapshot(_forced_steps(edges)), []
-    for _ in range(spans.count.bit_length()):
-        further = spans.df.toDF("reaches", "then_reaches", "then_length")
-        spans = snapshot(
-            lookup_join(spans.df, further, "reaches", spans.count, payload_bytes=64 * spans.count)
-            .select("edge", "then_reaches", F.col("length") + F.col("then_length"))
-            .toDF("edge", "reaches", "length")
-        )
-        if not spans.count:
-            break
-        ends = F.col("edge")[0].alias("src"), F.col("reaches")[0].alias("dst")
-        levels.append(spans.df.select(*ends, "length").where(F.col("src") != F.col("dst")))
-    return levels
-
-
-def _forced_steps(edges: Snapshot) -> DataFrame:
-    """Each ``edge`` of a chain, the edge that it ``reaches`` next, and the ``length`` between.
-
-    That is where, turning back aside, exactly one edge leaves its end.
-    """
-    narrow = edges.df.groupBy("src").count().where(F.col("count") <= 2).select("src")
-    thin = snapshot(lookup_join(edges.df, narrow, "src", edges.count, "semi"))
-    onward = thin.df.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
-    return (
-        lookup_join(thin.df, onward, "dst", thin.count)
-        .where(F.col("next") != F.col("src"))
-        .groupBy(F.array("src", "dst").alias("edge"))
-        .agg(
-            F.min(F.array("dst", "next")).alias("reaches"),
-            F.min("length").alias("length"),
-            F.count("*").alias("ways"),
-        )
-        .where(F.col("ways") == 1)
-        .drop("ways")
-    )
+        if state.metrics["changed"] and state.metrics["done"]:
+            finished.append(state.df.where(_is_done(rule)))
+            state = snapshot(state.df.where(~_is_done(rule)), **_progress(rule))
+            edges = snapshot(at_both_ends(edges, state.df.select("user_id"), state.count)).df
+
+    if is_deep := bool(state.metrics["changed"]):
+        state = _settle_by_regions(state, Regions.of(rule.links(edges)), rule)
+    return Outcome(stack(state.df, *finished).drop("changed"), edges, is_deep)
+
+
+def _settle_by_regions(state: Snapshot, regions: Regions, rule: Rule) -> Snapshot:
+    with RepeatedJoin(regions.outer, "src") as links:
+        while state.metrics["changed"]:
+            settled = regions.settle(state.df, F.col("changed"), partial(_lowest, rule.values))
+            state = snapshot(settled, replacing=state, **_progress(rule))
+            state = snapshot(_step(state, links, rule), replacing=state, **_progress(rule))
+    return state
+
+
+def _lowest(names: Sequence[str], users: pa.Table, links: pa.Table) -> pa.Table:
+    """Dijkstra's algorithm within one region, from the users whose values have just changed."""
+    state, targets = users.to_pydict(), links["dst"].to_pylist()
+    firsts = link_offsets(links, len(users))
+    senders = [user for user, changed in enumerate(state["changed"]) if changed]
+    for name in names:
+        values, costs = state[name], links[f"{name}_cost"].to_pylist()
+        queue = sorted((values[user], user) for user in senders if values[user] is not None)
+        while queue:
+            value, user = heapq.heappop(queue)
+            if value > values[user]:
+                continue
+            for link in range(firsts[user], firsts[user + 1]):
+                target, cost = targets[link], costs[link]
+                held = math.inf if values[target] is None else values[target]
+                if cost is not None and value + cost < held:
+                    values[target], state["changed"][target] = value + cost, True
+                    heapq.heappush(queue, (value + cost, target))
+    return pa.table(state, users.schema)
 
 
 def _step(state: Snapshot, links: RepeatedJoin, rule: Rule) -> DataFrame:
-    news = state.df.where("changed").select(F.col("user_id").alias("src"), *rule.offers)
+    news = state.df.where("changed").select(F.col("user_id").alias("src"), *rule.values)
     offers = links.join(news, state.metrics["changed"]).select(
-        F.col("dst").alias("user_id"), *(offer.alias(name) for name, offer in rule.offers.items())
+        F.col("dst").alias("user_id"),
+        *((F.col(name) + F.col(f"{name}_cost")).alias(name) for name in rule.values),
     )
     is_held = F.isnotnull("changed")
-    fell = (~F.min(name).eqNullSafe(F.min(F.when(is_held, F.col(name)))) for name in rule.offers)
+    fell = (~F.min(name).eqNullSafe(F.min(F.when(is_held, F.col(name)))) for name in rule.values)
     return (
         stack(state.df, offers)
         .groupBy("user_id")
         .agg(
-            *(F.min(name).alias(name) for name in rule.offers),
+            *(F.min(name).alias(name) for name in rule.values),
             F.when(F.bool_or(is_held), reduce(or_, fell)).alias("changed"),
         )
         .where(is_held)
@@ -128,5 +119,9 @@ def _is_done(rule: Rule) -> Column:
     return rule.is_final & ~F.col("changed")
 
 
+def _is_mostly_done(state: Snapshot) -> bool:
+    return 4 * state.metrics["done"] > 3 * state.count
+
+
 def _progress(rule: Rule) -> dict[str, Column]:
     return {"changed": F.count_if("changed"), "done": F.count_if(_is_done(rule))}

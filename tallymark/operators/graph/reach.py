@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Graph
-from tallymark.operators.graph.propagation import Rule, propagate, with_unit_length
+from tallymark.operators.graph.propagation import Rule, propagate
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import snapshot
 
@@ -22,13 +22,12 @@ def hop_distances(graph: Graph, origin: int | None) -> DataFrame:
     """Each user's ``hops``: the fewest follows on a path to ``origin``, null if there is none."""
     hops = F.col("hops")
     to_followers = Rule(
-        links=lambda edges: edges.select("dst", "src", "length").toDF("src", "dst", "length"),
-        offers={"hops": hops + F.col("length")},
+        values=("hops",),
+        links=lambda edges: edges.select("dst", "src", F.lit(1)).toDF("src", "dst", "hops_cost"),
         is_final=hops.isNotNull(),
     )
     start = graph.users.select("user_id", F.when(F.col("user_id") == origin, 0).alias("hops"))
-    reached, _ = propagate(start, with_unit_length(graph.edges), to_followers)
-    return reached.withColumn("hops", hops.cast("int"))
+    return propagate(start, graph.edges, to_followers).users
 
 
 def approximate_reach(graph: Graph, steps: int = 3) -> DataFrame:

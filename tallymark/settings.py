@@ -40,3 +40,6 @@ HUB_PATHS = Setting("spark.tallymark.hubPaths", 10_000_000)
 
 # The number of two-step paths that are counted together in one task's memory.
 BUCKET_PATHS = Setting("spark.tallymark.bucketPaths", 250_000)
+
+# The number of links of a graph that one task follows on its own between two shuffles.
+REGION_LINKS = Setting("spark.tallymark.regionLinks", 2_000_000)
