@@ -1,13 +1,20 @@
 """Counting two-step paths through hubs without walking them.
 
 A *hub* both has many followers and follows many users, so it lies on the product of the two. But
-all users who follow the same hubs get the same counts from them. Each such set of hubs, written as
-a bit mask, is therefore ranked once, and a user takes only the head of its set's ranking.
+all users who follow the same hubs get the same counts from them, and all candidates whom the same
+hubs follow are counted alike. Both sets are written as bit masks. Each mask of followed hubs is
+compared in a task with the *classes* of candidates, and only the head of its ranking becomes rows.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,77 +23,149 @@ from tallymark.operators.layout import explode_range
 from tallymark.operators.ranking import running_totals
 from tallymark.operators.skew import lookup_join
 from tallymark.operators.stats import stack
-from tallymark.settings import HUB_PATHS
+from tallymark.settings import HUB_PATHS, parallelism
 from tallymark.sources.scratch import snapshot
 
-# The bits of a mask. Paths through any lesser hubs are walked like all others.
-_MAX_HUBS = 63
+# How good each candidate of a frame with ``via_count``, ``in_degree`` and ``marks`` is, or NaN to
+# leave it out. More go-betweens and marks must never make a candidate worse, and adding as many
+# go-betweens to two candidates must not change their order.
+Merit = Callable[[pd.DataFrame], pd.Series]
+
+_WORD_BITS = 63
+# Bounds the masks that travel with each id. Paths through any lesser hubs are walked like others.
+_MAX_HUBS = 16 * _WORD_BITS
+# The masks and the candidates that one task compares.
+_TASK_MASKS, _TASK_CANDIDATES = 20_000, 2_000_000
 
 
 @dataclass(frozen=True)
 class Hubs:
-    """The hubs' ``ids``, and the graph's ``users`` with two masks of hubs added.
+    """The hubs' ``ids``, and the graph's ``users`` with two masks of hubs added, word by word.
 
-    ``hubs_followed`` are those that the user follows, and ``hubs_following`` those that follow it.
-    The hubs between a user and a candidate are the bits that the two masks share.
+    The columns ``followed`` hold the hubs that the user follows, and ``following`` those that
+    follow it. The hubs between a user and a candidate are the bits that the two masks share.
     """
 
     ids: list[int]
     users: DataFrame
+    followed: list[str]
+    following: list[str]
 
     @classmethod
     def of(cls, graph: Graph) -> "Hubs":
         paths = F.greatest("in_degree", F.lit(1.0)) * F.col("out_degree")
         busy = graph.users.where(paths > HUB_PATHS.get(graph.users.sparkSession))
         ids = [row["user_id"] for row in busy.orderBy(paths.desc(), "user_id").take(_MAX_HUBS)]
-        masks = {"hubs_followed": ("src", "dst"), "hubs_following": ("dst", "src")}
         if not ids:
-            return cls(ids, graph.users.withColumns(dict.fromkeys(masks, F.lit(0).cast("long"))))
+            return cls(ids, graph.users, [], [])
 
+        words = range(math.ceil(len(ids) / _WORD_BITS))
+        followed = [f"followed{word}" for word in words]
+        following = [f"following{word}" for word in words]
         bits = (
-            graph.edges.where(F.col(hub).isin(ids))
-            .select(user, _bit(ids, hub))
-            .toDF("user_id", name)
-            for name, (user, hub) in masks.items()
+            _bits(graph.edges, ids, "src", "dst", followed),
+            _bits(graph.edges, ids, "dst", "src", following),
         )
         users = stack(graph.users, *bits).groupBy("user_id").agg(
             *(F.max(name).alias(name) for name in ("out_degree", "in_degree")),
-            *(F.zeroifnull(F.bit_or(name)).alias(name) for name in masks),
+            *(F.zeroifnull(F.bit_or(name)).alias(name) for name in followed + following),
         )
-        return cls(ids, snapshot(users).df)
+        return cls(ids, snapshot(users).df, followed, following)
 
-    def shortlists(
-        self, edges: DataFrame, k: int, scored: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def shortlists(self, excluded: DataFrame, k: int, merit: Merit) -> DataFrame:
         """The pairs that could make a user's top ``k`` on the strength of its hubs alone.
 
-        ``edges`` has ``src``, ``dst`` and any columns that describe ``dst``; the result has those
-        and ``hubs_followed``. ``scored`` adds a ``merit`` to candidates that have a ``via_count``.
+        ``excluded`` has the ``count`` of candidates that each ``user_id`` cannot take. The result
+        has ``src`` with the hubs it follows, and ``dst`` with its ``in_degree`` and the hubs
+        following it.
         """
-        fans = self.users.where(F.col("hubs_followed") != 0)
-        members = snapshot(
-            fans.select("hubs_followed")
-            .distinct()
-            .withColumn("src", F.explode(F.lit(self.ids).cast("array<long>")))
-            .where(F.col("hubs_followed").bitwiseAND(_bit(self.ids, "src")) != 0)
-        )
-        candidate = edges.drop("src").columns
-        counts = (
-            lookup_join(edges.where(F.col("src").isin(self.ids)), members.df, "src", members.count)
-            .groupBy("hubs_followed", *candidate)
-            .agg(F.count("*").alias("via_count"))
+        # At worst a ranking starts with the user itself and everyone that it cannot take.
+        need = (F.col("count") + 1 + k).alias("need")
+        fans = self.users.where(_has_any(self.followed)).join(excluded, "user_id")
+        fans = fans.select(F.col("user_id").alias("src"), *self.followed, need)
+        masks = snapshot(fans.groupBy(*self.followed).agg(F.max("need").alias("need")))
+        candidates = self.users.where(_has_any(self.following)).select(
+            F.col("user_id").alias("dst"), "in_degree", *self.following
         )
-        order = [F.desc("merit"), "dst"]
-        ranked = running_totals(scored(counts), order, ["hubs_followed"], place=F.lit(1))
-        slot = F.struct("hubs_followed", "place").alias("slot")
-        rankings = snapshot(ranked.select(slot, *candidate))
-
-        # At worst a ranking starts with the user itself and everyone that it already follows.
-        wanted = explode_range(fans, "place", F.lit(1), F.col("out_degree") + 1 + k)
-        requests = wanted.select(F.col("user_id").alias("src"), "hubs_followed", slot)
-        return lookup_join(requests, rankings.df, "slot", rankings.count).drop("slot")
-
 
-def _bit(ids: list[int], hub: str) -> Column:
-    bits = F.lit([1 << position for position in range(len(ids))]).cast("array<long>")
-    return F.map_from_arrays(F.lit(ids).cast("array<long>"), bits)[F.col(hub)]
+        # Every group of masks meets every group of candidates.
+        rows = max(masks.count // _TASK_MASKS + 1, min(masks.count, parallelism(fans.sparkSession)))
+        columns = candidates.count() // _TASK_CANDIDATES + 1
+        mask_side = _dealt(masks.df, "row", rows, "column", columns)
+        candidate_side = _dealt(candidates, "column", columns, "row", rows)
+        fields = ", ".join(f"{name} long" for name in (*masks.df.columns, *candidates.columns))
+        best = partial(_heads, self.followed, self.following, merit)
+        heads = mask_side.groupBy("row", "column").cogroup(candidate_side.groupBy("row", "column"))
+        heads = snapshot(heads.applyInArrow(lambda a, b: best(a, b), f"{fields}, merit double")).df
+
+        ranked = running_totals(heads, [F.desc("merit"), "dst"], self.followed, place=F.lit(1))
+        slot = F.struct(*self.followed, "place").alias("slot")
+        rankings = snapshot(ranked.where("place <= need").select(slot, *candidates.columns))
+        wanted = explode_range(fans, "place", F.lit(1), F.col("need"))
+        requests = wanted.select("src", *self.followed, slot)
+        size = 8 * (len(self.followed) + 2) * rankings.count
+        found = lookup_join(requests, rankings.df, "slot", rankings.count, payload_bytes=size)
+        return found.drop("slot")
+
+
+def _bits(edges: DataFrame, ids: list[int], user: str, hub: str, words: list[str]) -> DataFrame:
+    """For each edge with a hub at the end ``hub``, the other end and the hub's bit."""
+    numbers = F.map_from_arrays(F.lit(ids).cast("array<long>"), F.lit(list(range(len(ids)))))
+    numbered = edges.where(F.col(hub).isin(ids)).withColumn("number", numbers[F.col(hub)])
+    word, bit = f"number div {_WORD_BITS}", f"shiftleft(1L, number % {_WORD_BITS})"
+    bits = (f"if({word} = {place}, {bit}, 0) AS {name}" for place, name in enumerate(words))
+    return numbered.selectExpr(f"{user} AS user_id", *bits)
+
+
+def _has_any(words: list[str]) -> Column:
+    return reduce(or_, (F.col(name) != 0 for name in words))
+
+
+def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+    """Put each row in one of the groups ``own``, and copy it for each of the groups ``other``."""
+    grouped = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(own_count)))
+    return grouped.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+
+
+def _heads(
+    followed: list[str], following: list[str], merit: Merit, masks: pa.Table, candidates: pa.Table
+) -> pa.Table:
+    """For each mask, the best candidates that it may ``need``, with their ``merit``."""
+    masks = masks.select([*followed, "need"])
+    candidates = candidates.select(["dst", "in_degree", *following]).sort_by("dst")
+    classes, class_of = np.unique(_words(candidates, following), axis=0, return_inverse=True)
+    degrees, degree_of = np.unique(candidates["in_degree"].to_numpy(), return_inverse=True)
+    counts = np.arange(np.bitwise_count(classes).sum(axis=1, dtype=int).max(initial=1) + 1)
+    cells = pd.MultiIndex.from_product([counts, degrees], names=["via_count", "in_degree"])
+    merits = merit(cells.to_frame().assign(marks=0)).to_numpy(float)
+    merits = merits.reshape(len(counts), len(degrees))
+    ranks = np.unique(-merits, return_inverse=True)[1].reshape(merits.shape)
+
+    def first(members: np.ndarray, via: np.ndarray, count: int) -> np.ndarray:
+        """The places of the best ``count`` members that have a go-between."""
+        order = ranks[via, degree_of[members]] * len(candidates) + members
+        best = np.argpartition(order, count)[:count] if count < len(order) else np.argsort(order)
+        return best[via[best] > 0]
+
+    by_class = np.lexsort((ranks[1, degree_of], class_of))
+    sizes = np.bincount(class_of)
+    starts = np.cumsum(sizes) - sizes
+    found = [np.zeros((3, 0), int)]
+    for number, (mask, need) in enumerate(zip(_words(masks, followed), masks["need"].to_numpy())):
+        via = np.bitwise_count(classes & mask).sum(axis=1, dtype=int)
+        # Only the classes with the best leaders can have a member among the best.
+        leading = first(by_class[starts], via, need)
+        taken = np.minimum(sizes[leading], need)
+        skipped = np.repeat(starts[leading] - np.cumsum(taken) + taken, taken)
+        members = by_class[skipped + np.arange(len(skipped))]
+        members = members[first(members, via[class_of[members]], need)]
+        found.append(np.stack([np.full(len(members), number), members, via[class_of[members]]]))
+
+    mask, member, via = np.concatenate(found, axis=1)
+    columns = [*masks.take(mask).columns, *candidates.take(member).columns]
+    names = [*masks.column_names, *candidates.column_names, "merit"]
+    return pa.table([*columns, merits[via, degree_of[member]]], names)
+
+
+def _words(table: pa.Table, names: list[str]) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in names])

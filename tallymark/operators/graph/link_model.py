@@ -6,7 +6,6 @@ which it never sees, measure how well it does.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Graph
-from tallymark.operators.graph.suggestions import Evidence, Merit, by_go_betweens
+from tallymark.operators.graph.suggestions import EXCLUDED, best_candidates, by_go_betweens
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
@@ -25,18 +24,22 @@ from tallymark.sources.scratch import snapshot
 FOLDS = 10
 
 _FEATURES = ("go_betweens", "follows_back", "popularity")
-# A candidate's marks: it follows the user, or the user's follow of it is hidden for either purpose.
-_FOLLOWER, _LEARNED, _TESTED = 1, 2, 4
+# A candidate's marks: it follows the user, or the user's follow of it is hidden, to be found again.
+_FOLLOWER, _HIDDEN = 1, 2
 
 
 @dataclass(frozen=True)
 class LinkModel:
-    """The log-odds of a follow, as an intercept and a non-negative weight per feature."""
+    """The log-odds of a follow, as an intercept and a non-negative weight per feature.
+
+    Unless it ``is_fitted``, the weights are a plain guess for graphs too small to learn from.
+    """
 
     intercept: float = 0.0
     go_betweens: float = 1.0
     follows_back: float = 1.0
     popularity: float = 0.0
+    is_fitted: bool = False
 
     def log_odds(self, candidates: pd.DataFrame) -> pd.Series:
         """The model as a merit, for the candidates that have a go-between or follow the user."""
@@ -45,21 +48,27 @@ class LinkModel:
         return total.where(features["go_betweens"] + features["follows_back"] > 0)
 
 
-def train(graph: Graph, k: int = 5) -> tuple[LinkModel, DataFrame]:
-    """The fitted model, and its held-out ``recall`` at ``k`` beside that of plain suggestions."""
+def train(graph: Graph, k: int = 5, examples_per_user: int = 100) -> tuple[LinkModel, DataFrame]:
+    """The fitted model, and its held-out ``recall`` at ``k`` beside that of plain suggestions.
+
+    It learns from each user's ``examples_per_user`` best candidates by the unfitted weights. Those
+    are found exactly, so no size setting changes the model.
+    """
     fold = F.pmod(F.xxhash64("src", "dst"), F.lit(FOLDS))
     visible = Graph.of_pairs(graph.edges.where(fold > 1).withColumn("times", F.lit(1)))
-    purpose = F.when(fold == 0, _LEARNED).otherwise(_TESTED)
-    marked = stack(_followers(visible), graph.edges.where(fold <= 1).withColumn("marks", purpose))
+    learned, tested = (graph.edges.where(fold == number) for number in (0, 1))
+
+    def marked(*pairs: tuple[DataFrame, int]) -> DataFrame:
+        parts = (edges.withColumn("marks", F.lit(mark)) for edges, mark in pairs)
+        return stack(_followers(visible), *parts)
 
-    untrained = LinkModel().log_odds
-    evidence = Evidence.gather(visible, k, untrained, marked)
-    model = _fit(evidence.candidates(untrained))
+    for_learning = marked((learned, _HIDDEN))
+    model = _fit(best_candidates(visible, examples_per_user, LinkModel().log_odds, for_learning))
 
-    held_out = F.lit(graph.edges.where(fold == 1).count()).cast("long")
-    found = F.count_if(_has_mark(_TESTED))
+    for_testing = marked((learned, EXCLUDED), (tested, _HIDDEN))
+    held_out, found = F.lit(tested.count()).cast("long"), F.count_if(_has_mark(_HIDDEN))
     results = (
-        evidence.best(k, partial(_without_learned, merit)).agg(
+        best_candidates(visible, k, merit, for_testing).agg(
             F.lit(name).alias("ranking"),
             held_out.alias("held_out"),
             found.alias("found"),
@@ -72,7 +81,7 @@ def train(graph: Graph, k: int = 5) -> tuple[LinkModel, DataFrame]:
 
 def recommend(graph: Graph, model: LinkModel, k: int = 5) -> DataFrame:
     """Each user's ``k`` likeliest next follows, with a ``score`` from 0 to 1 and its evidence."""
-    top = Evidence.gather(graph, k, model.log_odds, _followers(graph)).best(k, model.log_odds)
+    top = best_candidates(graph, k, model.log_odds, _followers(graph))
     return top.select(
         "user_id",
         "place",
@@ -99,16 +108,12 @@ def _features(candidates: pd.DataFrame) -> dict[str, pd.Series]:
     }
 
 
-def _without_learned(merit: Merit, candidates: pd.DataFrame) -> pd.Series:
-    return merit(candidates).where(candidates["marks"] & _LEARNED == 0)
-
-
 def _fit(candidates: DataFrame) -> LinkModel:
     """Fit on the distinct examples, weighted by their number, if both outcomes occur."""
     cells = candidates.groupBy("via_count", "in_degree", "marks").count()
     schema = cells.withColumns(dict.fromkeys(_FEATURES, F.lit(0.0))).schema
     featured = cells.mapInPandas(lambda frames: (f.assign(**_features(f)) for f in frames), schema)
-    labelled = featured.withColumn("label", _has_mark(_LEARNED).cast("double"))
+    labelled = featured.withColumn("label", _has_mark(_HIDDEN).cast("double"))
     examples = snapshot(labelled, mixed=F.min("label") < F.max("label"))
     if not examples.metrics["mixed"]:
         return LinkModel()
@@ -119,4 +124,4 @@ def _fit(candidates: DataFrame) -> LinkModel:
     )
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     fitted = regression.fit(vectors.transform(examples.df))
-    return LinkModel(fitted.intercept, *fitted.coefficients.toArray().tolist())
+    return LinkModel(fitted.intercept, *fitted.coefficients.toArray().tolist(), is_fitted=True)

@@ -7,10 +7,7 @@ overfill a bucket is divided by candidate, and :mod:`~tallymark.operators.graph.
 for the lists that are too costly to send. The result is exact.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -19,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.graph.hubs import Hubs
+from tallymark.operators.graph.hubs import Hubs, Merit
 from tallymark.operators.graph.model import Graph, at_both_ends
 from tallymark.operators.ranking import top_k
 from tallymark.operators.skew import lookup_join
@@ -27,14 +24,11 @@ from tallymark.operators.stats import stack
 from tallymark.settings import BUCKET_PATHS, parallelism
 from tallymark.sources.scratch import snapshot
 
-# How good each candidate of a frame with ``via_count``, ``in_degree`` and ``marks`` is, or NaN to
-# leave it out. More go-betweens must never make a candidate worse.
-Merit = Callable[[pd.DataFrame], pd.Series]
+# The mark of a pair that must not be suggested, such as one that is followed already.
+EXCLUDED = 1 << 29
 
-# What travels with every id in a list, as parallel arrays.
-_TRAITS = ("dst", "in_degree", "hubs_following")
-_LIST_LENGTH = 1000
 _FOLLOWED = 1 << 30
+_LIST_LENGTH = 1000
 _CANDIDATE = "src long, dst long, via_count long, in_degree long, marks long, merit double"
 
 
@@ -45,84 +39,76 @@ def by_go_betweens(candidates: pd.DataFrame) -> pd.Series:
 
 def suggest(graph: Graph, k: int = 5) -> DataFrame:
     """Each user's ``k`` candidates with the highest ``via_count``."""
-    top = Evidence.gather(graph, k, by_go_betweens).best(k, by_go_betweens)
+    top = best_candidates(graph, k, by_go_betweens)
     return top.select("user_id", "place", "suggested_id", "via_count")
 
 
-@dataclass(frozen=True)
-class Evidence:
-    """Lists of candidates, each addressed to a user ``src`` and assigned to a ``bucket``."""
-
-    lists: DataFrame
-
-    @classmethod
-    def gather(cls, graph: Graph, k: int, merit: Merit, marked: DataFrame | None = None) -> Self:
-        """Collect all that is needed to find each user's best ``k`` by ``merit``.
-
-        The pairs in ``marked`` (``src``, ``dst`` and low bits in ``marks``) are candidates too.
-        """
-        hubs = Hubs.of(graph)
-        follows = graph.edges.withColumn("marks", F.lit(_FOLLOWED))
-        pairs = follows if marked is None else stack(follows, marked)
-        packed = snapshot(_packed(at_both_ends(pairs, hubs.users, graph.user_count), hubs))
-        follow_lists = packed.df.where(F.col("marks") == _FOLLOWED)
-
-        is_walked = ~F.col("via").isin(hubs.ids)
-        first_steps = follow_lists.select("src", "hubs_followed", F.explode("dst").alias("via"))
-        passed_on = lookup_join(
-            first_steps.where(is_walked),
-            follow_lists.select(F.col("src").alias("via"), *_TRAITS).where(is_walked),
-            "via",
-            packed.count,
-            payload_bytes=8 * len(_TRAITS) * graph.edge_count,
-        )
-
-        direct = packed.df
-        if hubs.ids:
-            edges = follow_lists.select("src", F.inline(F.arrays_zip(*_TRAITS)))
-            shortlisted = snapshot(hubs.shortlists(edges, k, partial(_scored, merit))).df
-            as_lists = {name: F.array(name) for name in _TRAITS} | {"load": F.lit(1)}
-            direct = stack(direct, shortlisted.withColumns(as_lists))
-
-        lists = stack(direct, passed_on).select(
-            "src",
-            "hubs_followed",
-            F.isnotnull("via").cast("long").alias("via_count"),
-            F.zeroifnull("marks").cast("long").alias("marks"),
-            *_TRAITS,
-        )
-        return cls(_dealt(lists, direct.groupBy("src").agg(F.sum("load").alias("load"))))
-
-    def candidates(self, merit: Merit) -> DataFrame:
-        """Every ``user_id`` and ``suggested_id`` that has a ``merit``, with what that rests on."""
-        return self._counted(merit, None)
-
-    def best(self, k: int, merit: Merit) -> DataFrame:
-        """Each user's ``k`` candidates of highest ``merit``; ties go to the smaller id."""
-        return top_k(self._counted(merit, k), k, [F.desc("merit"), "suggested_id"], ["user_id"])
-
-    def _counted(self, merit: Merit, k: int | None) -> DataFrame:
-        buckets = self.lists.groupBy("bucket")
-        counted = buckets.applyInArrow(lambda lists: _count_bucket(lists, merit, k), _CANDIDATE)
-        return counted.withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})
-
-
-def _packed(pairs: DataFrame, hubs: Hubs) -> DataFrame:
+def best_candidates(
+    graph: Graph, k: int, merit: Merit, marked: DataFrame | None = None
+) -> DataFrame:
+    """Each user's ``k`` candidates of highest ``merit``; ties go to the smaller id.
+
+    The pairs in ``marked`` (``src``, ``dst`` and low bits in ``marks``) are candidates too, unless
+    their mark is ``EXCLUDED``.
+    """
+    hubs = Hubs.of(graph)
+    # What travels with every id in a list, as parallel arrays.
+    traits = ["dst", "in_degree", *hubs.following]
+    follows = graph.edges.withColumn("marks", F.lit(_FOLLOWED))
+    pairs = follows if marked is None else stack(follows, marked)
+    packed = snapshot(_packed(at_both_ends(pairs, hubs.users, graph.user_count), hubs, traits))
+    follow_lists = packed.df.where(F.col("marks") == _FOLLOWED)
+
+    is_walked = ~F.col("via").isin(hubs.ids)
+    first_steps = follow_lists.select("src", *hubs.followed, F.explode("dst").alias("via"))
+    passed_on = lookup_join(
+        first_steps.where(is_walked),
+        follow_lists.select(F.col("src").alias("via"), *traits).where(is_walked),
+        "via",
+        packed.count,
+        payload_bytes=8 * len(traits) * graph.edge_count,
+    )
+
+    direct = packed.df
+    if hubs.ids:
+        barred = packed.df.where(F.col("marks") >= EXCLUDED).groupBy("src")
+        excluded = barred.agg(F.sum(F.size("dst"))).toDF("user_id", "count")
+        shortlisted = snapshot(hubs.shortlists(excluded, k, merit)).df
+        as_lists = {name: F.array(name) for name in traits} | {"load": F.lit(1)}
+        direct = stack(direct, shortlisted.withColumns(as_lists))
+
+    lists = stack(direct, passed_on).select(
+        "src",
+        *hubs.followed,
+        F.isnotnull("via").cast("long").alias("via_count"),
+        F.zeroifnull("marks").cast("long").alias("marks"),
+        *traits,
+    )
+    loads = direct.groupBy("src").agg(F.sum("load").alias("load"))
+    count = partial(_count_bucket, dict(zip(hubs.followed, hubs.following)), merit, k)
+    buckets = _dealt(lists, loads, traits).groupBy("bucket")
+    counted = buckets.applyInArrow(lambda bucket: count(bucket), _CANDIDATE)
+    named = counted.withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})
+    return top_k(named, k, [F.desc("merit"), "suggested_id"], ["user_id"])
+
+
+def _packed(pairs: DataFrame, hubs: Hubs, traits: list[str]) -> DataFrame:
     """Each user's pairs in lists of moderate length, with the ``load`` of ids that they bring."""
     pieces = F.floor((F.col("src_out_degree") + F.col("src_in_degree")) / _LIST_LENGTH) + 1
     piece = F.pmod(F.xxhash64("dst"), pieces).alias("piece")
     is_walked = (F.col("marks") == _FOLLOWED) & ~F.col("dst").isin(hubs.ids)
     load = F.sum(F.when(is_walked, F.col("dst_out_degree")).otherwise(0) + 1)
-    members = F.collect_list(F.struct(*_TRAITS))
+    members = F.collect_list(F.struct(*traits))
     return (
-        pairs.withColumnsRenamed({f"dst_{name}": name for name in _TRAITS})
-        .groupBy("src", F.col("src_hubs_followed").alias("hubs_followed"), "marks", piece)
-        .agg(*(members[name].alias(name) for name in _TRAITS), load.alias("load"))
+        pairs.withColumnsRenamed({f"dst_{name}": name for name in traits})
+        .withColumnsRenamed({f"src_{name}": name for name in hubs.followed})
+        .groupBy("src", *hubs.followed, "marks", piece)
+        .agg(*(members[name].alias(name) for name in traits), load.alias("load"))
         .drop("piece")
     )
 
 
-def _dealt(lists: DataFrame, loads: DataFrame) -> DataFrame:
+def _dealt(lists: DataFrame, loads: DataFrame, traits: list[str]) -> DataFrame:
     """Add the ``bucket``: by user, or by candidate for a user whose load exceeds a bucket's."""
     limit = BUCKET_PATHS.get(lists.sparkSession)
     is_heavy = F.col("load") > limit
@@ -137,7 +123,7 @@ def _dealt(lists: DataFrame, loads: DataFrame) -> DataFrame:
     positions = F.when(is_heavy, F.sequence(F.lit(1), F.size("dst")))
     cut = {
         name: F.when(is_heavy, F.slice(name, "position", 1)).otherwise(F.col(name))
-        for name in _TRAITS
+        for name in traits
     }
     by_candidate = F.pmod(F.xxhash64("dst"), buckets)
     return (
@@ -147,17 +133,14 @@ def _dealt(lists: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def _scored(merit: Merit, candidates: DataFrame) -> DataFrame:
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (frame.assign(merit=merit(frame.assign(marks=0))).dropna() for frame in frames)
-
-    return candidates.mapInPandas(score, candidates.withColumn("merit", F.lit(0.0)).schema)
-
+def _count_bucket(masks: dict[str, str], merit: Merit, k: int, lists: pa.Table) -> pa.Table:
+    """Count one bucket's candidates and keep each user's best ``k``.
 
-def _count_bucket(lists: pa.Table, merit: Merit, k: int | None) -> pa.Table:
-    """Count one bucket's candidates, and keep each user's best ``k`` if that is given."""
+    ``masks`` pairs each word of the hubs that a user follows with that of the hubs following.
+    """
     row = pc.list_parent_indices(lists["dst"]).to_numpy()
-    traits = {name: pc.list_flatten(lists[name]).to_numpy() for name in _TRAITS}
+    names = ("dst", "in_degree", *masks.values())
+    traits = {name: pc.list_flatten(lists[name]).to_numpy() for name in names}
     user_code, _ = pd.factorize(lists["src"].to_numpy())
     candidate_code, ids = pd.factorize(traits["dst"], sort=True)
     pair_code = user_code[row] * len(ids) + candidate_code
@@ -168,14 +151,14 @@ def _count_bucket(lists: pa.Table, merit: Merit, k: int | None) -> pa.Table:
     pairs = pd.DataFrame({name: values[order[starts]] for name, values in traits.items()})
     pairs["src"] = lists["src"].to_numpy()[row[starts]]
     pairs["marks"] = np.bitwise_or.reduceat(lists["marks"].to_numpy()[row], starts)
-    shared_hubs = lists["hubs_followed"].to_numpy()[row[starts]] & pairs.pop("hubs_following")
-    walked = np.add.reduceat(lists["via_count"].to_numpy()[row], starts)
-    pairs["via_count"] = walked + np.bitwise_count(shared_hubs)
+    pairs["via_count"] = np.add.reduceat(lists["via_count"].to_numpy()[row], starts)
+    for followed, following in masks.items():
+        shared_hubs = lists[followed].to_numpy()[row[starts]] & pairs.pop(following)
+        pairs["via_count"] += np.bitwise_count(shared_hubs)
     pairs["merit"] = merit(pairs).astype(float)
 
-    is_new = (pairs["marks"] < _FOLLOWED) & (pairs["src"] != pairs["dst"])
+    is_new = (pairs["marks"] < EXCLUDED) & (pairs["src"] != pairs["dst"])
     kept = pairs.loc[is_new & pairs["merit"].notna(), ["src", "merit"]]
-    if k is not None:
-        # Each user's candidates are in order of id, which a stable sort keeps among equals.
-        kept = kept.sort_values("merit", ascending=False, kind="stable").groupby("src").head(k)
+    # Each user's candidates are in order of id, which a stable sort keeps among equals.
+    kept = kept.sort_values("merit", ascending=False, kind="stable").groupby("src").head(k)
     return pa.Table.from_pandas(pairs.take(kept.index), preserve_index=False, nthreads=1)
