@@ -10,7 +10,8 @@ from tallymark.operators.readings import SERIES
 from tallymark.sources.scratch import snapshot
 
 _MONTHS = 12
-_MAX_ITERATIONS = 300
+# Every step lowers the summed error, so only rounding could keep the iteration going this long.
+_MAX_ITERATIONS = 10_000
 # A squared distance below this is left over from averaging equal profiles.
 _NOISE = 1e-18
 
@@ -43,10 +44,7 @@ def cluster(profiles: DataFrame, k: int = 6, tolerance: float = 0.02) -> DataFra
     stored = snapshot(profiles)
     allowed = tolerance * stored.count
     settled, centres = _settle(_bands(stored.df, stored.count, k), allowed)
-    for _ in range(_MAX_ITERATIONS):
-        unused = set(range(k)) - set(centres)
-        if not unused or not (outlier := _worst_served(settled)):
-            break
+    while (unused := set(range(k)) - set(centres)) and (outlier := _worst_served(settled)):
         settled, centres = _settle(_assigned(stored.df, centres | {min(unused): outlier}), allowed)
     return settled.select(*SERIES, "cluster_id", F.sqrt("error").alias("distance"))
 
@@ -70,9 +68,9 @@ def _settle(start: DataFrame, allowed_movers: float) -> tuple[DataFrame, Centres
         would_move = F.col("nearest.error") < F.col("error")
         next_centres, movers = _centres(measured, "nearest.cluster_id", would_move)
         if movers <= allowed_movers:
-            break
+            return measured, centres
         assigned, centres = _assigned(start, centres), next_centres
-    return measured, centres
+    raise RuntimeError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _centres(rows: DataFrame, by: str, counted: Column | bool = False) -> tuple[Centres, int]:

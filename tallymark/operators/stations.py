@@ -2,46 +2,58 @@
 
 import math
 from collections.abc import Sequence
+from datetime import date
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.readings import SERIES
-from tallymark.operators.stats import five_numbers
+from tallymark.operators.skew import lookup_join
+from tallymark.operators.stats import five_numbers, stack
 from tallymark.operators.trends import yearly_means
 from tallymark.settings import parallelism
+from tallymark.sources.scratch import snapshot
 
 JULIAN_DAY_OF_2000 = 2451545
 DAYS_PER_YEAR = 365.25
 
+# Below this share of the variance, what a fit leaves unexplained is lost in rounding.
+_NEARLY_EXACT = 1e-4
+
 
 def coverage(observations: DataFrame) -> DataFrame:
     """How complete each series is: its days, its longest gap and its longest unbroken run.
 
     Observed days are folded into one bit each, 64 to a block, before the shuffle. So the calendar
-    bounds what is gathered for a series, however many readings it has.
+    bounds what is sorted for a series, however many readings it has.
     """
     blocks = observations.groupBy(*SERIES, F.shiftright("jdn", 6).alias("block")).agg(
-        F.count("*").alias("readings"),
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-        F.bit_or(F.expr("shiftleft(1L, jdn % 64)")).alias("days"),
+        F.count("*").alias("readings"), F.bit_or(F.expr("shiftleft(1L, jdn % 64)")).alias("days")
     )
-    first, last, day_count = F.min("first_date"), F.max("last_date"), F.sum(F.bit_count("days"))
-    series = blocks.groupBy(*SERIES).agg(
-        F.sum("readings").alias("reading_count"),
-        day_count.alias("day_count"),
-        first.alias("first_date"),
-        last.alias("last_date"),
-        (day_count / (F.datediff(last, first) + 1)).alias("coverage"),
-        F.collect_list(F.struct("block", "days")).alias("blocks"),
+    in_order = Window.partitionBy(*SERIES).orderBy("day")
+    day, gap = F.col("day"), F.col("gap")
+    run_start = F.max(F.when(~gap.eqNullSafe(0), day)).over(in_order)
+    opens_block = ~F.lag("block").over(in_order).eqNullSafe(F.col("block"))
+    first, last = (F.date_add(F.lit(date(2000, 1, 1)), end(day)) for end in (F.min, F.max))
+    return (
+        blocks.repartition(parallelism(observations.sparkSession), *SERIES)
+        .withColumn("bit", F.explode(F.lit(list(range(64)))))
+        .where(F.getbit("days", "bit") == 1)
+        .withColumn("day", 64 * F.col("block") + F.col("bit") - JULIAN_DAY_OF_2000)
+        .withColumns({"gap": day - F.lag(day).over(in_order) - 1, "opens_block": opens_block})
+        .withColumn("run", day - run_start + 1)
+        .groupBy(*SERIES)
+        .agg(
+            F.sum(F.when(F.col("opens_block"), F.col("readings"))).alias("reading_count"),
+            F.count("*").alias("day_count"),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            (F.count("*") / (F.max(day) - F.min(day) + 1)).alias("coverage"),
+            F.zeroifnull(F.max(gap)).alias("longest_gap"),
+            F.max("run").alias("longest_run"),
+        )
     )
-    stretches = F.arrow_udf(_longest_stretches, "longest_gap int, longest_run int")
-    measured = series.withColumn("stretches", stretches("blocks"))
-    return measured.select(*series.drop("blocks").columns, "stretches.*")
 
 
 def monthly_quartiles(observations: DataFrame) -> DataFrame:
@@ -67,15 +79,26 @@ def robust_slopes(observations: DataFrame) -> DataFrame:
         )
         .where(F.col("year_count") > 1)
     )
-    median_slope = F.arrow_udf(_median_slopes, "double")
-    return series.select(*SERIES, "year_count", median_slope("years").alias("slope_per_year"))
+
+    def slopes_to(later: Column, place: Column) -> Column:
+        def slope_from(year: Column) -> Column:
+            return (later["mean_tavg"] - year["mean_tavg"]) / (later["obs_year"] - year["obs_year"])
+
+        return F.transform(F.slice("years", 1, place), slope_from)
+
+    slopes = F.col("slopes")
+    lower, upper = (slopes[F.shiftright(F.size(slopes) - less, 1)] for less in (1, 0))
+    ordered = series.withColumn("slopes", F.sort_array(F.flatten(F.transform("years", slopes_to))))
+    return ordered.select(*SERIES, "year_count", ((lower + upper) / 2).alias("slope_per_year"))
 
 
 def seasonal_model(observations: DataFrame) -> DataFrame:
     """Fit tavg = intercept + trend * t + a sine and a cosine of one year, t in years since 2000.
 
     Only series that cover all twelve months and two years are fitted. One pass gathers the means
-    and covariances, from which the normal equations are solved for each series.
+    and covariances, from which the normal equations are solved for each series. The ``rmse``
+    follows from them too, except for a nearly exact fit, whose residuals are summed in a second
+    pass.
     """
     t = (F.col("jdn") - JULIAN_DAY_OF_2000) / DAYS_PER_YEAR
     terms = {"trend_per_year": t, "sin_coef": F.sin(math.tau * t), "cos_coef": F.cos(math.tau * t)}
@@ -111,9 +134,31 @@ def seasonal_model(observations: DataFrame) -> DataFrame:
     )
     intercept = F.col("mean_tavg") - sum(F.col(term) * F.col(f"mean_{term}") for term in terms)
     explained = sum(F.col(term) * F.col(_covariance(term, "tavg")) for term in terms)
-    residual = F.greatest(F.col(_covariance("tavg", "tavg")) - explained, F.lit(0.0))
-    rmse = F.sqrt(residual).alias("rmse")
-    return solved.select(*SERIES, "reading_count", intercept.alias("intercept"), *terms, rmse)
+    variance = F.col(_covariance("tavg", "tavg"))
+    residual, is_exact = F.greatest(variance - explained, F.lit(0.0)), F.col("is_exact")
+    fits = snapshot(
+        solved.select(
+            *SERIES,
+            "reading_count",
+            intercept.alias("intercept"),
+            *terms,
+            F.sqrt(residual).alias("rmse"),
+            (residual < _NEARLY_EXACT * variance).alias("is_exact"),
+        ),
+        exact=F.count_if(is_exact),
+        size=F.sum(F.when(is_exact, F.octet_length(F.concat(*SERIES)) + 32)),
+    )
+    trusted = fits.df.where(~is_exact).drop("is_exact")
+    if not fits.metrics["exact"]:
+        return trusted
+
+    key, figures = F.struct(*SERIES).alias("series"), ("reading_count", "intercept", *terms)
+    error = F.col("tavg") - F.col("intercept") - sum(F.col(name) * terms[name] for name in terms)
+    readings = observations.select(key, "jdn", "tavg")
+    exact, size = fits.df.where(is_exact).select(key, *figures), fits.metrics["size"]
+    joined = lookup_join(readings, exact, "series", fits.metrics["exact"], payload_bytes=size)
+    measured = joined.groupBy("series", *figures).agg(F.sqrt(F.avg(error * error)).alias("rmse"))
+    return stack(trusted, measured.select("series.*", *figures, "rmse"))
 
 
 def _covariance(a: str, b: str) -> str:
@@ -126,27 +171,3 @@ def _determinant(matrix: list[list[Column]]) -> Column:
     return sum(
         top[i] * (middle[i - 2] * bottom[i - 1] - middle[i - 1] * bottom[i - 2]) for i in range(3)
     )
-
-
-def _longest_stretches(series: pa.Array) -> pa.Array:
-    stretches = []
-    for blocks in series:
-        numbers, masks = (field.to_numpy() for field in blocks.values.flatten())
-        bits = np.flatnonzero(np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little"))
-        gaps = np.diff(np.sort(numbers[bits // 64] * 64 + bits % 64)) - 1
-        runs = np.diff(np.flatnonzero(gaps), prepend=-1, append=len(gaps))
-        stretches.append((gaps.max(initial=0), runs.max()))
-    return pa.array(stretches, pa.struct({"longest_gap": pa.int32(), "longest_run": pa.int32()}))
-
-
-def _median_slopes(series: pa.Array) -> pa.Array:
-    medians = []
-    for yearly in series:
-        years, means = (field.to_numpy() for field in yearly.values.flatten())
-        slopes, filled = np.empty(math.comb(len(years), 2)), 0
-        for lag in range(1, len(years)):
-            rise, run = means[lag:] - means[:-lag], years[lag:] - years[:-lag]
-            slopes[filled : filled + len(run)] = rise / run
-            filled += len(run)
-        medians.append(np.median(slopes, overwrite_input=True))
-    return pa.array(medians, pa.float64())
