@@ -5,7 +5,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.plans import climate, corpus, follows, imports, keys, planets, rentals, sketches
@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.write.parquet(save)
             else:
                 result.show(show, truncate=False)
-    except (ValueError, NotADirectoryError, AnalysisException) as error:
+    except (ValueError, NotADirectoryError, AnalysisException, PythonException) as error:
         parser.exit(1, f"tallymark: {error}\n")
 
 

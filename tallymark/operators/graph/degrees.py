@@ -30,21 +30,39 @@ def user_degrees(records: DataFrame) -> DataFrame:
     )
 
 
-def follower_counts(records: DataFrame) -> DataFrame:
-    """Every user's ``followers``, the number of times it is listed, for a batch or a stream."""
-    users = mentions(records).groupBy(F.col("dst").alias("user_id"))
-    return users.agg(F.count_if("listed").alias("followers"))
+def follower_counts(records: DataFrame, *per: str) -> DataFrame:
+    """Every user's ``followers``, the number of times it is listed, for a batch or a stream.
 
+    Unusable lines are counted as ``n``, ``per`` group, under a null ``user_id``.
+    """
+    ids = F.posexplode_outer(F.array_prepend("follows", F.col("user_id")))
+    users = records.select(*per, ids.alias("position", "user_id")).groupBy("user_id", *per)
+    return users.agg(F.count_if(F.col("position") > 0).alias("followers"), F.count("*").alias("n"))
 
-def follows_summary(records: DataFrame) -> DataFrame:
+
+def follows_levels(records: DataFrame, *per: str) -> DataFrame:
+    """For each number of ``follows``, the ``n`` lines with it and their first ``user_id``."""
+    lines = records.groupBy(F.col("out_degree").alias("follows"), *per)
+    return lines.agg(F.count("*").alias("n"), F.min("user_id").alias("user_id"))
+
+
+def followers_levels(records: DataFrame, *per: str) -> DataFrame:
+    """For each number of ``followers``, the ``n`` users with it and their first ``user_id``."""
+    is_user = F.isnotnull("user_id")
+    level = F.when(is_user, F.col("followers")).alias("followers")
+    n = F.sum(F.when(is_user, 1).otherwise(F.col("n"))).alias("n")
+    users = follower_counts(records, *per)
+    return users.groupBy(level, *per).agg(n, F.min("user_id").alias("user_id"))
+
+
+def follows_summary(levels: DataFrame) -> DataFrame:
     """Over all lines: the owner of the longest, the mean length and the number of empty ones."""
-    lines = records.where(F.isnotnull("out_degree")).withColumn("follows", F.col("out_degree"))
-    return _summary(lines, "follows", "line_count")
+    return _summary(levels, "follows", "line_count")
 
 
-def followers_summary(records: DataFrame) -> DataFrame:
+def followers_summary(levels: DataFrame) -> DataFrame:
     """Over all users: the most followed, the mean number of followers and the unfollowed."""
-    return _summary(follower_counts(records), "followers", "user_count")
+    return _summary(levels, "followers", "user_count")
 
 
 def distribution(degrees: DataFrame) -> DataFrame:
@@ -104,11 +122,9 @@ def mutual_follows(records: DataFrame) -> DataFrame:
     )
 
 
-def _summary(rows: DataFrame, degree: str, count_name: str) -> DataFrame:
-    # Going by way of one row per degree keeps the large step a plain hash aggregate.
-    levels = rows.groupBy(degree).agg(F.count("*").alias("n"), F.min("user_id").alias("user_id"))
+def _summary(levels: DataFrame, degree: str, count_name: str) -> DataFrame:
     n = F.col("n")
-    return levels.agg(
+    return levels.where(F.isnotnull(degree)).agg(
         F.zeroifnull(F.sum(n)).alias(count_name),
         F.max_by("user_id", degree).alias("max_user_id"),
         F.max(degree).alias(f"max_{degree}"),

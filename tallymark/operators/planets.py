@@ -53,14 +53,15 @@ def system_totals(records: DataFrame, *per: str) -> DataFrame:
     return records.where(is_ok()).groupBy(*per, "star_system").agg(_total("mineral_value"))
 
 
-def top_systems(totals: DataFrame, k: int = 10, *per: str) -> DataFrame:
-    """The ``k`` most valuable systems; ties go to the greater name."""
-    return top_k(totals, k, by_value(), per)
+def tally(records: DataFrame) -> DataFrame:
+    """:func:`system_totals`, beside one row per ``fault``; ``n`` counts the lines."""
+    lines = records.where(F.col("status") != "header").groupBy("star_system", "fault")
+    return lines.agg(_total("mineral_value"), F.count("*").alias("n"))
 
 
-def by_value() -> list[Column]:
-    """The order of :func:`top_systems`."""
-    return [F.desc("total_value"), F.desc("star_system")]
+def top_systems(totals: DataFrame, k: int = 10, *per: str) -> DataFrame:
+    """The ``k`` most valuable systems; ties go to the greater name."""
+    return top_k(totals, k, [F.desc("total_value"), F.desc("star_system")], per)
 
 
 def constellation_rollup(records: DataFrame) -> DataFrame:

@@ -51,3 +51,22 @@ def running_totals(
     )
     # Only a range's first group can have begun earlier: at most one carried row per range.
     return ranged.join(F.broadcast(carried), part, "left").select(*rows.columns, *totals)
+
+
+def exact_medians(counts: DataFrame, value: str, per: Sequence[str]) -> DataFrame:
+    """Each group's ``median`` and ``count``, from how often, ``n``, each distinct ``value`` occurs.
+
+    Of an even count, the median is the mean of the middle two. A group may be of any size.
+    """
+    # A first row takes off the group's count and each value adds its own twice, so the running
+    # total passes zero at the median.
+    openings = counts.groupBy(*per).agg((-F.sum("n")).alias("step"))
+    steps = counts.select(*per, value, (2 * F.col("n")).alias("step"))
+    both = steps.unionByName(openings, allowMissingColumns=True)
+    step, total = F.col("step"), F.col("total")
+    is_middle = (total >= 0) & (total - step <= 0)
+    return (
+        running_totals(both, [value], per, total=step)
+        .groupBy(*per)
+        .agg(F.avg(F.when(is_middle, F.col(value))).alias("median"), F.sum(step).alias("count"))
+    )

@@ -3,8 +3,7 @@
 A table of ``estimates`` has one row per seed, so its size is a parameter and not the data's.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -67,29 +66,32 @@ def dense_registers(keys: DataFrame, key: str, seeds: list[int], m: int) -> Data
     )
 
 
-def error_summary(estimates: DataFrame, true_n: int, m: int) -> DataFrame:
-    """The estimates' mean and spread, and their share within 1, 2 and 3 standard errors."""
-    sigma = STANDARD_ERROR_FACTOR / math.sqrt(m)
-    estimate = F.col("estimate")
+def error_summary(estimates: DataFrame, *per: str) -> DataFrame:
+    """The estimates' mean and spread, and their share within 1, 2 and 3 standard errors.
+
+    Each estimate comes with the ``true_n`` and the size ``m`` of its sketch.
+    """
+    estimate, true_n = F.col("estimate"), F.col("true_n")
+    sigma = STANDARD_ERROR_FACTOR / F.sqrt("m")
     within = {
         f"within_{k}": estimate.between(true_n * (1 - k * sigma), true_n * (1 + k * sigma))
         for k in (1, 2, 3)
     }
-    return estimates.agg(
-        F.lit(true_n).cast("long").alias("true_n"),
+    return estimates.groupBy(*per, "m", "true_n").agg(
         F.count("*").alias("estimate_count"),
         F.avg(estimate).alias("mean_estimate"),
         F.stddev_pop(estimate).alias("stddev_estimate"),
-        F.lit(sigma).alias("sigma"),
+        sigma.alias("sigma"),
         *(F.avg(inside.cast("double")).alias(name) for name, inside in within.items()),
     )
 
 
-def histogram(estimates: DataFrame, bins: int = 40) -> DataFrame:
+def histogram(estimates: DataFrame, bins: int = 40, per: Sequence[str] = ()) -> DataFrame:
     """The ``frequency`` of estimates in equal bins over their range; one bin if all are equal."""
     # Whole tenths keep an estimate on a bin's edge from falling to the wrong side.
-    tenths = estimates.select(F.round(F.col("estimate") * 10).cast("long").alias("tenths")).dropna()
-    everything = Window.partitionBy()
+    scaled = F.round(F.col("estimate") * 10).cast("long")
+    tenths = estimates.select(*per, scaled.alias("tenths")).dropna()
+    everything = Window.partitionBy(*per)
     low, span, index = F.col("low"), F.col("span"), F.col("bin")
     position = F.expr(f"{bins} * (tenths - low) div greatest(span, 1)")
     placed = (
@@ -99,11 +101,12 @@ def histogram(estimates: DataFrame, bins: int = 40) -> DataFrame:
     )
     counts = F.array(*(F.count_if(index == number) for number in range(bins)))
     return (
-        placed.groupBy("low", "span")
+        placed.groupBy(*per, "low", "span")
         .agg(counts.alias("counts"))
-        .select("low", "span", F.posexplode("counts").alias("bin", "frequency"))
+        .select(*per, "low", "span", F.posexplode("counts").alias("bin", "frequency"))
         .where((span > 0) | (index == 0))
         .select(
+            *per,
             "bin",
             ((low + index * span / bins) / 10).alias("bin_low"),
             ((low + (index + 1) * span / bins) / 10).alias("bin_high"),

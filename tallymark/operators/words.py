@@ -87,29 +87,29 @@ def frequency_report(files: DataFrame, counts: DataFrame, k: int = 10) -> DataFr
 def file_stats(pieces: DataFrame) -> DataFrame:
     """The characters, lines, words, distinct words and checksum of each file.
 
-    ``pieces`` may divide a file between words; ``ends_file`` marks its last piece.
+    ``pieces`` may divide a file between words; ``starts_file`` and ``ends_file`` mark its first and
+    last. Only the distinct words of divided files are shuffled; other files cost one row each.
     """
-    body, word = F.coalesce("body", F.lit("")), F.col("word")
+    body, is_whole = F.coalesce("body", F.lit("")), F.col("starts_file") & F.col("ends_file")
     open_line = F.col("ends_file") & ~F.right(body, F.lit(1)).isin("", "\n", "\r")
-    measured = pieces.select(
-        "file_path",
-        F.length(body).alias("char_count"),
-        (line_end_count(body) + open_line.cast("int")).alias("line_count"),
-        words(body).alias("words"),
-    )
+    sizes = {
+        "char_count": F.length(body),
+        "line_count": line_end_count(body) + open_line.cast("int"),
+        "word_count": F.size("words"),
+        "distinct_words": F.when(is_whole, F.size(F.array_distinct("words"))).otherwise(0),
+        "checksum": F.length(F.array_join("words", "")),
+    }
+    shared = F.when(is_whole, F.array()).otherwise(F.array_distinct("words")).alias("shared")
+    measured = pieces.withColumn("words", words(body)).withColumns(sizes)
     # A piece's own figures ride on one extra null word, so that the text is read only once.
-    tokens = measured.withColumn("word", F.explode(F.array_append("words", None)))
-    sizes = ("char_count", "line_count")
-    per_word = tokens.groupBy("file_path", "word").agg(
-        F.count(word).alias("n"),
-        *(F.sum(F.when(word.isNull(), F.col(name))).alias(name) for name in sizes),
+    tokens = fence(measured.select("file_path", *sizes, shared)).withColumn(
+        "word", F.explode(F.array_append("shared", None))
     )
-    return per_word.groupBy("file_path").agg(
-        *(F.sum(name).alias(name) for name in sizes),
-        F.sum("n").alias("word_count"),
-        F.count(word).alias("distinct_words"),
-        F.zeroifnull(F.sum(F.length(word) * F.col("n"))).alias("checksum"),
+    per_word = tokens.groupBy("file_path", "word").agg(
+        *(F.sum(F.when(F.isnull("word"), F.col(name))).alias(name) for name in sizes)
     )
+    counted = per_word.fillna({"distinct_words": 1})
+    return counted.groupBy("file_path").agg(*(F.sum(name).alias(name) for name in sizes))
 
 
 def count_files(texts: DataFrame, *per: str) -> DataFrame:

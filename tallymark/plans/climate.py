@@ -1,9 +1,11 @@
 """Cleaning daily weather readings, and measuring each station's warming."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.operators import climate_types, readings, stations, trends
+from tallymark.operators import climate_types, extremes, readings, stations, trends
 from tallymark.operators.layout import spread
 from tallymark.operators.trends import EARLY, LATE, Period
 from tallymark.plans import inputs
@@ -58,30 +60,48 @@ def upsert_latest_readings(
 ) -> DataFrame:
     """Keep one current reading per station and day, applying the deliveries in successive loads.
 
-    Merges into the stored table ``latest``. A load changes nothing the second time it is applied,
-    so a stopped run is simply started again. ``since`` skips the deliveries before that time.
+    Merges into the stored table ``latest``, which records the days of delivery that it holds. A
+    rerun loads only days that are new or have changed. ``since`` skips the deliveries before that
+    time.
     """
     if loads < 1:
         raise ValueError(f"at least one load is needed, not {loads}")
-    day = F.col("delivery_day")
     raw = inputs.raw_readings(spark, data_dir)
-    new = raw.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")) if since else raw
-    usable = readings.usable(new, "loaded_at")
-    deliveries = snapshot(
-        usable.withColumn("delivery_day", F.unix_date(F.col("loaded_at").cast("date"))),
-        first=F.zeroifnull(F.min(day)),
-        last=F.zeroifnull(F.max(day)),
-    )
-    first, last = deliveries.metrics["first"], deliveries.metrics["last"]
-    days_per_load = (last - first) // loads + 1
-
+    if since:
+        raw = raw.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
     out = output_folder(spark, out_dir, "latest-readings")
-    table = StoredTable(spark, f"{out}/latest", readings.latest(usable).schema, readings.latest)
-    for start in range(first, last + 1, days_per_load):
-        load = deliveries.df.where(day.between(start, start + days_per_load - 1))
-        table.merge(readings.latest(load))
-    deliveries.release()
-    return table.compact()
+    schema = readings.latest(readings.usable(raw, "loaded_at")).schema
+    table = StoredTable(spark, f"{out}/latest", schema, readings.latest)
+
+    # One row per calendar day, named by a checksum of its readings.
+    day = F.col("loaded_at").cast("date")
+    checksum = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    names = {row[0]: f"{row[0]}:{row[1]}" for row in raw.groupBy(day).agg(checksum).collect()}
+    if pending := sorted(date for date, name in names.items() if name not in table.loads):
+        deliveries = snapshot(readings.usable(raw.where(day.isin(pending)), "loaded_at"))
+        size = math.ceil(len(pending) / loads)
+        for dates in (pending[first : first + size] for first in range(0, len(pending), size)):
+            load = deliveries.df.where(day.between(dates[0], dates[-1]))
+            table.merge(readings.latest(load), map(names.get, dates))
+        deliveries.release()
+    return table.read()
+
+
+def reading_outliers(
+    spark: SparkSession, data_dir: str, max_score: float = 3.5, out_dir: str | None = None
+) -> DataFrame:
+    """Set aside the temperatures that lie far outside their station's usual range for the month.
+
+    Writes ``readings``: the outliers with their score under ``is_outlier=true``, and all other
+    observations, ready for the trend operators, under ``is_outlier=false``.
+    """
+    screened = extremes.screen(inputs.observations(spark, data_dir), max_score)
+    figures = ("median_tavg", "mad", "score")
+    is_outlier = F.col("is_outlier")
+    lean = screened.withColumns({name: F.when(is_outlier, F.col(name)) for name in figures})
+    out = output_folder(spark, out_dir, "screened-readings")
+    outliers = sinks.write_table(lean, f"{out}/readings", "is_outlier").where(is_outlier)
+    return outliers.select(*readings.SERIES, "obs_date", "tavg", *figures)
 
 
 def trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +176,11 @@ def station_temperature_quartiles(spark: SparkSession, data_dir: str) -> DataFra
     return stations.monthly_quartiles(inputs.observations(spark, data_dir))
 
 
+def station_warm_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Find each station's runs of days that are unusually warm for the station and the month."""
+    return extremes.warm_spells(inputs.observations(spark, data_dir), min_days)
+
+
 def robust_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station a trend that a few faulty years cannot distort."""
     return stations.robust_slopes(inputs.observations(spark, data_dir))

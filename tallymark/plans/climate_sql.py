@@ -138,3 +138,39 @@ SELECT station, station_name, count(DISTINCT a.obs_year) + 1 AS year_count,
 FROM yearly a JOIN yearly b USING (station, station_name) WHERE a.obs_year < b.obs_year
 GROUP BY station, station_name
 """
+
+READING_OUTLIERS = f"""
+WITH {READINGS},
+centred AS (
+    SELECT *, median(tavg) OVER same AS median_tavg, count(*) OVER same AS n FROM observations
+    WINDOW same AS (PARTITION BY station, station_name, month(obs_date))
+),
+spread AS (
+    SELECT *, median(abs(tavg - median_tavg))
+                  OVER (PARTITION BY station, station_name, month(obs_date)) AS mad
+    FROM centred
+)
+SELECT station, station_name, obs_date, tavg, median_tavg, mad,
+       0.6745e0 * (tavg - median_tavg) / mad AS score
+FROM spread WHERE n >= 10 AND CASE WHEN mad > 1e-9 THEN abs(score) > 3.5 END
+"""
+
+STATION_WARM_SPELLS = f"""
+WITH {READINGS},
+days AS (
+    SELECT station, station_name, obs_date, jdn, avg(tavg) AS t FROM observations GROUP BY ALL
+),
+thresholds AS (
+    SELECT station, station_name, month(obs_date) AS obs_month,
+           list(t ORDER BY t)[(9 * count(*) + 9) // 10] AS threshold
+    FROM days GROUP BY ALL
+),
+warm AS (
+    SELECT *, jdn - row_number() OVER (PARTITION BY station, station_name ORDER BY jdn) AS spell
+    FROM days JOIN thresholds USING (station, station_name)
+    WHERE month(obs_date) = obs_month AND t - threshold > 1e-9
+)
+SELECT station, station_name, min(obs_date) AS start_date, max(obs_date) AS end_date,
+       CAST(count(*) AS INTEGER) AS day_count, max(t) AS peak_tavg, sum(t - threshold) AS excess
+FROM warm GROUP BY station, station_name, spell HAVING count(*) >= 3
+"""

@@ -16,13 +16,13 @@ from tallymark.sources.text_tree import read_text_tree
 
 
 def word_frequency_report(
-    spark: SparkSession, folder: str, k: int = 10, out_dir: str | None = None
+    spark: SparkSession, folder: str, k: int = 10, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Report the number of text files under a folder, their checksum and their top words.
 
     Writes the checksum and the top words as ``word: count`` lines to ``report``.
     """
-    tree = read_text_tree(spark, folder)
+    tree = read_text_tree(spark, folder, strict=strict)
     report = snapshot(words.frequency_report(tree.files, words.count_words(tree.texts), k)).df
     lines = in_reading_order(report.where(F.col("metric") != "file_count"), "place")
     out = output_folder(spark, out_dir, "word-frequency")
@@ -31,9 +31,9 @@ def word_frequency_report(
     return report
 
 
-def corpus_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_file_stats(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Give the size of each text file under a folder in characters, lines and words."""
-    return words.file_stats(read_text_tree(spark, folder).texts)
+    return words.file_stats(read_text_tree(spark, folder, strict=strict).texts)
 
 
 def word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,30 +63,36 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one count table per dataset, and fold those into a stored total.
 
-    Writes the stored ``tables`` and ``total``. A rerun takes up where a stopped one left off.
+    Writes the stored ``tables`` and ``total``. A rerun reads only the texts of datasets that are
+    new or whose list of files has changed, and adds no table twice.
     """
     out = output_folder(spark, out_dir, "merged-counts")
-    tables = StoredTable(spark, f"{out}/tables", "dataset string, word string, n long")
-    if not tables.folders:
-        tables.replace(_counts(spark, data_dir, "dataset"), partition_by=["dataset"])
-    paths = (
-        f"{folder}/{name}"
-        for folder in tables.folders
-        for name in folders.list_names(spark, folder)
-        if name.startswith("dataset=")
-    )
-    return merge_count_tables(spark, list(paths), f"{out}/total")
+    texts = inputs.texts(spark, data_dir)
+    editions = _editions(texts)
+    schema = "word string, n long, edition string"
+    tables = StoredTable(spark, f"{out}/tables", schema, lambda rows: rows, (), ["edition"])
+    if uncounted := {name: key for name, key in editions.items() if key not in tables.loads}:
+        counts = words.count_words(texts.where(F.col("dataset").isin(*uncounted)), "dataset")
+        named = counts.replace(uncounted, subset="dataset").withColumnRenamed("dataset", "edition")
+        tables.merge(named, uncounted.values())
+
+    def sum_of(keys: set[str]) -> DataFrame:
+        return _added(tables.read().where(F.col("edition").isin(*keys)))
+
+    total, current = _stored_total(spark, f"{out}/total"), set(editions.values())
+    if not total.loads <= current:
+        total.replace(sum_of(current), current)
+    elif pending := current - total.loads:
+        total.merge(sum_of(pending), pending)
+    return total.read()
 
 
 def merge_count_tables(spark: SparkSession, tables: Sequence[str], total_dir: str) -> DataFrame:
     """Add Parquet tables of ``word`` and ``n`` to a stored total, each path at most once ever."""
-    schema = "word string, n long, source_count long"
-    total = StoredTable(spark, total_dir, schema, words.add_counts)
-    pending = sorted({folders.qualified(spark, table) for table in tables} - total.loads)
-    if pending:
-        counts = spark.read.schema("word string, n long").parquet(*pending)
-        total.merge(words.add_counts(counts.withColumn("source_count", F.lit(1))), pending)
-    return total.compact()
+    total = _stored_total(spark, total_dir)
+    if pending := sorted({folders.qualified(spark, table) for table in tables} - total.loads):
+        total.merge(_added(spark.read.schema("word string, n long").parquet(*pending)), pending)
+    return total.read()
 
 
 def dataset_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +161,21 @@ def _counts(spark: SparkSession, data_dir: str, *per: str) -> DataFrame:
     return words.count_words(inputs.texts(spark, data_dir), *per)
 
 
+def _editions(texts: DataFrame) -> dict[str, str]:
+    """For each dataset, a name that changes with its files' paths and time stamps."""
+    files = F.sum(F.xxhash64("file_path", "modified_at").cast("decimal(38,0)"))
+    edition = F.md5(F.concat_ws(":", "dataset", files))
+    return dict(texts.groupBy("dataset").agg(edition).collect())
+
+
+def _stored_total(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, "word string, n long, source_count long", words.add_counts)
+
+
+def _added(counts: DataFrame) -> DataFrame:
+    return words.add_counts(counts.withColumn("source_count", F.lit(1)))
+
+
 def _stored_sketches(
     spark: SparkSession, data_dir: str, per: str, out_dir: str | None
 ) -> DataFrame:

@@ -19,7 +19,8 @@ from tallymark.operators.graph import (
 )
 from tallymark.operators.graph.model import Graph, Neighbours
 from tallymark.plans import inputs
-from tallymark.sources import sinks
+from tallymark.sources import faults, sinks
+from tallymark.sources.delimited import read_csv_inferred
 from tallymark.sources.scratch import output_folder
 
 
@@ -32,10 +33,11 @@ def follows_report(
 ) -> DataFrame:
     """Report who follows the most users in a follow graph file, the mean, and who follows no one.
 
-    Writes the parsed ``lines``, with the malformed ones set aside.
+    Writes any malformed lines to ``rejected``.
     """
     records = adjacency.count_follows(inputs.text_lines(spark, lines_path), commas_only)
-    return degrees.follows_summary(_sort_lines(records, strict, out_dir))
+    levels = degrees.follows_levels(faults.with_fault(records, ~adjacency.is_ok()), "fault")
+    return degrees.follows_summary(faults.set_aside(levels, out_dir, strict))
 
 
 def followers_report(
@@ -43,20 +45,23 @@ def followers_report(
 ) -> DataFrame:
     """Report who has the most followers in a follow graph file, the mean, and who has none.
 
-    Writes the parsed ``lines``, with the malformed ones set aside.
+    Writes any malformed lines to ``rejected``.
     """
     records = adjacency.parse_lines(inputs.text_lines(spark, lines_path))
-    return degrees.followers_summary(_sort_lines(records, strict, out_dir))
+    levels = degrees.followers_levels(faults.with_fault(records, ~adjacency.is_ok()), "fault")
+    return degrees.followers_summary(faults.set_aside(levels, out_dir, strict))
 
 
 def out_degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of the follows report straight from the table of lines."""
-    return degrees.follows_summary(inputs.follow_records(spark, data_dir))
+    lines = inputs.table(spark, data_dir, "follow_lines").select("raw_line")
+    return degrees.follows_summary(degrees.follows_levels(adjacency.count_follows(lines)))
 
 
 def in_degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of the followers report straight from the table of lines."""
-    return degrees.followers_summary(inputs.follow_records(spark, data_dir))
+    records = inputs.follow_records(spark, data_dir)
+    return degrees.followers_summary(degrees.followers_levels(records))
 
 
 def adjacency_records(
@@ -67,7 +72,11 @@ def adjacency_records(
     Writes the parsed ``lines``, with the malformed ones set aside.
     """
     records = inputs.follow_records(spark, data_dir, "line_no")
-    return _sort_lines(records, strict, out_dir).drop("raw_line", "rejected")
+    path = f"{output_folder(spark, out_dir, 'follow-lines')}/lines"
+    stored = sinks.sort_lines(records, ~adjacency.is_ok(), path)
+    if strict:
+        sinks.refuse(stored.where("rejected").drop("rejected"), out_dir and f"{path}/rejected=true")
+    return stored.drop("raw_line", "rejected")
 
 
 def follow_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,9 +194,12 @@ def follow_link_model(
     return link_model.recommend(graph, model, k)
 
 
-def _sort_lines(records: DataFrame, strict: bool, out_dir: str | None) -> DataFrame:
-    out = output_folder(records.sparkSession, out_dir, "follow-lines")
-    return sinks.set_aside(records, ~adjacency.is_ok(), f"{out}/lines", strict=strict)
+def follow_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str, k: int = 5
+) -> DataFrame:
+    """Recommend follows with the ``model`` that an earlier run of the link model has stored."""
+    weights = read_csv_inferred(spark, model_dir).first().asDict()
+    return link_model.recommend(_graph(spark, data_dir), link_model.LinkModel(**weights), k)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -23,10 +23,10 @@ def hash_keys(
 ) -> DataFrame:
     """Hash every key.
 
-    Writes lines of hex hash, tab and key to ``hashes``.
+    Writes the table ``keys``, and from it lines of hex hash, tab and key to ``hashes``.
     """
-    hashed = hashing.hash_keys(inputs.keys(spark, data_dir), seed)
     out = output_folder(spark, out_dir, "key-hashes")
+    hashed = sinks.write_table(hashing.hash_keys(inputs.keys(spark, data_dir), seed), f"{out}/keys")
     sinks.write_lines(hashed.select("hash_hex", "key_text"), f"{out}/hashes")
     return hashed
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.operators import planets
 from tallymark.operators.layout import in_reading_order
 from tallymark.plans import inputs
-from tallymark.sources import sinks
+from tallymark.sources import faults, sinks
 from tallymark.sources.scratch import output_folder, snapshot
 
 
@@ -14,10 +14,10 @@ def star_system_totals(
 ) -> DataFrame:
     """Total the mineral value of every star system in planet CSV files.
 
-    Writes tab-separated ``totals``, and the parsed ``lines`` with the malformed ones set aside.
+    Writes tab-separated ``totals``, and any malformed lines to ``rejected``.
     """
     out = output_folder(spark, out_dir, "system-totals")
-    totals = snapshot(_totals_of_files(spark, lines_path, strict, out)).df
+    totals = _totals_of_files(spark, lines_path, strict, out_dir)
     sinks.write_lines(totals, f"{out}/totals")
     return totals
 
@@ -31,10 +31,10 @@ def top_star_systems(
 ) -> DataFrame:
     """List the most valuable star systems in planet CSV files.
 
-    Writes the tab-separated ``top``, and the parsed ``lines`` with the malformed ones set aside.
+    Writes the tab-separated ``top``, and any malformed lines to ``rejected``.
     """
     out = output_folder(spark, out_dir, "top-systems")
-    top = snapshot(planets.top_systems(_totals_of_files(spark, lines_path, strict, out), k)).df
+    top = snapshot(planets.top_systems(_totals_of_files(spark, lines_path, strict, out_dir), k)).df
     sinks.write_lines(in_reading_order(top, "place").drop("place"), f"{out}/top")
     return top
 
@@ -46,7 +46,7 @@ def planet_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = output_folder(spark, out_dir, "planet-records")
     records = inputs.planet_records(spark, data_dir, "line_no")
-    stored = sinks.set_aside(records, ~planets.is_ok(), f"{out}/lines")
+    stored = sinks.sort_lines(records, ~planets.is_ok(), f"{out}/lines")
     return stored.drop("raw_line", "rejected")
 
 
@@ -61,8 +61,9 @@ def top_systems_per_constellation(spark: SparkSession, data_dir: str, k: int = 3
     return planets.top_systems(totals, k, "constellation")
 
 
-def _totals_of_files(spark: SparkSession, lines_path: str, strict: bool, out: str) -> DataFrame:
+def _totals_of_files(
+    spark: SparkSession, lines_path: str, strict: bool, out_dir: str | None
+) -> DataFrame:
     records = planets.parse_lines(inputs.text_lines(spark, lines_path))
-    needed = records.select("status", "star_system", "mineral_value", "raw_line")
-    stored = sinks.set_aside(needed, planets.is_malformed(), f"{out}/lines", strict=strict)
-    return planets.system_totals(stored)
+    tallies = planets.tally(faults.with_fault(records, planets.is_malformed()))
+    return faults.set_aside(tallies, out_dir, strict).drop("n")

@@ -1,14 +1,17 @@
 """Seeded HyperLogLog sketches of the corpus's words, and studies of their accuracy."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.murmur import Seed, check_size
 from tallymark.operators import hyperloglog, seed_sweep, words
+from tallymark.operators.stats import stack
 from tallymark.plans import inputs
 from tallymark.sources import sinks
+from tallymark.sources.folders import qualified
 from tallymark.sources.scratch import output_folder, snapshot
 from tallymark.sources.text_tree import read_text_tree
 
@@ -20,10 +23,12 @@ GRID_SIZES = (16, 256, 32768)
 SWEEP_SEED_COUNT = 1000
 
 
-def hll_distinct_words(spark: SparkSession, folder: str, m: int, seed: Seed = 0) -> DataFrame:
+def hll_distinct_words(
+    spark: SparkSession, folder: str, m: int, seed: Seed = 0, strict: bool = False
+) -> DataFrame:
     """Estimate the distinct words of the text files under a folder, with ``m`` registers."""
     check_size(m)
-    tokens = words.tokenize(read_text_tree(spark, folder).texts)
+    tokens = words.tokenize(read_text_tree(spark, folder, strict=strict).texts)
     return hyperloglog.single_estimate(hyperloglog.build(tokens, "word", [seed], [m]), seed, m)
 
 
@@ -138,12 +143,54 @@ def hll_error_report(
     estimates = sinks.write_csv(swept, f"{out}/estimates", "seed_index")
     vocabulary.release()
 
-    summary = seed_sweep.error_summary(estimates, vocabulary.count, m)
+    truth = {"m": F.lit(m), "true_n": F.lit(vocabulary.count).cast("long")}
+    summary = seed_sweep.error_summary(estimates.withColumns(truth)).drop("m")
     sinks.write_summary(summary, f"{out}/summary")
     sinks.write_csv(seed_sweep.histogram(estimates), f"{out}/histogram")
     return summary
 
 
+def hll_folder_study(
+    spark: SparkSession,
+    folders: Sequence[str],
+    base_seed: Seed = SEED,
+    seed_count: int = SWEEP_SEED_COUNT,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the accuracy grid and the seed study straight from folders of text files.
+
+    Each folder is a dataset of its name. Gives the errors per dataset and sketch size. Writes the
+    CSVs ``grid``, and of each dataset's seed study the ``estimates``, ``summary`` and
+    ``histogram``.
+    """
+    datasets = {PurePosixPath(qualified(spark, folder)).name: folder for folder in folders}
+    if not 0 < len(folders) == len(datasets):
+        raise ValueError("at least one folder is needed, and no two may have the same name")
+    out, dataset = output_folder(spark, out_dir, "folder-study"), F.col("dataset")
+
+    def of_each(table: Callable[[str], DataFrame]) -> DataFrame:
+        return stack(*(table(name).select(F.lit(name).alias("dataset"), "*") for name in datasets))
+
+    def sweep(name: str) -> DataFrame:
+        own = vocabularies.df.where(dataset == name)
+        return seed_sweep.sweep(own, "word", base_seed, seed_count, REGISTERS)
+
+    texts = of_each(lambda name: read_text_tree(spark, datasets[name], strict=strict).texts)
+    vocabularies = snapshot(words.vocabulary(texts, "dataset").sortWithinPartitions(dataset))
+    grid = hyperloglog.accuracy_grid(vocabularies.df, "word", GRID_SEEDS, GRID_SIZES, "dataset")
+    grid = sinks.write_csv(grid, f"{out}/grid", "dataset", "seed", "m")
+    estimates = sinks.write_csv(of_each(sweep), f"{out}/estimates", "dataset", "seed_index")
+    vocabularies.release()
+
+    truth = grid.select(dataset, F.lit(REGISTERS).cast("long").alias("m"), "true_n").distinct()
+    studies = seed_sweep.error_summary(estimates.join(truth, "dataset"), "dataset")
+    studies = sinks.write_csv(studies, f"{out}/summary", "dataset")
+    histograms = seed_sweep.histogram(estimates, per=["dataset"])
+    sinks.write_csv(histograms, f"{out}/histogram", "dataset", "bin")
+    return stack(seed_sweep.error_summary(grid, "dataset"), studies)
+
+
 def _store_dataset_sketches(
     spark: SparkSession, data_dir: str, seeds: Sequence[Seed], sizes: Sequence[int], out: str
 ) -> DataFrame:

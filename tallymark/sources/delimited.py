@@ -1,11 +1,21 @@
 """Readers for line-oriented text and CSV files."""
 
-from collections.abc import Mapping
+import codecs
+import re
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import strip_line_end
+from tallymark.settings import parallelism
+from tallymark.sources.pieces import PieceReader, open_file_system, reading_tasks
+
+# Up to this many files are looked into without starting a job, as Spark does when it lists them.
+_FEW_FILES = 32
 
 # RFC 4180: a header, quotes doubled inside quoted fields, and spaces that belong to the field.
 CSV_DIALECT = {
@@ -26,8 +36,18 @@ WEATHER_COLUMNS = {
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "raw_line") -> DataFrame:
-    """One row per LF- or CRLF-ended line of UTF-8 text, blank lines included."""
-    return spark.read.text(path, lineSep="\n").select(strip_line_end("value").alias(column))
+    """One row per LF- or CRLF-ended line of UTF-8 text, blank lines included.
+
+    A byte-order mark is an ordinary character. Spark's reader drops one that opens a file, so the
+    few files that begin with one are read in pieces instead.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    if marked := _marked_files(spark, sorted(lines.inputFiles())):
+        # Spark spells the same file with one slash or three after the scheme.
+        file = F.regexp_replace("_metadata.file_path", ":/+", ":/")
+        unmarked = lines.where(~file.isin([re.sub(":/+", ":/", uri) for uri in marked]))
+        lines = unmarked.select("value").union(_lines_in_pieces(spark, marked))
+    return lines.select(strip_line_end("value").alias(column))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
@@ -52,3 +72,42 @@ def read_csv_columns(
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     return rows.select(*(F.col(name).alias(new_name) for name, new_name in columns.items()))
+
+
+def _marked_files(spark: SparkSession, uris: list[str]) -> list[str]:
+    """Those of the files that begin with a byte-order mark."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = (_first_bytes(file_system, path) for path in batch["path"].to_pylist())
+            yield batch.select(["uri"]).filter([start == codecs.BOM_UTF8 for start in starts])
+
+    if not uris:
+        return []
+    file_system, paths = _locate(spark, uris)
+    files = pa.table({"uri": uris, "path": paths})
+    if len(uris) <= _FEW_FILES:
+        return pa.Table.from_batches(marked(files.to_batches()))["uri"].to_pylist()
+    dealt = spark.createDataFrame(files).repartition(parallelism(spark), "uri")
+    return [uri for (uri,) in dealt.mapInArrow(marked, "uri string").collect()]
+
+
+def _first_bytes(file_system: fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read(len(codecs.BOM_UTF8))
+
+
+def _lines_in_pieces(spark: SparkSession, uris: list[str]) -> DataFrame:
+    file_system, paths = _locate(spark, uris)
+    sizes = [info.size for info in file_system.get_file_info(paths)]
+    files = spark.createDataFrame(pa.table({"file_path": paths, "size": sizes}))
+    reader = PieceReader(file_system, "", cut_after=b"\n")
+    pieces = reader.read(files, reading_tasks(spark, len(sizes), sum(sizes)))
+    return pieces.select(F.explode(F.split(F.regexp_replace("body", r"\n\z", ""), "\n")))
+
+
+def _locate(spark: SparkSession, uris: list[str]) -> tuple[fs.FileSystem, list[str]]:
+    """The one file system of the files, and their paths within it."""
+    file_system, first = open_file_system(spark, unquote(uris[0]))
+    prefix = len(unquote(uris[0])) - len(first)
+    return file_system, [unquote(uri)[prefix:] for uri in uris]

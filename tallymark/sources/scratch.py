@@ -40,9 +40,7 @@ def snapshot(df: DataFrame, replacing: Snapshot | None = None, **metrics: Column
     ``replacing`` names the previous step of an iteration, which goes once this one is written.
     """
     spark = df.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "snapshot")
-    if cleanup := _scope.get():
-        cleanup.callback(folder.remove)
+    folder = _scratch_folder(spark, "snapshot")
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     observed = df.observe(observation, F.count("*").alias("_rows"), *named)
@@ -56,7 +54,7 @@ def snapshot(df: DataFrame, replacing: Snapshot | None = None, **metrics: Column
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release on leaving every snapshot that was made inside.
+    """Release on leaving every snapshot and default output folder that was made inside.
 
     A job's lazy result may still read its last snapshots, so write or collect it inside the scope.
     """
@@ -66,8 +64,8 @@ def scratch_scope() -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
-    """``out_dir`` if the caller chose one, else a new folder in the shared one."""
-    return out_dir or OwnFolder(spark, shared_folder(spark), label).path
+    """``out_dir`` if the caller chose one, else a new folder that lasts as long as a snapshot."""
+    return out_dir or _scratch_folder(spark, label).path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,6 +78,13 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallymark-", ignore_cleanup_errors=True)

@@ -16,9 +16,9 @@ class MalformedInputError(ValueError):
     """A job in strict mode met input that it cannot use."""
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -65,16 +65,17 @@ def mark_rejected(rows: DataFrame, rejected: Column, evidence: str) -> DataFrame
     return rows.withColumns({evidence: F.when(rejected, F.col(evidence)), "rejected": rejected})
 
 
-def set_aside(lines: DataFrame, rejected: Column, path: str, strict: bool = False) -> DataFrame:
-    """Sort parsed lines into ``path/rejected=false`` and ``path/rejected=true`` in one pass.
+def sort_lines(lines: DataFrame, rejected: Column, path: str) -> DataFrame:
+    """Store parsed lines under ``path/rejected=false`` and ``path/rejected=true`` in one pass.
 
-    Only rejected lines keep their ``raw_line``. In strict mode any of them raises
-    :class:`MalformedInputError`, after all have been written so that they can be fixed together.
+    Only rejected lines keep their ``raw_line``.
     """
-    marked = mark_rejected(lines, rejected, "raw_line")
-    marked.write.partitionBy("rejected").parquet(path)
-    stored = lines.sparkSession.read.schema(marked.schema).parquet(path)
-    if strict and (example := stored.where("rejected").drop("rejected").first()):
+    return write_table(mark_rejected(lines, rejected, "raw_line"), path, "rejected")
+
+
+def refuse(malformed: DataFrame, stored_at: str | None) -> None:
+    """Raise :class:`MalformedInputError` with one of the rows, if there is any."""
+    if example := malformed.first():
         shown = {name: value for name, value in example.asDict().items() if value is not None}
-        raise MalformedInputError(f"malformed input such as {shown}; see {path}/rejected=true")
-    return stored
+        advice = f"see {stored_at}" if stored_at else "name an output folder to keep all of it"
+        raise MalformedInputError(f"malformed input such as {shown}; {advice}")

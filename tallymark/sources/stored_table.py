@@ -15,24 +15,15 @@ Combine = Callable[[DataFrame], DataFrame]
 _MAX_PARTS = 16
 
 
-def newest_per_key(keys: Sequence[str]) -> Combine:
-    """The rule by which a later load's row replaces an earlier one with the same ``keys``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, "_part")]
-        return rows.groupBy(*keys).agg(*(F.max_by(name, "_part").alias(name) for name in values))
-
-    return combine
-
-
 class StoredTable:
     """One current row per key, under one writer at a time.
 
     A load is written as a new part and takes effect when a small numbered version file names it,
-    so a stop at any moment leaves the previous version whole. ``combine`` reduces the parts' rows
-    to one per key. Parts are folded into one once the later ones far outweigh the first, so on
-    average a load costs about its own size rather than the table's. Given a ``schema``, a table
-    that has had no load yet reads as empty.
+    so a stop at any moment leaves the previous version whole. Either ``combine`` reduces the parts'
+    rows to one per key, or a later row replaces an earlier one with the same ``keys``; those are
+    stored, so readers need not know them. The first part is rewritten only once the later ones far
+    outweigh it, so a load does not cost the table's history. Given a ``schema``, a table that has
+    had no load yet reads as empty.
     """
 
     def __init__(
@@ -41,8 +32,11 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         combine: Combine | None = None,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
+        self._partition_by = partition_by
         self._written: list[OwnFolder] = []
         versions = [n for n in list_names(spark, f"{path}/versions") if n.endswith(".json")]
         self._state = (
@@ -50,6 +44,7 @@ class StoredTable:
             if versions
             else {"version": 0, "parts": [], "loads": []}
         )
+        self._keys = list(keys) or self._state.get("keys", [])
 
     @property
     def loads(self) -> frozenset[str]:
@@ -61,48 +56,77 @@ class StoredTable:
         """The Parquet folders that make up the current version."""
         return [f"{self._path}/{part['name']}" for part in self._state["parts"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The parts that the current version does not need.
+
+        A run removes only what it wrote itself, so the table's owner may delete these once no job
+        is writing or reading an older version.
+        """
+        names = list_names(self._spark, self._path)
+        parts = {f"{self._path}/{name}" for name in names if name.startswith("part-")}
+        return sorted(parts.difference(self.folders))
+
     def read(self) -> DataFrame:
         """The current rows."""
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        parts = [reader.parquet(path) for path in self.folders]
-        if not parts:
-            if self._schema is None:
-                raise FileNotFoundError(f"nothing is stored at {self._path}")
-            return self._spark.createDataFrame([], self._schema)
-        if len(parts) == 1:
-            return parts[0]
-        if self._combine is None:
-            raise ValueError(f"{self._path} has unmerged loads and needs a rule to combine them")
-        numbered = (part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-        return self._combine(reduce(DataFrame.unionByName, numbered)).select(*parts[0].columns)
+        if self._state["parts"]:
+            return self._combined(self.folders)
+        if self._schema is None:
+            raise FileNotFoundError(f"nothing is stored at {self._path}")
+        return self._spark.createDataFrame([], self._schema)
 
     def merge(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
-        """Merge in ``rows``, one per key, and record the names ``loads`` in the same commit."""
-        self._commit([*self._state["parts"], self._write(rows)], loads)
-        first, *later = (part["rows"] for part in self._state["parts"])
-        if sum(later) > 2 * first or len(later) >= _MAX_PARTS:
+        """Merge in ``rows``, one per key, and record the names ``loads`` in the same commit.
+
+        A load without rows adds no part.
+        """
+        parts, names = [*self._state["parts"], self._write(rows)], self.loads.union(loads)
+        if len(parts) > 1 and not parts[-1]["rows"]:
+            parts.pop()
+            self._written.pop().remove()
+            if names == self.loads:
+                return
+        self._commit(parts, names)
+
+        first, *later = parts
+        if sum(part["rows"] for part in later) > 2 * first["rows"]:
             self.compact()
+        elif len(later) >= _MAX_PARTS:
+            self._commit([first, self._write(self._combined(self.folders[1:]))], names)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit([self._write(rows, partition_by)])
+    def replace(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
+        """Make ``rows`` the table's whole content, and ``loads`` the names of all that it holds."""
+        self._commit([self._write(rows)], loads)
 
-    def compact(self) -> DataFrame:
-        """Fold all parts into one, which physically holds one row per key, and return it."""
+    def compact(self) -> None:
+        """Fold all parts into one, which physically holds one row per key."""
         if len(self._state["parts"]) > 1:
-            self.replace(self.read())
-        return self.read()
+            self.replace(self.read(), self.loads)
+
+    def _combined(self, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        parts = [reader.parquet(path) for path in folders]
+        columns = parts[0].columns
+        if len(parts) == 1:
+            return parts[0]
+        if self._combine:
+            return self._combine(reduce(DataFrame.unionByName, parts)).select(*columns)
+        if not self._keys:
+            raise ValueError(f"{self._path} has unmerged loads and needs a rule to combine them")
+        numbered = (part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+        newest = (F.max_by(name, "_part").alias(name) for name in columns if name not in self._keys)
+        rows = reduce(DataFrame.unionByName, numbered)
+        return rows.groupBy(*self._keys).agg(*newest).select(*columns)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+    def _write(self, rows: DataFrame) -> dict:
         folder, size = OwnFolder(self._spark, self._path, "part"), Observation()
         counted = rows.observe(size, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder.path)
+        counted.write.partitionBy(*self._partition_by).parquet(folder.path)
         self._written.append(folder)
         return {"name": folder.name, "rows": size.get["rows"]}
 
-    def _commit(self, parts: list[dict], loads: Iterable[str] = ()) -> None:
+    def _commit(self, parts: list[dict], loads: Iterable[str]) -> None:
         version = self._state["version"] + 1
-        state = {"version": version, "parts": parts, "loads": sorted(self.loads.union(loads))}
+        state = {"version": version, "parts": parts, "loads": sorted(loads), "keys": self._keys}
         note = f"{self._path}/versions/{version:012d}.json"
         write_note(self._spark, note, json.dumps(state))
         # The previous version's parts stay for readers that are still at work on them.

@@ -2,16 +2,15 @@
 
 Spark's text source does not fit this input. It holds the whole listing on one machine, gives no
 row for an empty file, skips names that start with ``_`` or ``.``, and either drops a leading
-byte-order mark (by line) or cannot divide a large file (whole). Files are opened through
-``pyarrow.fs``, which serves local and mounted folders, HDFS and the common object stores.
+byte-order mark (by line) or cannot divide a large file (whole).
 """
 
-import math
-import re
+import os
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,26 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.settings import parallelism
-from tallymark.sources.folders import qualified
-from tallymark.sources.scratch import Snapshot, snapshot
+from tallymark.sources.pieces import PIECE_BYTES, PieceReader, open_file_system, reading_tasks
+from tallymark.sources.scratch import snapshot
 
 TEXT_SUFFIX = ".txt"
-PIECE_BYTES = 8 * 2**20
 
-_TASK_BYTES = 128 * 2**20
-_OPEN_COST_BYTES = 32 * 2**10
-_BATCH_BYTES = 4 * 2**20
+# A task descends into at most this many of the folders that it finds, and hands on the others.
+_FOLDERS_PER_TASK = 1000
 _BATCH_ENTRIES = 10_000
-_LEVELS_PER_JOB = 4
-_SAFE_CUT = re.compile(rb"[ \t\n]")
-_PIECE = pa.schema(
-    {
-        "file_path": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "body": pa.string(),
-        "ends_file": pa.bool_(),
-    }
-)
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
 
 
 @dataclass(frozen=True)
@@ -46,8 +34,8 @@ class TextTree:
     """The text files under a folder.
 
     ``files`` has one row per file: ``file_path`` relative to the folder, ``size``, and
-    ``modified_at`` in UTC. ``texts`` has one row per piece of a file, with its ``body`` and whether
-    it ``ends_file``. Pieces never divide a word or a CRLF, and an empty file has one empty piece.
+    ``modified_at`` in UTC. ``texts`` has one row per piece of a file, as ``PieceReader`` gives
+    them. Pieces never divide a word or a CRLF.
     """
 
     files: DataFrame
@@ -55,98 +43,85 @@ class TextTree:
 
 
 def read_text_tree(
-    spark: SparkSession, folder: str, piece_bytes: int | None = PIECE_BYTES
+    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES, strict: bool = False
 ) -> TextTree:
-    """Read every ``.txt`` file under ``folder``, in pieces of about ``piece_bytes`` or else whole.
+    """Read every ``.txt`` file under ``folder``, without entering linked folders.
 
-    Bytes that are not UTF-8 become U+FFFD.
+    Bytes that are not UTF-8 become U+FFFD, or in ``strict`` mode fail the job.
     """
+    reader = tree_reader(spark, folder, piece_bytes, strict)
+    files, count, size = list_files(spark, reader)
+    return TextTree(files, reader.read(files, reading_tasks(spark, count, size)))
+
+
+def tree_reader(
+    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES, strict: bool = False
+) -> PieceReader:
+    """A reader for the files under ``folder``, which must be one."""
     file_system, root = open_file_system(spark, folder)
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise NotADirectoryError(f"{folder} is not a folder")
+    return PieceReader(file_system, f"{root.rstrip('/')}/", piece_bytes, strict=strict)
 
-    listing = _list_files(spark, file_system, root)
-    relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    files = listing.df.select(relative.alias("file_path"), "size", "modified_at")
-
-    step = piece_bytes or listing.metrics["size"] + 1
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
-    tasks = math.ceil((listing.metrics["size"] + listing.count * _OPEN_COST_BYTES) / _TASK_BYTES)
-    texts = (
-        files.withColumn("offset", F.explode(offsets))
-        .repartition(max(tasks, parallelism(spark)), "file_path", "offset")
-        .mapInArrow(
-            partial(_read_pieces, file_system, root, step),
-            "file_path string, modified_at timestamp_ntz, body string, ends_file boolean",
-        )
-    )
-    return TextTree(files, texts)
-
-
-def open_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that holds what Spark calls ``folder``, and the path within it."""
-    uri = re.sub(r"^s3[an]:", "s3:", qualified(spark, folder))
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
-
-
-def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> Snapshot:
-    """Descend level by level, dealing each level's folders out to all cores, until none is left."""
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(root).alias("path"),
-        F.lit(True).alias("is_folder"),
-        F.lit(None).cast("long").alias("size"),
-        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-    )
-    totals = {"folders": F.count_if("is_folder"), "size": F.zeroifnull(F.sum("size"))}
-    listing = None
-    while listing is None or listing.metrics["folders"]:
-        for level in range(_LEVELS_PER_JOB):
-            dealt = entries.repartition(parallelism(spark), "path") if level or listing else entries
-            entries = dealt.mapInArrow(partial(_open_folders, file_system), entries.schema)
-        listing = snapshot(entries, replacing=listing, **totals)
-        entries = listing.df
-    return listing
-
-
-def _open_folders(
-    file_system: fs.FileSystem, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by the folders and text files inside it."""
-    for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for folder in batch["path"].filter(is_folder).to_pylist():
-            found = [
-                {"path": e.path, "is_folder": not e.is_file, "size": e.size, "modified_at": e.mtime}
-                for e in file_system.get_file_info(fs.FileSelector(folder))
-                if e.type == fs.FileType.Directory or (e.is_file and e.path.endswith(TEXT_SUFFIX))
-            ]
-            yield from pa.Table.from_pylist(found, batch.schema).to_batches(_BATCH_ENTRIES)
-
-
-def _read_pieces(
-    file_system: fs.FileSystem, root: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]
+
+def list_files(spark: SparkSession, reader: PieceReader) -> tuple[DataFrame, int, int]:
+    """The text files under the reader's root, with their number and total size.
+
+    A small tree is walked in one step. In a larger one, the folders that tasks hand on are dealt
+    out to all cores for the next step; files are never shuffled.
+    """
+    is_file = F.col("size").isNotNull()
+    totals = {"files": F.count_if(is_file), "size": F.zeroifnull(F.sum("size"))}
+    folders, steps = spark.range(1, numPartitions=1).select(F.lit(reader.root).alias("path")), []
+    while not steps or steps[-1].count > steps[-1].metrics["files"]:
+        walk = partial(_walk, reader.file_system, _FOLDERS_PER_TASK)
+        entries = folders.mapInArrow(walk, "path string, size long, modified_at timestamp_ntz")
+        steps.append(snapshot(entries, **totals))
+        folders = steps[-1].df.where(~is_file).repartition(parallelism(spark), "path")
+
+    relative = F.substr("path", F.lit(len(reader.root) + 1)).alias("file_path")
+    found = reduce(DataFrame.union, (step.df for step in steps)).where(is_file)
+    count, size = (sum(step.metrics[name] for step in steps) for name in totals)
+    return found.select(relative, "size", "modified_at"), count, size
+
+
+def _walk(
+    file_system: fs.FileSystem, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pieces, held = [], 0
-    for wanted in (row for batch in batches for row in batch.to_pylist()):
-        path, size, offset = wanted["file_path"], wanted["size"], wanted["offset"]
-        with file_system.open_input_file(f"{root}/{path}") as file:
-            start, end = (_next_cut(file, at, size) for at in (offset, offset + piece_bytes))
-            if start == end and size > 0:
-                continue
-            body = file.read_at(end - start, start).decode(errors="replace")
-        pieces.append({**wanted, "body": body, "ends_file": end == size})
-        held += end - start + len(path)
-        if held >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(pieces, _PIECE)
-            pieces, held = [], 0
-    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
-
-
-def _next_cut(file: pa.NativeFile, position: int, size: int) -> int:
-    """The start or end of the file, or else the first place after ``position`` between words."""
-    while 0 < position < size and (window := file.read_at(4096, position)):
-        if gap := _SAFE_CUT.search(window):
-            return min(position + gap.end(), size)
-        position += len(window)
-    return min(position, size)
+    """The text files under the given folders and, without a size, the folders not yet entered."""
+
+    def found(budget: int) -> Iterator[dict]:
+        for batch in batches:
+            waiting = deque(batch["path"].to_pylist())
+            while waiting:
+                for entry in _entries(file_system, waiting.popleft()):
+                    if "size" in entry or not budget:
+                        yield entry
+                    else:
+                        waiting.append(entry["path"])
+                        budget -= 1
+
+    entries = found(budget)
+    while portion := list(islice(entries, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(portion, _ENTRY)
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[dict]:
+    """The folders and text files directly in ``folder``.
+
+    A mounted folder is read by the operating system, which streams its entries and tells links.
+    """
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as scan:
+            for entry in scan:
+                if entry.is_dir(follow_symlinks=False):
+                    yield {"path": entry.path}
+                elif entry.name.endswith(TEXT_SUFFIX) and entry.is_file():
+                    size, modified_at = entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+                    yield {"path": entry.path, "size": size, "modified_at": modified_at}
+        return
+    for info in file_system.get_file_info(fs.FileSelector(folder)):
+        if info.type == fs.FileType.Directory:
+            yield {"path": info.path}
+        elif info.is_file and info.path.endswith(TEXT_SUFFIX):
+            yield {"path": info.path, "size": info.size, "modified_at": info.mtime}

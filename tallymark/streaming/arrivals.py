@@ -1,16 +1,27 @@
 """Streams of the files that arrive in a folder, a limited number of files per batch."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymark.functions.text import strip_line_end
 from tallymark.operators.layout import is_narrow
+from tallymark.operators.ranking import running_totals
 from tallymark.settings import parallelism
+from tallymark.sources.folders import make_folder
+from tallymark.sources.scratch import scratch_scope, snapshot
 from tallymark.sources.tables import SCHEMAS, VARIED_COLUMNS, read_table, table_path
+from tallymark.sources.text_tree import list_files, tree_reader
 
 FILES_PER_BATCH = 1000
 
+# Spark ignores files that are older than its newest by more than this, by default seven days.
+# Every file must count however late it comes, so the list of files seen is never pruned.
+_ANY_AGE = "1000000d"
+_LISTING = "file_path string, size long, modified_at timestamp_ntz"
+
 
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -24,16 +35,47 @@ def table_stream(
     return rows
 
 
-def text_file_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The files under a folder as ``file_path``, ``modified_at`` and ``body``."""
-    reader = _reader(spark, files_per_batch)
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+class WatchedTree:
+    """The text files that arrive under a folder: the same ones that the batch jobs read.
+
+    Spark's file source would miss some of them. So :meth:`discover` lists the tree in tasks and
+    adds the new paths to a table of ``arrivals``, one Parquet file per batch, and that is streamed.
+    A file must be complete when it appears, and is read once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        arrivals: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        strict: bool = False,
+    ) -> None:
+        self._spark, self._arrivals = spark, arrivals
+        self._files_per_batch = _checked(files_per_batch)
+        self._reader = tree_reader(spark, folder, strict=strict)
+        make_folder(spark, arrivals)
+
+    def discover(self) -> None:
+        """Record the files that are new. After a stop, those not yet recorded are found again."""
+        with scratch_scope():
+            files, _, _ = list_files(self._spark, self._reader)
+            new = snapshot(files.join(self.files(), "file_path", "anti"))
+            if not new.count:
+                return
+            placed = running_totals(new.df, ["file_path"], place=F.lit(1))
+            batch = F.floor((F.col("place") - 1) / self._files_per_batch).cast("int")
+            batches = placed.repartitionById(math.ceil(new.count / self._files_per_batch), batch)
+            batches.drop("place").write.mode("append").parquet(self._arrivals)
+
+    def files(self) -> DataFrame:
+        """All files that have been recorded."""
+        return self._spark.read.schema(_LISTING).parquet(self._arrivals)
+
+    def texts(self) -> DataFrame:
+        """The stream of their texts, in pieces that divide no word."""
+        files = _reader(self._spark, 1).schema(_LISTING).parquet(self._arrivals)
+        return self._reader.read(files, parallelism(self._spark))
 
 
 def line_stream(
@@ -45,6 +87,11 @@ def line_stream(
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    limit = _checked(files_per_batch)
+    return spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge=_ANY_AGE)
+
+
+def _checked(files_per_batch: int) -> int:
     if files_per_batch < 1:
         raise ValueError(f"a batch must hold at least one file, not {files_per_batch}")
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return files_per_batch

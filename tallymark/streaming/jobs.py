@@ -10,7 +10,7 @@ from tallymark.functions.murmur import Seed
 from tallymark.plans.sketches import REGISTERS, SEED
 from tallymark.sources.scratch import output_folder
 from tallymark.streaming import running
-from tallymark.streaming.arrivals import FILES_PER_BATCH, table_stream, text_file_stream
+from tallymark.streaming.arrivals import FILES_PER_BATCH, WatchedTree, table_stream
 
 
 def stream_word_counts(
@@ -32,10 +32,12 @@ def stream_folder_word_counts(
     batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Keep running word counts of the raw text files that arrive under a folder."""
     out = output_folder(spark, out_dir, "running-words")
-    return running.word_counts(text_file_stream(spark, folder, batch), out, every)
+    tree = WatchedTree(spark, folder, f"{out}/arrivals", batch, strict)
+    return running.tree_word_counts(tree, out, every)
 
 
 def stream_hll_registers(

@@ -1,14 +1,19 @@
 """Writing streams to stored tables, and running several of them as one job."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tallymark.settings import parallelism
-from tallymark.sources.stored_table import StoredTable, newest_per_key
+from tallymark.sources import faults
+from tallymark.sources.scratch import scratch_scope
+from tallymark.sources.stored_table import StoredTable
 
 # State that grows with the keys is kept on disk, and only its changes are uploaded per batch.
 _STATE_DEFAULTS = {
@@ -40,11 +45,37 @@ class StreamJob:
 
         Those rows hold totals and not increments, so a batch that is replayed does no harm.
         """
-        table = StoredTable(self._spark, self._path(name), aggregate.schema, newest_per_key(keys))
+        table = StoredTable(self._spark, self._path(name), aggregate.schema, keys=keys)
         writer = aggregate.writeStream.outputMode("update")
         self._writers[name] = writer.foreachBatch(_batch_handler(table, table.merge, then))
         return table
 
+    def keep_tallies(
+        self, name: str, tallies: DataFrame, key: str, on_change: Listener | None = None
+    ) -> StoredTable:
+        """:meth:`keep_current` for an aggregate that also counts malformed lines by their fault.
+
+        Those go to the stored table ``rejected``, so the source is read and parsed only once.
+        ``on_change`` is called with the rows that each batch has changed, once they are stored.
+        """
+
+        def good(rows: DataFrame) -> DataFrame:
+            return rows.where(~faults.is_fault()).drop("fault", "n")
+
+        def handle(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                changed = faults.stored_once(batch)
+                table.merge(good(changed.df))
+                if changed.metrics["faults"]:
+                    rejected.merge(faults.rejected_lines(changed.df, ["line_no"]))
+                if on_change:
+                    on_change(good(changed.df))
+
+        table = StoredTable(self._spark, self._path(name), good(tallies).schema, keys=[key])
+        rejected = StoredTable(self._spark, self._path("rejected"), keys=["line_no", "raw_line"])
+        self._writers[name] = tallies.writeStream.outputMode("update").foreachBatch(handle)
+        return table
+
     def publish(
         self,
         name: str,
@@ -64,20 +95,28 @@ class StreamJob:
         self._writers[name] = writer.option("path", self._path(name))
         return self._path(name)
 
+    def table(self, name: str, schema: StructType | str) -> StoredTable:
+        """The stored table ``name``, for results that the job writes itself."""
+        if name not in self._stored:
+            self._stored[name] = StoredTable(self._spark, self._path(name), schema)
+        return self._stored[name]
+
     def store(self, name: str, rows: DataFrame) -> None:
         """Replace the stored table ``name`` with the batch result ``rows``, now."""
-        if name not in self._stored:
-            self._stored[name] = StoredTable(self._spark, self._path(name), rows.schema)
-        self._stored[name].replace(rows)
+        self.table(name, rows.schema).replace(rows)
 
-    def run(self, every: str | None = None) -> None:
+    def run(self, every: str | None = None, feed: Callable[[], None] = lambda: None) -> None:
         """Process all that has arrived and return, or with ``every`` go on at that interval.
 
+        ``feed`` is called first, and then at the same interval, to put new input in the source.
         If one output fails, the others are stopped and its error is raised.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # Partitions of state are never coalesced, so their default should suit the cores.
         partitions = {"spark.sql.shuffle.partitions": str(parallelism(self._spark))}
+        interval = _seconds(self._spark, every) if every else math.inf
+        feed()
+        fed_at = time.monotonic()
         with ExitStack() as cleanup:
             running = []
             with _session_defaults(self._spark, _STATE_DEFAULTS | partitions):
@@ -87,6 +126,9 @@ class StreamJob:
                     cleanup.callback(running[-1].stop)
             while running:
                 time.sleep(_POLL_SECONDS)
+                if time.monotonic() - fed_at >= interval:
+                    feed()
+                    fed_at = time.monotonic()
                 for query in [query for query in running if not query.isActive]:
                     query.awaitTermination()
                     running.remove(query)
@@ -95,6 +137,11 @@ class StreamJob:
         return f"{self._out_dir}/{name}"
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(later)).first()[0] / 1000
+
+
 def _batch_handler(
     table: StoredTable, store: Listener, then: Listener | None
 ) -> Callable[[DataFrame, int], None]:

@@ -4,6 +4,8 @@ Each function writes under ``out_dir`` and returns the stored result. It process
 and stops, unless ``every`` names an interval, such as ``"1 minute"``, at which to go on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from tallymark.functions.murmur import Seed
 from tallymark.operators import hyperloglog, planets, readings, trends, word_sketches, words
 from tallymark.operators.graph import adjacency, degrees
 from tallymark.operators.layout import thin_copies
+from tallymark.operators.stats import stack
+from tallymark.sources.faults import with_fault
 from tallymark.sources.sinks import mark_rejected
+from tallymark.streaming.arrivals import WatchedTree
 from tallymark.streaming.runner import StreamJob
 
 
@@ -20,17 +25,19 @@ def word_counts(files: DataFrame, out_dir: str, every: str | None = None) -> Dat
 
     Publishing reads the whole table, so a run that works off a backlog does it once, at the end.
     """
-    job = StreamJob(files.sparkSession, out_dir)
+    return _count_words(StreamJob(files.sparkSession, out_dir), words.text_files(files), every)
 
-    def publish(counts: DataFrame) -> None:
-        job.store("checksum", words.checksum(counts))
-        job.store("top_words", words.top_words(counts))
 
-    counts = words.count_words(words.text_files(files))
-    table = job.keep_current("counts", counts, ["word"], publish if every else None)
-    job.run(every)
-    publish(table.compact())
-    return table.read()
+def tree_word_counts(tree: WatchedTree, out_dir: str, every: str | None = None) -> DataFrame:
+    """:func:`word_counts` of a watched folder, which also publishes the ``file_count`` found."""
+    texts = tree.texts()
+    job = StreamJob(texts.sparkSession, out_dir)
+
+    def discover() -> None:
+        tree.discover()
+        job.store("file_count", words.count_files(tree.files()))
+
+    return _count_words(job, texts, every, discover)
 
 
 def hll_registers(
@@ -56,31 +63,41 @@ def daily_distinct_words(files: DataFrame, out_dir: str, every: str | None = Non
     )
     table = job.keep_current("days", days.where(F.col("word_count") > 0), ["file_day"])
     job.run(every)
-    return table.compact()
+    return table.read()
 
 
 def follower_counts(lines: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
-    """Keep every user's number of ``followers``, and append malformed lines to ``rejected``."""
+    """Keep every user's number of ``followers``, and the malformed lines in ``rejected``."""
     job = StreamJob(lines.sparkSession, out_dir)
-    records = adjacency.parse_lines(lines)
-    table = job.keep_current("followers", degrees.follower_counts(records), ["user_id"])
-    job.append("rejected", records.where(~adjacency.is_ok()).select(*lines.columns, "status"))
+    records = with_fault(adjacency.parse_lines(lines), ~adjacency.is_ok())
+    table = job.keep_tallies("followers", degrees.follower_counts(records, "fault"), "user_id")
     job.run(every)
-    return table.compact()
+    return table.read()
 
 
 def top_star_systems(lines: DataFrame, k: int, out_dir: str, every: str | None = None) -> DataFrame:
-    """Publish the ``top`` systems after each batch, and append malformed lines to ``rejected``.
+    """Keep all ``totals``, publish the ``top`` after each batch, and keep ``rejected`` lines.
 
-    A total can fall, so the state holds every system and not only the current top.
+    The new top is found among the old one and the totals that changed. Only if the total of one of
+    its systems has fallen could another move up, and then all totals are ranked again.
     """
+    if k < 0:
+        raise ValueError(f"k must not be negative, not {k}")
     job = StreamJob(lines.sparkSession, out_dir)
-    records = planets.parse_lines(lines)
-    leaders = planets.system_totals(records).orderBy(*planets.by_value()).limit(k)
-    table = job.publish("top", leaders, lambda totals: planets.top_systems(totals, k))
-    job.append("rejected", records.where(planets.is_malformed()).select(*lines.columns, "status"))
+    top = job.table("top", "place int, star_system string, total_value long")
+
+    def publish(changed: DataFrame) -> None:
+        leaders = top.read().select("star_system", F.col("total_value").alias("before"))
+        both = stack(changed, leaders).groupBy("star_system").max().toDF("system", "now", "before")
+        contenders = both.select("system", F.coalesce("now", "before")).toDF(*changed.columns)
+        if top.folders and not both.where(F.col("now") < F.col("before")).isEmpty():
+            contenders = totals.read()
+        top.replace(planets.top_systems(contenders, k))
+
+    tallies = planets.tally(with_fault(planets.parse_lines(lines), planets.is_malformed()))
+    totals = job.keep_tallies("totals", tallies, "star_system", publish)
     job.run(every)
-    return table.read()
+    return top.read()
 
 
 def reading_ingest(raw: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
@@ -110,7 +127,7 @@ def trend_slopes(raw: DataFrame, out_dir: str, every: str | None = None) -> Data
     job = StreamJob(raw.sparkSession, out_dir)
     table = job.keep_current("slopes", trends.slopes(readings.clean(raw)), readings.SERIES)
     job.run(every)
-    return table.compact()
+    return table.read()
 
 
 def rental_daily_totals(rentals: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
@@ -136,4 +153,18 @@ def rental_daily_totals(rentals: DataFrame, out_dir: str, every: str | None = No
     )
     table = job.keep_current("totals", totals, day)
     job.run(every)
-    return table.compact()
+    return table.read()
+
+
+def _count_words(
+    job: StreamJob, texts: DataFrame, every: str | None, feed: Callable[[], None] = lambda: None
+) -> DataFrame:
+    def publish(counts: DataFrame) -> None:
+        job.store("checksum", words.checksum(counts))
+        job.store("top_words", words.top_words(counts))
+
+    counts = words.count_words(texts)
+    table = job.keep_current("counts", counts, ["word"], publish if every else None)
+    job.run(every, feed)
+    publish(table.read())
+    return table.read()

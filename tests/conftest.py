@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallymark.settings import BROADCAST_BYTES, BUCKET_PATHS, HOT_KEY_ROWS, HUB_PATHS
+from tallymark.sources import scratch
 from tests import awkward_rows
 from tests.support import configured, write_tables
 
@@ -30,16 +31,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def generated(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the generated data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A generated data set large enough for estimates and models to be judged on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +65,16 @@ def as_if_huge(spark):
     limits = {BROADCAST_BYTES: -1, HOT_KEY_ROWS: 4, HUB_PATHS: 16, BUCKET_PATHS: 10}
     with configured(spark, {setting.key: value for setting, value in limits.items()}):
         yield
+
+
+@pytest.fixture
+def snapshot_sizes(monkeypatch):
+    """The row counts of all intermediate tables, in the order in which they are written."""
+    sizes, original = [], scratch.Snapshot
+
+    def recording(df, count, *rest):
+        sizes.append(count)
+        return original(df, count, *rest)
+
+    monkeypatch.setattr(scratch, "Snapshot", recording)
+    return sizes

@@ -35,11 +35,11 @@ def write_tables(folder, **tables):
 
 
 def write_files(folder, contents):
-    """Write text files exactly as given, and return the folder."""
+    """Write files of text or bytes exactly as given, and return the folder."""
     for name, text in contents.items():
         path = Path(folder) / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(text.encode())
+        path.write_bytes(text if isinstance(text, bytes) else text.encode())
     return str(folder)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 import numpy as np
@@ -11,7 +12,14 @@ from tallymark.operators import climate_types
 from tallymark.plans import climate, climate_sql
 from tests import awkward_rows
 from tests.brute_force import quantile_range
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows,
+    run_sql,
+    write_files,
+    write_tables,
+)
 
 # Made up for the test, with two broken lines at the end.
 WEATHER = '''"TMIN","DATE","PRCP","NAME","STATION","TMAX"
@@ -97,6 +105,62 @@ def test_upsert_of_recent_deliveries_first_and_older_ones_later(spark, awkward_d
     assert_matches_sql(table, awkward_dir, climate_sql.LATEST_READINGS)
 
 
+def test_upsert_writes_only_what_a_run_adds(spark, tmp_path):
+    def run(readings):
+        folder = write_tables(tmp_path, station_readings=readings)
+        latest = climate.upsert_latest_readings(spark, folder, 1, f"{tmp_path}/out")
+        return sorted(row.tmax for row in latest.collect()), set(tmp_path.glob("out/latest/part-*"))
+
+    history = [("A", "a", f"2020-01-0{n}", None, "1", "0", datetime(2025, 1, 1)) for n in (1, 2, 3)]
+    corrected = [*history, ("A", "a", "20200102", None, "9", "0", datetime(2025, 1, 2))]
+    _, base = run(history)
+    values, parts = run(corrected)
+    assert values == [1, 1, 9] and run(corrected) == (values, parts)
+    assert [spark.read.parquet(str(part)).count() for part in parts - base] == [1]
+
+
+def daily(station, first, values):
+    """Raw readings of successive days; a day with the value None has no reading."""
+    return [
+        (station, "x", str(first + timedelta(n)), None, repr(t), repr(t), datetime(2025, 1, 1))
+        for n, t in enumerate(values)
+        if t is not None
+    ]
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_outliers(spark, request, tmp_path, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    first = date(2020, 1, 1)
+    readings = daily("A", first, [100, 1, 2, 3, 4, 5, 6, 7, 8]) + daily("A", first, [100])
+    readings += daily("few", first, [100, 1, 2, 3]) + daily("flat", first, [100] + [5] * 12)
+    folder = write_tables(tmp_path, station_readings=readings)
+    found = climate.reading_outliers(spark, folder, out_dir=f"{tmp_path}/out")
+    assert_same_rows(rows(found), [("A", "x", first, 100.0, 5.5, 2.5, 0.6745 * 94.5 / 2.5)] * 2)
+    assert spark.read.parquet(f"{tmp_path}/out/readings/is_outlier=false").count() == 25
+
+
+def test_warm_spells_cross_the_new_year_and_end_at_a_missing_day(spark, tmp_path):
+    winter = [10] * 29 + [12, 15, 11] + [10] * 30
+    readings = daily("A", date(2019, 12, 1), winter) + daily("A", date(2019, 12, 31), [19])
+    readings += daily("B", date(2020, 1, 1), [10] * 27 + [20, 20, None, 20])
+    found = climate.station_warm_spells(spark, write_tables(tmp_path, station_readings=readings))
+    assert rows(found) == [("A", "x", date(2019, 12, 30), date(2020, 1, 1), 3, 17, 10)]
+
+
+def test_a_noise_free_series_has_no_error(spark, tmp_path):
+    years = [(n - 3652) / 365.25 for n in range(1500)]
+    seasons = [90 * math.sin(math.tau * t) - 70 * math.cos(math.tau * t) for t in years]
+    exact = [50 + 0.3 * t + season for t, season in zip(years, seasons)]
+    noisy = [value + 5 * (-1) ** n for n, value in enumerate(exact)]
+    readings = daily("A", date(1990, 1, 1), exact) + daily("B", date(1990, 1, 1), noisy)
+    fits = climate.seasonal_trend_model(spark, write_tables(tmp_path, station_readings=readings))
+    first, second = sorted(rows(fits))
+    assert_same_rows([first], [("A", "x", 1500, 50.0, 0.3, 90.0, -70.0, 0.0)])
+    assert second[-1] == pytest.approx(5, abs=1e-3)
+
+
 def test_monthly_quartiles(spark, medium_dir):
     months = defaultdict(list)
     for key, readings in series_of(medium_dir).items():
@@ -164,3 +228,9 @@ def test_clusters_of_few_or_repeated_profiles(spark, levels):
 
 def test_no_clusters_without_profiles(spark, awkward_dir):
     assert rows(climate.station_climate_clusters(spark, awkward_dir)) == []
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(climate_types, "_MAX_ITERATIONS", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        climate.station_climate_clusters(spark, sample_dir)

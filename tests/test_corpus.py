@@ -3,14 +3,23 @@
 import itertools
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from tallymark.operators.frequent_words import frequent_words
-from tallymark.plans import corpus
-from tests.support import assert_same_rows, configured, rows, write_files, written_lines
+from tallymark.plans import corpus, imports, inputs, sketches
+from tallymark.sources.stored_table import StoredTable
+from tests.support import (
+    assert_same_rows,
+    configured,
+    rows,
+    write_files,
+    write_tables,
+    written_lines,
+)
 
 DATA = pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
 
@@ -67,6 +76,59 @@ def test_merging_the_corpus_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(rows(corpus.merge_word_counts(spark, awkward_dir, str(tmp_path))), first)
 
 
+def test_merging_follows_new_changed_and_removed_datasets(spark, tmp_path):
+    def merged(*files):
+        table = [(f"{name}/{n}.txt", name, datetime(2025, 3, 1), body) for name, n, body in files]
+        folder = write_tables(tmp_path, corpus_files=table)
+        total = sorted(rows(corpus.merge_word_counts(spark, folder, f"{tmp_path}/out")))
+        return total, StoredTable(spark, f"{tmp_path}/out/total").folders
+
+    a, b = ("a", 1, "x y y z"), ("b", 1, "y")
+    _, (base,) = merged(a)
+    total, folders = merged(a, b)
+    assert total == [("x", 1, 1), ("y", 3, 2), ("z", 1, 1)] and folders[0] == base
+    assert merged(a, b) == (total, folders)
+    assert merged(a, b, ("b", 2, "x"))[0] == [("x", 2, 2), ("y", 3, 2), ("z", 1, 1)]
+    assert merged(b)[0] == [("y", 1, 1)]
+
+
+def test_import_sets_aside_the_files_that_are_not_utf8(spark, tmp_path):
+    # Deliberately corrupted for the test: Latin-1, an overlong form, a surrogate, a cut-off end.
+    contents = (b"caf\xe9 x", b"\xc0\x80", b"a\xed\xa0\x80", b"ab\xe2\x82")
+    bad = {f"{number}.txt": content for number, content in enumerate(contents)}
+    good = {"d/a.txt": "\ufeffné \ufffd\r\n", "d/empty.txt": ""}
+    folder, tables = write_files(tmp_path / "in", bad | good), str(tmp_path / "tables")
+    offsets = dict(zip(bad, (3, 0, 1, 2)))
+    expected = [(name, "bad_encoding", len(bad[name]), offsets[name], None, None) for name in bad]
+    expected += [("d/a.txt", "ok", 12, None, 7, 2), ("d/empty.txt", "ok", 0, None, 0, 0)]
+    assert_same_rows(rows(imports.import_corpus(spark, folder, tables)), expected)
+    assert dict(rows(inputs.texts(spark, tables).select("file_path", "body"))) == good
+    rejected = spark.read.parquet(f"{tables}/rejected_files.parquet")
+    assert dict(rows(rejected.drop("byte_count"))) == offsets
+    with pytest.raises(PythonException, match=r"\d.txt is not UTF-8"):
+        imports.import_corpus(spark, folder, str(tmp_path / "other"), strict=True)
+
+
+def test_folder_study_equals_the_studies_of_the_imported_table(spark, tmp_path):
+    texts = {"a/x/1.txt": " ".join(map(str, range(900))), "b/2.txt": "p q p", "c/3.txt": " "}
+    root, out = write_files(tmp_path / "in", texts), tmp_path / "out"
+    study = sketches.hll_folder_study(spark, [f"{root}/{name}/" for name in "abc"], 7, 20, str(out))
+    assert sorted(row[:4] for row in rows(study)) == [
+        (name, m, true_n, 20 if m == 1024 else 2)
+        for name, true_n in (("a", 900), ("b", 2))
+        for m in (16, 256, 1024, 32768)
+    ]
+
+    imports.import_corpus(spark, f"{root}/a", str(tmp_path))
+    report = sketches.hll_error_report(spark, str(tmp_path), 7, 20)
+    swept = study.where("dataset = 'a' AND m = 1024").drop("dataset", "m")
+    assert_same_rows(rows(swept), rows(report))
+    lines = {path.name: spark.read.csv(str(path), header=True).count() for path in out.iterdir()}
+    assert lines == {"grid": 12, "estimates": 60, "summary": 2, "histogram": 42}
+    with pytest.raises(NotADirectoryError):
+        sketches.hll_folder_study(spark, [f"{root}/b/2.txt"])
+
+
 @DATA
 def test_approximate_distinct_words(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -1,6 +1,7 @@
 """The graph algorithms against brute force, on both their broadcast and their salted paths."""
 
 import random
+from dataclasses import astuple
 
 import pytest
 
@@ -15,10 +16,12 @@ from tallymark.operators.graph import (
     reach,
     suggestions,
 )
+from tallymark.operators.graph.hubs import Hubs
 from tallymark.operators.graph.model import Graph, Neighbours
 from tallymark.plans import follows, follows_sql
+from tallymark.settings import HUB_PATHS, REGION_LINKS
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql, written_lines
+from tests.support import assert_same_rows, configured, rows, run_sql, write_tables, written_lines
 
 
 def tangle():
@@ -94,13 +97,38 @@ def long_and_thin():
     return lists
 
 
-def test_shortcuts_change_no_distance_and_no_component(spark):
+@pytest.mark.parametrize("region_links", [250, 10**6])
+def test_regions_change_no_distance_and_no_component(spark, region_links):
     lists = long_and_thin()
     thin, expected = Graph.of_follows(records_of(spark, lists)), brute_force.graph_of(lists)
-    hops = brute_force.distances(brute_force.reverse(expected), 140)
-    assert dict(rows(reach.hop_distances(thin, 140))) == hops
-    found = rows(components.strongly_connected(thin))
-    assert_same_rows(found, brute_force.strong_components(expected))
+    with configured(spark, {REGION_LINKS.key: region_links}):
+        hops, found = reach.hop_distances(thin, 140), components.strongly_connected(thin)
+    assert dict(rows(hops)) == brute_force.distances(brute_force.reverse(expected), 140)
+    assert_same_rows(rows(found), brute_force.strong_components(expected))
+
+
+def scrambled(lists):
+    """The same graph under ids that say nothing about who is near whom."""
+    return [(owner * 7919 % 100_003, [n * 7919 % 100_003 for n in ids]) for owner, ids in lists]
+
+
+def test_a_ladder_of_a_thousand_layers_takes_few_steps(spark, snapshot_sizes):
+    lists = scrambled((n, [(n // 3 * 3 + step) % 3000 for step in (3, 4, 5)]) for n in range(3000))
+    ladder, expected = Graph.of_follows(records_of(spark, lists)), brute_force.graph_of(lists)
+    hops = brute_force.distances(brute_force.reverse(expected), 0)
+    assert dict(rows(reach.hop_distances(ladder, 0))) == hops and max(hops.values()) == 1000
+    assert_same_rows(rows(components.strongly_connected(ladder)), [(n, 0, 3000) for n in expected])
+    assert len(snapshot_sizes) < 45
+
+
+@pytest.mark.parametrize(("region_links", "most_steps"), [(8000, 80), (10**6, 20)])
+def test_a_band_of_400_layers_is_peeled_quickly(spark, snapshot_sizes, region_links, most_steps):
+    band = [(n, range(n + 1, n + 6)) for n in range(2000)]
+    lists = scrambled([*band, *((n, range(2000, 2012)) for n in range(2000, 2012))])
+    with configured(spark, {REGION_LINKS.key: region_links}):
+        core = cohesion.dense_core(Neighbours.of_follows(records_of(spark, lists)))
+    assert_same_rows(rows(core), brute_force.core(brute_force.graph_of(lists), 10))
+    assert core.count() == 12 and len(snapshot_sizes) < most_steps
 
 
 def test_hop_distances(graph, either_path):
@@ -127,6 +155,19 @@ def test_suggestions(graph, either_path):
     assert_same_rows(rows(suggestions.suggest(graph, 3)), brute_force.suggestions(GRAPH, 3))
 
 
+@pytest.mark.parametrize("hubs", [20, 70])
+def test_varied_hubs_give_exact_suggestions_from_small_tables(spark, snapshot_sizes, hubs):
+    chance, users = random.Random(8), 600
+    lists = [(user, chance.sample(range(hubs), 10)) for user in range(hubs, users)]
+    lists += [(hub, chance.sample(range(users), 6000 // hubs)) for hub in range(hubs)]
+    graph = Graph.of_follows(records_of(spark, lists))
+    with configured(spark, {HUB_PATHS.key: 2000}):
+        assert len(Hubs.of(graph).ids) == hubs
+        found = rows(suggestions.suggest(graph))
+    assert_same_rows(found, brute_force.suggestions(brute_force.graph_of(lists), 5))
+    assert max(snapshot_sizes) <= graph.edge_count + 6 * users
+
+
 def test_follower_lists(spark, either_path):
     expected = []
     for user in GRAPH:
@@ -197,6 +238,25 @@ def test_link_model_finds_held_out_follows(spark, medium_dir, tmp_path):
         assert 1 <= place <= 5 and 0 < score < 1 and other not in graph[user] | {user}
 
 
+def test_size_settings_do_not_change_what_the_model_learns(graph, request):
+    def trained():
+        model, evaluation = link_model.train(graph, 2, examples_per_user=8)
+        return [astuple(model), *rows(evaluation)]
+
+    enumerated = trained()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(trained(), enumerated, tolerance=1e-4)
+    assert enumerated[0][-1]
+
+
+def test_a_stored_model_says_whether_it_was_fitted_and_can_be_used_again(spark, tmp_path):
+    folder = write_tables(tmp_path, follow_lines=[(1, "1: 2"), (2, "2: 3")])
+    recommended = rows(follows.follow_link_model(spark, folder, 5, f"{tmp_path}/out"))
+    assert written_lines(tmp_path / "out/model")[1] == "0.0,1.0,1.0,0.0,false"
+    again = follows.follow_recommendations(spark, folder, f"{tmp_path}/out/model")
+    assert_same_rows(rows(again), recommended)
+
+
 def test_hub_shortlists_lose_no_recommendation(graph, request):
     model = link_model.LinkModel(-4.0, 1.0, 0.5, 2.0)
     enumerated = rows(link_model.recommend(graph, model, 2))

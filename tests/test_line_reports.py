@@ -2,9 +2,10 @@
 
 import pytest
 
-from tallymark.plans import follows, planets
+from tallymark.plans import follows, keys, planets
 from tallymark.sources.sinks import MalformedInputError
-from tests.support import assert_same_rows, rows, write_files, written_lines
+from tests.awkward_rows import BOM
+from tests.support import assert_same_rows, rows, write_files, write_tables, written_lines
 
 # Both files are made up for the test, malformed lines included.
 PLANETS = """Constellation,Star,Planet,c3,c4,value
@@ -24,7 +25,7 @@ def lines_file(tmp_path, text, *more):
 
 
 def set_aside(spark, out):
-    return dict(rows(spark.read.parquet(f"{out}/lines/rejected=true").select("raw_line", "status")))
+    return dict(rows(spark.read.parquet(f"{out}/rejected").select("raw_line", "status")))
 
 
 def test_system_totals(spark, tmp_path):
@@ -71,3 +72,42 @@ def test_followers_report_includes_users_without_a_line(spark, tmp_path):
 def test_strict_mode_fails_on_a_malformed_line(spark, tmp_path, job):
     with pytest.raises(MalformedInputError, match="not a record"):
         job(spark, lines_file(tmp_path, "not a record"), strict=True)
+
+
+def test_strict_mode_points_only_to_a_folder_that_will_last(spark, tmp_path):
+    path, out = lines_file(tmp_path, FOLLOWS, "oops", "oops"), str(tmp_path / "out")
+    with pytest.raises(MalformedInputError, match="name an output folder"):
+        follows.followers_report(spark, path, strict=True)
+    with pytest.raises(MalformedInputError, match=f"see {out}/rejected"):
+        follows.followers_report(spark, path, strict=True, out_dir=out)
+    assert rows(spark.read.parquet(f"{out}/rejected")) == [("oops", "no_colon", 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "text"),
+    [
+        (planets.top_star_systems, PLANETS),
+        (follows.follows_report, FOLLOWS),
+        (follows.followers_report, FOLLOWS),
+    ],
+)
+def test_clean_input_leaves_no_copy(spark, tmp_path, snapshot_sizes, job, text):
+    job(spark, lines_file(tmp_path, text * 100), out_dir=str(tmp_path / "out")).collect()
+    assert max(snapshot_sizes) <= 4 and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_byte_order_mark_means_the_same_in_a_file_as_in_a_table(spark, tmp_path):
+    lines = {
+        "follow_lines": f"{BOM}1: 2",
+        "planet_lines": f"{BOM}Orion,Prime,I,x,x,3",
+        "key_lines": f"{BOM}test",
+    }
+    folder = write_files(tmp_path, lines)
+    write_tables(tmp_path, **{name: [(1, line)] for name, line in lines.items()})
+    nobody = [(0, None, None, None, 0)]
+    assert rows(follows.out_degree_summary(spark, folder)) == nobody
+    assert rows(follows.follows_report(spark, f"{folder}/follow_lines")) == nobody
+    assert rows(follows.followers_report(spark, f"{folder}/follow_lines")) == nobody
+    assert rows(planets.star_system_totals(spark, f"{folder}/planet_lines")) == [(f"{BOM}Orion", 3)]
+    ((bucket, _),) = rows(keys.hash_bucket_histogram(spark, folder).where("frequency > 0"))
+    assert keys.hash_quality_report(spark, f"{folder}/key_lines").first().mean_bucket == bucket

@@ -19,6 +19,9 @@ from tests.support import configured, final_plan
         planets.constellation_rollup,
         follows.mutual_follows,
         climate.seasonal_trend_model,
+        climate.station_coverage,
+        climate.station_warm_spells,
+        climate.robust_trend_slopes,
         climate.yearly_temperature_anomaly,
     ],
 )

@@ -5,13 +5,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyarrow import fs
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from tallymark.operators import words
-from tallymark.sources import delimited, sinks, stored_table
-from tallymark.sources.scratch import scratch_scope, shared_folder, snapshot
-from tallymark.sources.stored_table import StoredTable, newest_per_key
+from tallymark.sources import delimited, sinks, stored_table, text_tree
+from tallymark.sources.pieces import WHOLE_FILES, PieceReader
+from tallymark.sources.scratch import output_folder, scratch_scope, shared_folder, snapshot
+from tallymark.sources.stored_table import StoredTable
 from tallymark.sources.text_tree import read_text_tree
 from tests.awkward_rows import BOM
 from tests.support import assert_same_rows, rows, write_files
@@ -25,7 +27,7 @@ TREE = {
 }
 
 
-@pytest.mark.parametrize("piece_bytes", [3, None])
+@pytest.mark.parametrize("piece_bytes", [3, WHOLE_FILES])
 def test_tree_gives_the_same_figures_in_pieces_as_whole(spark, tmp_path, piece_bytes):
     folder = write_files(tmp_path / "a tree #1", TREE | {"b.TXT": "no", "c.txt.bak": "no"})
     tree = read_text_tree(spark, folder, piece_bytes)
@@ -45,6 +47,45 @@ def test_tree_must_be_a_folder(spark, tmp_path):
             read_text_tree(spark, str(tmp_path / path))
 
 
+def test_linked_folders_are_not_entered(spark, tmp_path):
+    write_files(tmp_path, {"real/a.txt": "x"})
+    links = {"again": "real", "real/up": ".", "b.txt": "real/a.txt", "c.txt": "nowhere"}
+    for link, target in links.items():
+        (tmp_path / link).symlink_to(tmp_path / target)
+    files = read_text_tree(spark, str(tmp_path)).files
+    assert sorted(rows(files.select("file_path", "size"))) == [("b.txt", 1), ("real/a.txt", 1)]
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_large_tree_is_listed_in_several_steps(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(text_tree, "_FOLDERS_PER_TASK", 2)
+    names = [f"in/{n % 3}/{n % 5}/{n}.txt" for n in range(30)] + ["in/top.txt"]
+    root = write_files(tmp_path, dict.fromkeys(names, "ab") | {"in/0/other.md": "no"})
+    remote = PieceReader(fs.SubTreeFileSystem(root, fs.LocalFileSystem()), "in/")
+    reader = text_tree.tree_reader(spark, f"{root}/in") if is_mounted else remote
+    files, count, size = text_tree.list_files(spark, reader)
+    assert sorted(f"in/{row.file_path}" for row in files.collect()) == sorted(names)
+    assert (count, size) == (31, 62)
+
+
+def test_bad_bytes_are_replaced_and_located_or_refused(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    folder = write_files(tmp_path, {"bad.txt": b"one two caf\xe9 three"})
+    pieces = read_text_tree(spark, folder, 3).texts.where("bad_offset IS NOT NULL")
+    assert rows(pieces.select("body", "bad_offset")) == [("caf\ufffd ", 11)]
+    with pytest.raises(PythonException, match="bad.txt is not UTF-8 at byte 11"):
+        read_text_tree(spark, folder, strict=True).texts.collect()
+
+
+@pytest.mark.parametrize("few_files", [0, 32])
+def test_lines_keep_a_byte_order_mark_that_opens_a_file(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(delimited, "_FEW_FILES", few_files)
+    files = {"a 100% é": f"{BOM}a\r\n\n{BOM}b\n", "b": f"c\n{BOM}d", "c": BOM, "d": ""}
+    lines = delimited.read_lines(spark, write_files(tmp_path / "some lines", files))
+    expected = [f"{BOM}a", "", f"{BOM}b", "c", f"{BOM}d", BOM]
+    assert_same_rows(rows(lines), zip(expected))
+
+
 def test_csv_round_trip(spark, tmp_path):
     original = [(1, ' a, "b" \\', 0.1 + 0.2), (2, None, None), (-(2**63), "é", 1e-300)]
     table = spark.createDataFrame(original, "n long, text string, x double")
@@ -88,6 +129,14 @@ def test_a_scope_releases_only_its_own_snapshots(spark):
     assert [Path(kept.folder.path).exists() for kept in (outside, inside)] == [True, False]
 
 
+def test_a_scope_releases_default_outputs_but_not_named_ones(spark, tmp_path):
+    with scratch_scope():
+        folders = [output_folder(spark, named, "result") for named in (None, str(tmp_path / "out"))]
+        for folder in folders:
+            sinks.write_table(spark.range(1), folder)
+    assert [Path(folder).exists() for folder in folders] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -98,7 +147,7 @@ class TestStoredTable:
     SCHEMA = "key long, value long"
 
     def open(self, spark, path):
-        return StoredTable(spark, str(path), self.SCHEMA, newest_per_key(["key"]))
+        return StoredTable(spark, str(path), self.SCHEMA, keys=["key"])
 
     def load(self, spark, values):
         return spark.createDataFrame(list(values.items()), self.SCHEMA)
@@ -115,6 +164,23 @@ class TestStoredTable:
         table.compact()
         assert_same_rows(rows(spark.read.parquet(*table.folders)), expected.items())
 
+    def test_an_empty_load_writes_nothing(self, spark, tmp_path):
+        self.open(spark, tmp_path).merge(self.load(spark, {1: 1}))
+        before = sorted(tmp_path.rglob("*"))
+        self.open(spark, tmp_path).merge(self.load(spark, {}))
+        assert sorted(tmp_path.rglob("*")) == before
+
+    def test_many_small_loads_are_folded_without_the_base(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "_MAX_PARTS", 3)
+        self.open(spark, tmp_path).merge(self.load(spark, dict.fromkeys(range(9), 0)))
+        (base,) = self.open(spark, tmp_path).folders
+        for value in (1, 2, 3):
+            self.open(spark, tmp_path).merge(self.load(spark, {0: value}))
+        reader = StoredTable(spark, str(tmp_path))
+        assert len(reader.folders) == 2 and reader.folders[0] == base
+        assert dict(rows(reader.read())) == dict.fromkeys(range(9), 0) | {0: 3}
+        assert len(reader.superseded_folders()) == 3 and base not in reader.superseded_folders()
+
     def test_a_stop_before_the_commit_changes_nothing(self, spark, tmp_path, monkeypatch):
         self.open(spark, tmp_path).merge(self.load(spark, {1: 1}), ["first"])
 

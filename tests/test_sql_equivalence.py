@@ -68,6 +68,8 @@ SQL_OF_JOB = {
     climate.clean_observations: climate_sql.CLEAN_OBSERVATIONS,
     climate.reading_quality_audit: climate_sql.READING_QUALITY_AUDIT,
     climate.upsert_latest_readings: climate_sql.LATEST_READINGS,
+    climate.reading_outliers: climate_sql.READING_OUTLIERS,
+    climate.station_warm_spells: climate_sql.STATION_WARM_SPELLS,
     climate.trend_slopes: climate_sql.TREND_SLOPES,
     climate.top_slopes: climate_sql.TOP_SLOPES,
     climate.slope_five_numbers: climate_sql.SLOPE_FIVE_NUMBERS,

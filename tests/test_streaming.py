@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batches, the order of arrival and the stops."""
 
+import os
 import random
 import time
 from collections import defaultdict
@@ -11,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymark.plans import climate_sql, corpus_sql, sketches_sql
+from tallymark.plans import climate_sql, corpus, corpus_sql, sketches_sql
 from tallymark.sources.stored_table import StoredTable
 from tallymark.streaming import arrivals, jobs, jobs_sql, running
 from tests import awkward_rows
+from tests.awkward_rows import BOM
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows, write_files
 
 CASES = {
@@ -42,9 +44,15 @@ class Deliveries:
         self.data_dir = str(folder)
 
     def deliver(self, *numbers):
+        """Each file's time stamp is a year older than that of the one before, as in a backfill."""
         for number in numbers:
             part = pa.Table.from_pylist(self._rows[number::3], self._schema)
             pq.write_table(part, self._folder / f"{number}.parquet")
+            backdate(self._folder / f"{number}.parquet", years=number)
+
+
+def backdate(path, years):
+    os.utime(path, (time.time() - years * 365 * 86400,) * 2)
 
 
 def stored(spark, path, schema=None):
@@ -107,17 +115,55 @@ def test_text_files_give_published_top_words_checksum_and_estimate(spark, tmp_pa
     top = stored(spark, tmp_path / "top_words")
     assert sorted(top) == [(1, "to", 2), (2, "be", 1), (3, "not", 1), (4, "or", 1)]
 
-    running.hll_registers(arrivals.text_file_stream(spark, folder, 2), 0, 4096, str(tmp_path))
+    tree = arrivals.WatchedTree(spark, folder, f"{tmp_path}/arrivals")
+    running.hll_registers(tree.texts(), 0, 4096, str(tmp_path))
     assert stored(spark, tmp_path / "estimate", "estimate double") == [(pytest.approx(4, abs=0.1),)]
 
 
+def test_a_watched_folder_counts_what_the_batch_report_does(spark, tmp_path):
+    first = {"a.txt": f"{BOM}one two", "_b.txt": "two", ".c/_d/.e.txt": "three", "empty.txt": ""}
+    folder, out = write_files(tmp_path / "in", first | {"f.TXT": "no"}), tmp_path / "out"
+    (tmp_path / "in/link").symlink_to(tmp_path / "in/.c")
+    jobs.stream_folder_word_counts(spark, folder, batch=3, out_dir=str(out))
+    backdate(Path(write_files(folder, {"new/late.txt": "two"}), "new/late.txt"), years=30)
+    counts = jobs.stream_folder_word_counts(spark, folder, batch=3, out_dir=str(out))
+
+    assert dict(rows(counts)) == {f"{BOM}one": 1, "two": 3, "three": 1}
+    assert len(list(out.glob("progress/counts/commits/[0-9]*"))) == 3
+    report = dict(rows(corpus.word_frequency_report(spark, folder).select("metric", "amount")))
+    for metric, expected in {"file_count": 5, "checksum": 18}.items():
+        assert stored(spark, out / metric) == [(report[metric],)] == [(expected,)]
+
+
+def test_a_watched_folder_checks_its_arguments_and_in_strict_mode_its_bytes(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    folder = write_files(tmp_path, {"bad.txt": b"\xff"})
+    with pytest.raises(NotADirectoryError):
+        jobs.stream_folder_word_counts(spark, f"{folder}/bad.txt")
+    with pytest.raises(ValueError, match="at least one file"):
+        jobs.stream_folder_word_counts(spark, folder, batch=0)
+    with pytest.raises(StreamingQueryException, match="bad.txt is not UTF-8"):
+        jobs.stream_folder_word_counts(spark, folder, strict=True)
+
+
+def test_a_small_delivery_leaves_the_stored_base_alone(spark, tmp_path):
+    folders = []
+    for name, text in (("1", "1: 2 3 4 5 6\n"), ("2", "2: 3\n"), ("3", "")):
+        lines = arrivals.line_stream(spark, write_files(tmp_path / "in", {name: text}))
+        counts = running.follower_counts(lines, str(tmp_path))
+        folders.append(StoredTable(spark, f"{tmp_path}/followers").folders)
+    assert dict(rows(counts)) == {1: 0, 2: 1, 3: 2, 4: 1, 5: 1, 6: 1}
+    assert folders[1] == folders[2] == [*folders[0], folders[1][1]]
+
+
 def test_malformed_lines_are_set_aside_once_and_totals_can_fall(spark, tmp_path):
     # The lines are made up for the test.
     first, second = "A,Prime,I,x,x,9\nB,Prime,I,x,x,5\nbroken\n", "A,Prime,I,x,x,-7\n"
-    for name, text, leader in (("1", first, (1, "A", 9)), ("2", second, (1, "B", 5))):
-        lines = arrivals.line_stream(spark, write_files(tmp_path / "in", {name: text}))
-        assert rows(running.top_star_systems(lines, 1, str(tmp_path))) == [leader]
-    assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/rejected")), [("broken", "short")])
+    steps = [(first, "A", 9), (second, "B", 5), ("C,Prime,I,x,x,4\n", "B", 5), (first, "A", 11)]
+    for number, (text, *leader) in enumerate(steps):
+        lines = arrivals.line_stream(spark, write_files(tmp_path / "in", {str(number): text}))
+        assert rows(running.top_star_systems(lines, 1, str(tmp_path))) == [(1, *leader)]
+    assert_same_rows(stored(spark, tmp_path / "rejected"), [(None, "broken", "short", 2)])
 
 
 def test_a_job_with_an_interval_publishes_while_it_runs(spark, tmp_path):
@@ -129,9 +175,9 @@ def test_a_job_with_an_interval_publishes_while_it_runs(spark, tmp_path):
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
-    files = arrivals.text_file_stream(spark, folder)
+    tree = arrivals.WatchedTree(spark, folder, f"{tmp_path}/arrivals")
     with ThreadPoolExecutor() as threads:
-        job = threads.submit(running.word_counts, files, str(tmp_path), "100 milliseconds")
+        job = threads.submit(running.tree_word_counts, tree, str(tmp_path), "100 milliseconds")
         try:
             wait_for_checksum(3)
             Path(write_files(tmp_path, {"b.txt": "more"}), "b.txt").rename(f"{folder}/b.txt")
