@@ -36,12 +36,15 @@ def join_blocks(
     may_match: MayMatch,
     join: JoinRuns,
     schema: str,
+    per: str = "group",
 ) -> DataFrame:
     """Join with each other the ``rows`` that have the same non-null ``group``.
 
-    ``may_match`` gets two structs with the figures of ``summary``. ``join`` gets one group's rows
-    from a pair of blocks, in ``order``, and the two runs of them to compare. The runs are equal
-    where a block meets itself; otherwise the first ends where the second begins.
+    ``may_match`` gets two structs with the figures of ``summary``. ``join`` gets the rows of the
+    groups that a pair of blocks shares, in ``order``, and the two runs of them to compare. The runs
+    are equal where a block meets itself; otherwise the first ends where the second begins. It is
+    called once for each value of ``per``: the group, or a column that is equal for a range of
+    groups.
     """
     if block_rows < 1:
         raise ValueError(f"block_rows must be positive, not {block_rows}")
@@ -64,8 +67,8 @@ def join_blocks(
         blocks.join(sides, "block")
         .where(F.col("group").between(F.col("first_group"), F.col("last_group")))
         .drop("first_group", "last_group")
-        .repartition(tasks, "a", "b", "group")
-        .groupBy("a", "b", "group")
+        .repartition(tasks, "a", "b", per)
+        .groupBy("a", "b", per)
         .applyInArrow(lambda key, table: join_pair(key, table), schema)
     )
 

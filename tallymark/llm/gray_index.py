@@ -7,7 +7,7 @@ differences on its way down, and leaves a whole subtree as soon as they exceed t
 On its own that visits every subtree whose few leading bits are near enough, which at scale is a
 hundred blocks for each. So the index is built for ``limit + 1`` rotations of the bits. Two codes
 within the limit agree on the whole leading band of some rotation, which lets the search allow no
-difference in that band, and leaves a block with its neighbours as its only partners.
+difference in that band, so blocks meet only where they share a value of it.
 """
 
 from collections.abc import Iterator
@@ -43,15 +43,19 @@ def spanning_links(codes: DataFrame, max_distance: int, block_rows: int = 2**16)
         return (F.bit_count(differing) <= max_distance) & (differing.bitwiseAND(band) == 0)
 
     rotations = (_rotated(F.col("node"), turn * band_bits) for turn in range(max_distance + 1))
-    rows = codes.toDF("node").select("*", F.posexplode(F.array(*rotations)).alias("group", "code"))
+    rows = codes.toDF("node").select("*", F.posexplode(F.array(*rotations)).alias("turn", "code"))
+    # Codes agree on their leading band exactly if their Gray ranks do.
+    turn = F.shiftleft(F.col("turn").cast("long"), band_bits)
+    group = turn + F.shiftright("rank", _BITS - band_bits)
     return join_blocks(
-        with_gray_rank(rows),
+        with_gray_rank(rows).withColumn("group", group),
         ["rank"],
         block_rows,
         {"all_have": (F.bit_and, "code"), "any_has": (F.bit_or, "code")},
         may_match,
         partial(_join_runs, max_distance, band % 2**_BITS),
         "src long, dst long",
+        per="turn",
     )
 
 
