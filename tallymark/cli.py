@@ -4,6 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (imports, corpus, sketches, keys, rentals, planets, follows, climate, streaming_jobs)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType]) -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -29,10 +30,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymark")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(_dashed(name), help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -43,8 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    parser = build_parser(modules)
     options = vars(parser.parse_args(argv))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     spark = SparkSession.getActiveSession() or _new_session(job.__name__)
