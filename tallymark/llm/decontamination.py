@@ -53,7 +53,7 @@ def leaks(
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """The pairs of ``doc_id`` and ``item_id`` where tiles cover at least ``min_coverage`` of the item.
+    """Each ``doc_id`` and ``item_id`` where tiles cover at least ``min_coverage`` of the item.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Each pair has its ``coverage`` and its
     ``tiles``, counted in words from 0, and comes once even if rows repeat. Texts that are null or
@@ -202,7 +202,7 @@ def _may_hold(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, bloom: np.ndarray, min_match: int) -> DataFrame:
-    """The rows with ``seeds`` that pass the filter, with the words in those and their ``places``."""
+    """The rows with ``seeds`` that pass the filter, the words in those, and their ``places``."""
     shared = share(docs.sparkSession, (bloom, _case_folding()))
 
     def cut(batches: Batches) -> Batches:

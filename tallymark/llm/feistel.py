@@ -5,11 +5,11 @@ two halves are the digits at even and at odd places, and SHA-256 of the key and
 is added to the other.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymark.llm.expressions import let
+
 _STEPS = 10
 
 
@@ -43,8 +43,3 @@ def permute(digits: Column, bases: Column, key: str, tweak: str, inverse: bool =
             lambda state, step: shift_half(state, step, limits),
         ),
     )
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda, Spark would repeat it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -49,7 +49,8 @@ verdicts AS (
         WHEN list_unique(string_split(secret, '')) >= 6
          AND (secret LIKE 'AKIA%' OR secret ~ '.*[0-9].*' AND secret ~ '.*[A-Za-z].*')
          AND NOT regexp_matches(
-             secret, '(?i)example|sample|dummy|changeme|placeholder|your|xxxx|12345678') THEN 'owned'
+             secret, '(?i)example|sample|dummy|changeme|placeholder|your|xxxx|12345678')
+        THEN 'owned'
         END AS verdict
     FROM candidates GROUP BY secret
 ),

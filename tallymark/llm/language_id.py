@@ -159,7 +159,8 @@ def train(
     A language with more than ``docs_per_language`` documents is thinned to about that many, by a
     hash of the id. Their texts are used whole, and repeated rows count again.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.select("doc_id", "text", F.col("lang").cast("string"))
+    labelled = labelled.dropna(subset=["text", "lang"])
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")

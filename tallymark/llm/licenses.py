@@ -27,7 +27,9 @@ MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 # Only passages with one of these words can be notices; every template must have one.
-_CUE = r"(?i)licen[sc]e|copyright|rights reserved|permission|(?:released|distributed) (?:under|into)"
+_CUE = (
+    r"(?i)licen[sc]e|copyright|rights reserved|permission|(?:released|distributed) (?:under|into)"
+)
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
 _BLANK_LINE = re.compile(r"\n[^\w\n]*\n")
 _COMMENT_BLOCK = re.compile(r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+")
@@ -65,7 +67,7 @@ class TemplateIndex:
         return {term: weight / norm for term, weight in weights.items()}
 
     def nearest(self, passage: str) -> tuple[str, float]:
-        """The licence of the template most like ``passage``, the first among equals, and the cosine."""
+        """The licence of the first template that is most like ``passage``, and the cosine."""
         cosines = np.zeros(len(self._licenses))
         for term, weight in self.vector(_terms(passage)).items():
             if term in self._postings:
@@ -80,16 +82,16 @@ def scan(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Give each row of ``doc_id``, ``path`` and ``text`` its ``license``; paths are divided by ``/``.
+    """Give each row of ``doc_id``, ``path`` and ``text`` its ``license``.
 
     ``origin`` says where it comes from: the file is a ``license_file`` by its name, has a
     ``header`` anywhere in its text, or has ``inherited`` it from the nearest folder with a licence
-    file. ``stated_in`` is the path of that evidence and ``similarity`` its cosine. All four are null
-    if nothing applies. A licence file that matches no template gives ``NOASSERTION``.
+    file. ``stated_in`` is the path of that evidence and ``similarity`` its cosine. All four are
+    null if nothing applies. A licence file that matches no template gives ``NOASSERTION``.
 
     The best match of a text or a folder wins; among equals, the first licence and path in sort
-    order. A null or empty text has no notice, and a null path no folder. Repeated rows are each
-    returned.
+    order. Paths are divided by ``/``. A null or empty text has no notice, and a null path no
+    folder. Repeated rows are each returned.
     """
     path = F.col("path")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.documents import doc_id
-from tallymark.llm.feistel import let, permute
+from tallymark.llm.expressions import let
+from tallymark.llm.feistel import permute
 
 Permute = Callable[[Column, Column], Column]
 
@@ -27,7 +28,7 @@ _SSN_BASES, _UNUSED_AREA = [898, 99, 9999], 666
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of personal data: its ``shape``, and a ``pseudonym`` that is null for invalid values."""
+    """A kind of personal data: its ``shape``, and a ``pseudonym`` that is null if invalid."""
 
     name: str
     shape: str
@@ -61,7 +62,7 @@ def with_pseudonyms(text: Column, key: str, inverse: bool = False) -> Column:
 
 
 def _replacements(text: Column, key: str, inverse: bool = False) -> Column:
-    """For each candidate in ``text``, its ``kind`` if it is valid, and the ``value`` to put there."""
+    """For each candidate in ``text``, its ``kind`` if it is valid, and its new ``value``."""
     if not key:
         raise ValueError("the key must not be empty")
     hashed_key = hashlib.sha256(key.encode()).hexdigest()

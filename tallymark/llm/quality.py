@@ -7,17 +7,17 @@ length, and one stands in for any word that repeats the word before it.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import (
-    Batches,
     RollingHash,
     Words,
     code_points,
@@ -36,11 +36,11 @@ MIN_SCORE = 0.7
 
 _GRAM_SIZES = (2, 3, 4)
 _CLASSES = 2
-# They hold a space, so no word of a text can equal them.
+# They are white space, so no word of a text can equal them.
 _MARKERS = (" ", "\t\n")
 _SHARD_DOCS = 2000
-_LEARNING_RATE = 0.1
-_VECTOR_RATE = 20.0
+# A bucket has only a tiny share in a text's vector, so the vectors need far larger steps.
+_OUTPUT_RATE, _VECTOR_RATE = 0.1, 20.0
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ def train(
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     At most ``max_training_docs`` are used, chosen by a hash of the id, with their whole texts. They
-    are dealt into shards. In each of the ``passes``, every shard takes ``steps`` steps of stochastic
-    gradient descent in a task, and the shards' models are averaged.
+    are dealt into shards. In each of the ``passes``, every shard takes ``steps`` steps of
+    stochastic gradient descent in a task, and the shards' models are averaged.
 
     The model does not depend on how the input is partitioned. An id counts once, with its lowest
     label and its text that sorts first. Without any labelled document the model stays untrained.
@@ -141,7 +141,7 @@ def bag_of(text: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 def descend(
     model: QualityModel, texts: pa.Array, labels: np.ndarray, rates: np.ndarray, seed: int
 ) -> QualityModel:
-    """Take one gradient step on the cross-entropy per rate, going over the texts in random order."""
+    """Take one gradient step on the cross-entropy per rate, with the texts in random order."""
     model = QualityModel(model.weights.copy())
     vectors, output = model.vectors, model.output
     bags = [bag_of(texts.slice(row, 1), len(vectors)) for row in range(len(texts))]
@@ -154,7 +154,7 @@ def descend(
         error = np.exp(logits - np.logaddexp.reduce(logits))
         error[labels[row]] -= 1
         vectors[buckets] = used - np.outer(shares, rate * _VECTOR_RATE * error @ output)
-        output -= np.outer(rate * _LEARNING_RATE * error, hidden)
+        output -= np.outer(rate * _OUTPUT_RATE * error, hidden)
     return model
 
 
@@ -192,12 +192,12 @@ def _averaged_pass(
     return QualityModel(mean.reshape(model.weights.shape))
 
 
-def _scorer(docs: DataFrame, model: QualityModel):
+def _scorer(docs: DataFrame, model: QualityModel) -> Callable[[Column], Column]:
     margins = share(docs.sparkSession, model.margins)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
-        parts: Batches = slices([pa.record_batch({"text": texts})], "text")
+        parts = slices([pa.record_batch({"text": texts})], "text")
         return pa.array(np.concatenate([[], *(scores_of(p["text"], margins.value) for p in parts)]))
 
     return quality_score

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.llm.documents import doc_id
-from tallymark.llm.feistel import let
+from tallymark.llm.expressions import let
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import snapshot
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of candidate: the ``group`` that ends ``pattern``, if it has ``min_length`` characters.
+    """A kind of candidate: the ``group`` that ends ``pattern``, of at least ``min_length``.
 
     Matches are leftmost and do not overlap; one that is too short still takes up its text.
     """
@@ -70,7 +70,7 @@ def findings(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) -
 
 
 def report(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) -> DataFrame:
-    """Each row's ``doc_id`` and its :func:`findings` as an array by ``start``, empty if it has none."""
+    """Each row's ``doc_id`` and an array, maybe empty, of its :func:`findings` by ``start``."""
     scanned = _scanned(docs)
     finding = F.struct("start", "end", "kind", "verdict", "n_owners", "n_repositories")
     per_row = (
@@ -91,7 +91,7 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """Describe each match. Spark gives no positions, so ``advance`` runs from the last one's end."""
+    """Describe each match. Spark gives no positions, so ``advance`` runs from end to end."""
 
     def described(match: Column, gap: Column) -> Column:
         return let(

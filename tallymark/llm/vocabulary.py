@@ -11,7 +11,7 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
 # How a SentencePiece vocabulary spells a space.
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 
 
 def vocabulary_file(path: str | None, default_name: str) -> Path:

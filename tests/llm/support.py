@@ -38,7 +38,7 @@ AWKWARD = [
     (None, prose(8)),
     (None, None),
     (-(2**63), "one"),
-    (2**63 - 1, "﻿Été \U0001f30d▁x\x00 日本語　é \xa0 <|endoftext|> it's  "),
+    (2**63 - 1, "\ufeffÉté \U0001f30d\u2581x\x00 日本語\u3000e\u0301\xa0 <|endoftext|> it's  "),
     (9, LONG_TEXT),
     (10, "a" * 100_000),
 ]

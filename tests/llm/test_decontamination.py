@@ -88,12 +88,19 @@ def test_reordered_and_awkward_documents(spark):
 
 def test_job_flags_the_documents_that_quote_an_item(spark, medium_dir):
     items = [" ".join(words_of(row["text"])) for row in stored(medium_dir, "benchmark")]
-    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in stored(medium_dir, "documents")}
-    found = dict(rows(jobs.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated")))
+    docs = stored(medium_dir, "documents")
+    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in docs}
+    found = dict(row[:2] for row in rows(jobs.benchmark_contamination(spark, medium_dir)))
     assert found == {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(found.values())
 
 
 def test_an_empty_benchmark(spark):
-    found = decontamination.flag_contaminated(documents(spark, [(1, prose(1))]), benchmark_of(spark, []))
+    docs = documents(spark, [(1, prose(1))])
+    found = decontamination.flag_contaminated(docs, benchmark_of(spark, []))
     assert rows(found) == [(1, False, 0, None, 0.0, 0)]
+
+
+def test_no_documents(spark):
+    benchmark = benchmark_of(spark, [(1, prose(1))])
+    assert rows(decontamination.flag_contaminated(documents(spark, []), benchmark)) == []

@@ -44,7 +44,8 @@ def test_lattice_sums_over_all_segmentations():
     lattice = Lattice(trie, pa.array(WORDS))
     assert lattice.log_likelihoods(chances) == pytest.approx(np.log(totals))
     assert np.allclose(lattice.expected_counts(chances, counts), uses)
-    one, three = Lattice(trie, pa.array(["a" * RUN_BYTES, "aaa" * RUN_BYTES])).log_likelihoods(chances)
+    long_words = pa.array(["a" * RUN_BYTES, "aaa" * RUN_BYTES])
+    one, three = Lattice(trie, long_words).log_likelihoods(chances)
     assert three == pytest.approx(3 * one)
 
 
@@ -72,7 +73,8 @@ def test_awkward_documents(spark):
     model = language_id.train(labelled(spark, triples))
     assert model.languages == ["made-up", "ru"]
 
-    found = rows(language_id.predict(documents(spark, [*AWKWARD, (30, "ДВА"), (31, "1 + 2")]), model))
+    docs = documents(spark, [*AWKWARD, (30, "ДВА"), (31, "1 + 2")])
+    found = rows(language_id.predict(docs, model))
     assert len(found) == len(AWKWARD) + 2
     assert {row for row in found if row[2] < 0.5} == {(i, "und", 0) for i in (1, 2, 3, 31, None)}
     known = {row[:2] for row in found if row[0] in (4, 6, 9, 30)}

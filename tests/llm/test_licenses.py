@@ -1,4 +1,4 @@
-"""Licence matching against dense cosines, and inheritance on a small tree. The files are made up."""
+"""Licence matching against dense cosines, and inheritance in a small, made-up tree."""
 
 import math
 import re
@@ -89,7 +89,8 @@ def test_the_nearest_licence_file_is_inherited(spark, request, tmp_path, is_huge
 def test_awkward_files_under_a_licence_at_the_root(spark):
     triples = [(doc_id, "x/same.txt", text) for doc_id, text in AWKWARD]
     found = licenses.scan(files_of(spark, [*triples, (20, "LICENSE", MIT), (21, None, "x")]))
-    expected = [(doc_id, "MIT", 1.0) for doc_id, _ in AWKWARD] + [(20, "MIT", 1.0), (21, None, None)]
+    expected = [(doc_id, "MIT", 1.0) for doc_id, _ in AWKWARD]
+    expected += [(20, "MIT", 1.0), (21, None, None)]
     assert_same_rows(rows(found.select("doc_id", "license", "similarity")), expected)
 
 

@@ -78,10 +78,10 @@ def test_awkward_documents_round_trip(spark):
 
 
 def test_decoding_control_ids_nulls_and_stray_bytes(spark, library):
-    word, stray = library.piece_to_id("▁the"), library.piece_to_id("<0xFF>")
+    word, stray = library.piece_to_id("\u2581the"), library.piece_to_id("<0xFF>")
     lists = [(1, [library.bos_id(), word, None, library.eos_id()]), (2, None), (3, [stray])]
     table = spark.createDataFrame(lists, "doc_id long, ids array<int>")
-    assert rows(merge_dropout.decode(table)) == [(1, "the"), (2, ""), (3, "�")]
+    assert rows(merge_dropout.decode(table)) == [(1, "the"), (2, ""), (3, "\ufffd")]
 
 
 def test_job_decodes_with_the_library(spark, library, sample_dir):

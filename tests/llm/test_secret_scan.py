@@ -38,7 +38,7 @@ def owned(spark, quadruples):
 
 def test_base_spans_equal_pythons(spark, tmp_path):
     chance = random.Random(4)
-    parts = ["token", "ApiKey", "PASSWD", "toKen", "=", ": ", '"', " ", "\U0001f30d", "\n"]
+    parts = ["token", "ApiKey", "PASSWD", "to\u212aen", "=", ": ", '"', " ", "\U0001f30d", "\n"]
     parts += ["AKIA", "Q7" * 4, "0a1b2c3d4e5f", "x-y", "secret=", "AKIA" + "Z9" * 8]
     pairs = [(100 + n, "".join(chance.choices(parts, k=60))) for n in range(300)]
     pairs += [*AWKWARD, (20, f"{LONG_TEXT} token=abcdef"), (21, "token=token: abcdefgh")]

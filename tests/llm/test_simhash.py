@@ -34,7 +34,8 @@ def close_codes(count):
     chance, codes = random.Random(3), [0, 2**64 - 1, 2**63]
     while len(codes) < count:
         start = chance.choice([chance.getrandbits(64), chance.getrandbits(32), *codes[-4:]])
-        codes.append(start ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
+        flipped = chance.sample(range(64), chance.randint(1, 4))
+        codes.append(start ^ sum(1 << bit for bit in flipped))
     return sorted(set(codes))
 
 

@@ -37,7 +37,7 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-PARTS = [*"ab1'.s \n\t\x1c\x85\xa0 　é日\U0001f30d", "  ", "'ll", "<|endoftext|>"]
+PARTS = [*"ab1'.s \n\t\x1c\x85\xa0\u2003\u3000é日\U0001f30d", "  ", "'ll", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -93,7 +93,8 @@ def test_code_round_trip(sequences, block_ids):
     ids = np.array([i for sequence in sequences for i in sequence], int)
     counts = np.array([len(sequence) for sequence in sequences])
     code = HuffmanCode.of_counts(np.bincount(ids, minlength=1), 6)
-    assert code.decode(*code.encode(ids, counts, block_ids), counts, block_ids).tolist() == list(ids)
+    bits, checkpoints = code.encode(ids, counts, block_ids)
+    assert code.decode(bits, checkpoints, counts, block_ids).tolist() == ids.tolist()
 
 
 def test_awkward_documents_round_trip_through_ordered_files(spark, library, tmp_path):
