@@ -14,11 +14,11 @@ from tallymark.sources.scratch import snapshot
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those that it rejects.
+    """Train the quality classifier on the folder's labelled documents, and drop what it rejects.
 
     Every row is judged by its own text, a null one as empty. Without any label, all rows stay.
     """
-    model = quality.train(docs, inputs.training_labels(spark, sf_dir))
+    model = quality.train(inputs.documents(spark, sf_dir), inputs.training_labels(spark, sf_dir))
     return quality.drop_rejected(docs.select(*DOCUMENT_COLUMNS), model)
 
 
@@ -67,7 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of the folder ``sf_dir``.
 
-    Each stage's result is written as Parquet to the shared folder, where it replaces the one before.
+    Each stage's result is written as Parquet to the shared folder, where it replaces the one
+    before.
     """
     docs, stored = inputs.documents(spark, sf_dir), None
     *earlier, last = (stage for _, stage in STAGES)
