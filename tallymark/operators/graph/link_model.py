@@ -1,8 +1,8 @@
 """A learned ranking of whom each user is likely to follow next.
 
-The graph has no dates, so some follows are hidden and a logistic regression learns to find them
-again among the users two steps away and the followers not followed back. Other hidden follows,
-which it never sees, measure how well it does.
+Some follows are hidden, and a logistic regression learns to find them again among the users two
+steps away and the followers not followed back. Other hidden follows, which it never sees, measure
+how well it does. Follows with dates are hidden from the latest backwards, and others by hash.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,7 @@ from tallymark.sources.scratch import snapshot
 
 # Follows are dealt into this many folds: one is learned from, one tested on, the rest stay visible.
 FOLDS = 10
+EXAMPLES_PER_USER = 100
 
 _FEATURES = ("go_betweens", "follows_back", "popularity")
 # A candidate's marks: it follows the user, or the user's follow of it is hidden, to be found again.
@@ -48,18 +49,58 @@ class LinkModel:
         return total.where(features["go_betweens"] + features["follows_back"] > 0)
 
 
-def train(graph: Graph, k: int = 5, examples_per_user: int = 100) -> tuple[LinkModel, DataFrame]:
+def train(
+    graph: Graph, k: int = 5, examples_per_user: int = EXAMPLES_PER_USER
+) -> tuple[LinkModel, DataFrame]:
     """The fitted model, and its held-out ``recall`` at ``k`` beside that of plain suggestions.
 
     It learns from each user's ``examples_per_user`` best candidates by the unfitted weights. Those
     are found exactly, so no size setting changes the model.
     """
     fold = F.pmod(F.xxhash64("src", "dst"), F.lit(FOLDS))
-    visible = Graph.of_pairs(graph.edges.where(fold > 1).withColumn("times", F.lit(1)))
-    learned, tested = (graph.edges.where(fold == number) for number in (0, 1))
+    return _train(graph.edges.withColumn("fold", fold), k, examples_per_user)
+
+
+def train_on_history(
+    events: DataFrame, k: int = 5, examples_per_user: int = EXAMPLES_PER_USER
+) -> tuple[LinkModel, DataFrame]:
+    """:func:`train` on a log of follows, testing on the last tenth of its time span.
+
+    A pair counts from its first event. Events with a null, and self-follows, are left out.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "followed_at")
+    dated = events.select("follower_id", "followed_id", seconds).toDF("src", "dst", "time")
+    follows = snapshot(
+        dated.dropna().where("src != dst").groupBy("src", "dst").agg(F.min("time").alias("time")),
+        first=F.zeroifnull(F.min("time")),
+        last=F.zeroifnull(F.max("time")),
+    )
+    first, last = follows.metrics["first"], follows.metrics["last"]
+    fold = F.floor((last - F.col("time")) * FOLDS / (last - first + 1))
+    return _train(follows.df.select("src", "dst", fold.alias("fold")), k, examples_per_user)
+
+
+def recommend(graph: Graph, model: LinkModel, k: int = 5) -> DataFrame:
+    """Each user's ``k`` likeliest next follows, with a ``score`` from 0 to 1 and its evidence."""
+    top = best_candidates(graph, k, model.log_odds, _followers(graph))
+    return top.select(
+        "user_id",
+        "place",
+        "suggested_id",
+        (1 / (1 + F.exp(-F.col("merit")))).alias("score"),
+        "via_count",
+        _has_mark(_FOLLOWER).alias("is_follower"),
+    )
+
+
+def _train(edges: DataFrame, k: int, examples_per_user: int) -> tuple[LinkModel, DataFrame]:
+    """Test on the ``edges`` of ``fold`` 0, learn from those of fold 1, and see only the others."""
+    fold = F.col("fold")
+    visible = Graph.of_pairs(edges.where(fold > 1).select("src", "dst", F.lit(1).alias("times")))
+    tested, learned = (edges.where(fold == number).drop("fold") for number in (0, 1))
 
     def marked(*pairs: tuple[DataFrame, int]) -> DataFrame:
-        parts = (edges.withColumn("marks", F.lit(mark)) for edges, mark in pairs)
+        parts = (hidden.withColumn("marks", F.lit(mark)) for hidden, mark in pairs)
         return stack(_followers(visible), *parts)
 
     for_learning = marked((learned, _HIDDEN))
@@ -79,19 +120,6 @@ def train(graph: Graph, k: int = 5, examples_per_user: int = 100) -> tuple[LinkM
     return model, stack(*results)
 
 
-def recommend(graph: Graph, model: LinkModel, k: int = 5) -> DataFrame:
-    """Each user's ``k`` likeliest next follows, with a ``score`` from 0 to 1 and its evidence."""
-    top = best_candidates(graph, k, model.log_odds, _followers(graph))
-    return top.select(
-        "user_id",
-        "place",
-        "suggested_id",
-        (1 / (1 + F.exp(-F.col("merit")))).alias("score"),
-        "via_count",
-        _has_mark(_FOLLOWER).alias("is_follower"),
-    )
-
-
 def _followers(graph: Graph) -> DataFrame:
     return graph.edges.select("dst", "src", F.lit(_FOLLOWER)).toDF("src", "dst", "marks")
 

@@ -185,15 +185,23 @@ def follow_link_model(
 
     Writes the CSVs ``model``, with the weights, and ``evaluation``, with the held-out recall.
     """
-    out = output_folder(spark, out_dir, "link-model")
     graph = _graph(spark, data_dir)
     model, evaluation = link_model.train(graph, k)
-    weights = (F.lit(weight).alias(name) for name, weight in asdict(model).items())
-    sinks.write_csv(spark.range(1, numPartitions=1).select(*weights), f"{out}/model")
-    sinks.write_csv(evaluation, f"{out}/evaluation")
+    _store_model(model, evaluation, out_dir)
     return link_model.recommend(graph, model, k)
 
 
+def follow_link_backtest(
+    spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Learn the link model from a dated log of follows, and measure how many later ones it finds.
+
+    Writes the CSVs ``model`` and ``evaluation``, and gives the latter.
+    """
+    events = inputs.table(spark, data_dir, "follow_events")
+    return _store_model(*link_model.train_on_history(events, k), out_dir)
+
+
 def follow_recommendations(
     spark: SparkSession, data_dir: str, model_dir: str, k: int = 5
 ) -> DataFrame:
@@ -202,6 +210,16 @@ def follow_recommendations(
     return link_model.recommend(_graph(spark, data_dir), link_model.LinkModel(**weights), k)
 
 
+def _store_model(
+    model: link_model.LinkModel, evaluation: DataFrame, out_dir: str | None
+) -> DataFrame:
+    spark = evaluation.sparkSession
+    out = output_folder(spark, out_dir, "link-model")
+    weights = (F.lit(weight).alias(name) for name, weight in asdict(model).items())
+    sinks.write_csv(spark.range(1, numPartitions=1).select(*weights), f"{out}/model")
+    return sinks.write_csv(evaluation, f"{out}/evaluation")
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of_follows(inputs.follow_records(spark, data_dir))
 

@@ -1,10 +1,11 @@
-"""The six raw input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""The raw input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "corpus_files": "file_path string, dataset string, modified_at timestamp_ntz, body string",
     "follow_lines": "line_no long, raw_line string",
+    "follow_events": "event_id long, follower_id long, followed_id long, followed_at timestamp_ntz",
     "planet_lines": "line_no long, raw_line string",
     "key_lines": "line_no long, key_text string",
     "station_readings": (
@@ -21,6 +22,7 @@ SCHEMAS = {
 VARIED_COLUMNS = {
     "corpus_files": "file_path",
     "follow_lines": "line_no",
+    "follow_events": "event_id",
     "planet_lines": "line_no",
     "key_lines": "line_no",
     "station_readings": "obs_date",

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import astuple
+from datetime import datetime
 
 import pytest
 
@@ -238,6 +239,21 @@ def test_link_model_finds_held_out_follows(spark, medium_dir, tmp_path):
         assert 1 <= place <= 5 and 0 < score < 1 and other not in graph[user] | {user}
 
 
+def test_link_model_finds_later_follows(spark, medium_dir):
+    recall = {row[0]: row[3] for row in rows(follows.follow_link_backtest(spark, medium_dir))}
+    assert recall["model"] > max(recall["go_betweens"], 0.1)
+
+
+def test_a_backtest_holds_out_only_pairs_that_are_new_at_the_end(spark, tmp_path):
+    early, late = datetime(2025, 1, 1), datetime(2025, 12, 31)
+    log = [(1, 2, early), (2, 3, early), (1, 2, late), (1, 3, late), (1, 3, late), (9, 1, late)]
+    log += [(4, 4, late), (None, 1, late), (5, 1, None)]
+    for events, counts in ((log, (2, 1, 0.5)), ([], (0, 0, None))):
+        folder = write_tables(tmp_path, follow_events=[(n, *e) for n, e in enumerate(events)])
+        found = rows(follows.follow_link_backtest(spark, folder))
+        assert_same_rows(found, [("model", *counts), ("go_betweens", *counts)])
+
+
 def test_size_settings_do_not_change_what_the_model_learns(graph, request):
     def trained():
         model, evaluation = link_model.train(graph, 2, examples_per_user=8)
