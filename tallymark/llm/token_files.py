@@ -22,6 +22,8 @@ from tallymark.sources.scratch import snapshot
 
 _RECORD = "doc_id long, start long, n_tokens long, checkpoints array<long>, bits binary"
 _LOWEST_LONG = -(2**63)
+# Bounds the broadcast list of files to 24 MB. Past this many, files grow instead.
+_MAX_FILES = 2**20
 
 
 def write(
@@ -40,10 +42,14 @@ def write(
         raise ValueError("block_ids and file_ids must be positive")
     spark = tokens.sparkSession
     id_bytes = F.max(F.try_divide(F.length("ids"), "n_tokens")).cast("int")
-    stored = snapshot(tokens.select("doc_id", "n_tokens", "ids"), id_bytes=id_bytes)
+    stored = snapshot(
+        tokens.select("doc_id", "n_tokens", "ids"),
+        id_bytes=id_bytes,
+        total=F.zeroifnull(F.sum("n_tokens")),
+    )
     id_type = f"<u{stored.metrics['id_bytes'] or 4}"
     code = HuffmanCode.of_counts(_id_counts(stored.df, id_type), max_bits)
-    layout = _file_layout(stored.df, file_ids)
+    layout = _file_layout(stored.df, max(file_ids, stored.metrics["total"] // _MAX_FILES + 1))
     shared = share(spark, (code, layout))
 
     def encode(batches: Batches) -> Batches:
