@@ -3,6 +3,7 @@
 import json
 import os
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymark.llm.arrays import (
-    Batches,
-    binary_array,
-    offsets_of,
-    raw_bytes,
-    share,
-    slices,
-)
+from tallymark.llm.arrays import Batches, binary_array, offsets_of, raw_bytes, share, slices
 from tallymark.llm.documents import doc_id, whole_text
 from tallymark.llm.vocabulary import BYTE_BPE_FILE, vocabulary_file
 
-_SLICE_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 512
+_SLICE_BYTES = 8 * 2**20
+# The library is fastest on phrases of a few dozen words.
+_WORDS_PER_PHRASE, _WORDS_PER_CALL = 24, 1024
 _REMEMBERED_BYTES = 64 * 2**20
 # The UTF-8 bytes that no white space character begins with.
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -71,8 +66,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets."""
         data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+        is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -98,17 +92,18 @@ class WordTokenizer:
         answers = (self._ask(new.slice(first, _WORDS_PER_CALL)) for first in calls)
         self._ids = pa.concat_arrays([self._ids, *answers])
         self._words = pa.concat_arrays([self._words, new])
+        # The pool would keep the arrays just replaced, which no later and larger ones fit into.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        (encoding,) = self._library.encode_batch_fast(
-            [words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.array(encoding.ids, self._id_type)
+        data, word_offsets = raw_bytes(words)
+        begins_phrase = ~_safe_cuts(data)[word_offsets]
+        begins_phrase[::_WORDS_PER_PHRASE] = True
+        phrases = binary_array(data, word_offsets[begins_phrase]).cast(pa.string()).to_pylist()
+        encodings = self._library.encode_batch_fast(phrases, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._id_type)
         token_offsets = offsets_of(self._token_bytes[ids])
-        word_offsets = offsets_of(pc.binary_length(words).to_numpy())
         return binary_array(ids, np.searchsorted(token_offsets, word_offsets))
 
     @cached_property
@@ -119,3 +114,11 @@ class WordTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, their end included, whether a space and a word follow it."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    return is_cut
