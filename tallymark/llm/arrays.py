@@ -5,6 +5,7 @@ Many short sequences are held as one flat array and their ``offsets``: sequence
 """
 
 import pickle
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 2**20
 _ROW_BYTES = 64
+_SPACE_AFTER_WORD = re.compile(rb"(?<=[^ ]) ")
 _ALL_BITS = 2**64 - 1
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -53,6 +55,29 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_BY
         yield pa.concat_batches(held)
 
 
+def portions(strings: pa.Array, size: int = _SLICE_BYTES) -> list[pa.Array]:
+    """``strings`` in consecutive arrays of about ``size`` bytes; there is always at least one."""
+    batches = slices([pa.record_batch({"value": strings})], "value", size)
+    return [batch["value"] for batch in batches] or [strings]
+
+
+def cut_long(texts: pa.Array, size: int = _SLICE_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """Cut each text before the first space that follows a word after every ``size`` bytes.
+
+    Gives the parts, and the offsets of the texts among them.
+    """
+    data, offsets = raw_bytes(texts)
+    rows, cuts = [], []
+    for row in np.flatnonzero(np.diff(offsets) > size):
+        start = offsets[row]
+        while space := _SPACE_AFTER_WORD.search(data.data, start + size, offsets[row + 1]):
+            start = space.start()
+            rows.append(row)
+            cuts.append(start)
+    parts = binary_array(data, np.insert(offsets, np.array(rows, int) + 1, cuts))
+    return parts.view(pa.string()), offsets_of(np.bincount(rows, minlength=len(texts)) + 1)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of consecutive sequences with these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

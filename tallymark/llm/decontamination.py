@@ -21,10 +21,13 @@ from tallymark.llm.arrays import (
     Batches,
     RollingHash,
     code_points,
+    cut_long,
     flat_lists,
     list_array,
     mix,
+    offsets_of,
     owners_of,
+    portions,
     ranges,
     share,
     slices,
@@ -40,6 +43,7 @@ MIN_COVERAGE = 0.5
 # The filter has one 64-bit word per seed, within these bounds. A fuller one only lets more through.
 _FILTER_WORDS = (2**16, 2**22)
 _FILTER_SHIFTS = (40, 46, 52)
+_PART_BYTES = 2**18
 _TILED = (
     f"{KEY_FIELD}, item_id long, coverage double, "
     "tiles array<struct<item_start: long, doc_start: long, length: long>>"
@@ -252,11 +256,15 @@ def _tile_pairs(min_match: int, batches: Batches) -> Batches:
 
 def _word_hashes(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and the offsets of the texts among them."""
-    points, offsets = code_points(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
-    folded = folding.take(points)
-    edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    return mix(RollingHash(folded).of(starts, ends)), np.searchsorted(starts, offsets)
+    parts, first_parts = cut_long(texts, _PART_BYTES)
+    hashes, counts = [], []
+    for portion in portions(parts, _PART_BYTES):
+        points, offsets = code_points(pc.binary_join_element_wise(portion, "", " "))
+        folded = folding.take(points)
+        edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
+        hashes.append(mix(RollingHash(folded).of(edges[::2], edges[1::2])))
+        counts.append(np.diff(np.searchsorted(edges[::2], offsets)))
+    return np.concatenate(hashes), offsets_of(np.concatenate(counts))[first_parts]
 
 
 def _seeds(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,7 @@ from tallymark.llm.arrays import (
     Words,
     offsets_of,
     owners_of,
+    portions,
     ranges,
     raw_bytes,
     share,
@@ -137,8 +138,10 @@ class LanguageModel:
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words = _words_with_letters(texts)
-        lattice = Lattice(self.trie, words.distinct)
-        per_word = (lattice.log_likelihoods(row) for row in self.probabilities)
+        lattices = (Lattice(self.trie, part) for part in portions(words.distinct, _SLICE_BYTES))
+        per_word = np.hstack(
+            [[each.log_likelihoods(row) for row in self.probabilities] for each in lattices]
+        )
         evidence = np.column_stack(
             [np.bincount(words.row, values[words.word], len(texts)) for values in per_word]
         ) + np.log(self.priors)

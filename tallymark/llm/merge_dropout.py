@@ -21,6 +21,7 @@ from tallymark.llm.arrays import (
     Batches,
     binary_array,
     code_points,
+    cut_long,
     flat_lists,
     list_array,
     mix,
@@ -98,15 +99,27 @@ class PieceCodec:
         self._character_ids = np.full(max(characters) + 2, _ABSENT, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
         self._rules = _MergeRules(pieces)
+        # Unless a piece can span two words, a long text is encoded in parts, to bound memory.
+        spans_words = any(" " in text.lstrip(" ") for text in pieces.ids)
+        self._part_bytes = 2**31 if spans_words else _SLICE_BYTES
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of each text after one leading space, with dropout under the text's key."""
         texts = texts.cast(pa.string())
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        symbols, offsets = self._single_characters(spaced)
-        symbols = _Merging(self._rules, symbols, offsets, keys, dropout).run()
-        remaining = np.flatnonzero(symbols != _ABSENT)
-        return list_array(symbols[remaining].astype(np.int32), np.searchsorted(remaining, offsets))
+        parts, first_parts = cut_long(spaced, self._part_bytes)
+        part_counts = np.diff(first_parts)
+        keys = np.repeat(keys, part_counts) + mix(ranges(0, part_counts).view(np.uint64))
+
+        found = []
+        for batch in slices([pa.record_batch({"text": parts, "key": keys})], "text", _SLICE_BYTES):
+            symbols, offsets = self._single_characters(batch["text"])
+            merging = _Merging(self._rules, symbols, offsets, batch["key"].to_numpy(), dropout)
+            symbols = merging.run()
+            left = np.flatnonzero(symbols != _ABSENT)
+            found.append(list_array(symbols[left].astype(np.int32), np.searchsorted(left, offsets)))
+        ids, offsets = flat_lists(pa.concat_arrays(found))
+        return list_array(ids, offsets[first_parts])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the leading space."""

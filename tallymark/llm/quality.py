@@ -23,9 +23,9 @@ from tallymark.llm.arrays import (
     code_points,
     mix,
     owners_of,
+    portions,
     ranges,
     share,
-    slices,
     split_words,
 )
 from tallymark.llm.documents import doc_id, whole_text
@@ -122,8 +122,10 @@ def drop_rejected(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
 def scores_of(texts: pa.Array, margins: np.ndarray) -> np.ndarray:
     """The softmax's probability of class 1. It is linear before that, so margins are averaged."""
     words = _marked_words(texts)
-    word, bucket = _subwords(words.distinct, len(margins))
-    word_margins = np.bincount(word, margins[bucket]) / np.bincount(word)
+    parts = (_subwords(part, len(margins)) for part in portions(words.distinct))
+    word_margins = np.concatenate(
+        [np.bincount(word, margins[bucket]) / np.bincount(word) for word, bucket in parts]
+    )
     text_margins = np.bincount(words.row, word_margins[words.word]) / np.bincount(words.row)
     return (1 + np.tanh(text_margins / 2)) / 2
 
@@ -197,8 +199,8 @@ def _scorer(docs: DataFrame, model: QualityModel) -> Callable[[Column], Column]:
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], "text")
-        return pa.array(np.concatenate([[], *(scores_of(p["text"], margins.value) for p in parts)]))
+        scores = [scores_of(part, margins.value) for part in portions(texts)]
+        return pa.array(np.concatenate(scores))
 
     return quality_score
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallymark.llm import jobs, merge_dropout
 from tallymark.llm.vocabulary import PIECE_FILE, Pieces, vocabulary_file
-from tests.llm.support import AWKWARD, documents, prose, stored
+from tests.llm.support import AWKWARD, LONG_TEXT, documents, prose, stored
 from tests.support import assert_same_rows, final_plan, rows
 
 PARTS = [*"aeht =-1\n\r\té日\U0001f30d\x00", "the", "tion", "a" * 70, " " * 70, "<s>"]
@@ -92,3 +92,8 @@ def test_job_decodes_with_the_library(spark, library, sample_dir):
 def test_no_documents_and_no_shuffle(spark):
     found = merge_dropout.encode(documents(spark, []))
     assert rows(found) == [] and "Exchange" not in final_plan(found)
+
+
+def test_a_text_that_is_encoded_in_parts_has_the_librarys_ids(library, codec):
+    texts = ["", LONG_TEXT.replace("a ", "a   "), "the end"]
+    assert encoded(codec, texts, 0).to_pylist() == library.encode(texts, num_threads=1)
