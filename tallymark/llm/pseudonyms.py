@@ -24,6 +24,25 @@ Permute = Callable[[Column, Column], Column]
 _FIRST_DAY, _DAY_BASES = date(1900, 1, 1), (17, 4297)
 # Social security numbers: areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999.
 _SSN_BASES, _UNUSED_AREA = [898, 99, 9999], 666
+# The lengths of international bank account numbers, and the countries that use each.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS",
+    23: "AE|GI|IL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "AL|AZ|CY|HU|LB|PL",
+    29: "BR|EG|QA|UA",
+    30: "JO|KW",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -206,14 +225,18 @@ def _date(value: Column, keyed: Permute) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 _EMAIL = Format("email", r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,8}[A-Za-z]{2,}+", _email)
 _NUMBERS = (
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Format(
         "phone",
-        r"(?:\+\d\d?[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
+        r"(?:\+(?:[17]|\d\d)[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
         r"|\+(?:[17]|\d\d)(?:[ -]?\d){7,13}",
         _phone,
     ),

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, configured, final_plan, rows
 KEY = "made up for the test"
 VALID = {
     "email": ["Jo.Doe+7@mail3.example.com", "jo.doe+7@mail3.example.com"],
-    "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "BE68 5390 0754 7034"],
     "card": ["4111 1111 1111 1111", "4111111111111111", "3782-822463-10005"],
     "ssn": ["123-45-6789", "899-99-9999", "667-01-0001"],
     "phone": ["+1 (337) 555-0149", "+13375550149", "337.555.0149", "+49 30 5550149"],
@@ -42,12 +42,12 @@ def bare(text):
 def replaced(spark):
     """The pseudonyms of ``VALID``, each found once in a sentence of its own."""
     values = [(kind, value) for kind, examples in VALID.items() for value in examples]
-    docs = documents(spark, [(n, f"é <{value}>.") for n, (_, value) in enumerate(values)])
+    docs = documents(spark, [(n, f"é <{value} EUR>.") for n, (_, value) in enumerate(values)])
     found = {kind: [] for kind in VALID}
     for row in sorted(pseudonyms.pseudonymize(docs, KEY).collect()):
         kind, value = values[row.doc_id]
         assert (row.n_replaced, row[f"n_{kind}"]) == (1, 1), value
-        found[kind].append(row.text.removeprefix("é <").removesuffix(">."))
+        found[kind].append(row.text.removeprefix("é <").removesuffix(" EUR>."))
     return found
 
 
