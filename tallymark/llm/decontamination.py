@@ -77,7 +77,8 @@ def flag_contaminated(
 
     ``item_id``, ``coverage`` and ``n_tiles`` are those of the best-covered item, the smallest id
     among equals; in a clean row they are null, 0 and 0. Repeated rows and rows with a null id are
-    each returned, judged by their own text.
+    each returned, judged by their own text. Long texts are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     found = _leaks(docs, benchmark, min_match, min_coverage)
     best = F.struct((-F.col("coverage")).alias("lack"), "item_id", F.size("tiles").alias("n_tiles"))

@@ -190,7 +190,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred`` and ``score``, which depend on its text alone.
 
     A text that is null or has no letter gives ``und`` with score 0, as does any text if no language
-    was learned. Ties go to the language that sorts first. Repeated rows are each returned.
+    was learned. Ties go to the language that sorts first. Repeated rows are each returned. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 

@@ -91,7 +91,8 @@ def scan(
 
     The best match of a text or a folder wins; among equals, the first licence and path in sort
     order. Paths are divided by ``/``. A null or empty text has no notice, and a null path no
-    folder. Repeated rows are each returned.
+    folder. Repeated rows are each returned. Long texts are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     path = F.col("path")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))

@@ -53,6 +53,7 @@ def encode(
     from place to place and from seed to seed, but alike in reruns and in repeated rows. Null and
     empty texts give no ids. Texts are not normalised, and characters outside the vocabulary, the
     space mark U+2581 among them, are spelled in bytes, so ``round_trip`` is true for every text.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"dropout must be between 0 and 1, not {dropout}")

@@ -60,7 +60,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     ``n_replaced`` is their total, and ``n_email``, ``n_card`` and so on count each of ``FORMATS``.
     Everything else in a text stays as it is, so null stays null and empty stays empty, with counts
     of 0. Repeated rows are each returned. The key appears, hashed, in the query plan, so protect
-    plans and event logs like the key itself.
+    plans and event logs like the key itself. Long texts are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     found = docs.select(doc_id(), "text", _replacements(F.col("text"), key).alias("found"))
 

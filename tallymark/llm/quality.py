@@ -104,7 +104,8 @@ def train(
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score``: the probability of label 1, from its text alone.
 
-    Null and empty texts are scored as texts without words. Repeated rows are each returned.
+    Null and empty texts are scored as texts without words. Repeated rows are each returned. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select(doc_id(), _scorer(docs, model)(whole_text()).alias("score"))
 

@@ -64,7 +64,8 @@ def findings(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) -
     - ``placeholder``: it is not copied, but too plain to be live, or calls itself an example.
 
     Null and empty texts hold nothing. A null owner or repository counts as one more, unknown one.
-    Repeated rows repeat their findings, but add neither owners nor repositories.
+    Repeated rows repeat their findings, but add neither owners nor repositories. Long texts are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judged(_scanned(docs), min_owners, min_repositories).drop("row")
 

@@ -30,7 +30,8 @@ def near_duplicates(
 
     Gives each row's ``doc_id``, ``fingerprint`` as 16 hex digits, and ``component_id``: the
     smallest id that links lead to. Null and blank texts have the fingerprint zero and link like any
-    other. Repeated rows are each returned. A null id links as usual but names no component.
+    other. Repeated rows are each returned. A null id links as usual but names no component. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     members = snapshot(_fingerprints(docs, shingle_words).select("key.doc_id", "node")).df
     grouped = with_smallest(members, _links(members, max_distance), "doc_id", "component_id")

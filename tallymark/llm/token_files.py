@@ -36,7 +36,8 @@ def write(
     """Store the result of ``tokenizing.token_ids``, under a code fitted to the counts of all ids.
 
     No code is longer than ``max_bits``, which bounds the decoding table. A file holds about
-    ``file_ids`` ids. Null ids come first, and rows that share an id are ordered by their bits.
+    ``file_ids`` ids. Null ids come first, and rows that share an id are ordered by their bits. An
+    empty table gives a folder that reads as empty.
     """
     if min(block_ids, file_ids) < 1:
         raise ValueError("block_ids and file_ids must be positive")

@@ -27,7 +27,8 @@ def token_ids(docs: DataFrame, tokenizer_file: str | None = None, end_id: int =
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``: those of its text, and then ``end_id``.
 
     The ids are packed as little-endian unsigned integers of two bytes, or of four if the vocabulary
-    needs them. A null or empty text gives only ``end_id``. Repeated rows are each returned.
+    needs them. A null or empty text gives only ``end_id``. Repeated rows are each returned. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = vocabulary_file(tokenizer_file, BYTE_BPE_FILE).read_text(encoding="utf-8")
     tokenizer = share(docs.sparkSession, WordTokenizer(definition, end_id))
