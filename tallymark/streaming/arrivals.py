@@ -81,7 +81,7 @@ class WatchedTree:
 def line_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the text files in a folder, as ``raw_line``."""
+    """The lines of the files in a folder as ``raw_line``, less a byte-order mark that opens one."""
     lines = _reader(spark, files_per_batch).text(folder, lineSep="\n")
     return lines.select(strip_line_end("value").alias("raw_line"))
 
