@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Neighbours, at_both_ends, both_ways
-from tallymark.operators.graph.regions import STEPS_BEFORE_REGIONS, Regions, link_offsets
+from tallymark.operators.graph.regions import Regions, link_offsets, plain_steps
 from tallymark.operators.layout import spread
 from tallymark.operators.skew import RepeatedJoin, lookup_join
 from tallymark.operators.stats import stack
@@ -75,7 +75,7 @@ def dense_core(graph: Neighbours, k: int = 10) -> DataFrame:
 
     members = snapshot(graph.users, weak=weak)
     with RepeatedJoin(both_ways(graph.pairs).drop("forward"), "src") as neighbours:
-        for _ in range(STEPS_BEFORE_REGIONS):
+        for _ in range(plain_steps(graph.pairs.sparkSession, 2 * graph.pair_count)):
             if members.metrics["weak"]:
                 members = peeled(members, neighbours)
     if members.metrics["weak"]:

@@ -7,6 +7,7 @@ from tallymark.operators.graph.contraction import contract
 from tallymark.operators.graph.groups import follow_labels, name_groups
 from tallymark.operators.graph.model import Graph, Neighbours, at_both_ends, both_ways
 from tallymark.operators.graph.propagation import Rule, propagate
+from tallymark.operators.graph.regions import plain_steps
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
@@ -43,7 +44,8 @@ def strongly_connected(graph: Graph) -> DataFrame:
     while edge_count:
         number = len(labels)
         drawn = _draw_numbers(edges, number, pivot)
-        lowest, edges, is_deep = propagate(drawn, edges, both_directions, is_deep)
+        steps = 0 if is_deep else plain_steps(edges.sparkSession, 2 * edge_count)
+        lowest, edges, is_deep = propagate(drawn, edges, both_directions, steps)
         complete = lowest.where(ancestor == descendant)
         labels.append(complete.select("user_id", F.array(F.lit(number), ancestor).alias("label")))
 

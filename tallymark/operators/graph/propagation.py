@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import at_both_ends
-from tallymark.operators.graph.regions import STEPS_BEFORE_REGIONS, Regions, link_offsets
+from tallymark.operators.graph.regions import Regions, link_offsets
 from tallymark.operators.skew import RepeatedJoin
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import Snapshot, snapshot
@@ -41,16 +41,16 @@ class Outcome(NamedTuple):
     is_deep: bool
 
 
-def propagate(users: DataFrame, edges: DataFrame, rule: Rule, is_deep: bool = False) -> Outcome:
+def propagate(users: DataFrame, edges: DataFrame, rule: Rule, steps_left: int) -> Outcome:
     """Settle the values of ``users`` along ``edges``.
 
     Only users whose values just fell send anything. Whenever most users are final they are put
-    aside with their edges, so the tail of the work touches few rows. If that tail drags on, or the
-    graph ``is_deep`` to begin with, it is settled region by region.
+    aside with their edges, so the tail of the work touches few rows. If that tail outlasts the
+    plain ``steps_left``, it is settled region by region.
     """
     holds_a_value = reduce(or_, map(F.isnotnull, rule.values))
     state = snapshot(users.withColumn("changed", holds_a_value), **_progress(rule))
-    finished, steps_left = [], 0 if is_deep else STEPS_BEFORE_REGIONS
+    finished = []
     while steps_left and state.metrics["changed"]:
         with RepeatedJoin(rule.links(edges), "src") as links:
             while steps_left and state.metrics["changed"] and not _is_mostly_done(state):

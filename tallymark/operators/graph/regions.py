@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.contraction import contract
@@ -22,13 +22,18 @@ from tallymark.operators.stats import stack
 from tallymark.settings import REGION_LINKS
 from tallymark.sources.scratch import Snapshot, snapshot
 
-# Social graphs are crossed in fewer plain steps than this; what is left by then is long and thin.
-STEPS_BEFORE_REGIONS = 8
-
 # Gets a region's users, and its links with both ends as row numbers of those, sorted by ``src``.
 Settle = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def plain_steps(spark: SparkSession, link_count: int) -> int:
+    """The number of plain steps to try first: as many as it costs to set up regions.
+
+    Social graphs are crossed by then, and no graph takes much more than twice as long as it must.
+    """
+    return 8 if link_count < REGION_LINKS.get(spark) else 24
+
+
 @dataclass(frozen=True)
 class Regions:
     """The ``members`` of each ``region``, the ``inner`` links of each, and the ``outer`` rest."""
