@@ -11,13 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymark.llm.arrays import Batches, binary_array, offsets_of, raw_bytes, share, slices
+from tallymark.llm.arrays import (
+    Batches,
+    binary_array,
+    offsets_of,
+    portions,
+    raw_bytes,
+    share,
+    slices,
+)
 from tallymark.llm.documents import doc_id, whole_text
 from tallymark.llm.vocabulary import BYTE_BPE_FILE, vocabulary_file
 
 _SLICE_BYTES = 8 * 2**20
 # The library is fastest on phrases of a few dozen words.
-_WORDS_PER_PHRASE, _WORDS_PER_CALL = 24, 1024
+_WORDS_PER_PHRASE = 24
+_CALL_BYTES = 2**16
 _REMEMBERED_BYTES = 64 * 2**20
 # The UTF-8 bytes that no white space character begins with.
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -89,9 +98,7 @@ class WordTokenizer:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        answers = (self._ask(new.slice(first, _WORDS_PER_CALL)) for first in calls)
-        self._ids = pa.concat_arrays([self._ids, *answers])
+        self._ids = pa.concat_arrays([self._ids, *map(self._ask, portions(new, _CALL_BYTES))])
         self._words = pa.concat_arrays([self._words, new])
         # The pool would keep the arrays just replaced, which no later and larger ones fit into.
         pa.default_memory_pool().release_unused()
@@ -99,7 +106,9 @@ class WordTokenizer:
 
     def _ask(self, words: pa.Array) -> pa.Array:
         data, word_offsets = raw_bytes(words)
+        # A word can continue a phrase only if its own first two bytes make a safe cut.
         begins_phrase = ~_safe_cuts(data)[word_offsets]
+        begins_phrase[:-1] |= np.diff(word_offsets) < 2
         begins_phrase[::_WORDS_PER_PHRASE] = True
         phrases = binary_array(data, word_offsets[begins_phrase]).cast(pa.string()).to_pylist()
         encodings = self._library.encode_batch_fast(phrases, add_special_tokens=False)
