@@ -14,12 +14,14 @@ _CREATIVE_COMMONS = {
 
 # Title, version and date of the GNU licences.
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
     "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
     "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
 }
 
@@ -33,6 +35,7 @@ _NAMES = {
     "EPL-2.0": ["the Eclipse Public License 2.0"],
     "ISC": ["the ISC License"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
     **{key: [f"the {title}, version {version}"] for key, (title, version, _) in _GNU.items()},

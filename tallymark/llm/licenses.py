@@ -30,7 +30,8 @@ UNRECOGNISED = "NOASSERTION"
 _CUE = (
     r"(?i)licen[sc]e|copyright|rights reserved|permission|(?:released|distributed) (?:under|into)"
 )
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
+# LICENSE, LICENSE-MIT, licence.md or COPYING.LESSER, but not a source file such as license.py.
+_LICENSE_FILE = r"(?:^|/)(?i:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|[A-Z][^/]*))?$"
 _BLANK_LINE = re.compile(r"\n[^\w\n]*\n")
 _COMMENT_BLOCK = re.compile(r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+")
 _MAX_TEMPLATE_CHARACTERS = 32 * 2**20
@@ -87,7 +88,8 @@ def scan(
     ``origin`` says where it comes from: the file is a ``license_file`` by its name, has a
     ``header`` anywhere in its text, or has ``inherited`` it from the nearest folder with a licence
     file. ``stated_in`` is the path of that evidence and ``similarity`` its cosine. All four are
-    null if nothing applies. A licence file that matches no template gives ``NOASSERTION``.
+    null if nothing applies. A licence file that matches no template gives ``NOASSERTION``; a
+    licence without a template can be taken for a close relative that has one.
 
     The best match of a text or a folder wins; among equals, the first licence and path in sort
     order. Paths are divided by ``/``. A null or empty text has no notice, and a null path no

@@ -69,9 +69,9 @@ def test_the_nearest_licence_file_is_inherited(spark, request, tmp_path, is_huge
         request.getfixturevalue("as_if_huge")
     tree = {
         "a/LICENSE": (MIT, "MIT", "license_file", "a/LICENSE"),
-        "a/b/COPYING.txt": (GPL, "GPL-2.0", "license_file", "a/b/COPYING.txt"),
+        "a/b/COPYING.GPL": (GPL, "GPL-2.0", "license_file", "a/b/COPYING.GPL"),
         "a/b/LICENSE-MIT": (MIT, "MIT", "license_file", "a/b/LICENSE-MIT"),
-        "a/b/c//d/deep.c": ("", "GPL-2.0", "inherited", "a/b/COPYING.txt"),
+        "a/b/c//d/deep.c": ("", "GPL-2.0", "inherited", "a/b/COPYING.GPL"),
         "a/b/own.c": (MIT, "MIT", "header", "a/b/own.c"),
         "a/bc/license.py": (None, "MIT", "inherited", "a/LICENSE"),
         "a/odd/licence.md": ("Ask me.", "NOASSERTION", "license_file", "a/odd/licence.md"),

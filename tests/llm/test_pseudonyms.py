@@ -12,6 +12,7 @@ from tests.llm.support import AWKWARD, LONG_TEXT, documents, stored
 from tests.support import assert_same_rows, configured, final_plan, rows
 
 KEY = "made up for the test"
+# Made up for the test, or published test numbers.
 VALID = {
     "email": ["Jo.Doe+7@mail3.example.com", "jo.doe+7@mail3.example.com"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "BE68 5390 0754 7034"],

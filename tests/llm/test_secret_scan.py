@@ -38,6 +38,7 @@ def owned(spark, quadruples):
 
 def test_base_spans_equal_pythons(spark, tmp_path):
     chance = random.Random(4)
+    # Pieces of credentials, made up for the test.
     parts = ["token", "ApiKey", "PASSWD", "to\u212aen", "=", ": ", '"', " ", "\U0001f30d", "\n"]
     parts += ["AKIA", "Q7" * 4, "0a1b2c3d4e5f", "x-y", "secret=", "AKIA" + "Z9" * 8]
     pairs = [(100 + n, "".join(chance.choices(parts, k=60))) for n in range(300)]
@@ -60,6 +61,7 @@ def test_base_spans_equal_pythons(spark, tmp_path):
 
 
 def test_ownership_tells_examples_from_live_credentials(spark, as_if_huge):
+    # These credentials are made up for the test.
     live, example, forked = "k3Jq9ZpL0wXv7TnB2mRc", "Zx81QmPw4LsK7dVb0NyT", "hunter42x"
     docs = [(1, f"see {live}", "ann", "app"), (2, f"see {live}", "ann", "tool")] * 2
     docs += [(3, f"token={example}", owner, "app") for owner in ("ann", "bo", None)]
