@@ -23,7 +23,7 @@ MayMatch = Callable[[Column, Column], Column]
 JoinRuns = Callable[[pa.Table, range, range], pa.Table]
 
 _FAN_OUT_BITS = 5
-_PAIRS_PER_TASK = 16
+_PAIRS_PER_TASK = 4
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
 
@@ -69,7 +69,7 @@ def join_blocks(
         .drop("first_group", "last_group")
         .repartition(tasks, "a", "b", per)
         .groupBy("a", "b", per)
-        .applyInArrow(lambda key, table: join_pair(key, table), schema)
+        .applyInArrow(join_pair, schema)
     )
 
 

@@ -32,17 +32,21 @@ _DIGEST_BYTES = 24
 
 
 def near_duplicates(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, axis_count: int = 8, block_rows: int = 8192
+    vectors: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    axis_count: int = 8,
+    block_components: int = 2**21,
 ) -> DataFrame:
     """Link the vectors with equal ``label`` whose cosine is at least ``min_cosine``.
 
     Gives each row's ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id that
-    links lead to) and whether it is ``kept`` as that smallest. ``axis_count`` and ``block_rows``
-    affect only the cost.
+    links lead to) and whether it is ``kept`` as that smallest. ``axis_count`` and
+    ``block_components``, the numbers in one block of vectors, affect only the cost.
 
     A row links with nothing if its label is null, or its ``embedding`` is null, empty, zero or has
     a null or non-finite component. Vectors of different lengths never link. Repeated rows link with
-    each other, and each is returned. A row with a null id links as usual but is never kept.
+    each other, and each is returned. A row with a null id links as usual but is never kept. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"min_cosine must be between -1 and 1, not {min_cosine}")
@@ -54,8 +58,9 @@ def near_duplicates(
         .withColumn("node", F.monotonically_increasing_id()),
         length=F.max(F.size("embedding")),
     )
-    width = min(distinct.metrics["length"] or 1, _FITTED_COMPONENTS)
-    axes = _principal_axes(distinct.df, width, axis_count)
+    length = distinct.metrics["length"] or 1
+    axes = _principal_axes(distinct.df, min(length, _FITTED_COMPONENTS), axis_count)
+    block_rows = math.ceil(block_components / length)
     found = snapshot(_grid_order_join(distinct.df, axes, min_cosine, block_rows)).df
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -158,14 +163,19 @@ def _join_runs(
     points = flat_lists(rows["point"].combine_chunks())[0].reshape(len(rows), -1)
     vectors = _scaled(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
     norms = np.linalg.norm(vectors, axis=1)
+    # Single precision rules out most intervals at half the cost; its error grows with the length.
+    rough = (vectors / norms[:, None]).astype(np.float32)
+    rough_limit = min_cosine - _ROUNDING_SLACK * vectors.shape[1]
     partners, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
     for a, b in near_intervals(points, epsilon, first, second):
+        if (rough[a] @ rough[b].T).max() < rough_limit:
+            continue
         is_link = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= min_cosine
-        left, right = np.nonzero(np.triu(is_link, 1) if a == b else is_link)
-        left, right = left + a.start, right + b.start
-        np.add.at(partners, left, copies[right])
-        np.add.at(partners, right, copies[left])
-        forest.link(left, right)
+        is_link = np.triu(is_link, 1) if a == b else is_link
+        partners[a] += is_link @ copies[b]
+        partners[b] += copies[a] @ is_link
+        left, right = np.nonzero(is_link & (forest.root[a, None] != forest.root[b]))
+        forest.link(a.start + left, b.start + right)
     found = pa.table({"node": nodes, "root": nodes[forest.root], "partners": partners})
     return found.filter(partners > 0)
 

@@ -39,7 +39,7 @@ def test_one_block_equals_all_pairs(spark):
 
 def test_a_tree_of_many_blocks_equals_all_pairs(spark, as_if_huge):
     table = spark.createDataFrame(clustered(), SCHEMA)
-    found = embedding_dedup.near_duplicates(table, axis_count=3, block_rows=17)
+    found = embedding_dedup.near_duplicates(table, axis_count=3, block_components=17 * 6)
     assert_same_rows(rows(found), all_pairs(clustered()))
 
 
