@@ -39,6 +39,8 @@ _CLASSES = 2
 # They are white space, so no word of a text can equal them.
 _MARKERS = (" ", "\t\n")
 _SHARD_DOCS = 2000
+# The shards' models are averaged in tasks, in this many parts, so only one model is collected.
+_MODEL_PARTS = 64
 # A bucket has only a tiny share in a text's vector, so the vectors need far larger steps.
 _OUTPUT_RATE, _VECTOR_RATE = 0.1, 20.0
 
@@ -181,18 +183,31 @@ def _averaged_pass(
 ) -> QualityModel:
     shared = share(sample.sparkSession, model)
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        texts, labels = shard["text"].combine_chunks(), shard["quality"].to_numpy()
+    def train_shard(key: tuple, docs: pa.Table) -> pa.Table:
+        docs = docs.sort_by("doc_id")
+        texts, labels = docs["text"].combine_chunks(), docs["quality"].to_numpy()
         trained = descend(shared.value, texts, labels, rates, seed)
-        return pa.table({"weights": [trained.weights.tobytes()]})
+        parts = [part.tobytes() for part in np.array_split(trained.weights, _MODEL_PARTS)]
+        numbers = np.arange(_MODEL_PARTS)
+        return pa.table({"shard": [key[0]] * _MODEL_PARTS, "part": numbers, "weights": parts})
+
+    def average(versions: pa.Table) -> pa.Table:
+        ordered = versions.sort_by("shard")["weights"].to_pylist()
+        mean = sum(np.frombuffer(weights, np.float32) for weights in ordered) / len(ordered)
+        return pa.table({"part": versions["part"][:1], "weights": [mean.tobytes()]})
 
     shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).cast("int")
-    dealt = sample.withColumn("shard", shard).repartitionById(shards, "shard")
-    results = dealt.groupBy("shard").applyInArrow(train_shard, "weights binary").collect()
+    averaged = (
+        sample.withColumn("shard", shard)
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(train_shard, "shard int, part long, weights binary")
+        .groupBy("part")
+        .applyInArrow(average, "part long, weights binary")
+    )
+    weights = np.frombuffer(b"".join(row.weights for row in sorted(averaged.collect())), np.float32)
     shared.destroy()
-    mean = sum(np.frombuffer(row.weights, np.float32) for row in results) / len(results)
-    return QualityModel(mean.reshape(model.weights.shape))
+    return QualityModel(weights.reshape(model.weights.shape))
 
 
 def _scorer(docs: DataFrame, model: QualityModel) -> Callable[[Column], Column]:
