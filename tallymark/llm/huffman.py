@@ -71,14 +71,17 @@ class HuffmanCode:
         offsets at which its blocks of ``block_ids`` ids begin.
         """
         ids, offsets = ids.astype(np.intp), offsets_of(counts)
-        unpadded = offsets_of(self.lengths[ids])
+        unpadded = offsets_of(self.lengths.take(ids))
         firsts = unpadded[offsets]
         byte_offsets = offsets_of((np.diff(firsts) + 7) // 8)
         at = unpadded[:-1] + np.repeat((8 * byte_offsets - firsts)[:-1], counts)
 
         # Each code lands in the 64 bits that begin with its 32-bit word; these windows overlap.
+        # An unpickled array has a copy of its type, which without the view makes add.at slow.
+        placed = self._left_aligned.take(ids).view(np.uint64)
+        placed >>= (at & 31).view(np.uint64)
         windows = np.zeros(byte_offsets[-1] // 4 + 1, np.uint64)
-        np.add.at(windows, at >> 5, self._left_aligned[ids] >> (at & 31).view(np.uint64))
+        np.add.at(windows, at >> 5, placed)
         words = windows >> 32
         words[1:] |= windows[:-1] & 0xFFFFFFFF
 
