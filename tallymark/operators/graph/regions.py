@@ -27,10 +27,7 @@ Settle = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def plain_steps(spark: SparkSession, link_count: int) -> int:
-    """The number of plain steps to try first: as many as it costs to set up regions.
-
-    Social graphs are crossed by then, and no graph takes much more than twice as long as it must.
-    """
+    """The number of plain steps to try first: about as many as it costs to set up regions."""
     return 8 if link_count < REGION_LINKS.get(spark) else 24
 
 

@@ -31,25 +31,31 @@ def coverage(observations: DataFrame) -> DataFrame:
     blocks = observations.groupBy(*SERIES, F.shiftright("jdn", 6).alias("block")).agg(
         F.count("*").alias("readings"), F.bit_or(F.expr("shiftleft(1L, jdn % 64)")).alias("days")
     )
+    # Within a block, only the days that begin or end a run need rows.
+    days, day, gap = F.col("days"), F.col("day"), F.col("gap")
+    begins = days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1)))
+    ends = days.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(days, 1)))
+
     in_order = Window.partitionBy(*SERIES).orderBy("day")
-    day, gap = F.col("day"), F.col("gap")
+    missing = F.getbit(begins, "bit") * (day - F.lag(day).over(in_order) - 1)
     run_start = F.max(F.when(~gap.eqNullSafe(0), day)).over(in_order)
     opens_block = ~F.lag("block").over(in_order).eqNullSafe(F.col("block"))
+    day_count = F.sum(F.when(F.col("opens_block"), F.bit_count(days)))
     first, last = (F.date_add(F.lit(date(2000, 1, 1)), end(day)) for end in (F.min, F.max))
     return (
         blocks.repartition(parallelism(observations.sparkSession), *SERIES)
-        .withColumn("bit", F.explode(F.lit(list(range(64)))))
-        .where(F.getbit("days", "bit") == 1)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(begins.bitwiseOR(ends), "bit") == 1)
         .withColumn("day", 64 * F.col("block") + F.col("bit") - JULIAN_DAY_OF_2000)
-        .withColumns({"gap": day - F.lag(day).over(in_order) - 1, "opens_block": opens_block})
+        .withColumns({"gap": missing, "opens_block": opens_block})
         .withColumn("run", day - run_start + 1)
         .groupBy(*SERIES)
         .agg(
             F.sum(F.when(F.col("opens_block"), F.col("readings"))).alias("reading_count"),
-            F.count("*").alias("day_count"),
+            day_count.alias("day_count"),
             first.alias("first_date"),
             last.alias("last_date"),
-            (F.count("*") / (F.max(day) - F.min(day) + 1)).alias("coverage"),
+            (day_count / (F.max(day) - F.min(day) + 1)).alias("coverage"),
             F.zeroifnull(F.max(gap)).alias("longest_gap"),
             F.max("run").alias("longest_run"),
         )
