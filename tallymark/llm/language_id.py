@@ -5,9 +5,9 @@ is the sum, over all ways to spell it in pieces, of the product of their probabi
 forward algorithm gives in linear time. Training is expectation-maximisation (Kudo 2018).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,14 @@ from tallymark.sources.scratch import snapshot
 
 UNDETERMINED = "und"
 
-# A longer word is read as several runs of this many bytes. Together with the smoothing, this keeps
-# the probability of every run within the range of a double.
-RUN_BYTES = 32
 _SMOOTHING = 1e-3
+# With that smoothing, the probability of this many bytes stays within the range of a double. Longer
+# runs go on in logarithms, which are slower to add.
+_PLAIN_STEPS = 32
 # Bounds the broadcast model, which holds one number per language and piece.
 _MAX_LANGUAGES = 1000
 _SLICE_BYTES = 2 * 2**20
+_LATTICE_BYTES = 2**18
 _DRAWS = 2**53
 
 
@@ -52,77 +53,87 @@ class PieceTrie:
         ids = {spelling: i for i, spelling in enumerate(pieces.spellings) if spelling}
         prefixes = sorted({spelling[:end] for spelling in ids for end in range(len(spelling) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes, 1)}
-        self.piece = np.array([-1, *(ids.get(prefix, -1) for prefix in prefixes)])
+        self._longest = max(map(len, ids))
+        self._piece = np.array([-1, *(ids.get(prefix, -1) for prefix in prefixes)])
         self._edges = np.array([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
 
-    def step(self, nodes: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """The nodes that the ``following`` bytes lead to."""
-        return self._children[256 * nodes.astype(np.intp) + following]
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start, the end and the id of every piece that occurs within one of the words."""
+        word_ends = np.repeat(offsets[1:], np.diff(offsets))
+        starts, nodes, found = np.arange(len(data)), np.ones(len(data), np.intp), []
+        for length in range(1, self._longest + 1):
+            nodes = self._children[256 * nodes + data[starts + length - 1]].astype(np.intp)
+            pieces = self._piece[nodes]
+            whole = np.flatnonzero(pieces >= 0)
+            found.append((starts[whole], starts[whole] + length, pieces[whole]))
+            alive = np.flatnonzero((nodes > 0) & (starts + length < word_ends[starts]))
+            starts, nodes = starts[alive], nodes[alive]
+        return tuple(map(np.concatenate, zip(*found)))
 
     @cached_property
     def _children(self) -> np.ndarray:
-        children = np.zeros(256 * len(self.piece), np.min_scalar_type(len(self.piece)))
-        children[self._edges] = np.arange(2, len(self.piece))
+        children = np.zeros(256 * len(self._piece), np.min_scalar_type(len(self._piece)))
+        children[self._edges] = np.arange(2, len(self._piece))
         return children
 
 
 class Lattice:
     """All the ways to spell some words in pieces, laid out so that all words advance together.
 
-    Runs are sorted by falling length, so those that reach a given byte are always the first ones.
-    Each has a slot for every place between its bytes, and each piece is an arc between two slots.
+    A word falls into runs at the places that no piece spans. Every segmentation passes through
+    those, so the runs' probabilities multiply to exactly that of the word. A run has a slot for
+    every place between its bytes, and each piece is an arc between two slots. Step ``n`` holds the
+    arcs that end after ``n`` bytes of their run.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
         data, offsets = raw_bytes(words)
-        run_counts = -(-np.diff(offsets) // RUN_BYTES)
-        owners, starts = owners_of(run_counts), ranges(offsets[:-1], run_counts, RUN_BYTES)
-        lengths = np.minimum(offsets[owners + 1] - starts, RUN_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        self._word_count, self._owners = len(words), owners[order]
-        starts, lengths = starts[order], lengths[order]
-
-        reaching = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1]
-        self._slots = offsets_of(reaching)
-        self._last_slots = self._slots[lengths] + np.arange(len(lengths))
-        self._arcs = []
-        run = source = np.zeros(0, np.intp)
-        node = np.zeros(0, np.uint8)
-        for place, count in enumerate(reaching[1:]):
-            alive, new = np.flatnonzero((node > 0) & (run < count)), np.arange(count)
-            run = np.append(run[alive], new)
-            source = np.append(source[alive], self._slots[place] + new)
-            node = np.append(node[alive], np.ones(count, node.dtype))
-            node = trie.step(node, data[starts[run] + place])
-            piece = trie.piece[node]
-            ends = np.flatnonzero(piece >= 0)
-            self._arcs.append((run[ends], source[ends], piece[ends]))
+        starts, ends, pieces = trie.matches(data, offsets)
+        reach = np.zeros(len(data) + 1, np.intp)
+        np.maximum.at(reach, starts + 1, ends)
+        cuts = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
+        self._word_count = len(words)
+        self._owners = owners_of(np.diff(np.searchsorted(cuts, offsets)))
+        slots = cuts + np.arange(len(cuts))
+        self._first_slots, self._last_slots = slots[:-1], slots[1:] - 1
+
+        runs = owners_of(np.diff(cuts))[starts]
+        steps = ends - cuts[runs]
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
+        self._sources, self._targets = (starts + runs)[order], (ends + runs)[order]
+        self._pieces, self._steps = pieces[order], offsets_of(np.bincount(steps)[1:])
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
-        totals = self._forward(probabilities)[self._last_slots]
-        return np.bincount(self._owners, np.log(totals), self._word_count)
+        totals = self._log_forward(probabilities)[self._last_slots]
+        return np.bincount(self._owners, totals, self._word_count)
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur so often."""
-        forward, expected = self._forward(probabilities), np.zeros(len(probabilities))
-        backward = np.zeros_like(forward)
-        backward[self._last_slots] = word_counts[self._owners] / forward[self._last_slots]
-        for targets, (run, source, piece) in reversed(list(self._steps())):
-            onward = probabilities[piece] * backward[targets][run]
-            backward[source] += onward
-            expected += np.bincount(piece, forward[source] * onward, len(expected))
-        return expected
-
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        forward = np.ones(self._slots[-1])
-        for targets, (run, source, piece) in self._steps():
-            forward[targets] = np.bincount(run, forward[source] * probabilities[piece])
+        forward, weights = self._log_forward(probabilities), np.log(probabilities)[self._pieces]
+        backward = np.full_like(forward, -np.inf)
+        backward[self._last_slots] = np.log(word_counts[self._owners]) - forward[self._last_slots]
+        for arcs in map(slice, self._steps[-2::-1], self._steps[::-1]):
+            onward = backward[self._targets[arcs]] + weights[arcs]
+            np.logaddexp.at(backward, self._sources[arcs], onward)
+        uses = np.exp(forward[self._sources] + weights + backward[self._targets])
+        return np.bincount(self._pieces, uses, len(probabilities))
+
+    def _log_forward(self, probabilities: np.ndarray) -> np.ndarray:
+        steps = map(slice, self._steps, self._steps[1:])
+        forward = np.zeros(self._last_slots.max(initial=0) + 1)
+        forward[self._first_slots] = 1
+        for arcs in islice(steps, _PLAIN_STEPS):
+            arriving = forward[self._sources[arcs]] * probabilities[self._pieces[arcs]]
+            np.add.at(forward, self._targets[arcs], arriving)
+        with np.errstate(divide="ignore"):
+            forward, weights = np.log(forward), np.log(probabilities)
+        for arcs in steps:
+            arriving = forward[self._sources[arcs]] + weights[self._pieces[arcs]]
+            np.logaddexp.at(forward, self._targets[arcs], arriving)
         return forward
 
-    def _steps(self) -> Iterator[tuple[slice, tuple]]:
-        return zip(map(slice, self._slots[1:], self._slots[2:]), self._arcs)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -138,7 +149,7 @@ class LanguageModel:
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words = _words_with_letters(texts)
-        lattices = (Lattice(self.trie, part) for part in portions(words.distinct, _SLICE_BYTES))
+        lattices = (Lattice(self.trie, part) for part in portions(words.distinct, _LATTICE_BYTES))
         per_word = np.hstack(
             [[each.log_likelihoods(row) for row in self.probabilities] for each in lattices]
         )
@@ -235,7 +246,7 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     def expect(batches: Batches) -> Batches:
         trie, probabilities = shared.value.trie, shared.value.probabilities
         expected = np.zeros_like(probabilities)
-        for batch in slices(batches, "word", _SLICE_BYTES):
+        for batch in slices(batches, "word", _LATTICE_BYTES):
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
                 lattice, counts = Lattice(trie, own["word"]), own["n"].to_numpy()

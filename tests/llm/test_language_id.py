@@ -3,18 +3,21 @@
 import math
 import zlib
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallymark.llm import jobs, language_id
-from tallymark.llm.language_id import RUN_BYTES, Lattice, PieceTrie
+from tallymark.llm.language_id import Lattice, PieceTrie
 from tallymark.llm.vocabulary import Pieces
 from tests.llm.support import AWKWARD, documents, prose, stored, with_clashes
 from tests.support import rows
 
 WORDS = [" the", " station", " é日", " a", "x"]
+# Made up: a compound, a script without spaces, and runs that pieces span everywhere.
+LONG_WORDS = [" " + "international" * 9, " " + "日本語の文章です" * 40, "a" * 5000, "=" * 300 + "x"]
 
 
 def labelled(spark, triples):
@@ -44,9 +47,26 @@ def test_lattice_sums_over_all_segmentations():
     lattice = Lattice(trie, pa.array(WORDS))
     assert lattice.log_likelihoods(chances) == pytest.approx(np.log(totals))
     assert np.allclose(lattice.expected_counts(chances, counts), uses)
-    long_words = pa.array(["a" * RUN_BYTES, "aaa" * RUN_BYTES])
-    one, three = Lattice(trie, long_words).log_likelihoods(chances)
-    assert three == pytest.approx(3 * one)
+
+
+def test_long_words_lose_no_segmentation_and_do_not_underflow():
+    pieces = Pieces.load()
+    ids = {spelling: i for i, spelling in enumerate(pieces.spellings)}
+    sizes = np.array(list(map(len, pieces.spellings)))
+    chances, longest = np.random.default_rng(2).dirichlet(np.ones(len(sizes))), sizes.max()
+
+    def log_total(word):
+        totals = [Decimal(1)]
+        for end in range(1, len(word) + 1):
+            starts = [at for at in range(max(end - longest, 0), end) if word[at:end] in ids]
+            totals.append(sum(totals[at] * Decimal(chances[ids[word[at:end]]]) for at in starts))
+        return float(totals[-1].ln())
+
+    lattice = Lattice(PieceTrie(pieces), pa.array(LONG_WORDS))
+    spelled = [word.encode() for word in LONG_WORDS]
+    assert lattice.log_likelihoods(chances) == pytest.approx(list(map(log_total, spelled)), 1e-10)
+    uses = lattice.expected_counts(chances, np.ones(len(spelled)))
+    assert uses @ sizes == pytest.approx(sum(map(len, spelled)))
 
 
 def test_held_out_accuracy(spark, medium_dir):
