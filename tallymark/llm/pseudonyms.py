@@ -6,6 +6,7 @@ documents, however they are punctuated; different values never share one; and th
 """
 
 import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,19 @@ Permute = Callable[[Column, Column], Column]
 
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DAY, _DAY_BASES = date(1900, 1, 1), (17, 4297)
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_DAY = r"(?:[12]\d|3[01]|[1-9])"
+# The ways to write a date, as Spark's datetime pattern and its shape.
+_DATE_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d MMMM yyyy": rf"{_DAY} (?:{_MONTHS}) \d{{4}}",
+    "MMMM d, yyyy": rf"(?:{_MONTHS}) {_DAY}, \d{{4}}",
+}
+# Public IPv6 addresses have eight groups of 16 bits, the first from 2000 to 3fff.
+_IPV6_FIRST, _IPV6_BASES = 0x2000, [0x2000] + [0x10000] * 7
 # Social security numbers: areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999.
 _SSN_BASES, _UNUSED_AREA = [898, 99, 9999], 666
 # The lengths of international bank account numbers, and the countries that use each.
@@ -139,7 +153,7 @@ def _characters(text: Column, keyed: Permute) -> Column:
 
 
 def _email(value: Column, keyed: Permute) -> Column:
-    """Only the top-level domain is kept, since a domain can name a person too."""
+    """The top-level domain and accented letters stay; the rest of a domain can name a person."""
     name, ending = (F.regexp_extract(value, r"^(.*)(\.\w+)$", group) for group in (1, 2))
     return F.concat(_characters(name, keyed), ending)
 
@@ -203,34 +217,72 @@ def _ipv4(value: Column, keyed: Permute) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _ipv6(value: Column, keyed: Permute) -> Column:
+    """However the address was spelled, its pseudonym has the standard spelling (RFC 5952)."""
+
+    def shifted(groups: Column, by: int) -> Column:
+        return F.transform(groups, lambda group, place: group + (place == 0).cast("int") * by)
+
+    def shortened(full: Column) -> Column:
+        zeros = (rf"^(.*?)(?::0){{{count}}}(?::|$)" for count in range(7, 1, -1))
+        forms = (F.when(full.rlike(run), F.regexp_replace(full, run, "$1::")) for run in zeros)
+        return F.coalesce(*forms, full)
+
+    def moved(groups: Column) -> Column:
+        numbers = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("long"))
+        new = shifted(keyed(shifted(numbers, -_IPV6_FIRST), F.lit(_IPV6_BASES)), _IPV6_FIRST)
+        full = F.lower(F.array_join(F.transform(new, lambda group: F.hex(group)), ":"))
+        return F.when(F.size(groups) == len(_IPV6_BASES), let(full, shortened))
+
+    left_out = F.greatest(len(_IPV6_BASES) - F.regexp_count(value, F.lit(r"\w+")), F.lit(1))
+    filled = F.replace(value, F.lit("::"), F.repeat(F.lit(":0:"), left_out))
+    return let(F.regexp_extract_all(filled, F.lit(r"\w+"), 0), moved)
+
+
 def _date(value: Column, keyed: Permute) -> Column:
-    """A real day from 1900 to 2099, as yyyy-MM-dd, MM/dd/yyyy or dd.MM.yyyy."""
+    """A real day from 1900 to 2099, in one of the ``_DATE_LAYOUTS``."""
     high, low = _DAY_BASES
-    iso = F.regexp_replace(value, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    iso = F.regexp_replace(iso, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
-    layout = (
-        F.when(value.contains("/"), "$2/$3/$1")
-        .when(value.contains("."), "$3.$2.$1")
-        .otherwise("$1-$2-$3")
-    )
+
+    def in_layout(convert: Callable[[str], Column]) -> Column:
+        layouts = _DATE_LAYOUTS.items()
+        return F.coalesce(*(F.when(value.rlike(shape), convert(each)) for each, shape in layouts))
+
+    def parsed(layout: str) -> Column:
+        fields = re.findall(r"\b\w", layout)
+        year, month, day = (F.split(value, r"\W+")[fields.index(name)] for name in "yMd")
+        if "MMMM" in layout:
+            month = F.array_position(F.lit(_MONTHS.split("|")), month)
+        return F.concat_ws("-", year, month, day).try_cast("date")
 
     def spelled(ranks: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), (ranks[0] * low + ranks[1]).cast("int"))
-        return F.regexp_replace(day.cast("string"), F.lit(r"(\d+)-(\d+)-(\d+)"), layout)
+        return in_layout(partial(_written, day))
 
     def moved(day: Column) -> Column:
         ranks = keyed(F.array(F.floor(day / low), day % low), F.lit([high, low]))
         return F.when(day.between(0, high * low - 1), let(ranks, spelled))
 
-    return let(F.datediff(iso.try_cast("date"), F.lit(_FIRST_DAY)), moved)
+    return let(F.datediff(in_layout(parsed), F.lit(_FIRST_DAY)), moved)
+
+
+def _written(day: Column, layout: str) -> Column:
+    """``date_format`` without the session's time zone, in which a day may have been skipped."""
+    fields = {"yyyy": "%1$d", "MM": "%2$02d", "MMMM": "%3$s", "dd": "%4$02d", "d": "%4$d"}
+    name = F.element_at(F.lit(_MONTHS.split("|")), F.month(day))
+    template = re.sub(r"\w+", lambda field: fields[field[0]], layout)
+    return F.format_string(template, F.year(day), F.month(day), name, F.day(day))
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_GROUP = r":\p{XDigit}{1,4}+"
+_IPV6 = rf"[23]\p{{XDigit}}{{3}}(?:(?:{_GROUP}){{7}}|(?:{_GROUP}){{1,5}}:(?:{_GROUP}){{1,5}})"
 _IBAN = "|".join(
     rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
-_EMAIL = Format("email", r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,8}[A-Za-z]{2,}+", _email)
+_ACCENTED = "À-ÖØ-öø-ɏ"
+_MAILBOX, _LABEL = rf"[\w{_ACCENTED}.%+-]", f"[A-Za-z0-9{_ACCENTED}-]"
+_EMAIL = Format("email", rf"{_MAILBOX}++@(?:{_LABEL}++\.){{1,8}}[A-Za-z]{{2,}}+", _email)
 _NUMBERS = (
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
@@ -242,13 +294,14 @@ _NUMBERS = (
         _phone,
     ),
     Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
-    Format("date", r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
+    Format("ipv6", _IPV6, _ipv6),
+    Format("date", "|".join(_DATE_LAYOUTS.values()), _date),
 )
 FORMATS = (_EMAIL, *_NUMBERS)
 
 # A number must not be part of a longer word or number, though a time may follow a date.
 _CANDIDATE = (
-    rf"(?<![\w.%+-]){_EMAIL.shape}"
+    rf"(?<!{_MAILBOX}){_EMAIL.shape}"
     r"|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d\.)"
     rf"(?:{'|'.join(each.shape for each in _NUMBERS)})"
     r"(?:(?=T\d)|(?![0-9A-Za-z]|\.\d))"

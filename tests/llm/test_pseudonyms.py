@@ -14,16 +14,18 @@ from tests.support import assert_same_rows, configured, final_plan, rows
 KEY = "made up for the test"
 # Made up for the test, or published test numbers.
 VALID = {
-    "email": ["Jo.Doe+7@mail3.example.com", "jo.doe+7@mail3.example.com"],
+    "email": ["Jo.Doe+7@mail3.example.com", "jo.doe+7@mail3.example.com", "zoé@bücher.example"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "BE68 5390 0754 7034"],
     "card": ["4111 1111 1111 1111", "4111111111111111", "3782-822463-10005"],
     "ssn": ["123-45-6789", "899-99-9999", "667-01-0001"],
     "phone": ["+1 (337) 555-0149", "+13375550149", "337.555.0149", "+49 30 5550149"],
     "ipv4": ["192.0.2.1", "0.0.0.0", "255.255.255.255"],
+    "ipv6": ["2001:db8::1", "2001:db8:0:1:2:3:4:abcd", "3fff:0:0:1::5", "2001:db8::1:0:0:1"],
     "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
 }
 INVALID = """4111111111111112 GB83WEST12345698765432 666-12-3456 123-00-6789 256.1.1.1 1.2.3.4.5
-2023-02-29 1899-12-31 13/01/2020 0.4111111111111111 x4111111111111111 a@b version 2.0 12345"""
+2023-02-29 1899-12-31 13/01/2020 0.4111111111111111 x4111111111111111 a@b version 2.0 12345
+31 April 2020 or February 30, 2020 or 2020/13/01 2001:db8:1:2:3::4:5:6 x[2000::2] 2024:01:02:03"""
 
 
 def passes_luhn(number):
@@ -55,9 +57,11 @@ def replaced(spark):
 def test_pseudonyms_are_other_valid_values_of_the_same_format(replaced):
     for kind, values in VALID.items():
         for value, new in zip(values, replaced[kind]):
-            assert new != value and (kind == "ipv4" or shape(new) == shape(value))
+            assert new != value and (kind in ("ipv4", "ipv6") or shape(new) == shape(value))
     assert all(map(passes_luhn, replaced["card"])) and replaced["card"][0][0] == "4"
     assert all(map(ipaddress.IPv4Address, replaced["ipv4"]))
+    for new in map(ipaddress.IPv6Address, replaced["ipv6"]):
+        assert str(new) in replaced["ipv6"] and new in ipaddress.ip_network("2000::/3")
     assert not any(re.search("^(000|666|9)|-00-|-0000", ssn) for ssn in replaced["ssn"])
     iban = replaced["iban"][1]
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
@@ -71,6 +75,18 @@ def test_equal_values_stay_linked_however_they_are_written(replaced):
     assert len(set(days)) == 1
 
 
+def test_written_dates_and_long_addresses_link_with_their_short_forms(spark, replaced):
+    def spellings(day):
+        return f"{day.day} {day:%B %Y}; {day:%B} {day.day}, {day:%Y}; {day:%Y/%m/%d}"
+
+    days = [list(map(datetime.fromisoformat, each["date"][::3])) for each in (VALID, replaced)]
+    pairs = [tuple(map(spellings, both)) for both in zip(*days)]
+    pairs += [("2001:0DB8:0000:0:0:0:0:0001", replaced["ipv6"][0])]
+    docs = documents(spark, enumerate(text for text, _ in pairs))
+    found = pseudonyms.pseudonymize(docs, KEY).select("doc_id", "text")
+    assert_same_rows(rows(found), list(enumerate(new for _, new in pairs)))
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     digits, bases = F.expr("array(id % 7, id div 7 % 10, id div 70)"), F.lit([7, 10, 26])
     moved = [feistel.permute(digits, bases, key, "tweak") for key in ("one", "other")]
