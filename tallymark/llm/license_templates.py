@@ -11,6 +11,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_EDITIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
 # Title, version and date of the GNU licences.
 _GNU = {
@@ -40,13 +41,26 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
     **{key: [f"the {title}, version {version}"] for key, (title, version, _) in _GNU.items()},
     **{
-        f"CC-{terms}-4.0": [f"CC {terms} 4.0", f"Creative Commons {name} 4.0 International"]
+        f"CC-{terms}-{version}": [
+            f"CC {terms} {version}",
+            f"Creative Commons {name} {version} {edition} License",
+        ]
         for terms, name in _CREATIVE_COMMONS.items()
+        for version, edition in _CREATIVE_COMMONS_EDITIONS.items()
     },
 }
 
 # How a one-line notice leads up to the name.
-_OPENINGS = ("Licensed under", "Released under", "This is distributed under the terms of")
+_OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "Text is available under",
+    "This is distributed under the terms of",
+    "This project is licensed under",
+    "This project is released under",
+    "This work is licensed under",
+    "This work is released under",
+)
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {} as published by the Free Software Foundation, either version {} of the License, or
@@ -83,6 +97,12 @@ _PASSAGES = [
     ),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    (
+        "CC0-1.0",
+        """The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each
+        and all, an "owner") of an original work of authorship and/or a database""",
+    ),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
@@ -111,7 +131,7 @@ TEMPLATES = (
     *_PASSAGES,
     *((key, "{} Version {}, {}".format(*about)) for key, about in _GNU.items()),
     *((key, _GNU_NOTICE.format(*about)) for key, about in _GNU.items()),
-    *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *((key, f"{tag}: {key}") for key in _NAMES for tag in ("SPDX-License-Identifier", "License")),
     *(
         (key, f"{opening} {name}")
         for key, names in _NAMES.items()

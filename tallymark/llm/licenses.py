@@ -28,11 +28,13 @@ UNRECOGNISED = "NOASSERTION"
 
 # Only passages with one of these words can be notices; every template must have one.
 _CUE = (
-    r"(?i)licen[sc]e|copyright|rights reserved|permission|(?:released|distributed) (?:under|into)"
+    r"(?i)licen[sc]e|copyright|rights reserved|permission"
+    r"|(?:released|distributed|available) (?:under|into)"
 )
 # LICENSE, LICENSE-MIT, licence.md or COPYING.LESSER, but not a source file such as license.py.
 _LICENSE_FILE = r"(?:^|/)(?i:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|[A-Z][^/]*))?$"
 _BLANK_LINE = re.compile(r"\n[^\w\n]*\n")
+_SENTENCE_END = re.compile(r"[.!?;]\s+(?=\D)| [-–—|] ")
 _COMMENT_BLOCK = re.compile(r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+")
 _MAX_TEMPLATE_CHARACTERS = 32 * 2**20
 _REMEMBERED_CHARACTERS = 4096
@@ -190,9 +192,13 @@ def _inherited(stated: DataFrame) -> DataFrame:
 
 
 def _passages(text: str) -> list[str]:
-    """The whole text and each of its comment blocks, paragraphs and lines, if they have a cue."""
-    parts = {text, *_COMMENT_BLOCK.findall(text), *_BLANK_LINE.split(text), *text.splitlines()}
-    return list(filter(re.compile(_CUE).search, parts))
+    """Of the text and its comment blocks, paragraphs, lines and sentences, those with a cue."""
+    has_cue = re.compile(_CUE).search
+    paragraphs = list(filter(has_cue, _BLANK_LINE.split(text)))
+    parts = {text, *_COMMENT_BLOCK.findall(text), *paragraphs}
+    for paragraph in paragraphs:
+        parts.update(paragraph.splitlines(), _SENTENCE_END.split(paragraph))
+    return list(filter(has_cue, parts))
 
 
 def _terms(text: str) -> Counter:

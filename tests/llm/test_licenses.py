@@ -55,6 +55,15 @@ def test_notices_are_found_anywhere_in_a_text(spark):
         "Licensed under the GNU Lesser General Public License version 2.1": "LGPL-2.1",
         "// SPDX-License-Identifier: Apache-2.0\nint main;": "Apache-2.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        f"{prose(3)}. {MIT} {prose(4)}.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Name: quill\nLicense: BSD-3-Clause\nVersion: 2.0": "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": (
+            "CC-BY-4.0"
+        ),
+        "This project is licensed under the\nQuill Works Internal Use Terms.": None,
+        "Text is available under the sofa. License: lost. This project is licensed.": None,
         "Copyright 2031 Quill. All rights reserved.": RIGHTS_RESERVED,
         "She lost her driving license under the sofa.": None,
         **{commented(name): name for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "AGPL-3.0")},
