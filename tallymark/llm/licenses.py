@@ -197,7 +197,9 @@ def _passages(text: str) -> list[str]:
     paragraphs = list(filter(has_cue, _BLANK_LINE.split(text)))
     parts = {text, *_COMMENT_BLOCK.findall(text), *paragraphs}
     for paragraph in paragraphs:
-        parts.update(paragraph.splitlines(), _SENTENCE_END.split(paragraph))
+        # A line that breaks off before the name would be taken for the licence with the shortest.
+        lines = (line for line in paragraph.splitlines() if not line.rstrip().endswith(" the"))
+        parts.update(lines, _SENTENCE_END.split(paragraph))
     return list(filter(has_cue, parts))
 
 
