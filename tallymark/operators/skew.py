@@ -96,12 +96,17 @@ def _is_small(lookup: DataFrame, lookup_rows: int, payload_bytes: int = 0) -> bo
 
 
 def _with_salt_count(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    return df.join(F.broadcast(hot), key, "left").fillna({"_salts": 1})
+    # Rows with a null key match nothing, but they are shuffled all the same and can be hot too.
+    counts = F.broadcast(hot.withColumnRenamed(key, "_hot"))
+    counted = df.join(counts, F.col(key).eqNullSafe(F.col("_hot")), "left")
+    return counted.drop("_hot").fillna({"_salts": 1})
 
 
 def _salted(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     # The salt depends on the row alone, so a retried task deals its rows the same way.
-    salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+    # Spark hashes a map only as text.
+    values = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+    salt = F.pmod(F.xxhash64(*values), "_salts")
     return _with_salt_count(rows, hot, key).withColumn("_salt", salt).drop("_salts")
 
 

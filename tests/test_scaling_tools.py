@@ -1,6 +1,7 @@
 """The building blocks that keep one huge group from landing in one task."""
 
 import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,19 @@ def test_a_constant_x_never_gets_a_slope_from_merging(spark):
     points = spark.range(0, 200_000, numPartitions=7).select(group, F.rand(1)).toDF("group", "y")
     slopes = points.groupBy("group").agg(slope(F.col("y"), F.col("group") + 2451545).alias("slope"))
     assert slopes.where("slope is not null").count() == 0
+
+
+def test_rows_with_a_null_key_are_dealt_over_all_tasks(spark, as_if_huge):
+    table = spark.range(2000).selectExpr("id", "if(id < 10, id, NULL) AS key")
+    lookup = spark.createDataFrame([(1, "one"), (None, "none")], "key long, name string")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(table, lookup, "key", 2, "left")
+        found = rows(joined.select("id", "name", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(n, "one" if n == 1 else None) for n in range(2000)]
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 3
+
+
+def test_rows_that_hold_maps_can_be_salted(spark, as_if_huge):
+    table = spark.range(50).selectExpr("id % 2 AS key", "struct(map('id', id) AS tags) AS about")
+    kept = lookup_join(table, spark.range(1).toDF("key"), "key", 1, "anti")
+    assert sorted(row.about.tags["id"] for row in kept.collect()) == list(range(1, 50, 2))
