@@ -7,7 +7,7 @@ over several tasks by a salt, and its lookup row is copied to each of them.
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.settings import BROADCAST_BYTES, HOT_KEY_ROWS, parallelism
@@ -104,12 +104,15 @@ def _with_salt_count(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 def _salted(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     # The salt depends on the row alone, so a retried task deals its rows the same way.
-    # Spark hashes a map only as text.
-    values = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
-    salt = F.pmod(F.xxhash64(*values), "_salts")
+    salt = F.pmod(F.xxhash64(*(_hashable(*column) for column in rows.dtypes)), "_salts")
     return _with_salt_count(rows, hot, key).withColumn("_salt", salt).drop("_salts")
 
 
+def _hashable(name: str, kind: str) -> Column:
+    """Spark hashes maps and variants only as text."""
+    return F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+
+
 def _join_salted(
     salted: DataFrame, lookup: DataFrame, hot: DataFrame, key: str, how: str
 ) -> DataFrame:

@@ -93,7 +93,8 @@ def test_rows_with_a_null_key_are_dealt_over_all_tasks(spark, as_if_huge):
     assert max(Counter(row[2] for row in found).values()) < len(found) / 3
 
 
-def test_rows_that_hold_maps_can_be_salted(spark, as_if_huge):
-    table = spark.range(50).selectExpr("id % 2 AS key", "struct(map('id', id) AS tags) AS about")
+@pytest.mark.parametrize("tags", ["map('id', id)", "parse_json(string(id))"])
+def test_rows_that_hold_maps_or_variants_can_be_salted(spark, as_if_huge, tags):
+    table = spark.range(50).selectExpr("id % 2 AS key", f"struct(id, {tags} AS tags) AS about")
     kept = lookup_join(table, spark.range(1).toDF("key"), "key", 1, "anti")
-    assert sorted(row.about.tags["id"] for row in kept.collect()) == list(range(1, 50, 2))
+    assert sorted(row.about.id for row in kept.collect()) == list(range(1, 50, 2))
