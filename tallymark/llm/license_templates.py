@@ -89,6 +89,11 @@ damage."""
 
 # The standard headers, titles and granting paragraphs.
 _PASSAGES = [
+    (
+        "0BSD",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted.""",
+    ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     (
         "Apache-2.0",
@@ -117,12 +122,25 @@ _PASSAGES = [
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
+    (
+        "MPL-1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at""",
+    ),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at""",
     ),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "Zlib",
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions:""",
+    ),
     (RIGHTS_RESERVED, "All rights reserved."),
 ]
 

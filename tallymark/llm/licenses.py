@@ -1,24 +1,19 @@
 """The licence of each file: from its own notice, or else from the nearest licence file above it.
 
-Notices are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs.
-The weights come from the templates alone, so a file's result does not depend on the corpus's size.
+Texts are matched to templates where they are read. Only paths and licences are shuffled, to join
+each folder with those of its ancestors that hold a licence file.
 """
 
-import math
-import re
-from collections import Counter, defaultdict
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import Batches, share, slices
 from tallymark.llm.documents import doc_id, whole_text
-from tallymark.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from tallymark.llm.license_matching import CUE, TemplateIndex
+from tallymark.llm.license_templates import TEMPLATES
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import snapshot
 
@@ -26,58 +21,10 @@ MIN_SIMILARITY = 0.7
 # SPDX's name for a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
 
-# Only passages with one of these words can be notices; every template must have one.
-_CUE = (
-    r"(?i)licen[sc]e|copyright|rights reserved|permission"
-    r"|(?:released|distributed|available) (?:under|into)"
-)
 # LICENSE, LICENSE-MIT, licence.md or COPYING.LESSER, but not a source file such as license.py.
 _LICENSE_FILE = r"(?:^|/)(?i:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|[A-Z][^/]*))?$"
-_BLANK_LINE = re.compile(r"\n[^\w\n]*\n")
-_SENTENCE_END = re.compile(r"[.!?;]\s+(?=\D)| [-–—|] ")
-_COMMENT_BLOCK = re.compile(r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+")
-_MAX_TEMPLATE_CHARACTERS = 32 * 2**20
-_REMEMBERED_CHARACTERS = 4096
-
-
-class TemplateIndex:
-    """An inverted index of the templates' unit TF-IDF vectors."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
-        if not 0 < sum(len(text) for _, text in templates) <= _MAX_TEMPLATE_CHARACTERS:
-            raise ValueError(f"templates must hold from 1 to {_MAX_TEMPLATE_CHARACTERS} characters")
-        if unfit := [name for name, text in templates if not re.search(_CUE, text)]:
-            raise ValueError(f"the template of {unfit[0]} does not read like a licence notice")
-        self._licenses = [name for name, _ in templates]
-        bags = [_terms(text) for _, text in templates]
-        uses = Counter(term for bag in bags for term in bag)
-        self._idf = {term: 1 + math.log(len(bags) / count) for term, count in uses.items()}
-        # Names and years that no template has should not outweigh the wording around them.
-        self._unseen_idf = np.average(list(self._idf.values()), weights=list(uses.values()))
-        postings = defaultdict(list)
-        for template, bag in enumerate(bags):
-            for term, weight in self.vector(bag).items():
-                postings[term].append((template, weight))
-        self._postings = {term: tuple(map(np.array, zip(*p))) for term, p in postings.items()}
-
-    def vector(self, terms: Counter) -> dict[str, float]:
-        """The unit vector of a bag of terms, with logarithmic term frequencies."""
-        weights = {
-            term: (1 + math.log(count)) * self._idf.get(term, self._unseen_idf)
-            for term, count in terms.items()
-        }
-        norm = math.hypot(*weights.values())
-        return {term: weight / norm for term, weight in weights.items()}
-
-    def nearest(self, passage: str) -> tuple[str, float]:
-        """The licence of the first template that is most like ``passage``, and the cosine."""
-        cosines = np.zeros(len(self._licenses))
-        for term, weight in self.vector(_terms(passage)).items():
-            if term in self._postings:
-                templates, weights = self._postings[term]
-                cosines[templates] += weight * weights
-        best = cosines.round(9).argmax()
-        return self._licenses[best], round(cosines.item(best), 9)
+_EVIDENCE = ("license", "similarity", "other_licenses", "path")
+_STATED = "license string, similarity double, other_licenses array<string>"
 
 
 def scan(
@@ -89,11 +36,13 @@ def scan(
 
     ``origin`` says where it comes from: the file is a ``license_file`` by its name, has a
     ``header`` anywhere in its text, or has ``inherited`` it from the nearest folder with a licence
-    file. ``stated_in`` is the path of that evidence and ``similarity`` its cosine. All four are
-    null if nothing applies. A licence file that matches no template gives ``NOASSERTION``; a
-    licence without a template can be taken for a close relative that has one.
+    file. ``stated_in`` is the path of that evidence, ``similarity`` its cosine, and
+    ``other_licenses`` lists what else it names. All five are null if nothing applies. A licence
+    file that matches no template gives ``NOASSERTION``; a licence without a template or an SPDX tag
+    can be taken for a close relative.
 
-    The best match of a text or a folder wins; among equals, the first licence and path in sort
+    A text's first clear notice is its licence, since those of bundled works follow it. Of a
+    folder's licence files the best match wins; among equals, the first licence and path in sort
     order. Paths are divided by ``/``. A null or empty text has no notice, and a null path no
     folder. Repeated rows are each returned. Long texts are read whole, other columns are ignored,
     and an empty table gives no rows.
@@ -122,7 +71,7 @@ def scan(
         .when(has_own, "header")
         .when(F.col("above").isNotNull(), "inherited")
     )
-    evidence = F.when(has_own, F.struct("license", "similarity", "path")).otherwise(F.col("above"))
+    evidence = F.when(has_own, F.struct(*_EVIDENCE)).otherwise(F.col("above"))
     return joined.select(
         "doc_id",
         "path",
@@ -130,42 +79,33 @@ def scan(
         origin.alias("origin"),
         evidence["path"].alias("stated_in"),
         evidence["similarity"].alias("similarity"),
+        evidence["other_licenses"].alias("other_licenses"),
     )
 
 
 def _notices(files: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
-    """Each file's own ``license`` and its ``similarity``, or nulls."""
+    """Each file's own ``license`` and its ``similarity``, or nulls, and its ``other_licenses``."""
     shared = share(files.sparkSession, index)
 
-    def match(batches: Batches) -> Batches:
-        nearest = shared.value.nearest
-        remembered = lru_cache(maxsize=4096)(nearest)
-
-        def best_match(text: str) -> tuple[str | None, float | None]:
-            matches = (
-                (remembered if len(passage) <= _REMEMBERED_CHARACTERS else nearest)(passage)
-                for passage in _passages(text)
-            )
-            return min(
-                (found for found in matches if found[1] >= min_similarity),
-                key=lambda found: (found[0] == RIGHTS_RESERVED, -found[1], found[0]),
-                default=(None, None),
-            )
+    def stated(text: str | None) -> tuple[str | None, float | None, list[str]]:
+        if not (notices := text and shared.value.notices(text, min_similarity)):
+            return None, None, []
+        first, *others = dict.fromkeys(notice.license for notice in notices)
+        return first, notices[0].similarity, others
 
+    def match(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            texts = batch["text"].to_pylist()
-            names, cosines = zip(*(best_match(text) if text else (None, None) for text in texts))
+            names, cosines, others = zip(*map(stated, batch["text"].to_pylist()))
             yield (
                 batch.drop_columns("text")
                 .append_column("license", pa.array(names, pa.string()))
                 .append_column("similarity", pa.array(cosines, pa.float64()))
+                .append_column("other_licenses", pa.array(others, pa.list_(pa.string())))
             )
 
     texts = files.select(doc_id(), "path", whole_text())
-    with_cues = texts.withColumn("text", F.when(F.col("text").rlike(_CUE), F.col("text")))
-    return with_cues.mapInArrow(
-        match, "doc_id long, path string, license string, similarity double"
-    )
+    with_cues = texts.withColumn("text", F.when(F.col("text").rlike(CUE.pattern), F.col("text")))
+    return with_cues.mapInArrow(match, f"doc_id long, path string, {_STATED}")
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
@@ -174,7 +114,7 @@ def _inherited(stated: DataFrame) -> DataFrame:
     declared = snapshot(
         stated.where("is_license_file")
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.min_by(F.struct("license", "similarity", "path"), rank).alias("above")),
+        .agg(F.min_by(F.struct(*_EVIDENCE), rank).alias("above")),
         size=F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("ancestor", "above"))))),
     )
     folder = F.col("folder")
@@ -189,20 +129,3 @@ def _inherited(stated: DataFrame) -> DataFrame:
     size = declared.metrics["size"]
     found = lookup_join(lineage, declared.df, "ancestor", declared.count, "inner", size)
     return found.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
-
-
-def _passages(text: str) -> list[str]:
-    """Of the text and its comment blocks, paragraphs, lines and sentences, those with a cue."""
-    has_cue = re.compile(_CUE).search
-    paragraphs = list(filter(has_cue, _BLANK_LINE.split(text)))
-    parts = {text, *_COMMENT_BLOCK.findall(text), *paragraphs}
-    for paragraph in paragraphs:
-        # A line that breaks off before the name would be taken for the licence with the shortest.
-        lines = (line for line in paragraph.splitlines() if not line.rstrip().endswith(" the"))
-        parts.update(lines, _SENTENCE_END.split(paragraph))
-    return list(filter(has_cue, parts))
-
-
-def _terms(text: str) -> Counter:
-    words = re.findall(r"\d+(?:\.\d+)+|\w+", text.lower().replace("licence", "license"))
-    return Counter([*words, *map(" ".join, pairwise(words))])

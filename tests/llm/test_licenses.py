@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tallymark.llm import jobs, licenses
+from tallymark.llm.license_matching import TemplateIndex
 from tallymark.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tests.llm.support import AWKWARD, LONG_TEXT, prose, with_clashes
 from tests.support import assert_same_rows, rows
@@ -33,15 +34,15 @@ def test_sparse_cosine_equals_the_dense_one():
     dense = np.array([[bag[t] and 1 + math.log(bag[t]) for t in terms] for bag in bags]) * idf
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     cosines = dense[:3] @ dense[3]
-    found = licenses.TemplateIndex(list(zip("xyz", texts))).nearest("License: a, b, c")
+    found = TemplateIndex(list(zip("xyz", texts))).nearest("License: a, b, c")
     assert found == ("xyz"[cosines.argmax()], pytest.approx(cosines.max()))
 
 
 def test_every_template_is_nearest_to_its_own_licence():
-    index = licenses.TemplateIndex(TEMPLATES)
+    index = TemplateIndex(TEMPLATES)
     assert all(index.nearest(text) == (name, 1) for name, text in TEMPLATES)
     with pytest.raises(ValueError, match="does not read like"):
-        licenses.TemplateIndex([("odd", "no cue in here")])
+        TemplateIndex([("odd", "no cue in here")])
 
 
 def test_notices_are_found_anywhere_in_a_text(spark):
@@ -72,6 +73,30 @@ def test_notices_are_found_anywhere_in_a_text(spark):
     assert [row.license for row in sorted(found.collect())] == list(expected.values())
 
 
+@pytest.mark.parametrize(
+    "expression",
+    [
+        "Apache-1.1",
+        "LGPL-2.1+",
+        "MIT AND GPL-3.0-only",
+        "(GPL-2.0 WITH Linux-syscall-note) OR BSD-3-Clause",
+    ],
+)
+def test_a_tag_is_taken_as_it_stands(expression):
+    text = f"/* SPDX-License-Identifier: {expression} */\nint main;"
+    found = TemplateIndex(TEMPLATES).notices(text, licenses.MIN_SIMILARITY)
+    assert found == [(3, text.index(" */"), expression, 1.0)]
+
+
+def test_the_notices_of_bundled_works_do_not_displace_the_first(spark):
+    own = re.sub(r"(?<=[.:]) (?=Redistributions|Neither|This)", "\n\n* ", wording("BSD-3-Clause"))
+    bundled = [wording("Apache-2.0"), MIT, wording("Zlib"), MIT]
+    text = f"\n\n{prose(5)}\n\n".join([f"All rights reserved.\n\n{own}", *bundled])
+    found = licenses.scan(files_of(spark, [(1, "LICENSE", text), (2, "x.c", ""), (3, "y.c", MIT)]))
+    expected = [("BSD-3-Clause", ["Apache-2.0", "MIT", "Zlib"])] * 2 + [("MIT", [])]
+    assert [(row.license, row.other_licenses) for row in sorted(found.collect())] == expected
+
+
 @pytest.mark.parametrize("is_huge", [False, True])
 def test_the_nearest_licence_file_is_inherited(spark, request, tmp_path, is_huge):
     if is_huge:
@@ -91,7 +116,8 @@ def test_the_nearest_licence_file_is_inherited(spark, request, tmp_path, is_huge
     }
     files = files_of(spark, [(1, path, about[0]) for path, about in tree.items()])
     files.write.parquet(f"{tmp_path}/files")
-    found = jobs.file_licenses(spark, f"{tmp_path}/files").drop("doc_id", "similarity")
+    found = jobs.file_licenses(spark, f"{tmp_path}/files")
+    found = found.select("path", "license", "origin", "stated_in")
     assert_same_rows(rows(found), [(path, *about[1:]) for path, about in tree.items()])
 
 
