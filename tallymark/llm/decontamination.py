@@ -2,38 +2,33 @@
 
 A *seed* is a run of ``min_match`` words. Documents and items that share enough seeds are compared
 by greedy string tiling, and an item has leaked if the tiles cover enough of its words. Words are
-runs of letters and digits, compared without case by a 64-bit hash.
+compared without case or accents, by their hashes from :mod:`tallymark.llm.word_hashes`.
 
 Texts are never shuffled. A Bloom filter of fixed size reduces each to its *excerpt*: the words in
 seeds that the benchmark may have. No tile can lie outside it, so nothing is missed.
 """
 
-import sys
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import (
     Batches,
     RollingHash,
-    code_points,
-    cut_long,
     flat_lists,
     list_array,
     mix,
-    offsets_of,
     owners_of,
-    portions,
     ranges,
     share,
     slices,
 )
 from tallymark.llm.documents import KEY_BYTES, KEY_FIELD, by_key, row_key, whole_text
 from tallymark.llm.tiling import tiles
+from tallymark.llm.word_hashes import folding_table, word_hashes
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import Snapshot, snapshot
 
@@ -43,7 +38,6 @@ MIN_COVERAGE = 0.5
 # The filter has one 64-bit word per seed, within these bounds. A fuller one only lets more through.
 _FILTER_WORDS = (2**16, 2**22)
 _FILTER_SHIFTS = (40, 46, 52)
-_PART_BYTES = 2**18
 _TILED = (
     f"{KEY_FIELD}, item_id long, coverage double, "
     "tiles array<struct<item_start: long, doc_start: long, length: long>>"
@@ -140,11 +134,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     """The distinct items, numbered as ``item``, with their words as ``pattern`` and ``seeds``."""
-    folding = share(benchmark.sparkSession, _case_folding())
+    folding = share(benchmark.sparkSession, folding_table())
 
     def read(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            words, offsets = _word_hashes(batch["text"], folding.value)
+            words, offsets = word_hashes(batch["text"], folding.value)
             starts, seeds = _seeds(words, offsets, min_match)
             patterns = list_array(words.view(np.int64), offsets)
             seed_lists = list_array(seeds, np.searchsorted(starts, offsets))
@@ -208,12 +202,12 @@ def _may_hold(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _excerpts(docs: DataFrame, bloom: np.ndarray, min_match: int) -> DataFrame:
     """The rows with ``seeds`` that pass the filter, the words in those, and their ``places``."""
-    shared = share(docs.sparkSession, (bloom, _case_folding()))
+    shared = share(docs.sparkSession, (bloom, folding_table()))
 
     def cut(batches: Batches) -> Batches:
         bloom, folding = shared.value
         for batch in slices(batches, "text"):
-            words, offsets = _word_hashes(batch["text"], folding)
+            words, offsets = word_hashes(batch["text"], folding)
             starts, seeds = _seeds(words, offsets, min_match)
             passes = _may_hold(bloom, seeds)
             starts, seeds = starts[passes], seeds[passes]
@@ -255,27 +249,7 @@ def _tile_pairs(min_match: int, batches: Batches) -> Batches:
         )
 
 
-def _word_hashes(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and the offsets of the texts among them."""
-    parts, first_parts = cut_long(texts, _PART_BYTES)
-    hashes, counts = [], []
-    for portion in portions(parts, _PART_BYTES):
-        points, offsets = code_points(pc.binary_join_element_wise(portion, "", " "))
-        folded = folding.take(points)
-        edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
-        hashes.append(mix(RollingHash(folded).of(edges[::2], edges[1::2])))
-        counts.append(np.diff(np.searchsorted(edges[::2], offsets)))
-    return np.concatenate(hashes), offsets_of(np.concatenate(counts))[first_parts]
-
-
 def _seeds(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and the hash of every run of ``length`` words within a text."""
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
     return starts, mix(RollingHash(words).of(starts, starts + length)).view(np.int64)
-
-
-@cache
-def _case_folding() -> np.ndarray:
-    """For every code point its lower case, or 0 unless it is a letter or digit."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if c.isalnum() else 0 for c in characters], np.uint32)

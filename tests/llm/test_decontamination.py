@@ -3,12 +3,15 @@
 import itertools
 import random
 import re
+import unicodedata
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallymark.llm import decontamination, jobs, tiling
+from tallymark.llm.word_hashes import folding_table, word_hashes
 from tests.llm.support import AWKWARD, LONG_TEXT, documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -86,6 +89,28 @@ def test_reordered_and_awkward_documents(spark):
     assert_same_rows(rows(kept.select("doc_id", "text")), clean)
 
 
+def test_words_in_several_scripts():
+    counts = {"": 0, "\u0301\u200b": 0, "भारत की राजधानी": 3, "日本語です。GPU版": 6, "\u2764\ufe0f a": 1}
+    _, offsets = word_hashes(pa.array(list(counts)), folding_table())
+    assert np.diff(offsets).tolist() == list(counts.values())
+
+
+def test_respelled_items_and_items_without_spaces_are_found(spark):
+    # Questions made up for the test.
+    french, chinese = "Où était né l'élève déjà cité en 1850", "下列哪一项是光合作用的主要产物"
+    leaky = {
+        unicodedata.normalize("NFD", french): 1,
+        "OU ETAIT NE L’ELEVE DEJA CITE EN １８５０": 1,
+        french.replace("é", "é\xad"): 1,
+        f"请回答{chinese}并说明理由": 2,
+        f"{chinese[6:]}就在{chinese[:6]}": 2,
+    }
+    docs = documents(spark, enumerate([*leaky, "下列哪一项不是哺乳动物的主要特征", prose(1)]))
+    found = decontamination.leaks(docs, benchmark_of(spark, [(1, french), (2, chinese)]))
+    expected = [(doc_id, item_id, 1.0) for doc_id, item_id in enumerate(leaky.values())]
+    assert_same_rows(rows(found.drop("tiles")), expected)
+
+
 def test_job_flags_the_documents_that_quote_an_item(spark, medium_dir):
     items = [" ".join(words_of(row["text"])) for row in stored(medium_dir, "benchmark")]
     docs = stored(medium_dir, "documents")
