@@ -21,23 +21,27 @@ FROM reach GROUP BY vec_id
 """
 
 DOCUMENT_SECRETS = r"""
-WITH rules(place, kind, pattern, value_group, min_length) AS (VALUES
+WITH rules(place, kind, pattern, value_group, min_length, tail) AS (VALUES
     (1, 'assign', '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?'
-                  || '((?-i:[A-Za-z0-9+/_.=-]+))', 2, 6),
-    (2, 'access', 'AKIA[A-Z0-9]+', 0, 20),
-    (3, 'hex', '[0-9a-f]+', 0, 24),
-    (4, 'opaque', '[\w+/-]{20,}', 0, 20)
+                  || '((?-i:[A-Za-z0-9+/_.=-]+))', 2, 6, 0),
+    (2, 'access', 'AKIA[A-Z0-9]+', 0, 20, 0),
+    (3, 'hex', '[0-9a-f]+', 0, 24, 0),
+    (4, 'opaque', '[\w+/-]{20,}', 0, 20, 0),
+    (4, 'url', '://[\w.~%+-]*:([\w.~%+=!$&*-]+)@', 1, 6, 1)
 ),
 matches AS (
-    SELECT doc_id, source, place, kind, min_length, unnest(found) AS whole,
+    SELECT doc_id, source, place, kind, min_length, tail, unnest(found) AS whole,
            unnest(regexp_extract_all(text, pattern, value_group)) AS secret,
            unnest(regexp_split_to_array(text, pattern)[:len(found)]) AS gap,
            generate_subscripts(found, 1) AS number
-    FROM (SELECT *, regexp_extract_all(text, pattern) AS found FROM documents, rules)
+    FROM (
+        SELECT doc_id, source, text, rules.*, regexp_extract_all(text, rules.pattern) AS found
+        FROM documents, rules
+    )
 ),
 candidates AS (
     SELECT *, sum(length(gap) + length(whole))
-                  OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
+                  OVER (PARTITION BY doc_id, kind ORDER BY number) - tail AS stop
     FROM matches
     QUALIFY length(secret) >= min_length AND (kind <> 'opaque' OR (
         secret ~ '.*[0-9].*' AND secret ~ '.*[a-z].*' AND secret ~ '.*[A-Z].*'))
@@ -74,5 +78,6 @@ SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,
        coalesce(any_value(spans), '') AS spans,
        count(*) FILTER (verdict = 'owned') AS n_owned,
        count(*) FILTER (verdict = 'copied') AS n_copied
-FROM documents LEFT JOIN findings USING (doc_id) LEFT JOIN lists USING (doc_id) GROUP BY doc_id
+FROM (SELECT doc_id FROM documents) LEFT JOIN findings USING (doc_id) LEFT JOIN lists USING (doc_id)
+GROUP BY doc_id
 """

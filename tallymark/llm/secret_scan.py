@@ -18,15 +18,17 @@ from tallymark.sources.scratch import snapshot
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of candidate: the ``group`` that ends ``pattern``, of at least ``min_length``.
+    """A kind of candidate: a ``group`` of ``pattern``, of at least ``min_length``.
 
-    Matches are leftmost and do not overlap; one that is too short still takes up its text.
+    The pattern ends ``tail`` characters after that group. Matches are leftmost and do not overlap;
+    one that is too short still takes up its text.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    tail: int = 0
 
 
 # Findings whoever holds them: assigned passwords and keys, access key ids, long hexadecimal runs.
@@ -41,6 +43,8 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# The password of a connection string such as scheme://user:password@host.
+_URL = Rule("url", r"://[\w.~%+-]*:([\w.~%+=!$&*-]+)@", group=1, min_length=6, tail=1)
 # Any long run that mixes digits with both cases. It is a finding only if it stays with its owner.
 _OPAQUE = Rule(
     "opaque",
@@ -86,7 +90,7 @@ def report(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) ->
 def _scanned(docs: DataFrame) -> DataFrame:
     """The one pass over the texts: each ``row``, numbered, with all its ``matches``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    matches = F.concat(*(_matches(text, rule) for rule in (*BASE_RULES, _OPAQUE)))
+    matches = F.concat(*(_matches(text, rule) for rule in (*BASE_RULES, _URL, _OPAQUE)))
     rows = docs.select(doc_id(), "owner", "repository", matches.alias("matches"))
     return snapshot(rows.withColumn("row", F.monotonically_increasing_id())).df
 
@@ -101,6 +105,7 @@ def _matches(text: Column, rule: Rule) -> Column:
                 F.lit(rule.kind).alias("kind"),
                 (F.length(gap) + F.length(match)).alias("advance"),
                 F.length(value).alias("length"),
+                F.lit(rule.tail).alias("tail"),
                 F.when(F.length(value) >= rule.min_length, F.unhex(F.sha2(value, 256))).alias(
                     "digest"
                 ),
@@ -137,7 +142,7 @@ def _judged(scanned: DataFrame, min_owners: int, min_repositories: int) -> DataF
     )
 
     end = F.sum("advance").over(Window.partitionBy("row", "kind").orderBy("number"))
-    placed = matches.withColumn("end", end).where(is_candidate)
+    placed = matches.withColumn("end", end - F.col("tail")).where(is_candidate)
     size = holders.count * _DIGEST_BYTES
     counted = lookup_join(placed, holders.df, "digest", holders.count, "inner", size, matches)
 

@@ -76,6 +76,26 @@ def test_ownership_tells_examples_from_live_credentials(spark, as_if_huge):
     assert_same_rows(rows(found.drop("digest")), expected)
 
 
+def test_passwords_in_connection_strings(spark, tmp_path):
+    # These credentials are made up for the test.
+    live = "\U0001f30d db://app:r7!kq2Zp@one.example/x and cache://:9fj3%40ks@two.example:6379"
+    plain = "http://site.example:808080/a@b ftp://me:short@host mailto:quill77@site.example"
+    docs = [(1, live, "ann", "app"), (2, plain, "ann", "app")]
+    docs += [(n, "queue://guest:guest2031@localhost", f"owner{n}", "app") for n in (3, 4, 5)]
+    texts = {doc_id: text for doc_id, text, *_ in docs}
+    found = [
+        (row.kind, texts[row.doc_id][row.start : row.end], row.verdict)
+        for row in secret_scan.findings(owned(spark, docs)).collect()
+    ]
+    expected = [("url", "r7!kq2Zp", "owned"), ("url", "9fj3%40ks", "owned")]
+    assert_same_rows(found, expected + [("url", "guest2031", "copied")] * 3)
+
+    table = owned(spark, docs).withColumnRenamed("owner", "source")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = jobs.document_secrets(spark, str(tmp_path))
+    assert_matches_sql(listed, tmp_path, "documents", jobs_sql.DOCUMENT_SECRETS)
+
+
 def test_job_equals_its_sql(spark, medium_dir):
     found = jobs.document_secrets(spark, medium_dir)
     assert found.where("n_owned > 0").count() > 0
