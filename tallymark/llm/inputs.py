@@ -25,6 +25,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents"), "doc_id")
 
 
+def is_held_out_language() -> Column:
+    """Whether a document belongs to the fifth on which the language identifier is judged."""
+    return in_fold(5, 0)
+
+
 def is_held_out_label() -> Column:
     """Whether a document belongs to the quarter on which the quality classifier is judged."""
     return in_fold(4, 2)

@@ -22,7 +22,6 @@ from tallymark.llm import (
     token_files,
     tokenizing,
 )
-from tallymark.llm.documents import in_fold
 from tallymark.sources.scratch import output_folder
 
 
@@ -63,12 +62,27 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.pseudonymize(docs, inputs.pseudonym_key(spark))
 
 
+def language_model(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Train the language identifier, as a table to save for later runs of document_languages."""
+    return _trained_languages(spark, data_dir, model_file).to_table(spark)
+
+
 def document_languages(
-    spark: SparkSession, data_dir: str, model_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_file: str | None = None,
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """Predict every document's language, with a fifth of them held out of the training."""
-    docs, held_out = inputs.documents(spark, data_dir), in_fold(5, 0)
-    predicted = language_id.predict(docs, language_id.train(docs.where(~held_out), model_file))
+    """Predict every document's language, with a fifth of them held out of the training.
+
+    Given the path of a ``saved_model``, nothing is trained and the documents need no ``lang``.
+    """
+    if saved_model:
+        model = language_id.LanguageModel.from_table(spark.read.parquet(saved_model), model_file)
+    else:
+        model = _trained_languages(spark, data_dir, model_file)
+    predicted = language_id.predict(inputs.documents(spark, data_dir), model)
+    held_out = inputs.is_held_out_language()
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -93,13 +107,26 @@ def simhash_duplicates(
     return simhash.near_duplicates(inputs.documents(spark, data_dir), shingle_words, max_distance)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality classifier, as a table to save for later runs of quality_scores."""
+    return _trained_quality(spark, data_dir).to_table(spark)
+
+
 def quality_scores(
-    spark: SparkSession, data_dir: str, min_score: float = quality.MIN_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = quality.MIN_SCORE,
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """Score every document's quality, with a quarter of the labels held out of the training."""
-    docs = inputs.documents(spark, data_dir)
-    model = quality.train(docs, inputs.training_labels(spark, data_dir))
-    return quality.score(docs, model).select(
+    """Score every document's quality, with a quarter of the labels held out of the training.
+
+    Given the path of a ``saved_model``, nothing is trained and the folder needs no ``labels``.
+    """
+    if saved_model:
+        model = quality.QualityModel.from_table(spark.read.parquet(saved_model))
+    else:
+        model = _trained_quality(spark, data_dir)
+    return quality.score(inputs.documents(spark, data_dir), model).select(
         "doc_id",
         inputs.is_held_out_label().alias("held_out"),
         "score",
@@ -155,3 +182,14 @@ def dropout_pieces(
 ) -> DataFrame:
     """Encode every document in SentencePiece ids with merge-dropout, and check that they decode."""
     return merge_dropout.encode(inputs.documents(spark, data_dir), model_file, dropout, seed)
+
+
+def _trained_languages(
+    spark: SparkSession, data_dir: str, model_file: str | None
+) -> language_id.LanguageModel:
+    docs = inputs.documents(spark, data_dir)
+    return language_id.train(docs.where(~inputs.is_held_out_language()), model_file)
+
+
+def _trained_quality(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    return quality.train(inputs.documents(spark, data_dir), inputs.training_labels(spark, data_dir))

@@ -5,19 +5,23 @@ is the sum, over all ways to spell it in pieces, of the product of their probabi
 forward algorithm gives in linear time. Training is expectation-maximisation (Kudo 2018).
 """
 
+import zlib
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import islice
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import (
     Batches,
     Words,
+    flat_lists,
+    list_array,
     offsets_of,
     owners_of,
     portions,
@@ -49,6 +53,7 @@ class PieceTrie:
 
     def __init__(self, pieces: Pieces) -> None:
         self.size = len(pieces.spellings)
+        self.checksum = zlib.crc32(b"\n".join(pieces.spellings))
         # Where a byte piece and an ordinary one are spelled alike, the later id stands for both.
         ids = {spelling: i for i, spelling in enumerate(pieces.spellings) if spelling}
         prefixes = sorted({spelling[:end] for spelling in ids for end in range(len(spelling) + 1)})
@@ -144,6 +149,26 @@ class LanguageModel:
     probabilities: np.ndarray
     trie: PieceTrie
 
+    @classmethod
+    def from_table(cls, table: DataFrame, model_file: str | None = None) -> Self:
+        """The model that :meth:`to_table` stored; ``model_file`` must be the same vocabulary."""
+        rows, trie = table.toArrow().sort_by("lang"), PieceTrie(Pieces.load(model_file))
+        if set(rows["vocabulary"].to_pylist()) - {trie.checksum}:
+            raise ValueError("the language model was trained with another vocabulary")
+        chances = flat_lists(rows["probabilities"].combine_chunks())[0].reshape(-1, trie.size)
+        return cls(rows["lang"].to_pylist(), rows["prior"].to_numpy(), chances, trie)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``lang``, with a checksum of the ``vocabulary``, to be saved and reused."""
+        count, size = self.probabilities.shape
+        columns = {
+            "lang": pa.array(self.languages, pa.string()),
+            "prior": self.priors,
+            "vocabulary": np.full(count, self.trie.checksum),
+            "probabilities": list_array(self.probabilities.ravel(), np.arange(count + 1) * size),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
     def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's likeliest language and its posterior probability."""
         if not self.languages:

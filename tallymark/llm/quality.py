@@ -14,13 +14,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import (
     RollingHash,
     Words,
     code_points,
+    flat_lists,
+    list_array,
     mix,
     owners_of,
     portions,
@@ -59,6 +61,20 @@ class QualityModel:
         weights[buckets:] = np.random.default_rng(seed).normal(0, spread, (_CLASSES, dimensions))
         return cls(weights)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that :meth:`to_table` stored."""
+        rows = table.select("row", "weights").toArrow().sort_by("row")
+        if len(rows) <= _CLASSES or not np.array_equal(rows["row"], np.arange(len(rows))):
+            raise ValueError("the table does not hold exactly one whole quality model")
+        return cls(flat_lists(rows["weights"].combine_chunks())[0].reshape(len(rows), -1))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Each ``row`` of ``weights``, to be saved and used on other documents."""
+        count, dimensions = self.weights.shape
+        weights = list_array(self.weights.ravel(), np.arange(count + 1) * dimensions)
+        return spark.createDataFrame(pa.table({"row": np.arange(count), "weights": weights}))
+
     @property
     def vectors(self) -> np.ndarray:
         return self.weights[:-_CLASSES]

@@ -13,7 +13,7 @@ from tallymark.llm import jobs, language_id
 from tallymark.llm.language_id import Lattice, PieceTrie
 from tallymark.llm.vocabulary import Pieces
 from tests.llm.support import AWKWARD, documents, prose, stored, with_clashes
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 WORDS = [" the", " station", " é日", " a", "x"]
 # Made up: a compound, a script without spaces, and runs that pieces span everywhere.
@@ -111,3 +111,17 @@ def test_nothing_to_learn_from(spark):
     model = language_id.train(labelled(spark, []))
     assert rows(language_id.predict(documents(spark, [(1, "text")]), model)) == [(1, "und", 0)]
     assert rows(language_id.predict(documents(spark, []), model)) == []
+
+
+def test_a_saved_model_names_the_languages_of_unlabelled_texts_alike(spark, sample_dir, tmp_path):
+    saved = f"{tmp_path}/model"
+    jobs.language_model(spark, sample_dir).write.parquet(saved)
+    unlabelled = spark.read.parquet(f"{sample_dir}/documents.parquet").drop("lang")
+    unlabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_languages(spark, str(tmp_path), saved_model=saved)
+    assert_same_rows(rows(found), rows(jobs.document_languages(spark, sample_dir)))
+
+    table = spark.read.parquet(saved)
+    with pytest.raises(ValueError, match="another vocabulary"):
+        language_id.LanguageModel.from_table(table.withColumn("vocabulary", table.vocabulary + 1))
+    assert rows(language_id.LanguageModel.from_table(table.limit(0)).to_table(spark)) == []

@@ -1,5 +1,6 @@
 """The quality classifier by held-out accuracy, and its fast scoring against the definition."""
 
+import shutil
 import zlib
 
 import numpy as np
@@ -68,6 +69,16 @@ def test_awkward_documents_and_labels(spark):
     assert_same_rows(rows(kept.select("doc_id", "text")), expected)
 
 
+def test_a_saved_model_scores_a_folder_without_labels_alike(spark, sample_dir, tmp_path):
+    saved = f"{tmp_path}/model"
+    jobs.quality_model(spark, sample_dir).write.parquet(saved)
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    found = jobs.quality_scores(spark, str(tmp_path), saved_model=saved)
+    assert_same_rows(rows(found), rows(jobs.quality_scores(spark, sample_dir)))
+    with pytest.raises(ValueError, match="whole quality model"):
+        quality.QualityModel.from_table(spark.read.parquet(saved).where("row <> 7"))
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     model = quality.train(docs, labels_of(spark, []))
