@@ -32,15 +32,20 @@ _REMEMBERED_BYTES = 64 * 2**20
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def token_ids(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
+def token_ids(
+    docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0, plain_text: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``: those of its text, and then ``end_id``.
 
     The ids are packed as little-endian unsigned integers of two bytes, or of four if the vocabulary
     needs them. A null or empty text gives only ``end_id``. Repeated rows are each returned. Long
     texts are read whole, other columns are ignored, and an empty table gives no rows.
+
+    A text that quotes a special token such as ``<|endoftext|>`` gets that token's id, as from the
+    library. With ``plain_text`` it is spelled out, so that no document can forge a control id.
     """
     definition = vocabulary_file(tokenizer_file, BYTE_BPE_FILE).read_text(encoding="utf-8")
-    tokenizer = share(docs.sparkSession, WordTokenizer(definition, end_id))
+    tokenizer = share(docs.sparkSession, WordTokenizer(definition, end_id, plain_text))
 
     def encode(batches: Batches) -> Batches:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -59,7 +64,7 @@ class WordTokenizer:
     parts between such cuts can be encoded one by one. That is several times as fast.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, end_id: int, plain_text: bool = False) -> None:
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         needed = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -70,7 +75,7 @@ class WordTokenizer:
         sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
         self._token_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
         self._id_type = np.dtype("<u2" if max(*sizes, end_id) < 2**16 else "<u4")
-        self._definition, self._end_id = definition, end_id
+        self._definition, self._end_id, self._plain_text = definition, end_id, plain_text
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +126,7 @@ class WordTokenizer:
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._plain_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer

@@ -48,6 +48,14 @@ def test_encoding_by_words_gives_the_librarys_ids(library, by_words, texts):
     assert found == [ids_of(library, text) for text in texts]
 
 
+def test_plain_text_cannot_forge_a_special_token(spark, library):
+    text, special = "a <|endoftext|> b<|endoftext|>", library.token_to_id("<|endoftext|>")
+    found = tokenizing.token_ids(documents(spark, [(1, text)]), plain_text=True).first()
+    *ids, end = np.frombuffer(found.ids, "<u2").tolist()
+    assert special in ids_of(library, text) and special not in ids
+    assert (library.decode(ids), end) == (text, 0)
+
+
 def test_forgetting_words_changes_no_id(library, by_words, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 50)
     for text in ("one two three four five six", "six five seven one", "two eight one"):
