@@ -3,7 +3,8 @@
 Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of each other,
 and so do their projections on any orthonormal axes. The vectors are sorted by their cells in a grid
 of that width on the leading principal axes. Intervals of this sequence are then joined recursively,
-and skipped where their bounding boxes lie more than ``epsilon`` apart. No link is missed.
+and skipped where their bounding boxes lie more than ``epsilon`` apart. In the short intervals that
+remain, only vectors whose projections are near are compared in full. No link is missed.
 """
 
 import math
@@ -27,6 +28,7 @@ MIN_COSINE = 0.98
 # orthonormal axes give the same links; good ones only skip more.
 _FITTED_COMPONENTS = 1024
 _LEAF_ROWS = 256
+_MIN_SKETCH_AXES = 15
 _ROUNDING_SLACK = 1e-6
 _DIGEST_BYTES = 24
 
@@ -59,9 +61,8 @@ def near_duplicates(
         length=F.max(F.size("embedding")),
     )
     length = distinct.metrics["length"] or 1
-    axes = _principal_axes(distinct.df, min(length, _FITTED_COMPONENTS), axis_count)
     block_rows = math.ceil(block_components / length)
-    found = snapshot(_grid_order_join(distinct.df, axes, min_cosine, block_rows)).df
+    found = snapshot(_grid_order_join(distinct.df, length, min_cosine, axis_count, block_rows)).df
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.zeroifnull("partners") + F.col("copies") - 1
@@ -100,8 +101,11 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _principal_axes(vectors: DataFrame, width: int, count: int) -> np.ndarray:
-    """The leading principal axes of all unit vectors, as the columns of a matrix."""
+def _principal_axes(vectors: DataFrame, width: int, count: int, variance: float) -> np.ndarray:
+    """The leading principal axes of all unit vectors, as the columns of a matrix.
+
+    There are at least ``count`` of them, and enough to hold ``variance``, as far as there are any.
+    """
 
     def moments(batches: Batches) -> Batches:
         total = np.zeros((width + 1, width + 1))
@@ -115,20 +119,25 @@ def _principal_axes(vectors: DataFrame, width: int, count: int) -> np.ndarray:
     cells, values = partial_sums.groupBy("cell").sum("value").toArrow().columns
     total = np.zeros((width + 1, width + 1))
     total.flat[cells.to_numpy()] = values.to_numpy()
-    scatter = total[:-1, :-1] - np.outer(total[-1, :-1], total[-1, :-1]) / max(total[-1, -1], 1)
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
+    means = total / max(total[-1, -1], 1)
+    variances, axes = np.linalg.eigh(means[:-1, :-1] - np.outer(means[-1, :-1], means[-1, :-1]))
+    needed = np.count_nonzero(variances[::-1].cumsum() < variance) + 1
+    return axes[:, ::-1][:, : max(count, needed)].copy()
 
 
 def _grid_order_join(
-    vectors: DataFrame, axes: np.ndarray, min_cosine: float, block_rows: int
+    vectors: DataFrame, length: int, min_cosine: float, axis_count: int, block_rows: int
 ) -> DataFrame:
     """Per pair of blocks, each linked ``node``, its ``partners`` and a ``root`` that it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_SLACK
-    width, axis_count = axes.shape
+    width = min(length, _FITTED_COMPONENTS)
+    axis_count = min(axis_count, width)
+    # On axes with this much variance, unrelated vectors lie about two epsilons apart.
+    axes = _principal_axes(vectors, width, max(axis_count, _MIN_SKETCH_AXES), 2 * epsilon**2)
 
     @F.arrow_udf("array<double>")
     def project(embeddings: pa.Array) -> pa.Array:
-        points = _units(embeddings, width) @ axes
+        points = _units(embeddings, width) @ axes[:, :axis_count]
         return list_array(points.ravel(), np.arange(len(points) + 1) * axis_count)
 
     def boxes_are_near(a: Column, b: Column) -> Column:
@@ -151,35 +160,48 @@ def _grid_order_join(
         block_rows,
         box,
         boxes_are_near,
-        partial(_join_runs, min_cosine, epsilon),
+        partial(_join_runs, min_cosine, epsilon, axes),
         "node long, root long, partners long",
     )
 
 
 def _join_runs(
-    min_cosine: float, epsilon: float, rows: pa.Table, first: range, second: range
+    min_cosine: float, epsilon: float, axes: np.ndarray, rows: pa.Table, first: range, second: range
 ) -> pa.Table:
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     points = flat_lists(rows["point"].combine_chunks())[0].reshape(len(rows), -1)
     vectors = _scaled(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
     norms = np.linalg.norm(vectors, axis=1)
-    # Single precision rules out most intervals at half the cost; its error grows with the length.
-    rough = (vectors / norms[:, None]).astype(np.float32)
-    rough_limit = min_cosine - _ROUNDING_SLACK * vectors.shape[1]
+    sketched = sketches(vectors / norms[:, None], axes)
+    limit = min_cosine - _ROUNDING_SLACK * sketched.shape[1]
     partners, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
-    for a, b in near_intervals(points, epsilon, first, second):
-        if (rough[a] @ rough[b].T).max() < rough_limit:
+    for one, other in near_intervals(points, epsilon, first, second):
+        bounds = sketched[one] @ sketched[other].T
+        if bounds.max() < limit:
             continue
-        is_link = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= min_cosine
-        is_link = np.triu(is_link, 1) if a == b else is_link
+        may_link = np.triu(bounds >= limit, 1) if one == other else bounds >= limit
+        a = one.start + np.flatnonzero(may_link.any(axis=1))
+        b = other.start + np.flatnonzero(may_link.any(axis=0))
+        cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
+        is_link = (cosines >= min_cosine) & (a[:, None] < b)
         partners[a] += is_link @ copies[b]
         partners[b] += copies[a] @ is_link
         left, right = np.nonzero(is_link & (forest.root[a, None] != forest.root[b]))
-        forest.link(a.start + left, b.start + right)
+        forest.link(a[left], b[right])
     found = pa.table({"node": nodes, "root": nodes[forest.root], "partners": partners})
     return found.filter(partners > 0)
 
 
+def sketches(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Short vectors whose dot products are, but for rounding, at least those of the ``units``.
+
+    Each is a projection on the ``axes``, followed by the length of the part that it leaves out.
+    """
+    leading = units[:, : len(axes)] @ axes[: units.shape[1]]
+    rest = np.sqrt((1 - np.square(leading).sum(axis=1)).clip(0))
+    return np.column_stack([leading, rest]).astype(np.float32)
+
+
 def near_intervals(
     points: np.ndarray, epsilon: float, first: range, second: range
 ) -> Iterator[tuple[slice, slice]]:

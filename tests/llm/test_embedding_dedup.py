@@ -43,6 +43,27 @@ def test_a_tree_of_many_blocks_equals_all_pairs(spark, as_if_huge):
     assert_same_rows(rows(found), all_pairs(clustered()))
 
 
+def test_vectors_longer_than_their_sketches_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_FITTED_COMPONENTS", 40)
+    chance = np.random.default_rng(2)
+    points = chance.normal(size=(50, 96))[chance.integers(50, size=900)]
+    points += chance.normal(0, 0.15, points.shape)
+    vectors = [(n, point.tolist(), 0) for n, point in enumerate(points)]
+    table, expected = spark.createDataFrame(vectors, SCHEMA), all_pairs(vectors)
+    found = embedding_dedup.near_duplicates(table, block_components=600 * 96)
+    assert 50 < sum(kept for *_, kept in expected) < 800
+    assert_same_rows(rows(found), expected)
+
+
+@pytest.mark.parametrize("length", [3, 20, 50])
+def test_sketches_never_understate_a_cosine(length):
+    chance = np.random.default_rng(length)
+    points, axes = chance.normal(size=(300, length)), np.linalg.qr(chance.normal(size=(20, 5))).Q
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    sketched = embedding_dedup.sketches(units, axes)
+    assert (sketched @ sketched.T >= units @ units.T - 1e-6).all()
+
+
 def test_distant_intervals_are_skipped():
     points = np.linspace(0, 100, 2**14)[:, None]
     run = range(len(points))
