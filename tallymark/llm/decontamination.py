@@ -234,12 +234,15 @@ def _tile_pairs(min_match: int, batches: Batches) -> Batches:
         return np.split(values.view(np.uint64), offsets[1:])[:-1]
 
     for batch in batches:
-        coverages, tilings = [], []
+        coverages, tilings, known = [], [], {}
         for pattern, text, places in zip(*(each(batch[n]) for n in ("pattern", "text", "places"))):
             # A zero, which is no word, keeps tiles from spanning what the excerpt leaves out.
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
             text, places = np.insert(text, gaps, 0), np.insert(places, gaps, 0)
-            found = tiles(pattern, text, min_match)
+            # Copies of a text, and texts that quote the same passage, share one tiling.
+            if (words := (pattern.tobytes(), text.tobytes())) not in known:
+                known[words] = tiles(pattern, text, min_match)
+            found = known[words]
             coverages.append(sum(tile.length for tile in found) / len(pattern))
             tilings.append([(start, places.item(at), length) for start, at, length in found])
         yield (
