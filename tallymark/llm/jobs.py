@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.llm import (
+    collocations,
     decontamination,
     embedding_dedup,
     inputs,
@@ -19,6 +20,8 @@ from tallymark.llm import (
     quality,
     secret_scan,
     simhash,
+    substring_dedup,
+    token_alignment,
     token_files,
     tokenizing,
 )
@@ -184,6 +187,70 @@ def dropout_pieces(
     return merge_dropout.encode(inputs.documents(spark, data_dir), model_file, dropout, seed)
 
 
+def phrase_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    max_words: int = collocations.MAX_WORDS,
+    min_count: int = collocations.MIN_COUNT,
+    top: int = collocations.TOP_PHRASES,
+) -> DataFrame:
+    """List for each language the phrases whose words most often occur together.
+
+    A phrase occurs ``a`` times and the parts of its weakest cut ``l`` and ``r`` times, among the
+    language's ``n`` words.
+    """
+    phrases = collocations.mine(inputs.documents(spark, data_dir), max_words, min_count, top)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "word_count": "n"}
+    return phrases.withColumnsRenamed(short_names)
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    model_file: str | None = None,
+) -> DataFrame:
+    """Align every document's byte-level BPE tokens with its SentencePiece tokens, and sum that up.
+
+    ``groups_sha256`` is the hash of the listed groups, and empty for a text without tokens.
+    """
+    alignment = token_alignment.align(inputs.documents(spark, data_dir), tokenizer_file, model_file)
+    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.report(alignment).withColumn("groups_sha256", digest).drop("groups")
+
+
+def token_translations(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    model_file: str | None = None,
+) -> DataFrame:
+    """Count how often each byte-level BPE id overlaps each SentencePiece id in the documents."""
+    alignment = token_alignment.align(inputs.documents(spark, data_dir), tokenizer_file, model_file)
+    return token_alignment.pair_counts(alignment)
+
+
+def texts_without_repeats(
+    spark: SparkSession, data_dir: str, min_length: int = substring_dedup.MIN_LENGTH
+) -> DataFrame:
+    """Cut from every document the passages that one with a smaller id holds too."""
+    trimmed = substring_dedup.remove_repeats(inputs.documents(spark, data_dir), min_length)
+    return trimmed.select("doc_id", "text", "spans")
+
+
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_length: int = substring_dedup.MIN_LENGTH
+) -> DataFrame:
+    """Measure what texts_without_repeats cuts from each document, and hash what it keeps."""
+    return substring_dedup.remove_repeats(inputs.documents(spark, data_dir), min_length).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _trained_languages(
     spark: SparkSession, data_dir: str, model_file: str | None
 ) -> language_id.LanguageModel:

@@ -81,3 +81,66 @@ SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,
 FROM (SELECT doc_id FROM documents) LEFT JOIN findings USING (doc_id) LEFT JOIN lists USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+frequent AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+    FROM (
+        SELECT lang, unnest([array_to_string(words[i:i + k - 1], ' ')
+                             FOR i IN range(1, len(words) - k + 2)]) AS phrase
+        FROM pieces, range(1, 5) lengths(k)
+    )
+    GROUP BY lang, phrase HAVING f >= 30
+),
+weakest AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+           2000000 * c.f // (head.f + tail.f) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) c
+    JOIN frequent head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest
+JOIN (SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    SELECT 1 FROM frequent longer
+    WHERE longer.lang = weakest.lang AND longer.phrase <> weakest.phrase
+      AND contains(' ' || longer.phrase || ' ', ' ' || weakest.phrase || ' ')
+      AND 100 * longer.f >= 80 * a
+)
+QUALIFY rank <= 2000
+"""
+
+REPEATED_PASSAGES = """
+WITH places AS MATERIALIZED (
+    SELECT doc_id, unnest(range(size)) AS place,
+           unnest([digits[2 * i + 1:2 * i + 100] FOR i IN range(size)]) AS ahead
+    FROM (SELECT doc_id, strlen(text) AS size, encode(hex(encode(text))) AS digits FROM documents)
+),
+starts AS (
+    SELECT *, octet_length(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS is_lost
+    FROM places
+),
+covered AS (
+    SELECT *, bool_or(is_lost) OVER (own ROWS 49 PRECEDING) AS is_removed,
+           bool_or(is_lost) OVER (own ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS follows_removed
+    FROM starts WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (is_removed) AS n_removed,
+       count(*) FILTER (is_removed AND follows_removed IS NOT TRUE) AS n_spans,
+       sha256(unhex(coalesce(
+           string_agg(decode(ahead[1:2]), '' ORDER BY place) FILTER (NOT is_removed), ''
+       ))) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""

@@ -73,7 +73,7 @@ class WordTokenizer:
         # Every character of an ordinary token stands for one byte.
         sizes = {i: len(token) for token, i in settings["model"]["vocab"].items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
-        self._token_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+        self.token_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
         self._id_type = np.dtype("<u2" if max(*sizes, end_id) < 2**16 else "<u4")
         self._definition, self._end_id, self._plain_text = definition, end_id, plain_text
         self._words = self._ids = pa.array([], pa.binary())
@@ -118,7 +118,7 @@ class WordTokenizer:
         phrases = binary_array(data, word_offsets[begins_phrase]).cast(pa.string()).to_pylist()
         encodings = self._library.encode_batch_fast(phrases, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._id_type)
-        token_offsets = offsets_of(self._token_bytes[ids])
+        token_offsets = offsets_of(self.token_bytes[ids])
         return binary_array(ids, np.searchsorted(token_offsets, word_offsets))
 
     @cached_property
