@@ -12,6 +12,7 @@ from tallymark.operators.graph import (
     components,
     degrees,
     followers,
+    growth,
     link_model,
     pagerank,
     reach,
@@ -128,6 +129,11 @@ def follower_lists(
     return stored
 
 
+def follow_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace from the log of follows how the graph grows day by day."""
+    return growth.daily_growth(inputs.table(spark, data_dir, "follow_events"))
+
+
 def follow_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how tightly knit each user's neighbourhood is."""
     return cohesion.triangles(_neighbours(spark, data_dir))

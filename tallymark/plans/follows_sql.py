@@ -98,3 +98,30 @@ SELECT src AS user_id,
        dst AS suggested_id, via_count
 FROM paths ANTI JOIN edges USING (src, dst) QUALIFY place <= 5
 """
+
+FOLLOW_GRAPH_GROWTH = """
+WITH follows AS (
+    SELECT follower_id AS src, followed_id AS dst, CAST(min(followed_at) AS DATE) AS made
+    FROM follow_events WHERE follower_id <> followed_id AND followed_at IS NOT NULL GROUP BY ALL
+),
+graphs AS (
+    SELECT * FROM (SELECT DISTINCT made AS follow_day FROM follows)
+    JOIN follows ON made <= follow_day
+),
+sizes AS (
+    SELECT follow_day, count(*) FILTER (made = follow_day) AS new_follows, count(*) AS follow_count,
+           list_unique(list(src) || list(dst)) AS user_count,
+           count(DISTINCT dst) AS followed, count(DISTINCT src) AS following,
+           count(*) - count(DISTINCT (least(src, dst), greatest(src, dst))) AS mutual_pairs
+    FROM graphs GROUP BY follow_day
+),
+leaders AS (
+    SELECT follow_day, dst AS max_user_id, count(*) AS max_followers FROM graphs GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY follow_day ORDER BY max_followers DESC, dst) = 1
+)
+SELECT follow_day, new_follows, user_count, follow_count,
+       follow_count / user_count AS mean_followers, max_user_id, max_followers,
+       user_count - followed AS without_followers, user_count - following AS without_follows,
+       mutual_pairs
+FROM sizes JOIN leaders USING (follow_day)
+"""

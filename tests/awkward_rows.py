@@ -149,9 +149,25 @@ HOURLY_RENTALS = [
     (10, None, None, None, None, None, None, None, datetime(2012, 1, 1)),
 ]
 
+FOLLOW_EVENTS = [
+    (1, 1, 2, march(3)),
+    (2, 1, 2, march(1, 23)),
+    (2, 1, 2, march(1, 23)),
+    (3, 2, 1, march(4, 0)),
+    (4, 3, 3, march(2)),
+    (5, None, 3, march(2)),
+    (6, 3, None, march(2)),
+    (7, 3, 1, None),
+    (8, LARGEST, SMALLEST, march(6)),
+    (9, SMALLEST, LARGEST, march(6)),
+    (10, 5, LARGEST, march(9)),
+    (11, 6, 5, march(10)),
+]
+
 TABLES = {
     "corpus_files": CORPUS_FILES,
     "follow_lines": numbered(FOLLOW_LINES),
+    "follow_events": FOLLOW_EVENTS,
     "planet_lines": numbered(PLANET_LINES),
     "key_lines": numbered(KEY_LINES),
     "station_readings": STATION_READINGS,

@@ -63,6 +63,7 @@ SQL_OF_JOB = {
     follows.top_followed_users: follows_sql.TOP_FOLLOWED_USERS,
     follows.mutual_follows: follows_sql.MUTUAL_FOLLOWS,
     follows.follower_lists: follows_sql.FOLLOWER_LISTS,
+    follows.follow_graph_growth: follows_sql.FOLLOW_GRAPH_GROWTH,
     follows.follow_triangles: follows_sql.FOLLOW_TRIANGLES,
     follows.follow_suggestions: follows_sql.FOLLOW_SUGGESTIONS,
     climate.clean_observations: climate_sql.CLEAN_OBSERVATIONS,
