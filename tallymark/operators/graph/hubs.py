@@ -3,7 +3,8 @@
 A *hub* both has many followers and follows many users, so it lies on the product of the two. But
 all users who follow the same hubs get the same counts from them, and all candidates whom the same
 hubs follow are counted alike. Both sets are written as bit masks. Each mask of followed hubs is
-compared in a task with the *classes* of candidates, and only the head of its ranking becomes rows.
+looked up in an inverted index of the *classes* of candidates, and only the head of its ranking
+becomes rows.
 """
 
 import math
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.hub_index import HubIndex
 from tallymark.operators.graph.model import Graph
 from tallymark.operators.layout import explode_range
 from tallymark.operators.ranking import running_totals
@@ -141,25 +143,20 @@ def _heads(
     merits = merits.reshape(len(counts), len(degrees))
     ranks = np.unique(-merits, return_inverse=True)[1].reshape(merits.shape)
 
-    def first(members: np.ndarray, via: np.ndarray, count: int) -> np.ndarray:
-        """The places of the best ``count`` members that have a go-between."""
-        order = ranks[via, degree_of[members]] * len(candidates) + members
-        best = np.argpartition(order, count)[:count] if count < len(order) else np.argsort(order)
-        return best[via[best] > 0]
-
     by_class = np.lexsort((ranks[1, degree_of], class_of))
     sizes = np.bincount(class_of)
     starts = np.cumsum(sizes) - sizes
+    index = HubIndex(classes, ranks, degree_of[by_class[starts]], by_class[starts], len(candidates))
     found = [np.zeros((3, 0), int)]
     for number, (mask, need) in enumerate(zip(_words(masks, followed), masks["need"].to_numpy())):
-        via = np.bitwise_count(classes & mask).sum(axis=1, dtype=int)
         # Only the classes with the best leaders can have a member among the best.
-        leading = first(by_class[starts], via, need)
+        leading, via = index.best(mask, need)
         taken = np.minimum(sizes[leading], need)
         skipped = np.repeat(starts[leading] - np.cumsum(taken) + taken, taken)
         members = by_class[skipped + np.arange(len(skipped))]
-        members = members[first(members, via[class_of[members]], need)]
-        found.append(np.stack([np.full(len(members), number), members, via[class_of[members]]]))
+        via = np.repeat(via, taken)
+        best = np.argsort(ranks[via, degree_of[members]] * len(candidates) + members)[:need]
+        found.append(np.stack([np.full(len(best), number), members[best], via[best]]))
 
     mask, member, via = np.concatenate(found, axis=1)
     columns = [*masks.take(mask).columns, *candidates.take(member).columns]
