@@ -18,6 +18,11 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(f"[^{WHITE_SPACE}]")
 
 
+def lines(text: Column | str) -> Column:
+    """The lines of ``text`` without their LF, CR or CRLF. The last may lack one."""
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
+
+
 def line_end_count(text: Column) -> Column:
     """The number of LF, CR and CRLF line ends in ``text``."""
     return F.regexp_count(text, F.lit(r"\r\n?|\n"))

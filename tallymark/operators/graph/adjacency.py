@@ -18,23 +18,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``no_colon``, ``bad_owner``, ``bad_target`` or ``ok``. Only ``ok`` lines have
     ``follows``: the listed ids in written order, with repeats and self-follows.
     """
-    ids = F.when(_listing().rlike(_ONLY_ID_CHARACTERS), F.col("tokens").try_cast("array<long>"))
-    all_ids = F.coalesce(F.forall("ids", F.isnotnull), F.lit(False))
-    parsed = (
-        _with_owner(lines)
-        .withColumn("tokens", F.regexp_extract_all(_listing(), F.lit(_TOKEN), 0))
-        .withColumn("ids", ids)
-        .withColumn("status", _owner_fault().when(all_ids, "ok").otherwise("bad_target"))
-    )
-    return fence(
-        parsed.select(
-            *lines.columns,
-            "status",
-            "user_id",
-            _if_owned(F.size("tokens")).alias("out_degree"),
-            F.when(is_ok(), F.col("ids")).alias("follows"),
-        )
-    )
+    return _parsed(lines.where(~is_blank(F.col("raw_line"))))
+
+
+def parse_every_line(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_lines`, but blank lines stay, with the status ``blank``."""
+    status = F.when(is_blank(F.col("raw_line")), "blank").otherwise(F.col("status"))
+    return _parsed(lines).withColumn("status", status)
 
 
 def count_follows(lines: DataFrame, commas_only: bool = False) -> DataFrame:
@@ -44,7 +34,7 @@ def count_follows(lines: DataFrame, commas_only: bool = False) -> DataFrame:
     """
     token = _COMMA_SEPARATED_TOKEN if commas_only else _TOKEN
     return fence(
-        _with_owner(lines).select(
+        _with_owner(lines.where(~is_blank(F.col("raw_line")))).select(
             *lines.columns,
             _owner_fault().otherwise("ok").alias("status"),
             "user_id",
@@ -58,10 +48,10 @@ def is_ok() -> Column:
     return F.col("status") == "ok"
 
 
-def edges(records: DataFrame) -> DataFrame:
+def edges(records: DataFrame, *keep: str) -> DataFrame:
     """One row of ``src`` and ``dst`` per listed id, with repeats and self-follows."""
     return records.where(is_ok()).select(
-        F.col("user_id").alias("src"), F.explode("follows").alias("dst")
+        *keep, F.col("user_id").alias("src"), F.explode("follows").alias("dst")
     )
 
 
@@ -84,10 +74,30 @@ def format_line(owner: str, ids: str) -> Column:
     return F.rtrim(F.concat_ws(": ", F.col(owner).cast("string"), listing))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    ids = F.when(_listing().rlike(_ONLY_ID_CHARACTERS), F.col("tokens").try_cast("array<long>"))
+    all_ids = F.coalesce(F.forall("ids", F.isnotnull), F.lit(False))
+    parsed = (
+        _with_owner(lines)
+        .withColumn("tokens", F.regexp_extract_all(_listing(), F.lit(_TOKEN), 0))
+        .withColumn("ids", ids)
+        .withColumn("status", _owner_fault().when(all_ids, "ok").otherwise("bad_target"))
+    )
+    return fence(
+        parsed.select(
+            *lines.columns,
+            "status",
+            "user_id",
+            _if_owned(F.size("tokens")).alias("out_degree"),
+            F.when(is_ok(), F.col("ids")).alias("follows"),
+        )
+    )
+
+
 def _with_owner(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     owner = F.when(line.contains(":"), F.substring_index(line, ":", 1))
-    return lines.where(~is_blank(line)).withColumn("user_id", int64(owner))
+    return lines.withColumn("user_id", int64(owner))
 
 
 def _listing() -> Column:

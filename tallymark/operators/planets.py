@@ -12,7 +12,7 @@ HEADER_PREFIX = "Constellation,Star,Planet"
 FIELD_POSITIONS = {"constellation": 0, "star": 1, "planet": 2, "value_text": 5}
 LONE_STAR = "Prime"
 
-_TYPED_COLUMNS = ("constellation", "star", "planet", "star_system", "mineral_value")
+TYPED_COLUMNS = ("constellation", "star", "planet", "star_system", "mineral_value")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns({"star_system": system, "mineral_value": int64(F.col("value_text"))})
         .withColumn("status", status)
     )
-    typed = (F.when(is_ok(), F.col(name)).alias(name) for name in _TYPED_COLUMNS)
+    typed = (F.when(is_ok(), F.col(name)).alias(name) for name in TYPED_COLUMNS)
     return fence(parsed.select(*lines.columns, "status", *typed))
 
 
@@ -59,6 +59,12 @@ def tally(records: DataFrame) -> DataFrame:
     return lines.agg(_total("mineral_value"), F.count("*").alias("n"))
 
 
+def control_totals(planets: DataFrame, *per: str) -> DataFrame:
+    """The ``system_count`` and ``total_value`` of typed records, to check a load by."""
+    systems = planets.groupBy(*per, "star_system").agg(_wide_sum("mineral_value").alias("value"))
+    return systems.groupBy(*per).agg(F.count("*").alias("system_count"), _total("value"))
+
+
 def top_systems(totals: DataFrame, k: int = 10, *per: str) -> DataFrame:
     """The ``k`` most valuable systems; ties go to the greater name."""
     return top_k(totals, k, [F.desc("total_value"), F.desc("star_system")], per)

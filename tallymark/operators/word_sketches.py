@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import words
 from tallymark.operators.layout import explode_range, fence
 from tallymark.operators.stats import stack
+from tallymark.operators.words import starts_file
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 LOG2_REGISTERS = 14
@@ -17,9 +18,10 @@ LOG2_REGISTERS = 14
 
 def sketch_words(texts: DataFrame, *per: str) -> DataFrame:
     """Per group, the exact ``file_count`` and ``word_count`` and a ``sketch`` of its words."""
-    tokens = texts.select(*per, F.posexplode_outer(words("body")).alias("position", "word"))
+    found = F.posexplode_outer(words("body")).alias("position", "word")
+    tokens = texts.select(*per, starts_file(texts).alias("starts_file"), found)
     return tokens.groupBy(*per).agg(
-        F.count_if(F.zeroifnull("position") == 0).alias("file_count"),
+        F.count_if(F.col("starts_file") & (F.zeroifnull("position") == 0)).alias("file_count"),
         F.count("word").alias("word_count"),
         F.hll_sketch_agg("word", LOG2_REGISTERS).alias("sketch"),
     )

@@ -1,8 +1,9 @@
 """Exact word statistics.
 
-``texts`` is a table with the text in ``body``, one row per file unless stated otherwise, and
-``counts`` a table of ``word`` and ``n``. Words are counted in each task before any shuffle, so a
-very common word costs one row per task.
+``texts`` is a table with the text in ``body``, and ``counts`` a table of ``word`` and ``n``. A
+file has one row, unless the table has the columns ``is_divided`` and ``starts_file``: then a large
+file has a row for each piece, cut between words. Words are counted in each task before any shuffle,
+so a very common word costs one row per task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,9 @@ from tallymark.functions.text import line_end_count, words
 from tallymark.operators.layout import explode_range, fence, in_reading_order
 from tallymark.operators.ranking import running_totals, top_k
 from tallymark.operators.stats import stack
-from tallymark.sources.text_tree import TEXT_SUFFIX
+from tallymark.sources.listing import TEXT_SUFFIX
+
+COUNTS = "word string, n long"
 
 
 def text_files(files: DataFrame) -> DataFrame:
@@ -21,6 +24,11 @@ def text_files(files: DataFrame) -> DataFrame:
     return files.where(is_text).withColumn("file_day", F.col("modified_at").cast("date"))
 
 
+def starts_file(texts: DataFrame) -> Column:
+    """Whether a row is the first or only one of its file."""
+    return F.col("starts_file") if "starts_file" in texts.columns else F.lit(True)
+
+
 def tokenize(texts: DataFrame, *keep: str) -> DataFrame:
     """One row per occurrence of a ``word``, beside the columns ``keep``."""
     return texts.select(*keep, F.explode(words("body")).alias("word"))
@@ -39,22 +47,13 @@ def count_words(texts: DataFrame, *per: str) -> DataFrame:
 def count_words_per_file(texts: DataFrame) -> DataFrame:
     """The occurrences ``n`` of each ``word`` in each file, found in the file's sorted words.
 
-    Grouping by file and word would shuffle more bytes than the corpus has; this shuffles nothing.
+    Grouping by file and word would shuffle more bytes than the corpus has. This shuffles only the
+    counts of the divided files.
     """
-    ordered, bounds = F.col("ordered"), F.col("bounds")
-
-    def is_boundary(at: Column) -> Column:
-        return ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
-
-    def run(end: Column, number: Column) -> Column:
-        length = (end - bounds[number]).cast("long")
-        return F.struct(ordered[end - 1].alias("word"), length.alias("n"))
-
-    return (
-        texts.select("file_path", F.sort_array(words("body")).alias("ordered"))
-        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(ordered)), is_boundary))
-        .select("file_path", F.inline(F.transform(F.array_remove(bounds, 0), run)))
-    )
+    if "is_divided" not in texts.columns:
+        return _count_words_per_row(texts)
+    whole = _count_words_per_row(texts.where(~F.col("is_divided")))
+    return whole.union(count_words(texts.where("is_divided"), "file_path"))
 
 
 def add_counts(counts: DataFrame) -> DataFrame:
@@ -62,6 +61,11 @@ def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n", "source_count")))
 
 
+def net_counts(changes: DataFrame) -> DataFrame:
+    """Add up ``n`` for equal words, where it may be negative; a word that comes to zero is gone."""
+    return changes.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+
+
 def checksum(counts: DataFrame) -> DataFrame:
     """The summed length of all word occurrences in code points, to compare runs by."""
     return counts.agg(F.zeroifnull(F.sum(F.length("word") * F.col("n"))).alias("checksum"))
@@ -114,7 +118,7 @@ def file_stats(pieces: DataFrame) -> DataFrame:
 
 def count_files(texts: DataFrame, *per: str) -> DataFrame:
     """The ``file_count``, empty files included. On Parquet this reads no text."""
-    return texts.groupBy(*per).agg(F.count("*").alias("file_count"))
+    return texts.groupBy(*per).agg(F.count_if(starts_file(texts)).alias("file_count"))
 
 
 def dataset_summary(texts: DataFrame) -> DataFrame:
@@ -199,3 +203,20 @@ def zipf_fit(counts: DataFrame, *per: str) -> DataFrame:
         )
         .where(F.col("distinct_words") > 1)
     )
+
+
+def _count_words_per_row(texts: DataFrame) -> DataFrame:
+    ordered, bounds = F.col("ordered"), F.col("bounds")
+
+    def is_boundary(at: Column) -> Column:
+        return ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
+
+    def run(end: Column, number: Column) -> Column:
+        length = (end - bounds[number]).cast("long")
+        return F.struct(ordered[end - 1].alias("word"), length.alias("n"))
+
+    return (
+        texts.select("file_path", F.sort_array(words("body")).alias("ordered"))
+        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(ordered)), is_boundary))
+        .select("file_path", F.inline(F.transform(F.array_remove(bounds, 0), run)))
+    )

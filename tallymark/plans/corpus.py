@@ -11,6 +11,7 @@ from tallymark.operators.layout import in_reading_order
 from tallymark.plans import inputs
 from tallymark.sources import folders, sinks
 from tallymark.sources.scratch import output_folder, snapshot
+from tallymark.sources.stored_corpus import StoredCorpus
 from tallymark.sources.stored_table import StoredTable
 from tallymark.sources.text_tree import read_text_tree
 
@@ -158,12 +159,15 @@ def approx_rolling_vocabulary(
 
 
 def _counts(spark: SparkSession, data_dir: str, *per: str) -> DataFrame:
+    if not per and (synchronised := StoredCorpus(spark, data_dir)).exists:
+        return synchronised.counts()
     return words.count_words(inputs.texts(spark, data_dir), *per)
 
 
 def _editions(texts: DataFrame) -> dict[str, str]:
-    """For each dataset, a name that changes with its files' paths and time stamps."""
-    files = F.sum(F.xxhash64("file_path", "modified_at").cast("decimal(38,0)"))
+    """For each dataset, a name that changes with its files' paths, time stamps and any digests."""
+    traits = [name for name in ("file_path", "modified_at", "digest") if name in texts.columns]
+    files = F.sum(F.xxhash64(*traits).cast("decimal(38,0)"))
     edition = F.md5(F.concat_ws(":", "dataset", files))
     return dict(texts.groupBy("dataset").agg(edition).collect())
 

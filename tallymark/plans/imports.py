@@ -3,50 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.text import words
-from tallymark.operators.stats import stack
-from tallymark.settings import parallelism
 from tallymark.sources import sinks
 from tallymark.sources.delimited import WEATHER_COLUMNS, read_csv_columns, read_lines
-from tallymark.sources.pieces import WHOLE_FILES
+from tallymark.sources.listing import list_files, walker_for
+from tallymark.sources.pieces import PIECE_BYTES, reading_tasks
+from tallymark.sources.stored_corpus import StoredCorpus
 from tallymark.sources.tables import read_table, table_path
-from tallymark.sources.text_tree import read_text_tree, tree_reader
+from tallymark.sources.text_tree import load_files, tree_reader
 
 _LINE_COLUMNS = {"follow_lines": "raw_line", "planet_lines": "raw_line", "key_lines": "key_text"}
 
 
 def import_corpus(
-    spark: SparkSession, folder: str, data_dir: str, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    data_dir: str,
+    strict: bool = False,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Load the text files under a folder as ``corpus_files``, and report on each of them.
 
-    Each top folder is a dataset, and texts are stored exactly as they are. A file that is not UTF-8
-    adds no text: its path and first bad offset go to ``rejected_files``. In strict mode it fails
-    the job instead, and no file is stored.
+    Each top folder is a dataset, and texts are stored exactly as they are, a large file in rows of
+    about ``piece_bytes``. A file that is not UTF-8 throughout adds no text: its path and first bad
+    offset go to ``rejected_files``. In strict mode it fails the job instead, and no file is stored.
     """
-    path, is_bad = F.col("file_path"), F.isnotnull("bad_offset")
-    dataset = F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise(".")
-    tree = read_text_tree(spark, folder, WHOLE_FILES, strict)
-    good = tree.texts.where(~is_bad).select(
-        path, dataset.alias("dataset"), "modified_at", "body", F.col("size").alias("byte_count")
-    )
-    stored = sinks.write_table(good, table_path(data_dir, "corpus_files"))
-
-    # Only the few files that were left out are read a second time.
-    missing = tree.files.join(stored, "file_path", "anti")
-    bad = tree_reader(spark, folder).read(missing, parallelism(spark)).where(is_bad)
-    faults = bad.groupBy(path, F.col("size").alias("byte_count")).agg(
-        F.min("bad_offset").alias("first_bad_offset")
-    )
-    rejected = sinks.write_table(faults, table_path(data_dir, "rejected_files"))
-    return stack(stored, rejected).select(
-        path,
-        F.when(F.isnull("first_bad_offset"), "ok").otherwise("bad_encoding").alias("status"),
-        "byte_count",
-        "first_bad_offset",
-        F.length("body").cast("long").alias("char_count"),
-        F.array_size(words("body")).cast("long").alias("word_count"),
-    )
+
+    def store(pieces: DataFrame) -> DataFrame:
+        return sinks.write_table(pieces, table_path(data_dir, "corpus_files"), "is_divided")
+
+    reader = tree_reader(spark, folder, piece_bytes, strict)
+    found = list_files(spark, walker_for(reader.file_system, reader.root))
+    files = load_files(reader, found.files, reading_tasks(spark, found.count, found.size), store)
+    bad = files.where(F.col("status") != "ok").select("file_path", "byte_count", "first_bad_offset")
+    sinks.write_table(bad, table_path(data_dir, "rejected_files"))
+    return files.drop("modified_at", "digest")
+
+
+def sync_corpus(
+    spark: SparkSession,
+    folder: str,
+    data_dir: str,
+    strict: bool = False,
+    trust_stamps: bool = False,
+    purge: bool = False,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """Bring a stored ``corpus`` and its word counts up to date with the text files under a folder.
+
+    Reports each file as ``added``, ``changed``, ``removed`` or ``unchanged``, with its status and
+    words before and after. Files are compared by their bytes; with ``trust_stamps``, one of the
+    same size and time stamp is not read. Only what has changed is stored and counted. A file that
+    is not UTF-8 has no text until it is repaired, and in strict mode fails the job, which then
+    changes nothing. ``purge`` rewrites the stored texts without those that were replaced or
+    removed.
+    """
+    corpus = StoredCorpus(spark, data_dir)
+    report = corpus.sync(folder, strict, trust_stamps, piece_bytes)
+    if purge:
+        corpus.purge()
+    return report
 
 
 def import_lines(spark: SparkSession, table: str, lines_path: str, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tallymark.operators import planets, readings, words
 from tallymark.operators.graph import adjacency
 from tallymark.operators.layout import spread
 from tallymark.sources.delimited import read_lines
+from tallymark.sources.stored_corpus import StoredCorpus
 from tallymark.sources.tables import VARIED_COLUMNS, read_table
 
 
@@ -21,7 +22,9 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus's text files."""
+    """The corpus's text files: those of the synchronised corpus if there is one."""
+    if (synchronised := StoredCorpus(spark, data_dir)).exists:
+        return words.text_files(synchronised.texts())
     return words.text_files(table(spark, data_dir, "corpus_files"))
 
 

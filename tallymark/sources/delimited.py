@@ -1,18 +1,19 @@
 """Readers for line-oriented text and CSV files."""
 
 import codecs
-import re
 from collections.abc import Iterator, Mapping
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import strip_line_end
+from tallymark.operators.skew import lookup_join
 from tallymark.settings import parallelism
 from tallymark.sources.pieces import PieceReader, open_file_system, reading_tasks
+from tallymark.sources.scratch import Snapshot, snapshot
 
 # Up to this many files are looked into without starting a job, as Spark does when it lists them.
 _FEW_FILES = 32
@@ -42,11 +43,12 @@ def read_lines(spark: SparkSession, path: str, column: str = "raw_line") -> Data
     few files that begin with one are read in pieces instead.
     """
     lines = spark.read.text(path, lineSep="\n")
-    if marked := _marked_files(spark, sorted(lines.inputFiles())):
-        # Spark spells the same file with one slash or three after the scheme.
-        file = F.regexp_replace("_metadata.file_path", ":/+", ":/")
-        unmarked = lines.where(~file.isin([re.sub(":/+", ":/", uri) for uri in marked]))
-        lines = unmarked.select("value").union(_lines_in_pieces(spark, marked))
+    marked = _marked_files(spark, sorted(lines.inputFiles()))
+    if marked and marked.count:
+        named = lines.select("value", _plain_uri("_metadata.file_path"))
+        uris, size = marked.df.select(_plain_uri("uri")), marked.metrics["uri_bytes"]
+        unmarked = lookup_join(named, uris, "uri", marked.count, "anti", size)
+        lines = unmarked.select("value").union(_lines_in_pieces(marked))
     return lines.select(strip_line_end("value").alias(column))
 
 
@@ -74,35 +76,43 @@ def read_csv_columns(
     return rows.select(*(F.col(name).alias(new_name) for name, new_name in columns.items()))
 
 
-def _marked_files(spark: SparkSession, uris: list[str]) -> list[str]:
-    """Those of the files that begin with a byte-order mark."""
+def _marked_files(spark: SparkSession, uris: list[str]) -> Snapshot | None:
+    """The ``uri``, ``file_path`` and ``size`` of the files that begin with a byte-order mark."""
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = (_first_bytes(file_system, path) for path in batch["path"].to_pylist())
-            yield batch.select(["uri"]).filter([start == codecs.BOM_UTF8 for start in starts])
+            sizes = [_size_if_marked(file_system, path) for path in batch["file_path"].to_pylist()]
+            yield batch.append_column("size", pa.array(sizes, pa.int64())).drop_null()
 
     if not uris:
-        return []
+        return None
     file_system, paths = _locate(spark, uris)
-    files = pa.table({"uri": uris, "path": paths})
-    if len(uris) <= _FEW_FILES:
-        return pa.Table.from_batches(marked(files.to_batches()))["uri"].to_pylist()
+    files = pa.table({"uri": uris, "file_path": paths})
+    if len(uris) <= _FEW_FILES and not any(map(len, marked(files.to_batches()))):
+        return None
     dealt = spark.createDataFrame(files).repartition(parallelism(spark), "uri")
-    return [uri for (uri,) in dealt.mapInArrow(marked, "uri string").collect()]
+    return snapshot(
+        dealt.mapInArrow(marked, "uri string, file_path string, size long"),
+        size=F.sum("size"),
+        uri_bytes=F.sum(F.octet_length("uri")),
+        example=F.min("uri"),
+    )
 
 
-def _first_bytes(file_system: fs.FileSystem, path: str) -> bytes:
+def _size_if_marked(file_system: fs.FileSystem, path: str) -> int | None:
     with file_system.open_input_file(path) as file:
-        return file.read(len(codecs.BOM_UTF8))
+        return file.size() if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else None
 
 
-def _lines_in_pieces(spark: SparkSession, uris: list[str]) -> DataFrame:
-    file_system, paths = _locate(spark, uris)
-    sizes = [info.size for info in file_system.get_file_info(paths)]
-    files = spark.createDataFrame(pa.table({"file_path": paths, "size": sizes}))
-    reader = PieceReader(file_system, "", cut_after=b"\n")
-    pieces = reader.read(files, reading_tasks(spark, len(sizes), sum(sizes)))
+def _plain_uri(column: str) -> Column:
+    """Spark spells the same file with one slash or three after the scheme."""
+    return F.regexp_replace(column, ":/+", ":/").alias("uri")
+
+
+def _lines_in_pieces(files: Snapshot) -> DataFrame:
+    spark = files.df.sparkSession
+    reader = PieceReader(_locate(spark, [files.metrics["example"]])[0], "", cut_after=b"\n")
+    pieces = reader.read(files.df, reading_tasks(spark, files.count, files.metrics["size"]))
     return pieces.select(F.explode(F.split(F.regexp_replace("body", r"\n\z", ""), "\n")))
 
 

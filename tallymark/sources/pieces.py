@@ -4,6 +4,7 @@ Files are opened through ``pyarrow.fs``, which serves local and mounted folders,
 object stores.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,17 +21,25 @@ from tallymark.sources.folders import qualified
 PIECE_BYTES = 8 * 2**20
 WHOLE_FILES = 2**62
 
+# What a piece may end with. A CR counts only once it is known not to begin a CRLF.
+LINE_END = rb"\n|\r(?=[^\n])"
+_SPACES = [space for space in map(chr, range(0x3001)) if space.isspace() and space not in "\r\n"]
+WORD_END = b"|".join([LINE_END, *(space.encode() for space in _SPACES)])
+
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 32 * 2**10
 _BATCH_BYTES = 4 * 2**20
+_WINDOW_BYTES, _LONGEST_END = 4096, 3
 _PIECE = {
     "file_path": ("string", pa.string()),
     "size": ("long", pa.int64()),
     "modified_at": ("timestamp_ntz", pa.timestamp("us")),
     "body": ("string", pa.string()),
+    "piece_start": ("long", pa.int64()),
     "starts_file": ("boolean", pa.bool_()),
     "ends_file": ("boolean", pa.bool_()),
     "bad_offset": ("long", pa.int64()),
+    "digest": ("long", pa.int64()),
 }
 
 
@@ -49,21 +58,32 @@ def reading_tasks(spark: SparkSession, files: int, size: int) -> int:
 class PieceReader:
     """Reads the files under ``root`` in pieces of about ``piece_bytes``.
 
-    A piece ends after one of the bytes ``cut_after``. Bytes that are not UTF-8 become U+FFFD, or in
+    A piece ends with a match of ``cut_after``. Bytes that are not UTF-8 become U+FFFD, or in
     ``strict`` mode fail the job with the name of their file.
+
+    A file that was listed as one piece is read to its present end, whatever its size is now. The
+    tasks that share a larger file must agree on its size, so it is an error if that has changed. A
+    ``live`` folder may be written to meanwhile: there a small file may be gone, and a large one
+    that has grown is read as far as it was listed. Its pieces get a ``digest``, to tell changes by.
     """
 
     file_system: fs.FileSystem
     root: str
     piece_bytes: int = PIECE_BYTES
-    cut_after: bytes = b" \t\n"
+    cut_after: bytes = WORD_END
     strict: bool = False
+    live: bool = False
+
+    def __post_init__(self) -> None:
+        if self.piece_bytes < 1:
+            raise ValueError(f"a piece must hold at least one byte, not {self.piece_bytes}")
 
     def read(self, files: DataFrame, tasks: int) -> DataFrame:
         """One row per piece of ``files``, a table or stream of ``file_path`` and ``size``.
 
-        Adds the ``body``, whether it ``starts_file`` and ``ends_file``, and as ``bad_offset`` the
-        place in the file of its first byte that is not UTF-8. An empty file has one empty piece.
+        Adds the ``body``, its ``piece_start`` in bytes, whether it ``starts_file`` and
+        ``ends_file``, and as ``bad_offset`` the place in the file of its first byte that is not
+        UTF-8. An empty file has one empty piece.
         """
         last = F.greatest(F.col("size") - 1, F.lit(0))
         offsets = F.sequence(F.lit(0), last, F.lit(self.piece_bytes))
@@ -74,37 +94,77 @@ class PieceReader:
             .mapInArrow(self._read, schema)
         )
 
+    def measure(self, files: DataFrame, tasks: int) -> DataFrame:
+        """Those of ``files`` that still exist, with the ``size`` and ``modified_at`` they have now."""
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for paths in (batch["file_path"] for batch in batches):
+                infos = self.file_system.get_file_info([self.root + p for p in paths.to_pylist()])
+                sizes = pa.array([info.size for info in infos], pa.int64())
+                times = pa.array([info.mtime for info in infos], pa.timestamp("us"))
+                found = pa.record_batch({"file_path": paths, "size": sizes, "modified_at": times})
+                yield found.filter(sizes.is_valid())
+
+        dealt = files.select("file_path").repartition(tasks, "file_path")
+        return dealt.mapInArrow(look_up, "file_path string, size long, modified_at timestamp_ntz")
+
     def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({name: kind for name, (_, kind) in _PIECE.items()})
         pieces, held = [], 0
         for wanted in (row for batch in batches for row in batch.to_pylist()):
-            path, size, offset = wanted["file_path"], wanted["size"], wanted["offset"]
-            with self.file_system.open_input_file(f"{self.root}{path}") as file:
-                start = self._next_cut(file, offset, size)
-                end = self._next_cut(file, offset + self.piece_bytes, size)
-                if start == end and size > 0:
-                    continue
-                text = self._decoded(file.read_at(end - start, start), path, start)
-            pieces.append(wanted | text | {"starts_file": start == 0, "ends_file": end == size})
-            held += end - start + len(path)
-            if held >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pieces, schema)
-                pieces, held = [], 0
+            for piece in self._pieces(wanted["file_path"], wanted["size"], wanted["offset"]):
+                pieces.append(wanted | piece)
+                held += len(piece["body"]) + len(wanted["file_path"])
+                if held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(pieces, schema)
+                    pieces, held = [], 0
         yield pa.RecordBatch.from_pylist(pieces, schema)
 
-    def _decoded(self, data: bytes, path: str, start: int) -> dict:
+    def _pieces(self, path: str, listed_size: int, offset: int) -> Iterator[dict]:
+        is_shared = listed_size > self.piece_bytes
+        try:
+            file = self.file_system.open_input_file(f"{self.root}{path}")
+        except FileNotFoundError:
+            if is_shared or not self.live:
+                raise
+            return
+        with file:
+            size = listed_size if is_shared else file.size()
+            if file.size() < size or (file.size() > size and not self.live):
+                raise OSError(f"{self.root}{path} changed while it was being read")
+            for place in [offset] if is_shared else range(0, max(size, 1), self.piece_bytes):
+                start = self._next_cut(file, place, size, place + self.piece_bytes)
+                if start is None:
+                    continue
+                end = self._next_cut(file, place + self.piece_bytes, size, size)
+                if start < end or not size:
+                    edges = {"starts_file": start == 0, "ends_file": end == size}
+                    content = self._content(file.read_at(end - start, start), path, start)
+                    yield {"size": size, "piece_start": start} | edges | content
+
+    def _content(self, data: bytes, path: str, start: int) -> dict:
+        content = {}
+        if self.live:
+            digest = hashlib.sha256(start.to_bytes(8) + data).digest()
+            content["digest"] = int.from_bytes(digest[:8], signed=True)
         try:
-            return {"body": data.decode()}
+            return content | {"body": data.decode()}
         except UnicodeDecodeError as error:
             offset = start + error.start
         if self.strict:
             raise ValueError(f"{self.root}{path} is not UTF-8 at byte {offset}")
-        return {"body": data.decode(errors="replace"), "bad_offset": offset}
+        return content | {"body": data.decode(errors="replace"), "bad_offset": offset}
 
-    def _next_cut(self, file: pa.NativeFile, position: int, size: int) -> int:
-        """The start or end of the file, or else the first place to cut after ``position``."""
-        while 0 < position < size and (window := file.read_at(4096, position)):
-            if gap := re.search(b"[%s]" % self.cut_after, window):
+    def _next_cut(self, file: pa.NativeFile, position: int, size: int, limit: int) -> int | None:
+        """The start or end of the file, or else the first place to cut after ``position``.
+
+        None if no cut begins before ``limit``; those bytes then belong to an earlier piece.
+        """
+        while 0 < position < size:
+            if position >= limit:
+                return None
+            window = file.read_at(_WINDOW_BYTES + _LONGEST_END, position)
+            if gap := re.search(self.cut_after, window):
                 return min(position + gap.end(), size)
-            position += len(window)
+            position += _WINDOW_BYTES
         return min(position, size)

@@ -38,12 +38,7 @@ class StoredTable:
         self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
         self._partition_by = partition_by
         self._written: list[OwnFolder] = []
-        versions = [n for n in list_names(spark, f"{path}/versions") if n.endswith(".json")]
-        self._state = (
-            json.loads(read_note(spark, f"{path}/versions/{versions[-1]}"))
-            if versions
-            else {"version": 0, "parts": [], "loads": []}
-        )
+        self._state = self._last_state()
         self._keys = list(keys) or self._state.get("keys", [])
 
     @property
@@ -72,7 +67,7 @@ class StoredTable:
             return self._combined(self.folders)
         if self._schema is None:
             raise FileNotFoundError(f"nothing is stored at {self._path}")
-        return self._spark.createDataFrame([], self._schema)
+        return self._spark.createDataFrame([], self._schema).limit(0)
 
     def merge(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         """Merge in ``rows``, one per key, and record the names ``loads`` in the same commit.
@@ -91,7 +86,11 @@ class StoredTable:
         if sum(part["rows"] for part in later) > 2 * first["rows"]:
             self.compact()
         elif len(later) >= _MAX_PARTS:
-            self._commit([first, self._write(self._combined(self.folders[1:]))], names)
+            # A part is rewritten only with others that match its size, and so not often.
+            sizes = [part["rows"] for part in parts]
+            light = (n for n in range(1, len(parts) - 1) if sizes[n] <= sum(sizes[n + 1 :]))
+            start = next(light, len(parts) - 2)
+            self._commit([*parts[:start], self._write(self._combined(self.folders[start:]))], names)
 
     def replace(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         """Make ``rows`` the table's whole content, and ``loads`` the names of all that it holds."""
@@ -127,11 +126,28 @@ class StoredTable:
     def _commit(self, parts: list[dict], loads: Iterable[str]) -> None:
         version = self._state["version"] + 1
         state = {"version": version, "parts": parts, "loads": sorted(loads), "keys": self._keys}
-        note = f"{self._path}/versions/{version:012d}.json"
-        write_note(self._spark, note, json.dumps(state))
+        write_version(self._spark, self._path, state)
         # The previous version's parts stay for readers that are still at work on them.
-        needed = {part["name"] for part in parts + self._state["parts"]}
-        self._state = state
+        previous, self._state = self._state["parts"], state
+        self._clear_all_but(parts + previous)
+
+    def _last_state(self) -> dict:
+        return last_version(self._spark, self._path) or {"version": 0, "parts": [], "loads": []}
+
+    def _clear_all_but(self, parts: list[dict]) -> None:
+        """Remove the other parts that this run wrote."""
+        needed = {part["name"] for part in parts}
         for folder in [folder for folder in self._written if folder.name not in needed]:
             folder.remove()
             self._written.remove(folder)
+
+
+def last_version(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`write_version` last recorded under ``path``, if anything."""
+    versions = [name for name in list_names(spark, f"{path}/versions") if name.endswith(".json")]
+    return json.loads(read_note(spark, f"{path}/versions/{versions[-1]}")) if versions else None
+
+
+def write_version(spark: SparkSession, path: str, state: dict) -> None:
+    """Record ``state`` under its ``version`` number; fail if another writer has taken that."""
+    write_note(spark, f"{path}/versions/{state['version']:012d}.json", json.dumps(state))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.sources.folders import exists
+
 SCHEMAS = {
     "corpus_files": "file_path string, dataset string, modified_at timestamp_ntz, body string",
     "follow_lines": "line_no long, raw_line string",
@@ -18,6 +20,9 @@ SCHEMAS = {
     ),
 }
 
+# What a corpus table has in addition where it may hold a large file in several rows.
+_PIECE_FIELDS = "piece_start long, starts_file boolean, is_divided boolean"
+
 # For each table, a column with enough different values to deal its rows out by.
 VARIED_COLUMNS = {
     "corpus_files": "file_path",
@@ -36,4 +41,13 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table by its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    schema, path = SCHEMAS[table], table_path(data_dir, table)
+    piece_folders = (f"{path}/is_divided={value}" for value in ("false", "true"))
+    if table == "corpus_files" and any(exists(spark, folder) for folder in piece_folders):
+        schema = f"{schema}, {_PIECE_FIELDS}"
+    return spark.read.schema(schema).parquet(path).select(column_names(schema))
+
+
+def column_names(fields: str) -> list[str]:
+    """The names in a schema of plain fields, such as those of ``SCHEMAS``."""
+    return [field.split()[0] for field in fields.split(",")]

@@ -5,28 +5,29 @@ row for an empty file, skips names that start with ``_`` or ``.``, and either dr
 byte-order mark (by line) or cannot divide a large file (whole).
 """
 
-import os
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.settings import parallelism
+from tallymark.functions.text import words
+from tallymark.sources.listing import list_files, walker_for
 from tallymark.sources.pieces import PIECE_BYTES, PieceReader, open_file_system, reading_tasks
 from tallymark.sources.scratch import snapshot
+from tallymark.sources.tables import column_names
 
-TEXT_SUFFIX = ".txt"
-
-# A task descends into at most this many of the folders that it finds, and hands on the others.
-_FOLDERS_PER_TASK = 1000
-_BATCH_ENTRIES = 10_000
-_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
+# The columns of a corpus table that holds files in pieces, and of the account of its files.
+STORED_PIECE = (
+    "file_path string, dataset string, modified_at timestamp_ntz, body string, piece_start long, "
+    "starts_file boolean, is_divided boolean, byte_count long, char_count long, word_count long, "
+    "digest long"
+)
+STORED_FILE = (
+    "file_path string, status string, byte_count long, first_bad_offset long, char_count long, "
+    "word_count long, modified_at timestamp_ntz, digest long"
+)
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,9 @@ def read_text_tree(
     Bytes that are not UTF-8 become U+FFFD, or in ``strict`` mode fail the job.
     """
     reader = tree_reader(spark, folder, piece_bytes, strict)
-    files, count, size = list_files(spark, reader)
-    return TextTree(files, reader.read(files, reading_tasks(spark, count, size)))
+    found = list_files(spark, walker_for(reader.file_system, reader.root))
+    tasks = reading_tasks(spark, found.count, found.size)
+    return TextTree(found.files, reader.read(found.files, tasks))
 
 
 def tree_reader(
@@ -64,64 +66,49 @@ def tree_reader(
     return PieceReader(file_system, f"{root.rstrip('/')}/", piece_bytes, strict=strict)
 
 
-def list_files(spark: SparkSession, reader: PieceReader) -> tuple[DataFrame, int, int]:
-    """The text files under the reader's root, with their number and total size.
+def inspect_files(reader: PieceReader, files: DataFrame, tasks: int) -> DataFrame:
+    """Each file's ``byte_count``, ``first_bad_offset``, ``modified_at`` and ``digest``."""
+    pieces = reader.read(files, tasks).withColumnRenamed("size", "byte_count")
+    return pieces.groupBy("file_path", "byte_count", "modified_at").agg(
+        F.min("bad_offset").alias("first_bad_offset"), F.bit_xor("digest").alias("digest")
+    )
 
-    A small tree is walked in one step. In a larger one, the folders that tasks hand on are dealt
-    out to all cores for the next step; files are never shuffled.
-    """
-    is_file = F.col("size").isNotNull()
-    totals = {"files": F.count_if(is_file), "size": F.zeroifnull(F.sum("size"))}
-    folders, steps = spark.range(1, numPartitions=1).select(F.lit(reader.root).alias("path")), []
-    while not steps or steps[-1].count > steps[-1].metrics["files"]:
-        walk = partial(_walk, reader.file_system, _FOLDERS_PER_TASK)
-        entries = folders.mapInArrow(walk, "path string, size long, modified_at timestamp_ntz")
-        steps.append(snapshot(entries, **totals))
-        folders = steps[-1].df.where(~is_file).repartition(parallelism(spark), "path")
-
-    relative = F.substr("path", F.lit(len(reader.root) + 1)).alias("file_path")
-    found = reduce(DataFrame.union, (step.df for step in steps)).where(is_file)
-    count, size = (sum(step.metrics[name] for step in steps) for name in totals)
-    return found.select(relative, "size", "modified_at"), count, size
-
-
-def _walk(
-    file_system: fs.FileSystem, budget: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The text files under the given folders and, without a size, the folders not yet entered."""
-
-    def found(budget: int) -> Iterator[dict]:
-        for batch in batches:
-            waiting = deque(batch["path"].to_pylist())
-            while waiting:
-                for entry in _entries(file_system, waiting.popleft()):
-                    if "size" in entry or not budget:
-                        yield entry
-                    else:
-                        waiting.append(entry["path"])
-                        budget -= 1
-
-    entries = found(budget)
-    while portion := list(islice(entries, _BATCH_ENTRIES)):
-        yield pa.RecordBatch.from_pylist(portion, _ENTRY)
-
-
-def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[dict]:
-    """The folders and text files directly in ``folder``.
-
-    A mounted folder is read by the operating system, which streams its entries and tells links.
+
+def load_files(
+    reader: PieceReader, files: DataFrame, tasks: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the pieces of those ``files`` that are UTF-8 throughout, and account for every file.
+
+    ``store`` writes rows of ``STORED_PIECE`` and returns them as stored; each top folder is a
+    ``dataset``. The result has the columns of ``STORED_FILE``, and the status is ``ok`` or
+    ``bad_encoding``. Only large files, which must be checked before any piece is stored, and bad
+    ones are read a second time.
     """
-    if isinstance(file_system, fs.LocalFileSystem):
-        with os.scandir(folder) as scan:
-            for entry in scan:
-                if entry.is_dir(follow_symlinks=False):
-                    yield {"path": entry.path}
-                elif entry.name.endswith(TEXT_SUFFIX) and entry.is_file():
-                    size, modified_at = entry.stat().st_size, entry.stat().st_mtime_ns // 1000
-                    yield {"path": entry.path, "size": size, "modified_at": modified_at}
-        return
-    for info in file_system.get_file_info(fs.FileSelector(folder)):
-        if info.type == fs.FileType.Directory:
-            yield {"path": info.path}
-        elif info.is_file and info.path.endswith(TEXT_SUFFIX):
-            yield {"path": info.path, "size": info.size, "modified_at": info.mtime}
+    path, is_bad = F.col("file_path"), F.isnotnull("first_bad_offset")
+    is_large = F.col("size") > reader.piece_bytes
+    spoilt = snapshot(inspect_files(reader, files.where(is_large), tasks).where(is_bad))
+    if spoilt.count:
+        files = files.join(spoilt.df, "file_path", "anti")
+
+    is_divided = ~(F.col("starts_file") & F.col("ends_file"))
+    too_late = F.raise_error(F.concat(path, F.lit(" changed while it was being read")))
+    is_good = F.when(F.isnull("bad_offset"), True).when(is_divided, too_late)
+    described = {
+        "dataset": F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise("."),
+        "is_divided": is_divided,
+        "byte_count": F.col("size"),
+        "char_count": F.length("body").cast("long"),
+        "word_count": F.array_size(words("body")).cast("long"),
+    }
+    good = reader.read(files, tasks).where(is_good).withColumns(described)
+    stored = store(good.select(column_names(STORED_PIECE)))
+
+    sizes = (F.sum(name).alias(name) for name in ("char_count", "word_count"))
+    loaded = stored.groupBy(path, "byte_count", "modified_at").agg(
+        *sizes, F.bit_xor("digest").alias("digest")
+    )
+    left_out = files.join(stored.where("starts_file"), "file_path", "anti")
+    bad = inspect_files(reader, left_out, tasks).where(is_bad).union(spoilt.df)
+    both = loaded.unionByName(bad, allowMissingColumns=True)
+    status = F.when(is_bad, "bad_encoding").otherwise("ok")
+    return snapshot(both.withColumn("status", status).select(column_names(STORED_FILE))).df

@@ -1,46 +1,67 @@
 """Streams of the files that arrive in a folder, a limited number of files per batch."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymark.functions.text import strip_line_end
+from tallymark.functions.text import lines
 from tallymark.operators.layout import is_narrow
 from tallymark.operators.ranking import running_totals
+from tallymark.operators.skew import lookup_join
+from tallymark.operators.stats import stack
 from tallymark.settings import parallelism
 from tallymark.sources.folders import make_folder
-from tallymark.sources.scratch import scratch_scope, snapshot
-from tallymark.sources.tables import SCHEMAS, VARIED_COLUMNS, read_table, table_path
-from tallymark.sources.text_tree import list_files, tree_reader
+from tallymark.sources.listing import (
+    TEXT_FILES,
+    VISIBLE_FILES,
+    Listing,
+    folder_of,
+    list_files,
+    walker_for,
+)
+from tallymark.sources.pieces import LINE_END, PIECE_BYTES
+from tallymark.sources.scratch import Snapshot, scratch_scope, snapshot
+from tallymark.sources.stored_table import StoredTable
+from tallymark.sources.tables import VARIED_COLUMNS, read_table, table_path
+from tallymark.sources.text_tree import tree_reader
 
 FILES_PER_BATCH = 1000
 
 # Spark ignores files that are older than its newest by more than this, by default seven days.
 # Every file must count however late it comes, so the list of files seen is never pruned.
 _ANY_AGE = "1000000d"
-_LISTING = "file_path string, size long, modified_at timestamp_ntz"
+_ARRIVAL = "file_path string, folder string"
+_FOLDER = "folder string, stamp long, digest long"
 
 
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its Parquet files, read by its declared schema."""
+    stored = read_table(spark, data_dir, table)
+    reader = _reader(spark, files_per_batch).schema(stored.schema)
+    if "is_divided" in stored.columns:
+        reader = reader.option("basePath", table_path(data_dir, table))
     # A stream's path must be a folder or a pattern, and the table may be a single file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    rows = _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(pattern)
-    if is_narrow(read_table(spark, data_dir, table)):
+    rows = reader.parquet(table_path(data_dir, f"{{{table}}}"))
+    if is_narrow(stored):
         return rows.repartition(parallelism(spark), VARIED_COLUMNS[table])
     return rows
 
 
 class WatchedTree:
-    """The text files that arrive under a folder: the same ones that the batch jobs read.
+    """The files that arrive under a folder: the same ones that the batch jobs read.
 
-    Spark's file source would miss some of them. So :meth:`discover` lists the tree in tasks and
-    adds the new paths to a table of ``arrivals``, one Parquet file per batch, and that is streamed.
-    A file must be complete when it appears, and is read once.
+    Those are the ``.txt`` files or, with ``of_lines``, all whose path has no name that starts with
+    ``_`` or ``.``. Spark's file source would miss some of them, and drop byte-order marks. So
+    :meth:`discover` lists the tree in tasks and adds the new paths to a queue of ``arrivals``, one
+    Parquet file per batch, and that is streamed.
+
+    The queue holds only paths. A file is measured when its turn comes and read as it is then, or
+    passed over if it is gone. It must be complete when it appears.
     """
 
     def __init__(
@@ -50,40 +71,104 @@ class WatchedTree:
         arrivals: str,
         files_per_batch: int = FILES_PER_BATCH,
         strict: bool = False,
+        of_lines: bool = False,
+        piece_bytes: int = PIECE_BYTES,
     ) -> None:
         self._spark, self._arrivals = spark, arrivals
         self._files_per_batch = _checked(files_per_batch)
-        self._reader = tree_reader(spark, folder, strict=strict)
+        reader = tree_reader(spark, folder, piece_bytes, strict)
+        self.reader = replace(reader, cut_after=LINE_END) if of_lines else reader
+        wanted = VISIBLE_FILES if of_lines else TEXT_FILES
+        self._walker = walker_for(reader.file_system, reader.root, wanted)
+        self._folders = StoredTable(spark, f"{arrivals}-folders", _FOLDER)
         make_folder(spark, arrivals)
 
-    def discover(self) -> None:
-        """Record the files that are new. After a stop, those not yet recorded are found again."""
+    def discover(self, taken: DataFrame | None = None) -> None:
+        """Queue the files that are not among the ``taken`` ones, by default those queued before.
+
+        This costs what has changed, and not the history. A folder in which a look finds nothing new
+        is noted with its stamp and a digest of its names. It is not listed again while the stamp
+        stays, and not compared with ``taken`` (``file_path`` and ``folder``) while the digest does.
+        """
         with scratch_scope():
-            files, _, _ = list_files(self._spark, self._reader)
-            new = snapshot(files.join(self.files(), "file_path", "anti"))
-            if not new.count:
+            known = self._folders.read()
+            found = list_files(self._spark, self._walker, known if self._folders.folders else None)
+            looks = _looks(found, known)
+            if not looks.metrics["altered"]:
                 return
-            placed = running_totals(new.df, ["file_path"], place=F.lit(1))
+            folders = looks.df.where("is_there").select("folder", "stamp", "digest")
+            if looks.metrics["differing"]:
+                new = _new_files(found, looks, self.queued() if taken is None else taken)
+                self._enqueue(new)
+                busy = new.df.select("folder").distinct()
+                folders = stack(folders.join(busy, "folder", "anti"), busy)
+            self._folders.replace(folders)
+
+    def queued(self) -> DataFrame:
+        """All files that have been queued."""
+        return self._spark.read.schema(_ARRIVAL).parquet(self._arrivals)
+
+    def batch_count(self) -> int:
+        """The number of batches that those make up."""
+        return len(self.queued().inputFiles())
+
+    def paths(self) -> DataFrame:
+        """The queue as a stream."""
+        return _reader(self._spark, 1).schema(_ARRIVAL).parquet(self._arrivals)
+
+    def texts(self) -> DataFrame:
+        """The stream of the files' texts, in pieces that divide no word."""
+        tasks = parallelism(self._spark)
+        return self.reader.read(self.reader.measure(self.paths(), tasks), tasks)
+
+    def lines(self) -> DataFrame:
+        """The stream of the files' lines as ``raw_line``."""
+        tasks, reader = parallelism(self._spark), replace(self.reader, cut_after=LINE_END)
+        pieces = reader.read(reader.measure(self.paths(), tasks), tasks)
+        return pieces.select(F.explode(lines("body")).alias("raw_line"))
+
+    def _enqueue(self, new: Snapshot) -> None:
+        if new.count:
+            placed = running_totals(new.df, ["folder", "file_path"], place=F.lit(1))
             batch = F.floor((F.col("place") - 1) / self._files_per_batch).cast("int")
             batches = placed.repartitionById(math.ceil(new.count / self._files_per_batch), batch)
             batches.drop("place").write.mode("append").parquet(self._arrivals)
 
-    def files(self) -> DataFrame:
-        """All files that have been recorded."""
-        return self._spark.read.schema(_LISTING).parquet(self._arrivals)
 
-    def texts(self) -> DataFrame:
-        """The stream of their texts, in pieces that divide no word."""
-        files = _reader(self._spark, 1).schema(_LISTING).parquet(self._arrivals)
-        return self._reader.read(files, parallelism(self._spark))
-
-
-def line_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The lines of the files in a folder as ``raw_line``, less a byte-order mark that opens one."""
-    lines = _reader(spark, files_per_batch).text(folder, lineSep="\n")
-    return lines.select(strip_line_end("value").alias("raw_line"))
+def _looks(found: Listing, known: DataFrame) -> Snapshot:
+    """Each ``folder`` with its ``stamp``, a ``digest`` of its names, and if that ``differs``."""
+    names = found.files.groupBy(folder_of()).agg(F.bit_xor(F.xxhash64("file_path")).alias("digest"))
+    facts = stack(found.folders, names, known.toDF("folder", "old_stamp", "old_digest"))
+    digest, differs = F.col("digest"), F.col("differs")
+    looks = (
+        facts.groupBy("folder")
+        .agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
+        .withColumn("is_there", F.isnotnull("was_skipped") | F.isnotnull(digest))
+        .withColumn("digest", F.when(F.col("was_skipped"), F.col("old_digest")).otherwise(digest))
+        .withColumn("differs", F.isnotnull(digest) & ~digest.eqNullSafe(F.col("old_digest")))
+    )
+    is_as_noted = F.col("is_there") & ~differs & F.coalesce("was_skipped", F.lit(True))
+    suspect = F.when(differs, F.col("folder"))
+    return snapshot(
+        looks,
+        altered=F.count_if(~is_as_noted),
+        differing=F.count(suspect),
+        first=F.min(suspect),
+        last=F.max(suspect),
+        size=F.sum(F.octet_length(suspect)),
+    )
+
+
+def _new_files(found: Listing, looks: Snapshot, taken: DataFrame) -> Snapshot:
+    suspects, figures = looks.df.where("differs").select("folder"), looks.metrics
+
+    def in_suspects(files: DataFrame) -> DataFrame:
+        # The range lets Parquet skip the batches that came from other parts of the tree.
+        near = files.where(F.col("folder").between(figures["first"], figures["last"]))
+        return lookup_join(near, suspects, "folder", figures["differing"], "semi", figures["size"])
+
+    listed = in_suspects(found.files.select("file_path", folder_of()))
+    return snapshot(listed.join(in_suspects(taken), "file_path", "anti"))
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.functions.murmur import Seed
 from tallymark.plans.sketches import REGISTERS, SEED
 from tallymark.sources.scratch import output_folder
-from tallymark.streaming import running
+from tallymark.streaming import ingest, running
 from tallymark.streaming.arrivals import FILES_PER_BATCH, WatchedTree, table_stream
 
 
@@ -34,10 +34,49 @@ def stream_folder_word_counts(
     out_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Keep running word counts of the raw text files that arrive under a folder."""
+    """Keep running word counts of the raw text files that arrive under a folder.
+
+    In strict mode a file that is not UTF-8 stops the job; repair or remove it, and run again.
+    """
     out = output_folder(spark, out_dir, "running-words")
     tree = WatchedTree(spark, folder, f"{out}/arrivals", batch, strict)
-    return running.tree_word_counts(tree, out, every)
+    return ingest.word_counts(tree, out, every)
+
+
+def stream_follow_ingest(
+    spark: SparkSession,
+    folder: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load the follow graph files that arrive under a folder, and account for each one's lines.
+
+    Appends to the stored tables ``edges`` and ``rejected``. In strict mode a malformed line stops
+    the job; repair or remove its file, and run again.
+    """
+    out = output_folder(spark, out_dir, "follow-ingest")
+    tree = WatchedTree(spark, folder, f"{out}/arrivals", batch, strict, of_lines=True)
+    return ingest.follow_edges(tree, out, every)
+
+
+def stream_planet_ingest(
+    spark: SparkSession,
+    folder: str,
+    batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load the planet CSV files that arrive under a folder, with a control total for each.
+
+    Appends to the stored tables ``records`` and ``rejected``. In strict mode a malformed line stops
+    the job; repair or remove its file, and run again.
+    """
+    out = output_folder(spark, out_dir, "planet-ingest")
+    tree = WatchedTree(spark, folder, f"{out}/arrivals", batch, strict, of_lines=True)
+    return ingest.planet_records(tree, out, every)
 
 
 def stream_hll_registers(

@@ -95,6 +95,12 @@ class StreamJob:
         self._writers[name] = writer.option("path", self._path(name))
         return self._path(name)
 
+    def handle_batches(
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Give ``handle`` each batch and its number; after a stop the last may come again."""
+        self._writers[name] = stream.writeStream.foreachBatch(handle)
+
     def table(self, name: str, schema: StructType | str) -> StoredTable:
         """The stored table ``name``, for results that the job writes itself."""
         if name not in self._stored:

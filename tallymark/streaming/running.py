@@ -4,8 +4,6 @@ Each function writes under ``out_dir`` and returns the stored result. It process
 and stops, unless ``every`` names an interval, such as ``"1 minute"``, at which to go on.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from tallymark.operators.layout import thin_copies
 from tallymark.operators.stats import stack
 from tallymark.sources.faults import with_fault
 from tallymark.sources.sinks import mark_rejected
-from tallymark.streaming.arrivals import WatchedTree
 from tallymark.streaming.runner import StreamJob
 
 
@@ -25,19 +22,17 @@ def word_counts(files: DataFrame, out_dir: str, every: str | None = None) -> Dat
 
     Publishing reads the whole table, so a run that works off a backlog does it once, at the end.
     """
-    return _count_words(StreamJob(files.sparkSession, out_dir), words.text_files(files), every)
-
-
-def tree_word_counts(tree: WatchedTree, out_dir: str, every: str | None = None) -> DataFrame:
-    """:func:`word_counts` of a watched folder, which also publishes the ``file_count`` found."""
-    texts = tree.texts()
-    job = StreamJob(texts.sparkSession, out_dir)
+    job = StreamJob(files.sparkSession, out_dir)
 
-    def discover() -> None:
-        tree.discover()
-        job.store("file_count", words.count_files(tree.files()))
+    def publish(counts: DataFrame) -> None:
+        job.store("checksum", words.checksum(counts))
+        job.store("top_words", words.top_words(counts))
 
-    return _count_words(job, texts, every, discover)
+    counts = words.count_words(words.text_files(files))
+    table = job.keep_current("counts", counts, ["word"], publish if every else None)
+    job.run(every)
+    publish(table.read())
+    return table.read()
 
 
 def hll_registers(
@@ -154,17 +149,3 @@ def rental_daily_totals(rentals: DataFrame, out_dir: str, every: str | None = No
     table = job.keep_current("totals", totals, day)
     job.run(every)
     return table.read()
-
-
-def _count_words(
-    job: StreamJob, texts: DataFrame, every: str | None, feed: Callable[[], None] = lambda: None
-) -> DataFrame:
-    def publish(counts: DataFrame) -> None:
-        job.store("checksum", words.checksum(counts))
-        job.store("top_words", words.top_words(counts))
-
-    counts = words.count_words(texts)
-    table = job.keep_current("counts", counts, ["word"], publish if every else None)
-    job.run(every, feed)
-    publish(table.read())
-    return table.read()

@@ -5,14 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyarrow import fs
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from tallymark.operators import words
-from tallymark.sources import delimited, sinks, stored_table, text_tree
-from tallymark.sources.pieces import WHOLE_FILES, PieceReader
+from tallymark.sources import delimited, sinks, stored_table
+from tallymark.sources.pieces import WHOLE_FILES
 from tallymark.sources.scratch import output_folder, scratch_scope, shared_folder, snapshot
+from tallymark.sources.store import Store
 from tallymark.sources.stored_table import StoredTable
 from tallymark.sources.text_tree import read_text_tree
 from tests.awkward_rows import BOM
@@ -56,18 +56,6 @@ def test_linked_folders_are_not_entered(spark, tmp_path):
     assert sorted(rows(files.select("file_path", "size"))) == [("b.txt", 1), ("real/a.txt", 1)]
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_a_large_tree_is_listed_in_several_steps(spark, tmp_path, monkeypatch, is_mounted):
-    monkeypatch.setattr(text_tree, "_FOLDERS_PER_TASK", 2)
-    names = [f"in/{n % 3}/{n % 5}/{n}.txt" for n in range(30)] + ["in/top.txt"]
-    root = write_files(tmp_path, dict.fromkeys(names, "ab") | {"in/0/other.md": "no"})
-    remote = PieceReader(fs.SubTreeFileSystem(root, fs.LocalFileSystem()), "in/")
-    reader = text_tree.tree_reader(spark, f"{root}/in") if is_mounted else remote
-    files, count, size = text_tree.list_files(spark, reader)
-    assert sorted(f"in/{row.file_path}" for row in files.collect()) == sorted(names)
-    assert (count, size) == (31, 62)
-
-
 def test_bad_bytes_are_replaced_and_located_or_refused(spark, tmp_path):
     # Deliberately corrupted for the test.
     folder = write_files(tmp_path, {"bad.txt": b"one two caf\xe9 three"})
@@ -78,7 +66,9 @@ def test_bad_bytes_are_replaced_and_located_or_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("few_files", [0, 32])
-def test_lines_keep_a_byte_order_mark_that_opens_a_file(spark, tmp_path, monkeypatch, few_files):
+def test_lines_keep_an_opening_byte_order_mark(spark, request, tmp_path, monkeypatch, few_files):
+    if not few_files:
+        request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(delimited, "_FEW_FILES", few_files)
     files = {"a 100% é": f"{BOM}a\r\n\n{BOM}b\n", "b": f"c\n{BOM}d", "c": BOM, "d": ""}
     lines = delimited.read_lines(spark, write_files(tmp_path / "some lines", files))
@@ -181,6 +171,17 @@ class TestStoredTable:
         assert dict(rows(reader.read())) == dict.fromkeys(range(9), 0) | {0: 3}
         assert len(reader.superseded_folders()) == 3 and base not in reader.superseded_folders()
 
+    def test_a_large_later_part_is_not_rewritten_for_small_ones(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "_MAX_PARTS", 3)
+        table = self.open(spark, tmp_path)
+        for size in (9, 8):
+            table.merge(self.load(spark, dict.fromkeys(range(size), size)))
+        large = table.folders
+        for value in (1, 2):
+            table.merge(self.load(spark, {0: value}))
+        assert table.folders[:-1] == large
+        assert dict(rows(table.read())) == dict.fromkeys(range(8), 8) | {0: 2, 8: 9}
+
     def test_a_stop_before_the_commit_changes_nothing(self, spark, tmp_path, monkeypatch):
         self.open(spark, tmp_path).merge(self.load(spark, {1: 1}), ["first"])
 
@@ -208,3 +209,22 @@ class TestStoredTable:
             written += table.folders
         kept = [Path(folder).exists() for folder in earlier.folders + written]
         assert kept == [True, False, True, True]
+
+
+def test_the_tables_of_a_store_change_together_or_not_at_all(spark, tmp_path):
+    def sizes(store):
+        return [store.table(name, "id long").read().count() for name in "ab"], store.facts
+
+    store = Store(spark, str(tmp_path))
+    with store.transaction() as facts:
+        store.table("a").merge(spark.range(2))
+        facts["loaded"] = 1
+        assert sizes(Store(spark, str(tmp_path))) == ([0, 0], {})
+        store.table("b").merge(spark.range(3))
+    written = sorted(tmp_path.rglob("*"))
+    with pytest.raises(OSError, match="stopped"), store.transaction() as facts:
+        store.table("a").merge(spark.range(9))
+        facts["loaded"] = 2
+        raise OSError("stopped")
+    assert sizes(store) == sizes(Store(spark, str(tmp_path))) == ([2, 3], {"loaded": 1})
+    assert sorted(tmp_path.rglob("*")) == written

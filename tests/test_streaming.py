@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymark.plans import climate_sql, corpus, corpus_sql, sketches_sql
 from tallymark.sources.stored_table import StoredTable
-from tallymark.streaming import arrivals, jobs, jobs_sql, running
+from tallymark.streaming import arrivals, ingest, jobs, jobs_sql, running
 from tests import awkward_rows
 from tests.awkward_rows import BOM
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows, write_files
@@ -55,6 +55,13 @@ def backdate(path, years):
     os.utime(path, (time.time() - years * 365 * 86400,) * 2)
 
 
+def line_stream(spark, folder, new_files):
+    watched = write_files(folder / "in", new_files)
+    tree = arrivals.WatchedTree(spark, watched, f"{folder}/arrivals", of_lines=True)
+    tree.discover()
+    return tree.lines()
+
+
 def stored(spark, path, schema=None):
     return rows(StoredTable(spark, str(path), schema).read())
 
@@ -149,7 +156,7 @@ def test_a_watched_folder_checks_its_arguments_and_in_strict_mode_its_bytes(spar
 def test_a_small_delivery_leaves_the_stored_base_alone(spark, tmp_path):
     folders = []
     for name, text in (("1", "1: 2 3 4 5 6\n"), ("2", "2: 3\n"), ("3", "")):
-        lines = arrivals.line_stream(spark, write_files(tmp_path / "in", {name: text}))
+        lines = line_stream(spark, tmp_path, {name: text})
         counts = running.follower_counts(lines, str(tmp_path))
         folders.append(StoredTable(spark, f"{tmp_path}/followers").folders)
     assert dict(rows(counts)) == {1: 0, 2: 1, 3: 2, 4: 1, 5: 1, 6: 1}
@@ -161,7 +168,7 @@ def test_malformed_lines_are_set_aside_once_and_totals_can_fall(spark, tmp_path)
     first, second = "A,Prime,I,x,x,9\nB,Prime,I,x,x,5\nbroken\n", "A,Prime,I,x,x,-7\n"
     steps = [(first, "A", 9), (second, "B", 5), ("C,Prime,I,x,x,4\n", "B", 5), (first, "A", 11)]
     for number, (text, *leader) in enumerate(steps):
-        lines = arrivals.line_stream(spark, write_files(tmp_path / "in", {str(number): text}))
+        lines = line_stream(spark, tmp_path, {str(number): text})
         assert rows(running.top_star_systems(lines, 1, str(tmp_path))) == [(1, *leader)]
     assert_same_rows(stored(spark, tmp_path / "rejected"), [(None, "broken", "short", 2)])
 
@@ -177,7 +184,7 @@ def test_a_job_with_an_interval_publishes_while_it_runs(spark, tmp_path):
 
     tree = arrivals.WatchedTree(spark, folder, f"{tmp_path}/arrivals")
     with ThreadPoolExecutor() as threads:
-        job = threads.submit(running.tree_word_counts, tree, str(tmp_path), "100 milliseconds")
+        job = threads.submit(ingest.word_counts, tree, str(tmp_path), "100 milliseconds")
         try:
             wait_for_checksum(3)
             Path(write_files(tmp_path, {"b.txt": "more"}), "b.txt").rename(f"{folder}/b.txt")
