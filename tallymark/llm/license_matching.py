@@ -2,41 +2,47 @@
 
 Its passages are compared with templates by the cosine of sparse TF-IDF vectors of words and word
 pairs. The weights come from the templates alone, so a result does not depend on the corpus's size.
+
+A text falls into *segments* at line ends and sentence ends, and a passage is any run of them with a
+cue word, so also any run of paragraphs. A window slides over the segments with running term counts.
+It reaches as far as the longest template can be diluted and still match, and cosines are computed
+only where a bound allows a match. The whole text is always tried too.
 """
 
-import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, lru_cache
-from itertools import groupby, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tallymark.llm.license_templates import RIGHTS_RESERVED
-
-Span = tuple[int, int]
+from tallymark.llm.arrays import offsets_of, owners_of, ranges
+from tallymark.llm.license_templates import RIGHTS_RESERVED, UNRECOGNISED
 
 # Only passages with one of these words can be notices; every template must have one.
 CUE = re.compile(
-    r"(?i)licen[sc]e|copyright|rights reserved|permission"
-    r"|(?:released|distributed|available) (?:under|into)"
+    r"(?i)licen[sc]e|copyright|rights\W+reserved|permission"
+    r"|(?:released|distributed|available)\W+(?:under|into)"
 )
 _SPDX_NAME = r"\(*[A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+\+?\)*"
 _SPDX_TAG = re.compile(
     rf"SPDX-License-Identifier:[ \t]*({_SPDX_NAME}(?: +(?:AND|OR|WITH) +{_SPDX_NAME})*+)"
 )
-_BLANK_LINE = re.compile(r"\n[^\w\n]*\n")
+_DENIAL = re.compile(
+    r"(?i)(?:\b(?:not|cannot|never|no\W+longer|formerly|previously)|n['’]t)\W+(?:(?!only)\w+\W+)?"
+    r"(?:licen[sc]ed|released|distributed|available)\W+under\b"
+)
 _LINE_END = re.compile(r"[\n-\r\x1c-\x1e\x85\u2028\u2029]")
-_SENTENCE_END = re.compile(r"[.!?;]\s+(?=\D)| [-–—|] ")
-_COMMENT_BLOCK = re.compile(r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+")
-# A notice with a list of conditions runs over this many paragraphs at most.
-_NOTICE_PARAGRAPHS = 5
-# A match that falls further than this behind a text's best one is taken for a passing mention.
-_MENTION_GAP = 0.15
+_SENTENCE_END = re.compile(r"[.!?;]\s+(?=\D)| [-–—|] |\n[^\w\n]*\n")
+_VERSION_MARK = re.compile(r"(?:\b|(?<=[gme]pl)|(?<=fdl))v\.? ?(?=\d)")
+_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d]+")
+_VERSION = re.compile(r"\d(?:\.\d+)*")
 _MAX_TEMPLATE_CHARACTERS = 32 * 2**20
-_REMEMBERED_CHARACTERS = 4096
+_DECIMALS = 9
+# Successive templates form a family as long as they have at most so many terms between them.
+_FAMILY_TERMS = 80
 
 
 class Notice(NamedTuple):
@@ -48,100 +54,257 @@ class Notice(NamedTuple):
     similarity: float
 
 
+class _Template(NamedTuple):
+    """What a passage must say, beyond being similar, to be taken for a template.
+
+    It needs one of the ``names``, the words that fewest other licences use. If it gives a version,
+    that must be among the ``versions``. And it must not deny the grant, unless the template does.
+    """
+
+    license: str
+    names: frozenset[str]
+    versions: frozenset[str]
+    has_denial: bool
+
+
 class TemplateIndex:
-    """An inverted index of the templates' unit TF-IDF vectors."""
+    """An inverted index of the templates' unit TF-IDF vectors.
+
+    ``envelopes`` has each term's highest weight in each family of templates. A product with that
+    bounds the products with all the family's members, and there are far fewer families.
+    """
 
     def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
         if not 0 < sum(len(text) for _, text in templates) <= _MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"templates must hold from 1 to {_MAX_TEMPLATE_CHARACTERS} characters")
         if unfit := [name for name, text in templates if not CUE.search(text)]:
             raise ValueError(f"the template of {unfit[0]} does not read like a licence notice")
-        self._licenses = [name for name, _ in templates]
-        bags = [_terms(text) for _, text in templates]
+        wordings = [words_of(text) for _, text in templates]
+        self.templates = _described(templates, wordings)
+        self.longest = max(map(len, wordings))
+
+        bags = [_terms(words) for words in wordings]
         uses = Counter(term for bag in bags for term in bag)
-        self._idf = {term: 1 + math.log(len(bags) / count) for term, count in uses.items()}
-        # Names and years that no template has should not outweigh the wording around them.
-        self._unseen_idf = np.average(list(self._idf.values()), weights=list(uses.values()))
-        postings = defaultdict(list)
-        for template, bag in enumerate(bags):
-            for term, weight in self.vector(bag).items():
-                postings[term].append((template, weight))
-        self._postings = {term: tuple(map(np.array, zip(*p))) for term, p in postings.items()}
-
-    def vector(self, terms: Counter) -> dict[str, float]:
-        """The unit vector of a bag of terms, with logarithmic term frequencies."""
-        weights = {
-            term: (1 + math.log(count)) * self._idf.get(term, self._unseen_idf)
-            for term, count in terms.items()
-        }
-        norm = math.hypot(*weights.values())
-        return {term: weight / norm for term, weight in weights.items()}
+        self._numbers = {term: number for number, term in enumerate(uses)}
+        counts = np.array(list(uses.values()))
+        idf = 1 + np.log(len(bags) / counts)
+        # The last entry stands for all terms that no template has. Names and years should not
+        # outweigh the wording around them, so it is of average weight.
+        self.idf = np.append(idf, np.average(idf, weights=counts))
+        self._uses, self._firsts = np.append(counts, 0), offsets_of(counts)
+        terms, weights = zip(*map(self.vector, bags))
+        order = np.argsort(np.concatenate(terms), kind="stable")
+        self._holders = np.repeat(np.arange(len(bags)), list(map(len, bags)))[order]
+        self._weights = np.concatenate([each / np.linalg.norm(each) for each in weights])[order]
+        families = _families(terms)
+        self.envelopes = np.zeros((len(self.idf), families[-1] + 1))
+        np.maximum.at(self.envelopes, (owners_of(counts), families[self._holders]), self._weights)
+
+    def vector(self, bag: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a bag's terms, and their weights with logarithmic term frequencies."""
+        terms = np.array([self._numbers.get(term, len(self._numbers)) for term in bag], np.int64)
+        return terms, _damped(np.array(list(bag.values()))) * self.idf[terms]
+
+    def dot_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """A sparse vector times every template."""
+        postings = ranges(self._firsts[terms], self._uses[terms])
+        products = self._weights[postings] * np.repeat(weights, self._uses[terms])
+        return np.bincount(self._holders[postings], products, len(self.templates))
+
+    def cosines(self, words: list[str]) -> np.ndarray:
+        """The cosine of a passage with every template."""
+        terms, weights = self.vector(_terms(words))
+        return (self.dot_products(terms, weights) / np.linalg.norm(weights)).round(_DECIMALS)
 
     def nearest(self, passage: str) -> tuple[str, float]:
         """The licence of the first template that is most like ``passage``, and the cosine."""
-        cosines = np.zeros(len(self._licenses))
-        for term, weight in self.vector(_terms(passage)).items():
-            if term in self._postings:
-                templates, weights = self._postings[term]
-                cosines[templates] += weight * weights
-        best = cosines.round(9).argmax()
-        return self._licenses[best], round(cosines.item(best), 9)
+        cosines = self.cosines(words_of(passage))
+        return self.templates[cosines.argmax()].license, cosines.max().item()
 
     def notices(self, text: str, min_similarity: float) -> list[Notice]:
-        """The clear notices of ``text`` in order; of two that overlap, the better one.
+        """All notices of ``text`` in order; of two that overlap, the more similar or longer one.
 
-        An SPDX tag is exact, so it is taken as it stands, with its ``AND``, ``OR`` or ``WITH``.
+        An SPDX tag is exact, so it is taken as it stands, with its ``AND``, ``OR`` or ``WITH``. A
+        notice of a known licence in a version that has no template gives ``NOASSERTION``.
         """
-        tags = (Notice(*tag.span(), tag[1], 1.0) for tag in _SPDX_TAG.finditer(text))
-        matches = (Notice(*span, *self._recall(text[slice(*span)])) for span in _passages(text))
-        found = [each for each in (*tags, *matches) if each.similarity >= min_similarity]
-        found = [each for each in found if each.license != RIGHTS_RESERVED] or found
-        found.sort(key=lambda each: -each.similarity)
+        tags = [Notice(*tag.span(), tag[1], 1.0) for tag in _SPDX_TAG.finditer(text)]
+        matches = PassageSearch(self, text, min_similarity).matches()
+        ranked = sorted(matches, key=lambda each: (-each.similarity, each.start - each.end, each))
+        found = [each for each in (*tags, *ranked) if each.license != RIGHTS_RESERVED] or ranked
 
-        clear, taken = [], np.zeros(len(text), bool)
+        chosen, taken = [], np.zeros(len(text), bool)
         for notice in found:
-            place = taken[notice.start : notice.end]
-            if notice.similarity >= found[0].similarity - _MENTION_GAP and not place.any():
+            if not (place := taken[notice.start : notice.end]).any():
                 place[:] = True
-                clear.append(notice)
-        return sorted(clear)
+                chosen.append(notice)
+        return sorted(chosen)
+
+
+class PassageSearch:
+    """The passages of one text that match a template."""
+
+    def __init__(self, index: TemplateIndex, text: str, min_similarity: float) -> None:
+        self._index, self._min_similarity = index, min_similarity
+        self._sentence_ends = [*(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
+        cuts = sorted({0, *self._sentence_ends, *(end.end() for end in _LINE_END.finditer(text))})
+        segments = [(start, end, words_of(text[start:end])) for start, end in pairwise(cuts)]
+        segments = [(start, end, words) for start, end, words in segments if words]
+        self._starts, self._ends, wordings = zip(*segments) if segments else ((), (), ())
+        self.words = [word for words in wordings for word in words]
+        self.offsets = offsets_of([len(words) for words in wordings]).tolist()
+        self.cues = sorted({self._segment_at(cue.start()) for cue in CUE.finditer(text)})
+        denied = np.zeros(len(segments), bool)
+        for denial in _DENIAL.finditer(text):
+            last = self._sentence_stop(self._segment_at(denial.end() - 1))
+            denied[self._segment_at(denial.start()) : last] = True
+        self._denied_before = offsets_of(denied)
+
+    def matches(self) -> list[Notice]:
+        """A notice for every run that is similar enough to a template that it may be taken for.
+
+        One that leaves out the licence's version counts only if no other gives it.
+        """
+        found = []
+        for first, stop, cosines in self.runs():
+            near = np.flatnonzero(cosines >= self._min_similarity)
+            ordered = near[np.argsort(-cosines[near], kind="stable")].tolist()
+            if ordered and (named := self._named(first, stop, ordered)):
+                name, template, is_vague = named
+                span = self._starts[first], self._ends[stop - 1]
+                found.append((Notice(*span, name, cosines.item(template)), is_vague))
+        versioned = {_unversioned(notice.license) for notice, is_vague in found if not is_vague}
+        return [
+            notice
+            for notice, is_vague in found
+            if not (is_vague and _unversioned(notice.license) in versioned)
+        ]
+
+    def runs(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The runs of segments with a cue that could match, with their cosines."""
+        if not self.cues:
+            return
+        window, offsets = _Window(self._index, self.words, self._min_similarity), self.offsets
+        yield 0, len(self._starts), self._index.cosines(self.words)
+        reach = self._index.longest / self._min_similarity**2
+        for previous, cue in pairwise([-1, *self.cues]):
+            earliest = bisect_left(offsets, offsets[cue + 1] - reach)
+            for first in range(max(earliest, previous + 1), cue + 1):
+                stops = offsets[cue + 1 : bisect_right(offsets, offsets[first] + reach)]
+                for place, cosines in window.promising(offsets[first], stops):
+                    yield first, cue + 1 + place, cosines
+
+    def _named(self, first: int, stop: int, templates: list[int]) -> tuple[str, int, bool] | None:
+        """A run's licence, the first template that bears it out, and whether it lacks a version."""
+        start = self.offsets[first]
+        words = set(self.words[start : self.offsets[stop]])
+        # A version may follow on the next line.
+        further = min(stop + 1, self._sentence_stop(stop - 1))
+        versions = _versions(self.words[start : self.offsets[further]])
+        is_denied = self._denied_before[stop] > self._denied_before[first]
+        fitting = [
+            (number, template)
+            for number in templates
+            if (template := self._index.templates[number]).names & words
+            and (template.has_denial or not is_denied)
+        ]
+        for number, template in fitting:
+            if not (versions and template.versions) or versions & template.versions:
+                return template.license, number, bool(template.versions and not versions)
+        return (UNRECOGNISED, fitting[0][0], False) if fitting else None
+
+    def _segment_at(self, place: int) -> int:
+        return bisect_left(self._ends, place + 1)
+
+    def _sentence_stop(self, segment: int) -> int:
+        """The number of the first segment after this one's sentence."""
+        end = self._sentence_ends[bisect_left(self._sentence_ends, self._ends[segment])]
+        return bisect_left(self._starts, end)
+
+
+class _Window:
+    """The running term counts of a text from some word onwards, and the cosines that they give."""
+
+    def __init__(self, index: TemplateIndex, words: list[str], min_similarity: float) -> None:
+        bag = _terms(words)
+        numbers = {term: number for number, term in enumerate(bag)}
+        # Word ``i`` is entry ``2i``, and the pair of it and the next lies between them.
+        self._entries = np.zeros(2 * len(words) - 1, np.int64)
+        self._entries[::2] = [numbers[word] for word in words]
+        self._entries[1::2] = [numbers[pair] for pair in pairwise(words)]
+        self._earlier = np.zeros(len(self._entries), np.int64)
+        self._earlier[self._entries.argsort(kind="stable")] = ranges(0, np.bincount(self._entries))
+        self._before_start = np.zeros(len(bag), np.int64)
+        self._index, self._terms = index, index.vector(bag)[0]
+        self._least = min_similarity - 10**-_DECIMALS
+
+    def promising(self, start: int, stops: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Which runs from word ``start`` to one of ``stops`` may match, and their cosines."""
+        if not stops:
+            return
+        ends = 2 * (np.array(stops) - start) - 1
+        reach = slice(2 * start, 2 * start + ends[-1])
+        entries, earlier = self._entries[reach], self._earlier[reach]
+        self._before_start[entries] = len(self._entries)
+        np.minimum.at(self._before_start, entries, earlier)
+        counts, terms = earlier - self._before_start[entries], self._terms[entries]
+        old, new = (_damped(each) * self._index.idf[terms] for each in (counts, counts + 1))
+
+        norms, gains = np.sqrt(np.cumsum(new**2 - old**2)[ends - 1]), new - old
+        known = np.flatnonzero(terms < len(self._index.idf) - 1)
+        terms, gains, ends = terms[known], gains[known], known.searchsorted(ends)
+        within = np.arange(len(known)) < ends[:, None]
+        bounds = ((within * gains) @ self._index.envelopes[terms]).max(axis=1)
+        products, done = 0, 0
+        for place in np.flatnonzero(bounds >= self._least * norms):
+            added, done = slice(done, ends[place]), ends[place]
+            distinct, number = np.unique(terms[added], return_inverse=True)
+            products += self._index.dot_products(distinct, np.bincount(number, gains[added]))
+            yield place, (products / norms[place]).round(_DECIMALS)
+
+
+def words_of(text: str) -> list[str]:
+    """The words and numbers of a text, with ``v2``, ``v. 2.0`` and ``version 2`` spelled alike."""
+    plain = _VERSION_MARK.sub(" version ", text.lower().replace("licence", "license"))
+    return [word.removesuffix(".0") for word in _WORD.findall(plain)]
+
+
+def _described(templates: Sequence[tuple[str, str]], wordings: list[list[str]]) -> list[_Template]:
+    users = defaultdict(set)
+    for (name, _), words in zip(templates, wordings):
+        for word in filter(str.isalpha, words):
+            users[word].add(name)
+    described = []
+    for (name, text), words in zip(templates, wordings):
+        spread = {word: len(users[word]) for word in words if word in users}
+        fewest = min(spread.values())
+        names = frozenset(word for word, count in spread.items() if count == fewest)
+        versions = _versions(words) & _versions(words_of(name))
+        described.append(_Template(name, names, versions, bool(_DENIAL.search(text))))
+    return described
 
-    def _recall(self, passage: str) -> tuple[str, float]:
-        is_short = len(passage) <= _REMEMBERED_CHARACTERS
-        return self._remembered(passage) if is_short else self.nearest(passage)
 
-    @cached_property
-    def _remembered(self) -> Callable[[str], tuple[str, float]]:
-        return lru_cache(maxsize=4096)(self.nearest)
+def _families(terms: Sequence[np.ndarray]) -> np.ndarray:
+    """The number of each template's family."""
+    families, held = [0], terms[0]
+    for own in terms[1:]:
+        joined = np.union1d(held, own)
+        fits = len(joined) <= _FAMILY_TERMS
+        families.append(families[-1] + (not fits))
+        held = joined if fits else own
+    return np.array(families)
 
 
-def _passages(text: str) -> list[Span]:
-    """Of the text, its comment blocks, paragraph runs, lines and sentences, those with a cue."""
+def _versions(words: list[str]) -> frozenset[str]:
+    return frozenset(filter(_VERSION.fullmatch, set(words)))
 
-    def has_cue(span: Span) -> bool:
-        return bool(CUE.search(text, *span))
 
-    def cut(span: Span, separator: re.Pattern) -> Iterator[Span]:
-        start, end = span
-        for gap in separator.finditer(text, start, end):
-            yield start, gap.start()
-            start = gap.end()
-        yield start, end
+def _unversioned(name: str) -> str:
+    return re.sub(r"-\d.*", "", name)
 
-    def breaks_off(line: Span) -> bool:
-        # A line that ends before the name would be taken for the licence with the shortest.
-        return text[slice(*line)].rstrip().endswith(" the")
 
-    whole = 0, len(text)
-    spans = {whole, *(block.span() for block in _COMMENT_BLOCK.finditer(text))}
-    for run in (list(run) for cued, run in groupby(cut(whole, _BLANK_LINE), has_cue) if cued):
-        for first, paragraph in enumerate(run):
-            spans.update((paragraph[0], end) for _, end in run[first : first + _NOTICE_PARAGRAPHS])
-            spans.update(line for line in cut(paragraph, _LINE_END) if not breaks_off(line))
-            spans.update(cut(paragraph, _SENTENCE_END))
-    return sorted(filter(has_cue, spans))
+def _terms(words: list[str]) -> Counter:
+    return Counter([*words, *pairwise(words)])
 
 
-def _terms(text: str) -> Counter:
-    words = re.findall(r"\d+(?:\.\d+)+|\w+", text.lower().replace("licence", "license"))
-    return Counter([*words, *map(" ".join, pairwise(words))])
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(counts, 1)) + (counts > 0)

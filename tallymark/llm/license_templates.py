@@ -2,6 +2,8 @@
 
 # A notice that grants nothing. It counts only in a file that names no licence.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# SPDX's name for a licence that is there but was not recognised.
+UNRECOGNISED = "NOASSERTION"
 
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -29,17 +31,22 @@ _GNU = {
 # What each licence is called in a one-line notice.
 _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "Apache-1.1": ["the Apache License, Version 1.1", "the Apache Software License, Version 1.1"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0", "the Eclipse Public License v2.0"],
+    "EPL-1.0": ["the Eclipse Public License 1.0", "the Eclipse Public License v1.0"],
     "ISC": ["the ISC License"],
     "MIT": ["the MIT License"],
     "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
-    **{key: [f"the {title}, version {version}"] for key, (title, version, _) in _GNU.items()},
+    **{
+        key: [f"the {title}, version {version}", f"the {key.split('-')[0]}v{version}"]
+        for key, (title, version, _) in _GNU.items()
+    },
     **{
         f"CC-{terms}-{version}": [
             f"CC {terms} {version}",
@@ -100,6 +107,11 @@ _PASSAGES = [
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
+    (
+        "Apache-2.0",
+        """The ASF licenses this file to you under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.""",
+    ),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     (

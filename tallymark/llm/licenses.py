@@ -5,6 +5,7 @@ each folder with those of its ancestors that hold a licence file.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,13 +14,11 @@ from pyspark.sql import functions as F
 from tallymark.llm.arrays import Batches, share, slices
 from tallymark.llm.documents import doc_id, whole_text
 from tallymark.llm.license_matching import CUE, TemplateIndex
-from tallymark.llm.license_templates import TEMPLATES
+from tallymark.llm.license_templates import TEMPLATES, UNRECOGNISED
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import snapshot
 
 MIN_SIMILARITY = 0.7
-# SPDX's name for a licence that is there but was not recognised.
-UNRECOGNISED = "NOASSERTION"
 
 # LICENSE, LICENSE-MIT, licence.md or COPYING.LESSER, but not a source file such as license.py.
 _LICENSE_FILE = r"(?:^|/)(?i:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|[A-Z][^/]*))?$"
@@ -41,12 +40,15 @@ def scan(
     file that matches no template gives ``NOASSERTION``; a licence without a template or an SPDX tag
     can be taken for a close relative.
 
-    A text's first clear notice is its licence, since those of bundled works follow it. Of a
-    folder's licence files the best match wins; among equals, the first licence and path in sort
-    order. Paths are divided by ``/``. A null or empty text has no notice, and a null path no
-    folder. Repeated rows are each returned. Long texts are read whole, other columns are ignored,
-    and an empty table gives no rows.
+    A text's first notice is its licence, since those of bundled works follow it. A folder hands
+    down all licences of all its licence files: that of the best match as ``license`` (among equals,
+    the first licence and path in sort order), and the rest as ``other_licenses``. Paths are divided
+    by ``/``. A null or empty text has no notice, and a null path no folder. Repeated rows are each
+    returned. Long texts are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     path = F.col("path")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     folders = F.array_remove(F.split(F.regexp_extract(path, "(?s)^(.*)/", 1), "/"), "")
@@ -95,7 +97,7 @@ def _notices(files: DataFrame, index: TemplateIndex, min_similarity: float) -> D
 
     def match(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            names, cosines, others = zip(*map(stated, batch["text"].to_pylist()))
+            names, cosines, others = zip(*map(cache(stated), batch["text"].to_pylist()))
             yield (
                 batch.drop_columns("text")
                 .append_column("license", pa.array(names, pa.string()))
@@ -109,12 +111,9 @@ def _notices(files: DataFrame, index: TemplateIndex, min_similarity: float) -> D
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
-    """For each ``folder`` with a licence file in it or ``above`` it, the nearest such file."""
-    rank = F.struct(-F.zeroifnull("similarity"), "license", "path")
+    """For each ``folder`` with licence files in it or ``above`` it, what the nearest ones state."""
     declared = snapshot(
-        stated.where("is_license_file")
-        .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.min_by(F.struct(*_EVIDENCE), rank).alias("above")),
+        _declared(stated.where("is_license_file")),
         size=F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("ancestor", "above"))))),
     )
     folder = F.col("folder")
@@ -129,3 +128,22 @@ def _inherited(stated: DataFrame) -> DataFrame:
     size = declared.metrics["size"]
     found = lookup_join(lineage, declared.df, "ancestor", declared.count, "inner", size)
     return found.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
+
+
+def _declared(license_files: DataFrame) -> DataFrame:
+    """For each ``ancestor``, the evidence of its best licence file, with the licences of all."""
+    named = F.posexplode(F.array_prepend("other_licenses", F.col("license"))).alias("place", "name")
+    lack = (-F.zeroifnull("similarity")).alias("lack")
+    claim = F.struct(lack, "license", "path", "place", "name", "similarity")
+    # A folder's files are first reduced to one row for each licence, however many they are.
+    folders = (
+        license_files.select("*", named)
+        .groupBy("folder", "name")
+        .agg(F.min(claim).alias("claim"))
+        .groupBy(F.col("folder").alias("ancestor"))
+        .agg(F.sort_array(F.collect_list("claim")).alias("claims"))
+    )
+    best, others = F.col("claims")[0], F.slice("claims.name", 2, F.size("claims"))
+    fields = {name: best[name] for name in _EVIDENCE} | {"other_licenses": others}
+    evidence = (field.alias(name) for name, field in fields.items())
+    return folders.select("ancestor", F.struct(*evidence).alias("above"))

@@ -1,21 +1,24 @@
 """Licence matching against dense cosines, and inheritance in a small, made-up tree."""
 
 import math
+import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from tallymark.llm import jobs, licenses
-from tallymark.llm.license_matching import TemplateIndex
+from tallymark.llm.license_matching import PassageSearch, TemplateIndex
 from tallymark.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tests.llm.support import AWKWARD, LONG_TEXT, prose, with_clashes
 from tests.support import assert_same_rows, rows
 
 MIT = "Released under the MIT License."
 GPL = "GNU GENERAL PUBLIC LICENSE\r\nVersion 2, June 1991\r\n\r\n" + prose(1, 500)
+CODE = "\n".join(f"{prose(n, 1)} = call({prose(-n, 3)})" for n in range(600))
+INDEX = TemplateIndex(TEMPLATES)
 
 
 def files_of(spark, triples):
@@ -88,6 +91,66 @@ def test_a_tag_is_taken_as_it_stands(expression):
     assert found == [(3, text.index(" */"), expression, 1.0)]
 
 
+def named(text, index=INDEX):
+    return [notice.license for notice in index.notices(text, licenses.MIN_SIMILARITY)]
+
+
+def test_a_template_of_many_paragraphs_is_found_above_code():
+    template = "\n\n".join(["Permission is granted.", *(prose(n, 40) for n in range(11))])
+    index = TemplateIndex([*TEMPLATES, ("Long", template)])
+    (notice,) = index.notices(f"{template}\n{CODE}", licenses.MIN_SIMILARITY)
+    assert notice == (0, len(template) + 1, "Long", 1.0)
+
+
+def test_a_weaker_first_notice_is_not_displaced_by_a_later_exact_one():
+    header = wording("Zlib").replace("this software", prose(6, 70))
+    first, second = INDEX.notices(f"{header}\n{CODE}\n# {MIT}", licenses.MIN_SIMILARITY)
+    assert (first.license, second.license) == ("Zlib", "MIT")
+    assert first.similarity < second.similarity - 0.15
+
+
+def test_a_notice_runs_on_through_paragraphs_without_a_cue():
+    holders = r"the copyright\s+holders? (and|or) contributors"
+    own = re.sub(holders, "THE AUTHOR", wording("BSD-3-Clause"))
+    spaced = re.sub(r"(?<=[.:]) (?=Redistributions|Neither|This)", "\n\n", own)
+    assert named(f'"""All rights reserved.\n\n{spaced}\n"""\n{CODE}') == ["BSD-3-Clause"]
+
+
+def test_denials_and_versions_count():
+    expected = {
+        "This project is not licensed under the MIT License.": [],
+        f"It is no longer\nlicensed under the ISC License. {MIT}": ["MIT"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License,\nVersion 3.0": ["NOASSERTION"],
+        "Licensed under the Eclipse Public License 1.0": ["EPL-1.0"],
+        "Licensed under the GPLv3": ["GPL-3.0"],
+        "Released under the LGPL v2.1.": ["LGPL-2.1"],
+        wording("MPL-2.0"): ["MPL-2.0"],
+    }
+    assert {text: named(text) for text in expected} == expected
+
+
+def test_the_window_finds_what_a_search_of_all_runs_does(monkeypatch):
+    def all_runs(search):
+        for first, stop in combinations(range(len(search.offsets)), 2):
+            if any(first <= cue < stop for cue in search.cues):
+                words = search.words[search.offsets[first] : search.offsets[stop]]
+                yield first, stop, INDEX.cosines(words)
+
+    def blurred(text):
+        gaps = [" "] * 60 + ["\n", "\n\n", ". ", " quill "]
+        kept = [word for word in text.split() if chance.random() < 0.97]
+        return "".join(word + chance.choice(gaps) for word in kept)
+
+    chance = random.Random(3)
+    parts = [text for _, text in TEMPLATES[:40]] + [prose(n, 5 * n) for n in range(20)] + [MIT] * 5
+    texts = [blurred(" ".join(chance.choices(parts, k=4))) for _ in range(25)]
+    found = [INDEX.notices(text, licenses.MIN_SIMILARITY) for text in texts]
+    monkeypatch.setattr(PassageSearch, "runs", all_runs)
+    assert found == [INDEX.notices(text, licenses.MIN_SIMILARITY) for text in texts]
+    assert sum(map(len, found)) > 25
+
+
 def test_the_notices_of_bundled_works_do_not_displace_the_first(spark):
     own = re.sub(r"(?<=[.:]) (?=Redistributions|Neither|This)", "\n\n* ", wording("BSD-3-Clause"))
     bundled = [wording("Apache-2.0"), MIT, wording("Zlib"), MIT]
@@ -121,6 +184,15 @@ def test_the_nearest_licence_file_is_inherited(spark, request, tmp_path, is_huge
     assert_same_rows(rows(found), [(path, *about[1:]) for path, about in tree.items()])
 
 
+def test_a_folder_hands_down_the_licences_of_all_its_licence_files(spark):
+    stated = {"LICENSE-APACHE": wording("Apache-2.0")}
+    stated |= {"LICENSE-DATA": "Licensed under CC BY-NC 4.0."}
+    stated |= {f"LICENSE-{n}": f"{MIT}\n\n{wording('Zlib')}" for n in range(50)} | {"a/x.c": ""}
+    found = licenses.scan(files_of(spark, [(1, name, text) for name, text in stated.items()]))
+    (heir,) = rows(found.where("origin = 'inherited'").select("license", "other_licenses"))
+    assert heir == ("Apache-2.0", ["CC-BY-NC-4.0", "MIT", "Zlib"])
+
+
 def test_awkward_files_under_a_licence_at_the_root(spark):
     triples = [(doc_id, "x/same.txt", text) for doc_id, text in AWKWARD]
     found = licenses.scan(files_of(spark, [*triples, (20, "LICENSE", MIT), (21, None, "x")]))
