@@ -1,11 +1,50 @@
-"""A helper for long column expressions."""
+"""Helpers for long column expressions."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; inside a lambda, Spark would repeat it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The states of a fold over ``values``: ``start``, and then the one after each value.
+
+    Appending to an array copies it, so the states are gathered in short chunks.
+    """
+
+    def last(states: Column) -> Column:
+        return F.element_at(states, -1)
+
+    def with_chunk(done: Column, first: Column) -> Column:
+        states = F.aggregate(
+            F.slice(values, first, _CHUNK),
+            F.array(last(last(done))),
+            lambda states, value: F.array_append(states, step(last(states), value)),
+        )
+        return F.array_append(done, F.slice(states, 2, _CHUNK))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_CHUNK))
+    return F.flatten(F.aggregate(firsts, F.array(F.array(start)), with_chunk))
+
+
+def refilled(text: Column, pattern: str, values: Column) -> Column:
+    """``text`` with the matches of ``pattern`` replaced, in order, by ``values``."""
+    parts = F.zip_with(F.split(text, pattern), values, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(parts, "")
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """All matches of ``pattern`` in ``text``, or one ``group`` of each."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def numbers(values: list[int]) -> Column:
+    """A constant array of integers; ``lit`` would make a call to the JVM for each."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")

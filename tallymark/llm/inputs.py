@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymark.llm.documents import in_fold
 from tallymark.operators.layout import spread
+from tallymark.settings import is_local
 from tallymark.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -41,9 +42,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms, or with a warning a public one."""
+    """The session's key for pseudonyms. Only a local session may do with a public one."""
     if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
         return key
+    if not is_local(spark):
+        raise RuntimeError(f"set {PSEUDONYM_KEY_SETTING} to a secret key for the pseudonyms")
     message = f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can reverse these pseudonyms"
     warnings.warn(message, stacklevel=2)
     return TRIAL_KEY

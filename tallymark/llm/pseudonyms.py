@@ -3,69 +3,25 @@
 A value that has the shape of personal data and passes its format's validation is mapped by a keyed
 Feistel permutation to another valid value of that format. Equal values get equal pseudonyms in all
 documents, however they are punctuated; different values never share one; and the key reverses it.
+
+A text is cut into *pieces* at every place where a value may begin, also inside another candidate.
+Only after validation are overlaps resolved, so that an invalid candidate cannot hide a valid one:
+a value yields to one of a certain format that begins within it, and otherwise the first one wins.
 """
 
 import hashlib
-import re
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.documents import doc_id
-from tallymark.llm.expressions import let
+from tallymark.llm.expressions import let, matches, running
 from tallymark.llm.feistel import permute
+from tallymark.llm.personal_data import CANDIDATE, FORMATS, Format
 
-Permute = Callable[[Column, Column], Column]
-
-# The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY, _DAY_BASES = date(1900, 1, 1), (17, 4297)
-_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
-_DAY = r"(?:[12]\d|3[01]|[1-9])"
-# The ways to write a date, as Spark's datetime pattern and its shape.
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
-    "d MMMM yyyy": rf"{_DAY} (?:{_MONTHS}) \d{{4}}",
-    "MMMM d, yyyy": rf"(?:{_MONTHS}) {_DAY}, \d{{4}}",
-}
-# Public IPv6 addresses have eight groups of 16 bits, the first from 2000 to 3fff.
-_IPV6_FIRST, _IPV6_BASES = 0x2000, [0x2000] + [0x10000] * 7
-# Social security numbers: areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999.
-_SSN_BASES, _UNUSED_AREA = [898, 99, 9999], 666
-# The lengths of international bank account numbers, and the countries that use each.
-_IBAN_COUNTRIES = {
-    15: "NO",
-    16: "BE",
-    18: "DK|FI|FO|GL|NL",
-    19: "MK|SI",
-    20: "AT|BA|EE|KZ|LT|LU|XK",
-    21: "CH|HR|LI|LV",
-    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS",
-    23: "AE|GI|IL",
-    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN",
-    25: "PT",
-    26: "IS|TR",
-    27: "FR|GR|IT|MC|SM",
-    28: "AL|AZ|CY|HU|LB|PL",
-    29: "BR|EG|QA|UA",
-    30: "JO|KW",
-    31: "MT",
-}
-
-
-@dataclass(frozen=True)
-class Format:
-    """A kind of personal data: its ``shape``, and a ``pseudonym`` that is null if invalid."""
-
-    name: str
-    shape: str
-    pseudonym: Callable[[Column, Permute], Column]
+_ENDLESS = 2**40
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -77,7 +33,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     plans and event logs like the key itself. Long texts are read whole, other columns are ignored,
     and an empty table gives no rows.
     """
-    found = docs.select(doc_id(), "text", _replacements(F.col("text"), key).alias("found"))
+    found = docs.select(doc_id(), "text", _pieces(F.col("text"), key).alias("found"))
 
     def count(is_counted: Callable[[Column], Column]) -> Column:
         return F.zeroifnull(F.array_size(F.filter("found.kind", is_counted))).cast("long")
@@ -92,217 +48,72 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 def with_pseudonyms(text: Column, key: str, inverse: bool = False) -> Column:
     """``text`` as in :func:`pseudonymize`; ``inverse`` turns pseudonyms back into the originals."""
-    return let(_replacements(text, key, inverse), partial(_rewritten, text))
+    return let(_pieces(text, key, inverse), partial(_rewritten, text))
 
 
-def _replacements(text: Column, key: str, inverse: bool = False) -> Column:
-    """For each candidate in ``text``, its ``kind`` if it is valid, and its new ``value``."""
+def _pieces(text: Column, key: str, inverse: bool = False) -> Column:
+    """Each piece's new ``text``, and the ``kind`` of the value that it begins with, if any."""
     if not key:
         raise ValueError("the key must not be empty")
     hashed_key = hashlib.sha256(key.encode()).hexdigest()
+    # The space gives the text before the first candidate a piece even where that text is empty.
+    spaced = F.concat(F.lit(" "), text)
 
-    def replacement(value: Column) -> Column:
+    def candidate(piece: Column, ahead: Column) -> Column:
         def attempt(kind: Format) -> Column:
             keyed = partial(permute, key=hashed_key, tweak=kind.name, inverse=inverse)
-            return let(
-                F.when(value.rlike(f"^(?:{kind.shape})$"), kind.pseudonym(value, keyed)),
-                lambda new: F.when(new.isNotNull(), _entry(F.lit(kind.name), new)),
-            )
-
-        return F.coalesce(*map(attempt, FORMATS), _entry(F.lit(None).cast("string"), value))
-
-    candidates = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
-    return F.when(text.rlike("[0-9@]"), F.transform(candidates, replacement))
-
-
-def _entry(kind: Column, value: Column) -> Column:
-    return F.struct(kind.alias("kind"), value.alias("value"))
-
-
-def _rewritten(text: Column, found: Column) -> Column:
-    changes = F.exists(found, lambda each: each["kind"].isNotNull())
-    return F.when(changes, _refilled(text, _CANDIDATE, found["value"])).otherwise(text)
-
-
-def _refilled(text: Column, pattern: str, values: Column) -> Column:
-    """``text`` with the matches of ``pattern`` replaced, in order, by ``values``."""
-    parts = F.zip_with(F.split(text, pattern), values, lambda gap, new: F.concat_ws("", gap, new))
-    return F.array_join(parts, "")
-
-
-def _numbers(text: Column, pattern: str = "[0-9]") -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0).cast("array<long>")
-
-
-def _characters(text: Column, keyed: Permute) -> Column:
-    """Permute ASCII letters among letters and digits among digits, keeping case and punctuation."""
-
-    def first_of_class(character: Column) -> Column:
-        lower, upper = character >= "a", character >= "A"
-        return F.when(lower, ord("a")).when(upper, ord("A")).otherwise(ord("0"))
-
-    def permuted(characters: Column) -> Column:
-        digits = F.transform(characters, lambda c: F.ascii(c) - first_of_class(c))
-        bases = F.transform(characters, lambda c: F.when(c >= "A", 26).otherwise(10))
-        moved = keyed(digits, bases)
-        return F.zip_with(characters, moved, lambda c, digit: F.char(first_of_class(c) + digit))
-
-    alphanumeric = "[0-9A-Za-z]"
-    characters = F.regexp_extract_all(text, F.lit(alphanumeric), 0)
-    return _refilled(text, alphanumeric, let(characters, permuted))
-
-
-def _email(value: Column, keyed: Permute) -> Column:
-    """The top-level domain and accented letters stay; the rest of a domain can name a person."""
-    name, ending = (F.regexp_extract(value, r"^(.*)(\.\w+)$", group) for group in (1, 2))
-    return F.concat(_characters(name, keyed), ending)
-
-
-def _phone(value: Column, keyed: Permute) -> Column:
-    """The start of the country code is kept, so a number links with its national spelling."""
-    country, rest = (F.regexp_extract(value, r"^(\+[17]|\+\d\d|)(.*)$", group) for group in (1, 2))
-    return F.concat(country, _characters(rest, keyed))
-
-
-def _card(value: Column, keyed: Permute) -> Column:
-    """The first digit, which tells the network, is kept, and the Luhn check digit is renewed."""
 
-    def with_check_digit(digits: Column) -> Column:
-        doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        terms = F.transform(
-            F.reverse(digits), lambda d, i: F.when(i % 2 == 0, doubled[d.cast("int")]).otherwise(d)
-        )
-        total = F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: a + b)
-        return F.array_append(digits, F.pmod(-total, F.lit(10)))
+            def described(old: Column, new: Column) -> Column:
+                about = {"kind": F.lit(kind.name), "is_certain": F.lit(kind.is_certain)}
+                fields = about | {"length": F.length(old), "new": new}
+                return F.when(new.isNotNull(), F.struct(*(v.alias(n) for n, v in fields.items())))
 
-    def renewed(digits: Column) -> Column:
-        inner = F.size(digits) - 2
-        account = keyed(F.slice(digits, 2, inner), F.array_repeat(F.lit(10), inner))
-        number = let(F.concat(F.slice(digits, 1, 1), account), with_check_digit)
-        is_valid = with_check_digit(F.slice(digits, 1, inner + 1)) == digits
-        return F.when(is_valid, _refilled(value, "[0-9]", number))
+            def validated(old: Column) -> Column:
+                return F.when(old != "", let(kind.pseudonym(old, keyed), partial(described, old)))
 
-    return let(_numbers(value), renewed)
+            return let(F.regexp_extract(ahead, f"^(?:{kind.shape})", 0), validated)
 
+        value = F.coalesce(*map(attempt, FORMATS))
+        return F.struct(piece.alias("piece"), F.length(piece).alias("size"), value.alias("value"))
 
-def _iban(value: Column, keyed: Permute) -> Column:
-    """The country is kept, and the two check digits (ISO 7064, modulo 97) are renewed."""
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+    def resolved(aheads: Column) -> Column:
+        candidates = F.zip_with(F.split(spaced, CANDIDATE), F.array_prepend(aheads, ""), candidate)
+        return F.when(F.size(aheads) > 0, let(let(candidates, _yielding), _leftmost))
 
-    def completed(number: Column) -> Column:
-        def fold(rest: Column, character: Column) -> Column:
-            worth = F.conv(character, 36, 10).cast("int")
-            return (rest * F.when(worth > 9, 100).otherwise(10) + worth) % 97
+    return F.when(text.rlike("[0-9@]"), let(matches(spaced, CANDIDATE, 1), resolved))
 
-        characters = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit(r"\w"), 0)
-        check = 98 - F.aggregate(characters, F.lit(0), fold)
-        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), number)
 
-    return F.when(completed(account) == value, let(_characters(account, keyed), completed))
+def _yielding(candidates: Column) -> Column:
+    """Take their value from the uncertain candidates within which a certain one begins."""
 
+    def room_before(room: Column, candidate: Column) -> Column:
+        return F.when(candidate["value"]["is_certain"], 0).otherwise(room + candidate["size"])
 
-def _ssn(value: Column, keyed: Permute) -> Column:
-    def spelled(ranks: Column) -> Column:
-        area = ranks[0] + 1 + (ranks[0] + 1 >= _UNUSED_AREA).cast("int")
-        return F.format_string("%03d-%02d-%04d", area, ranks[1] + 1, ranks[2] + 1)
+    def checked(candidate: Column, room: Column) -> Column:
+        value = candidate["value"]
+        fits = value["is_certain"] | (value["length"] <= room)
+        return candidate.withField("value", F.when(fits, value))
 
-    area, group, serial = (_numbers(value, "[0-9]+")[i] for i in range(3))
-    is_valid = area.between(1, 899) & (area != _UNUSED_AREA) & (group > 0) & (serial > 0)
-    ranks = F.array(area - 1 - (area > _UNUSED_AREA).cast("int"), group - 1, serial - 1)
-    return F.when(is_valid, let(keyed(ranks, F.lit(_SSN_BASES)), spelled))
+    rooms = let(F.reverse(candidates), lambda each: running(each, F.lit(_ENDLESS), room_before))
+    return F.zip_with(candidates, F.slice(F.reverse(rooms), 1, F.size(candidates)), checked)
 
 
-def _ipv4(value: Column, keyed: Permute) -> Column:
-    octets = keyed(_numbers(value, "[0-9]+"), F.lit([256] * 4))
-    return F.array_join(octets.cast("array<string>"), ".")
+def _leftmost(candidates: Column) -> Column:
+    """Replace each value that begins outside those replaced before it."""
 
+    def covered_after(covered: Column, candidate: Column) -> Column:
+        taken = F.when(covered > 0, covered).otherwise(candidate["value"]["length"])
+        return F.greatest(taken - candidate["size"], F.lit(0))
 
-def _ipv6(value: Column, keyed: Permute) -> Column:
-    """However the address was spelled, its pseudonym has the standard spelling (RFC 5952)."""
+    def replaced(candidate: Column, covered: Column) -> Column:
+        value = F.when(covered == 0, candidate["value"])
+        rest = F.substr(candidate["piece"], F.coalesce(value["length"], covered) + 1)
+        text = F.concat_ws("", value["new"], rest)
+        return F.struct(value["kind"].alias("kind"), text.alias("text"))
 
-    def shifted(groups: Column, by: int) -> Column:
-        return F.transform(groups, lambda group, place: group + (place == 0).cast("int") * by)
+    return F.zip_with(candidates, running(candidates, F.lit(0), covered_after), replaced)
 
-    def shortened(full: Column) -> Column:
-        zeros = (rf"^(.*?)(?::0){{{count}}}(?::|$)" for count in range(7, 1, -1))
-        forms = (F.when(full.rlike(run), F.regexp_replace(full, run, "$1::")) for run in zeros)
-        return F.coalesce(*forms, full)
 
-    def moved(groups: Column) -> Column:
-        numbers = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("long"))
-        new = shifted(keyed(shifted(numbers, -_IPV6_FIRST), F.lit(_IPV6_BASES)), _IPV6_FIRST)
-        full = F.lower(F.array_join(F.transform(new, lambda group: F.hex(group)), ":"))
-        return F.when(F.size(groups) == len(_IPV6_BASES), let(full, shortened))
-
-    left_out = F.greatest(len(_IPV6_BASES) - F.regexp_count(value, F.lit(r"\w+")), F.lit(1))
-    filled = F.replace(value, F.lit("::"), F.repeat(F.lit(":0:"), left_out))
-    return let(F.regexp_extract_all(filled, F.lit(r"\w+"), 0), moved)
-
-
-def _date(value: Column, keyed: Permute) -> Column:
-    """A real day from 1900 to 2099, in one of the ``_DATE_LAYOUTS``."""
-    high, low = _DAY_BASES
-
-    def in_layout(convert: Callable[[str], Column]) -> Column:
-        layouts = _DATE_LAYOUTS.items()
-        return F.coalesce(*(F.when(value.rlike(shape), convert(each)) for each, shape in layouts))
-
-    def parsed(layout: str) -> Column:
-        fields = re.findall(r"\b\w", layout)
-        year, month, day = (F.split(value, r"\W+")[fields.index(name)] for name in "yMd")
-        if "MMMM" in layout:
-            month = F.array_position(F.lit(_MONTHS.split("|")), month)
-        return F.concat_ws("-", year, month, day).try_cast("date")
-
-    def spelled(ranks: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), (ranks[0] * low + ranks[1]).cast("int"))
-        return in_layout(partial(_written, day))
-
-    def moved(day: Column) -> Column:
-        ranks = keyed(F.array(F.floor(day / low), day % low), F.lit([high, low]))
-        return F.when(day.between(0, high * low - 1), let(ranks, spelled))
-
-    return let(F.datediff(in_layout(parsed), F.lit(_FIRST_DAY)), moved)
-
-
-def _written(day: Column, layout: str) -> Column:
-    """``date_format`` without the session's time zone, in which a day may have been skipped."""
-    fields = {"yyyy": "%1$d", "MM": "%2$02d", "MMMM": "%3$s", "dd": "%4$02d", "d": "%4$d"}
-    name = F.element_at(F.lit(_MONTHS.split("|")), F.month(day))
-    template = re.sub(r"\w+", lambda field: fields[field[0]], layout)
-    return F.format_string(template, F.year(day), F.month(day), name, F.day(day))
-
-
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_GROUP = r":\p{XDigit}{1,4}+"
-_IPV6 = rf"[23]\p{{XDigit}}{{3}}(?:(?:{_GROUP}){{7}}|(?:{_GROUP}){{1,5}}:(?:{_GROUP}){{1,5}})"
-_IBAN = "|".join(
-    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
-    for length, countries in _IBAN_COUNTRIES.items()
-)
-_ACCENTED = "À-ÖØ-öø-ɏ"
-_MAILBOX, _LABEL = rf"[\w{_ACCENTED}.%+-]", f"[A-Za-z0-9{_ACCENTED}-]"
-_EMAIL = Format("email", rf"{_MAILBOX}++@(?:{_LABEL}++\.){{1,8}}[A-Za-z]{{2,}}+", _email)
-_NUMBERS = (
-    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Format(
-        "phone",
-        r"(?:\+(?:[17]|\d\d)[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
-        r"|\+(?:[17]|\d\d)(?:[ -]?\d){7,13}",
-        _phone,
-    ),
-    Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
-    Format("ipv6", _IPV6, _ipv6),
-    Format("date", "|".join(_DATE_LAYOUTS.values()), _date),
-)
-FORMATS = (_EMAIL, *_NUMBERS)
-
-# A number must not be part of a longer word or number, though a time may follow a date.
-_CANDIDATE = (
-    rf"(?<!{_MAILBOX}){_EMAIL.shape}"
-    r"|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d\.)"
-    rf"(?:{'|'.join(each.shape for each in _NUMBERS)})"
-    r"(?:(?=T\d)|(?![0-9A-Za-z]|\.\d))"
-)
+def _rewritten(text: Column, pieces: Column) -> Column:
+    changes = F.exists(pieces, lambda each: each["kind"].isNotNull())
+    return F.when(changes, F.substr(F.array_join(pieces["text"], ""), F.lit(2))).otherwise(text)

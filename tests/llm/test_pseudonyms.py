@@ -1,10 +1,14 @@
 """Pseudonyms keep their format, are one-to-one, and reverse. All personal data here is made up."""
 
+import hashlib
 import ipaddress
+import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallymark.llm import feistel, inputs, jobs, pseudonyms
@@ -24,7 +28,7 @@ VALID = {
     "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
 }
 INVALID = """4111111111111112 GB83WEST12345698765432 666-12-3456 123-00-6789 256.1.1.1 1.2.3.4.5
-2023-02-29 1899-12-31 13/01/2020 0.4111111111111111 x4111111111111111 a@b version 2.0 12345
+2023-02-29 1899-12-31 13/13/2020 0.4111111111111111 x4111111111111111 a@b version 2.0 12345
 31 April 2020 or February 30, 2020 or 2020/13/01 2001:db8:1:2:3::4:5:6 x[2000::2] 2024:01:02:03"""
 
 
@@ -33,8 +37,60 @@ def passes_luhn(number):
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def permuted(digits, bases, tweak):
+    """The Feistel network in plain Python."""
+    key, digits = hashlib.sha256(KEY.encode()).hexdigest(), list(digits)
+    for step in range(10):
+        message = ":".join(map(str, [key, tweak, step, len(digits), *digits[1 - step % 2 :: 2]]))
+        seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+        for place in range(step % 2, len(digits), 2):
+            amount = xxhash.xxh64_digest(place.to_bytes(4, "little"), seed)
+            digits[place] = (digits[place] + int.from_bytes(amount, signed=True)) % bases[place]
+    return digits
+
+
+def with_digits(value, digits):
+    """``value`` with its last digits replaced."""
+    new = iter([*re.findall(r"\d", value)[: -len(digits)], *map(str, digits)])
+    return re.sub(r"\d", lambda _: next(new), value)
+
+
+def plain_pseudonyms(text):
+    """Cards and North American phone numbers, tried at every place and chosen afterwards."""
+    card = r"(\d{16}|([3-6]\d|2[2-7])\d\d(( \d{4}){3}|(-\d{4}){3})"
+    card += r"|\d{4}([ -]\d{4}){3}(?![ -]\d{4}))\b"
+    cards, phones = {}, {}
+    for at in (found.start() for found in re.finditer(r"(?<!\w)[\d+]", text)):
+        if (found := re.match(card, text[at:])) and passes_luhn(found[0]):
+            account = permuted(map(int, re.findall(r"\d", found[0])[2:-1]), [10] * 13, "card")
+            endings = (with_digits(found[0], [*account, check]) for check in range(10))
+            cards[at] = next(filter(passes_luhn, endings))
+        elif found := re.match(r"(\+1 )?\d{3}[ -]\d{3}[ -]\d{4}\b", text[at:]):
+            first, *rest = map(int, re.findall(r"\d", found[0])[-10:])
+            first, *rest = permuted([first - 1, *rest], [9] + [10] * 9, "phone")
+            phones[at] = with_digits(found[0], [first + 1, *rest])
+    free = 0
+    for at, new in sorted((cards | phones).items()):
+        if at >= free and (at in cards or not any(at < each < at + len(new) for each in cards)):
+            free = at + len(new)
+            text = text[:at] + new + text[free:]
+    return text
+
+
+def hidden_and_restored(spark, texts):
+    def through(values, inverse):
+        new = pseudonyms.with_pseudonyms(F.col("text"), KEY, inverse)
+        found = documents(spark, enumerate(values)).select("doc_id", new)
+        return [text for _, text in sorted(rows(found))]
+
+    hidden = through(texts, False)
+    return hidden, through(hidden, True)
+
+
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", text)))
+    for alphabet in ("A-Z", "a-z", "0-9", "à-þ"):
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
+    return text
 
 
 def bare(text):
@@ -87,6 +143,65 @@ def test_written_dates_and_long_addresses_link_with_their_short_forms(spark, rep
     assert_same_rows(rows(found), list(enumerate(new for _, new in pairs)))
 
 
+def test_values_among_other_digits_equal_plain_python(spark):
+    chance = random.Random(4)
+
+    def group(size):
+        return str(chance.randrange(10 ** (size - 1), 10**size))
+
+    def card():
+        number = next(filter(passes_luhn, (chance.choice("1345") + group(15) for _ in range(999))))
+        return chance.choice(["", " ", "-"]).join(re.findall("....", number))
+
+    def phone():
+        return chance.choice(["", "+1 "]) + chance.choice(" -").join(map(group, (3, 3, 4)))
+
+    makers = [card, phone, lambda: group(chance.randint(1, 4)), lambda: group(4), lambda: "é,"]
+    texts = [" ".join(make() for make in chance.choices(makers, k=k)) for k in [6] * 300 + [900]]
+    found = pseudonyms.pseudonymize(documents(spark, enumerate(texts)), KEY)
+    assert [row.text for row in sorted(found.collect())] == list(map(plain_pseudonyms, texts))
+
+
+def test_a_value_gets_its_pseudonym_whatever_stands_beside_it(spark):
+    settings = [
+        ("order 2024 {}", "4111 1111 1111 1111"),
+        ("exp 12/2027 {}", "4111-1111-1111-1111"),
+        ("123 456 {} 2027", "4111 1111 1111 1111"),
+        ("{} 24 hours", "+1 415 555 0132"),
+        ("{} 24 hours", "+49 30 5550149"),
+        ("{} 365 days", "+44 20 7946 0958"),
+        ("room 101 {}", "415 555 0132"),
+        ("{} 9 to 5", "020 7946 0958"),
+        ("7 {} 8", "25/12/1980"),
+        ("on {}.", "3/7/1985"),
+        ("by {},", "October 22nd, 1985"),
+        ("<{}>", "иван@example.com"),
+        ("请联系{}谢谢", "jo@" + "a." * 12 + "example.org"),
+    ]
+    values = [value for _, value in settings]
+    texts = [frame.format(value) for frame, value in settings]
+    hidden, restored = hidden_and_restored(spark, values + texts)
+    new = dict(zip(values, hidden))
+    assert restored == values + texts and not any(value == new[value] for value in values)
+    assert hidden[len(values) :] == [frame.format(new[value]) for frame, value in settings]
+    assert new["+44 20 7946 0958"][4:] == new["020 7946 0958"][1:]
+    assert new["+1 415 555 0132"][3:] == new["415 555 0132"]
+    assert re.fullmatch("(?!иван)[а-я]{4}@[a-z]{7}.com", new["иван@example.com"])
+
+
+def test_days_link_in_every_order_and_padding_and_never_share_a_pseudonym(spark):
+    def spellings(day):
+        return f"{day:%Y-%m-%d} {day:%d/%m/%Y} {day:%m/%d/%Y} {day.day}.{day.month}.{day.year}"
+
+    days = [datetime(1900, 1, 1) + timedelta(n) for n in range(0, 73049, 97)]
+    days = sorted({*days, *(datetime(year, 2, 29) for year in range(1904, 2100, 4))})
+    texts = list(map(spellings, days))
+    hidden, restored = hidden_and_restored(spark, texts)
+    assert restored == texts and len(set(hidden)) == len(days)
+    assert hidden == [spellings(datetime.fromisoformat(text[:10])) for text in hidden]
+    assert sum(old == new for old, new in zip(texts, hidden)) <= 2
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     digits, bases = F.expr("array(id % 7, id div 7 % 10, id div 70)"), F.lit([7, 10, 26])
     moved = [feistel.permute(digits, bases, key, "tweak") for key in ("one", "other")]
@@ -129,5 +244,8 @@ def test_job_hides_every_value_without_python_or_a_shuffle(spark, medium_dir):
 def test_a_missing_key_is_warned_of_and_an_empty_one_refused(spark):
     with pytest.warns(UserWarning, match="anyone can reverse"):
         assert inputs.pseudonym_key(spark) == inputs.TRIAL_KEY
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
+    with pytest.raises(RuntimeError, match=inputs.PSEUDONYM_KEY_SETTING):
+        inputs.pseudonym_key(cluster)
     with pytest.raises(ValueError, match="key"):
         pseudonyms.pseudonymize(documents(spark, []), "")
