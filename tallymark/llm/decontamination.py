@@ -5,9 +5,12 @@ by greedy string tiling, and an item has leaked if the tiles cover enough of its
 compared without case or accents, by their hashes from :mod:`tallymark.llm.word_hashes`.
 
 Texts are never shuffled. A Bloom filter of fixed size reduces each to its *excerpt*: the words in
-seeds that the benchmark may have. No tile can lie outside it, so nothing is missed.
+seeds that the benchmark may have. No tile can lie outside it, so nothing is missed. That is cut
+down once more for each item, and the items of a document that quotes many are dealt out to several
+tasks, so the work grows only with what is quoted.
 """
 
+import warnings
 from functools import partial
 
 import numpy as np
@@ -27,9 +30,10 @@ from tallymark.llm.arrays import (
     slices,
 )
 from tallymark.llm.documents import KEY_BYTES, KEY_FIELD, by_key, row_key, whole_text
-from tallymark.llm.tiling import tiles
+from tallymark.llm.tiling import SeedIndex, tiles
 from tallymark.llm.word_hashes import folding_table, word_hashes
 from tallymark.operators.skew import lookup_join
+from tallymark.settings import parallelism
 from tallymark.sources.scratch import Snapshot, snapshot
 
 MIN_MATCH = 5
@@ -38,6 +42,10 @@ MIN_COVERAGE = 0.5
 # The filter has one 64-bit word per seed, within these bounds. A fuller one only lets more through.
 _FILTER_WORDS = (2**16, 2**22)
 _FILTER_SHIFTS = (40, 46, 52)
+# The items that one task tiles with one document have about so many words. Each such part needs a
+# copy of the excerpt, so parts grow with that, which keeps all copies in proportion to the items.
+_PART_WORDS, _COPIED_PER_ITEM_WORD = 4096, 32
+_TASK_WORDS = 2**20
 _TILED = (
     f"{KEY_FIELD}, item_id long, coverage double, "
     "tiles array<struct<item_start: long, doc_start: long, length: long>>"
@@ -55,7 +63,8 @@ def leaks(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Each pair has its ``coverage`` and its
     ``tiles``, counted in words from 0, and comes once even if rows repeat. Texts that are null or
-    have fewer than ``min_match`` words match nothing, on either side.
+    have fewer than ``min_match`` words match nothing, on either side; items of that kind are
+    warned of, and listed by :func:`unmatchable_items`.
     """
     found = _leaks(docs, benchmark, min_match, min_coverage).df
     return found.select("key.doc_id", "item_id", "coverage", "tiles")
@@ -99,10 +108,27 @@ def drop_contaminated(
     return by_key(docs, found.df, found.count, "anti")
 
 
+def unmatchable_items(benchmark: DataFrame, min_match: int = MIN_MATCH) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that have words, but too few to be found."""
+    items = _items(benchmark, min_match).where(_is_too_short(min_match))
+    return items.select("item_id", F.size("pattern").alias("n_words"))
+
+
+def _is_too_short(min_match: int) -> Column:
+    return F.size("pattern").between(1, min_match - 1)
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> Snapshot:
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
-    items = snapshot(_items(benchmark, min_match), words=F.zeroifnull(F.sum(F.size("pattern"))))
+    items = snapshot(
+        _items(benchmark, min_match),
+        words=F.zeroifnull(F.sum(F.size("pattern"))),
+        short=F.count_if(_is_too_short(min_match)),
+    )
+    if short := items.metrics["short"]:
+        message = f"{short} benchmark items have under {min_match} words and cannot be found"
+        warnings.warn(message, stacklevel=3)
     item_words = items.metrics["words"]
     seeds = items.df.select(
         "item", F.size("pattern").alias("words"), F.posexplode("seeds").alias("place", "seed")
@@ -110,21 +136,23 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     probes = snapshot(_probes(seeds, item_words, min_match, min_coverage))
     excerpts = snapshot(_excerpts(docs, _bloom_filter(seeds, item_words), min_match))
 
-    in_docs = excerpts.df.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
+    size = F.size("text").alias("size")
+    in_docs = excerpts.df.select("row", size, F.explode(F.array_distinct("seeds")).alias("seed"))
     reachable = (F.col("spared") + F.col("count") * min_match) / F.col("words")
     candidates = snapshot(
         lookup_join(in_docs, probes.df, "seed", probes.count)
-        .groupBy("row", "item", "words", "spared")
+        .groupBy("row", "size", "item", "words", "spared")
         .count()
         .where(reachable >= min_coverage)
-        .select("row", "item")
+        .select("row", "size", "item", "words"),
+        words=F.zeroifnull(F.sum("words")),
     )
-    patterns = items.df.drop("seeds")
-    pairs = lookup_join(candidates.df, patterns, "item", items.count, "inner", 8 * item_words)
+    tasks = max(parallelism(docs.sparkSession), candidates.metrics["words"] // _TASK_WORDS)
     tiled = (
-        pairs.join(excerpts.df, "row")
-        .select("key", "item_id", "pattern", "text", "places")
-        .mapInArrow(partial(_tile_pairs, min_match), _TILED)
+        _parts(candidates.df, items)
+        .join(excerpts.df.drop("seeds"), "row")
+        .repartition(tasks, "row", "part")
+        .mapInArrow(partial(_tile_parts, min_match), _TILED)
     )
     found = snapshot(tiled.where(F.col("coverage") >= min_coverage).distinct())
     for table in (items, probes, excerpts, candidates):
@@ -228,28 +256,44 @@ def _excerpts(docs: DataFrame, bloom: np.ndarray, min_match: int) -> DataFrame:
     )
 
 
-def _tile_pairs(min_match: int, batches: Batches) -> Batches:
+def _parts(candidates: DataFrame, items: Snapshot) -> DataFrame:
+    """The ``items`` that each ``row`` is to be tiled with, a ``part`` of them at a time."""
+    part_words = F.greatest(F.col("size") / _COPIED_PER_ITEM_WORD, F.lit(_PART_WORDS))
+    parts = F.ceil(F.sum("words") / part_words).alias("parts")
+    divided = snapshot(candidates.groupBy("row", "size").agg(parts).where("parts > 1").drop("size"))
+    pairs = lookup_join(candidates, divided.df, "row", divided.count, "left").fillna({"parts": 1})
+    patterns, size = items.df.drop("seeds"), 8 * items.metrics["words"]
+    return (
+        lookup_join(pairs, patterns, "item", items.count, "inner", size, candidates)
+        .groupBy("row", F.pmod(F.xxhash64("item"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("item_id", "pattern")).alias("items"))
+    )
+
+
+def _tile_parts(min_match: int, batches: Batches) -> Batches:
     def each(lists: pa.Array) -> list[np.ndarray]:
         values, offsets = flat_lists(lists)
         return np.split(values.view(np.uint64), offsets[1:])[:-1]
 
     for batch in batches:
         coverages, tilings, known = [], [], {}
-        for pattern, text, places in zip(*(each(batch[n]) for n in ("pattern", "text", "places"))):
-            # A zero, which is no word, keeps tiles from spanning what the excerpt leaves out.
-            gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            text, places = np.insert(text, gaps, 0), np.insert(places, gaps, 0)
-            # Copies of a text, and texts that quote the same passage, share one tiling.
-            if (words := (pattern.tobytes(), text.tobytes())) not in known:
-                known[words] = tiles(pattern, text, min_match)
-            found = known[words]
-            coverages.append(sum(tile.length for tile in found) / len(pattern))
-            tilings.append([(start, places.item(at), length) for start, at, length in found])
-        yield (
-            batch.select(["key", "item_id"])
-            .append_column("coverage", pa.array(coverages, pa.float64()))
-            .append_column("tiles", pa.array(tilings, pa.list_(_TILE_TYPE)))
-        )
+        for items, text, places in zip(batch["items"], each(batch["text"]), each(batch["places"])):
+            index = SeedIndex(text, places.view(np.int64), min_match)
+            for pattern in each(items.values.field("pattern")):
+                excerpt, own_places = index.excerpt(pattern)
+                # Copies of a text, and texts that quote the same passage, share one tiling.
+                if (words := (pattern.tobytes(), excerpt.tobytes())) not in known:
+                    known[words] = tiles(pattern, excerpt, min_match)
+                found = known[words]
+                coverages.append(sum(tile.length for tile in found) / len(pattern))
+                tilings.append([(start, own_places.item(at), size) for start, at, size in found])
+        tiled = {
+            "key": batch["key"].take(batch["items"].value_parent_indices()),
+            "item_id": batch["items"].flatten().field("item_id"),
+            "coverage": pa.array(coverages, pa.float64()),
+            "tiles": pa.array(tilings, pa.list_(_TILE_TYPE)),
+        }
+        yield pa.record_batch(tiled)
 
 
 def _seeds(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,11 @@
 """Greedy string tiling with running Karp-Rabin matching (Wise 1993)."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tallymark.llm.arrays import RollingHash, offsets_of
+from tallymark.llm.arrays import RollingHash, offsets_of, ranges
 
 
 class Tile(NamedTuple):
@@ -41,6 +42,70 @@ def tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
     return found
 
 
+class SeedIndex:
+    """Cuts a text down to what a pattern's tiles can lie in, at a cost that depends on the pattern.
+
+    That is the places of the pattern's seeds, its runs of ``seed_length`` tokens. A tile takes the
+    first free place of its run, and all earlier tiles can block at most twice the pattern's length
+    of those. So of a run that occurs more often than that, the later places are left out.
+    """
+
+    def __init__(self, tokens: np.ndarray, places: np.ndarray, seed_length: int) -> None:
+        self._text, self._places = _with_gaps(tokens, places)
+        self._seed_length = seed_length
+        seeds = _Tokens(self._text).windows(seed_length)[1]
+        self._starts = np.argsort(seeds, kind="stable")
+        self._seeds = seeds[self._starts]
+        self._continuations: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+    def excerpt(self, pattern: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens that give the same tiles as the whole text, and their places."""
+        seeds, enough = _Tokens(pattern).windows(self._seed_length)[1], 2 * len(pattern)
+        firsts = self._seeds.searchsorted(seeds)
+        counts = self._seeds.searchsorted(seeds, "right") - firsts
+        distinct = np.unique(seeds, return_index=True)[1]
+        rare = distinct[counts[distinct] <= enough]
+        starts = self._starts[ranges(firsts[rare], counts[rare])]
+        spans, visited = [(starts, starts + self._seed_length)], set()
+        for at in np.flatnonzero(counts > enough):
+            starts = self._starts[firsts[at] : firsts[at] + counts[at]]
+            spans += self._follow(pattern[at:], starts, enough, visited)
+        # Sorted apart, starts and ends still cover the same places.
+        starts, ends = (np.sort(np.concatenate(edges)) for edges in zip(*spans))
+        starts[1:] = np.maximum(starts[1:], ends[:-1])
+        kept = ranges(starts, ends - starts)
+        return _with_gaps(self._text[kept], self._places[kept])
+
+    def _follow(
+        self, run: np.ndarray, starts: np.ndarray, enough: int, visited: set
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lengthen a frequent seed along ``run``, and give its first spans at each length."""
+        for length in range(self._seed_length, len(run) + 1):
+            if length > self._seed_length:
+                starts = self._continued(starts, length - 1, run[length - 1], enough)
+            if not len(starts):
+                return
+            if (name := (starts.item(0), length)) not in visited:
+                visited.add(name)
+                yield starts[:enough], starts[:enough] + length
+
+    def _continued(self, starts: np.ndarray, length: int, token: int, few: int) -> np.ndarray:
+        """Those of all ``starts`` of one run that ``token`` follows; many are sorted only once."""
+        if len(starts) <= few:
+            return starts[self._text[starts + length] == token]
+        if (name := (starts.item(0), length)) not in self._continuations:
+            ordered = starts[np.argsort(self._text[starts + length], kind="stable")]
+            self._continuations[name] = self._text[ordered + length], ordered
+        tokens, ordered = self._continuations[name]
+        return ordered[tokens.searchsorted(token) : tokens.searchsorted(token, "right")]
+
+
+def _with_gaps(tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put a zero, which is no token, at the end and wherever places are left out."""
+    gaps = np.append(np.flatnonzero(np.diff(places) > 1) + 1, len(places))
+    return np.insert(tokens, gaps, 0), np.insert(places, gaps, 0)
+
+
 class _Tokens:
     def __init__(self, tokens: np.ndarray) -> None:
         self.marked = np.zeros(len(tokens), bool)

@@ -7,7 +7,8 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymark.llm import decontamination, jobs, tiling
@@ -48,8 +49,50 @@ def test_tiles_are_the_greedy_ones(pattern, text, shortest):
     assert found == greedy_tiles(pattern, text, shortest)
 
 
+@settings(max_examples=500)
+@given(TOKENS.map(lambda tokens: tokens[:8]), st.integers(0, 10**6), st.integers(1, 3))
+def test_an_excerpt_gives_the_tiles_of_the_whole_text(pattern, seed, shortest):
+    text = np.random.default_rng(seed).integers(1, 4 + seed % 2, seed % 900).astype(np.uint64)
+    pattern = np.array(pattern, np.uint64)
+    excerpt, places = tiling.SeedIndex(text, np.arange(len(text)), shortest).excerpt(pattern)
+    found = [(start, places[at], n) for start, at, n in tiling.tiles(pattern, excerpt, shortest)]
+    assert found == tiling.tiles(pattern, text, shortest)
+
+
+@pytest.mark.parametrize("opening, most_words", [("", 21), ("which of the following is true", 999)])
+def test_the_words_tiled_for_an_item_do_not_grow_with_the_items_quoted(opening, most_words):
+    items = [f"{opening} {prose(n, 20)}" for n in range(10_000)]
+    words, offsets = word_hashes(pa.array(items), folding_table())
+    index = tiling.SeedIndex(words, np.arange(len(words)), 5)
+    assert max(len(index.excerpt(item)[0]) for item in np.split(words, offsets[1:-1])) <= most_words
+
+
+def test_the_items_of_a_mirror_page_are_tiled_in_several_parts(spark, monkeypatch):
+    def recording(*tables):
+        parts.extend(rows(original(*tables).selectExpr("size(items)")))
+        return original(*tables)
+
+    parts, original = [], decontamination._parts
+    monkeypatch.setattr(decontamination, "_parts", recording)
+    items = [prose(n, 30) for n in range(1000)]
+    found = decontamination.leaks(
+        documents(spark, [(1, " ".join(items))]), benchmark_of(spark, enumerate(items))
+    )
+    expected = [(n, [(0, 30 * n, 30)]) for n in range(1000)]
+    assert_same_rows([(row[1], list(map(tuple, row[3]))) for row in rows(found)], expected)
+    assert len(parts) == 8 and max(parts) < (200,)
+
+
+def test_items_that_are_too_short_are_reported(spark):
+    benchmark = benchmark_of(spark, [(1, "two words"), (2, None), (3, prose(3, 5))])
+    assert rows(decontamination.unmatchable_items(benchmark)) == [(1, 2)]
+    with pytest.warns(UserWarning, match="1 benchmark items have under 5 words"):
+        decontamination.leaks(documents(spark, []), benchmark)
+
+
 def test_leaks_equal_tiling_all_pairs_even_through_a_full_filter(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(decontamination, "_FILTER_WORDS", (4, 4))
+    monkeypatch.setattr(decontamination, "_PART_WORDS", 40)
     chance = random.Random(2)
     phrases = [prose(n, chance.randint(2, 8)) for n in range(25)]
     items = [(n, " ".join(chance.choices(phrases, k=4))) for n in range(25)]
@@ -65,6 +108,7 @@ def test_leaks_equal_tiling_all_pairs_even_through_a_full_filter(spark, as_if_hu
     assert_same_rows([(*row[:3], list(map(tuple, row[3]))) for row in rows(leaks)], expected)
 
 
+@pytest.mark.filterwarnings("ignore:1 benchmark items")
 def test_reordered_and_awkward_documents(spark):
     item = prose(100, 30)
     parts = [" ".join(item.split()[at : at + 6]) for at in range(0, 30, 6)]
