@@ -78,7 +78,9 @@ def encode(
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` that its ``ids`` spell.
 
-    Control ids and nulls spell nothing, and bytes that are not UTF-8 become U+FFFD.
+    Control ids, nulls and ids outside the vocabulary spell nothing, and bytes that are not UTF-8
+    become U+FFFD. A null list gives an empty text. Repeated rows are each returned, other columns
+    are ignored, and an empty table gives no rows.
     """
     codec = share(encoded.sparkSession, PieceCodec(Pieces.load(model_file)))
 
@@ -94,7 +96,7 @@ class PieceCodec:
     """Encodes and decodes a batch of texts at a time."""
 
     def __init__(self, pieces: Pieces) -> None:
-        self._spellings = pa.array(pieces.spellings, pa.binary())
+        self._spellings = pa.array([*pieces.spellings, b""], pa.binary())
         self._byte_ids = np.array(pieces.byte_ids, np.int32)
         characters = {ord(text): i for text, i in pieces.ids.items() if len(text) == 1}
         self._character_ids = np.full(max(characters) + 2, _ABSENT, np.int32)
@@ -109,14 +111,15 @@ class PieceCodec:
         texts = texts.cast(pa.string())
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         parts, first_parts = cut_long(spaced, self._part_bytes)
-        part_counts = np.diff(first_parts)
-        keys = np.repeat(keys, part_counts) + mix(ranges(0, part_counts).view(np.uint64))
+        part_counts, part_starts = np.diff(first_parts), raw_bytes(parts)[1][:-1]
+        places = part_starts - np.repeat(part_starts[first_parts[:-1]], part_counts)
+        keys = np.repeat(keys, part_counts) + places.view(np.uint64)
 
         found = []
         for batch in slices([pa.record_batch({"text": parts, "key": keys})], "text", _SLICE_BYTES):
-            symbols, offsets = self._single_characters(batch["text"])
-            merging = _Merging(self._rules, symbols, offsets, batch["key"].to_numpy(), dropout)
-            symbols = merging.run()
+            symbols, offsets, places = self._single_characters(batch["text"])
+            salts = mix(np.repeat(batch["key"].to_numpy(), np.diff(offsets)) + places)
+            symbols = _Merging(self._rules, symbols, offsets, salts, dropout).run()
             left = np.flatnonzero(symbols != _ABSENT)
             found.append(list_array(symbols[left].astype(np.int32), np.searchsorted(left, offsets)))
         ids, offsets = flat_lists(pa.concat_arrays(found))
@@ -125,19 +128,23 @@ class PieceCodec:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the leading space."""
         flat, offsets = flat_lists(ids)
-        data, piece_offsets = raw_bytes(self._spellings.take(flat))
+        nothing = len(self._spellings) - 1
+        known = np.where((flat < 0) | (flat > nothing), nothing, flat)
+        data, piece_offsets = raw_bytes(self._spellings.take(known))
         spelled = binary_array(data, piece_offsets[offsets])
         trimmed = pc.binary_replace_slice(spelled, 0, 1, b"")
         return pc.if_else(pc.starts_with(spelled, " "), trimmed, spelled)
 
-    def _single_characters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _single_characters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first symbols of texts, their offsets, and each one's place in bytes."""
         data, offsets = raw_bytes(texts)
         leads = (data & 0xC0) != 0x80
         ids = self._character_ids.take(code_points(texts)[0], mode="clip")[np.cumsum(leads) - 1]
         unknown = ids == _ABSENT
         ids[unknown] = self._byte_ids[data[unknown]]
         kept = leads | unknown
-        return ids[kept], offsets_of(kept)[offsets]
+        places = ranges(0, np.diff(offsets)).view(np.uint64)
+        return ids[kept], offsets_of(kept)[offsets], places[kept]
 
 
 class _MergeRules:
@@ -177,12 +184,11 @@ class _Merging:
         rules: _MergeRules,
         symbols: np.ndarray,
         offsets: np.ndarray,
-        keys: np.ndarray,
+        salts: np.ndarray,
         dropout: float,
     ) -> None:
         self._rules, self._skip_below = rules, int(dropout * 2**63)
-        lengths, end = np.diff(offsets), len(symbols)
-        self._salts = np.repeat(keys, lengths) + (ranges(0, lengths).view(np.uint64) << _HALF)
+        self._salts, end = salts, len(symbols)
         self._symbols = np.append(symbols, _ABSENT).astype(np.int64)
         places = np.arange(end + 1)
         self._before, self._after = places - 1, places + 1
@@ -209,7 +215,7 @@ class _Merging:
             is_busy = best < _NEVER << _HALF
             starts, left = starts[is_busy], best[is_busy] & (2**_HALF - 1)
             self._agenda[left] = _NEVER << _HALF
-            left = left[~self._is_skipped(self._salts[left], self._rule[left].view(np.uint64))]
+            left = left[~self._is_skipped(self._salts[left], self._pairs(left).view(np.uint64))]
 
             right = self._after[left]
             self._symbols[left] = self._rules.merged[self._rule[left]]
@@ -225,8 +231,11 @@ class _Merging:
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
         agenda: list[tuple[int, int, int]] = []
 
+        def pair_at(left: int) -> int:
+            return (symbols[left] << _HALF) | symbols[after[left]]
+
         def candidate(left: int) -> tuple[int, int, int] | None:
-            found = self._rules.by_pair.get((symbols[left] << _HALF) | symbols[after[left]])
+            found = self._rules.by_pair.get(pair_at(left))
             return found and (found[0], left, found[1])
 
         def offer(left: int) -> None:
@@ -237,7 +246,7 @@ class _Merging:
             offer(left)
         while agenda:
             _, left, rule = entry = heapq.heappop(agenda)
-            if entry != candidate(left) or self._is_skipped(salts.item(left), rule):
+            if entry != candidate(left) or self._is_skipped(salts.item(left), pair_at(left)):
                 continue
             right = after[left]
             symbols[left], symbols[right] = self._rules.merged.item(rule), _ABSENT
@@ -248,9 +257,11 @@ class _Merging:
 
     def _offer(self, left: np.ndarray) -> None:
         """Put on the agenda the merge of each of these symbols with the one after it."""
-        pairs = (self._symbols[left] << _HALF) | self._symbols[self._after[left]]
-        self._rule[left] = rule = self._rules.pairs.get_indexer(pairs)
+        self._rule[left] = rule = self._rules.pairs.get_indexer(self._pairs(left))
         self._agenda[left] = (self._rules.rank[rule] << _HALF) | left
 
-    def _is_skipped(self, salt: np.ndarray | int, rule: np.ndarray | int) -> np.ndarray | bool:
-        return mix(salt ^ rule) >> 1 < self._skip_below
+    def _pairs(self, left: np.ndarray) -> np.ndarray:
+        return (self._symbols[left] << _HALF) | self._symbols[self._after[left]]
+
+    def _is_skipped(self, salt: np.ndarray | int, pair: np.ndarray | int) -> np.ndarray | bool:
+        return mix(salt ^ pair) >> 1 < self._skip_below

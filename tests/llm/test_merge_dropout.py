@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymark.llm import jobs, merge_dropout
+from tallymark.llm.arrays import mix
 from tallymark.llm.vocabulary import PIECE_FILE, Pieces, vocabulary_file
-from tests.llm.support import AWKWARD, LONG_TEXT, documents, prose, stored
+from tests.llm.support import AWKWARD, LONG_TEXT, documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, final_plan, rows
 
 PARTS = [*"aeht =-1\n\r\té日\U0001f30d\x00", "the", "tion", "a" * 70, " " * 70, "<s>"]
@@ -54,6 +55,48 @@ def test_the_heap_and_the_batch_skip_the_same_merges(codec, texts):
             assert [encoded(codec, [text], 0.3)[0].as_py() for text in texts] == together
 
 
+def naive_ids(pieces, text, dropout, key=1):
+    """Look at all neighbours before each merge, and make the best one that is not skipped."""
+    symbols, place = [], 0
+    for character in text and f" {text}":
+        data = character.encode()
+        if character in pieces.ids:
+            symbols.append((pieces.ids[character], character, place))
+        else:
+            symbols += [(pieces.byte_ids[byte], None, place) for byte in data]
+        place += len(data)
+    while merges := [
+        (-pieces.scores[pieces.ids[a + b]], at, a + b, place)
+        for at, ((left, a, place), (right, b, _)) in enumerate(zip(symbols, symbols[1:]))
+        if a and b and a + b in pieces.ids
+        if mix(mix(key + place) ^ (left << 32 | right)) >= dropout * 2**64
+    ]:
+        _, at, piece, place = min(merges)
+        symbols[at : at + 2] = [(pieces.ids[piece], piece, place)]
+    return [symbol[0] for symbol in symbols]
+
+
+@pytest.fixture(scope="module")
+def pieces():
+    return Pieces.load()
+
+
+@settings(deadline=None, max_examples=40)
+@given(TEXTS, st.sampled_from([0.1, 0.5]))
+def test_dropout_equals_a_naive_agenda(pieces, codec, texts, dropout):
+    expected = [naive_ids(pieces, text, dropout) for text in texts]
+    assert encoded(codec, texts, dropout).to_pylist() == expected
+
+
+def test_the_size_of_the_parts_does_not_change_the_ids(codec, monkeypatch):
+    texts = ["é 日 the", LONG_TEXT[:400_000].replace("ba", "bé\U0001f30d")]
+    found = []
+    for part_bytes in (3, 1000, 2**18, 2**30):
+        monkeypatch.setattr(codec, "_part_bytes", part_bytes)
+        found.append(encoded(codec, texts, 0.1))
+    assert all(each == found[0] for each in found)
+
+
 def test_merges_are_skipped_at_the_dropout_rate(codec):
     # Each word needs exactly one merge, of the space and the letter.
     text = " ".join("a" * 20_000)
@@ -80,8 +123,11 @@ def test_awkward_documents_round_trip(spark):
 def test_decoding_control_ids_nulls_and_stray_bytes(spark, library):
     word, stray = library.piece_to_id("\u2581the"), library.piece_to_id("<0xFF>")
     lists = [(1, [library.bos_id(), word, None, library.eos_id()]), (2, None), (3, [stray])]
+    lists += [(4, [-1, word, 10**6])] * 2
     table = spark.createDataFrame(lists, "doc_id long, ids array<int>")
-    assert rows(merge_dropout.decode(table)) == [(1, "the"), (2, ""), (3, "\ufffd")]
+    expected = [(1, "the"), (2, ""), (3, "\ufffd"), (4, "the"), (4, "the")]
+    assert rows(merge_dropout.decode(with_clashes(table))) == expected
+    assert rows(merge_dropout.decode(table.limit(0))) == []
 
 
 def test_job_decodes_with_the_library(spark, library, sample_dir):
