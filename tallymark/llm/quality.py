@@ -40,7 +40,6 @@ _GRAM_SIZES = (2, 3, 4)
 _CLASSES = 2
 # They are white space, so no word of a text can equal them.
 _MARKERS = (" ", "\t\n")
-_SHARD_DOCS = 2000
 # The shards' models are averaged in tasks, in this many parts, so only one model is collected.
 _MODEL_PARTS = 64
 # A bucket has only a tiny share in a text's vector, so the vectors need far larger steps.
@@ -98,18 +97,21 @@ def train(
     passes: int = 2,
     steps: int = 6000,
     seed: int = 0,
+    shard_docs: int = 2000,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     At most ``max_training_docs`` are used, chosen by a hash of the id, with their whole texts. They
-    are dealt into shards. In each of the ``passes``, every shard takes ``steps`` steps of
-    stochastic gradient descent in a task, and the shards' models are averaged.
+    are dealt into shards of about ``shard_docs``. In each of the ``passes``, every shard takes
+    ``steps`` steps of stochastic gradient descent in a task, and the shards' models are averaged.
 
     The model does not depend on how the input is partitioned. An id counts once, with its lowest
-    label and its text that sorts first. Without any labelled document the model stays untrained.
+    label and its text that sorts first. Unless the sample has documents of both classes there is
+    nothing to tell apart, and the model stays untrained.
     """
-    sample = snapshot(_labelled_sample(docs, labels, max_training_docs, seed))
-    shards = math.ceil(sample.count / _SHARD_DOCS)
+    chosen = _labelled_sample(docs, labels, max_training_docs, seed)
+    sample = snapshot(chosen, has_both=F.min("quality") < F.max("quality"))
+    shards = math.ceil(sample.count / shard_docs) if sample.metrics["has_both"] else 0
     model = QualityModel.untrained(buckets, dimensions, seed)
     # The learning rate falls in a straight line over all passes.
     schedule = np.linspace(1, 0, passes * steps, endpoint=False).reshape(passes, steps)
@@ -166,7 +168,7 @@ def descend(
     model = QualityModel(model.weights.copy())
     vectors, output = model.vectors, model.output
     bags = [bag_of(texts.slice(row, 1), len(vectors)) for row in range(len(texts))]
-    order = np.random.default_rng(seed).permutation(len(rates)) % len(bags)
+    order = np.random.default_rng(seed).permutation(max(len(rates), len(bags))) % len(bags)
     for row, rate in zip(order, rates.tolist()):
         buckets, shares = bags[row]
         used = vectors.take(buckets, axis=0)

@@ -5,9 +5,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallymark.llm import jobs, quality
+from tallymark.llm.arrays import mix
 from tests.llm.support import AWKWARD, documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -31,6 +33,49 @@ def test_scores_are_the_softmax_of_the_mean_vector():
         assert (shares.sum(), found) == pytest.approx((1, odds[1] / odds.sum()), abs=1e-5)
 
 
+def dense_features(text, buckets):
+    words = text.split()
+    marked = ["\t\n" if word == before else word for before, word in zip([None, *words], words)]
+    features = np.zeros(buckets)
+    for word in (f"<{word}>" for word in [*marked, " "]):
+        grams = [word, *(word[at : at + n] for n in (2, 3, 4) for at in range(len(word) - n + 1))]
+        for gram in grams:
+            value = sum(ord(c) * 0x9E3779B97F4A7C15**place for place, c in enumerate(gram))
+            features[mix(value % 2**64) % buckets] += 1 / len(grams) / (len(words) + 1)
+    return features
+
+
+@pytest.mark.parametrize("text", ["", "a a a b", "é日 x\ty", prose(1)])
+def test_features_equal_their_definition(text):
+    buckets, shares = quality.bag_of(pa.array([text]), 100)
+    assert np.bincount(buckets, shares, 100) == pytest.approx(dense_features(text, 100), abs=1e-6)
+
+
+def test_a_step_follows_the_numerical_gradient():
+    def loss(weights):
+        logits = weights[-2:] @ (dense_features(text, 20) @ weights[:-2])
+        return np.logaddexp.reduce(logits) - logits[1]
+
+    text, weights = "one two two", np.random.default_rng(2).normal(size=(20 + 2, 3))
+    nudges = np.eye(weights.size).reshape(-1, *weights.shape) * 1e-6
+    slopes = np.reshape([(loss(weights + each) - loss(weights)) / 1e-6 for each in nudges], (-1, 3))
+    rates = 0.5 * np.array([[quality._VECTOR_RATE]] * 20 + [[quality._OUTPUT_RATE]] * 2)
+    model = quality.QualityModel(weights)
+    stepped = quality.descend(model, pa.array([text]), np.array([1]), np.array([0.5]), 0)
+    assert stepped.weights == pytest.approx(weights - rates * slopes, abs=1e-4)
+
+
+def test_held_out_labels_do_not_affect_the_scores(spark, sample_dir, tmp_path):
+    labels = stored(sample_dir, "labels")
+    held_out = [row for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
+    for row in held_out:
+        row["quality"] = 1 - row["quality"]
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    assert held_out
+    assert_same_rows(*(rows(jobs.quality_scores(spark, d)) for d in (sample_dir, str(tmp_path))))
+
+
 def test_held_out_accuracy(spark, medium_dir):
     truth = {row["doc_id"]: row["quality"] for row in stored(medium_dir, "labels")}
     found, right = rows(jobs.quality_scores(spark, medium_dir)), {0: [], 1: []}
@@ -43,11 +88,11 @@ def test_held_out_accuracy(spark, medium_dir):
     assert np.mean(right[0]) >= 0.9 and np.mean(right[1]) >= 0.98
 
 
-def test_shards_are_averaged_alike_however_the_input_is_partitioned(spark, monkeypatch):
-    monkeypatch.setattr(quality, "_SHARD_DOCS", 20)
+def test_shards_are_averaged_alike_however_the_input_is_partitioned(spark):
     docs = documents(spark, [(n, prose(n) if n % 2 else junk(n)) for n in range(100)])
     labels = labels_of(spark, [(n, n % 2) for n in range(100)])
-    one, other = (quality.train(d, labels, 60, **SMALL) for d in (docs, docs.repartition(7)))
+    tables = (docs, docs.repartition(7))
+    one, other = (quality.train(table, labels, 60, shard_docs=20, **SMALL) for table in tables)
     assert np.array_equal(one.weights, other.weights)
     low, high = quality.scores_of(pa.array([junk(-1), prose(-2)]), one.margins)
     assert low < 0.3 and high > 0.7
@@ -79,9 +124,10 @@ def test_a_saved_model_scores_a_folder_without_labels_alike(spark, sample_dir, t
         quality.QualityModel.from_table(spark.read.parquet(saved).where("row <> 7"))
 
 
-def test_without_labels_nothing_is_rejected(spark):
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (3, 0)]])
+def test_without_labels_of_both_classes_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, "text"), (2, None)])
-    model = quality.train(docs, labels_of(spark, []))
+    model = quality.train(docs, labels_of(spark, labels))
     assert rows(quality.score(docs, model)) == [(1, 0.5), (2, 0.5)]
     assert quality.drop_rejected(docs, model).count() == 2
     assert rows(quality.score(documents(spark, []), model)) == []
