@@ -3,13 +3,16 @@
 Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)`` of each other,
 and so do their projections on any orthonormal axes. The vectors are sorted by their cells in a grid
 of that width on the leading principal axes. Intervals of this sequence are then joined recursively,
-and skipped where their bounding boxes lie more than ``epsilon`` apart. In the short intervals that
-remain, only vectors whose projections are near are compared in full. No link is missed.
+and skipped where their bounding boxes lie more than ``epsilon`` apart. No link is missed.
+
+The join itself moves only *sketches*: the projections on a few axes, which never understate a
+cosine. Full vectors are fetched afterwards, and only for the rows whose sketch has met a near one.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from tallymark.llm.arrays import Batches, flat_lists, list_array, owners_of, ran
 from tallymark.llm.blocks import join_blocks
 from tallymark.llm.clusters import Forest, with_smallest
 from tallymark.operators.skew import lookup_join
+from tallymark.settings import parallelism
 from tallymark.sources.scratch import snapshot
 
 MIN_COSINE = 0.98
@@ -28,6 +32,8 @@ MIN_COSINE = 0.98
 # orthonormal axes give the same links; good ones only skip more.
 _FITTED_COMPONENTS = 1024
 _LEAF_ROWS = 256
+# Bounds the time of a task, which grows with the square of a block's rows.
+_MAX_BLOCK_ROWS = 2**16
 _MIN_SKETCH_AXES = 15
 _ROUNDING_SLACK = 1e-6
 _DIGEST_BYTES = 24
@@ -43,7 +49,7 @@ def near_duplicates(
 
     Gives each row's ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id that
     links lead to) and whether it is ``kept`` as that smallest. ``axis_count`` and
-    ``block_components``, the numbers in one block of vectors, affect only the cost.
+    ``block_components``, the numbers in one block of vectors or sketches, affect only the cost.
 
     A row links with nothing if its label is null, or its ``embedding`` is null, empty, zero or has
     a null or non-finite component. Vectors of different lengths never link. Repeated rows link with
@@ -61,8 +67,8 @@ def near_duplicates(
         length=F.max(F.size("embedding")),
     )
     length = distinct.metrics["length"] or 1
-    block_rows = math.ceil(block_components / length)
-    found = snapshot(_grid_order_join(distinct.df, length, min_cosine, axis_count, block_rows)).df
+    joined = _grid_order_join(distinct.df, length, min_cosine, axis_count, block_components)
+    found = snapshot(joined).df
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.zeroifnull("partners") + F.col("copies") - 1
@@ -126,19 +132,19 @@ def _principal_axes(vectors: DataFrame, width: int, count: int, variance: float)
 
 
 def _grid_order_join(
-    vectors: DataFrame, length: int, min_cosine: float, axis_count: int, block_rows: int
+    vectors: DataFrame, length: int, min_cosine: float, axis_count: int, block_components: int
 ) -> DataFrame:
-    """Per pair of blocks, each linked ``node``, its ``partners`` and a ``root`` that it reaches."""
+    """Per pair of runs, each linked ``node``, its ``partners`` and a ``root`` that it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_SLACK
     width = min(length, _FITTED_COMPONENTS)
     axis_count = min(axis_count, width)
     # On axes with this much variance, unrelated vectors lie about two epsilons apart.
     axes = _principal_axes(vectors, width, max(axis_count, _MIN_SKETCH_AXES), 2 * epsilon**2)
 
-    @F.arrow_udf("array<double>")
-    def project(embeddings: pa.Array) -> pa.Array:
-        points = _units(embeddings, width) @ axes[:, :axis_count]
-        return list_array(points.ravel(), np.arange(len(points) + 1) * axis_count)
+    @F.arrow_udf("array<float>")
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        sketched = sketches(_units(embeddings, width), axes)
+        return list_array(sketched.ravel(), np.arange(len(sketched) + 1) * sketched.shape[1])
 
     def boxes_are_near(a: Column, b: Column) -> Column:
         gaps = (
@@ -148,48 +154,110 @@ def _grid_order_join(
         return sum(gap**2 for gap in gaps) <= epsilon**2
 
     box = {
-        f"{side}{i}": (extreme, F.col("point")[i])
+        f"{side}{i}": (extreme, F.col("sketch")[i])
         for side, extreme in (("low", F.min), ("high", F.max))
         for i in range(axis_count)
     }
-    points = vectors.select("group", "node", "copies", "embedding")
-    points = points.withColumn("point", project("embedding"))
-    return join_blocks(
-        points.withColumn("cell", F.transform("point", lambda x: F.floor(x / epsilon))),
-        ["cell", "node"],
-        block_rows,
-        box,
-        boxes_are_near,
-        partial(_join_runs, min_cosine, epsilon, axes),
-        "node long, root long, partners long",
+    points = vectors.select("group", "node", sketch("embedding").alias("sketch"))
+    cell = F.transform(F.slice("sketch", 1, axis_count), lambda x: F.floor(x / epsilon).cast("int"))
+    search = _Search(min_cosine, epsilon, axes, axis_count, math.ceil(block_components / length))
+    survivors = snapshot(
+        join_blocks(
+            points.withColumn("cell", cell),
+            ["cell", "node"],
+            min(math.ceil(block_components / (axes.shape[1] + 1)), _MAX_BLOCK_ROWS),
+            box,
+            boxes_are_near,
+            search.screen,
+            "left long, right long, node long, position long",
+        )
+    )
+    tasks = max(parallelism(vectors.sparkSession), survivors.count // (8 * search.run_rows))
+    return (
+        survivors.df.join(vectors.select("node", "copies", "embedding"), "node")
+        .repartition(tasks, "left", "right")
+        .groupBy("left", "right")
+        .applyInArrow(lambda rows: search.link(rows), "node long, root long, partners long")
     )
 
 
-def _join_runs(
-    min_cosine: float, epsilon: float, axes: np.ndarray, rows: pa.Table, first: range, second: range
-) -> pa.Table:
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    points = flat_lists(rows["point"].combine_chunks())[0].reshape(len(rows), -1)
-    vectors = _scaled(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
-    norms = np.linalg.norm(vectors, axis=1)
-    sketched = sketches(vectors / norms[:, None], axes)
-    limit = min_cosine - _ROUNDING_SLACK * sketched.shape[1]
-    partners, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
-    for one, other in near_intervals(points, epsilon, first, second):
-        bounds = sketched[one] @ sketched[other].T
-        if bounds.max() < limit:
-            continue
-        may_link = np.triu(bounds >= limit, 1) if one == other else bounds >= limit
-        a = one.start + np.flatnonzero(may_link.any(axis=1))
-        b = other.start + np.flatnonzero(may_link.any(axis=0))
-        cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
-        is_link = (cosines >= min_cosine) & (a[:, None] < b)
-        partners[a] += is_link @ copies[b]
-        partners[b] += copies[a] @ is_link
-        left, right = np.nonzero(is_link & (forest.root[a, None] != forest.root[b]))
-        forest.link(a[left], b[right])
-    found = pa.table({"node": nodes, "root": nodes[forest.root], "partners": partners})
-    return found.filter(partners > 0)
+@dataclass(frozen=True)
+class _Search:
+    """The work inside the tasks: first on sketches, and then on the vectors that are left."""
+
+    min_cosine: float
+    epsilon: float
+    axes: np.ndarray
+    axis_count: int
+    run_rows: int
+
+    def screen(self, rows: pa.Table, first: range, second: range) -> pa.Table:
+        """The rows of two blocks that may have a link between them, in pairs of short runs.
+
+        A pair is named by the positions, ``left`` and ``right``, at which its runs begin.
+        """
+        sketched = flat_lists(rows["sketch"].combine_chunks())[0].reshape(len(rows), -1)
+        survives, corners = np.zeros(len(rows), bool), []
+        for a, b in self._near(sketched, first, second):
+            survives[a] = survives[b] = True
+            corners.append((a.item(0), a.item(-1), b.item(0), b.item(-1)))
+
+        runs = []
+        for side in dict.fromkeys([first, second]):
+            kept = side.start + np.flatnonzero(survives[side.start : side.stop])
+            runs += (kept[at : at + self.run_rows] for at in range(0, len(kept), self.run_rows))
+        listed = [np.zeros((3, 0), np.int64)]
+        for a, b in _meeting_runs(runs, np.reshape(corners, (-1, 4))):
+            listed.append(np.broadcast_arrays(a[0], b[0], np.union1d(a, b)))
+        places = np.concatenate(listed, axis=1)
+        left, right, position = rows["position"].to_numpy()[places]
+        nodes = rows["node"].take(places[2])
+        return pa.table({"left": left, "right": right, "node": nodes, "position": position})
+
+    def link(self, rows: pa.Table) -> pa.Table:
+        """Compare a pair of runs exactly."""
+        rows = rows.sort_by("position")
+        middle = np.searchsorted(rows["position"].to_numpy(), rows["right"][0].as_py())
+        second = range(middle, len(rows))
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        vectors = _scaled(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
+        norms = np.linalg.norm(vectors, axis=1)
+        sketched = sketches(vectors / norms[:, None], self.axes)
+        partners, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
+        for a, b in self._near(sketched, range(middle) or second, second):
+            cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
+            is_link = (cosines >= self.min_cosine) & (a[:, None] < b)
+            partners[a] += is_link @ copies[b]
+            partners[b] += copies[a] @ is_link
+            left, right = np.nonzero(is_link & (forest.root[a, None] != forest.root[b]))
+            forest.link(a[left], b[right])
+        found = pa.table({"node": nodes, "root": nodes[forest.root], "partners": partners})
+        return found.filter(partners > 0)
+
+    def _near(
+        self, sketched: np.ndarray, first: range, second: range
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each two short intervals, the rows of either that have a near sketch in the other."""
+        limit = self.min_cosine - _ROUNDING_SLACK * sketched.shape[1]
+        points = sketched[:, : self.axis_count]
+        for one, other in near_intervals(points, self.epsilon, first, second):
+            bounds = sketched[one] @ sketched[other].T
+            if bounds.max() >= limit:
+                may_link = np.triu(bounds >= limit, 1) if one == other else bounds >= limit
+                if len(a := np.flatnonzero(may_link.any(axis=1))):
+                    yield one.start + a, other.start + np.flatnonzero(may_link.any(axis=0))
+
+
+def _meeting_runs(runs: list[np.ndarray], corners: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The pairs of ``runs`` of rows that hold some pair of intervals, given by their end rows."""
+    numbers = np.searchsorted([run[0] for run in runs], corners, "right") - 1
+    meeting = {
+        (a, b)
+        for first_a, last_a, first_b, last_b in np.unique(numbers, axis=0)
+        for a in range(first_a, last_a + 1)
+        for b in range(max(a, first_b), last_b + 1)
+    }
+    return [(runs[a], runs[b]) for a, b in meeting]
 
 
 def sketches(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
