@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.llm.documents import doc_id
-from tallymark.llm.expressions import let
+from tallymark.llm.documents import KEY_BYTES, row_key
+from tallymark.llm.expressions import let, matches, running
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import snapshot
 
@@ -51,10 +51,12 @@ _OPAQUE = Rule(
     r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+",
 )
 OWNED, COPIED, PLACEHOLDER = "owned", "copied", "placeholder"
+MASK = "<SECRET>"
 
 _PLACEHOLDER_WORDS = "(?i)example|sample|dummy|changeme|placeholder|your|xxxx|12345678"
 _MIN_DIFFERENT_CHARACTERS = 6
-_DIGEST_BYTES = 32
+_DIGEST_BYTES = _SPAN_BYTES = 32
+_CHUNK_CHARACTERS = 1024
 
 
 def findings(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) -> DataFrame:
@@ -71,7 +73,7 @@ def findings(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) -
     Repeated rows repeat their findings, but add neither owners nor repositories. Long texts are
     read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _judged(_scanned(docs), min_owners, min_repositories).drop("row")
+    return _judged(_scanned(docs), min_owners, min_repositories).drop("row", "key")
 
 
 def report(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) -> DataFrame:
@@ -83,15 +85,66 @@ def report(docs: DataFrame, min_owners: int = 3, min_repositories: int = 10) ->
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     )
-    joined = scanned.select("row", "doc_id").join(per_row, "row", "left")
+    joined = scanned.select("row", "key.doc_id").join(per_row, "row", "left")
     return joined.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
+def redact(
+    docs: DataFrame,
+    owner: Column | str = "owner",
+    repository: Column | str = "repository",
+    mask: str = MASK,
+    min_owners: int = 3,
+    min_repositories: int = 10,
+) -> DataFrame:
+    """All rows and columns of ``docs``, with ``mask`` in the place of each of the :func:`findings`.
+
+    Every verdict is masked, since a widely copied credential may still be live. Spans that overlap
+    or touch become one mask. Each row is judged by its own text, and one without findings, a null
+    or empty one among them, stays as it is.
+    """
+    holders = (F.col(each) if isinstance(each, str) else each for each in (owner, repository))
+    held = docs.select("doc_id", "text", *holders).toDF("doc_id", "text", "owner", "repository")
+    spans = snapshot(
+        _judged(_scanned(held), min_owners, min_repositories)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")),
+        size=F.zeroifnull(F.sum(KEY_BYTES + _SPAN_BYTES * F.size("spans"))),
+    )
+    keyed = docs.select(row_key(), F.struct("*").alias("row"))
+    joined = lookup_join(keyed, spans.df, "key", spans.count, "left", spans.metrics["size"])
+    text = F.col("row.text")
+    masked = F.when(F.isnull("spans"), text).otherwise(_masked(text, F.col("spans"), mask))
+    return joined.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each run of the sorted ``spans``.
+
+    Spark finds a character by counting from the start, so the gaps are taken from short chunks.
+    """
+
+    def rebuilt(chunks: Column) -> Column:
+        def before(span: Column, reached: Column) -> Column:
+            first, skipped = F.floor(reached / _CHUNK_CHARACTERS), reached % _CHUNK_CHARACTERS
+            length = F.coalesce(span["start"], F.size(chunks) * _CHUNK_CHARACTERS) - reached
+            count = F.greatest(F.ceil((skipped + length) / _CHUNK_CHARACTERS), F.lit(0))
+            near = F.array_join(F.slice(chunks, (first + 1).cast("int"), count.cast("int")), "")
+            opens_run = span.isNotNull() & ((length > 0) | (reached == 0))
+            return F.concat_ws("", F.substr(near, skipped + 1, length), F.when(opens_run, mask))
+
+        start = F.lit(0).cast("long")
+        reaches = running(spans, start, lambda reached, span: F.greatest(reached, span["end"]))
+        return F.array_join(F.zip_with(spans, reaches, before), "")
+
+    return let(matches(text, f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), rebuilt)
+
+
 def _scanned(docs: DataFrame) -> DataFrame:
     """The one pass over the texts: each ``row``, numbered, with all its ``matches``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    matches = F.concat(*(_matches(text, rule) for rule in (*BASE_RULES, _URL, _OPAQUE)))
-    rows = docs.select(doc_id(), "owner", "repository", matches.alias("matches"))
+    found = F.concat(*(_matches(text, rule) for rule in (*BASE_RULES, _URL, _OPAQUE)))
+    rows = docs.select(row_key(), "owner", "repository", found.alias("matches"))
     return snapshot(rows.withColumn("row", F.monotonically_increasing_id())).df
 
 
@@ -117,7 +170,7 @@ def _matches(text: Column, rule: Rule) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(found))
         return F.zip_with(found, F.when(F.size(found) > 0, gaps).otherwise(found), described)
 
-    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), with_gaps)
+    return let(matches(text, rule.pattern), with_gaps)
 
 
 def _looks_live(value: Column) -> Column:
@@ -127,12 +180,12 @@ def _looks_live(value: Column) -> Column:
 
 
 def _judged(scanned: DataFrame, min_owners: int, min_repositories: int) -> DataFrame:
-    matches = scanned.select("*", F.posexplode("matches").alias("number", "match"))
-    matches = matches.select("row", "doc_id", "owner", "repository", "number", "match.*")
+    found = scanned.select("*", F.posexplode("matches").alias("number", "match"))
+    found = found.select("row", "key", "owner", "repository", "number", "match.*")
     is_candidate = F.col("digest").isNotNull()
     # Each step drops repeats before its shuffle, so a value in every document costs little.
     holders = snapshot(
-        matches.where(is_candidate)
+        found.where(is_candidate)
         .select("digest", "owner", "repository")
         .distinct()
         .groupBy("digest", "owner")
@@ -142,16 +195,17 @@ def _judged(scanned: DataFrame, min_owners: int, min_repositories: int) -> DataF
     )
 
     end = F.sum("advance").over(Window.partitionBy("row", "kind").orderBy("number"))
-    placed = matches.withColumn("end", end - F.col("tail")).where(is_candidate)
+    placed = found.withColumn("end", end - F.col("tail")).where(is_candidate)
     size = holders.count * _DIGEST_BYTES
-    counted = lookup_join(placed, holders.df, "digest", holders.count, "inner", size, matches)
+    counted = lookup_join(placed, holders.df, "digest", holders.count, "inner", size, found)
 
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     is_copied = (owners >= min_owners) | ((owners > 1) & (repositories >= min_repositories))
     verdict = F.when(is_copied, COPIED).when(F.col("looks_live"), OWNED).otherwise(PLACEHOLDER)
     return counted.where((F.col("kind") != _OPAQUE.kind) | (verdict == OWNED)).select(
         "row",
-        "doc_id",
+        "key",
+        "key.doc_id",
         "kind",
         (F.col("end") - F.col("length")).alias("start"),
         "end",

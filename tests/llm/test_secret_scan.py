@@ -104,3 +104,43 @@ def test_job_equals_its_sql(spark, medium_dir):
 
 def test_no_documents(spark):
     assert rows(secret_scan.report(owned(spark, []))) == []
+
+
+def test_ownership_equals_counting_in_python(spark, as_if_huge):
+    chance = random.Random(9)
+    # Keys made up for the test.
+    keys = [f"AKIA{chance.getrandbits(80):020X}" for _ in range(40)]
+    held = [
+        (n, key, chance.choice([None, "a", "b", "c"][: 1 + n % 4]), str(chance.randrange(12)))
+        for n, key in enumerate(keys)
+        for _ in range(chance.randint(1, 25))
+    ]
+    expected = []
+    for doc_id, key, _, _ in held:
+        places = {row[2:] for row in held if row[1] == key}
+        owners = len({owner for owner, _ in places})
+        is_copied = owners >= 3 or (owners > 1 and len(places) >= 10)
+        expected.append((doc_id, owners, len(places), "copied" if is_copied else "owned"))
+    found = secret_scan.findings(owned(spark, held))
+    found = found.select("doc_id", "n_owners", "n_repositories", "verdict")
+    assert_same_rows(rows(found), expected)
+
+
+def test_redaction_masks_exactly_the_spans(spark):
+    def masked(text):
+        characters = list(text)
+        for _, start, end in (span.split(":") for span in base_spans(text)):
+            characters[int(start) : int(end)] = "\x01" * (int(end) - int(start))
+        return re.sub("\x01+", secret_scan.MASK, "".join(characters))
+
+    chance = random.Random(5)
+    # Pieces of credentials, made up for the test.
+    parts = ["token=", " ", "\U0001f30d" * 300, "\n", "0a1b2c3d4e5f", " AKIA" + "9" * 30 + "."]
+    pairs = [(n % 7, "".join(chance.choices(parts, k=40))) for n in range(100)]
+    pairs += [*AWKWARD, *[(None, f"secret=abcdef {LONG_TEXT} " + "secret=abcdef " * 5000)] * 2]
+    docs = documents(spark, pairs)
+    found = secret_scan.redact(docs, F.lit("owner"), "doc_id")
+    assert found.columns == docs.columns
+    expected = [(doc_id, text and masked(text)) for doc_id, text in pairs]
+    assert_same_rows(rows(found.select("doc_id", "text")), expected)
+    assert rows(secret_scan.redact(owned(spark, []))) == []
