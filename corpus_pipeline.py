@@ -8,7 +8,15 @@ empty input gives an empty result. Nulls in ``lang``, ``source`` and ``n_chars``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.llm import decontamination, inputs, merge_dropout, pseudonyms, quality, simhash
+from tallymark.llm import (
+    decontamination,
+    inputs,
+    merge_dropout,
+    pseudonyms,
+    quality,
+    secret_scan,
+    simhash,
+)
 from tallymark.llm.inputs import DOCUMENT_COLUMNS
 from tallymark.sources.scratch import snapshot
 
@@ -16,7 +24,8 @@ from tallymark.sources.scratch import snapshot
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the folder's labelled documents, and drop what it rejects.
 
-    Every row is judged by its own text, a null one as empty. Without any label, all rows stay.
+    Every row is judged by its own text, a null one as empty. Unless there are labels of both
+    classes, all rows stay.
     """
     model = quality.train(inputs.documents(spark, sf_dir), inputs.training_labels(spark, sf_dir))
     return quality.drop_rejected(docs.select(*DOCUMENT_COLUMNS), model)
@@ -40,14 +49,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, and recount ``n_chars`` where the text changed.
+    """Mask secrets, replace personal data by pseudonyms, and recount ``n_chars`` where they were.
 
-    Every row stays, and a null or empty text stays as it is.
+    For the secret scan a document is a repository, and its source the owner. Every row stays, and a
+    null or empty text stays as it is.
     """
-    new = pseudonyms.with_pseudonyms(F.col("text"), inputs.pseudonym_key(spark))
-    both = docs.select(*DOCUMENT_COLUMNS, new.alias("new"))
-    n_chars = F.when(F.col("new") != F.col("text"), F.length("new")).otherwise(F.col("n_chars"))
-    return both.withColumns({"text": F.col("new"), "n_chars": n_chars}).drop("new")
+    marked = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("original"))
+    masked = secret_scan.redact(marked, owner="source", repository="doc_id")
+    hidden = pseudonyms.with_pseudonyms(F.col("text"), inputs.pseudonym_key(spark))
+    has_changed = F.xxhash64("text") != F.col("original")
+    n_chars = F.when(has_changed, F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("text", hidden).withColumn("n_chars", n_chars).drop("original")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
