@@ -84,9 +84,9 @@ def mine(
     halves = with_count(halves, "right_count", part(cut + 1, length), cuts)
     both = F.col("left_count").cast("decimal(25,0)") + F.col("right_count")
     score = F.call_function("div", 2 * _SCORE_SCALE * count, both).alias("score")
-    scored = halves.select(
-        "lang", "phrase", "count", F.struct(score, cut, "left_count", "right_count").alias("weakest")
-    )
+    figures = F.struct(score, cut, "left_count", "right_count").alias("weakest")
+    scored = halves.select("lang", "phrase", "count", figures)
+    # The cuts of a candidate also run through the lengths of the phrases that lie inside it.
     inner = (
         cuts.where(cut > 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), length - cut + 1)))
@@ -118,8 +118,8 @@ def phrase_counts(
     """The exact ``count`` in each ``lang`` of every ``phrase`` that occurs ``min_count`` times.
 
     A phrase has up to ``max_words`` words, joined by spaces, and its occurrences may overlap. The
-    empty phrase counts all words of a language that has any. ``group_suffixes`` is the memory budget
-    of a task, and changes no result. Odd rows are treated as in :func:`mine`.
+    empty phrase counts all words of a language that has any. ``group_suffixes`` is the memory
+    budget of a task, and changes no result. Odd rows are treated as in :func:`mine`.
     """
     if not 1 <= max_words <= _DEEPEST_TREE or min(min_count, group_suffixes) < 1:
         raise ValueError(f"max_words must be from 1 to {_DEEPEST_TREE}, and the counts positive")

@@ -97,7 +97,7 @@ class _BlindTries:
         return before[self._leaf_of] - offsets_of(np.bincount(self._groups))[self._groups]
 
     def _insert(self, rows: np.ndarray) -> np.ndarray:
-        """Insert all of ``rows`` but those that meet at one edge, of which the rest are returned."""
+        """Insert ``rows``, but only one at each edge; give those that have to wait."""
         leaves = ~self._slots[self._descend(rows, np.full(len(rows), 8 * self._rows.shape[1]))]
         differences = self._rows[rows] ^ self._rows[leaves]
         places = (differences != 0).argmax(axis=1)
@@ -117,7 +117,7 @@ class _BlindTries:
         return np.delete(rows, chosen)
 
     def _descend(self, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The slot at which each row, led by its own bits, meets a leaf or a node past its limit."""
+        """The slot at which each row, led by its bits, meets a leaf or a node past its limit."""
         slots, moving = 2 * len(self._rows) + self._groups[rows], np.arange(len(rows))
         while len(moving):
             nodes = self._slots[slots[moving]]

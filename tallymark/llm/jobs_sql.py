@@ -129,7 +129,8 @@ WITH places AS MATERIALIZED (
     FROM (SELECT doc_id, strlen(text) AS size, encode(hex(encode(text))) AS digits FROM documents)
 ),
 starts AS (
-    SELECT *, octet_length(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS is_lost
+    SELECT *,
+           octet_length(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS is_lost
     FROM places
 ),
 covered AS (

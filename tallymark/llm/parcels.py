@@ -37,7 +37,7 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
 
 
 def pack(key: str, buckets: np.ndarray, **fields: np.ndarray) -> dict[str, pa.Array]:
-    """Columns with a row for each run of equal ``buckets``, and its records' ``fields`` as lists."""
+    """Columns with a row for each run of equal ``buckets``, and its ``fields`` as lists."""
     offsets = run_offsets(buckets)
     lists = {name: list_array(values, offsets) for name, values in fields.items()}
     return {key: pa.array(buckets[offsets[:-1]]), **lists}

@@ -137,7 +137,8 @@ def subtree_totals(
 
     Level by level, the leaves under each node are sorted by their next word. Each run of them is a
     child, and its count their total. A node under ``min_count`` is dropped with all below it. The
-    root and the other nodes ``above`` the subtrees are always given, since other groups add to them.
+    root and the other nodes ``above`` the subtrees are always given, since other groups add to
+    them.
     """
     words, firsts = _split(data), offsets_of(lengths)[:-1]
     leaves, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)

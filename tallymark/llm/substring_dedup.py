@@ -6,7 +6,7 @@ of its own, only a small one for each anchor:
 
 1. The texts are stored in compressed *blocks*, and the anchors of all blocks are counted.
 2. The suffixes under each anchor that occurs more than once are brought together and ordered by
-   :mod:`tallymark.llm.deep_shallow`. In a run of equal windows, all but those of the smallest id go.
+   :mod:`tallymark.llm.deep_shallow`. Of equal windows, all but those of the smallest id go.
 3. A frequent anchor is divided into *shares* that are sorted apart. The windows that survive in
    their share are then compared by a join.
 4. The removed spans return to their blocks.
@@ -114,7 +114,8 @@ def _repeated_anchors(blocks: Snapshot, length: int) -> Snapshot:
     share_size = _SORTED_BYTES // (length * anchors.most_windows(length)) + 1
 
     def count_in_blocks(batches: Batches) -> Batches:
-        for block in (pa.table(batch[at : at + 1]) for batch in batches for at in range(len(batch))):
+        rows = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+        for block in map(pa.table, rows):
             found = anchors.stretches(*_texts(block), length).anchor
             found, counts = np.unique(found, return_counts=True)
             fields = {"tag": found.astype(np.int32), "count": counts.astype(np.int32)}
@@ -225,7 +226,8 @@ def _sort_bucket(parcels: pa.Table, length: int) -> pa.Table:
         heads, ends = _joined(np.flatnonzero(is_lost), position, length, stretch)
         losses.append((block[stretch[heads]], position[heads], ends))
         if len(leading := np.flatnonzero(~is_lost & (is_shared[stretch] > 0))):
-            leading = leading[np.lexsort((position[leading], block[stretch[leading]], ranks[leading]))]
+            keys = position[leading], block[stretch[leading]], ranks[leading]
+            leading = leading[np.lexsort(keys)]
             heads, ends = _joined(leading, position, length, ranks, block[stretch])
             texts = sliding_window_view(data, length)[at[heads]].ravel()
             alone = np.arange(len(heads) + 1)

@@ -51,7 +51,7 @@ _SIZE_COLUMNS = [field.split()[0] for field in _SIZES.split(", ")]
 def align(
     docs: DataFrame, tokenizer_file: str | None = None, model_file: str | None = None
 ) -> DataFrame:
-    """Each row's ``doc_id``, its numbers ``n_a`` and ``n_b`` of tokens, ``n_groups`` and ``n_links``.
+    """Each row's ``doc_id``, its ``n_a`` and ``n_b`` tokens, ``n_groups`` and ``n_links``.
 
     ``a_ids`` and ``b_ids`` hold the ids as little-endian unsigned integers of two bytes, or of four
     if the vocabulary needs them, and ``flags`` has a byte for each link.
@@ -127,8 +127,8 @@ def report(alignment: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and sizes, its ``groups``, and how usual its links are in the corpus.
 
     ``groups`` lists the ids as in ``a1,a2|b1;a3|b2,b3``. Of the row's links, ``n_best`` have a pair
-    that is best in :func:`pair_counts`, and ``count_sum`` adds up their pairs' counts. A row without
-    tokens has an empty list and zeros. Repeated rows each count.
+    that is best in :func:`pair_counts`, and ``count_sum`` adds up their pairs' counts. A row
+    without tokens has an empty list and zeros. Repeated rows each count.
     """
     stored = snapshot(alignment.withColumn("row", F.monotonically_increasing_id())).df
     pair = F.shiftleft("a_id", _HALF) + F.col("b_id")
@@ -166,7 +166,8 @@ class PieceTokenizer:
         word = words.indices.to_numpy()
         is_exact = np.diff(offsets_of(np.concatenate(is_wrong)[word])[firsts]) == 0
         counts = np.diff(firsts) * is_exact
-        flat, word_offsets = flat_lists(pa.concat_arrays(ids).take(word[ranges(firsts[:-1], counts)]))
+        kept = word[ranges(firsts[:-1], counts)]
+        flat, word_offsets = flat_lists(pa.concat_arrays(ids).take(kept))
         return flat, word_offsets[offsets_of(counts)]
 
     def _ask(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -207,7 +208,8 @@ def _summed_in_place(alignment: DataFrame, pairs: Snapshot) -> DataFrame:
         index, figures = shared.value
         places, offsets = index.get_indexer(_pairs(batch)), offsets_of(batch["n_links"].to_numpy())
         for name, values in figures.items():
-            batch = batch.append_column(name, pa.array(np.diff(offsets_of(values[places])[offsets])))
+            sums = np.diff(offsets_of(values[places])[offsets])
+            batch = batch.append_column(name, pa.array(sums))
         return batch
 
     return _listed(alignment, with_sums)

@@ -1,4 +1,4 @@
-"""Each stage's decisions take effect. The corpus, personal data included, is made up."""
+"""Each stage's decisions take effect. The corpus and its personal data and secrets are made up."""
 
 import pytest
 
@@ -33,7 +33,8 @@ def test_every_stage_does_its_part_and_keeps_the_rest(spark, tmp_path):
     good = [(n, prose(n)) for n in range(100, 130)]
     junk = [(n, prose(n).replace(" ", " | ")) for n in range(200, 215)]
     special = [(300, prose(100).upper().lower()), (301, f"{prose(301)} {item}")]
-    special += [(302, f"{prose(302, 300)} {address}")]
+    secrets = ["hunter2x9", "Zq7Lm2Xv9Rt4Kp8Wn3Bs"]
+    special += [(302, f"{prose(302, 300)} {address} password={secrets[0]} {secrets[1]}")]
     texts = AWKWARD + good + junk + special
     marks = [(i, 1) for i, _ in AWKWARD + good] + [(i, 0) for i, _ in junk]
     folder = write_inputs(
@@ -56,8 +57,10 @@ def test_every_stage_does_its_part_and_keeps_the_rest(spark, tmp_path):
         "decontamination": [301],
         "pseudonyms": [],
     }
-    (changed,) = [row for row in docs.collect() if (row.doc_id, row.text) not in texts]
+    hexadecimal, changed = sorted(row for row in docs.collect() if row[:2] not in texts)
+    assert hexadecimal[:2] == (10, "<SECRET>")
     assert changed.doc_id == 302 and address not in changed.text
+    assert changed.text.endswith(" password=<SECRET> <SECRET>")
     assert changed.n_chars == len(changed.text)
 
     decoded = merge_dropout.decode(corpus_pipeline.run(spark, folder))

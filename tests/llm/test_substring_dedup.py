@@ -3,6 +3,7 @@
 import bisect
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -67,7 +68,7 @@ def test_stretches_cover_each_window_once_and_equal_windows_share_an_anchor(text
         patch.setattr(anchors, "_STEP", 37)
         found = anchors.stretches(np.frombuffer(data, np.uint8), offsets, length)
     covered = [(at + n, anchor) for at, windows, anchor in zip(*found) for n in range(windows)]
-    inside = [at for start, end in zip(offsets, offsets[1:]) for at in range(start, end - length + 1)]
+    inside = [at for start, end in pairwise(offsets) for at in range(start, end - length + 1)]
     assert [at for at, _ in covered] == inside
     anchored = {(data[at : at + length], anchor) for at, anchor in covered}
     assert len(anchored) == len(dict(anchored))

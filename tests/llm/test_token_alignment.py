@@ -17,7 +17,8 @@ from tests.llm.support import AWKWARD, documents, stored
 from tests.support import assert_same_rows, rows
 
 ENDS = st.sets(st.integers(1, 99)).map(lambda ends: sorted(ends | {100}))
-ODD_TEXTS = [" ", "  ", "a ", "a  ", "  a   b \n c", "<s> <unk> </s><|endoftext|>", "日本語 \U0001f30d\x00"]
+ODD_TEXTS = [" ", "  ", "a ", "a  ", "  a   b \n c", "<s> <unk> </s><|endoftext|>"]
+ODD_TEXTS += ["日本語 \U0001f30d\x00"]
 
 
 @pytest.fixture(scope="module")
