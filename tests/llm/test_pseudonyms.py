@@ -175,6 +175,7 @@ def test_a_value_gets_its_pseudonym_whatever_stands_beside_it(spark):
         ("7 {} 8", "25/12/1980"),
         ("on {}.", "3/7/1985"),
         ("by {},", "October 22nd, 1985"),
+        ("{}...and", "jo@example.com"),
         ("<{}>", "иван@example.com"),
         ("请联系{}谢谢", "jo@" + "a." * 12 + "example.org"),
     ]
@@ -221,6 +222,7 @@ def test_only_the_key_restores_a_text(spark):
 
 def test_awkward_documents(spark, replaced):
     untouched = [*AWKWARD, (20, INVALID), (21, "1" * 100_000), (22, "a." * 50_000 + "@")]
+    untouched += [(25, "a@" + "b." * 50_000)]
     card, new = VALID["card"][1], replaced["card"][1]
     docs = documents(spark, [*untouched, (23, f"{LONG_TEXT} {card}"), (24, f"{card} " * 2000)])
     found = pseudonyms.pseudonymize(docs, KEY).select("doc_id", "text", "n_replaced")
