@@ -9,11 +9,14 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallymark.llm.arrays import offsets_of, owners_of, ranges
+from tallymark.llm.parcels import run_offsets
 
 _BUCKET_BYTES = 2
 # Quicksort takes this many bytes as one key.
 _KEY_BYTES = 8
 SHALLOW_DEPTH = _BUCKET_BYTES + 2 * _KEY_BYTES
+# The few suffixes that are still open in this round are shuffled, which makes the pivots random.
+_ORDERLY_ROUNDS = 4
 
 
 def suffix_ranks(
@@ -30,10 +33,10 @@ def suffix_ranks(
     """
     padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
     ranks = _multikey_quicksort(padded, starts, groups, min(shallow_depth, depth))
-    tied = np.flatnonzero(np.bincount(ranks, minlength=1)[ranks] > 1)
-    if depth > shallow_depth and len(tied):
+    is_tied = np.bincount(ranks, minlength=1) > 1
+    if depth > shallow_depth and len(tied := np.flatnonzero(is_tied[ranks])):
         rests = sliding_window_view(padded, depth - shallow_depth)[starts[tied] + shallow_depth]
-        ranks[tied] += _BlindTries(rests, np.unique(ranks[tied], return_inverse=True)[1]).ranks()
+        ranks[tied] += _BlindTries(rests, offsets_of(is_tied)[ranks[tied]]).ranks()
     return ranks
 
 
@@ -41,29 +44,31 @@ def _multikey_quicksort(
     data: np.ndarray, starts: np.ndarray, groups: np.ndarray, limit: int
 ) -> np.ndarray:
     """Split all open parts three ways around a pivot, and go one key deeper in the middle ones."""
-    words = np.ndarray(len(data) - _KEY_BYTES + 1, "<u8", data, strides=(1,))
-
-    def keys_at(places: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        return words[places].byteswap() >> (8 * (_KEY_BYTES - widths)).astype(np.uint64)
-
-    ranks, member = np.zeros(len(starts), np.int64), _shuffled(len(starts))
-    heads = keys_at(starts[member], np.minimum(limit, _BUCKET_BYTES)).astype(np.int64)
-    buckets = groups[member].astype(np.int64) << 8 * _BUCKET_BYTES | heads
-    _, part, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
-    firsts, depths = offsets_of(sizes)[:-1], np.full(len(sizes), _BUCKET_BYTES)
+    words = np.ndarray(len(data) - _KEY_BYTES + 1, ">u8", data, strides=(1,)).astype(np.uint64)
+    heads = (words[starts] >> 8 * (_KEY_BYTES - min(limit, _BUCKET_BYTES))).view(np.int64)
+    buckets = groups.astype(np.int64) << 8 * _BUCKET_BYTES | heads
+    member = np.argsort(buckets)
+    bounds = run_offsets(buckets[member])
+    firsts, sizes = bounds[:-1], np.diff(bounds)
+    part, depths = owners_of(sizes), np.full(len(sizes), _BUCKET_BYTES)
+    ranks, rounds = np.zeros(len(starts), np.int64), 0
     while len(member):
         ranks[member] = firsts[part]
         is_open = (sizes > 1) & (depths < limit)
-        stays = is_open[part]
-        member, part = member[stays], (np.cumsum(is_open) - 1)[part[stays]]
+        stays = np.flatnonzero(is_open[part])
+        if (rounds := rounds + 1) == _ORDERLY_ROUNDS:
+            stays = stays[_shuffled(len(stays))]
+        member, part = member[stays], offsets_of(is_open)[part[stays]]
         firsts, depths = firsts[is_open], depths[is_open]
 
-        keys = keys_at(starts[member] + depths[part], np.minimum(limit - depths, _KEY_BYTES)[part])
+        beyond_limit = (8 * (depths + _KEY_BYTES - limit).clip(0)).view(np.uint64)
+        keys = words[starts[member] + depths[part]] >> beyond_limit[part]
         pivots = _one_of_each(part, keys, len(firsts))[part]
-        part = 3 * part + (keys >= pivots) + (keys > pivots)
-        thirds = np.bincount(part, minlength=3 * len(firsts)).reshape(-1, 3)
-        firsts = (firsts[:, None] + thirds.cumsum(axis=1) - thirds).ravel()
-        sizes, depths = thirds.ravel(), (depths[:, None] + [0, _KEY_BYTES, 0]).ravel()
+        part += len(firsts) * ((keys >= pivots).view(np.int8) + (keys > pivots)).astype(np.int64)
+        sizes = np.bincount(part, minlength=3 * len(firsts))
+        less, equal, _ = sizes.reshape(3, -1)
+        firsts = np.concatenate([firsts, firsts + less, firsts + less + equal])
+        depths = np.concatenate([depths, depths + _KEY_BYTES, depths])
     return ranks
 
 
@@ -77,12 +82,12 @@ class _BlindTries:
 
     def __init__(self, rows: np.ndarray, groups: np.ndarray) -> None:
         self._rows, self._groups, size = rows, groups, len(rows)
-        waiting = _shuffled(size)
-        founders = _one_of_each(groups[waiting], waiting, groups.max() + 1)
+        founders = _one_of_each(groups, np.arange(size), groups.max() + 1)
         self._bits, self._node_count = np.zeros(size, np.int64), 0
         self._slots = np.append(np.zeros(2 * size, np.int64), ~founders)
         self._leaf_of = np.arange(size)
-        waiting = waiting[founders[groups[waiting]] != waiting]
+        waiting = self._insert(np.delete(self._leaf_of, founders))
+        waiting = waiting[_shuffled(len(waiting))]
         while len(waiting):
             waiting = self._insert(waiting)
 
@@ -99,7 +104,7 @@ class _BlindTries:
     def _insert(self, rows: np.ndarray) -> np.ndarray:
         """Insert ``rows``, but only one at each edge; give those that have to wait."""
         leaves = ~self._slots[self._descend(rows, np.full(len(rows), 8 * self._rows.shape[1]))]
-        differences = self._rows[rows] ^ self._rows[leaves]
+        differences = self._rows.take(rows, axis=0) ^ self._rows.take(leaves, axis=0)
         places = (differences != 0).argmax(axis=1)
         bytes_there = differences[np.arange(len(rows)), places]
         is_new = bytes_there != 0

@@ -208,7 +208,7 @@ def _sort_bucket(parcels: pa.Table, length: int) -> pa.Table:
     )
     block = np.repeat(parcels["block"].to_numpy(), np.diff(offsets))
     places = offsets_of(windows + length - 1)
-    data = _decompressed(parcels["packed"], np.diff(places[offsets]))
+    texts = binary_array(_decompressed(parcels["packed"], np.diff(places[offsets])), places)
 
     order = np.argsort(tag)
     bounds = run_offsets(tag[order])
@@ -218,7 +218,8 @@ def _sort_bucket(parcels: pa.Table, length: int) -> pa.Table:
     for first, last in pairwise(bounds[portions]):
         counts = windows[order[first:last]]
         stretch, shift = np.repeat(order[first:last], counts), ranges(0, counts)
-        at, groups = places[stretch] + shift, np.repeat(anchor[first:last], counts)
+        data, places = raw_bytes(texts.take(order[first:last]))
+        at, groups = ranges(places[:-1], counts), np.repeat(anchor[first:last], counts)
         ranks, smallest = suffix_ranks(data, at, groups, length), np.full(len(at), _LAST_ID)
         np.minimum.at(smallest, ranks, ids[stretch])
         is_lost, position = ids[stretch] > smallest[ranks], start[stretch] + shift
@@ -229,9 +230,8 @@ def _sort_bucket(parcels: pa.Table, length: int) -> pa.Table:
             keys = position[leading], block[stretch[leading]], ranks[leading]
             leading = leading[np.lexsort(keys)]
             heads, ends = _joined(leading, position, length, ranks, block[stretch])
-            texts = sliding_window_view(data, length)[at[heads]].ravel()
             alone = np.arange(len(heads) + 1)
-            window = binary_array(texts, alone * length)
+            window = binary_array(sliding_window_view(data, length)[at[heads]], alone * length)
             spans = _span_rows(block[stretch[heads]], position[heads], ends, alone)
             undecided.append(pa.table(spans | {"window": window, "doc_id": ids[stretch[heads]]}))
 
