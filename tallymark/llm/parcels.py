@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from tallymark.llm.arrays import flat_lists, list_array
 from tallymark.settings import parallelism
 
-# Tasks take buckets by their hash, so each needs several for the loads to be even.
+# A task works off several buckets, one at a time, which evens out their sizes.
 _BUCKETS_PER_TASK = 4
 
 
@@ -23,10 +23,15 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
 
 
+def task_count(spark: SparkSession, buckets: int) -> int:
+    """The number of tasks for so many buckets."""
+    return max(math.ceil(buckets / _BUCKETS_PER_TASK), parallelism(spark))
+
+
 def by_bucket(rows: DataFrame, key: str, buckets: int) -> GroupedData:
-    """``rows`` grouped by a ``key`` with so many values, in as many tasks as those call for."""
-    tasks = max(math.ceil(buckets / _BUCKETS_PER_TASK), parallelism(rows.sparkSession))
-    return rows.repartition(tasks, key).groupBy(key)
+    """``rows`` grouped by a ``key`` that numbers so many buckets, which the tasks take in turn."""
+    numbered = rows.withColumn(key, rows[key].cast("int"))
+    return numbered.repartitionById(task_count(rows.sparkSession, buckets), key).groupBy(key)
 
 
 def run_offsets(*keys: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ of its own, only a small one for each anchor:
 Hashes only bring suffixes together; what is removed is decided on the bytes themselves.
 """
 
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import pairwise
 
@@ -37,7 +38,15 @@ from tallymark.llm.arrays import (
 )
 from tallymark.llm.deep_shallow import suffix_ranks
 from tallymark.llm.documents import doc_id
-from tallymark.llm.parcels import bucket_count, bucket_of, by_bucket, pack, run_offsets, unpack
+from tallymark.llm.parcels import (
+    bucket_count,
+    bucket_of,
+    by_bucket,
+    pack,
+    run_offsets,
+    task_count,
+    unpack,
+)
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import Snapshot, snapshot
 
@@ -77,7 +86,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     blocks = _stored_blocks(docs)
     repeated = _repeated_anchors(blocks, min_length)
     removed = _removed_spans(blocks, repeated, min_length)
-    rewritten = _with_blocks(blocks, removed).applyInArrow(lambda a, b: _rewrite(a, b), _RESULT)
+    rewritten = _per_block(blocks, removed, _rewrite, _RESULT)
     kept = F.col("kept")
     return rewritten.select(
         "doc_id",
@@ -153,7 +162,7 @@ def _removed_spans(blocks: Snapshot, repeated: Snapshot, length: int) -> DataFra
     size = repeated.metrics["stretches"] * (length + anchors.most_windows(length))
     buckets = bucket_count(blocks.df.sparkSession, size, _BUCKET_BYTES)
     cut = partial(_cut_stretches, length, buckets)
-    stretches = _with_blocks(blocks, repeated.df).applyInArrow(lambda a, b: cut(a, b), _STRETCHES)
+    stretches = _per_block(blocks, repeated.df, cut, _STRETCHES)
     judged = by_bucket(stretches, "bucket", buckets).applyInArrow(
         lambda parcels: _sort_bucket(parcels, length), _SPANS
     )
@@ -281,10 +290,11 @@ def _rewrite(block: pa.Table, spans: pa.Table) -> pa.Table:
     )
 
 
-def _with_blocks(blocks: Snapshot, rows: DataFrame):
-    """Each block together with the ``rows`` that name it."""
-    own, others = (by_bucket(side, "block", blocks.count) for side in (blocks.df, rows))
-    return own.cogroup(others)
+def _per_block(blocks: Snapshot, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """What ``work`` makes of each block together with the ``rows`` that name it."""
+    tasks = task_count(rows.sparkSession, blocks.count)
+    own, others = (side.repartition(tasks, "block").groupBy("block") for side in (blocks.df, rows))
+    return own.cogroup(others).applyInArrow(lambda block, named: work(block, named), schema)
 
 
 def _texts(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -296,7 +306,7 @@ def _id_of(block: pa.Table, times: int) -> np.ndarray:
     return np.repeat(block["block"].to_numpy(), times)
 
 
-def _compressed(parts) -> pa.Array:
+def _compressed(parts: Iterable[np.ndarray]) -> pa.Array:
     codec = pa.Codec("zstd", 3)
     return pa.array([codec.compress(part, asbytes=True) for part in parts], pa.binary())
 
