@@ -95,7 +95,7 @@ class PieceReader:
         )
 
     def measure(self, files: DataFrame, tasks: int) -> DataFrame:
-        """Those of ``files`` that still exist, with the ``size`` and ``modified_at`` they have now."""
+        """Those of ``files`` that still exist, with their present ``size`` and ``modified_at``."""
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for paths in (batch["file_path"] for batch in batches):

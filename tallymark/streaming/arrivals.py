@@ -147,7 +147,7 @@ def _looks(found: Listing, known: DataFrame) -> Snapshot:
         .withColumn("digest", F.when(F.col("was_skipped"), F.col("old_digest")).otherwise(digest))
         .withColumn("differs", F.isnotnull(digest) & ~digest.eqNullSafe(F.col("old_digest")))
     )
-    is_as_noted = F.col("is_there") & ~differs & F.coalesce("was_skipped", F.lit(True))
+    is_as_noted = F.col("is_there") & ~differs & F.col("stamp").eqNullSafe(F.col("old_stamp"))
     suspect = F.when(differs, F.col("folder"))
     return snapshot(
         looks,
