@@ -215,8 +215,10 @@ def tokenizer_alignment(
     ``groups_sha256`` is the hash of the listed groups, and empty for a text without tokens.
     """
     alignment = token_alignment.align(inputs.documents(spark, data_dir), tokenizer_file, model_file)
-    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
-    return token_alignment.report(alignment).withColumn("groups_sha256", digest).drop("groups")
+    hashed = token_alignment.report(
+        alignment, lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    )
+    return hashed.withColumnRenamed("groups", "groups_sha256")
 
 
 def token_translations(

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import (
@@ -38,6 +38,7 @@ from tallymark.llm.vocabulary import BYTE_BPE_FILE, PIECE_FILE, Pieces, vocabula
 from tallymark.operators.skew import lookup_join
 from tallymark.settings import BROADCAST_BYTES
 from tallymark.sources.scratch import Snapshot, snapshot
+from tallymark.sources.tables import column_names
 
 _TOKENIZED_BYTES = 4 * 2**20
 _PORTION_BYTES = 2**18
@@ -45,7 +46,7 @@ _PAIR_BYTES = 24
 # A pair of ids is one long, with A's id in the upper half.
 _HALF = 32
 _SIZES = "doc_id long, n_a long, n_b long, n_groups long, n_links long"
-_SIZE_COLUMNS = [field.split()[0] for field in _SIZES.split(", ")]
+_SUMS = ("n_best", "count_sum")
 
 
 def align(
@@ -123,20 +124,28 @@ def pair_counts(alignment: DataFrame) -> DataFrame:
     return totals.agg(F.sum(count).alias("count")).withColumn("is_best", count == highest)
 
 
-def report(alignment: DataFrame) -> DataFrame:
+def report(alignment: DataFrame, shorten: Callable[[Column], Column] | None = None) -> DataFrame:
     """Each row's ``doc_id`` and sizes, its ``groups``, and how usual its links are in the corpus.
 
-    ``groups`` lists the ids as in ``a1,a2|b1;a3|b2,b3``. Of the row's links, ``n_best`` have a pair
-    that is best in :func:`pair_counts`, and ``count_sum`` adds up their pairs' counts. A row
-    without tokens has an empty list and zeros. Repeated rows each count.
+    ``groups`` lists the ids as in ``a1,a2|b1;a3|b2,b3``, or is what ``shorten`` makes of that list.
+    Of the row's links, ``n_best`` have a pair that is best in :func:`pair_counts`, and
+    ``count_sum`` adds up their pairs' counts. A row without tokens has an empty list and zeros.
+    Repeated rows each count.
+
+    As many of the most frequent pairs as may be broadcast are looked up where the rows are read.
+    Only the links of the other pairs, which are rare, go through a join.
     """
-    stored = snapshot(alignment.withColumn("row", F.monotonically_increasing_id())).df
+    stored = snapshot(alignment).df
     pair = F.shiftleft("a_id", _HALF) + F.col("b_id")
-    figures = [F.col("is_best").cast("long").alias("n_best"), F.col("count").alias("count_sum")]
-    pairs = snapshot(pair_counts(stored).select(pair.alias("pair"), *figures))
-    if pairs.count * _PAIR_BYTES <= BROADCAST_BYTES.get(alignment.sparkSession):
-        return _summed_in_place(stored, pairs)
-    return _listed(stored.join(_summed_by_join(stored, pairs), "row", "left"), lambda batch: batch)
+    counted = pair_counts(stored).select(pair, F.col("is_best").cast("long"), "count")
+    pairs = snapshot(counted.toDF("pair", *_SUMS))
+    room = max(BROADCAST_BYTES.get(alignment.sparkSession) // _PAIR_BYTES, 0)
+    is_short = pairs.count <= room
+    frequent = pairs.df if is_short else pairs.df.orderBy(F.desc("count_sum")).limit(room)
+    rows = _summed_in_place(stored, frequent.toArrow())
+    if shorten:
+        rows = rows.withColumn("groups", shorten(F.col("groups")))
+    return (rows if is_short else _with_rare_pairs(rows, pairs)).drop("rare")
 
 
 class PieceTokenizer:
@@ -198,47 +207,35 @@ def _with_links(tokens: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray
     )
 
 
-def _summed_in_place(alignment: DataFrame, pairs: Snapshot) -> DataFrame:
-    """The report, for a table of pairs that is small enough to send to every task."""
-    table = pairs.df.toArrow()
-    figures = {name: table[name].to_numpy() for name in ("n_best", "count_sum")}
-    shared = share(alignment.sparkSession, (pd.Index(table["pair"].to_numpy()), figures))
-
-    def with_sums(batch: pa.RecordBatch) -> pa.RecordBatch:
-        index, figures = shared.value
-        places, offsets = index.get_indexer(_pairs(batch)), offsets_of(batch["n_links"].to_numpy())
-        for name, values in figures.items():
-            sums = np.diff(offsets_of(values[places])[offsets])
-            batch = batch.append_column(name, pa.array(sums))
-        return batch
-
-    return _listed(alignment, with_sums)
+def _summed_in_place(alignment: DataFrame, frequent: pa.Table) -> DataFrame:
+    """The report with sums over the ``frequent`` pairs, and the pairs of the ``rare`` links."""
+    # The last entry answers for the -1 that stands for a rare pair.
+    figures = {name: np.append(frequent[name].to_numpy(), 0) for name in _SUMS}
+    shared = share(alignment.sparkSession, (pd.Index(frequent["pair"].to_numpy()), figures))
 
-
-def _summed_by_join(alignment: DataFrame, pairs: Snapshot) -> DataFrame:
-    """The sums of each ``row`` with links, from a join in which a row names each pair once."""
-
-    def counted(batches: Batches) -> Batches:
+    def summed(batches: Batches) -> Batches:
+        (index, figures), names = shared.value, _IdNames()
         for batch in slices(batches, "flags", _PORTION_BYTES):
-            rows = np.repeat(batch["row"].to_numpy(), batch["n_links"].to_numpy())
-            found = pa.table({"row": rows, "pair": _pairs(batch)})
-            uses = found.group_by(["row", "pair"], use_threads=False).aggregate([([], "count_all")])
-            yield from uses.rename_columns({"count_all": "uses"}).to_batches()
-
-    uses = alignment.mapInArrow(counted, "row long, pair long, uses long")
-    sums = (F.sum(F.col(name) * F.col("uses")).alias(name) for name in ("n_best", "count_sum"))
-    return lookup_join(uses, pairs.df, "pair", pairs.count).groupBy("row").agg(*sums)
-
-
-def _listed(rows: DataFrame, with_sums: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    def spelled(batches: Batches) -> Batches:
-        names = _IdNames()
-        for batch in slices(batches, "flags", _PORTION_BYTES):
-            figures = with_sums(batch).select([*_SIZE_COLUMNS, "n_best", "count_sum"])
-            yield figures.append_column("groups", names.groups(batch))
-
-    listed = rows.mapInArrow(spelled, f"{_SIZES}, n_best long, count_sum long, groups string")
-    return listed.fillna(0, ["n_best", "count_sum"])
+            pairs, offsets = _pairs(batch), offsets_of(batch["n_links"].to_numpy())
+            places = index.get_indexer(pairs)
+            columns = {name: batch[name] for name in column_names(_SIZES)}
+            for name, values in figures.items():
+                columns[name] = np.diff(offsets_of(values[places])[offsets])
+            rare = np.flatnonzero(places < 0)
+            rare_pairs = list_array(pairs[rare], rare.searchsorted(offsets))
+            yield pa.record_batch(columns | {"groups": names.groups(batch), "rare": rare_pairs})
+
+    schema = f"{_SIZES}, n_best long, count_sum long, groups string, rare array<long>"
+    return alignment.mapInArrow(summed, schema)
+
+
+def _with_rare_pairs(rows: DataFrame, pairs: Snapshot) -> DataFrame:
+    numbered = snapshot(rows.withColumn("row", F.monotonically_increasing_id())).df
+    uses = numbered.select("row", F.posexplode("rare").alias("place", "pair"))
+    sums = (F.sum(name).alias(f"rare_{name}") for name in _SUMS)
+    added = lookup_join(uses, pairs.df, "pair", pairs.count).groupBy("row").agg(*sums)
+    totals = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS}
+    return numbered.join(added, "row", "left").withColumns(totals).select(rows.columns)
 
 
 class _IdNames:

@@ -1,6 +1,7 @@
 """The alignment against both libraries on whole texts and a comparison of all byte ranges."""
 
 import hashlib
+import random
 from collections import Counter
 from itertools import accumulate
 
@@ -13,8 +14,9 @@ from tokenizers import Tokenizer
 
 from tallymark.llm import jobs, shared_cuts, token_alignment
 from tallymark.llm.vocabulary import BYTE_BPE_FILE, PIECE_FILE, vocabulary_file
+from tallymark.settings import BROADCAST_BYTES
 from tests.llm.support import AWKWARD, documents, stored
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, configured, rows
 
 ENDS = st.sets(st.integers(1, 99)).map(lambda ends: sorted(ends | {100}))
 ODD_TEXTS = [" ", "  ", "a ", "a  ", "  a   b \n c", "<s> <unk> </s><|endoftext|>"]
@@ -86,16 +88,23 @@ def test_a_lone_cut_far_from_the_middle_of_a_long_text_is_found():
     assert a_ends[a_lasts].tolist() == b_ends[b_lasts].tolist() == [6, 10**6]
 
 
-@pytest.mark.parametrize("is_huge", [False, True])
-def test_report_on_awkward_documents_equals_brute_force(spark, request, tokenize, is_huge):
-    pairs = [*AWKWARD, *enumerate(ODD_TEXTS)]
-    if is_huge:
-        request.getfixturevalue("as_if_huge")
-        pairs = [(doc_id, text and text[:2000]) for doc_id, text in pairs]
+def test_report_on_awkward_documents_equals_brute_force(spark, tokenize):
+    chance = random.Random(1)
+    parts = [*"ab'é日1.\n\t\xa0    ", "'s", "the", "\U0001f30d", "<s>"]
+    scraps = ["".join(chance.choices(parts, k=n % 30)) for n in range(900)]
+    pairs = [*AWKWARD, *enumerate(ODD_TEXTS + scraps)]
     found = token_alignment.report(token_alignment.align(documents(spark, pairs)))
     assert_same_rows(rows(found), reports(pairs, tokenize))
 
 
+@pytest.mark.parametrize("room", [0, 500])
+def test_pairs_that_are_not_broadcast_are_joined(spark, as_if_huge, tokenize, room):
+    pairs = [*AWKWARD[:12], *enumerate(ODD_TEXTS)]
+    with configured(spark, {BROADCAST_BYTES.key: room}):
+        found = token_alignment.report(token_alignment.align(documents(spark, pairs)))
+    assert_same_rows(rows(found), reports(pairs, tokenize))
+
+
 def test_links_and_pair_counts(spark, tokenize):
     pairs = [*AWKWARD[:8], *enumerate(ODD_TEXTS)]
     alignment = token_alignment.align(documents(spark, pairs))
