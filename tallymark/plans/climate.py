@@ -1,6 +1,7 @@
 """Cleaning daily weather readings, and measuring each station's warming."""
 
 import math
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from tallymark.operators.trends import EARLY, LATE, Period
 from tallymark.plans import inputs
 from tallymark.sources import sinks
 from tallymark.sources.delimited import WEATHER_COLUMNS, read_csv_columns
+from tallymark.sources.file_ledger import FileLedger
 from tallymark.sources.scratch import output_folder, snapshot
 from tallymark.sources.stored_table import StoredTable
+from tallymark.sources.tables import read_table
 
 
 def climate_report(
@@ -60,30 +63,24 @@ def upsert_latest_readings(
 ) -> DataFrame:
     """Keep one current reading per station and day, applying the deliveries in successive loads.
 
-    Merges into the stored table ``latest``, which records the days of delivery that it holds. A
-    rerun loads only days that are new or have changed. ``since`` skips the deliveries before that
-    time.
+    Merges into the stored table ``latest``, and records the input files that it holds in ``files``.
+    A rerun opens only files that are new or have another size or time stamp, and from those loads
+    only the days of delivery that differ. ``since`` leaves earlier deliveries for a later run.
     """
     if loads < 1:
         raise ValueError(f"at least one load is needed, not {loads}")
-    raw = inputs.raw_readings(spark, data_dir)
-    if since:
-        raw = raw.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
     out = output_folder(spark, out_dir, "latest-readings")
-    schema = readings.latest(readings.usable(raw, "loaded_at")).schema
-    table = StoredTable(spark, f"{out}/latest", schema, readings.latest)
-
-    # One row per calendar day, named by a checksum of its readings.
-    day = F.col("loaded_at").cast("date")
-    checksum = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
-    names = {row[0]: f"{row[0]}:{row[1]}" for row in raw.groupBy(day).agg(checksum).collect()}
-    if pending := sorted(date for date, name in names.items() if name not in table.loads):
-        deliveries = snapshot(readings.usable(raw.where(day.isin(pending)), "loaded_at"))
-        size = math.ceil(len(pending) / loads)
-        for dates in (pending[first : first + size] for first in range(0, len(pending), size)):
-            load = deliveries.df.where(day.between(dates[0], dates[-1]))
-            table.merge(readings.latest(load), map(names.get, dates))
-        deliveries.release()
+    typed = readings.usable(read_table(spark, data_dir, "station_readings"), "loaded_at")
+    table = StoredTable(spark, f"{out}/latest", readings.latest(typed).schema, readings.latest)
+    ledger = FileLedger(spark, f"{out}/files")
+    for batch in ledger.pending(data_dir, "station_readings"):
+        raw = spread(batch.rows, "obs_date")
+        if since:
+            is_recent = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
+            _merge_deliveries(table, raw.where(is_recent), loads)
+        else:
+            _merge_deliveries(table, raw, loads)
+            ledger.record(batch)
     return table.read()
 
 
@@ -197,6 +194,20 @@ def station_climate_clusters(spark: SparkSession, data_dir: str, k: int = 6) ->
     return climate_types.cluster(profiles, k)
 
 
+def _merge_deliveries(table: StoredTable, raw: DataFrame, loads: int) -> None:
+    """Merge in the days of delivery that ``table`` does not hold yet, oldest first."""
+    deliveries = snapshot(readings.usable(raw, "loaded_at"))
+    # One row per calendar day, named by a checksum of its readings.
+    day = F.col("loaded_at").cast("date")
+    checksum = F.sum(F.xxhash64(*deliveries.df.columns).cast("decimal(38,0)"))
+    days = deliveries.df.groupBy(day).agg(checksum).collect()
+    names, held = {date: f"{date}:{total}" for date, total in days}, table.loads
+    pending = sorted(date for date, name in names.items() if name not in held)
+    for dates in batched(pending, math.ceil(len(pending) / loads) or 1):
+        table.merge(readings.latest(deliveries.df.where(day.isin(*dates))), map(names.get, dates))
+    deliveries.release()
+
+
 def _observations_in(spark: SparkSession, data_dir: str, early: Period, late: Period) -> DataFrame:
     raw = inputs.raw_readings(spark, data_dir)
     return readings.clean(raw.where(early.may_hold() | late.may_hold()))
