@@ -61,15 +61,18 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.count_words_per_file(inputs.texts(spark, data_dir))
 
 
-def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_word_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compare_texts: bool = False
+) -> DataFrame:
     """Store one count table per dataset, and fold those into a stored total.
 
     Writes the stored ``tables`` and ``total``. A rerun reads only the texts of datasets that are
-    new or whose list of files has changed, and adds no table twice.
+    new or whose list of files has changed, adds no table twice, and drops outdated tables. With
+    ``compare_texts`` all texts are hashed, to notice one that has changed under its old time stamp.
     """
     out = output_folder(spark, out_dir, "merged-counts")
     texts = inputs.texts(spark, data_dir)
-    editions = _editions(texts)
+    editions = _editions(texts, compare_texts)
     schema = "word string, n long, edition string"
     tables = StoredTable(spark, f"{out}/tables", schema, lambda rows: rows, (), ["edition"])
     if uncounted := {name: key for name, key in editions.items() if key not in tables.loads}:
@@ -77,14 +80,16 @@ def merge_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
         named = counts.replace(uncounted, subset="dataset").withColumnRenamed("dataset", "edition")
         tables.merge(named, uncounted.values())
 
-    def sum_of(keys: set[str]) -> DataFrame:
-        return _added(tables.read().where(F.col("edition").isin(*keys)))
+    def tables_of(keys: set[str]) -> DataFrame:
+        return tables.read().where(F.col("edition").isin(*keys))
 
     total, current = _stored_total(spark, f"{out}/total"), set(editions.values())
-    if not total.loads <= current:
-        total.replace(sum_of(current), current)
+    if tables.loads - current:
+        tables.replace(tables_of(current), current)
+    if total.loads - current:
+        total.replace(_added(tables_of(current)), current)
     elif pending := current - total.loads:
-        total.merge(sum_of(pending), pending)
+        total.merge(_added(tables_of(pending)), pending)
     return total.read()
 
 
@@ -164,9 +169,11 @@ def _counts(spark: SparkSession, data_dir: str, *per: str) -> DataFrame:
     return words.count_words(inputs.texts(spark, data_dir), *per)
 
 
-def _editions(texts: DataFrame) -> dict[str, str]:
+def _editions(texts: DataFrame, compare_texts: bool) -> dict[str, str]:
     """For each dataset, a name that changes with its files' paths, time stamps and any digests."""
     traits = [name for name in ("file_path", "modified_at", "digest") if name in texts.columns]
+    if compare_texts and "digest" not in traits:
+        traits.append("body")
     files = F.sum(F.xxhash64(*traits).cast("decimal(38,0)"))
     edition = F.md5(F.concat_ws(":", "dataset", files))
     return dict(texts.groupBy("dataset").agg(edition).collect())

@@ -90,6 +90,15 @@ def test_merging_follows_new_changed_and_removed_datasets(spark, tmp_path):
     assert merged(a, b) == (total, folders)
     assert merged(a, b, ("b", 2, "x"))[0] == [("x", 2, 2), ("y", 3, 2), ("z", 1, 1)]
     assert merged(b)[0] == [("y", 1, 1)]
+    tables = StoredTable(spark, f"{tmp_path}/out/tables")
+    assert rows(tables.read().select("word", "n")) == [("y", 1)] and len(tables.loads) == 1
+
+
+def test_merging_can_notice_a_text_that_changed_under_its_old_stamp(spark, tmp_path):
+    for body in ("old", "new"):
+        folder = write_tables(tmp_path, corpus_files=[("a/1.txt", "a", datetime(2025, 3, 1), body)])
+        total = corpus.merge_word_counts(spark, folder, f"{tmp_path}/out", compare_texts=True)
+        assert rows(total) == [(body, 1, 1)]
 
 
 def test_import_sets_aside_the_files_that_are_not_utf8(spark, tmp_path):
