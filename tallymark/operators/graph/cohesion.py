@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Neighbours, at_both_ends, both_ways
-from tallymark.operators.graph.regions import Regions, link_offsets, plain_steps
+from tallymark.operators.graph.pace import Pace
+from tallymark.operators.graph.regions import Regions, fits_one_region, link_offsets, settle_rest
 from tallymark.operators.layout import spread
 from tallymark.operators.skew import RepeatedJoin, lookup_join
 from tallymark.operators.stats import stack
@@ -73,19 +74,25 @@ def dense_core(graph: Neighbours, k: int = 10) -> DataFrame:
         )
         return snapshot(staying.dropna(), replacing=members, weak=weak)
 
-    members = snapshot(graph.users, weak=weak)
+    members, pace, spark = snapshot(graph.users, weak=weak), Pace(), graph.pairs.sparkSession
+    pace.record(members.metrics["weak"])
+    is_small, peel = fits_one_region(spark, 2 * graph.pair_count), partial(_peel_region, k)
     with RepeatedJoin(both_ways(graph.pairs).drop("forward"), "src") as neighbours:
-        for _ in range(plain_steps(graph.pairs.sparkSession, 2 * graph.pair_count)):
-            if members.metrics["weak"]:
-                members = peeled(members, neighbours)
+        while members.metrics["weak"] and not pace.has_stalled(is_small):
+            members = peeled(members, neighbours)
+            pace.record(members.metrics["weak"])
     if members.metrics["weak"]:
         left = snapshot(at_both_ends(graph.pairs, members.df.select("user_id"), members.count))
-        regions = Regions.of(both_ways(left.df).drop("forward"))
-        with RepeatedJoin(regions.outer, "src") as neighbours:
-            while members.metrics["weak"]:
-                settled = regions.settle(members.df, is_weak, partial(_peel_region, k))
-                members = peeled(snapshot(settled, replacing=members, weak=weak), neighbours)
-    return members.df.withColumnRenamed("degree", "core_neighbours")
+        links, link_count = both_ways(left.df).drop("forward"), 2 * left.count
+        if fits_one_region(spark, link_count):
+            members = snapshot(settle_rest(members.df, links, link_count, peel), replacing=members)
+        else:
+            regions = Regions.of(links)
+            with RepeatedJoin(regions.outer, "src") as neighbours:
+                while members.metrics["weak"]:
+                    settled = regions.settle(members.df, is_weak, peel)
+                    members = peeled(snapshot(settled, replacing=members, weak=weak), neighbours)
+    return members.df.where(~is_weak).withColumnRenamed("degree", "core_neighbours")
 
 
 def _peel_region(k: int, users: pa.Table, links: pa.Table) -> pa.Table:

@@ -7,7 +7,6 @@ from tallymark.operators.graph.contraction import contract
 from tallymark.operators.graph.groups import follow_labels, name_groups
 from tallymark.operators.graph.model import Graph, Neighbours, at_both_ends, both_ways
 from tallymark.operators.graph.propagation import Rule, propagate
-from tallymark.operators.graph.regions import plain_steps
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
@@ -33,6 +32,7 @@ def strongly_connected(graph: Graph) -> DataFrame:
         values=("ancestor", "descendant"),
         links=lambda edges: both_ways(edges).withColumns(costs).drop("forward"),
         is_final=(ancestor == _LOWEST_LONG) & (descendant == _LOWEST_LONG),
+        links_per_edge=2,
     )
     alike = F.array("src_ancestor", "src_descendant") == F.array("dst_ancestor", "dst_descendant")
     busiest = F.max_by("user_id", F.struct(F.least("in_degree", "out_degree"), "user_id"))
@@ -44,8 +44,7 @@ def strongly_connected(graph: Graph) -> DataFrame:
     while edge_count:
         number = len(labels)
         drawn = _draw_numbers(edges, number, pivot)
-        steps = 0 if is_deep else plain_steps(edges.sparkSession, 2 * edge_count)
-        lowest, edges, is_deep = propagate(drawn, edges, both_directions, steps)
+        lowest, edges, is_deep = propagate(drawn, edges, edge_count, both_directions, is_deep)
         complete = lowest.where(ancestor == descendant)
         labels.append(complete.select("user_id", F.array(F.lit(number), ancestor).alias("label")))
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import at_both_ends
-from tallymark.operators.graph.regions import Regions, link_offsets
+from tallymark.operators.graph.pace import Pace
+from tallymark.operators.graph.regions import Regions, fits_one_region, link_offsets, settle_rest
 from tallymark.operators.skew import RepeatedJoin
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import Snapshot, snapshot
@@ -23,14 +24,15 @@ from tallymark.sources.scratch import Snapshot, snapshot
 class Rule:
     """How the columns ``values`` are passed on.
 
-    ``links`` turns edges into the links from sender ``src`` to receiver ``dst``. For each value, a
-    link's column ``<value>_cost`` is what it adds, or null if it does not carry that value.
-    ``is_final`` marks users whose values cannot be lowered by a path of more edges.
+    ``links`` turns each edge into ``links_per_edge`` links from sender ``src`` to receiver ``dst``.
+    For each value, a link's column ``<value>_cost`` is what it adds, or null if it does not carry
+    that value. ``is_final`` marks users whose values cannot be lowered by a path of more edges.
     """
 
     values: Sequence[str]
     links: Callable[[DataFrame], DataFrame]
     is_final: Column
+    links_per_edge: int = 1
 
 
 class Outcome(NamedTuple):
@@ -41,29 +43,44 @@ class Outcome(NamedTuple):
     is_deep: bool
 
 
-def propagate(users: DataFrame, edges: DataFrame, rule: Rule, steps_left: int) -> Outcome:
-    """Settle the values of ``users`` along ``edges``.
+def propagate(
+    users: DataFrame, edges: DataFrame, edge_count: int, rule: Rule, is_deep: bool = False
+) -> Outcome:
+    """Settle the values of ``users`` along the ``edge_count`` ``edges``.
 
     Only users whose values just fell send anything. Whenever most users are final they are put
-    aside with their edges, so the tail of the work touches few rows. If that tail outlasts the
-    plain ``steps_left``, it is settled region by region.
+    aside with their edges, so the tail of the work touches few rows. Once that tail stops
+    shrinking, or at once if the graph ``is_deep``, it is settled region by region.
     """
     holds_a_value = reduce(or_, map(F.isnotnull, rule.values))
     state = snapshot(users.withColumn("changed", holds_a_value), **_progress(rule))
-    finished = []
-    while steps_left and state.metrics["changed"]:
+    finished, pace, link_count = [], Pace(), rule.links_per_edge * edge_count
+    pace.record(state.metrics["changed"])
+
+    def is_small() -> bool:
+        return fits_one_region(users.sparkSession, link_count)
+
+    def steps_pay() -> bool:
+        return bool(state.metrics["changed"]) and not (is_deep or pace.has_stalled(is_small()))
+
+    while steps_pay():
         with RepeatedJoin(rule.links(edges), "src") as links:
-            while steps_left and state.metrics["changed"] and not _is_mostly_done(state):
+            while steps_pay() and not _is_mostly_done(state):
                 state = snapshot(_step(state, links, rule), replacing=state, **_progress(rule))
-                steps_left -= 1
+                pace.record(state.metrics["changed"])
         if state.metrics["changed"] and state.metrics["done"]:
             finished.append(state.df.where(_is_done(rule)))
             state = snapshot(state.df.where(~_is_done(rule)), **_progress(rule))
-            edges = snapshot(at_both_ends(edges, state.df.select("user_id"), state.count)).df
-
-    if is_deep := bool(state.metrics["changed"]):
+            left = snapshot(at_both_ends(edges, state.df.select("user_id"), state.count))
+            edges, link_count = left.df, rule.links_per_edge * left.count
+
+    fell_short = bool(state.metrics["changed"])
+    if fell_short and is_small():
+        rest = settle_rest(state.df, rule.links(edges), link_count, partial(_lowest, rule.values))
+        state = snapshot(rest, replacing=state)
+    elif fell_short:
         state = _settle_by_regions(state, Regions.of(rule.links(edges)), rule)
-    return Outcome(stack(state.df, *finished).drop("changed"), edges, is_deep)
+    return Outcome(stack(state.df, *finished).drop("changed"), edges, fell_short)
 
 
 def _settle_by_regions(state: Snapshot, regions: Regions, rule: Rule) -> Snapshot:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Graph
 from tallymark.operators.graph.propagation import Rule, propagate
-from tallymark.operators.graph.regions import plain_steps
 from tallymark.operators.skew import lookup_join
 from tallymark.sources.scratch import snapshot
 
@@ -28,8 +27,7 @@ def hop_distances(graph: Graph, origin: int | None) -> DataFrame:
         is_final=hops.isNotNull(),
     )
     start = graph.users.select("user_id", F.when(F.col("user_id") == origin, 0).alias("hops"))
-    steps = plain_steps(start.sparkSession, graph.edge_count)
-    return propagate(start, graph.edges, to_followers, steps).users
+    return propagate(start, graph.edges, graph.edge_count, to_followers).users
 
 
 def approximate_reach(graph: Graph, steps: int = 3) -> DataFrame:

@@ -26,9 +26,24 @@ from tallymark.sources.scratch import Snapshot, snapshot
 Settle = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def plain_steps(spark: SparkSession, link_count: int) -> int:
-    """The number of plain steps to try first: about as many as it costs to set up regions."""
-    return 8 if link_count < REGION_LINKS.get(spark) else 24
+def fits_one_region(spark: SparkSession, link_count: int) -> bool:
+    """Whether so many links need no dividing, so that :func:`settle_rest` can take them."""
+    return link_count < REGION_LINKS.get(spark)
+
+
+def settle_rest(users: DataFrame, links: DataFrame, link_count: int, settle: Settle) -> DataFrame:
+    """Finish an iteration whose remaining ``links`` fit into one region, in a single job.
+
+    Users at the end of no link, of which there may be any number, stay out of that task.
+    """
+    if not fits_one_region(links.sparkSession, link_count):
+        raise ValueError(f"{link_count} links are too many for one region")
+    ends = both_ways(links).select(F.col("src").alias("user_id")).distinct()
+    linked, others = (
+        lookup_join(users, ends, "user_id", 2 * link_count, how) for how in ("semi", "anti")
+    )
+    sides = (side.withColumn("region", F.lit(0)) for side in (linked, links))
+    return stack(_in_tasks(*sides, settle), others)
 
 
 @dataclass(frozen=True)
@@ -63,19 +78,8 @@ class Regions:
         """Apply ``settle`` to the ``users`` of each region in which one of them ``is_active``."""
         placed = lookup_join(users, self.members.df, "user_id", self.members.count, "left")
         busy = placed.where(is_active).select("region").distinct()
-        columns = users.columns
-
-        def in_task(own: pa.Table, links: pa.Table) -> pa.Table:
-            row_of = pd.Index(own["user_id"].to_numpy()).get_indexer
-            src, dst = (row_of(links[end].to_numpy()) for end in ("src", "dst"))
-            local = links.drop_columns(["src", "dst"]).append_column("src", [src])
-            local = local.append_column("dst", [dst]).filter(np.minimum(src, dst) >= 0)
-            return settle(own.select(columns), local.sort_by("src"))
-
-        groups = placed.join(busy, "region", "semi").groupBy("region")
-        links = self.inner.join(busy, "region", "semi").groupBy("region")
-        settled = groups.cogroup(links).applyInArrow(in_task, users.schema)
-        return stack(settled, placed.join(busy, "region", "anti").select(*columns))
+        sides = (side.join(busy, "region", "semi") for side in (placed, self.inner))
+        return stack(_in_tasks(*sides, settle), placed.join(busy, "region", "anti").drop("region"))
 
 
 def link_offsets(links: pa.Table, user_count: int) -> list[int]:
@@ -83,6 +87,21 @@ def link_offsets(links: pa.Table, user_count: int) -> list[int]:
     return np.searchsorted(links["src"].to_numpy(), np.arange(user_count + 1)).tolist()
 
 
+def _in_tasks(users: DataFrame, links: DataFrame, settle: Settle) -> DataFrame:
+    """Apply ``settle`` to the users and links of each ``region``."""
+    schema = users.drop("region").schema
+    columns = schema.names
+
+    def in_task(own: pa.Table, links: pa.Table) -> pa.Table:
+        row_of = pd.Index(own["user_id"].to_numpy()).get_indexer
+        src, dst = (row_of(links[end].to_numpy()) for end in ("src", "dst"))
+        local = links.drop_columns(["src", "dst"]).append_column("src", [src])
+        local = local.append_column("dst", [dst]).filter(np.minimum(src, dst) >= 0)
+        return settle(own.select(columns), local.sort_by("src"))
+
+    return users.groupBy("region").cogroup(links.groupBy("region")).applyInArrow(in_task, schema)
+
+
 def _clusters(users: Snapshot, links: DataFrame, limit: int) -> DataFrame:
     """Each user's largest ``cluster`` whose members' ``weight`` is at most ``limit``, if any is."""
     pairs = snapshot(unordered(links))

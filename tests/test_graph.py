@@ -19,6 +19,7 @@ from tallymark.operators.graph import (
 )
 from tallymark.operators.graph.hubs import Hubs
 from tallymark.operators.graph.model import Graph, Neighbours
+from tallymark.operators.graph.regions import settle_rest
 from tallymark.plans import follows, follows_sql
 from tallymark.settings import HUB_PATHS, REGION_LINKS
 from tests import brute_force
@@ -132,6 +133,18 @@ def test_a_band_of_400_layers_is_peeled_quickly(spark, snapshot_sizes, region_li
     assert core.count() == 12 and len(snapshot_sizes) < most_steps
 
 
+@pytest.mark.parametrize(
+    ("links", "in_task"), [([(1, 2), (2, 99)], {1, 2}), ([(98, 99)], set()), ([], set())]
+)
+def test_only_linked_users_enter_the_last_region(spark, links, in_task):
+    users = spark.range(5).toDF("user_id")
+    edges = spark.createDataFrame(links, "src long, dst long")
+    left = settle_rest(users, edges, len(links), lambda own, _: own.slice(0, 0))
+    assert sorted(rows(left)) == [(user,) for user in range(5) if user not in in_task]
+    with pytest.raises(ValueError, match="too many"):
+        settle_rest(users, edges, REGION_LINKS.get(spark), lambda own, _: own)
+
+
 def test_hop_distances(graph, either_path):
     expected = brute_force.distances(brute_force.reverse(GRAPH), 102)
     assert dict(rows(reach.hop_distances(graph, 102))) == dict.fromkeys(GRAPH) | expected
