@@ -115,8 +115,14 @@ class Walker:
         return bool(re.search(self.wanted, path[len(self.root) :]))
 
 
+@dataclass(frozen=True)
 class MountedWalker(Walker):
-    """Asks the operating system, which tells links and when a folder's names last changed."""
+    """Asks the operating system, which tells links and when a folder's names last changed.
+
+    With ``names_only``, files get no size or time stamp, which saves one request for each.
+    """
+
+    names_only: bool = False
 
     def _visit(self, part: dict) -> Iterator[dict]:
         path = part["path"]
@@ -145,7 +151,9 @@ class MountedWalker(Walker):
                 elif self._is_wanted(entry.path):
                     # A link may get its target without any change to this folder.
                     is_settled &= entry.is_file()
-                    if entry.is_file():
+                    if entry.is_file() and self.names_only:
+                        yield {"kind": _FILE, "path": entry.path}
+                    elif entry.is_file():
                         part, files = {"kind": _TO_VISIT, "path": entry.path}, files + 1
                         yield from self._visit(part) if files <= _MEASURED_PER_FOLDER else [part]
         yield {"kind": _LISTED, "path": folder, "stamp": stamp if is_settled else None}
@@ -190,10 +198,12 @@ class KeyRangeWalker(Walker):
         return self.connect()
 
 
-def walker_for(file_system: fs.FileSystem, root: str, wanted: str = TEXT_FILES) -> Walker:
-    """The walker that suits the file system."""
+def walker_for(
+    file_system: fs.FileSystem, root: str, wanted: str = TEXT_FILES, names_only: bool = False
+) -> Walker:
+    """The walker that suits the file system; with ``names_only`` it need not measure files."""
     if isinstance(file_system, fs.LocalFileSystem):
-        return MountedWalker(file_system, root, wanted)
+        return MountedWalker(file_system, root, wanted, names_only)
     if boto3 and file_system.type_name == "s3":
         return KeyRangeWalker(file_system, root, wanted, partial(boto3.client, "s3"))
     return Walker(file_system, root, wanted)

@@ -79,7 +79,7 @@ class WatchedTree:
         reader = tree_reader(spark, folder, piece_bytes, strict)
         self.reader = replace(reader, cut_after=LINE_END) if of_lines else reader
         wanted = VISIBLE_FILES if of_lines else TEXT_FILES
-        self._walker = walker_for(reader.file_system, reader.root, wanted)
+        self._walker = walker_for(reader.file_system, reader.root, wanted, names_only=True)
         self._folders = StoredTable(spark, f"{arrivals}-folders", _FOLDER)
         make_folder(spark, arrivals)
 

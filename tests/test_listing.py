@@ -82,3 +82,16 @@ def test_only_the_folders_that_have_changed_are_listed_again(spark, tmp_path, mo
     second = list_files(spark, walker, first.folders)
     assert sorted(row.file_path for row in second.files.collect()) == ["a/b/2", "a/b/new/deep/6"]
     assert second.folders.count() == first.folders.count() + 2
+
+
+def test_names_alone_take_one_step_and_measure_nothing(
+    spark, tmp_path, monkeypatch, snapshot_sizes
+):
+    monkeypatch.setattr(listing, "_MEASURED_PER_FOLDER", 2)
+    monkeypatch.setattr(listing, "_VISITS_PER_TASK", 2)
+    names = [f"{number:02d}.txt" for number in range(30)]
+    root = write_files(tmp_path, dict.fromkeys([*names, "other.md"], "x"))
+    (tmp_path / "dangling.txt").symlink_to(tmp_path / "nowhere")
+    found = list_files(spark, walker_for(fs.LocalFileSystem(), f"{root}/", names_only=True))
+    assert sorted(rows(found.files)) == [(name, None, None) for name in names]
+    assert len(snapshot_sizes) == 1
