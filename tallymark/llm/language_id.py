@@ -170,7 +170,10 @@ class LanguageModel:
         return spark.createDataFrame(pa.table(columns))
 
     def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's likeliest language and its posterior probability."""
+        """Each text's likeliest language, and its probability given the mean evidence of a word.
+
+        Given all the evidence, that probability would be 1 for any long text, even a mixed one.
+        """
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words = _words_with_letters(texts)
@@ -181,8 +184,9 @@ class LanguageModel:
         evidence = np.column_stack(
             [np.bincount(words.row, values[words.word], len(texts)) for values in per_word]
         ) + np.log(self.priors)
-        scores = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letters = np.bincount(words.row, minlength=len(texts)) > 0
+        lengths = np.bincount(words.row, minlength=len(texts))
+        gaps = (evidence - evidence.max(axis=1, keepdims=True)) / np.maximum(lengths, 1)[:, None]
+        scores, has_letters = 1 / np.exp(gaps).sum(axis=1), lengths > 0
         best = pa.array(self.languages).take(evidence.argmax(axis=1))
         return pc.if_else(has_letters, best, UNDETERMINED), scores * has_letters
 

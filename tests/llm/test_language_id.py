@@ -107,6 +107,21 @@ def test_ties_go_to_the_first_language_and_large_ones_are_thinned(spark):
     assert rows(language_id.predict(documents(spark, [(1, "same")]), model)) == [(1, "a", 0.5)]
 
 
+def test_the_score_falls_with_mixing_and_does_not_rise_with_length():
+    pieces = Pieces.load(None)
+    chances = np.ones((2, len(pieces.spellings)))
+    for language, word in enumerate((b" the", b" und")):
+        chances[language, pieces.spellings.index(word)] = 100
+    chances /= chances.sum(axis=1, keepdims=True)
+    model = language_id.LanguageModel(["a", "b"], np.full(2, 0.5), chances, PieceTrie(pieces))
+
+    texts = ["the", "the " * 5000, "the the the und " * 500, "the und " * 500 + "the"]
+    found, scores = model.identify(pa.array(texts))
+    assert found.to_pylist() == ["a"] * 4
+    odds = 100 ** np.array([1, 1, 1 / 2, 1 / 1001])
+    assert scores == pytest.approx(odds / (odds + 1), 1e-3)
+
+
 def test_nothing_to_learn_from(spark):
     model = language_id.train(labelled(spark, []))
     assert rows(language_id.predict(documents(spark, [(1, "text")]), model)) == [(1, "und", 0)]
