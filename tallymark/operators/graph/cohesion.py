@@ -74,7 +74,8 @@ def dense_core(graph: Neighbours, k: int = 10) -> DataFrame:
         )
         return snapshot(staying.dropna(), replacing=members, weak=weak)
 
-    members, pace, spark = snapshot(graph.users, weak=weak), Pace(), graph.pairs.sparkSession
+    spark = graph.pairs.sparkSession
+    members, pace = snapshot(graph.users, weak=weak), Pace(graph.user_count)
     pace.record(members.metrics["weak"])
     is_small, peel = fits_one_region(spark, 2 * graph.pair_count), partial(_peel_region, k)
     with RepeatedJoin(both_ways(graph.pairs).drop("forward"), "src") as neighbours:

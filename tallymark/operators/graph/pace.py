@@ -4,20 +4,24 @@ from dataclasses import dataclass
 
 # The factor by which the frontier must have grown or shrunk for a step to count as headway.
 _HEADWAY = 1.5
+# A step that brings news to this share of the users pays for itself. A user gets news only a few
+# times, so there cannot be many such steps.
+_BUSY_SHARE = 0.25
 # What the alternative costs in plain steps: settling one region, or dividing a graph into many.
 _ONE_REGION_STEPS, _MANY_REGIONS_STEPS = 2, 24
 
 
 @dataclass
 class Pace:
-    """Watches the *frontier*: the number of users that have news to pass on.
+    """Watches the *frontier*: how many of the ``user_count`` users have news to pass on.
 
     In a shallow graph it grows and then dies out geometrically, so the end is a few steps away
-    however many have been taken. In a deep one it lingers. Only the steps that bring neither a
-    new peak nor a new low since that peak are wasted, and plain steps go on until those have cost
-    as much as regions would. A frontier that merely swings to and fro sets no new marks.
+    however many have been taken. In a deep one it lingers. A step is wasted if its frontier is
+    narrow and neither a new peak nor a new low since that peak, so merely swinging to and fro does
+    not count. Plain steps go on until the wasted ones have cost as much as regions would.
     """
 
+    user_count: int
     peak: int = 0
     low: int = 0
     wasted: int = 0
@@ -28,7 +32,7 @@ class Pace:
             self.peak = self.low = frontier
         elif _HEADWAY * frontier <= self.low:
             self.low = frontier
-        else:
+        elif frontier < _BUSY_SHARE * self.user_count:
             self.wasted += 1
 
     def has_stalled(self, fits_one_region: bool) -> bool:

@@ -54,7 +54,7 @@ def propagate(
     """
     holds_a_value = reduce(or_, map(F.isnotnull, rule.values))
     state = snapshot(users.withColumn("changed", holds_a_value), **_progress(rule))
-    finished, pace, link_count = [], Pace(), rule.links_per_edge * edge_count
+    finished, pace, link_count = [], Pace(state.count), rule.links_per_edge * edge_count
     pace.record(state.metrics["changed"])
 
     def is_small() -> bool:

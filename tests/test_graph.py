@@ -14,6 +14,7 @@ from tallymark.operators.graph import (
     followers,
     link_model,
     pagerank,
+    propagation,
     reach,
     suggestions,
 )
@@ -91,6 +92,13 @@ def test_strong_components(graph, either_path):
     assert_same_rows(rows(components.strongly_connected(graph)), expected)
 
 
+def test_a_shallow_giant_component_is_settled_by_plain_steps(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "settle_rest", lambda *_: pytest.fail("went to one task"))
+    lists = [(user, [(4 * user + step) % 256 for step in range(4)]) for user in range(256)]
+    found = components.strongly_connected(Graph.of_follows(records_of(spark, lists)))
+    assert_same_rows(rows(found), [(user, 0, 256) for user in range(256)])
+
+
 def long_and_thin():
     """A ring, a one-way chain that feeds it, and a chain of mutual follows that feeds that."""
     lists = [(step, [(step + 1) % 150]) for step in range(150)]

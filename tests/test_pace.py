@@ -5,8 +5,8 @@ import pytest
 from tallymark.operators.graph.pace import Pace
 
 
-def steps_before_stalling(frontiers, fits_one_region):
-    pace = Pace()
+def steps_before_stalling(frontiers, fits_one_region, user_count=2**50):
+    pace = Pace(user_count)
     for step, frontier in enumerate(frontiers):
         pace.record(frontier)
         if pace.has_stalled(fits_one_region):
@@ -25,6 +25,10 @@ def test_a_steady_frontier_stalls_after_what_regions_cost(fits_one_region, steps
     assert steps_before_stalling([3] * 1000, fits_one_region) == steps
 
 
+def test_steps_that_keep_many_users_busy_are_not_wasted():
+    assert steps_before_stalling([1000, 920, 940, 900, 700, 80, 5, 0], True, 1000) is None
+
+
 def test_a_swinging_frontier_stalls_too():
     assert steps_before_stalling(islice(cycle([1, 100]), 1000), False) == 26
 
