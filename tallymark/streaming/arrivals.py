@@ -10,23 +10,14 @@ from pyspark.sql.streaming import DataStreamReader
 from tallymark.functions.text import lines
 from tallymark.operators.layout import is_narrow
 from tallymark.operators.ranking import running_totals
-from tallymark.operators.skew import lookup_join
-from tallymark.operators.stats import stack
 from tallymark.settings import parallelism
 from tallymark.sources.folders import make_folder
-from tallymark.sources.listing import (
-    TEXT_FILES,
-    VISIBLE_FILES,
-    Listing,
-    folder_of,
-    list_files,
-    walker_for,
-)
+from tallymark.sources.listing import TEXT_FILES, VISIBLE_FILES, walker_for
 from tallymark.sources.pieces import LINE_END, PIECE_BYTES
 from tallymark.sources.scratch import Snapshot, scratch_scope, snapshot
-from tallymark.sources.stored_table import StoredTable
 from tallymark.sources.tables import VARIED_COLUMNS, read_table, table_path
 from tallymark.sources.text_tree import tree_reader
+from tallymark.streaming.lookout import Lookout
 
 FILES_PER_BATCH = 1000
 
@@ -34,7 +25,6 @@ FILES_PER_BATCH = 1000
 # Every file must count however late it comes, so the list of files seen is never pruned.
 _ANY_AGE = "1000000d"
 _ARRIVAL = "file_path string, folder string"
-_FOLDER = "folder string, stamp long, digest long"
 
 
 def table_stream(
@@ -79,30 +69,19 @@ class WatchedTree:
         reader = tree_reader(spark, folder, piece_bytes, strict)
         self.reader = replace(reader, cut_after=LINE_END) if of_lines else reader
         wanted = VISIBLE_FILES if of_lines else TEXT_FILES
-        self._walker = walker_for(reader.file_system, reader.root, wanted, names_only=True)
-        self._folders = StoredTable(spark, f"{arrivals}-folders", _FOLDER)
+        walker = walker_for(reader.file_system, reader.root, wanted, names_only=True)
+        self._lookout = Lookout(spark, walker, arrivals)
         make_folder(spark, arrivals)
 
     def discover(self, taken: DataFrame | None = None) -> None:
         """Queue the files that are not among the ``taken`` ones, by default those queued before.
 
-        This costs what has changed, and not the history. A folder in which a look finds nothing new
-        is noted with its stamp and a digest of its names. It is not listed again while the stamp
-        stays, and not compared with ``taken`` (``file_path`` and ``folder``) while the digest does.
+        ``taken`` has a ``file_path``, and may only grow from one call to the next. Names that
+        earlier looks found in it are not compared again; see :mod:`tallymark.streaming.lookout`.
         """
         with scratch_scope():
-            known = self._folders.read()
-            found = list_files(self._spark, self._walker, known if self._folders.folders else None)
-            looks = _looks(found, known)
-            if not looks.metrics["altered"]:
-                return
-            folders = looks.df.where("is_there").select("folder", "stamp", "digest")
-            if looks.metrics["differing"]:
-                new = _new_files(found, looks, self.queued() if taken is None else taken)
+            if new := self._lookout.new_files(self.queued() if taken is None else taken):
                 self._enqueue(new)
-                busy = new.df.select("folder").distinct()
-                folders = stack(folders.join(busy, "folder", "anti"), busy)
-            self._folders.replace(folders)
 
     def queued(self) -> DataFrame:
         """All files that have been queued."""
@@ -132,43 +111,7 @@ class WatchedTree:
             placed = running_totals(new.df, ["folder", "file_path"], place=F.lit(1))
             batch = F.floor((F.col("place") - 1) / self._files_per_batch).cast("int")
             batches = placed.repartitionById(math.ceil(new.count / self._files_per_batch), batch)
-            batches.drop("place").write.mode("append").parquet(self._arrivals)
-
-
-def _looks(found: Listing, known: DataFrame) -> Snapshot:
-    """Each ``folder`` with its ``stamp``, a ``digest`` of its names, and if that ``differs``."""
-    names = found.files.groupBy(folder_of()).agg(F.bit_xor(F.xxhash64("file_path")).alias("digest"))
-    facts = stack(found.folders, names, known.toDF("folder", "old_stamp", "old_digest"))
-    digest, differs = F.col("digest"), F.col("differs")
-    looks = (
-        facts.groupBy("folder")
-        .agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
-        .withColumn("is_there", F.isnotnull("was_skipped") | F.isnotnull(digest))
-        .withColumn("digest", F.when(F.col("was_skipped"), F.col("old_digest")).otherwise(digest))
-        .withColumn("differs", F.isnotnull(digest) & ~digest.eqNullSafe(F.col("old_digest")))
-    )
-    is_as_noted = F.col("is_there") & ~differs & F.col("stamp").eqNullSafe(F.col("old_stamp"))
-    suspect = F.when(differs, F.col("folder"))
-    return snapshot(
-        looks,
-        altered=F.count_if(~is_as_noted),
-        differing=F.count(suspect),
-        first=F.min(suspect),
-        last=F.max(suspect),
-        size=F.sum(F.octet_length(suspect)),
-    )
-
-
-def _new_files(found: Listing, looks: Snapshot, taken: DataFrame) -> Snapshot:
-    suspects, figures = looks.df.where("differs").select("folder"), looks.metrics
-
-    def in_suspects(files: DataFrame) -> DataFrame:
-        # The range lets Parquet skip the batches that came from other parts of the tree.
-        near = files.where(F.col("folder").between(figures["first"], figures["last"]))
-        return lookup_join(near, suspects, "folder", figures["differing"], "semi", figures["size"])
-
-    listed = in_suspects(found.files.select("file_path", folder_of()))
-    return snapshot(listed.join(in_suspects(taken), "file_path", "anti"))
+            batches.select("file_path", "folder").write.mode("append").parquet(self._arrivals)
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
