@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from tallymark.llm import gray_index
 from tallymark.llm.arrays import Batches, offsets_of, owners_of, ranges, raw_bytes, slices
 from tallymark.llm.clusters import with_smallest
 from tallymark.llm.documents import KEY_FIELD, by_key, row_key, whole_text
+from tallymark.llm.span_hashes import xxh64_spans
 from tallymark.sources.scratch import snapshot
 
 SHINGLE_WORDS = 3
@@ -20,7 +20,7 @@ _SEED = 42
 _SPACE = ord(" ")
 # Lower-cases A to Z and turns all ASCII white space into spaces.
 _FOLDED_BYTES = np.frombuffer(bytes.maketrans(b"\t\n\v\f\r", b"     ").lower(), np.uint8)
-_SHINGLES_AT_ONCE = 2**16
+_LOWEST_BITS, _RUN_HASHES = 0x0101010101010101, 255
 
 
 def near_duplicates(
@@ -85,24 +85,18 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.n
     counts = words - widths + 1
     firsts, rows = ranges(first_words[:-1], counts), owners_of(counts)
     starts, ends = word_starts[firsts], word_starts[firsts + widths[rows]] - 1
-    return _majority_bits(_hash_spans(spaced.tobytes(), starts, ends), counts)
-
-
-def _hash_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    hashes, xxh64 = np.empty(len(starts), np.uint64), xxhash.xxh64_intdigest
-    for first in range(0, len(starts), _SHINGLES_AT_ONCE):
-        part = slice(first, first + _SHINGLES_AT_ONCE)
-        spans = zip(starts[part].tolist(), ends[part].tolist())
-        hashes[part] = [xxh64(text[start:end], _SEED) for start, end in spans]
-    return hashes
+    return _majority_bits(xxh64_spans(spaced, starts, ends, _SEED), counts)
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Eight bits are counted in one addition, a byte for each, in runs too short to overflow."""
     result, voting = np.zeros(len(counts), np.uint64), np.flatnonzero(counts)
-    firsts = offsets_of(counts)[voting]
-    for bit in range(64):
-        votes = np.add.reduceat((hashes >> bit) & 1, firsts)
-        result[voting[2 * votes > counts[voting]]] |= 1 << bit
+    runs = (counts[voting] - 1) // _RUN_HASHES + 1
+    firsts = ranges(offsets_of(counts)[voting], runs, _RUN_HASHES)
+    sums = [np.add.reduceat(hashes >> bit & _LOWEST_BITS, firsts) for bit in range(8)]
+    tallies = np.column_stack([each.view(np.uint8) for each in sums]).reshape(-1, 64)
+    votes = np.add.reduceat(tallies, offsets_of(runs)[:-1], dtype=np.int64)
+    result[voting] = np.packbits(2 * votes > counts[voting, None], bitorder="little").view("<u8")
     return result
 
 

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallymark.llm import gray_index, jobs, simhash
+from tallymark.llm.span_hashes import xxh64_spans
 from tests.llm.support import AWKWARD, documents, prose, smallest_reachable, stored
 from tests.support import assert_same_rows, rows
 
@@ -45,6 +46,20 @@ def test_fingerprints(texts, width):
     assert found.tolist() == [fingerprint(text, width) for text in texts]
 
 
+@given(st.binary(max_size=80), st.integers(0, 2**64 - 1))
+def test_every_span_has_the_hash_that_the_library_gives(data, seed):
+    data *= 2
+    starts, ends = np.triu_indices(len(data) + 1)
+    found = xxh64_spans(np.frombuffer(data, np.uint8), starts, ends, seed)
+    assert found.tolist() == [xxhash.xxh64_intdigest(data[a:b], seed) for a, b in zip(starts, ends)]
+
+
+def test_votes_beyond_a_byte_are_counted():
+    texts = ["a " * n + "b " * m for n in (0, 254, 255, 256, 511) for m in (0, 255, 256, 510)]
+    found = simhash.fingerprints_of(pa.array(texts), 1)
+    assert found.tolist() == [fingerprint(text, 1) for text in texts]
+
+
 @pytest.mark.parametrize("limit", [0, 2, 5])
 def test_index_search_finds_exactly_the_near_codes(limit):
     codes = np.array(close_codes(700), np.uint64)
