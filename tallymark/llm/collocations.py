@@ -175,10 +175,8 @@ def _prefix_counts(texts: DataFrame, partition: Partition, length: int) -> DataF
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, "text", _SLICE_BYTES):
             for _, suffixes in _suffixes(batch, length):
-                places = np.flatnonzero(suffixes.length == length)
-                prefixes, _, above = shared.value.locate(suffixes, places)
-                found = pc.value_counts(prefixes[above == length - 1].view(np.int64))
-                yield pa.record_batch(found.flatten(), ["prefix", "count"])
+                prefixes, counts = shared.value.continuations(suffixes, length)
+                yield pa.record_batch({"prefix": prefixes.view(np.int64), "count": counts})
 
     counts = texts.mapInArrow(count, "prefix long, count long")
     return counts.groupBy("prefix").agg(F.sum("count").alias("count"))
@@ -193,8 +191,8 @@ def _suffixes(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[str, Suffixes
 def _leaves(language: str, suffixes: Suffixes, partition: Partition, task: int) -> pa.RecordBatch:
     places, counts = suffixes.leaves()
     _, groups, above = partition.locate(suffixes, places, task)
-    # Leaves that begin alike compress well side by side.
-    order = np.argsort(groups << 32 | suffixes.word[places])
+    # Leaves keep the order of the tree, since those that begin alike compress well side by side.
+    order = np.sort(groups << 32 | np.arange(len(places))) % 2**32
     places = places[order]
     parcels = pack(
         "group",

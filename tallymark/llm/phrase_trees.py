@@ -20,7 +20,7 @@ from tallymark.llm.parcels import bucket_of, run_offsets
 
 _SPACE, _BREAK = b" \n"
 # Lower-cases A to Z, and turns tabs into spaces and all that ends a piece into line feeds.
-_FOLDED = np.frombuffer(bytes.maketrans(b"\t.,;:!?\v\f\r", b" " + b"\n" * 9).lower(), np.uint8)
+_FOLDED = bytes.maketrans(b"\t.,;:!?\v\f\r", b" " + b"\n" * 9).lower()
 _PORTION_WORDS = 2**19
 _LENGTHENED, _UNLISTED = -1, -2
 
@@ -38,16 +38,18 @@ class Suffixes(NamedTuple):
     length: np.ndarray
 
     def leaves(self) -> tuple[np.ndarray, np.ndarray]:
-        """One place of each different suffix, and how often it occurs."""
-        places = np.arange(len(self.length))
+        """One place of each different suffix, in the order of the tree, and how often it occurs."""
+        places, base = np.arange(len(self.length)), len(self.vocabulary) + 1
         leaf = self.word[places].astype(np.int64)
         for step in range(1, self.length.max()):
+            # Words are the digits of one number, which gives way to its rank before it overflows.
+            if leaf.max() >= 2**63 // base:
+                leaf = np.unique(leaf, return_inverse=True)[1]
             word = np.where(step < self.length, self.word.take(places + step, mode="clip") + 1, 0)
-            leaf = pd.factorize(leaf << 32 | word)[0]
-        counts = np.bincount(leaf)
-        examples = np.zeros(len(counts), np.int64)
-        examples[leaf] = places
-        return examples, counts
+            leaf = leaf * base + word
+        order = np.argsort(leaf)
+        bounds = run_offsets(leaf[order])
+        return order[bounds[:-1]], np.diff(bounds)
 
     def spelled(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the suffixes at ``places``, end to end, and their offsets."""
@@ -58,22 +60,28 @@ class Suffixes(NamedTuple):
 
 def suffixes_of(texts: pa.Array, language: str, depth: int) -> Iterator[Suffixes]:
     """All suffixes of ``texts``, in portions of bounded size."""
-    data = _FOLDED[raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))[0]]
-    in_word = (data != _SPACE) & (data != _BREAK)
-    ends_word = ~in_word & np.roll(in_word, 1)
-    piece_ends = np.searchsorted(np.flatnonzero(ends_word), np.flatnonzero(data == _BREAK), "right")
-    data[ends_word] = _SPACE
-    words = _split(data[in_word | ends_word])
+    words, words_left = _words_of(texts)
     salt = np.uint64(xxhash.xxh64_intdigest(language.encode()))
     for first in range(0, len(words), _PORTION_WORDS):
-        places = np.arange(first, min(first + _PORTION_WORDS, len(words)))
-        lengths = (piece_ends[np.searchsorted(piece_ends, places, "right")] - places).clip(1, depth)
+        lengths = np.minimum(words_left[first : first + _PORTION_WORDS], depth)
         coded = words[first : first + _PORTION_WORDS + depth].dictionary_encode()
         spelling, offsets = raw_bytes(coded.dictionary)
         hashes = mix(RollingHash(spelling).of(offsets[:-1], offsets[1:]) ^ salt)
         yield Suffixes(coded.dictionary, hashes, coded.indices.to_numpy(), lengths)
 
 
+def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with a space after it, and how many words its piece has from there on."""
+    ended = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))[0]
+    data = np.frombuffer(bytearray(ended).translate(_FOLDED), np.uint8)
+    gaps = np.flatnonzero((data == _SPACE) | (data == _BREAK))
+    ends_word, ends_piece = np.diff(gaps, prepend=-1) > 1, np.flatnonzero(data[gaps] == _BREAK)
+    data[gaps[ends_piece]] = _SPACE
+    words = binary_array(data, np.append(0, gaps + 1)).filter(ends_word)
+    piece_ends = np.cumsum(ends_word)[ends_piece]
+    return words, np.repeat(piece_ends, np.diff(piece_ends, prepend=0)) - np.arange(len(words))
+
+
 @dataclass(frozen=True)
 class Partition:
     """The ``groups`` of the frequent ``prefixes``; all others go to ``hashed`` groups by a hash.
@@ -109,6 +117,16 @@ class Partition:
     def group_count(self) -> int:
         return max(self.hashed, int(self.groups.max(initial=0)) + 1)
 
+    def continuations(self, suffixes: Suffixes, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The prefixes of ``length`` words that continue a lengthened one, and their counts."""
+        first_words = suffixes.word[: len(suffixes.length)]
+        if length == 1:
+            return suffixes.hashes, np.bincount(first_words, minlength=len(suffixes.hashes))
+        is_listed = self.prefixes.get_indexer(suffixes.hashes) >= 0
+        places = np.flatnonzero(is_listed[first_words] & (suffixes.length >= length))
+        prefixes, _, above = self.locate(suffixes, places)
+        return np.unique(prefixes[above == length - 1], return_counts=True)
+
     def locate(
         self, suffixes: Suffixes, places: np.ndarray, salt: int = 0
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

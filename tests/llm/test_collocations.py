@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tallymark.llm import collocations, jobs, jobs_sql, phrase_trees
+from tallymark.llm.arrays import binary_array
 from tests.llm.support import AWKWARD, assert_matches_sql, with_clashes
 from tests.support import assert_same_rows, rows
 
@@ -73,6 +74,18 @@ def test_counts_are_exact_under_any_budget(spark, monkeypatch, budget):
     assert_same_rows(rows(found), expected)
 
 
+@pytest.mark.parametrize("depth", [1, 4, 30])
+def test_leaves_are_the_different_suffixes_however_deep_the_tree(depth):
+    chance = random.Random(depth)
+    pieces = [[str(chance.randrange(3000)) for _ in range(n)] for n in range(70)] * 2
+    pieces += [["0", *piece[1:]] for piece in pieces]
+    (suffixes,) = phrase_trees.suffixes_of(pa.array(map(" ".join, pieces)), "en", depth)
+    places, counts = suffixes.leaves()
+    spelled = binary_array(*suffixes.spelled(places)).cast(pa.string()).to_pylist()
+    every = (" ".join(piece[at : at + depth]) + " " for piece in pieces for at in range(len(piece)))
+    assert sorted(zip(spelled, counts)) == sorted(Counter(every).items())
+
+
 def test_groups_keep_to_their_budget_although_one_word_is_everywhere(spark):
     texts = [text for _, text in chatter(500)]
     table = spark.createDataFrame([("en", text) for text in texts], "lang string, text string")
