@@ -243,11 +243,25 @@ def test_job_hides_every_value_without_python_or_a_shuffle(spark, medium_dir):
         assert not any(value in new for value in values) and (new == text) == (not values)
 
 
+def cluster_session():
+    settings = {}
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    return SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf)
+
+
+def test_each_cluster_session_without_a_key_keeps_a_secret_one_of_its_own():
+    sessions = [cluster_session(), cluster_session()]
+    with pytest.warns(UserWarning, match="random key") as said:
+        keys = [inputs.pseudonym_key(session) for session in sessions]
+    assert len({*keys, inputs.TRIAL_KEY}) == 3
+    assert [inputs.pseudonym_key(session) for session in sessions] == keys
+    assert not any(key in str(warning.message) for key in keys for warning in said)
+
+
 def test_a_missing_key_is_warned_of_and_an_empty_one_refused(spark):
     with pytest.warns(UserWarning, match="anyone can reverse"):
         assert inputs.pseudonym_key(spark) == inputs.TRIAL_KEY
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
-    with pytest.raises(RuntimeError, match=inputs.PSEUDONYM_KEY_SETTING):
-        inputs.pseudonym_key(cluster)
+    with pytest.warns(UserWarning, match=f"{inputs.PSEUDONYM_KEY_SETTING}.*random key"):
+        assert re.fullmatch("[0-9a-f]{64}", inputs.pseudonym_key(cluster_session()))
     with pytest.raises(ValueError, match="key"):
         pseudonyms.pseudonymize(documents(spark, []), "")
