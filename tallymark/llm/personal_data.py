@@ -323,7 +323,8 @@ _DATE = "|".join(
 _UNSPACED = _ranges(_UNSPACED_ALPHABETS)
 _LETTERS = rf"A-Za-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _MAILBOX = rf"[{_LETTERS}0-9_.%+-]"
-_DOMAIN = rf"(?!\.)[{_UNSPACED}]*+(?:(?!\.\.)[{_LETTERS}0-9.-])*\.[{_LETTERS}]{{2,}}+"
+# It advances from one possible ending to the next: a greedy group could overflow the JVM's stack.
+_DOMAIN = rf"(?!\.)[{_UNSPACED}]*+(?:(?:(?!\.\.)[{_LETTERS}0-9.-])*?\.[{_LETTERS}]{{2,}}+)++"
 # A number must not be part of a longer word or number, though a time may follow a date.
 _NUMBER_END = r"(?:(?=T\d)|(?![0-9A-Za-z]|\.\d))"
 

@@ -265,3 +265,11 @@ def test_a_missing_key_is_warned_of_and_an_empty_one_refused(spark):
         assert re.fullmatch("[0-9a-f]{64}", inputs.pseudonym_key(cluster_session()))
     with pytest.raises(ValueError, match="key"):
         pseudonyms.pseudonymize(documents(spark, []), "")
+
+
+def test_a_long_domain_of_mixed_character_widths_does_not_overflow_the_stack(spark):
+    # An address made up for the test.
+    address = "a@" + "b\U0001d400" * 50_000 + ".example"
+    shape = next(each.shape for each in pseudonyms.FORMATS if each.name == "email")
+    docs = documents(spark, [(1, f"{address}..more")])
+    assert rows(docs.select(F.regexp_extract("text", f"^{shape}", 0))) == [(address,)]
