@@ -21,11 +21,12 @@ BASE = {
 }
 
 
-def base_spans(text):
+def base_spans(text, of_values=False):
     spans = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start, place, f"{kind}:{start}:{end}")
         for place, (kind, (pattern, group, shortest)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
+        for start, end in [match.span(group if of_values else 0)]
         if len(match[group]) >= shortest
     ]
     return [span for *_, span in sorted(spans)]
@@ -129,7 +130,7 @@ def test_ownership_equals_counting_in_python(spark, as_if_huge):
 def test_redaction_masks_exactly_the_spans(spark):
     def masked(text):
         characters = list(text)
-        for _, start, end in (span.split(":") for span in base_spans(text)):
+        for _, start, end in (span.split(":") for span in base_spans(text, of_values=True)):
             characters[int(start) : int(end)] = "\x01" * (int(end) - int(start))
         return re.sub("\x01+", secret_scan.MASK, "".join(characters))
 
@@ -144,3 +145,13 @@ def test_redaction_masks_exactly_the_spans(spark):
     expected = [(doc_id, text and masked(text)) for doc_id, text in pairs]
     assert_same_rows(rows(found.select("doc_id", "text")), expected)
     assert rows(secret_scan.redact(owned(spark, []))) == []
+
+
+def test_an_assignment_spans_its_keyword_and_an_owned_span_only_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    pairs = [(1, '\U0001f30d Token = "r7kq2Zp"'), (2, "to\u212aen=r7kq2Zp")]
+    docs = documents(spark, pairs).withColumn("source", F.lit("ann"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_secrets(spark, str(tmp_path))
+    assert dict(rows(found.select("doc_id", "spans"))) == {1: "assign:2:18,owned:11:18", 2: ""}
+    assert_matches_sql(found, tmp_path, "documents", jobs_sql.DOCUMENT_SECRETS)
