@@ -1,12 +1,18 @@
 """Communities by the Louvain method (Blondel et al., 2008), with all nodes moving at once."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.blocks import Blocks, Inbox, Parcel, figure
 from tallymark.operators.graph.groups import follow_labels, name_groups
-from tallymark.operators.graph.model import Neighbours, at_both_ends, both_ways
-from tallymark.operators.skew import RepeatedJoin, lookup_join
-from tallymark.operators.stats import stack
+from tallymark.operators.graph.model import Neighbours
+from tallymark.operators.graph.runs import hashed, starts_of, sums_by
 from tallymark.sources.scratch import Snapshot, snapshot
 
 _STALLS_ALLOWED = 2
@@ -19,43 +25,38 @@ def communities(graph: Neighbours, tolerance: float = 0.05) -> DataFrame:
     node of a smaller graph, and so on while modularity still grows by the share ``tolerance``.
     Moves only follow links, so no community spans two components. The result is repeatable.
     """
-    nodes = graph.users.where(F.col("degree") > 0).toDF("dst", "strength")
-    links = both_ways(graph.pairs).select("src", "dst", F.lit(1).alias("weight"))
-    node_count, levels, gained = graph.user_count, [], 0.0
+    nodes = graph.users.where(F.col("degree") > 0)
+    pairs = graph.pairs.select("src", "dst", F.lit(1).cast("long").alias("weight"))
+    size, levels, gained, between = graph.user_count + 2 * graph.pair_count, [], 0.0, None
     while graph.pair_count:
-        # A link to itself, without a weight, lets each node weigh staying where it is.
-        own_links = nodes.withColumn("src", F.col("dst"))
-        weighed = stack(lookup_join(links, nodes, "dst", node_count), own_links)
-        with RepeatedJoin(weighed, "src", grouped_by="dst") as neighbours:
-            level, gain = _move_nodes(nodes, neighbours, 2 * graph.pair_count, gained, tolerance)
-        levels.append(level)
-        gained += gain
-        if gain <= tolerance * gained:
-            break
-        merged = snapshot(level.df.groupBy("label").agg(F.sum("strength")).toDF("dst", "strength"))
-        nodes, node_count = merged.df, merged.count
-        links = snapshot(
-            at_both_ends(links, level.df.select("user_id", "label"), level.count)
-            .where(F.col("src_label") != F.col("dst_label"))
-            .groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
-        ).df
+        with Blocks(nodes, pairs.union(pairs.select("dst", "src", "weight")), size) as blocks:
+            labels, gain = _move_nodes(blocks, 2 * graph.pair_count, gained, tolerance)
+            members = blocks.step(labels.df, _members, "user_id long, strength long, label long")
+            levels.append(snapshot(members))
+            gained += gain
+            if gain <= tolerance * gained:
+                break
+            between = snapshot(_pairs_between(blocks, labels.df), replacing=between)
+            labels.release()
+        merged = snapshot(levels[-1].df.groupBy("label").agg(F.sum("strength").alias("strength")))
+        nodes, pairs = merged.df.toDF("user_id", "strength"), between.df
+        size = merged.count + 2 * between.count
     return name_groups(follow_labels(graph.users, levels), "community").drop("community_size")
 
 
 def _move_nodes(
-    nodes: DataFrame, neighbours: RepeatedJoin, total: int, gained: float, tolerance: float
+    blocks: Blocks, total: int, gained: float, tolerance: float
 ) -> tuple[Snapshot, float]:
-    """The best labelling of ``nodes`` found, and its gain in modularity over leaving all alone."""
-    alone = nodes.toDF("user_id", "strength").withColumn("label", F.col("user_id"))
+    """The best labelling of the nodes found, and its gain in modularity over leaving all alone."""
+    alone = blocks.start(lambda inbox: _labelled(inbox, inbox.get("users", 1)[0]))
     state = best = snapshot(alone)
     best_gain, stalls, sweeps = 0.0, 0, 0
     while stalls < _STALLS_ALLOWED:
         # A sweep also measures the labelling that it started from.
         successor = snapshot(
-            _sweep(state, neighbours, total, sweeps),
-            gain=F.sum("fit") / total,
-            within_reach=2 * F.sum(F.col("best_fit") - F.col("fit")) / total,
+            _sweep(state.df, blocks, total, sweeps),
+            gain=figure(0) / total,
+            within_reach=2 * figure(1) / total,
         )
         gain = successor.metrics["gain"]
         worthwhile = tolerance * (gained + max(gain, best_gain))
@@ -72,31 +73,94 @@ def _move_nodes(
     return best, best_gain
 
 
-def _sweep(state: Snapshot, neighbours: RepeatedJoin, total: int, number: int) -> DataFrame:
-    """Let every node weigh its own community against those of its neighbours, and perhaps move.
+def _sweep(state: DataFrame, blocks: Blocks, total: int, number: int) -> DataFrame:
+    """Let every node weigh its own community against those of its neighbours, and perhaps move."""
+    once = state.sparkSession.range(1, numPartitions=1)
+    seed = once.select(F.xxhash64(F.lit(str(number)))).first()[0]
+    offers = blocks.step(blocks.run(state, _sum_volumes), _offer)
+    return blocks.step(offers, partial(_choose, total, seed))
+
+
+def _labelled(inbox: Inbox, labels: np.ndarray, *figures: float) -> Iterator[Parcel]:
+    """Keep the nodes' ``labels``, and send each label's block the strength that it has here."""
+    yield Parcel(inbox.block, "labels", [labels], figures)
+    distinct, shares = sums_by(labels, inbox.get("users", 2)[1])
+    yield from inbox.scatter("shares", distinct, distinct, shares)
+
+
+def _sum_volumes(inbox: Inbox) -> Iterator[Parcel]:
+    """Answer every share of a community with its volume, the strength of all its members."""
+    yield Parcel(inbox.block, "labels", inbox.get("labels", 1))
+    labels, volumes = sums_by(*inbox.get("shares", 2))
+    for block, (asked, _) in inbox.parcels("shares"):
+        yield Parcel(block, "volumes", [volumes[np.searchsorted(labels, asked)]])
+
+
+def _offer(inbox: Inbox) -> Iterator[Parcel]:
+    """Tell each node's neighbours its community and the volume of that."""
+    (labels,), (answers,) = inbox.get("labels", 1), inbox.get("volumes", 1)
+    distinct, code = np.unique(labels, return_inverse=True)
+    volumes = np.empty_like(answers)
+    volumes[np.argsort(inbox.block_of(distinct), kind="stable")] = answers
+    yield Parcel(inbox.block, "labels", [labels, volumes[code]])
+    yield from inbox.tell(labels, volumes[code])
+
+
+def _choose(total: int, seed: int, inbox: Inbox) -> Iterator[Parcel]:
+    """A node's ``fit`` to a community is the weight of its links into it less that by chance."""
+    (ids, strength), (src, dst, weight) = inbox.get("users", 2), inbox.get("links", 3)
+    (label, volume), (told_labels, told_volumes) = inbox.get("labels", 2), inbox.get("told", 2)
+    codes, labels = pd.factorize(np.concatenate([told_labels, label]))
+    volumes = np.empty_like(labels)
+    volumes[codes] = np.concatenate([told_volumes, volume])
+
+    # A link to its own community, without a weight, lets each node weigh staying where it is.
+    own = codes[len(told_labels) :]
+    linked, staying = dst.astype(np.int64) << 32 | codes[src], np.arange(len(ids)) << 32 | own
+    options, inside = sums_by(np.append(linked, staying), np.append(weight, np.zeros_like(own)))
+    node, code = options >> 32, options & 0xFFFFFFFF
+    is_home = code == own[node]
+    fit = inside - strength[node] * ((volumes[code] - is_home * strength[node]) / total)
 
-    A node's ``fit`` to a community is the weight of its links into it less what chance would give.
-    """
-    volumes = state.df.groupBy("label").agg(F.sum("strength").alias("volume"))
-    members = state.df.select(F.col("user_id").alias("src"), "label")
-    offers = neighbours.join(lookup_join(members, volumes, "label", state.count), state.count)
-
-    strength, volume, home = F.max("strength"), F.max("volume"), F.bool_or(F.isnull("weight"))
-    others = volume - F.when(home, strength).otherwise(0)
-    fit = F.zeroifnull(F.sum("weight")) - strength * (others / total)
-    options = offers.groupBy("dst", "label").agg(
-        strength.alias("strength"), volume.alias("volume"), home.alias("home"), fit.alias("fit")
-    )
     # Equal fits are told apart by a tiny amount that is fixed per label, so reruns agree.
-    appeal = F.col("fit") + F.xxhash64("label") * 1e-27
-    choices = options.groupBy(F.col("dst").alias("user_id")).agg(
-        strength.alias("strength"),
-        *(F.max_by(name, "home").alias(name) for name in ("label", "volume", "fit")),
-        *(F.max_by(name, appeal).alias(f"best_{name}") for name in ("label", "volume", "fit")),
-    )
+    appeal = fit + (hashed(labels) * 1e-27)[code]
+    best = np.flatnonzero(appeal == np.maximum.reduceat(appeal, starts_of(node))[node])
+    best = best[starts_of(node[best])]
+    best_label, best_volume = labels[code[best]], volumes[code[best]]
+    lead = fit[best] - fit[is_home]
+
     # If every wish were granted at once, neighbours would keep swapping places.
-    to_larger = F.array("best_volume", "best_label") > F.array("volume", "label")
-    lucky = (F.col("volume") > F.col("strength")) & (F.xxhash64(F.lit(str(number)), "user_id") < 0)
-    moves = (F.col("best_fit") > F.col("fit")) & (to_larger | lucky)
-    label = F.when(moves, F.col("best_label")).otherwise(F.col("label"))
-    return choices.select("user_id", "strength", label.alias("label"), "fit", "best_fit")
+    to_larger = (best_volume > volume) | ((best_volume == volume) & (best_label > label))
+    lucky = (volume > strength) & (hashed(ids, seed) < 0)
+    moved = np.where((lead > 0) & (to_larger | lucky), best_label, label)
+    return _labelled(inbox, moved, fit[is_home].sum(), lead.sum())
+
+
+def _members(inbox: Inbox) -> pa.Table:
+    columns = [*inbox.get("users", 2), *inbox.get("labels", 1)]
+    return pa.table(columns, ["user_id", "strength", "label"])
+
+
+def _pairs_between(blocks: Blocks, labels: DataFrame) -> DataFrame:
+    """Each pair of linked communities once, with the ``weight`` of all links between them."""
+
+    def summed(src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+        codes, ids = pd.factorize(np.append(src, dst), sort=True)
+        pairs, weight = sums_by(codes[: len(src)] << 32 | codes[len(src) :], weight)
+        return [ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], weight]
+
+    def tell(inbox: Inbox) -> list[Parcel]:
+        own = inbox.get("labels", 1)
+        return [Parcel(inbox.block, "labels", own), *inbox.tell(*own)]
+
+    def relabel(inbox: Inbox) -> Iterator[Parcel]:
+        src, dst, weight = inbox.get("links", 3)
+        src, dst = inbox.get("told", 1)[0][src], inbox.get("labels", 1)[0][dst]
+        src, dst, weight = summed(*(column[src < dst] for column in (src, dst, weight)))
+        return inbox.scatter("pairs", src + dst, src, dst, weight)
+
+    def merge(inbox: Inbox) -> pa.Table:
+        return pa.table(summed(*inbox.get("pairs", 3)), ["src", "dst", "weight"])
+
+    told = blocks.step(labels, tell)
+    return blocks.run(blocks.step(told, relabel), merge, "src long, dst long, weight long")

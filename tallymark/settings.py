@@ -43,3 +43,6 @@ BUCKET_PATHS = Setting("spark.tallymark.bucketPaths", 250_000)
 
 # The number of links of a graph that one task follows on its own between two shuffles.
 REGION_LINKS = Setting("spark.tallymark.regionLinks", 2_000_000)
+
+# The number of links of a graph that one task holds as arrays while values are passed along them.
+BLOCK_LINKS = Setting("spark.tallymark.blockLinks", 4_000_000)

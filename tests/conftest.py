@@ -1,4 +1,5 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("local")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -78,3 +80,23 @@ def snapshot_sizes(monkeypatch):
 
     monkeypatch.setattr(scratch, "Snapshot", recording)
     return sizes
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Calls a function, and gives its result and the bytes of the shuffle files that it wrote."""
+    folders = os.environ.get("SPARK_LOCAL_DIRS", spark.conf.get("spark.local.dir")).split(",")
+
+    def sizes():
+        found = {}
+        for folder in folders:
+            for path in Path(folder).glob("blockmgr-*/*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    def measure(work):
+        earlier, result = sizes(), work()
+        return result, sum(size for path, size in sizes().items() if path not in earlier)
+
+    return measure
