@@ -1,35 +1,42 @@
 """Whom to follow: the users that are followed by the users one already follows.
 
-There are far more two-step paths than follows, so paths never become rows. Each user is sent the
-follow lists of those it follows as packed arrays, the users are dealt into buckets of bounded
-size, and a bucket's candidates are counted and cut to the top in one step. A user who alone would
-overfill a bucket is divided by candidate, and :mod:`~tallymark.operators.graph.hubs` stands in
-for the lists that are too costly to send. The result is exact.
+There are far more two-step paths than follows, so paths never become rows. The users are dealt
+into blocks, and a follow list is sent once to each block in which someone follows its owner. There
+the candidates are counted and cut to the top, a bucket of users at a time. A *heavy* user, who
+alone might overfill a bucket, is divided by candidate, and :mod:`~tallymark.operators.graph.hubs`
+stands in for the lists that are too costly to walk. The result is exact.
 """
 
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.blocks import Exchange, Inbox, Parcel
 from tallymark.operators.graph.hubs import Hubs, Merit
-from tallymark.operators.graph.model import Graph, at_both_ends
+from tallymark.operators.graph.model import Graph
+from tallymark.operators.graph.runs import members, portions, starts_of
 from tallymark.operators.ranking import top_k
 from tallymark.operators.skew import lookup_join
 from tallymark.operators.stats import stack
-from tallymark.settings import BUCKET_PATHS, parallelism
-from tallymark.sources.scratch import snapshot
+from tallymark.settings import BUCKET_PATHS
+from tallymark.sources.scratch import Snapshot, snapshot
 
 # The mark of a pair that must not be suggested, such as one that is followed already.
 EXCLUDED = 1 << 29
 
-_FOLLOWED = 1 << 30
-_LIST_LENGTH = 1000
-_CANDIDATE = "src long, dst long, via_count long, in_degree long, marks long, merit double"
+# A follow; one whose paths are still to be walked; one path; and a pair of a heavy user.
+_FOLLOWED, _WALKED, _PATH, _HEAVY = (1 << bit for bit in range(30, 34))
+# In judging who is heavy, all lists up to this length count as that long.
+_SHORT_LIST = 100
+# Paths are walked a bucket at a time, so this many weigh on a block like one pair.
+_PATHS_PER_PAIR = 12
+_COUNTS = ("ranking", "user_id", "place", "suggested_id", "via_count", "in_degree", "marks")
+_CANDIDATE = ", ".join([*(f"{name} long" for name in _COUNTS), "merit double"])
 
 
 def by_go_betweens(candidates: pd.DataFrame) -> pd.Series:
@@ -51,114 +58,221 @@ def best_candidates(
     The pairs in ``marked`` (``src``, ``dst`` and low bits in ``marks``) are candidates too, unless
     their mark is ``EXCLUDED``.
     """
-    hubs = Hubs.of(graph)
-    # What travels with every id in a list, as parallel arrays.
-    traits = ["dst", "in_degree", *hubs.following]
-    follows = graph.edges.withColumn("marks", F.lit(_FOLLOWED))
-    pairs = follows if marked is None else stack(follows, marked)
-    packed = snapshot(_packed(at_both_ends(pairs, hubs.users, graph.user_count), hubs, traits))
-    follow_lists = packed.df.where(F.col("marks") == _FOLLOWED)
-
-    is_walked = ~F.col("via").isin(hubs.ids)
-    first_steps = follow_lists.select("src", *hubs.followed, F.explode("dst").alias("via"))
-    passed_on = lookup_join(
-        first_steps.where(is_walked),
-        follow_lists.select(F.col("src").alias("via"), *traits).where(is_walked),
-        "via",
-        packed.count,
-        payload_bytes=8 * len(traits) * graph.edge_count,
-    )
+    return rankings(graph, k, [merit], marked).drop("ranking")
 
-    direct = packed.df
-    if hubs.ids:
-        barred = packed.df.where(F.col("marks") >= EXCLUDED).groupBy("src")
-        excluded = barred.agg(F.sum(F.size("dst"))).toDF("user_id", "count")
-        shortlisted = snapshot(hubs.shortlists(excluded, k, merit)).df
-        as_lists = {name: F.array(name) for name in traits} | {"load": F.lit(1)}
-        direct = stack(direct, shortlisted.withColumns(as_lists))
-
-    lists = stack(direct, passed_on).select(
-        "src",
-        *hubs.followed,
-        F.isnotnull("via").cast("long").alias("via_count"),
-        F.zeroifnull("marks").cast("long").alias("marks"),
-        *traits,
+
+def rankings(
+    graph: Graph, k: int, merits: Sequence[Merit], marked: DataFrame | None = None
+) -> DataFrame:
+    """:func:`best_candidates` under each of ``merits``, numbered as ``ranking``, from one count."""
+    if k < 0:
+        raise ValueError(f"k must not be negative, not {k}")
+    spark, hubs = graph.edges.sparkSession, Hubs.of(graph)
+    is_hub = F.col("user_id").isin(hubs.ids)
+    walk = _Walk(len(hubs.followed), BUCKET_PATHS.get(spark), k, merits)
+    heavy = _heavy_users(graph, hubs, walk.limit)
+    pairs = _pairs(graph, hubs, heavy, walk, marked)
+
+    paths = F.zeroifnull(F.sum(F.col("in_degree") * F.col("out_degree")))
+    size = graph.users.where(~is_hub).agg(paths).first()[0] // _PATHS_PER_PAIR
+    size += graph.user_count + graph.edge_count + heavy.metrics["load"]
+    blocks = Exchange(spark, size + (0 if marked is None else marked.count()))
+    users = hubs.users.select("user_id", "in_degree", *hubs.following)
+    dealt = blocks.deal(users, "user_id", "users").union(blocks.deal(pairs, "dst", "pairs"))
+    described = blocks.run(dealt, walk.describe)
+
+    top = blocks.stream(blocks.run(described, walk.send_lists), walk.count, _CANDIDATE)
+    if heavy.count:
+        shares = blocks.stream(blocks.run(described, walk.divide_heavy), walk.count, _CANDIDATE)
+        order = [F.desc("merit"), "suggested_id"]
+        top = stack(top, top_k(shares.drop("place"), k, order, ["ranking", "user_id"]))
+    return top.withColumn("place", F.col("place").cast("int"))
+
+
+def _heavy_users(graph: Graph, hubs: Hubs, limit: int) -> Snapshot:
+    """Each ``src`` whose ``load``, a bound on its paths and neighbours, exceeds ``limit``."""
+    user, out_degree = F.col("user_id"), F.col("out_degree")
+    long_lists = snapshot(
+        graph.users.where((out_degree > _SHORT_LIST) & ~user.isin(hubs.ids)).select(
+            user.alias("dst"), (out_degree - _SHORT_LIST).alias("load")
+        ),
+        load=F.zeroifnull(F.sum("load")),
     )
-    loads = direct.groupBy("src").agg(F.sum("load").alias("load"))
-    count = partial(_count_bucket, dict(zip(hubs.followed, hubs.following)), merit, k)
-    buckets = _dealt(lists, loads, traits).groupBy("bucket")
-    counted = buckets.applyInArrow(lambda bucket: count(bucket), _CANDIDATE)
-    named = counted.withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})
-    return top_k(named, k, [F.desc("merit"), "suggested_id"], ["user_id"])
-
-
-def _packed(pairs: DataFrame, hubs: Hubs, traits: list[str]) -> DataFrame:
-    """Each user's pairs in lists of moderate length, with the ``load`` of ids that they bring."""
-    pieces = F.floor((F.col("src_out_degree") + F.col("src_in_degree")) / _LIST_LENGTH) + 1
-    piece = F.pmod(F.xxhash64("dst"), pieces).alias("piece")
-    is_walked = (F.col("marks") == _FOLLOWED) & ~F.col("dst").isin(hubs.ids)
-    load = F.sum(F.when(is_walked, F.col("dst_out_degree")).otherwise(0) + 1)
-    members = F.collect_list(F.struct(*traits))
-    return (
-        pairs.withColumnsRenamed({f"dst_{name}": name for name in traits})
-        .withColumnsRenamed({f"src_{name}": name for name in hubs.followed})
-        .groupBy("src", *hubs.followed, "marks", piece)
-        .agg(*(members[name].alias(name) for name in traits), load.alias("load"))
-        .drop("piece")
+    own = hubs.users.withColumn("load", (_SHORT_LIST + 1) * out_degree + F.col("in_degree"))
+    own = own.where(F.col("load") + long_lists.metrics["load"] > limit)
+    excess = lookup_join(graph.edges, long_lists.df, "dst", long_lists.count)
+    loads = (
+        stack(own.select(user.alias("src"), "load", *hubs.followed), excess)
+        .groupBy("src")
+        .agg(F.sum("load").alias("load"), *(F.max(name).alias(name) for name in hubs.followed))
     )
+    total = F.zeroifnull(F.sum("load"))
+    return snapshot(loads.where(F.col("load") > limit), replacing=long_lists, load=total)
 
 
-def _dealt(lists: DataFrame, loads: DataFrame, traits: list[str]) -> DataFrame:
-    """Add the ``bucket``: by user, or by candidate for a user whose load exceeds a bucket's."""
-    limit = BUCKET_PATHS.get(lists.sparkSession)
-    is_heavy = F.col("load") > limit
-    stored = snapshot(loads, total=F.zeroifnull(F.sum("load")), heavy=F.count_if(is_heavy))
-    buckets = F.lit(stored.metrics["total"] // limit + 4 * parallelism(lists.sparkSession))
-    by_user = F.pmod(F.xxhash64("src"), buckets)
-    if not stored.metrics["heavy"]:
-        return lists.withColumn("bucket", by_user)
-
-    heavy = stored.df.where(is_heavy)
-    flagged = lookup_join(lists, heavy, "src", stored.metrics["heavy"], "left")
-    positions = F.when(is_heavy, F.sequence(F.lit(1), F.size("dst")))
-    cut = {
-        name: F.when(is_heavy, F.slice(name, "position", 1)).otherwise(F.col(name))
-        for name in traits
-    }
-    by_candidate = F.pmod(F.xxhash64("dst"), buckets)
-    return (
-        flagged.withColumn("position", F.explode_outer(positions))
-        .withColumns(cut)
-        .select(*lists.columns, F.when(is_heavy, by_candidate).otherwise(by_user).alias("bucket"))
-    )
+def _pairs(
+    graph: Graph, hubs: Hubs, heavy: Snapshot, walk: "_Walk", marked: DataFrame | None
+) -> DataFrame:
+    """The follows, the ``marked`` pairs and the hubs' shortlists.
+
+    The hubs that a user follows stand with its shortlist, and with every pair of a heavy user.
+    """
+    follow = F.when(F.col("dst").isin(hubs.ids), _FOLLOWED).otherwise(_FOLLOWED | _WALKED)
+    parts = [graph.edges.withColumn("marks", follow), *([] if marked is None else [marked])]
+    if hubs.ids:
+        barred = graph.users.select("user_id", "out_degree")
+        if marked is not None:
+            barred = barred.union(marked.where(F.col("marks") >= EXCLUDED).select("src", F.lit(1)))
+        excluded = barred.groupBy("user_id").agg(F.sum("out_degree").alias("count"))
+        parts += [snapshot(hubs.shortlists(excluded, walk.k, merit)).df for merit in walk.merits]
 
+    flags = heavy.df.select("src", F.struct("load", *hubs.followed).alias("heavy"))
+    flagged = lookup_join(stack(*parts), flags, "src", heavy.count, "left")
+    marks = F.zeroifnull("marks") + F.when(F.isnull("heavy"), 0).otherwise(_HEAVY)
+    masks = (F.coalesce(name, f"heavy.{name}", F.lit(0)).alias(name) for name in hubs.followed)
+    return flagged.select("src", marks.alias("marks"), *masks, "dst")
 
-def _count_bucket(masks: dict[str, str], merit: Merit, k: int, lists: pa.Table) -> pa.Table:
-    """Count one bucket's candidates and keep each user's best ``k``.
 
-    ``masks`` pairs each word of the hubs that a user follows with that of the hubs following.
+@dataclass(frozen=True)
+class _Walk:
+    """What the blocks do, one method for each shuffle.
+
+    Pairs travel as parallel arrays: ``src``, ``marks`` and the ``words`` of the hubs that it
+    follows, and then the *traits*: ``dst``, its in-degree and the words of the hubs following it.
     """
-    row = pc.list_parent_indices(lists["dst"]).to_numpy()
-    names = ("dst", "in_degree", *masks.values())
-    traits = {name: pc.list_flatten(lists[name]).to_numpy() for name in names}
-    user_code, _ = pd.factorize(lists["src"].to_numpy())
-    candidate_code, ids = pd.factorize(traits["dst"], sort=True)
-    pair_code = user_code[row] * len(ids) + candidate_code
-    order = np.argsort(pair_code)
-    starts = np.flatnonzero(np.diff(pair_code[order], prepend=-1))
-    row = row[order]
-
-    pairs = pd.DataFrame({name: values[order[starts]] for name, values in traits.items()})
-    pairs["src"] = lists["src"].to_numpy()[row[starts]]
-    pairs["marks"] = np.bitwise_or.reduceat(lists["marks"].to_numpy()[row], starts)
-    pairs["via_count"] = np.add.reduceat(lists["via_count"].to_numpy()[row], starts)
-    for followed, following in masks.items():
-        shared_hubs = lists[followed].to_numpy()[row[starts]] & pairs.pop(following)
-        pairs["via_count"] += np.bitwise_count(shared_hubs)
-    pairs["merit"] = merit(pairs).astype(float)
-
-    is_new = (pairs["marks"] < EXCLUDED) & (pairs["src"] != pairs["dst"])
-    kept = pairs.loc[is_new & pairs["merit"].notna(), ["src", "merit"]]
-    # Each user's candidates are in order of id, which a stable sort keeps among equals.
-    kept = kept.sort_values("merit", ascending=False, kind="stable").groupby("src").head(k)
-    return pa.Table.from_pandas(pairs.take(kept.index), preserve_index=False, nthreads=1)
+
+    words: int
+    limit: int
+    k: int
+    merits: Sequence[Merit]
+
+    @property
+    def width(self) -> int:
+        """The number of arrays for either end of a pair."""
+        return 2 + self.words
+
+    def describe(self, inbox: Inbox) -> Iterator[Parcel]:
+        """In the block of ``dst``: add its traits, and note which blocks want its list."""
+        users, (*own, dst) = inbox.get("users", self.width), inbox.get("pairs", self.width + 1)
+        at = pd.Index(users[0]).get_indexer(dst)
+        known = np.flatnonzero(at >= 0)
+        known = known[np.argsort(own[0][known])]
+        pairs = _taken(own, known) + _taken(users, at[known])
+        yield Parcel(inbox.block, "heavy", _taken(pairs, pairs[1] & _HEAVY != 0))
+
+        # Of a heavy user, its own block needs only the follow list.
+        pairs = _taken(pairs, pairs[1] & (_HEAVY | _FOLLOWED) != _HEAVY)
+        yield from inbox.scatter("pairs", pairs[0], *pairs)
+        src, via = _taken([pairs[0], pairs[self.width]], pairs[1] & (_HEAVY | _WALKED) == _WALKED)
+        code, ids = pd.factorize(via, sort=True)
+        wishes = np.sort(inbox.block_of(src).astype(np.int64) << 32 | code)
+        wishes = wishes[starts_of(wishes)]
+        yield Parcel(inbox.block, "wishes", [wishes, ids])
+
+    def send_lists(self, inbox: Inbox) -> Iterator[Parcel]:
+        """In the block of ``src``: keep its pairs, and send its list to the blocks that want it."""
+        pairs = self._by_user(inbox)
+        yield Parcel(inbox.block, "pairs", _taken(pairs, pairs[1] & _HEAVY == 0))
+        lists, (wishes, ids) = self._own_lists(pairs), inbox.get("wishes", 2)
+        for wished in np.split(wishes, starts_of(wishes >> 32))[1:]:
+            via = ids[wished & 0xFFFFFFFF]
+            firsts, sizes = lists.locate(via)
+            listed = _taken(lists.traits, members(firsts, sizes))
+            yield Parcel(wished[0] >> 32, "lists", [via, sizes, *listed])
+
+    def divide_heavy(self, inbox: Inbox) -> Iterator[Parcel]:
+        """Walk the paths of heavy users where the lists are, and deal them out by candidate."""
+        lists, pairs = self._own_lists(self._by_user(inbox)), inbox.get("heavy", 2 * self.width)
+        steps = _taken(pairs, pairs[1] & _WALKED != 0)
+        pairs[1] &= ~_WALKED
+        yield from inbox.scatter("pairs", pairs[0] + pairs[self.width], *pairs)
+        steps[1][:] = _PATH
+        firsts, sizes = lists.locate(steps[self.width])
+        for part in portions(sizes, self.limit):
+            paths = [np.repeat(column[part], sizes[part]) for column in steps[: self.width]]
+            paths += _taken(lists.traits, members(firsts[part], sizes[part]))
+            yield from inbox.scatter("pairs", paths[0] + paths[self.width], *paths)
+
+    def count(self, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        """Count a block's candidates, bucket by bucket, and keep each user's best ``k``."""
+        pairs, (owners, sizes, *listed) = self._by_user(inbox), inbox.get("lists", 2 + self.width)
+        (src, marks, *masks), direct = pairs[: self.width], pairs[self.width :]
+        codes, ids = pd.factorize(np.append(listed[0], direct[0]), sort=True)
+        listed_codes, direct_codes = np.split(codes, [len(listed[0])])
+        traits = [np.empty_like(ids) for _ in direct[1:]]
+        for trait, of_listed, of_direct in zip(traits, listed[1:], direct[1:]):
+            trait[listed_codes], trait[direct_codes] = of_listed, of_direct
+        in_degree, *following = traits
+
+        firsts, sizes = _Lists(owners, sizes, listed).locate(direct[0])
+        sizes *= marks & _WALKED != 0
+        starts = starts_of(src)
+        bounds = np.append(starts, len(src))
+        user_keys = np.repeat(np.arange(len(starts)) << 32, np.diff(bounds))
+        followed = [np.bitwise_or.reduceat(mask, starts) for mask in masks]
+        for bucket in portions(np.add.reduceat(sizes + 1, starts), self.limit):
+            own = slice(bounds[bucket.start], bounds[bucket.stop])
+            ends = listed_codes[members(firsts[own], sizes[own])]
+            paths = np.repeat(user_keys[own], sizes[own]) | ends
+            keys, via_count, held = _tally(paths, user_keys[own] | direct_codes[own], marks[own])
+            user, code = keys >> 32, keys & 0xFFFFFFFF
+            for of_user, of_candidate in zip(followed, following):
+                via_count += np.bitwise_count(of_user[user] & of_candidate[code])
+            ends = {"src": src[starts[user]], "dst": ids[code]}
+            figures = {"via_count": via_count, "in_degree": in_degree[code], "marks": held}
+            yield from self._best(user, pd.DataFrame(ends | figures, copy=False))
+
+    def _best(self, user: np.ndarray, candidates: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+        """Cut candidates, in order of ``user`` and id, to the first ``k`` under each merit."""
+        columns = [candidates[name].to_numpy() for name in candidates]
+        is_new = (columns[0] != columns[1]) & (candidates["marks"].to_numpy() < EXCLUDED)
+        for number, merit_of in enumerate(self.merits):
+            merit = merit_of(candidates).to_numpy(float)
+            kept = np.flatnonzero(is_new & ~np.isnan(merit))
+            rank, _ = pd.factorize(-merit[kept], sort=True)
+            kept = kept[np.argsort(user[kept] << 32 | rank, kind="stable")]
+            starts = starts_of(user[kept])
+            sizes = np.minimum(np.diff(starts, append=len(kept)), self.k)
+            src, *others = _taken([*columns, merit], kept[members(starts, sizes)])
+            place = members(np.ones_like(sizes), sizes)
+            if len(src):
+                ranking = np.full(len(src), number)
+                yield pa.record_batch([ranking, src, place, *others], [*_COUNTS, "merit"])
+
+    def _by_user(self, inbox: Inbox) -> list[np.ndarray]:
+        pairs = inbox.get("pairs", 2 * self.width)
+        return _taken(pairs, np.argsort(pairs[0]))
+
+    def _own_lists(self, pairs: list[np.ndarray]) -> "_Lists":
+        src, *traits = _taken([pairs[0], *pairs[self.width :]], pairs[1] & _FOLLOWED != 0)
+        starts = starts_of(src)
+        return _Lists(src[starts], np.diff(starts, append=len(src)), traits)
+
+
+class _Lists:
+    """The follow lists of distinct ``owners``, end to end in the parallel arrays ``traits``."""
+
+    def __init__(self, owners: np.ndarray, sizes: np.ndarray, traits: list[np.ndarray]) -> None:
+        self._owners, self.traits = pd.Index(owners), traits
+        self._firsts, self._sizes = np.append(0, np.cumsum(sizes)), np.append(sizes, 0)
+
+    def locate(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the list of each of ``users`` begins, and its size, which is 0 if it has none."""
+        at = self._owners.get_indexer(users)
+        return self._firsts[at], self._sizes[at]
+
+
+def _tally(
+    paths: np.ndarray, direct: np.ndarray, marks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of ``paths`` and ``direct`` pairs, with the paths and marks of each."""
+    tagged = np.sort(np.append(2 * paths + 1, 2 * direct + (marks == _PATH)))
+    starts = starts_of(tagged >> 1)
+    keys = tagged[starts] >> 1
+    held = np.zeros_like(keys)
+    np.bitwise_or.at(held, np.searchsorted(keys, direct), marks & (_WALKED - 1))
+    return keys, np.add.reduceat(tagged & 1, starts), held
+
+
+def _taken(columns: list[np.ndarray], chosen: np.ndarray) -> list[np.ndarray]:
+    return [column[chosen] for column in columns]

@@ -63,3 +63,9 @@ def test_communities_shuffle_no_row_per_link(neighbours, shuffled):
     found, size = shuffled(lambda: dict(rows(communities.communities(neighbours))))
     assert found.keys() == GRAPH.keys() and brute_force.modularity(GRAPH, found) > 0.7
     assert 0 < size < 40 * neighbours.pair_count
+
+
+def test_long_rankings_are_not_shuffled(graph, shuffled):
+    found, size = shuffled(lambda: rows(suggestions.suggest(graph, 100)))
+    assert sorted(found) == sorted(brute_force.suggestions(GRAPH, 100))
+    assert 0 < size < 40 * graph.edge_count
