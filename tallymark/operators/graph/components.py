@@ -31,7 +31,7 @@ def strongly_connected(graph: Graph) -> DataFrame:
     both_directions = Rule(
         values=("ancestor", "descendant"),
         links=lambda edges: both_ways(edges).withColumns(costs).drop("forward"),
-        is_final=(ancestor == _LOWEST_LONG) & (descendant == _LOWEST_LONG),
+        final_up_to=_LOWEST_LONG,
         links_per_edge=2,
     )
     alike = F.array("src_ancestor", "src_descendant") == F.array("dst_ancestor", "dst_descendant")
@@ -41,33 +41,38 @@ def strongly_connected(graph: Graph) -> DataFrame:
     # A label is a pass and a number drawn in it; a user that no pass labels stands alone.
     labels = [graph.users.select("user_id", F.array(F.lit(0), "user_id").alias("label"))]
     edges, edge_count, is_deep = graph.edges, graph.edge_count, False
+    inner = graph.users.where(F.least("in_degree", "out_degree") > 0)
     while edge_count:
         number = len(labels)
-        drawn = _draw_numbers(edges, number, pivot)
+        drawn = _draw_numbers(inner, number, pivot)
         lowest, edges, is_deep = propagate(drawn, edges, edge_count, both_directions, is_deep)
         complete = lowest.where(ancestor == descendant)
         labels.append(complete.select("user_id", F.array(F.lit(number), ancestor).alias("label")))
 
         undecided = lowest.where(ancestor != descendant)
-        ends = at_both_ends(edges, undecided, min(edge_count, graph.user_count))
+        ends = at_both_ends(edges, undecided, undecided.count())
         left = snapshot(ends.where(alike).select(*edges.columns))
-        edges, edge_count = left.df, left.count
+        edges, edge_count, inner = left.df, left.count, _inner_users(left.df)
     latest = stack(*labels).groupBy("user_id").agg(F.max("label").alias("label"))
     return name_groups(latest, "component")
 
 
-def _draw_numbers(edges: DataFrame, salt: int, pivot: int) -> DataFrame:
-    """The users with edges both in and out, each its own lowest ``ancestor`` and ``descendant``.
-
-    Hashing a single long is one-to-one, so no two draw alike. The ``pivot``, the likeliest member
-    of a giant component, draws the lowest number of all, so that one pass removes the giant.
-    """
-    offset = F.xxhash64(F.lit(salt), F.lit(pivot).cast("long")).bitwiseXOR(_LOWEST_LONG)
-    draw = F.xxhash64(F.lit(salt), "src").bitwiseXOR(offset)
+def _inner_users(edges: DataFrame) -> DataFrame:
+    """The users with edges both in and out."""
     return (
         both_ways(edges)
-        .groupBy("src")
+        .groupBy(F.col("src").alias("user_id"))
         .agg((F.min("forward") != F.max("forward")).alias("has_both"))
         .where("has_both")
-        .select(F.col("src").alias("user_id"), draw.alias("ancestor"), draw.alias("descendant"))
     )
+
+
+def _draw_numbers(users: DataFrame, salt: int, pivot: int) -> DataFrame:
+    """The ``users``, each its own lowest ``ancestor`` and ``descendant``.
+
+    Hashing a single long is one-to-one, so no two draw alike. The ``pivot``, the likeliest member
+    of a giant component, draws the lowest number of all, so that one pass removes the giant.
+    """
+    offset = F.xxhash64(F.lit(salt), F.lit(pivot).cast("long")).bitwiseXOR(_LOWEST_LONG)
+    draw = F.xxhash64(F.lit(salt), "user_id").bitwiseXOR(offset)
+    return users.select("user_id", draw.alias("ancestor"), draw.alias("descendant"))

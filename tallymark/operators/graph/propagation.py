@@ -2,16 +2,18 @@
 
 import heapq
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import or_
+from operator import and_, or_
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.blocks import Blocks, Inbox, Parcel, figure
 from tallymark.operators.graph.model import at_both_ends
 from tallymark.operators.graph.pace import Pace
 from tallymark.operators.graph.regions import Regions, fits_one_region, link_offsets, settle_rest
@@ -19,6 +21,9 @@ from tallymark.operators.skew import RepeatedJoin
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import Snapshot, snapshot
 
+# What stands for a null value in an array: the one that can lower no other.
+_NO_VALUE = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -26,12 +31,12 @@ class Rule:
 
     ``links`` turns each edge into ``links_per_edge`` links from sender ``src`` to receiver ``dst``.
     For each value, a link's column ``<value>_cost`` is what it adds, or null if it does not carry
-    that value. ``is_final`` marks users whose values cannot be lowered by a path of more edges.
+    that value. A value of at most ``final_up_to`` cannot be lowered by a path of more edges.
     """
 
     values: Sequence[str]
     links: Callable[[DataFrame], DataFrame]
-    is_final: Column
+    final_up_to: int
     links_per_edge: int = 1
 
 
@@ -60,14 +65,15 @@ def propagate(
     def is_small() -> bool:
         return fits_one_region(users.sparkSession, link_count)
 
-    def steps_pay() -> bool:
-        return bool(state.metrics["changed"]) and not (is_deep or pace.has_stalled(is_small()))
+    def steps_pay(progress: Snapshot) -> bool:
+        return bool(progress.metrics["changed"]) and not (is_deep or pace.has_stalled(is_small()))
+
+    def goes_on(progress: Snapshot) -> bool:
+        return steps_pay(progress) and 4 * progress.metrics["done"] <= 3 * state.count
 
-    while steps_pay():
-        with RepeatedJoin(rule.links(edges), "src") as links:
-            while steps_pay() and not _is_mostly_done(state):
-                state = snapshot(_step(state, links, rule), replacing=state, **_progress(rule))
-                pace.record(state.metrics["changed"])
+    while steps_pay(state):
+        if goes_on(state):
+            state = _plain_steps(state, rule.links(edges), link_count, rule, pace, goes_on)
         if state.metrics["changed"] and state.metrics["done"]:
             finished.append(state.df.where(_is_done(rule)))
             state = snapshot(state.df.where(~_is_done(rule)), **_progress(rule))
@@ -83,6 +89,61 @@ def propagate(
     return Outcome(stack(state.df, *finished).drop("changed"), edges, fell_short)
 
 
+def _plain_steps(
+    state: Snapshot,
+    links: DataFrame,
+    link_count: int,
+    rule: Rule,
+    pace: Pace,
+    goes_on: Callable[[Snapshot], bool],
+) -> Snapshot:
+    """Move the news by one link at a time, for as long as that ``goes_on``."""
+    names, width = rule.values, len(rule.values)
+    values = (F.coalesce(name, F.lit(_NO_VALUE)).alias(name) for name in names)
+    costs = (F.coalesce(f"{name}_cost", F.lit(-1)).alias(name) for name in names)
+    users = state.df.select("user_id", "changed", *values)
+
+    def begin(inbox: Inbox) -> list[Parcel]:
+        return [Parcel(inbox.block, "state", inbox.get("users", 2 + width)[1:])]
+
+    def send_news(inbox: Inbox) -> Iterator[Parcel]:
+        changed, *held = inbox.get("state", 1 + width)
+        yield Parcel(inbox.block, "held", held)
+        news = (np.where(changed, value, _NO_VALUE) for value in held)
+        yield from inbox.tell(*news, missing=_NO_VALUE)
+
+    def as_rows(inbox: Inbox) -> pa.Table:
+        (ids,), (changed, *held) = inbox.get("users", 1), inbox.get("state", 1 + width)
+        known = (pa.array(value, mask=value == _NO_VALUE) for value in held)
+        return pa.table([ids, changed.astype(bool), *known], ["user_id", "changed", *names])
+
+    with Blocks(users, links.select("src", "dst", *costs), state.count + link_count) as blocks:
+        stored, take_news = None, partial(_take_news, width, rule.final_up_to)
+        while not stored or goes_on(stored):
+            news = blocks.step(stored.df if stored else blocks.start(begin), send_news)
+            lowered = blocks.step(news, take_news)
+            stored = snapshot(lowered, replacing=stored, changed=figure(0), done=figure(1))
+            pace.record(int(stored.metrics["changed"]))
+        rows = blocks.step(stored.df, as_rows, users.schema.simpleString())
+        typed = rows.select(*(F.col(name).cast(kind) for name, kind in state.df.dtypes))
+        settled = snapshot(typed, replacing=stored, **_progress(rule))
+    state.release()
+    return settled
+
+
+def _take_news(width: int, final_up_to: int, inbox: Inbox) -> list[Parcel]:
+    """Lower a block's values, and count the users who have changed and those who are done."""
+    held, (src, dst, *costs) = inbox.get("held", width), inbox.get("links", 2 + width)
+    lowered = np.array(held)
+    for value, told, cost in zip(lowered, inbox.get("told", width), costs):
+        offers = told[src]
+        is_carried = (offers != _NO_VALUE) & (cost >= 0)
+        np.minimum.at(value, dst[is_carried], offers[is_carried] + cost[is_carried])
+    changed = (lowered != held).any(axis=0)
+    done = (lowered <= final_up_to).all(axis=0) & ~changed
+    return [Parcel(inbox.block, "state", [changed, *lowered], [changed.sum(), done.sum()])]
+
+
 def _settle_by_regions(state: Snapshot, regions: Regions, rule: Rule) -> Snapshot:
     with RepeatedJoin(regions.outer, "src") as links:
         while state.metrics["changed"]:
@@ -133,11 +194,8 @@ def _step(state: Snapshot, links: RepeatedJoin, rule: Rule) -> DataFrame:
 
 
 def _is_done(rule: Rule) -> Column:
-    return rule.is_final & ~F.col("changed")
-
-
-def _is_mostly_done(state: Snapshot) -> bool:
-    return 4 * state.metrics["done"] > 3 * state.count
+    is_final = reduce(and_, (F.col(name) <= rule.final_up_to for name in rule.values))
+    return is_final.eqNullSafe(True) & ~F.col("changed")
 
 
 def _progress(rule: Rule) -> dict[str, Column]:

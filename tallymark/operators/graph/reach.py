@@ -20,11 +20,10 @@ def most_listed_user(graph: Graph) -> int | None:
 
 def hop_distances(graph: Graph, origin: int | None) -> DataFrame:
     """Each user's ``hops``: the fewest follows on a path to ``origin``, null if there is none."""
-    hops = F.col("hops")
     to_followers = Rule(
         values=("hops",),
         links=lambda edges: edges.select("dst", "src", F.lit(1)).toDF("src", "dst", "hops_cost"),
-        is_final=hops.isNotNull(),
+        final_up_to=graph.user_count,
     )
     start = graph.users.select("user_id", F.when(F.col("user_id") == origin, 0).alias("hops"))
     return propagate(start, graph.edges, graph.edge_count, to_followers).users

@@ -69,3 +69,9 @@ def test_long_rankings_are_not_shuffled(graph, shuffled):
     found, size = shuffled(lambda: rows(suggestions.suggest(graph, 100)))
     assert sorted(found) == sorted(brute_force.suggestions(GRAPH, 100))
     assert 0 < size < 40 * graph.edge_count
+
+
+def test_strong_components_shuffle_no_row_per_link(graph, shuffled):
+    found, size = shuffled(lambda: rows(components.strongly_connected(graph)))
+    assert_same_rows(found, [(user, min(GRAPH), len(GRAPH)) for user in GRAPH])
+    assert 0 < size < 30 * graph.edge_count
