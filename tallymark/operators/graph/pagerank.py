@@ -1,13 +1,20 @@
 """PageRank."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.blocks import Blocks, Inbox, Parcel
 from tallymark.operators.graph.model import Graph
-from tallymark.operators.skew import RepeatedJoin
-from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
+# The most iterations that are repeated after the loss of an executor.
+_STORED_EVERY = 5
+
 
 def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each user's ``score`` after a fixed number of iterations from an even start.
@@ -15,20 +22,35 @@ def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataF
     A user passes the share ``damping`` of its score to those it follows. The rest, and the whole
     score of users who follow no one, is divided among all users, so the scores add up to 1.
     """
-    user, out_degree = F.col("user_id"), F.col("out_degree")
-    # A link to itself, which passes nothing on, keeps a user without followers in the table.
-    own_links = graph.users.select(user.alias("src"), user.alias("dst"), out_degree)
-    share = [user.alias("src"), F.try_divide("score", out_degree).alias("share")]
-    received = damping * F.zeroifnull(F.sum(F.when(out_degree.isNull(), F.col("share"))))
-    figures = [F.max(out_degree).alias("out_degree"), received.alias("received")]
-
-    scores = graph.users.withColumn("score", F.try_divide(F.lit(1), F.lit(graph.user_count)))
-    state = None
-    with RepeatedJoin(stack(graph.edges, own_links), "src", grouped_by="dst") as follows:
-        for _ in range(iterations if graph.edge_count else 0):
-            sent = follows.join(scores.select(*share), graph.user_count)
-            inboxes = sent.groupBy(F.col("dst").alias("user_id")).agg(*figures)
-            state = snapshot(inboxes, replacing=state, passed_on=F.sum("received"))
-            even_share = (1 - state.metrics["passed_on"]) / graph.user_count
-            scores = state.df.withColumn("score", F.col("received") + even_share)
-    return scores.select("user_id", "score")
+    count = graph.user_count
+    if iterations < 1 or not graph.edge_count:
+        return graph.users.select("user_id", F.try_divide(F.lit(1), F.lit(count)).alias("score"))
+
+    def result(inbox: Inbox) -> pa.Table:
+        return pa.table({"user_id": inbox.get("users", 1)[0], "score": _scores(count, inbox)})
+
+    users, pass_on = graph.users.select("user_id", "out_degree"), partial(_pass_on, damping)
+    with Blocks(users, graph.edges, count + graph.edge_count) as blocks:
+        shares, stored = blocks.start(lambda inbox: pass_on(inbox, 1 / count)), None
+        for number in range(1, iterations):
+            if number % _STORED_EVERY == 0:
+                stored = snapshot(shares, replacing=stored)
+                shares = stored.df
+            shares = blocks.step(shares, lambda inbox: pass_on(inbox, _scores(count, inbox)))
+        scores = blocks.step(shares, result, "user_id long, score double")
+        return snapshot(scores, replacing=stored).df
+
+
+def _pass_on(damping: float, inbox: Inbox, scores: np.ndarray | float) -> Iterator[Parcel]:
+    """Send each user's share to those it follows, and the sum of all shares to every block."""
+    _, out_degree = inbox.get("users", 2)
+    passed = damping * scores * (out_degree > 0)
+    yield from inbox.tell(passed / np.maximum(out_degree, 1))
+    total = passed.sum(keepdims=True)
+    yield from (Parcel(block, "passed", [total]) for block in range(inbox.count))
+
+
+def _scores(user_count: int, inbox: Inbox) -> np.ndarray:
+    (ids,), (src, dst) = inbox.get("users", 1), inbox.get("links", 2)
+    (shares,), (passed,) = inbox.get("told", 1), inbox.get("passed", 1)
+    return np.bincount(dst, shares[src], len(ids)) + (1 - passed.sum()) / user_count

@@ -75,3 +75,9 @@ def test_strong_components_shuffle_no_row_per_link(graph, shuffled):
     found, size = shuffled(lambda: rows(components.strongly_connected(graph)))
     assert_same_rows(found, [(user, min(GRAPH), len(GRAPH)) for user in GRAPH])
     assert 0 < size < 30 * graph.edge_count
+
+
+def test_pagerank_shuffles_the_edges_only_at_the_start(graph, shuffled):
+    found, size = shuffled(lambda: rows(pagerank.pagerank(graph, 7)))
+    assert_same_rows(found, brute_force.pagerank(GRAPH, 7), 1e-13)
+    assert 0 < size < 16 * graph.edge_count
