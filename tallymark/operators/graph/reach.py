@@ -1,16 +1,32 @@
 """How far a message travels from a user through its followers."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.blocks import Blocks, Inbox, Parcel
 from tallymark.operators.graph.model import Graph
 from tallymark.operators.graph.propagation import Rule, propagate
-from tallymark.operators.skew import lookup_join
+from tallymark.operators.graph.runs import hashed, members, portions, starts_of
 from tallymark.sources.scratch import snapshot
 
-# 2^10 registers: at most 1 kB per user, and a standard error of 3.3%.
+# 2^10 HyperLogLog registers, for a standard error of 3.3%.
 REACH_LOG2_REGISTERS = 10
 
+# A sketch lists an entry for each register in use: the register, its rank, and a tag of further
+# hash bits. While few are in use, all distinct entries stay, so that small audiences are counted.
+_RANK_BITS, _TAG_BITS, _FEW_REGISTERS = 6, 8, 32
+_REGISTER_SHIFT = _RANK_BITS + _TAG_BITS
+# Not the seed that deals users to blocks, whose hashes would agree in their last bits.
+_SEED = 7
+# A link that carries a sketch weighs on a block like so many that carry a number.
+_LINK_WEIGHT = 4
+_MERGED_ENTRIES = 2_000_000
+
 
 def most_listed_user(graph: Graph) -> int | None:
     """The user that is listed most often, the smallest on a tie; none in an empty graph."""
@@ -32,19 +48,70 @@ def hop_distances(graph: Graph, origin: int | None) -> DataFrame:
 def approximate_reach(graph: Graph, steps: int = 3) -> DataFrame:
     """Each user's ``reach_estimate``: the users, itself included, within ``steps`` follows of it.
 
-    Every user holds a fixed-size sketch of its audience and passes it to those it follows, so the
+    Every user holds a bounded sketch of its audience and passes it to those it follows, so the
     cost grows with the edges and not with the audiences (HyperANF; Boldi, Rosa and Vigna, 2011).
     """
     if steps < 1:
         raise ValueError(f"at least one step is needed, not {steps}")
-    members = graph.edges.union(graph.users.select("user_id", "user_id"))
-    first_step = F.hll_sketch_agg("src", REACH_LOG2_REGISTERS)
-    sketches = members.groupBy("dst").agg(first_step.alias("sketch"))
-    for _ in range(steps - 1):
-        held = snapshot(sketches, size=F.zeroifnull(F.sum(F.length("sketch"))))
-        senders, size = held.df.toDF("src", "sketch"), held.metrics["size"]
-        passed = lookup_join(graph.edges, senders, "src", held.count, payload_bytes=size)
-        audiences = held.df.union(passed.select("dst", "sketch")).groupBy("dst")
-        sketches = audiences.agg(F.hll_union_agg("sketch").alias("sketch"))
-    estimate = F.hll_sketch_estimate("sketch").cast("double")
-    return sketches.select(F.col("dst").alias("user_id"), estimate.alias("reach_estimate"))
+    size = _LINK_WEIGHT * (graph.user_count + graph.edge_count)
+    with Blocks(graph.users.select("user_id"), graph.edges, size) as blocks:
+        sketches = blocks.start(lambda inbox: _pass_on(inbox, _own_entries(inbox)))
+        for _ in range(steps - 1):
+            sketches = blocks.step(sketches, lambda inbox: _pass_on(inbox, _united(inbox)))
+        return snapshot(blocks.step(sketches, _estimates, "user_id long, reach_estimate double")).df
+
+
+def _own_entries(inbox: Inbox) -> np.ndarray:
+    """The sketch of each user alone. In a block, an entry has its user's position above bit 32."""
+    bits = hashed(inbox.get("users", 1)[0], _SEED)
+    register, tag = bits >> _TAG_BITS & 2**REACH_LOG2_REGISTERS - 1, bits & 2**_TAG_BITS - 1
+    rest = bits >> _TAG_BITS + REACH_LOG2_REGISTERS | 1 << 45
+    rank = np.bitwise_count(rest ^ rest - 1).astype(np.int64)
+    return np.arange(len(bits)) << 32 | register << _REGISTER_SHIFT | rank << _TAG_BITS | tag
+
+
+def _pass_on(inbox: Inbox, entries: np.ndarray) -> Iterator[Parcel]:
+    yield Parcel(inbox.block, "held", [entries])
+    sizes = np.bincount(entries >> 32, minlength=len(inbox.get("users", 1)[0]))
+    yield from inbox.tell_lists(sizes, entries.astype(np.int32))
+
+
+def _united(inbox: Inbox) -> np.ndarray:
+    """The entries of each user's sketch once those of its followers are merged into it."""
+    (held,), (src, dst) = inbox.get("held", 1), inbox.get("links", 2)
+    waiting, waiting_count, first_sender = [], 0, 0
+    for _, (sizes, entries) in inbox.parcels("told"):
+        ends = np.array([first_sender, first_sender + len(sizes)], src.dtype)
+        links = slice(*np.searchsorted(src, ends))
+        senders, users = src[links] - first_sender, dst[links].astype(np.int64) << 32
+        first_sender += len(sizes)
+        firsts, sizes = (np.cumsum(sizes) - sizes)[senders], sizes[senders]
+        for part in portions(sizes, _MERGED_ENTRIES):
+            sent = entries[members(firsts[part], sizes[part])]
+            waiting.append(np.repeat(users[part], sizes[part]) | sent)
+            waiting_count += len(sent)
+            if waiting_count > max(len(held), _MERGED_ENTRIES):
+                held, waiting, waiting_count = _merged([held, *waiting]), [], 0
+    return _merged([held, *waiting])
+
+
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    entries = np.concatenate(parts)
+    entries.sort()
+    entries = entries[starts_of(entries)]
+    is_highest = np.diff(entries >> _REGISTER_SHIFT, append=-1) != 0
+    is_small = (np.bincount(entries[is_highest] >> 32) <= _FEW_REGISTERS)[entries >> 32]
+    entries[~is_small] &= -(2**_TAG_BITS)
+    return entries[is_small | is_highest]
+
+
+def _estimates(inbox: Inbox) -> pa.Table:
+    """By the estimator of Ertl (2017), which needs no corrections for small audiences."""
+    (ids,), entries, registers = inbox.get("users", 1), _united(inbox), 2**REACH_LOG2_REGISTERS
+    user, rank = entries >> 32, entries >> _TAG_BITS & 2**_RANK_BITS - 1
+    used = np.bincount(user[starts_of(entries >> _REGISTER_SHIFT)])
+    empty = 1 - used / registers
+    sigma = empty + sum(2.0 ** (k - 1) * empty ** 2**k for k in range(1, 2 * REACH_LOG2_REGISTERS))
+    estimate = registers**2 / math.log(4) / (registers * sigma + np.bincount(user, 0.5**rank))
+    counted = np.where(used <= _FEW_REGISTERS, np.bincount(user), estimate)
+    return pa.table({"user_id": ids, "reach_estimate": counted})

@@ -81,3 +81,9 @@ def test_pagerank_shuffles_the_edges_only_at_the_start(graph, shuffled):
     found, size = shuffled(lambda: rows(pagerank.pagerank(graph, 7)))
     assert_same_rows(found, brute_force.pagerank(GRAPH, 7), 1e-13)
     assert 0 < size < 16 * graph.edge_count
+
+
+def test_reach_shuffles_no_sketch_per_edge(graph, shuffled):
+    found, size = shuffled(lambda: dict(rows(reach.approximate_reach(graph))))
+    assert_reach(found, GRAPH, 3)
+    assert 0 < size < 70 * graph.edge_count
