@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.graph.model import Graph
-from tallymark.operators.graph.suggestions import EXCLUDED, best_candidates, by_go_betweens
+from tallymark.operators.graph.suggestions import (
+    EXCLUDED,
+    best_candidates,
+    by_go_betweens,
+    rankings,
+)
 from tallymark.operators.stats import stack
 from tallymark.sources.scratch import snapshot
 
@@ -107,17 +112,21 @@ def _train(edges: DataFrame, k: int, examples_per_user: int) -> tuple[LinkModel,
     model = _fit(best_candidates(visible, examples_per_user, LinkModel().log_odds, for_learning))
 
     for_testing = marked((learned, EXCLUDED), (tested, _HIDDEN))
-    held_out, found = F.lit(tested.count()).cast("long"), F.count_if(_has_mark(_HIDDEN))
-    results = (
-        best_candidates(visible, k, merit, for_testing).agg(
+    merits = {"model": model.log_odds, "go_betweens": by_go_betweens}
+    held_out = F.lit(tested.count()).cast("long")
+
+    def result(number: int, name: str) -> Column:
+        found = F.count_if(_has_mark(_HIDDEN) & (F.col("ranking") == number))
+        return F.struct(
             F.lit(name).alias("ranking"),
             held_out.alias("held_out"),
             found.alias("found"),
             F.try_divide(found, held_out).alias("recall"),
         )
-        for name, merit in (("model", model.log_odds), ("go_betweens", by_go_betweens))
-    )
-    return model, stack(*results)
+
+    results = F.array(*(result(number, name) for number, name in enumerate(merits)))
+    tops = rankings(visible, k, list(merits.values()), for_testing)
+    return model, tops.agg(results.alias("results")).select(F.inline("results"))
 
 
 def _followers(graph: Graph) -> DataFrame:

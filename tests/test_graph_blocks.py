@@ -87,3 +87,12 @@ def test_reach_shuffles_no_sketch_per_edge(graph, shuffled):
     found, size = shuffled(lambda: dict(rows(reach.approximate_reach(graph))))
     assert_reach(found, GRAPH, 3)
     assert 0 < size < 70 * graph.edge_count
+
+
+def test_two_rankings_share_one_count(graph, shuffled):
+    merits = [link_model.LinkModel(popularity=2.0).log_odds, suggestions.by_go_betweens]
+    both, size = shuffled(lambda: rows(suggestions.rankings(graph, 3, merits)))
+    for number, merit in enumerate(merits):
+        alone = rows(suggestions.best_candidates(graph, 3, merit))
+        assert_same_rows([row[1:] for row in both if row[0] == number], alone)
+    assert 0 < size < 40 * graph.edge_count
