@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallymark.operators.ranking import exact_medians
 from tallymark.operators.readings import SERIES
 from tallymark.operators.skew import lookup_join
-from tallymark.sources.scratch import snapshot
+from tallymark.operators.stats import stack
+from tallymark.settings import HOT_KEY_ROWS
+from tallymark.sources.scratch import Snapshot, snapshot
 
 # The third quartile of the normal distribution, which makes a score comparable to a z-score.
 _NORMAL_QUARTILE = 0.6745
@@ -19,37 +21,61 @@ def screen(observations: DataFrame, max_score: float = 3.5, min_readings: int =
 
     The ``score`` is the distance from ``median_tavg``, the exact median of the series in that
     calendar month, in units of the median absolute deviation ``mad``. A month with fewer than
-    ``min_readings``, or without spread, has no outliers. Equal temperatures are counted before any
-    shuffle, and no task has to hold a whole month.
+    ``min_readings``, or without spread, has no outliers. The readings of a month of ordinary size
+    are shuffled once and judged together; no task has to hold a larger one.
     """
     group = F.struct(*SERIES, F.month("obs_date").alias("month"))
-    grouped = observations.withColumn("group", group)
-    counts = snapshot(grouped.groupBy("group", "tavg").agg(F.count("*").alias("n"))).df
+    grouped = snapshot(observations).df.withColumn("group", group)
+    is_large = F.col("count") > HOT_KEY_ROWS.get(observations.sparkSession)
+    large = _by_group(grouped.groupBy("group").count().where(is_large).select("group"))
+    judged = _in_windows(_joined(grouped, large, "anti").drop("group"))
+    if large.count:
+        judged = stack(judged, _from_counts(_joined(grouped, large, "semi")))
+
     deviation = F.col("tavg") - F.col("median_tavg")
+    can_judge = (F.col("readings") >= min_readings) & (F.col("mad") > _NOISE)
+    score = F.when(can_judge, _NORMAL_QUARTILE * deviation / F.col("mad"))
+    return judged.select(
+        *observations.columns,
+        "median_tavg",
+        "mad",
+        score.alias("score"),
+        (can_judge & (F.abs(score) > max_score)).alias("is_outlier"),
+    )
+
+
+def _in_windows(observations: DataFrame) -> DataFrame:
+    """Add the ``readings``, ``median_tavg`` and ``mad`` of months that fit into a task."""
+    # Station codes begin alike, so a leading hash makes the sort much cheaper.
+    month = F.month("obs_date")
+    keyed = observations.withColumns({"_hash": F.xxhash64(*SERIES, month), "_month": month})
+    group = Window.partitionBy("_hash", *SERIES, "_month")
+    figures = {"readings": F.count("*").over(group), "median_tavg": F.median("tavg").over(group)}
+    mad = F.median(F.abs(F.col("tavg") - F.col("median_tavg"))).over(group)
+    return keyed.withColumns(figures).withColumn("mad", mad)
 
-    def with_group_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
-        size = F.sum(sum(F.octet_length(f"group.{name}") for name in SERIES) + 48)
-        stored = snapshot(figures, size=F.zeroifnull(size))
-        return lookup_join(rows, stored.df, "group", stored.count, "inner", stored.metrics["size"])
 
+def _from_counts(grouped: DataFrame) -> DataFrame:
+    """:func:`_in_windows` for months of any size, whose equal temperatures are counted first."""
+    counts = snapshot(grouped.groupBy("group", "tavg").agg(F.count("*").alias("n"))).df
     medians = exact_medians(counts, "tavg", ["group"]).toDF("group", "median_tavg", "readings")
     known = ["group", "median_tavg"]
     deviations = (
-        with_group_figures(counts, medians)
-        .groupBy(*known, F.abs(deviation).alias("deviation"))
+        _joined(counts, _by_group(medians))
+        .groupBy(*known, F.abs(F.col("tavg") - F.col("median_tavg")).alias("deviation"))
         .agg(F.sum("n").alias("n"))
     )
     spreads = exact_medians(deviations, "deviation", known).toDF(*known, "mad", "readings")
+    return _joined(grouped, _by_group(spreads))
 
-    can_judge = (F.col("readings") >= min_readings) & (F.col("mad") > _NOISE)
-    score = F.when(can_judge, _NORMAL_QUARTILE * deviation / F.col("mad"))
-    return with_group_figures(grouped, spreads).select(
-        *observations.columns,
-        "median_tavg",
-        "mad",
-        score.alias("score"),
-        (can_judge & (F.abs(score) > max_score)).alias("is_outlier"),
-    )
+
+def _by_group(figures: DataFrame) -> Snapshot:
+    size = F.sum(sum(F.octet_length(f"group.{name}") for name in SERIES) + 48)
+    return snapshot(figures, size=F.zeroifnull(size))
+
+
+def _joined(rows: DataFrame, figures: Snapshot, how: str = "inner") -> DataFrame:
+    return lookup_join(rows, figures.df, "group", figures.count, how, figures.metrics["size"])
 
 
 def warm_spells(observations: DataFrame, min_days: int = 3) -> DataFrame:
