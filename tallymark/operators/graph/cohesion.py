@@ -1,19 +1,27 @@
 """How tightly knit the graph is: triangles around each user, and the dense core."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.graph.blocks import Blocks, Inbox, Parcel
 from tallymark.operators.graph.model import Neighbours, at_both_ends, both_ways
 from tallymark.operators.graph.pace import Pace
 from tallymark.operators.graph.regions import Regions, fits_one_region, link_offsets, settle_rest
-from tallymark.operators.layout import spread
-from tallymark.operators.skew import RepeatedJoin, lookup_join
+from tallymark.operators.graph.runs import members, portions
+from tallymark.operators.skew import RepeatedJoin
 from tallymark.operators.stats import stack
+from tallymark.settings import BUCKET_PATHS
 from tallymark.sources.scratch import Snapshot, snapshot
 
+# A link that carries a list weighs on a block like so many that carry a number.
+_LINK_WEIGHT = 2
+
 
 def triangles(graph: Neighbours) -> DataFrame:
     """Each user's ``neighbours``, ``triangles`` and ``clustering`` coefficient.
@@ -22,25 +30,15 @@ def triangles(graph: Neighbours) -> DataFrame:
     sqrt(2M), however popular a user is, and each triangle is found once, by intersecting the lists
     at the two ends of a pair.
     """
-    rising = F.struct("src_degree", "src") < F.struct("dst_degree", "dst")
-    lower = F.when(rising, F.col("src")).otherwise(F.col("dst"))
-    higher = F.when(rising, F.col("dst")).otherwise(F.col("src"))
-    lists = snapshot(
-        at_both_ends(graph.pairs, graph.users, graph.user_count)
-        .groupBy(lower.alias("first"))
-        .agg(F.array_sort(F.collect_list(higher)).alias("above_first"))
-    )
-    sides = lookup_join(
-        spread(lists.df, "first").withColumn("second", F.explode("above_first")),
-        lists.df.toDF("second", "above_second"),
-        "second",
-        lists.count,
-        payload_bytes=8 * graph.pair_count,
-    ).select("first", "second", F.array_intersect("above_first", "above_second").alias("thirds"))
-    corners = sides.select(
-        F.size("thirds").alias("found"),
-        F.posexplode(F.concat(F.array("first", "second"), "thirds")).alias("corner", "user_id"),
-    ).select("user_id", F.when(F.col("corner") < 2, F.col("found")).otherwise(1).alias("found"))
+    size, limit = graph.user_count + graph.pair_count, BUCKET_PATHS.get(graph.pairs.sparkSession)
+    with Blocks(graph.users, graph.pairs, size) as blocks:
+        degrees = blocks.start(lambda inbox: inbox.tell(*inbox.get("users", 2)))
+        falling = blocks.step(degrees, _from_higher_end, "src long, dst long")
+        oriented = Blocks(graph.users, falling, _LINK_WEIGHT * size)
+    with oriented as blocks:
+        ids = blocks.start(lambda inbox: inbox.tell(*inbox.get("users", 1)))
+        lists, close = blocks.step(ids, _send_lists), partial(_corners, limit)
+        corners = snapshot(blocks.step(lists, close, "user_id long, found long")).df
 
     d, count = F.max("degree"), F.zeroifnull(F.sum("found"))
     return (
@@ -54,6 +52,42 @@ def triangles(graph: Neighbours) -> DataFrame:
     )
 
 
+def _from_higher_end(inbox: Inbox) -> pa.Table:
+    """Each pair as a link from its end of higher degree, or on a tie from its larger id."""
+    (ids, degrees), (told_ids, told_degrees) = inbox.get("users", 2), inbox.get("told", 2)
+    src, dst = inbox.get("links", 2)
+    falls, src, dst = told_degrees[src] > degrees[dst], told_ids[src], ids[dst]
+    return pa.table({"src": np.where(falls, src, dst), "dst": np.where(falls, dst, src)})
+
+
+def _send_lists(inbox: Inbox) -> Iterator[Parcel]:
+    """Send each user's list of higher neighbours to its lower ones."""
+    (ids,), (higher,) = inbox.get("users", 1), inbox.get("told", 1)
+    src, dst = inbox.get("links", 2)
+    yield Parcel(inbox.block, "higher", [higher])
+    yield from inbox.tell_lists(np.bincount(dst, minlength=len(ids)), higher[src[np.argsort(dst)]])
+
+
+def _corners(limit: int, inbox: Inbox) -> pa.Table:
+    """Of the triangles whose lowest corner is in the block, how many are ``found`` at each user."""
+    (ids,), (higher,) = inbox.get("users", 1), inbox.get("higher", 1)
+    src, dst = (end.astype(np.int64) for end in inbox.get("links", 2))
+    known, sides = pd.Index(higher), pd.Index(src << 32 | dst)
+    found, first_sender = np.zeros(len(higher) + len(ids), np.int64), 0
+    for _, (sizes, listed) in inbox.parcels("told"):
+        links = slice(*np.searchsorted(src, [first_sender, first_sender + len(sizes)]))
+        senders, listed = src[links] - first_sender, known.get_indexer(listed)
+        first_sender += len(sizes)
+        starts, sizes = (np.cumsum(sizes) - sizes)[senders], sizes[senders]
+        for part in portions(sizes, limit):
+            first, second = (np.repeat(end[links][part], sizes[part]) for end in (dst, src))
+            third = listed[members(starts[part], sizes[part])]
+            is_closed = sides.get_indexer(third << 32 | first) >= 0
+            for corner in (len(higher) + first, second, third):
+                np.add.at(found, corner[is_closed], 1)
+    return pa.table({"user_id": np.append(higher, ids), "found": found}).filter(found > 0)
+
+
 def dense_core(graph: Neighbours, k: int = 10) -> DataFrame:
     """The k-core: the largest set of users who all have at least ``k`` ``core_neighbours``.
 

@@ -96,3 +96,9 @@ def test_two_rankings_share_one_count(graph, shuffled):
         alone = rows(suggestions.best_candidates(graph, 3, merit))
         assert_same_rows([row[1:] for row in both if row[0] == number], alone)
     assert 0 < size < 40 * graph.edge_count
+
+
+def test_triangles_shuffle_no_list_per_pair(neighbours, shuffled):
+    found, size = shuffled(lambda: rows(cohesion.triangles(neighbours)))
+    assert {row[0]: row[2] for row in found} == brute_force.triangles(GRAPH)
+    assert 0 < size < 60 * neighbours.pair_count
