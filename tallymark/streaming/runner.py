@@ -22,6 +22,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# With a file open for each partition of an appended table, a task need not sort its rows first.
+_WRITER_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 _POLL_SECONDS = 0.05
 
 Listener = Callable[[DataFrame], None]
@@ -124,6 +126,8 @@ class StreamJob:
         feed()
         fed_at = time.monotonic()
         with ExitStack() as cleanup:
+            # A file sink reads its settings from this session, and not from the query's copy.
+            cleanup.enter_context(_session_defaults(self._spark, _WRITER_DEFAULTS))
             running = []
             with _session_defaults(self._spark, _STATE_DEFAULTS | partitions):
                 for name, writer in self._writers.items():
@@ -161,7 +165,7 @@ def _batch_handler(
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for as long as it takes a starting query to copy them."""
+    """Fill in unset settings for a while, such as it takes a starting query to copy them."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
