@@ -102,3 +102,14 @@ def test_triangles_shuffle_no_list_per_pair(neighbours, shuffled):
     found, size = shuffled(lambda: rows(cohesion.triangles(neighbours)))
     assert {row[0]: row[2] for row in found} == brute_force.triangles(GRAPH)
     assert 0 < size < 60 * neighbours.pair_count
+
+
+def test_heavy_and_light_users_share_hubs_and_lists(spark, shuffled):
+    heavy = [(user, list(GRAPH)[user:]) for user in (1, 200)]
+    lists = [*LISTS, *heavy, *((user, [1]) for user in list(GRAPH)[::9]), (LISTS[1][0], [200])]
+    lists += [(200, [1])]
+    mixed = Graph.of_follows(records_of(spark, lists))
+    with configured(spark, {BUCKET_PATHS.key: 10_000, HUB_PATHS.key: 10_000}):
+        found, size = shuffled(lambda: rows(suggestions.suggest(mixed)))
+    assert_same_rows(found, brute_force.suggestions(brute_force.graph_of(lists), 5))
+    assert 0 < size < 80 * mixed.edge_count
