@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -96,7 +97,13 @@ def shuffled(spark):
         return found
 
     def measure(work):
-        earlier, result = sizes(), work()
-        return result, sum(size for path, size in sizes().items() if path not in earlier)
+        # Spark may remove a shuffle's files soon after their use, so they are noted on the way.
+        earlier, seen = sizes(), {}
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(work)
+            while wait([running], timeout=0.05).not_done:
+                seen |= sizes()
+        seen |= sizes()
+        return running.result(), sum(size for path, size in seen.items() if path not in earlier)
 
     return measure
