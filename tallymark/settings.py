@@ -46,3 +46,6 @@ REGION_LINKS = Setting("spark.tallymark.regionLinks", 2_000_000)
 
 # The number of links of a graph that one task holds as arrays while values are passed along them.
 BLOCK_LINKS = Setting("spark.tallymark.blockLinks", 4_000_000)
+
+# The size above which a CSV file whose fields may hold line ends is no longer read by one task.
+CSV_FILE_BYTES = Setting("spark.tallymark.csvFileBytes", 128 * 2**20)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import strip_line_end
 from tallymark.operators.skew import lookup_join
 from tallymark.settings import parallelism
+from tallymark.sources.long_csv import split_long_files
 from tallymark.sources.pieces import PieceReader, open_file_system, reading_tasks
 from tallymark.sources.scratch import Snapshot, snapshot
 
@@ -66,13 +67,15 @@ def read_csv_columns(
     """Read some columns of a header CSV as text; ``columns`` maps header names to new names.
 
     Files whose headers disagree are refused rather than misread. ``multi_line`` allows line ends
-    inside quoted fields, at the price that each file is then read by one task.
+    inside quoted fields, at the price that long files pass through an intermediate table.
     """
     rows = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, **CSV_DIALECT)
     present = {name.lower() for name in rows.columns}
     missing = [name for name in columns if name.lower() not in present]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+    if multi_line:
+        rows = split_long_files(rows, path, CSV_DIALECT)
     return rows.select(*(F.col(name).alias(new_name) for name, new_name in columns.items()))
 
 

@@ -54,6 +54,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all; fail if it exists."""
     file_system, location = _locate(spark, path)
