@@ -5,10 +5,14 @@ into blocks, and a follow list is sent once to each block in which someone follo
 the candidates are counted and cut to the top, a bucket of users at a time. A *heavy* user, who
 alone might overfill a bucket, is divided by candidate, and :mod:`~tallymark.operators.graph.hubs`
 stands in for the lists that are too costly to walk. The result is exact.
+
+The copies of lists are the largest shuffle. More blocks mean more of them, up to one per follow,
+so a parcel of lists names each candidate once, and has in-degrees only if they are asked for.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -46,7 +50,7 @@ def by_go_betweens(candidates: pd.DataFrame) -> pd.Series:
 
 def suggest(graph: Graph, k: int = 5) -> DataFrame:
     """Each user's ``k`` candidates with the highest ``via_count``."""
-    top = best_candidates(graph, k, by_go_betweens)
+    top = rankings(graph, k, [by_go_betweens], in_degrees=False)
     return top.select("user_id", "place", "suggested_id", "via_count")
 
 
@@ -62,9 +66,16 @@ def best_candidates(
 
 
 def rankings(
-    graph: Graph, k: int, merits: Sequence[Merit], marked: DataFrame | None = None
+    graph: Graph,
+    k: int,
+    merits: Sequence[Merit],
+    marked: DataFrame | None = None,
+    in_degrees: bool = True,
 ) -> DataFrame:
-    """:func:`best_candidates` under each of ``merits``, numbered as ``ranking``, from one count."""
+    """:func:`best_candidates` under each of ``merits``, numbered as ``ranking``, from one count.
+
+    Without ``in_degrees`` the result has no ``in_degree``, and no merit may depend on it.
+    """
     if k < 0:
         raise ValueError(f"k must not be negative, not {k}")
     spark, hubs = graph.edges.sparkSession, Hubs.of(graph)
@@ -77,7 +88,8 @@ def rankings(
     size = graph.users.where(~is_hub).agg(paths).first()[0] // _PATHS_PER_PAIR
     size += graph.user_count + graph.edge_count + heavy.metrics["load"]
     blocks = Exchange(spark, size + (0 if marked is None else marked.count()))
-    users = hubs.users.select("user_id", "in_degree", *hubs.following)
+    in_degree = F.col("in_degree") if in_degrees else F.lit(0).cast("byte")
+    users = hubs.users.select("user_id", in_degree.alias("in_degree"), *hubs.following)
     dealt = blocks.deal(users, "user_id", "users").union(blocks.deal(pairs, "dst", "pairs"))
     described = blocks.run(dealt, walk.describe)
 
@@ -86,7 +98,8 @@ def rankings(
         shares = blocks.stream(blocks.run(described, walk.divide_heavy), walk.count, _CANDIDATE)
         order = [F.desc("merit"), "suggested_id"]
         top = stack(top, top_k(shares.drop("place"), k, order, ["ranking", "user_id"]))
-    return top.withColumn("place", F.col("place").cast("int"))
+    top = top.withColumn("place", F.col("place").cast("int"))
+    return top if in_degrees else top.drop("in_degree")
 
 
 def _heavy_users(graph: Graph, hubs: Hubs, limit: int) -> Snapshot:
@@ -175,10 +188,7 @@ class _Walk:
         yield Parcel(inbox.block, "pairs", _taken(pairs, pairs[1] & _HEAVY == 0))
         lists, (wishes, ids) = self._own_lists(pairs), inbox.get("wishes", 2)
         for wished in np.split(wishes, starts_of(wishes >> 32))[1:]:
-            via = ids[wished & 0xFFFFFFFF]
-            firsts, sizes = lists.locate(via)
-            listed = _taken(lists.traits, members(firsts, sizes))
-            yield Parcel(wished[0] >> 32, "lists", [via, sizes, *listed])
+            yield Parcel(wished[0] >> 32, "lists", lists.inverted(ids[wished & 0xFFFFFFFF]))
 
     def divide_heavy(self, inbox: Inbox) -> Iterator[Parcel]:
         """Walk the paths of heavy users where the lists are, and deal them out by candidate."""
@@ -195,7 +205,7 @@ class _Walk:
 
     def count(self, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         """Count a block's candidates, bucket by bucket, and keep each user's best ``k``."""
-        pairs, (owners, sizes, *listed) = self._by_user(inbox), inbox.get("lists", 2 + self.width)
+        pairs, (owners, sizes, *listed) = self._by_user(inbox), self._sent_lists(inbox)
         (src, marks, *masks), direct = pairs[: self.width], pairs[self.width :]
         codes, ids = pd.factorize(np.append(listed[0], direct[0]), sort=True)
         listed_codes, direct_codes = np.split(codes, [len(listed[0])])
@@ -243,6 +253,15 @@ class _Walk:
         pairs = inbox.get("pairs", 2 * self.width)
         return _taken(pairs, np.argsort(pairs[0]))
 
+    def _sent_lists(self, inbox: Inbox) -> list[np.ndarray]:
+        """The owners, sizes and traits of the lists that came :meth:`~_Lists.inverted`."""
+        parts = [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int8)] * (self.width - 1)]
+        for _, (owners, holders, counts, *traits) in inbox.parcels("lists"):
+            entries = np.repeat(np.arange(len(counts)), counts)[np.argsort(holders, kind="stable")]
+            sizes = np.bincount(holders, minlength=len(owners))
+            parts.append([owners, sizes, *_taken(traits, entries)])
+        return [np.concatenate(arrays) for arrays in zip(*parts)]
+
     def _own_lists(self, pairs: list[np.ndarray]) -> "_Lists":
         src, *traits = _taken([pairs[0], *pairs[self.width :]], pairs[1] & _FOLLOWED != 0)
         starts = starts_of(src)
@@ -261,6 +280,26 @@ class _Lists:
         at = self._owners.get_indexer(users)
         return self._firsts[at], self._sizes[at]
 
+    def inverted(self, users: np.ndarray) -> list[np.ndarray]:
+        """The lists of ``users`` in order of candidate, whose ids then pack as small differences.
+
+        The arrays are the ``users``, the positions among them of those who list each candidate,
+        how many these are, and the candidates' traits.
+        """
+        (codes, examples), (firsts, sizes) = self._candidates, self.locate(users)
+        holders = np.repeat(np.arange(len(users)), sizes)
+        entries = np.sort(codes[members(firsts, sizes)] << 32 | holders)
+        starts, small = starts_of(entries >> 32), np.min_scalar_type(len(users))
+        holders, counts = entries & 0xFFFFFFFF, np.diff(starts, append=len(entries))
+        traits = _taken(self.traits, examples[entries[starts] >> 32])
+        return [users, holders.astype(small), counts.astype(small), *traits]
+
+    @cached_property
+    def _candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each entry's id among the distinct ones, and an entry for each of those."""
+        _, examples, codes = np.unique(self.traits[0], return_index=True, return_inverse=True)
+        return codes, examples
+
 
 def _tally(
     paths: np.ndarray, direct: np.ndarray, marks: np.ndarray

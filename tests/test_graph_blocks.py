@@ -113,3 +113,14 @@ def test_heavy_and_light_users_share_hubs_and_lists(spark, shuffled):
         found, size = shuffled(lambda: rows(suggestions.suggest(mixed)))
     assert_same_rows(found, brute_force.suggestions(brute_force.graph_of(lists), 5))
     assert 0 < size < 80 * mixed.edge_count
+
+
+def test_copies_of_lists_for_many_blocks_are_compact(spark, shuffled):
+    chance = random.Random(5)
+    ids = chance.sample(range(10**6), 4000)
+    lists = [(user, chance.sample(ids, 30)) for user in ids]
+    wide = Graph.of_follows(records_of(spark, lists))
+    with configured(spark, {BROADCAST_BYTES.key: BROADCAST_BYTES.default}):
+        found, size = shuffled(lambda: rows(suggestions.suggest(wide)))
+    assert sorted(found) == sorted(brute_force.suggestions(brute_force.graph_of(lists), 5))
+    assert 0 < size < 50 * wide.edge_count
