Shuffle fewer and smaller partial sketches (hll_folder_study)

Symptom: The study shuffled 195 MB for 34 MB of input, and 145 MB for only 3 MB.
Evidence: Every task sent whole sketches of every dataset: 124 MB of 32-bit hashes for the seed sweep, after 18 MB to deal the words out again, and 26 MB for the grid.
Fix: A dataset is sketched in a share of the tasks that follows its vocabulary, without reshuffling the words, and the sweep sends only the place of each register's top bit. The other seed studies use the same sweep.
Effect: at 1 GB of input CPU 1174 -> 899 s, shuffle 4.69 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2387 -> 2024 s, shuffle 6.23 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.30 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1179 -> 743 s, shuffle 4.69 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.hyperloglog import STANDARD_ERROR_FACTOR, bucket, rank
-from tallymark.functions.murmur import HASH_RANGE, Seed, check_size, hex32, parse_seed
+from tallymark.functions.murmur import HASH_BITS, HASH_RANGE, Seed, check_size, hex32, parse_seed
 from tallymark.functions.murmur_arrays import hash_tiles
 from tallymark.operators import hyperloglog
 from tallymark.settings import parallelism
@@ -51,14 +51,15 @@ def sweep(
 def dense_registers(keys: DataFrame, key: str, seeds: list[int], m: int) -> DataFrame:
     """The filled registers of :func:`hyperloglog.build`, many times faster for many seeds.
 
-    Each task fills an array of registers for all seeds and shuffles one packed row per seed.
+    The keys are sketched in the partitions that they come in. Each task fills an array of registers
+    for all seeds and shuffles one row per seed, with only what decides the ranks.
     """
     tasks = parallelism(keys.sparkSession)
     h = F.col("hash_value")
     return (
         keys.select(F.col(key).cast("binary").alias("key"))
-        .repartition(tasks, "key")
-        .mapInArrow(partial(_sketch_task, seeds, m), "seed string, lowest binary")
+        .coalesce(tasks)
+        .mapInArrow(partial(_sketch_task, seeds, m), "seed string, top_bits array<tinyint>")
         .repartition(tasks, "seed")
         .mapInArrow(partial(_merge_task, m), "seed string, hashes array<long>")
         .select("seed", F.lit(m).cast("long").alias("m"), F.explode("hashes").alias("hash_value"))
@@ -118,10 +119,10 @@ def histogram(estimates: DataFrame, bins: int = 40, per: Sequence[str] = ()) ->
 def _sketch_task(
     seeds: list[int], m: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each seed and register, the lowest hash less ``m``.
+    """For each seed and register, the place of the top 1-bit of its lowest hash; 32 if it is empty.
 
-    The subtraction leaves the register bits alone and wraps the hashes below ``m``, which have no
-    rank, to the top of the range, where they look like an empty register.
+    Hashes are compared less ``m``. That leaves the register bits alone and wraps the hashes below
+    ``m``, which have no rank, to the top of the range, where they look like an empty register.
     """
     lowest = np.full((len(seeds), m), HASH_RANGE - 1, np.uint32)
     seed_array = np.array(seeds, np.uint32)
@@ -134,17 +135,24 @@ def _sketch_task(
         cells = np.flatnonzero(hashes < ceiling)
         values = hashes.ravel()[cells]
         np.minimum.at(lowest.ravel(), cells % len(seeds) * m + (values & (m - 1)), values)
+    top_bits = np.zeros(lowest.shape, np.int8)
+    for place in range(1, HASH_BITS + 1):
+        top_bits += lowest >= max(2**place - m, 0)
     names = [f"{seed:#010x}" for seed in seeds]
-    yield pa.record_batch({"seed": names, "lowest": [row.tobytes() for row in lowest]})
+    yield pa.record_batch({"seed": names, "top_bits": list(top_bits)})
 
 
 def _merge_task(m: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unite the packed rows of each seed into the lowest hash of each filled register."""
+    """Unite each seed's rows: of each filled register's lowest hash, the top and register bits."""
     merged: dict[str, np.ndarray] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        lowest = np.frombuffer(row["lowest"], np.uint32)
-        merged[row["seed"]] = np.minimum(lowest, merged.get(row["seed"], lowest))
-    hashes = [lowest[lowest < HASH_RANGE - m].astype(np.int64) + m for lowest in merged.values()]
+    for batch in batches:
+        for seed, row in zip(batch["seed"].to_pylist(), batch["top_bits"]):
+            top_bits = row.values.to_numpy()
+            merged[seed] = np.minimum(top_bits, merged.get(seed, top_bits))
+    hashes = []
+    for top_bits in merged.values():
+        filled = np.flatnonzero(top_bits < HASH_BITS)
+        hashes.append((1 << top_bits[filled].astype(np.int64)) + filled)
     if merged:
         lists = pa.array(hashes, pa.list_(pa.int64()))
         yield pa.record_batch({"seed": list(merged), "hashes": lists})

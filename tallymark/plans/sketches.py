@@ -1,5 +1,6 @@
 """Seeded HyperLogLog sketches of the corpus's words, and studies of their accuracy."""
 
+import math
 from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
 
@@ -173,12 +174,15 @@ def hll_folder_study(
         return stack(*(table(name).select(F.lit(name).alias("dataset"), "*") for name in datasets))
 
     def sweep(name: str) -> DataFrame:
-        own = vocabularies.df.where(dataset == name)
-        return seed_sweep.sweep(own, "word", base_seed, seed_count, REGISTERS)
+        return seed_sweep.sweep(own[name], "word", base_seed, seed_count, REGISTERS)
 
     texts = of_each(lambda name: read_text_tree(spark, datasets[name], strict=strict).texts)
-    vocabularies = snapshot(words.vocabulary(texts, "dataset").sortWithinPartitions(dataset))
-    grid = hyperloglog.accuracy_grid(vocabularies.df, "word", GRID_SEEDS, GRID_SIZES, "dataset")
+    vocabularies = snapshot(
+        words.vocabulary(texts, "dataset").sortWithinPartitions(dataset),
+        sizes=F.array(*(F.count_if(dataset == name) for name in datasets)),
+    )
+    own = _by_dataset(vocabularies.df, dict(zip(datasets, vocabularies.metrics["sizes"])))
+    grid = hyperloglog.accuracy_grid(of_each(own.get), "word", GRID_SEEDS, GRID_SIZES, "dataset")
     grid = sinks.write_csv(grid, f"{out}/grid", "dataset", "seed", "m")
     estimates = sinks.write_csv(of_each(sweep), f"{out}/estimates", "dataset", "seed_index")
     vocabularies.release()
@@ -191,6 +195,21 @@ def hll_folder_study(
     return stack(seed_sweep.error_summary(grid, "dataset"), studies)
 
 
+def _by_dataset(vocabularies: DataFrame, sizes: dict[str, int]) -> dict[str, DataFrame]:
+    """Each dataset's stored words, in a share of the scan's tasks that follows their number.
+
+    A task shuffles whole sketches for each dataset that it sees, however few of its words it has.
+    """
+    splits, total = vocabularies.rdd.getNumPartitions(), max(sum(sizes.values()), 1)
+
+    def own(name: str) -> DataFrame:
+        # At least two, since Spark runs a union of single partitions as one task.
+        tasks = max(math.ceil(splits * sizes[name] / total), 2)
+        return vocabularies.where(F.col("dataset") == name).select("word").coalesce(tasks)
+
+    return {name: own(name) for name in sizes}
+
+
 def _store_dataset_sketches(
     spark: SparkSession, data_dir: str, seeds: Sequence[Seed], sizes: Sequence[int], out: str
 ) -> DataFrame:

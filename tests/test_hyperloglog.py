@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.functions import hyperloglog as hll
 from tallymark.operators import hyperloglog, seed_sweep
 from tallymark.plans import sketches
-from tests.support import assert_same_rows, rows, write_files, written_lines
+from tests.support import assert_same_rows, configured, rows, write_files, written_lines
 
 
 def numbers(spark, start, end):
@@ -63,6 +63,41 @@ def test_dense_registers_equal_the_plain_ones(spark, count, m):
     assert_same_rows(rows(seed_sweep.dense_registers(keys, "key", seeds, m)), rows(plain))
 
 
+def test_dense_registers_ignore_repeats_and_empty_partitions(spark):
+    keys = spark.createDataFrame([("",), ("é",), ("é",), ("four",)], "key string")
+    plain = hyperloglog.filled(hyperloglog.build(keys, "key", [0, 1], [16]))
+    dense = seed_sweep.dense_registers(keys.repartition(9, "key"), "key", [0, 1], 16)
+    assert_same_rows(rows(dense), rows(plain))
+    assert rows(seed_sweep.sweep(keys.limit(0), "key", 0, 1, 16)) == [(0, "0x00000000", 0.0)]
+
+
+def test_a_sweep_shuffles_no_keys_and_under_a_byte_per_register(spark, shuffled):
+    keys, seed_count, m = numbers(spark, 0, 100_000), 100, 1024
+    swept, size = shuffled(lambda: rows(seed_sweep.sweep(keys, "key", 0, seed_count, m)))
+    assert len(swept) == seed_count
+    assert 0 < size < keys.rdd.getNumPartitions() * seed_count * m
+
+
+def test_a_small_dataset_is_not_sketched_in_every_task(spark, tmp_path, monkeypatch):
+    texts = {"large/1.txt": " ".join(map(str, range(5000))), "small/1.txt": "p q", "none/1.txt": ""}
+    root, tasks, sweep = write_files(tmp_path, texts), [], seed_sweep.sweep
+
+    def recording(keys, *rest):
+        tasks.append(keys.rdd.getNumPartitions())
+        return sweep(keys, *rest)
+
+    monkeypatch.setattr(seed_sweep, "sweep", recording)
+    folders = [f"{root}/{name}" for name in ("large", "small", "none")]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        study = sketches.hll_folder_study(spark, folders, seed_count=2)
+    assert set(rows(study.select("dataset", "true_n"))) == {("large", 5000), ("small", 2)}
+    assert tasks == [4, 2, 2]
+
+
+def test_folder_study_without_any_word(spark, tmp_path):
+    assert rows(sketches.hll_folder_study(spark, [str(tmp_path)], seed_count=2)) == []
+
+
 @pytest.mark.parametrize("m", [2**12, 2**26])
 def test_sweep_wraps_around_the_last_seed(spark, m):
     swept = sorted(rows(seed_sweep.sweep(numbers(spark, 0, 500), "key", "0xffffffff", 2, m)))
