Shuffle each station's days only once (station_warm_spells)

Symptom: Finding warm spells shuffled 233 MB for 37 MB of readings.
Evidence: 6.7 million day rows, each with its station's code and name, were shuffled twice: 120 MB by station and date, then 113 MB by station.
Fix: Each task adds up its readings in blocks of four days, which are shuffled once, by station. Repeats are still combined before the shuffle. A month's threshold is read from its sorted day means, a list that the calendar bounds.
Effect: at 1 GB of input CPU 739 -> 549 s, shuffle 3.67 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 960 -> 981 MB; at 6 GB of input CPU 3441 -> 2016 s, shuffle 24.29 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 26 -> 41 s, peak JVM execution memory of a task 872 -> 948 MB; with hot keys, at 1 GB of input CPU 762 -> 600 s, shuffle 3.80 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 872 -> 965 MB.

@@ -14,6 +14,8 @@ from tallymark.sources.scratch import Snapshot, snapshot
 _NORMAL_QUARTILE = 0.6745
 # A difference of temperatures below this is left over from rounding.
 _NOISE = 1e-9
+# The days that share a row in a shuffle. Few, since days without readings take memory too.
+_BLOCK_DAYS = 4
 
 
 def screen(observations: DataFrame, max_score: float = 3.5, min_readings: int = 10) -> DataFrame:
@@ -82,21 +84,25 @@ def warm_spells(observations: DataFrame, min_days: int = 3) -> DataFrame:
     """Each series' runs of at least ``min_days`` consecutive days that are warm for their month.
 
     A day is warm if its mean exceeds the 90th percentile of the series' days in that calendar
-    month. A series is first reduced to one row per day, so the calendar bounds what a task sorts
-    for it.
+    month. A series is first reduced to one mean per day, so the calendar bounds what a task gathers
+    and ranks for it.
     """
-    days = observations.groupBy(*SERIES, "obs_date").agg(F.avg("tavg").alias("tavg"))
-    month = Window.partitionBy(*SERIES, F.month("obs_date"))
+    threshold = F.get("ranked", F.ceil(9 * F.size("ranked") / 10).cast("int") - 1)
+    days = (
+        _day_means(observations)
+        .groupBy(*SERIES, F.month("first_date"))
+        .agg(F.collect_list(F.struct("first_date", "means")).alias("blocks"))
+        .withColumn("ranked", F.sort_array(F.array_compact(F.flatten("blocks.means"))))
+        .withColumn("threshold", threshold)
+        .select(*SERIES, "threshold", F.inline("blocks"))
+        .select("*", F.posexplode("means").alias("place", "tavg"))
+        .withColumn("obs_date", F.date_add("first_date", "place"))
+    )
     by_date = Window.partitionBy(*SERIES).orderBy("obs_date")
-    rank = F.row_number().over(month.orderBy("tavg"))
-    reaches_percentile = 10 * rank >= 9 * F.count("*").over(month)
-    threshold = F.min(F.when(F.col("is_high"), F.col("tavg"))).over(month)
     # Along a run the date and the row number rise together, so their difference names the run.
     run = F.unix_date("obs_date") - F.row_number().over(by_date)
     return (
-        days.repartition(*SERIES)
-        .withColumn("is_high", reaches_percentile)
-        .withColumn("excess", F.col("tavg") - threshold)
+        days.withColumn("excess", F.col("tavg") - F.col("threshold"))
         .where(F.col("excess") > _NOISE)
         .withColumn("run", run)
         .groupBy(*SERIES, "run")
@@ -110,3 +116,23 @@ def warm_spells(observations: DataFrame, min_days: int = 3) -> DataFrame:
         .where(F.col("day_count") >= min_days)
         .drop("run")
     )
+
+
+def _day_means(observations: DataFrame) -> DataFrame:
+    """The ``means`` of blocks of days in one month, from ``first_date`` on; null without readings.
+
+    Each task adds up its readings first, and shuffles the series' code and name once for a block.
+    The result is partitioned by series.
+    """
+    place, tavg = F.col("place"), F.col("tavg")
+    means = F.array(*(F.avg(F.when(place == number, tavg)) for number in range(_BLOCK_DAYS)))
+    # Each block is a session of its own. Unlike a plain key, a session takes no part in the
+    # partitioning, so later steps by series need no second shuffle.
+    block = F.session_window("block_start", "1 microsecond")
+    return (
+        observations.withColumn("place", (F.dayofmonth("obs_date") - 1) % _BLOCK_DAYS)
+        .withColumn("block_start", F.date_sub("obs_date", place).cast("timestamp_ntz"))
+        .groupBy(*SERIES, block)
+        .agg(means.alias("means"))
+        .select(*SERIES, F.col("session_window.start").cast("date").alias("first_date"), "means")
+    )

@@ -7,14 +7,16 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymark.operators import climate_types
+from tallymark.operators import climate_types, extremes
 from tallymark.plans import climate, climate_sql
 from tests import awkward_rows
 from tests.brute_force import quantile_range
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    final_plan,
     rows,
     run_sql,
     write_files,
@@ -149,6 +151,37 @@ def test_warm_spells_cross_the_new_year_and_end_at_a_missing_day(spark, tmp_path
     assert rows(found) == [("A", "x", date(2019, 12, 30), date(2020, 1, 1), 3, 17, 10)]
 
 
+def test_warm_spells_on_odd_dates_with_repeats_and_unusable_rows(spark, tmp_path):
+    # The calendar's two ends, a leap day, the Gregorian reform, the epoch and a change of clocks.
+    starts = [date(1, 1, 1), date(9999, 12, 29), date(2020, 2, 28), date(1582, 10, 7)]
+    starts += [date(1969, 12, 31), date(2021, 9, 24)]
+    readings = [row for start in starts for row in daily("A", start, [20, 22, 21])] * 2
+    readings += daily("A", date(2000, 1, 1), [10] * 1096)
+    usable = daily("A", date(2020, 3, 2), [30])[0]
+    for column in (0, 1, 2, 4, 5):
+        readings += [(*usable[:column], bad, *usable[column + 1 :]) for bad in (None, "")]
+    found = climate.station_warm_spells(spark, write_tables(tmp_path, station_readings=readings))
+    expected = [("A", "x", start, start + timedelta(2), 3, 22.0, 33.0) for start in starts]
+    assert_same_rows(rows(found), expected)
+
+
+def test_warm_spells_shuffle_once_and_add_up_repeats_first(spark, shuffled):
+    def run(repeats):
+        day = (F.col("id") / repeats).cast("int")
+        station = F.floor(day / 3000).cast("string")
+        observations = spark.range(10_000 * repeats).select(
+            station.alias("station"),
+            F.concat(F.lit("Field "), station).alias("station_name"),
+            F.date_from_unix_date(day).alias("obs_date"),
+            (F.pmod(F.hash(day), 200) / 2).alias("tavg"),
+        )
+        return shuffled(lambda: final_plan(extremes.warm_spells(observations)))
+
+    (plan, size), (_, size_with_repeats) = run(1), run(50)
+    assert plan.count("Exchange") == 1
+    assert 0 < size_with_repeats < 2 * size
+
+
 def test_a_noise_free_series_has_no_error(spark, tmp_path):
     years = [(n - 3652) / 365.25 for n in range(1500)]
     seasons = [90 * math.sin(math.tau * t) - 70 * math.cos(math.tau * t) for t in years]
