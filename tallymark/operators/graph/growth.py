Shuffle only each user's first follow (follow_graph_growth)

Symptom: Tracing the graph's growth shuffled 135 MB for 30 MB of events.
Evidence: 105 MB went to two shuffles of about 3.5 million user days. Over half of those rows said only that a user followed someone that day, which changes a user's figures just once.
Fix: New and returned follows are counted at the followed user, and a follower keeps one row, for the first follow. Columns are derived after the last shuffle, whose partitions stay unmerged so that its sorts stay small.
Effect: at 1 GB of input CPU 343 -> 315 s, shuffle 1.39 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 1408 -> 1067 s, shuffle 8.61 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 291 -> 318 s, shuffle 1.05 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -59,31 +59,39 @@ def _follows(events: DataFrame) -> DataFrame:
 
 
 def _user_days(follows: DataFrame) -> DataFrame:
-    """For each user and day, the followers it ``gained``, the follows it ``made`` and returned."""
+    """For each user and day, the followers it ``gained``, and how many ``returned`` its follow.
+
+    Of a user's own follows only the first changes a figure. It is one more row, with none gained.
+    """
     ends = follows.select("*", F.posexplode(F.array("src", "dst")).alias("end", "user_id"))
-    is_follower = F.col("end") == 0
-    return ends.groupBy("user_id", "follow_day").agg(
-        F.count_if(~is_follower).alias("gained"),
-        F.count_if(is_follower).alias("made"),
-        F.count_if(is_follower & F.col("completes")).alias("returned"),
+    is_followed, day = F.col("end") == 1, F.col("follow_day")
+    return (
+        ends.groupBy("user_id", F.when(is_followed, day).alias("gained_on"))
+        .agg(
+            F.min(F.when(~is_followed, day)).alias("first_follow"),
+            F.count_if(is_followed).alias("gained"),
+            F.count_if(is_followed & F.col("completes")).alias("returned"),
+        )
+        .withColumn("follow_day", F.coalesce("gained_on", "first_follow"))
+        .select("user_id", "follow_day", "gained", "returned")
     )
 
 
 def _changes(user_days: DataFrame) -> DataFrame:
-    """What each of those rows adds to the figures. A user has one row a day, however popular."""
+    """What each of those rows adds to the figures. The calendar bounds a user's rows."""
+    # These rows compress well, so partitions merged by their shuffled size would be large to sort.
+    partitions = int(user_days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_user = user_days.repartition(partitions, "user_id")
     so_far = Window.partitionBy("user_id").orderBy("follow_day")
-    gained, made = F.col("gained"), F.col("made")
-
-    def is_first(amount: Column) -> Column:
-        return ((amount > 0) & (F.sum(amount).over(so_far) == amount)).cast("long")
-
-    followers = F.sum(gained).over(so_far).alias("followers")
-    return user_days.select(
+    gained, followers = F.col("gained"), F.col("followers")
+    # In a step of their own, so that the columns derived below stay out of the shuffle.
+    running = {"followers": F.sum(gained).over(so_far), "place": F.row_number().over(so_far)}
+    return by_user.withColumns(running).select(
         "follow_day",
-        made.alias("new_follows"),
-        is_first(gained + made).alias("user_count"),
-        is_first(gained).alias("with_followers"),
-        is_first(made).alias("with_follows"),
+        gained.alias("new_follows"),
+        (F.col("place") == 1).cast("long").alias("user_count"),
+        ((gained > 0) & (followers == gained)).cast("long").alias("with_followers"),
+        (gained == 0).cast("long").alias("with_follows"),
         F.col("returned").alias("mutual_pairs"),
         F.struct(followers, F.bitwise_not("user_id").alias("inverse_id")).alias("leader"),
     )
